@@ -1,0 +1,35 @@
+"""Cut-off times: a run covers the rows loaded before its cut-off, and labels what it stores with it."""
+
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chargetrace.sources.store import StoredTable
+
+_LABEL = "before-%Y%m%dT%H%M%S%f"
+_BEFORE_ANY_LOAD = datetime(1970, 1, 1)
+
+
+def cutoff_after(*tables: DataFrame) -> datetime:
+    """The earliest cut-off that covers all rows of the tables."""
+    arrivals = reduce(DataFrame.unionByName, (table.select("loaded_at") for table in tables))
+    latest = arrivals.agg(F.max("loaded_at")).first()[0]
+    return _BEFORE_ANY_LOAD if latest is None else latest + timedelta(microseconds=1)
+
+
+def cutoff_label(cutoff: datetime) -> str:
+    """The label under which a run with this cut-off commits."""
+    return cutoff.strftime(_LABEL)
+
+
+def stored_cutoff(table: StoredTable) -> datetime | None:
+    """The cut-off of the last run that committed to a table."""
+    labels = table.labels()
+    return datetime.strptime(labels[-1], _LABEL) if labels else None
+
+
+def loaded_before(cutoff: datetime) -> Column:
+    """Whether a row arrived before the cut-off, whatever the session's time zone."""
+    return F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
