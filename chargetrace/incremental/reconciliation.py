@@ -1,14 +1,14 @@
 """A stored result of the memo job that is refreshed as rows arrive."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.incremental.cutoffs import cutoff_after, cutoff_label, loaded_before, stored_cutoff
-from chargetrace.keys import OWNER, TRANSACTION
-from chargetrace.operators.reconcile import reconcile_memos
+from chargetrace.keys import AMOUNT, DATED_CHARGE, ORDER, SHIPMENT, TRANSACTION
+from chargetrace.operators.matching import equal_to_any_charge
+from chargetrace.operators.reconcile import memo_candidates, memo_matches, memo_or_flag, pending_since
 from chargetrace.operators.skew import skew_join
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
@@ -23,38 +23,70 @@ def refresh_reconciliation(
 ) -> DataFrame:
     """Bring the table ``result`` up to a cut-off, by default past all rows, and return what changed.
 
-    Only owners with rows since the stored cut-off are reconciled again. The differences are stored in ``changes``
-    before they are merged, both under the cut-off's label, so a restart neither loses nor repeats one.
+    Inputs are taken to grow only by new rows. These refresh the stored ``candidates`` of their orders, and only the
+    charges that are new or have the amount of such a candidate are matched again. The differences are logged in
+    ``changes`` before they are merged, both under the cut-off's label, so a restart neither loses nor repeats one.
     """
-    result = StoredTable(ledger.sparkSession, f"{folder}/result", _MATCH)
-    changes = StoredTable(ledger.sparkSession, f"{folder}/changes")
+    spark = ledger.sparkSession
+    candidates = StoredTable(spark, f"{folder}/candidates", SHIPMENT)
+    result, changes = StoredTable(spark, f"{folder}/result", _MATCH), StoredTable(spark, f"{folder}/changes")
+    _merge_logged_changes(changes, result)
     cutoff = cutoff or cutoff_after(lines, shipments, ledger)
     label, previous = cutoff_label(cutoff), stored_cutoff(result)
-    inputs = [table.where(loaded_before(cutoff)) for table in (lines, shipments, ledger)]
+    lines, shipments, ledger = (table.where(loaded_before(cutoff)) for table in (lines, shipments, ledger))
+
+    def charges() -> DataFrame:
+        return pending_since(ledger, candidates.read(), rules.margin_days, rules.account_pattern).select(*DATED_CHARGE)
 
     if previous is None:
-        result.replace(reconcile_memos(*inputs, rules).select(*_MATCH, *_VALUES), label)
+        candidates.replace(memo_candidates(lines, shipments), label)
+        result.replace(_reconcile(charges(), candidates.read(), lines), label)
         return _listed(_differences(result.read().limit(0), result.read()))
     if cutoff > previous:
-        arrived = (table.where(~loaded_before(previous)).select(*OWNER) for table in inputs)
-        owners = materialize(reduce(DataFrame.unionByName, arrived).distinct())
-        old, *inputs = (skew_join(table, owners, OWNER, "left_semi") for table in (result.read(), *inputs))
-        changes.append(_differences(old, reconcile_memos(*inputs, rules)), label)
-        found = changes.read(label)
-        result.upsert(found.where("new IS NOT NULL").select(*_MATCH, "new.*"), label, found.where("new IS NULL"))
-    if changes.has(label):
-        return _listed(changes.read(label))
-    return _listed(_differences(result.read(), result.read()).limit(0))
+        touched, stored = _touched_candidates(lines, shipments, previous), result.read()
+        candidates.upsert(touched, label)
+        stale = _stale_charges(charges(), touched, stored)
+        old = skew_join(stored, stale.select(*TRANSACTION), TRANSACTION, "left_semi")
+        changes.append(_differences(old, _reconcile(stale, candidates.read(), lines)), label)
+        _merge_logged_changes(changes, result)
+    return _listed(changes.read(label) if changes.has(label) else _differences(result.read(), result.read()).limit(0))
+
+
+def _reconcile(charges: DataFrame, candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    sought = materialize(equal_to_any_charge(candidates, charges))
+    return memo_or_flag(memo_matches(charges, sought, lines)).select(*_MATCH, *_VALUES)
+
+
+def _touched_candidates(lines: DataFrame, shipments: DataFrame, previous: datetime) -> DataFrame:
+    """The candidates of the orders that got a line or a shipment since the previous cut-off."""
+    new_lines, new_shipments = (report.where(~loaded_before(previous)).select(*ORDER) for report in (lines, shipments))
+    orders = new_lines.union(new_shipments).distinct()
+    lines, shipments = (skew_join(report, orders, ORDER, "left_semi") for report in (lines, shipments))
+    return materialize(memo_candidates(lines, shipments))
+
+
+def _stale_charges(charges: DataFrame, touched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The charges that the stored result lacks, and those with the amount of a touched candidate."""
+    marked = skew_join(charges, touched.select(*AMOUNT, F.lit(True).alias("touched")).distinct(), AMOUNT, "left")
+    marked = marked.join(stored.select(*TRANSACTION, F.lit(True).alias("stored")).distinct(), TRANSACTION, "left")
+    return materialize(marked.where("touched OR stored IS NULL").select(*DATED_CHARGE))
+
+
+def _merge_logged_changes(changes: StoredTable, result: StoredTable) -> None:
+    for label in changes.labels()[-1:]:
+        logged = changes.read(label)
+        result.upsert(logged.where("new IS NOT NULL").select(*_MATCH, "new.*"), label, logged.where("new IS NULL"))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` values of each match that is in only one result or differs between them."""
-    old, new = (rows.select(F.struct(*_MATCH).alias("match"), F.struct(*_VALUES).alias(side)) for rows, side in ((old, "old"), (new, "new")))
-    compared = old.join(new, "match", "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    return compared.select("match.*", "old", "new")
+    match, values = F.struct(*_MATCH).alias("match"), F.struct(*_VALUES)
+    compared = old.select(match, values.alias("old")).join(new.select(match, values.alias("new")), "match", "full")
+    return compared.where(~F.col("old").eqNullSafe(F.col("new"))).select("match.*", "old", "new")
 
 
 def _listed(differences: DataFrame) -> DataFrame:
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    values = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("memo", "match_count") for side in ("old", "new")]
+    shown = [(side, name) for name in ("memo", "match_count") for side in ("old", "new")]
+    values = [F.col(side)[name].alias(f"{side}_{name}") for side, name in shown]
     return differences.select(*_MATCH, kind.alias("change_kind"), *values)

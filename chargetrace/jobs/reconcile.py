@@ -25,7 +25,7 @@ def reconcile_memos(run: Run) -> DataFrame:
 
 def reconcile_matched_only(run: Run) -> DataFrame:
     """Memo the pending charges that have an order, leaving flags and unmatched charges alone."""
-    counted = reconcile.count_memo_matches(*run.tables.books, run.rules)
+    counted = reconcile.sole_memo_matches(*run.tables.books, run.rules)
     return _publish_memos(run, updates.annotate_matches(counted.where(F.col("match_count") > 0)))
 
 
@@ -47,8 +47,8 @@ def reconcile_splits(run: Run) -> DataFrame:
 
 def build_payloads(run: Run) -> DataFrame:
     """Write the split job's updates as documents of id, memo, flag and nested splits, in batches per owner."""
-    outcomes = materialize(reconcile.split_outcomes(*run.tables.books, run.rules))
-    return _publish_updates(run, reconcile.split_patches(outcomes, run.tables.lines, run.tables.shipments), outcomes)
+    outcomes = reconcile.split_outcomes(*run.tables.books, run.rules)
+    return _publish_updates(run, reconcile.split_patches(outcomes, run.tables.lines), outcomes)
 
 
 def reconcile_landed_files(run: Run) -> DataFrame:

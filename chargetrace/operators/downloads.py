@@ -21,8 +21,9 @@ def typed_records(files: DataFrame, kind: ReportKind) -> DataFrame:
 
 
 def newest_rows(files: DataFrame, kind: ReportKind) -> DataFrame:
-    """The typed lines or shipments of each owner's newest report of a kind, with record numbers as ids."""
-    return type_report(reports.report_rows(reports.newest_reports(files, kind), kind))
+    """The required cells, typed, of each owner's newest report of a kind, with record numbers as ids."""
+    rows = reports.report_rows(reports.newest_reports(files, kind), kind)
+    return type_report(rows.select(*OWNER, kind.row_id, *kind.required))
 
 
 def newest_ledger(responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ EDITABLE_FIELDS = ("memo", "flag_color", "category_name", "approved")
 # Of two edits, the one that is greater in these columns is later.
 EDIT_ORDER = ("edited_at", "edit_id")
 # A longer pause between an owner's edits starts a new session.
-SESSION_GAP_SECONDS = 300
+_SESSION_GAP = "INTERVAL 300 SECONDS"
 
 
 def edit_fault() -> Column:
@@ -83,8 +83,8 @@ def field_history(ledger: DataFrame, edits: DataFrame) -> DataFrame:
 
 def session_slot(moment: str) -> Column:
     """The stretch of time, one session gap long, that holds a moment. All edits in one belong to one session."""
-    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', {moment})"
-    return F.expr(f"{micros} DIV {SESSION_GAP_SECONDS * 1_000_000}").alias("slot")
+    elapsed = f"({moment} - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+    return F.expr(f"{elapsed} DIV {_SESSION_GAP}").alias("slot")
 
 
 def session_slots(edits: DataFrame, *extra: Column) -> DataFrame:
@@ -96,7 +96,7 @@ def session_slots(edits: DataFrame, *extra: Column) -> DataFrame:
         F.min("edited_at").alias("first"), F.max("edited_at").alias("last"), *extra
     )
     in_order = Window.partitionBy(*OWNER).orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    continues = F.col("first") <= F.lag("last").over(in_order) + F.expr(_SESSION_GAP)
     starts = slots.withColumn("started_at", F.when(continues, None).otherwise(F.col("first")))
     return starts.withColumn("started_at", F.max("started_at").over(in_order)).drop("first", "last")
 

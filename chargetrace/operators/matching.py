@@ -13,8 +13,9 @@ from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.slots import Slots
 from chargetrace.keys import AMOUNT, DATED_CHARGE
-from chargetrace.operators.orders import itemise, order_totals, split_orders
+from chargetrace.operators.orders import split_orders
 from chargetrace.operators.skew import skew_join
+from chargetrace.session import materialize
 
 
 def shipment_candidates(shipments: DataFrame, *fields: str) -> DataFrame:
@@ -28,7 +29,7 @@ def shipment_candidates(shipments: DataFrame, *fields: str) -> DataFrame:
 
 def order_candidates(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """Whole orders with the total of their items and fees as ``amount``."""
-    return split_orders(lines, order_totals(shipments)).withColumnRenamed("order_total", "amount")
+    return split_orders(lines, shipments).withColumnRenamed("order_total", "amount")
 
 
 def count_matches(charges: DataFrame, candidates: DataFrame, *fields: str) -> DataFrame:
@@ -47,22 +48,29 @@ def look_up_matches(charges: DataFrame, tallies: DataFrame) -> DataFrame:
     return skew_join(charges, tallies, AMOUNT, "left").withColumn("match_count", F.zeroifnull("match_count"))
 
 
-def match_amount_inner(charges: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per charge and candidate of equal amount, with the charge's ``match_count``."""
-    return skew_join(skew_join(charges, tally_amounts(candidates), AMOUNT), candidates, AMOUNT)
+def equal_to_any_charge(candidates: DataFrame, charges: DataFrame) -> DataFrame:
+    """The candidates that have the amount of some charge."""
+    return skew_join(candidates, charges.select(*AMOUNT).distinct(), AMOUNT, "left_semi")
 
 
-def match_amount_left(charges: DataFrame, candidates: DataFrame) -> DataFrame:
+def match_amount_inner(charges: DataFrame, candidates: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """One row per charge and candidate of equal amount, with the charge's ``match_count``.
+
+    ``details`` are what to list in place of the bare candidates: the same with memos, say, or with one row per split.
+    """
+    counted = skew_join(charges, tally_amounts(candidates), AMOUNT)
+    return skew_join(counted, candidates if details is None else details, AMOUNT)
+
+
+def match_amount_left(charges: DataFrame, candidates: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """``match_amount_inner``, and one row with null candidate columns for each unmatched charge."""
-    return _with_unmatched(match_amount_inner(charges, candidates), _lacking_amount(charges, candidates))
+    unmatched = count_matches(charges, candidates).where(F.col("match_count") == 0)
+    return _with_unmatched(match_amount_inner(charges, candidates, details), unmatched)
 
 
 def match_split_orders(charges: DataFrame, lines: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Match charges to whole orders by rebuilt total: one row per split, with the order's memo as ``order_memo``."""
-    orders = order_candidates(lines, shipments)
-    matches = match_amount_inner(charges.drop("memo"), orders)
-    splits = itemise(matches, lines, order_totals(shipments)).withColumnRenamed("memo", "order_memo")
-    return _with_unmatched(splits, _lacking_amount(charges.drop("memo"), orders).withColumn("split_no", F.lit(0)))
+    """``match_amount_left`` against whole orders, by the total of their items and fees and not by what was charged."""
+    return match_amount_left(charges, materialize(order_candidates(lines, shipments)))
 
 
 def tally_days(candidates: DataFrame, *extra: Column) -> DataFrame:
@@ -104,18 +112,24 @@ def lacking_band_match(charges: DataFrame, candidates: DataFrame, before: int, a
     return band_join(charges, tally_days(candidates), before, after, "left_anti")
 
 
-def match_amount_date_band(charges: DataFrame, candidates: DataFrame, before: int = 5, after: int = 5) -> DataFrame:
-    """``match_amount_left`` for charges booked from ``before`` days before to ``after`` days after the order."""
-    counted = count_band_matches(charges, candidates, before, after)
-    by_day = counted.withColumn("order_date", F.explode("order_dates")).drop("order_dates")
-    matches = skew_join(by_day, candidates, [*AMOUNT, "order_date"])
-    return _with_unmatched(matches, lacking_band_match(charges, candidates, before, after))
+def near_any_charge(
+    candidates: DataFrame, charges: DataFrame, before: int, after: int, how: str = "left_semi"
+) -> DataFrame:
+    """The candidates with a charge of their amount in the date band, or with ``left_anti`` those without."""
+    booked = charges.select(*AMOUNT, "txn_date").distinct()
+    return band_join(candidates, booked, after, before, how, days=("order_date", "txn_date"))
 
 
-def _lacking_amount(charges: DataFrame, candidates: DataFrame) -> DataFrame:
-    return count_matches(charges, candidates).where(F.col("match_count") == 0)
+def match_amount_date_band(
+    charges: DataFrame, candidates: DataFrame, before: int = 5, after: int = 5, details: DataFrame | None = None
+) -> DataFrame:
+    """``match_amount_left`` for charges booked from ``before`` days before to ``after`` days after the order."""
+    by_day = count_band_matches(charges, candidates, before, after).withColumn("order_date", F.explode("order_dates"))
+    matches = skew_join(by_day.drop("order_dates"), candidates if details is None else details, [*AMOUNT, "order_date"])
+    unmatched = lacking_band_match(charges, candidates, before, after).withColumn("match_count", F.lit(0))
+    return _with_unmatched(matches, unmatched)
 
 
 def _with_unmatched(matches: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """Spark can split a hot key on both sides of an inner join, but only on the left of an outer one."""
-    return matches.unionByName(unmatched.withColumn("match_count", F.lit(0).cast("bigint")), allowMissingColumns=True)
+    """Stands in for an outer join, in which Spark could split a hot key only on the charges' side."""
+    return matches.unionByName(unmatched, allowMissingColumns=True)

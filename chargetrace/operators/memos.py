@@ -4,6 +4,8 @@ A memo names every line of its order, so it is built from one list per order. On
 of each line travel through the shuffle, which keeps that list about as small as the memo itself.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,14 @@ def memo_count(entries: DataFrame) -> DataFrame:
     return entries.withColumn("memo", F.when(F.col("entry_count") > 1, counted).otherwise(F.col("title")))
 
 
-def order_memos(lines: DataFrame) -> DataFrame:
-    """The list memo of every dated order."""
-    return memo_list(summarize_items(lines)).select(*DATED_ORDER, "memo")
+def list_memos(lines: DataFrame) -> DataFrame:
+    """The summary and list memo of every dated order."""
+    return memo_list(summarize_items(lines))
+
+
+def bracketed_memos(dated_items: DataFrame) -> DataFrame:
+    """The summary and bracketed memo of every dated order, from the item report with only its dates typed."""
+    return memo_bracketed(concat_items(dated_items))
 
 
 def order_digest(lines: DataFrame) -> DataFrame:
@@ -93,12 +100,27 @@ def attach_summaries_left(shipments: DataFrame, summaries: DataFrame) -> DataFra
     return skew_join(shipments, summaries, DATED_ORDER, "left")
 
 
+def with_order_memos(
+    rows: DataFrame, lines: DataFrame, write_memos: Callable[[DataFrame], DataFrame] = list_memos
+) -> DataFrame:
+    """Add ``order_memo`` to rows that name a dated order, writing no other order's memo. ``rows`` are read twice."""
+    shown = _dated(lines).join(rows.select(*DATED_ORDER).distinct(), DATED_ORDER, "left_semi")
+    return attach_summaries_left(rows, write_memos(shown).select(*DATED_ORDER, F.col("memo").alias("order_memo")))
+
+
+def dated_orders(lines: DataFrame) -> DataFrame:
+    """The dated orders that have lines, and so a memo."""
+    return _dated(lines).select(*DATED_ORDER).distinct()
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_date", once("order_date")).where("order_id IS NOT NULL AND order_date IS NOT NULL")
+
+
 def _list_lines(lines: DataFrame, width: int, amount: Column, *extra: Column) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("line_id", amount.alias("amount"), "short_title")))
     return (
-        shorten_titles(lines, width)
-        .withColumn("order_date", once("order_date"))
-        .where("order_id IS NOT NULL AND order_date IS NOT NULL")
+        shorten_titles(_dated(lines), width)
         .groupBy(*DATED_ORDER)
         .agg(F.count("*").alias("item_count"), *extra, listed.alias("listed"))
         .withColumns({"amounts": F.col("listed.amount"), "titles": F.col("listed.short_title")})

@@ -1,5 +1,7 @@
 """Whole orders: their totals, their fees, and their lines as ledger splits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from chargetrace.functions.money import total
 from chargetrace.functions.text import or_empty
 from chargetrace.keys import ORDER
 from chargetrace.operators.memos import memo_count
-from chargetrace.operators.skew import OrderedGroups, hot_groups, skew_join
+from chargetrace.operators.skew import OrderedGroups, group_limit, skew_join
 from chargetrace.session import materialize
 
 # Title of the split that holds an order's shipping less its promotions.
@@ -33,15 +35,15 @@ def line_totals(lines: DataFrame, *extra: Column) -> DataFrame:
     return _with_order(lines).groupBy(*ORDER).agg(*sums, *extra)
 
 
-def adjustment_lines(totals: DataFrame) -> DataFrame:
-    """Each adjustment in ``order_totals`` as a line of its order."""
-    adjusted = totals.where(F.col("adjustment").isNotNull())
-    return adjusted.select(*ORDER, F.lit(ADJUSTMENT_TITLE).alias("title"), F.col("adjustment").alias("item_total"))
+def adjustment_lines(orders: DataFrame) -> DataFrame:
+    """The rows that have an ``adjustment``, with the ``title`` and ``item_total`` that make it a line of its order."""
+    as_line = {"title": F.lit(ADJUSTMENT_TITLE), "item_total": F.col("adjustment")}
+    return orders.where(F.col("adjustment").isNotNull()).withColumns(as_line)
 
 
 def items_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines of the given orders."""
-    return skew_join(lines, orders.select(*ORDER), ORDER, "left_semi")
+    """Expand rows that name an order to one row for each of its lines. Lines of other orders drop out."""
+    return skew_join(orders, lines.select(*ORDER, "line_id", "category", "title", "item_total"), ORDER)
 
 
 def append_adjustments(lines: DataFrame, adjustments: DataFrame) -> DataFrame:
@@ -51,32 +53,33 @@ def append_adjustments(lines: DataFrame, adjustments: DataFrame) -> DataFrame:
     )
 
 
-def order_entries(lines: DataFrame, totals: DataFrame) -> DataFrame:
-    """Everything that can become a split: each line with an order number, and each adjustment."""
-    titled = _with_order(lines).select(*ORDER, "line_id", "category", "item_total", or_empty("title").alias("title"))
-    return append_adjustments(titled, adjustment_lines(totals))
+def order_entries(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Expand rows that name an order and its ``adjustment`` to its entries: its lines and that adjustment."""
+    entries = append_adjustments(items_with_orders(lines, orders), adjustment_lines(orders))
+    return entries.withColumn("title", or_empty("title"))
 
 
-def split_orders(lines: DataFrame, totals: DataFrame) -> DataFrame:
-    """The ``entry_count`` and rebuilt ``order_total`` of each shipped order that has entries."""
-    orders = totals.join(line_totals(lines), ORDER, "left").select(
+def split_orders(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The ``adjustment``, ``entry_count`` and rebuilt ``order_total`` of each shipped order that has entries."""
+    orders = order_totals(shipments).join(line_totals(lines), ORDER, "left")
+    return orders.select(
         *ORDER,
         (F.zeroifnull("item_total") + F.zeroifnull("adjustment")).alias("order_total"),
+        "adjustment",
         (F.zeroifnull("line_count") + F.col("adjustment").isNotNull().cast("int")).alias("entry_count"),
-    )
-    return orders.where(F.col("entry_count") > 0)
+    ).where(F.col("entry_count") > 0)
 
 
-def itemise(orders: DataFrame, lines: DataFrame, totals: DataFrame) -> DataFrame:
-    """Expand rows that name an order and its ``entry_count`` to one row per split.
+def itemise(orders: DataFrame, lines: DataFrame, keys: Sequence[str] = ORDER) -> DataFrame:
+    """Expand rows with the columns of ``split_orders``, unique in ``keys``, to one row per split.
 
     An order with a single entry needs no splits: it gives one row with ``split_no`` 0 and the entry's title as memo.
     """
-    entries = OrderedGroups.of(order_entries(lines, totals), ORDER, ENTRY_ORDER, hot_groups(_with_order(lines), ORDER))
-    rows = memo_count(skew_join(orders, entries.number("entry_no").rows, ORDER))
+    too_long = orders.where(F.col("entry_count") > group_limit(orders.sparkSession))
+    entries = OrderedGroups.of(order_entries(orders, lines), keys, ENTRY_ORDER, too_long).number("entry_no").rows
     is_split = F.col("entry_count") > 1
-    return rows.select(
-        *(name for name in orders.columns if name != "entry_count"),
+    return memo_count(entries).select(
+        *orders.drop("adjustment", "entry_count").columns,
         "memo",
         F.when(is_split, F.col("entry_no")).otherwise(0).cast("int").alias("split_no"),
         F.when(is_split, F.col("item_total")).alias("split_amount"),
@@ -86,8 +89,7 @@ def itemise(orders: DataFrame, lines: DataFrame, totals: DataFrame) -> DataFrame
 
 def build_splits(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """Every order as ledger splits, one row each: its lines in file order, then its adjustment."""
-    totals = order_totals(shipments)
-    return itemise(split_orders(lines, totals), lines, totals)
+    return itemise(materialize(split_orders(lines, shipments)), lines)
 
 
 def nest_entries(entries: DataFrame, *keys: str) -> DataFrame:
@@ -105,8 +107,7 @@ def nest_entries(entries: DataFrame, *keys: str) -> DataFrame:
 
 def nested_splits(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """``build_splits`` with one row per order and its splits as a list."""
-    totals = order_totals(shipments)
-    return nest_entries(order_entries(items_with_orders(lines, totals), totals), *ORDER)
+    return nest_entries(order_entries(materialize(order_totals(shipments).select(*ORDER, "adjustment")), lines), *ORDER)
 
 
 def order_balances(lines: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from chargetrace.functions.money import total
 from chargetrace.functions.text import id_list
 from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, ORDER, OWNER
 from chargetrace.operators import filters
-from chargetrace.operators.matching import band_join, lacking_band_match, shipment_candidates
+from chargetrace.operators.matching import band_join, lacking_band_match, near_any_charge, shipment_candidates
 from chargetrace.operators.skew import skew_join, spread
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
@@ -78,9 +78,8 @@ def combined_charges(shipments: DataFrame, ledger: DataFrame, rules: Rules) -> D
     candidates = shipment_candidates(shipments)
     pending = filters.pending_charges(ledger, rules.account_pattern).where(F.col("amount") < 0)
     charges = materialize(lacking_band_match(pending.select(*DATED_CHARGE), candidates, *band))
-    booked = filters.shop_transactions(ledger, rules.account_pattern).select(*AMOUNT, "txn_date").distinct()
     payable = candidates.where(F.col("order_id").isNotNull() & (F.col("amount") < 0))
-    uncharged = band_join(payable, booked, *band, "left_anti", days=("order_date", "txn_date"))
+    uncharged = near_any_charge(payable, filters.shop_transactions(ledger, rules.account_pattern), *band, "left_anti")
     parts = materialize(uncharged.select(*ORDER, "order_date", F.col("amount").alias("price"), "shipment_id"))
 
     # Charges of one owner, day and amount have the same pairs.

@@ -1,28 +1,40 @@
 """The reconciliations, from typed lines, shipments and transactions to annotated charges.
 
-Each ``reconcile_*`` function lists every match. Where only the decision per charge is needed, ``memo_outcomes`` and
+Each first finds, on narrow rows, the candidates that some charge asks for. Only these get a memo or splits, and the join
+that multiplies rows comes last, so its result is never shuffled.
+
+The ``reconcile_*`` functions list every match. Where only the decision per charge is needed, ``memo_outcomes`` and
 ``split_outcomes`` reach it without forming the pairs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.keys import DATED_CHARGE, DATED_ORDER, ORDER, TRANSACTION
+from chargetrace.keys import AMOUNT, DATED_CHARGE, TRANSACTION
 from chargetrace.operators import filters, matching, memos, orders, updates
 from chargetrace.operators.skew import skew_join
-from chargetrace.rules import DEFAULT_RULES, Rules
+from chargetrace.rules import Rules
+from chargetrace.session import materialize
 
 
 def memo_candidates(lines: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The shipments of orders that have lines, each with its ``order_memo``."""
-    summaries = memos.order_memos(lines).withColumnRenamed("memo", "order_memo")
-    return memos.attach_summaries(matching.shipment_candidates(shipments), summaries)
+    """The shipments of dated orders that have lines."""
+    return memos.attach_summaries(matching.shipment_candidates(shipments), memos.dated_orders(lines))
+
 
+def pending_since(ledger: DataFrame, ordered: DataFrame, margin_days: int, account_pattern: str) -> DataFrame:
+    """The pending charges from the period that rows with an ``order_date`` cover."""
+    since = filters.since_dates(ordered, margin_days)
+    return filters.ledger_since(filters.pending_charges(ledger, account_pattern), since)
 
-def memo_charges(ledger: DataFrame, candidates: DataFrame, rules: Rules) -> DataFrame:
-    """The pending charges from the period that the candidates cover."""
-    since = filters.since_dates(candidates, rules.margin_days)
-    return filters.ledger_since(filters.pending_charges(ledger, rules.account_pattern), since)
+
+def memo_sides(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The memo job's charges, and those of its candidates that have the amount of a pending charge."""
+    pending = filters.pending_charges(ledger, rules.account_pattern)
+    amounts = pending.select(*AMOUNT, F.lit(True).alias("sought")).distinct()
+    candidates = materialize(skew_join(memo_candidates(lines, shipments), amounts, AMOUNT, "left"))
+    charges = pending_since(ledger, candidates, rules.margin_days, rules.account_pattern)
+    return charges, candidates.where("sought").drop("sought")
 
 
 def memo_or_flag(matches: DataFrame) -> DataFrame:
@@ -30,52 +42,46 @@ def memo_or_flag(matches: DataFrame) -> DataFrame:
     return updates.flag_unmatched(updates.annotate_matches(matches, updates.NO_MATCH_MEMO))
 
 
-def reconcile_memos(
-    lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def memo_matches(charges: DataFrame, candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every match of a charge with its ``order_memo``, and every charge without a match."""
+    return matching.match_amount_left(charges, candidates, memos.with_order_memos(candidates, lines))
+
+
+def reconcile_memos(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Give every pending charge the memo of each shipment of equal amount, or a red flag."""
-    candidates = memo_candidates(lines, shipments)
-    return memo_or_flag(matching.match_amount_left(memo_charges(ledger, candidates, rules), candidates))
+    return memo_or_flag(memo_matches(*memo_sides(lines, shipments, ledger, rules), lines))
 
 
-def count_memo_matches(
-    lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each charge of ``reconcile_memos`` once and unchanged, with its ``match_count`` and a sole match's order."""
-    candidates = memo_candidates(lines, shipments)
-    return matching.count_matches(memo_charges(ledger, candidates, rules), candidates, "order_id", "order_memo")
+def sole_memo_matches(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
+    """Each charge of ``reconcile_memos`` once and unchanged, with its ``match_count`` and a sole match's memo."""
+    charges, candidates = memo_sides(lines, shipments, ledger, rules)
+    tallies = matching.tally_amounts(candidates, "order_id", "order_date")
+    return matching.look_up_matches(charges, memos.with_order_memos(tallies, lines))
 
 
-def memo_outcomes(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def memo_outcomes(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """``reconcile_memos`` with one row per charge. Memo and flag mean nothing where ``match_count`` is above 1."""
-    return memo_or_flag(count_memo_matches(lines, shipments, ledger, rules))
+    return memo_or_flag(sole_memo_matches(lines, shipments, ledger, rules))
 
 
-def reconcile_matched_only(
-    lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def reconcile_matched_only(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Memo the pending charges that have a shipment of equal amount, and leave flags as they are."""
-    candidates = memo_candidates(lines, shipments)
-    return updates.annotate_matches(matching.match_amount_inner(memo_charges(ledger, candidates, rules), candidates))
-
-
-def band_charges(ledger: DataFrame, shipments: DataFrame, rules: Rules) -> DataFrame:
-    """The pending charges from the period that the order report covers."""
-    since = filters.since_dates(shipments, rules.band_margin_days)
-    return filters.ledger_since(filters.pending_charges(ledger, rules.account_pattern), since)
+    charges, candidates = memo_sides(lines, shipments, ledger, rules)
+    matches = matching.match_amount_inner(charges, candidates, memos.with_order_memos(candidates, lines))
+    return updates.annotate_matches(matches)
 
 
-def reconcile_date_band(
-    dated_items: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def reconcile_date_band(dated_items: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Match pending charges on amount and date, flag those that get no memo, and clear every category.
 
     This memo quotes prices as written, so ``dated_items`` is the item report with only its dates typed.
     """
-    summaries = memos.memo_bracketed(memos.concat_items(dated_items))
-    charges, candidates = band_charges(ledger, shipments, rules), matching.shipment_candidates(shipments)
-    matches = matching.match_amount_date_band(charges, candidates, rules.band_days, rules.band_days)
-    matches = memos.attach_summaries_left(matches, summaries.select(*DATED_ORDER, F.col("memo").alias("order_memo")))
+    band = rules.band_days, rules.band_days
+    pending = filters.pending_charges(ledger, rules.account_pattern)
+    candidates = materialize(matching.near_any_charge(matching.shipment_candidates(shipments), pending, *band))
+    charges = pending_since(ledger, shipments, rules.band_margin_days, rules.account_pattern)
+    described = memos.with_order_memos(candidates, dated_items, memos.bracketed_memos)
+    matches = matching.match_amount_date_band(charges, candidates, *band, described)
     return updates.reset_categories(updates.flag_unmatched(updates.annotate_matches(matches)))
 
 
@@ -85,27 +91,25 @@ def split_charges(ledger: DataFrame, lines: DataFrame, rules: Rules) -> DataFram
     return filters.ledger_since(uncategorized, filters.since_dates(lines, rules.margin_days))
 
 
-def reconcile_splits(
-    lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def reconcile_splits(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Give every uncategorised charge the splits of each order that adds up to it, or a red flag."""
-    matches = matching.match_split_orders(split_charges(ledger, lines, rules), lines, shipments)
-    return updates.flag_unmatched(updates.annotate_matches(matches))
+    uncategorized = filters.uncategorized_charges(ledger, rules.account_pattern)
+    candidates = materialize(matching.equal_to_any_charge(matching.order_candidates(lines, shipments), uncategorized))
+    splits = orders.itemise(candidates, lines).withColumnRenamed("memo", "order_memo")
+    matches = matching.match_amount_left(split_charges(ledger, lines, rules), candidates, splits)
+    return updates.flag_unmatched(updates.annotate_matches(matches)).fillna(0, ["split_no"])
 
 
-def split_outcomes(
-    lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each charge of ``reconcile_splits`` once, with its ``match_count`` and a sole match's ``order_id``."""
-    candidates = matching.order_candidates(lines, shipments)
-    return matching.count_matches(split_charges(ledger, lines, rules), candidates, "order_id")
+def split_outcomes(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
+    """Each charge of ``reconcile_splits`` once, with its ``match_count`` and a sole match's order and adjustment."""
+    charges, candidates = split_charges(ledger, lines, rules), matching.order_candidates(lines, shipments)
+    return materialize(matching.count_matches(charges, candidates, "order_id", "adjustment"))
 
 
-def split_patches(outcomes: DataFrame, lines: DataFrame, shipments: DataFrame) -> DataFrame:
+def split_patches(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     """The patch for each of ``split_outcomes`` that is not held back: memo, nested splits and flag."""
     charge = [*TRANSACTION, "match_count"]
-    entries = orders.order_entries(lines, orders.order_totals(shipments))
-    itemised = orders.nest_entries(skew_join(outcomes, entries, ORDER), *charge).withColumnRenamed("memo", "order_memo")
+    itemised = orders.nest_entries(orders.order_entries(outcomes, lines), *charge)
     unmatched = outcomes.where(F.col("match_count") == 0).select(*charge)
-    settled = itemised.unionByName(unmatched, allowMissingColumns=True)
+    settled = itemised.withColumnRenamed("memo", "order_memo").unionByName(unmatched, allowMissingColumns=True)
     return updates.project_updates(updates.flag_unmatched(updates.annotate_matches(settled)), "patch")

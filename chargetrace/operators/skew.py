@@ -38,11 +38,14 @@ def skew_join(
     return left.join(right, condition if where is None else condition & where, how).drop(*mirrored)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps the whole cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are small but costly to process, which adaptive execution would pack by their bytes."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
 def top_per_group(

@@ -8,7 +8,7 @@ from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.transactions import is_pending, is_transfer
 from chargetrace.keys import ORDER, OWNER
-from chargetrace.operators.orders import order_entries, order_totals
+from chargetrace.operators.orders import order_entries
 from chargetrace.operators.skew import skew_join
 
 NO_CATEGORY = "(none)"
@@ -57,22 +57,22 @@ def category_spend(ledger: DataFrame, categories: DataFrame, account_pattern: st
     )
 
 
-def itemised_spend(outcomes: DataFrame, lines: DataFrame, shipments: DataFrame) -> DataFrame:
+def itemised_spend(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     """Break the charges of ``split_outcomes`` down by the product groups of their orders, per owner and month."""
+    charges = outcomes.withColumn("month_start", month_start("txn_date"))
+    paid_orders = charges.groupBy(*ORDER, "month_start", "adjustment").agg(F.count("*").alias("charge_count"))
     group = F.when(F.col("is_adjustment"), "(fees)").otherwise(F.coalesce("category", F.lit("(unknown)")))
-    shares = (
-        order_entries(lines, order_totals(shipments))
-        .groupBy(*ORDER, group.alias("product_group"))
-        .agg(F.sum("item_total").alias("share"))
+    itemised = (
+        order_entries(paid_orders, lines)
+        .groupBy(*ORDER, "month_start", group.alias("product_group"), "charge_count")
+        .agg((F.sum("item_total") * F.col("charge_count")).alias("amount"))
+        .where(F.col("amount").isNotNull())
+        .drop("order_id")
     )
-    unsettled = F.when(F.col("match_count") == 0, "(unmatched)").when(F.col("match_count") > 1, "(ambiguous)")
-    charges = outcomes.groupBy(*ORDER, month_start("txn_date"), unsettled.alias("unsettled")).agg(
-        F.count("*").alias("charge_count"), F.sum("amount").alias("charged")
-    )
-    amount = F.when(F.col("unsettled").isNull(), F.col("share") * F.col("charge_count")).otherwise(F.col("charged"))
+    reason = F.when(F.col("match_count") == 0, "(unmatched)").otherwise("(ambiguous)")
+    whole = charges.where(F.col("match_count") != 1).withColumns({"product_group": reason, "charge_count": F.lit(1)})
     return (
-        skew_join(charges, shares, ORDER, "left")
-        .where(amount.isNotNull())
-        .groupBy(*_MONTH, F.coalesce("unsettled", "product_group").alias("product_group"))
-        .agg(F.sum(amount).alias("amount"), F.sum("charge_count").alias("charge_count"))
+        itemised.unionByName(whole.select(*itemised.columns))
+        .groupBy(*_MONTH, "product_group")
+        .agg(F.sum("amount").alias("amount"), F.sum("charge_count").alias("charge_count"))
     )

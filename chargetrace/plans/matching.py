@@ -9,16 +9,16 @@ from chargetrace.operators import assignment, diagnostics, filters, memos, neare
 from chargetrace.operators.matching import shipment_candidates
 from chargetrace.plans.sides import pending_and_shipped
 from chargetrace.rules import DEFAULT_RULES, Rules
+from chargetrace.session import materialize
 from chargetrace.sources.tables import Source, Tables
 
 
 def match_nearest_date(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each pending charge the shipment of equal amount whose order date is nearest, and that order's memo."""
     tables = Tables(spark, source)
-    chosen = nearest.nearest_by_date(*pending_and_shipped(tables, rules))
-    return memos.attach_summaries_left(chosen, memos.order_memos(tables.lines)).select(
-        *CHARGE, "candidate_count", "shipment_id", "order_id", lag_days().alias("lag_days"), "memo"
-    )
+    chosen = materialize(nearest.nearest_by_date(*pending_and_shipped(tables, rules)))
+    described = memos.with_order_memos(chosen, tables.lines).withColumnRenamed("order_memo", "memo")
+    return described.select(*CHARGE, "candidate_count", "shipment_id", "order_id", lag_days().alias("lag_days"), "memo")
 
 
 def near_miss_matches(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -10,13 +10,12 @@ from chargetrace.sources.tables import Source, Tables
 
 def memo_list(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each order as the memo job does: count, amounts and short titles in file order."""
-    summaries = memos.memo_list(memos.summarize_items(Tables(spark, source).lines))
-    return summaries.select(*DATED_ORDER, "item_count", "item_total", "memo")
+    return memos.list_memos(Tables(spark, source).lines).select(*DATED_ORDER, "item_count", "item_total", "memo")
 
 
 def memo_bracketed(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise each order as the date-band job does: prices as written and short titles, in brackets."""
-    return memos.memo_bracketed(memos.concat_items(parse_dates(Tables(spark, source).read("item_report"))))
+    return memos.bracketed_memos(parse_dates(Tables(spark, source).read("item_report")))
 
 
 def order_digest(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.keys import CHARGE, DATED_CHARGE
-from chargetrace.operators import cascade, reconcile, updates, workload
+from chargetrace.operators import cascade, filters, reconcile, updates, workload
 from chargetrace.operators.downloads import newest_ledger, newest_rows
+from chargetrace.operators.matching import count_matches
 from chargetrace.operators.normalize import parse_dates
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.session import materialize
@@ -48,8 +49,9 @@ def reconcile_splits(spark: SparkSession, source: Source, rules: Rules = DEFAULT
 def reconcile_landed_files(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the memo reconciliation from each owner's newest downloads and newest good ledger response."""
     tables = Tables(spark, source)
-    loaded = newest_rows(tables.files, ITEMS), newest_rows(tables.files, ORDERS), newest_ledger(tables.responses)
-    matches = reconcile.reconcile_memos(*map(materialize, loaded), rules)
+    lines, shipments = materialize(newest_rows(tables.files, ITEMS)), newest_rows(tables.files, ORDERS)
+    pending = filters.pending_charges(newest_ledger(tables.responses), rules.account_pattern)
+    matches = reconcile.reconcile_memos(lines, shipments, materialize(pending), rules)
     record_no = F.col("shipment_id").cast("int").alias("record_no")
     return matches.select(*DATED_CHARGE, record_no, "order_id", "memo", "flag_color", "match_count")
 
@@ -67,19 +69,20 @@ def build_payloads(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
 def dry_run_diff(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show what the split job would overwrite, above all memos and splits typed by hand, without changing anything."""
     tables = Tables(spark, source)
-    return updates.overwritten_values(_split_patches(tables, rules), tables.ledger)
+    stored = filters.uncategorized_charges(tables.ledger, rules.account_pattern)
+    return updates.overwritten_values(_split_patches(tables, rules), stored)
 
 
 def run_counts(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report per owner what a run of the memo job loads, memos, flags and holds back."""
     lines, shipments, ledger = Tables(spark, source).books
-    outcomes = reconcile.memo_outcomes(lines, shipments, ledger, rules)
+    outcomes = count_matches(*reconcile.memo_sides(lines, shipments, ledger, rules))
     return workload.run_counts(outcomes, item_rows=lines, order_rows=shipments, ledger_rows=ledger)
 
 
 def audit_sample(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Draw a repeatable sample of the memo job's charges from every month and outcome, for checking by hand."""
-    return workload.audit_sample(reconcile.memo_outcomes(*Tables(spark, source).books, rules))
+    return workload.audit_sample(count_matches(*reconcile.memo_sides(*Tables(spark, source).books, rules)))
 
 
 def since_dates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -88,4 +91,4 @@ def since_dates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULE
 
 
 def _split_patches(tables: Tables, rules: Rules) -> DataFrame:
-    return reconcile.split_patches(reconcile.split_outcomes(*tables.books, rules), tables.lines, tables.shipments)
+    return reconcile.split_patches(reconcile.split_outcomes(*tables.books, rules), tables.lines)

@@ -26,7 +26,7 @@ def category_spend(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
 def itemised_spend(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Break the card's uncategorised spending down by product group, through the orders that the split job finds."""
     tables = Tables(spark, source)
-    return spending.itemised_spend(split_outcomes(*tables.books, rules), tables.lines, tables.shipments)
+    return spending.itemised_spend(split_outcomes(*tables.books, rules), tables.lines)
 
 
 def approx_charge_quantiles(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -113,7 +113,8 @@ def memo_count(spark: SparkSession, source: Source) -> DataFrame:
 def attach_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """List the memo job's candidates: the shipments whose order has lines, with its memo."""
     tables = Tables(spark, source)
-    return reconcile.memo_candidates(tables.lines, tables.shipments)
+    summaries = memos.list_memos(tables.lines).select(*DATED_ORDER, F.col("memo").alias("order_memo"))
+    return memos.attach_summaries(matching.shipment_candidates(tables.shipments), summaries)
 
 
 def attach_summaries_left(spark: SparkSession, source: Source) -> DataFrame:
@@ -126,7 +127,8 @@ def attach_summaries_left(spark: SparkSession, source: Source) -> DataFrame:
 
 def adjustment_lines(spark: SparkSession, source: Source) -> DataFrame:
     """List the splits that hold orders' shipping less their promotions."""
-    return orders.adjustment_lines(orders.order_totals(Tables(spark, source).shipments))
+    adjustments = orders.adjustment_lines(orders.order_totals(Tables(spark, source).shipments))
+    return adjustments.select(*ORDER, "title", "item_total")
 
 
 def items_with_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -160,8 +162,8 @@ def match_amount_date_band(spark: SparkSession, source: Source, rules: Rules = D
 def match_split_orders(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pair uncategorised charges with the orders whose items and fees add up to them, and keep those that have none."""
     lines, shipments, ledger = Tables(spark, source).books
-    matches = matching.match_split_orders(filters.uncategorized_charges(ledger, rules.account_pattern), lines, shipments)
-    return matches.where(F.col("split_no") <= 1).select(*CHARGE, "order_id", "order_memo", "match_count")
+    charges = filters.uncategorized_charges(ledger, rules.account_pattern)
+    return matching.match_split_orders(charges, lines, shipments).select(*CHARGE, "order_id", "match_count")
 
 
 def explain_charges(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -185,7 +187,7 @@ def flag_unmatched(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
 def reset_categories(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show the category that each charge of the date-band job loses."""
     tables = Tables(spark, source)
-    charges = reconcile.band_charges(tables.ledger, tables.shipments, rules)
+    charges = reconcile.pending_since(tables.ledger, tables.shipments, rules.band_margin_days, rules.account_pattern)
     cleared = updates.reset_categories(charges.withColumn("old_category", F.col("category_name")))
     return cleared.select(*TRANSACTION, "old_category", "category_id", "category_name")
 
@@ -202,5 +204,4 @@ def write_updates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
 
 
 def _memo_matches(tables: Tables, rules: Rules) -> DataFrame:
-    candidates = reconcile.memo_candidates(tables.lines, tables.shipments)
-    return matching.match_amount_left(reconcile.memo_charges(tables.ledger, candidates, rules), candidates)
+    return reconcile.memo_matches(*reconcile.memo_sides(*tables.books, rules), tables.lines)

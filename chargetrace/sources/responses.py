@@ -13,7 +13,7 @@ GOOD = "good"
 RESPONSE_RECENCY = ("fetched_at", "response_id")
 
 _ELEMENT = ddl({SERVICE_NAMES.get(name, name): data_type for name, data_type in TRANSACTION_FIELDS.items()})
-_ENVELOPE = f"bodies array<struct<data struct<transactions array<struct<{_ELEMENT}>>>>>, malformed string"
+_ENVELOPE = f"bodies array<struct<data struct<transactions array<struct<{_ELEMENT}>>>>>, closed boolean, malformed string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -24,7 +24,7 @@ _STRICT_JSON = {
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and its ``transactions``, which are null unless the outcome is good."""
     # Spark stops reading after the first JSON value. Inside an envelope, anything that trails the body is noticed.
-    enveloped = F.concat(F.lit('{"bodies":['), "json_text", F.lit("]}"))
+    enveloped = F.concat(F.lit('{"bodies":['), "json_text", F.lit('],"closed":true}'))
     parsed = F.from_json(F.when(F.col("http_status") == HTTP_OK, enveloped), _ENVELOPE, _STRICT_JSON)
     outcome = (
         F.when(F.col("http_status").isNull(), "no_answer")
@@ -77,5 +77,5 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _complete_transactions(envelope: Column) -> Column:
-    complete = envelope["malformed"].isNull() & (F.size(envelope["bodies"]) == 1)
+    complete = envelope["malformed"].isNull() & envelope["closed"] & (F.size(envelope["bodies"]) == 1)
     return F.when(complete, F.get(envelope["bodies"], 0)["data"]["transactions"])

@@ -16,8 +16,10 @@ from chargetrace.operators.skew import newest_per_group
 from chargetrace.sources.folders import Folder
 
 _MARKER = "_COMMITTED"
+_DIGITS = 8
+_COMMIT_FOLDER = "[0-9]" * _DIGITS + ".{replace,append,upsert}"
 # Once a read would have to combine more commits than this, they are rewritten as one.
-_MAX_LIVE_COMMITS = 24
+MAX_LIVE_COMMITS = 24
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class Commit:
         number, *rest = path.rpartition("/")[2].split(".", 2)
         return cls(path, int(number), *rest)
 
+    def layout(self, spark: SparkSession) -> dict:
+        """The table's ``keys``, ``format`` and ``schema``, as the marker records them."""
+        return json.loads(Folder(spark, self.path).read_text(_MARKER))
+
 
 class StoredTable:
     """A folder that can be replaced, appended to or, given unique ``keys``, upserted.
@@ -50,7 +56,7 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        return [Commit.at(marker.rpartition("/")[0]) for marker in self._folder.glob(f"[0-9]*.*/{_MARKER}")]
+        return [Commit.at(marker.rpartition("/")[0]) for marker in self._folder.glob(f"{_COMMIT_FOLDER}*/{_MARKER}")]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -62,7 +68,7 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return bool(self._folder.glob(f"[0-9]*.*.{label}/{_MARKER}"))
+        return bool(self._folder.glob(f"{_COMMIT_FOLDER}.{label}/{_MARKER}"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content."""
@@ -85,7 +91,7 @@ class StoredTable:
             gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._commit(changes.withColumn("_commit", F.lit(live[-1].number + 1)), "upsert", label, rows.schema)
-        if len(live) >= _MAX_LIVE_COMMITS:
+        if len(live) >= MAX_LIVE_COMMITS:
             self.replace(self.read())
 
     def read(self, label: str | None = None) -> DataFrame:
@@ -93,7 +99,7 @@ class StoredTable:
         live = self._live_commits() if label is None else [each for each in self.commits() if each.label == label]
         if not live:
             raise FileNotFoundError(f"No finished write in {self._folder.path}")
-        schema = StructType.fromJson(json.loads(Folder(self.spark, live[-1].path).read_text(_MARKER)))
+        schema = StructType.fromJson(live[-1].layout(self.spark)["schema"])
         rows = self._load([commit for commit in live if commit.kind != "upsert"], schema)
         upserts = [commit for commit in live if commit.kind == "upsert"]
         if not upserts:
@@ -118,7 +124,17 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, label: str, schema: StructType) -> None:
         if label and self.has(label):
             return
-        number = 1 + max((Commit.at(path).number for path in self._folder.glob("[0-9]*.*")), default=0)
-        name = f"{number:08d}.{kind}.{label}".rstrip(".")
+        number = 1 + max((Commit.at(path).number for path in self._folder.glob(f"{_COMMIT_FOLDER}*")), default=0)
+        name = f"{number:0{_DIGITS}d}.{kind}.{label}".rstrip(".")
         rows.write.save(f"{self._folder.path}/{name}", self.file_format, ignoreNullFields=False)
-        self._folder.create_text(f"{name}/{_MARKER}", schema.json())
+        layout = {"keys": self.keys, "format": self.file_format, "schema": schema.jsonValue()}
+        self._folder.create_text(f"{name}/{_MARKER}", json.dumps(layout))
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of any table that a job wrote."""
+    commits = StoredTable(spark, path).commits()
+    if not commits:
+        raise FileNotFoundError(f"No finished write in {path}")
+    layout = commits[-1].layout(spark)
+    return StoredTable(spark, path, layout["keys"], layout["format"]).read()

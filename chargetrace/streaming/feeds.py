@@ -1,6 +1,5 @@
 """Inputs as streams, and the replay of a stored table as one."""
 
-import math
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from chargetrace.operators.skew import task_count
 from chargetrace.session import work_folder
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.schemas import TABLES, ddl
@@ -25,7 +25,8 @@ ARRIVAL_ORDER = {
     "ledger_edits": ("received_at", "edit_id"),
 }
 DEFAULT_FILES_PER_BATCH = 1000
-_REPLAY_FILE_BYTES = 16 * 1024**2
+# A replay gives each task at least this much of a stored table.
+_MIN_TASK_BYTES = 1024**2
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -76,7 +77,7 @@ def replay(tables: Tables, *names: str, batches: int = 3) -> Feeds:
     files_per_batch = {}
     for name in names:
         stored_bytes = Folder(spark, tables.inputs.path(name)).size()
-        files_per_batch[name] = max(1, math.ceil(stored_bytes / (batches * _REPLAY_FILE_BYTES)))
+        files_per_batch[name] = min(task_count(spark), 1 + stored_bytes // _MIN_TASK_BYTES)
         folder = Folder(spark, Inputs(landing).path(name))
         in_order = tables.read(name).repartitionByRange(batches * files_per_batch[name], *ARRIVAL_ORDER[name])
         in_order.write.parquet(folder.path)
@@ -85,7 +86,7 @@ def replay(tables: Tables, *names: str, batches: int = 3) -> Feeds:
         first_second = int(time.time()) - len(parts)
         for second, part in enumerate(parts, first_second):
             folder.set_modified(part, 1000 * second)
-    return Feeds(spark, Inputs(landing), files_per_batch, partitions=batches * max(files_per_batch.values()))
+    return Feeds(spark, Inputs(landing), files_per_batch, partitions=max(files_per_batch.values()))
 
 
 def batch_label(batch_id: int) -> str:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.transactions import is_pending
-from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, DATED_ORDER, TRANSACTION
 from chargetrace.operators import filters, matching
+from chargetrace.operators.memos import attach_summaries_left, list_memos
 from chargetrace.operators.normalize import type_report
 from chargetrace.operators.reconcile import memo_candidates, memo_or_flag
 from chargetrace.operators.updates import held_charges
@@ -21,17 +22,18 @@ ALERT_AFTER_DAYS = 7
 
 def emit_memo_updates(feeds: Feeds, folder: str, lines: DataFrame, shipments: DataFrame, rules: Rules) -> StoredTable:
     """Append each arriving charge's memo or flag to ``updates`` (JSON); those with several matches go to ``review``."""
-    candidates = memo_candidates(lines, shipments)
+    candidates = materialize(memo_candidates(lines, shipments))
     since = materialize(filters.since_dates(candidates, rules.margin_days))
-    tallies = materialize(matching.tally_amounts(candidates, "order_id", "order_memo"))
+    tallies = materialize(matching.tally_amounts(candidates, "order_id", "order_date"))
+    memos = materialize(list_memos(lines).select(*DATED_ORDER, F.col("memo").alias("order_memo")))
     updates = StoredTable(feeds.spark, f"{folder}/updates", file_format="json")
     review = StoredTable(feeds.spark, f"{folder}/review")
 
     def take_in(charges: DataFrame, batch_id: int) -> None:
-        outcomes = materialize(memo_or_flag(matching.look_up_matches(filters.ledger_since(charges, since), tallies)))
-        settled = outcomes.where(F.col("match_count") <= 1).select(*CHARGE, "order_id", "memo", "flag_color")
-        updates.append(settled, batch_label(batch_id))
-        review.append(held_charges(outcomes), batch_label(batch_id))
+        counted = materialize(matching.look_up_matches(filters.ledger_since(charges, since), tallies))
+        settled = memo_or_flag(attach_summaries_left(counted.where(F.col("match_count") <= 1), memos))
+        updates.append(settled.select(*CHARGE, "order_id", "memo", "flag_color"), batch_label(batch_id))
+        review.append(held_charges(counted), batch_label(batch_id))
 
     pending = filters.pending_charges(feeds.read("ledger_txns"), rules.account_pattern).select(*DATED_CHARGE)
     feeds.drain(folder, updates=pending.writeStream.foreachBatch(take_in))

@@ -2,17 +2,20 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetrace.plans.catalog import query_sql
+from chargetrace.sources.folders import Folder
 from chargetrace.sources.schemas import SERVICE_NAMES, SPLITS, TABLES, TRANSACTION_FIELDS
 
 LOADED = datetime(2021, 7, 1)
@@ -101,6 +104,11 @@ def write_tables(folder: Path, **rows: list[dict]) -> Path:
     return folder
 
 
+def stored_rows(folder: Path, table: str) -> list[dict]:
+    """All rows of an input table."""
+    return pq.read_table(folder / f"{table}.parquet").to_pylist()
+
+
 def database(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
@@ -149,6 +157,31 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def run_with_stops(job: Callable[[], object], at_most: int = 9) -> int:
+    """Run a job again and again until it ends, and return how often it was stopped.
+
+    The n-th attempt is stopped in its (n + 1)-th write, after the data is stored and before it is committed.
+    """
+    create_text = Folder.create_text
+    for attempt in range(1, at_most + 1):
+        allowed = iter(range(attempt))
+
+        def commit_or_stop(folder: Folder, name: str, text: str, allowed: Iterator[int] = allowed) -> None:
+            if next(allowed, None) is None:
+                raise OSError("planned stop")
+            create_text(folder, name, text)
+
+        with patch.object(Folder, "create_text", commit_or_stop):
+            try:
+                job()
+            except (OSError, StreamingQueryException) as error:
+                assert "planned stop" in str(error)
+            else:
+                return attempt - 1
+    job()
+    return at_most
+
+
 def _text(value: date | int | str | None) -> str | None:
     if isinstance(value, date):
         return value.strftime("%m/%d/%y")
