@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CURRENCY = "decimal(18,3)"
+_UNKNOWN = "nan"
 _READABLE = r"^-?[0-9]{1,9}(?:\.[0-9]{1,3})?\z"
 
 
@@ -30,7 +31,12 @@ def to_currency(milliunits: Column) -> Column:
 
 def currency_text(milliunits: Column) -> Column:
     """An amount as memos show it: ``12.05``, ``12.5``, ``3.0``, or ``nan`` for null."""
-    return F.coalesce(F.regexp_replace(to_currency(milliunits).cast("string"), "00?$", ""), F.lit("nan"))
+    return F.coalesce(F.regexp_replace(to_currency(milliunits).cast("string"), "00?$", ""), F.lit(_UNKNOWN))
+
+
+def milliunit_text(milliunits: Column) -> Column:
+    """An amount in the ledger's own digits, or ``nan`` for null."""
+    return F.coalesce(milliunits.cast("string"), F.lit(_UNKNOWN))
 
 
 def total(values: Column | str, where: Column | None = None) -> Column:

@@ -56,5 +56,5 @@ def split_count() -> Column:
 
 def split_total() -> Column:
     """The sum of the amounts that a transaction's splits state."""
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(stored_splits()["amount"], zero, lambda sum_, part: sum_ + F.zeroifnull(part)).alias("split_total")
+    stated = F.array_compact(stored_splits()["amount"])
+    return F.aggregate(stated, F.lit(0).cast("bigint"), lambda so_far, part: so_far + part).alias("split_total")

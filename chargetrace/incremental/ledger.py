@@ -1,7 +1,7 @@
 """A stored copy of the ledger, and the three kinds of change that are merged into it.
 
-Each function keeps the table ``ledger`` in a folder of its own, with all fields and the bookkeeping columns of its merge,
-and returns what the table then holds.
+Each function keeps the table ``ledger`` in a folder of its own, with all fields and the bookkeeping columns of its
+merge, and returns what the table then holds.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,16 @@ from chargetrace.sources.responses import RESPONSE_RECENCY, current_transactions
 from chargetrace.sources.store import StoredTable
 
 # A fetched transaction counts as updated if it differs from the loaded one in any of these.
-COMPARED_FIELDS = ("txn_date", "amount", "payee_name", "account_name", "category_name", "memo", "approved", "flag_color")
+COMPARED_FIELDS = (
+    "txn_date",
+    "amount",
+    "payee_name",
+    "account_name",
+    "category_name",
+    "memo",
+    "approved",
+    "flag_color",
+)
 
 
 def write_back_memos(folder: str, lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:

@@ -1,15 +1,17 @@
 """Jobs that end in ledger updates.
 
-They write ``updates`` (JSON documents for the ledger service, one per line), ``batches`` (the owner and transaction ids
-of each document) and ``held`` (the charges that have several matches and are left to a person).
+They write ``updates`` (JSON documents for the ledger service, one per line), ``batches`` (the same documents as a
+table, with their owner) and ``held`` (the charges that have several matches and are left to a person).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.jobs.run import Run
+from chargetrace.keys import OWNER
 from chargetrace.operators import downloads, filters, reconcile, updates
 from chargetrace.operators.normalize import parse_dates
+from chargetrace.operators.skew import has_hot_group
 from chargetrace.session import materialize
 from chargetrace.sources import payloads, reports
 from chargetrace.sources.reports import ITEMS, ORDERS
@@ -85,16 +87,17 @@ def _publish_memos(run: Run, outcomes: DataFrame) -> DataFrame:
 
 
 def _publish_updates(run: Run, changed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    documents = materialize(payloads.build_payloads(changed, run.rules.payload_size))
+    documents = materialize(payloads.build_payloads(changed, run.rules.payload_size, has_hot_group(outcomes, OWNER)))
     run.report["updated_transactions"] = documents.agg(F.sum("txn_count")).first()[0] or 0
     run.publish("updates", documents.select("payload"), "text", skip_empty=True)
-    run.publish("batches", documents.drop("payload"), skip_empty=True)
+    run.publish("batches", documents, skip_empty=True)
     run.publish("held", updates.held_charges(outcomes), skip_empty=True)
     return documents
 
 
 def _fingerprint(landed: DataFrame, id_column: str) -> str:
-    count, digest = landed.select(id_column).distinct().agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(id_column)))).first()
+    ids = landed.select(id_column).distinct()
+    count, digest = ids.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(id_column)))).first()
     return f"{count}x{digest or 0}"
 
 

@@ -8,6 +8,9 @@ FILE = ["owner_id", "file_id"]
 ORDER = ["owner_id", "order_id"]
 DATED_ORDER = ["owner_id", "order_id", "order_date"]
 AMOUNT = ["owner_id", "amount"]
+# Charges, or shipments, that agree in these columns have the same matches.
+CHARGE_DAY = ["owner_id", "amount", "txn_date"]
+ORDER_DAY = ["owner_id", "amount", "order_date"]
 
 # What results show of a charge, without and with its booking day.
 CHARGE = ["owner_id", "txn_id", "amount"]

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargetrace.functions.money import total
 from chargetrace.functions.text import or_empty
 from chargetrace.functions.transactions import SPLIT, UNCATEGORIZED
 from chargetrace.keys import ORDER, TRANSACTION
@@ -18,10 +19,14 @@ from chargetrace.operators.matching import shipment_candidates
 from chargetrace.operators.nearest import nearest_by_date
 from chargetrace.operators.skew import skew_join
 
-# Tokens are hashed to this many features, which fixes a model's size however much it learns from.
+# A model holds one number per label and feature, and goes to every task. Hashing tokens to a fixed number of features
+# and refusing more labels than this bounds its size, however much it learns from.
 FEATURES = 2**15
+MAX_LABELS = 1000
 SMOOTHING = 0.1
 
+_EXAMPLE = ["tokens", "label", "for_learning"]
+
 
 @dataclass(frozen=True)
 class TokenClassifier:
@@ -32,7 +37,10 @@ class TokenClassifier:
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from rows with ``tokens`` and a non-null ``label``."""
-        if examples.isEmpty():
+        label_count = examples.select("label").distinct().count()
+        if label_count > MAX_LABELS:
+            raise ValueError(f"There are {label_count} categories to learn; a model holds at most {MAX_LABELS}")
+        if label_count == 0:
             return cls(PipelineModel([]))
         stages = [
             StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
@@ -66,9 +74,8 @@ def item_examples(lines: DataFrame, learn_before: date) -> DataFrame:
     """Each line's title as ``tokens`` and its product group as ``label``; ``for_learning`` marks the earlier ones."""
     for_learning = F.col("category").isNotNull() & (F.col("order_date") < learn_before).eqNullSafe(True)
     words = F.regexp_extract_all(F.lower(or_empty("title")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return lines.select(
-        "line_id", "owner_id", words.alias("tokens"), F.col("category").alias("label"), for_learning.alias("for_learning")
-    )
+    examples = lines.withColumns({"tokens": words, "label": F.col("category"), "for_learning": for_learning})
+    return examples.select("line_id", "owner_id", *_EXAMPLE)
 
 
 def charge_examples(activity: DataFrame, lines: DataFrame, shipments: DataFrame, learn_before: date) -> DataFrame:
@@ -77,8 +84,9 @@ def charge_examples(activity: DataFrame, lines: DataFrame, shipments: DataFrame,
     What a charge bought is taken from the order of equal amount that is nearest in date: the product group on which
     that order spent most.
     """
-    spent = lines.where(F.col("category").isNotNull()).groupBy(*ORDER, "category").agg(F.sum("item_total").alias("spent"))
-    main_groups = spent.groupBy(*ORDER).agg(F.min(F.struct(F.zeroifnull("spent"), "category"))["category"].alias("bought"))
+    grouped = lines.where(F.col("category").isNotNull()).groupBy(*ORDER, "category")
+    main_group = F.min(F.struct("outflow", "category"))["category"].alias("bought")
+    main_groups = grouped.agg(total("item_total").alias("outflow")).groupBy(*ORDER).agg(main_group)
     ordered = nearest_by_date(activity, shipment_candidates(shipments)).select(*TRANSACTION, "order_id")
     charges = skew_join(activity.join(ordered, TRANSACTION), main_groups, ORDER, "left")
 
@@ -91,9 +99,8 @@ def charge_examples(activity: DataFrame, lines: DataFrame, shipments: DataFrame,
         _token("size", size),
     )
     label = F.when(~F.col("category_name").isin(UNCATEGORIZED, SPLIT), F.col("category_name"))
-    is_earlier = F.col("txn_date") < learn_before
-    examples = charges.select(*TRANSACTION, tokens.alias("tokens"), label.alias("label"), is_earlier.alias("for_learning"))
-    return examples.where(F.col("label").isNotNull() | ~F.col("for_learning"))
+    examples = charges.withColumns({"tokens": tokens, "label": label, "for_learning": F.col("txn_date") < learn_before})
+    return examples.select(*TRANSACTION, *_EXAMPLE).where(F.col("label").isNotNull() | ~F.col("for_learning"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Learn what each owner usually buys, and score charges by how far they depart from it."""
+"""Learn what each owner usually buys, and score charges by how far they depart from it.
+
+A charge's suspicion is the sum of four surprises, each a negative log-likelihood ratio in nats: a large amount, an
+amount never seen before, a payee that the owner rarely approves, and a weekday on which it is rarely charged.
+"""
 
 import math
 from dataclasses import dataclass
@@ -8,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import month_start
-from chargetrace.functions.text import letters_only
+from chargetrace.functions.text import letters_only, or_empty
 from chargetrace.keys import AMOUNT, DATED_CHARGE, OWNER
 from chargetrace.learning.table_model import TableModel
-from chargetrace.operators.matching import order_candidates, shipment_candidates
+from chargetrace.operators.matching import order_candidates
 from chargetrace.operators.skew import OrderedGroups, skew_join
 from chargetrace.session import materialize
 
@@ -19,7 +23,7 @@ from chargetrace.session import materialize
 PRIOR_WEIGHT = 5.0
 # An amount that was charged in this many months is a standing cost, such as a subscription.
 STANDING_MONTHS = 3
-# How surprising it is, in nats, that an amount is neither a standing cost nor the price of any order.
+# The surprise of an amount that is neither a standing cost nor the price of any order or shipment.
 NEW_AMOUNT_SURPRISE = 2.0
 
 _WEEKDAYS = 7
@@ -28,7 +32,7 @@ _MIN_VARIANCE = 0.01
 
 @dataclass(frozen=True)
 class BuyingHabits(TableModel):
-    """Each owner's usual size and weekday of purchase, the payees it approves and the amounts that it is known to pay."""
+    """Each owner's usual size and weekday of purchase, its approved payees and the amounts it is known to pay."""
 
     overall: DataFrame
     owners: DataFrame
@@ -38,59 +42,64 @@ class BuyingHabits(TableModel):
     @classmethod
     def fit(cls, lines: DataFrame, shipments: DataFrame, outflows: DataFrame) -> Self:
         """Learn sizes from the shop's reports, and weekdays and payees from the charges that owners have approved."""
-        shipped = shipment_candidates(shipments).where(F.col("amount") < 0)
-        approved = outflows.where("approved")
+        shipped = shipments.select(*OWNER, F.col("total_charged").alias("amount")).where(F.col("amount") < 0)
         sizes = shipped.groupBy(*OWNER).agg(
-            F.count("*").alias("shipments"), F.sum(_size()).alias("size_sum"), F.sum(_size() ** 2).alias("square_sum")
+            F.count("*").alias("shipments"), F.sum(_size()).alias("size"), F.sum(_size() ** 2).alias("squared_size")
         )
+        approved = outflows.where("approved")
         weekdays = F.array(*(F.count_if(F.weekday("txn_date") == day) for day in range(_WEEKDAYS)))
         approvals = approved.groupBy(*OWNER).agg(F.count("*").alias("approvals"), weekdays.alias("weekdays"))
         owners = materialize(sizes.join(approvals, OWNER, "full"))
-        overall = owners.agg(
-            *(F.zeroifnull(F.sum(f"{name}_sum") / F.sum("shipments")).alias(f"mean_{name}") for name in ("size", "square"))
-        )
+        means = [F.zeroifnull(F.sum(name) / F.sum("shipments")).alias(name) for name in ("size", "squared_size")]
         payees = approved.groupBy(*OWNER, _payee_key()).agg(F.count("*").alias("payee_approvals"))
+
         months = outflows.select(*AMOUNT, month_start("txn_date")).distinct().groupBy(*AMOUNT).count()
         standing = months.where(F.col("count") >= STANDING_MONTHS).select(*AMOUNT)
-        priced = shipped.select(*AMOUNT).unionByName(order_candidates(lines, shipments).select(*AMOUNT))
-        return cls(overall, owners, payees, priced.unionByName(standing).distinct())
+        amounts = shipped.union(order_candidates(lines, shipments).select(*AMOUNT)).union(standing).distinct()
+        return cls(owners.agg(*means), owners, payees, amounts)
 
     def rank(self, charges: DataFrame) -> DataFrame:
-        """Give outflows a ``suspicion`` (summed surprise, in nats), its ``main_reason`` and a ``review_rank`` per owner."""
+        """Give outflows their ``suspicion``, its ``main_reason`` and a ``review_rank`` within their owner."""
         rows = skew_join(charges.select(*DATED_CHARGE, "payee_name", _payee_key()), self.owners, OWNER, "left")
         rows = skew_join(rows, self.payees, [*OWNER, "payee_key"], "left")
         rows = skew_join(rows, self.amounts.withColumn("known_amount", F.lit(True)), AMOUNT, "left")
 
         overall = self.overall.first()
-        mean, mean_square = (
-            (F.zeroifnull(f"{name}_sum") + PRIOR_WEIGHT * overall[f"mean_{name}"]) / (F.zeroifnull("shipments") + PRIOR_WEIGHT)
-            for name in ("size", "square")
-        )
-        excess = F.greatest(_size() - mean, F.lit(0.0))
-        approvals = F.zeroifnull("approvals")
-        on_weekday = F.zeroifnull(F.get("weekdays", F.weekday("txn_date")))
-        weekday_share = (on_weekday + PRIOR_WEIGHT) / (approvals + _WEEKDAYS * PRIOR_WEIGHT)
-        surprises = {
-            "large_amount": excess**2 / (2 * F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE))),
-            "new_amount": F.when(F.col("known_amount"), 0.0).otherwise(NEW_AMOUNT_SURPRISE),
-            "rare_payee": F.log((approvals + 1) / (F.zeroifnull("payee_approvals") + 1)),
-            "rare_weekday": F.greatest(-F.log(weekday_share) - math.log(_WEEKDAYS), F.lit(0.0)),
-        }
-        strongest = F.greatest(*(F.struct(F.col(name).alias("nats"), F.lit(name).alias("reason")) for name in surprises))
+        mean = _smoothed_mean("size", overall["size"])
+        variance = F.greatest(_smoothed_mean("squared_size", overall["squared_size"]) - mean**2, F.lit(_MIN_VARIANCE))
+        surprises = _surprises(mean, variance)
+        named = [F.struct(F.col(reason).alias("nats"), F.lit(reason).alias("reason")) for reason in surprises]
         scored = rows.withColumns(surprises).select(
             *DATED_CHARGE,
             "payee_name",
             (-F.rint(F.exp(mean))).cast("bigint").alias("usual_amount"),
             F.round(sum(map(F.col, surprises)), 6).alias("suspicion"),
-            strongest["reason"].alias("main_reason"),
+            F.greatest(*named)["reason"].alias("main_reason"),
         )
-        queues = OrderedGroups.of(materialize(scored.withColumn("calm", -F.col("suspicion"))), OWNER, ["calm", "txn_id"])
-        return queues.number("review_rank").rows.drop("calm")
+        scored = materialize(scored.withColumn("calm", -F.col("suspicion")))
+        return OrderedGroups.of(scored, OWNER, ["calm", "txn_id"]).number("review_rank").rows.drop("calm")
+
+
+def _surprises(mean_size: Column, size_variance: Column) -> dict[str, Column]:
+    approvals = F.zeroifnull("approvals")
+    on_weekday = F.zeroifnull(F.get("weekdays", F.weekday("txn_date")))
+    weekday_share = (on_weekday + PRIOR_WEIGHT) / (approvals + _WEEKDAYS * PRIOR_WEIGHT)
+    return {
+        "large_amount": F.greatest(_size() - mean_size, F.lit(0.0)) ** 2 / (2 * size_variance),
+        "new_amount": F.when(F.col("known_amount"), 0.0).otherwise(NEW_AMOUNT_SURPRISE),
+        "rare_payee": F.log((approvals + 1) / (F.zeroifnull("payee_approvals") + 1)),
+        "rare_weekday": F.greatest(-F.log(weekday_share) - math.log(_WEEKDAYS), F.lit(0.0)),
+    }
+
+
+def _smoothed_mean(summed: str, everyones: float) -> Column:
+    return (F.zeroifnull(summed) + PRIOR_WEIGHT * everyones) / (F.zeroifnull("shipments") + PRIOR_WEIGHT)
 
 
 def _size() -> Column:
+    """Purchases vary by factors, so sizes are logarithms."""
     return F.log(-F.col("amount"))
 
 
 def _payee_key() -> Column:
-    return F.coalesce(letters_only("payee_name"), F.lit("")).alias("payee_key")
+    return letters_only(or_empty("payee_name")).alias("payee_key")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.money import total
-from chargetrace.keys import AMOUNT, DATED_CHARGE, DATED_ORDER, ORDER, OWNER, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER, OWNER, TRANSACTION
 from chargetrace.learning.table_model import TableModel
 from chargetrace.operators.matching import band_join, shipment_candidates
 from chargetrace.operators.skew import newest_per_group, skew_join
@@ -69,7 +69,8 @@ class LagModel(TableModel):
         usual = self.overall.first()
         gap = F.coalesce("owner_gap", F.lit(usual.usual_gap))
         shipping = F.coalesce("shipping_days", F.lit(usual.usual_lag - usual.usual_gap))
-        return skew_join(lags, self.owners, OWNER, "left").select(*lags.columns, (shipping + gap).alias("predicted_lag"))
+        predicted = skew_join(lags, self.owners, OWNER, "left").withColumn("predicted_lag", shipping + gap)
+        return predicted.drop("owner_gap")
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """One row: the mean absolute error on known lags, beside that of always predicting the median."""
@@ -89,7 +90,7 @@ class MatchRanker(TableModel):
 
     @classmethod
     def fit(cls, confirmed: DataFrame, shipments: DataFrame) -> Self:
-        """Count the gaps of ``confirmed_orders``. Of an order's equal shipments, the nearest is taken as the one paid."""
+        """Count the gaps of ``confirmed_orders``. Of an order's equal shipments, the nearest counts as paid."""
         near = skew_join(confirmed, _shipping_days_by_order(shipments), [*AMOUNT, "order_id"])
         gap = lag_days() - F.col("shipping_days")
         gaps = near.where(F.abs(lag_days()) <= MAX_LAG_DAYS).groupBy(*TRANSACTION)
@@ -103,25 +104,26 @@ class MatchRanker(TableModel):
 
     def choose(self, charges: DataFrame, shipments: DataFrame) -> DataFrame:
         """For each charge with several candidate orders, the likeliest ``order_id`` and its share of the likelihood."""
-        near = band_join(charges.select(*DATED_CHARGE), _order_tallies(shipments), MAX_LAG_DAYS, MAX_LAG_DAYS)
+        near = band_join(charges.select(*CHARGE_DAY).distinct(), _order_tallies(shipments), MAX_LAG_DAYS, MAX_LAG_DAYS)
         scored = skew_join(near, self.owners, OWNER, "left").withColumn("likelihood", self._likelihood())
         # An order with several shipments in the band is counted at the first of them.
         first_in_band = F.col("prior_date").isNull() | (F.datediff("txn_date", "prior_date") > MAX_LAG_DAYS)
-        chosen = scored.groupBy(*TRANSACTION).agg(
+        chosen = scored.groupBy(*CHARGE_DAY).agg(
             total("orders", first_in_band).alias("candidate_count"),
             F.min(F.struct(-F.col("likelihood"), "order_id"))["order_id"].alias("order_id"),
             (F.max("likelihood") / F.sum(F.col("likelihood") * F.col("orders"))).alias("confidence"),
         )
-        return chosen.where(F.col("candidate_count") > 1)
+        contested = skew_join(charges, chosen.where(F.col("candidate_count") > 1), CHARGE_DAY)
+        return contested.select(*TRANSACTION, "candidate_count", "order_id", "confidence")
 
     def _likelihood(self) -> Column:
         """The owner's share of confirmations with this gap, smoothed towards everyone's share."""
-        counts = dict(self.overall.collect())
         gaps = range(-2 * MAX_LAG_DAYS, MAX_LAG_DAYS + 1)
+        counts = dict(self.overall.collect())  # One row per gap at most.
         shares = [counts.get(gap, 0) / (sum(counts.values()) + 1) + _FLOOR_WEIGHT / (1 + abs(gap)) for gap in gaps]
         gap = lag_days() - F.col("shipping_days")
-        own = F.zeroifnull(F.try_element_at("gap_counts", gap))
-        return (own + PRIOR_WEIGHT * F.get(F.lit(shares), gap - gaps.start)) / (F.zeroifnull("confirmed") + PRIOR_WEIGHT)
+        own, everyones = F.zeroifnull(F.try_element_at("gap_counts", gap)), F.get(F.lit(shares), gap - gaps.start)
+        return (own + PRIOR_WEIGHT * everyones) / (F.zeroifnull("confirmed") + PRIOR_WEIGHT)
 
 
 def agreement(choices: DataFrame, confirmed: DataFrame) -> DataFrame:
@@ -134,7 +136,8 @@ def agreement(choices: DataFrame, confirmed: DataFrame) -> DataFrame:
 def _shipping_days_by_order(shipments: DataFrame) -> DataFrame:
     """The distinct dates of each order's shipments of one amount. An unknown shipment date is the order date."""
     dated = shipment_candidates(shipments, "shipment_date").dropna(subset=["amount", "order_id", "order_date"])
-    return dated.select(*AMOUNT, "order_id", "order_date", F.zeroifnull(shipping_days()).alias("shipping_days")).distinct()
+    days = F.zeroifnull(shipping_days()).alias("shipping_days")
+    return dated.select(*AMOUNT, "order_id", "order_date", days).distinct()
 
 
 def _order_tallies(shipments: DataFrame) -> DataFrame:

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.money import total
-from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, SHIPMENT, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER_DAY, SHIPMENT, TRANSACTION
 from chargetrace.operators import kernels
 from chargetrace.operators.calendars import amount_calendar, by_day, for_each_charge, number_runs, with_reach
 from chargetrace.operators.matching import band_join, count_band_matches, tally_days
 from chargetrace.operators.skew import OrderedGroups, hot_groups, skew_join
 from chargetrace.session import materialize
 
-_CHARGE_DAY = [*AMOUNT, "txn_date"]
-_ORDER_DAY = [*AMOUNT, "order_date"]
-
 
 def match_components(charges: DataFrame, candidates: DataFrame, band_days: int) -> DataFrame:
     """Give each linked charge its case: all charges and shipments that chains of links connect it with.
@@ -69,10 +66,11 @@ def maximum_pairs(charges: DataFrame, candidates: DataFrame, band_days: int) ->
     start, end = _served(F.col("used"), F.col("turn"))
     days = days.select(*AMOUNT, "turn.day", start.alias("start"), end.alias("end"))
 
-    queued = OrderedGroups.of(charges.select(*DATED_CHARGE), _CHARGE_DAY, ["txn_id"]).number("place").rows
+    queued = OrderedGroups.of(charges.select(*DATED_CHARGE), CHARGE_DAY, ["txn_id"]).number("place").rows
     served = for_each_charge(queued, days).withColumn("place", F.col("start") + F.col("place")).where("place <= `end`")
     stock = OrderedGroups.of(_dated(candidates), AMOUNT, ["order_date", "shipment_id"]).number("place").rows
-    return served.join(stock, [*AMOUNT, "place"]).select(*CHARGE, "shipment_id", "order_id", lag_days().alias("lag_days"))
+    pairs = served.join(stock, [*AMOUNT, "place"])
+    return pairs.select(*CHARGE, "shipment_id", "order_id", lag_days().alias("lag_days"))
 
 
 def assign_one_to_one(charges: DataFrame, candidates: DataFrame, band_days: int) -> DataFrame:
@@ -94,7 +92,7 @@ def assign_one_to_one(charges: DataFrame, candidates: DataFrame, band_days: int)
 
 
 def _dated(candidates: DataFrame) -> DataFrame:
-    return candidates.select(*_ORDER_DAY, "shipment_id", "order_id").dropna(subset=_ORDER_DAY)
+    return candidates.select(*ORDER_DAY, "shipment_id", "order_id").dropna(subset=ORDER_DAY)
 
 
 def _linked_groups(charges: DataFrame, candidates: DataFrame, band_days: int) -> DataFrame:
@@ -123,7 +121,7 @@ def _assign_in_task(charges: DataFrame, shipments: DataFrame, band_days: int) ->
     groups = queues.join(shipments.groupBy(*AMOUNT).agg(stock.alias("stock")), AMOUNT, "left")
     paired = kernels.per_row(
         kernels.pair_closest_first,
-        "chosen array<int>, links array<bigint>",
+        "struct<chosen: array<int>, links: array<bigint>>",
         F.transform("queue.txn_date", lambda day: F.unix_date(day)),
         F.coalesce(F.transform("stock.order_date", lambda day: F.unix_date(day)), F.array()),
         F.lit(band_days),
@@ -142,10 +140,10 @@ def _assign_in_waves(charges: DataFrame, shipments: DataFrame, band_days: int) -
     counted = count_band_matches(charges, shipments, band_days, band_days)
     waves = [charges.join(shipments, AMOUNT).limit(0)]
     while not (offers := materialize(_uncontested_offers(charges, shipments, band_days))).isEmpty():
-        takers = skew_join(charges, offers.select(*_CHARGE_DAY), _CHARGE_DAY, "left_semi")
-        takers = OrderedGroups.of(takers, _CHARGE_DAY, ["txn_id"]).number("place").rows
-        offered = OrderedGroups.of(skew_join(shipments, offers, _ORDER_DAY), _CHARGE_DAY, ["shipment_id"])
-        pairs = materialize(takers.join(offered.number("place").rows, [*_CHARGE_DAY, "place"]).drop("place"))
+        takers = skew_join(charges, offers.select(*CHARGE_DAY), CHARGE_DAY, "left_semi")
+        takers = OrderedGroups.of(takers, CHARGE_DAY, ["txn_id"]).number("place").rows
+        offered = OrderedGroups.of(skew_join(shipments, offers, ORDER_DAY), CHARGE_DAY, ["shipment_id"])
+        pairs = materialize(takers.join(offered.number("place").rows, [*CHARGE_DAY, "place"]).drop("place"))
         charges = materialize(charges.join(pairs, TRANSACTION, "left_anti"))
         shipments = materialize(shipments.join(pairs, SHIPMENT, "left_anti"))
         waves.append(pairs)
@@ -155,15 +153,15 @@ def _assign_in_waves(charges: DataFrame, shipments: DataFrame, band_days: int) -
 
 def _uncontested_offers(charges: DataFrame, shipments: DataFrame, band_days: int) -> DataFrame:
     """Each charge day's one or two closest order days, unless another charge day has a prior claim on either."""
-    links = band_join(charges.select(*_CHARGE_DAY).distinct(), tally_days(shipments), band_days, band_days)
+    links = band_join(charges.select(*CHARGE_DAY).distinct(), tally_days(shipments), band_days, band_days)
     distance = F.abs(lag_days())
     claim = F.struct(distance.alias("distance"), "txn_date")
-    charge_day = Window.partitionBy(*_CHARGE_DAY)
+    charge_day = Window.partitionBy(*CHARGE_DAY)
     return (
-        links.withColumn("first_claim", claim == F.min(claim).over(Window.partitionBy(*_ORDER_DAY)))
+        links.withColumn("first_claim", claim == F.min(claim).over(Window.partitionBy(*ORDER_DAY)))
         .withColumn("closest", distance == F.min(distance).over(charge_day))
         .where("closest")
         .withColumn("uncontested", F.bool_and("first_claim").over(charge_day))
         .where("uncontested")
-        .select(*_CHARGE_DAY, "order_date")
+        .select(*CHARGE_DAY, "order_date")
     )

@@ -7,7 +7,7 @@ charges and shipments share the amount.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chargetrace.keys import AMOUNT
+from chargetrace.keys import AMOUNT, CHARGE_DAY
 from chargetrace.operators.skew import skew_join
 
 
@@ -44,4 +44,4 @@ def number_runs(calendar: DataFrame, continues: Column) -> DataFrame:
 
 def for_each_charge(charges: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
     """Give each charge the calendar row of its day."""
-    return skew_join(charges, days.withColumnRenamed("day", "txn_date"), [*AMOUNT, "txn_date"], how)
+    return skew_join(charges, days.withColumnRenamed("day", "txn_date"), CHARGE_DAY, how)

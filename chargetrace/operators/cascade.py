@@ -16,9 +16,9 @@ _ORDER_METHODS = ("date_band", "amount", "whole_order")
 def reconcile_cascade(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Each pending charge with the first ``match_method`` that finds candidates, and a sole candidate's identity."""
     pending = filters.pending_charges(ledger, rules.account_pattern)
-    candidates = matching.shipment_candidates(shipments)
+    candidates, band = matching.shipment_candidates(shipments), rules.band_days
     tried = pending.select(*DATED_CHARGE, is_card_purchase(rules.card_account).alias("on_card"))
-    tried = _note(matching.count_band_matches(tried, candidates, rules.band_days, rules.band_days, "order_id"), "date_band")
+    tried = _note(matching.count_band_matches(tried, candidates, band, band, "order_id"), "date_band")
     tried = _note(matching.count_matches(tried, candidates, "order_id"), "amount")
     tried = _note(matching.count_matches(tried, matching.order_candidates(lines, shipments), "order_id"), "whole_order")
     by_order = F.coalesce(*(f"by_{method}" for method in _ORDER_METHODS))

@@ -10,7 +10,14 @@ from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, FILE, LINE, OWNER, TR
 from chargetrace.operators import filters, kernels
 from chargetrace.operators.downloads import newest_ledger
 from chargetrace.operators.normalize import type_report
-from chargetrace.operators.pools import lookback_pools, member_ids, member_lines, owner_pools, recent_items, search_sets
+from chargetrace.operators.pools import (
+    gather_pools,
+    lookback_pools,
+    member_ids,
+    member_lines,
+    recent_items,
+    search_sets,
+)
 from chargetrace.operators.skew import skew_join, spread, top_per_group
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
@@ -34,17 +41,16 @@ def with_pools(charges: DataFrame, pools: DataFrame, keys: Sequence[str] = OWNER
 
 def find_combinations(recent: DataFrame, target: int, max_size: int = 5) -> DataFrame:
     """Every owner's sets of recent lines that sum to ``target``, one row per set and member."""
-    pools = spread(owner_pools(recent, "order_date", "title"), *OWNER)
+    pools = spread(gather_pools(recent, fields=["order_date", "title"]), *OWNER)
     sets = search_sets(pools.withColumn("amount", F.lit(target).cast("bigint")), max_size)
-    members = F.col("members")
-    listed = sets.select("owner_id", member_ids(members).alias("line_ids"), "line_count", F.inline(member_lines(members)))
+    listed = sets.withColumn("line_ids", member_ids()).select("*", F.inline(member_lines()))
     return listed.select("owner_id", "line_ids", "line_count", *MEMBER_FIELDS)
 
 
 def explain_charges(charges: DataFrame, recent: DataFrame, max_size: int = 3) -> DataFrame:
     """One row per charge and set of recent lines that sums to it, with ``line_ids``, ``line_count`` and ``ids``."""
-    sets = search_sets(with_pools(charges, owner_pools(recent)), max_size)
-    sets = sets.select(*charges.columns, "line_count", member_lines(F.col("members"), "lines.line_id").alias("ids"))
+    sets = search_sets(with_pools(charges, gather_pools(recent)), max_size)
+    sets = sets.select(*charges.columns, "line_count", member_lines("line_id").alias("ids"))
     return sets.withColumn("line_ids", id_list(F.col("ids")))
 
 
@@ -79,11 +85,11 @@ def downloaded_search(files: DataFrame, responses: DataFrame, rules: Rules) -> t
 
 def count_by_size(charges: DataFrame, recent: DataFrame, max_size: int) -> DataFrame:
     """Per charge and set size, the number of sets that sum to it and the one with the smallest ids."""
-    sets = search_sets(with_pools(charges.select(*CHARGE), owner_pools(recent)), max_size)
+    sets = search_sets(with_pools(charges.select(*CHARGE), gather_pools(recent)), max_size)
     sizes = sets.groupBy(*CHARGE, "line_count", "lines").agg(
-        F.count("*").alias("combination_count"), F.max("members").alias("first")
+        F.count("*").alias("combination_count"), F.max("members").alias("members")
     )
-    return sizes.select(*CHARGE, "line_count", "combination_count", member_ids(F.col("first")).alias("first_line_ids"))
+    return sizes.select(*CHARGE, "line_count", "combination_count", member_ids().alias("first_line_ids"))
 
 
 def explain_from_lookback(charges: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
@@ -91,15 +97,13 @@ def explain_from_lookback(charges: DataFrame, lines: DataFrame, rules: Rules) ->
     charges = charges.select(*DATED_CHARGE)
     pools = lookback_pools(lines, charges, rules.lookback_days, rules.pool_size)
     sets = search_sets(with_pools(charges, pools, [*OWNER, "txn_date"]), rules.max_set_size)
-    orders = F.array_distinct(F.array_compact(member_lines(F.col("members"), "lines.order_id")))
-    return sets.select(
-        *CHARGE, member_ids(F.col("members")).alias("line_ids"), "line_count", F.size(orders).alias("order_count")
-    )
+    orders = F.array_distinct(F.array_compact(member_lines("order_id")))
+    return sets.select(*CHARGE, member_ids().alias("line_ids"), "line_count", F.size(orders).alias("order_count"))
 
 
 def nearest_sums(charges: DataFrame, recent: DataFrame, max_size: int) -> DataFrame:
     """The charges that no set sums to, each with the nearest sum that a set does reach (the lower of two)."""
-    pooled = with_pools(charges, owner_pools(recent), how="left")
+    pooled = with_pools(charges, gather_pools(recent), how="left")
     # No set that misses by more than the best single line can be nearest, which bounds the search.
     single_miss = F.array_min(F.transform("prices", lambda price: F.abs(F.col("amount") - price)))
     pooled = pooled.withColumns({"pool_size": F.zeroifnull(F.array_size("prices")), "single_miss": single_miss})
@@ -145,34 +149,30 @@ def assign_disjoint(charges: DataFrame, recent: DataFrame, rules: Rules) -> Data
     the pool has lines can therefore get a set, which bounds what an owner's turn-taking has to look at.
     """
     contenders = top_per_group(charges, AMOUNT, ["txn_date", "txn_id"], rules.pool_size, "place")
-    pools = owner_pools(recent)
+    pools = gather_pools(recent)
     sets = search_sets(with_pools(contenders, pools), rules.max_set_size)
     option = F.struct("txn_date", "txn_id", "line_count", (-F.col("members")).alias("id_order"), "members")
     decided = sets.groupBy(*OWNER, "lines").agg(
         _take_in_turn(F.sort_array(F.collect_list(option))).alias("taken"), F.collect_set("amount").alias("explained")
     )
-    members = F.try_element_at("taken", "txn_id")
-    outcome = (
-        F.when(members.isNotNull(), "assigned")
-        .when(F.array_contains("explained", F.col("amount")), "blocked")
-        .otherwise("unexplained")
-    )
-    return skew_join(charges, decided, OWNER, "left").select(
+    given = skew_join(charges, decided, OWNER, "left").withColumn("members", F.try_element_at("taken", "txn_id"))
+    assigned, explained = F.col("members").isNotNull(), F.array_contains("explained", F.col("amount"))
+    return given.select(
         *CHARGE,
-        outcome.alias("outcome"),
-        F.when(members.isNotNull(), member_ids(members)).alias("line_ids"),
-        F.zeroifnull(F.bit_count(members)).alias("line_count"),
+        F.when(assigned, "assigned").when(explained, "blocked").otherwise("unexplained").alias("outcome"),
+        F.when(assigned, member_ids()).alias("line_ids"),
+        F.zeroifnull(F.bit_count("members")).alias("line_count"),
     )
 
 
 def count_all_sizes(charges: DataFrame, recent: DataFrame) -> DataFrame:
     """Per charge, the number of sets of any size that sum to it and the ``fewest_lines`` among them."""
-    pooled = with_pools(charges.select(*CHARGE), owner_pools(recent), how="left")
+    pooled = with_pools(charges.select(*CHARGE), gather_pools(recent), how="left")
     prices = F.when(
         F.size("prices") > MAX_UNRESTRICTED_POOL,
         F.raise_error(f"Sets of any size can be counted in pools of up to {MAX_UNRESTRICTED_POOL} lines"),
     ).otherwise(F.coalesce("prices", F.array()))
-    found = kernels.per_row(kernels.count_subsets, "sets bigint, fewest int", prices, "amount")
+    found = kernels.per_row(kernels.count_subsets, "struct<sets: bigint, fewest: int>", prices, "amount")
     return pooled.withColumn("found", found).select(
         *CHARGE, F.nullifzero("found.fewest").alias("fewest_lines"), F.col("found.sets").alias("combination_count")
     )

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.operators.skew import skew_join
@@ -20,13 +20,17 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         edges = materialize(_both_ways(edges))
         if edges.isEmpty():
             break
-        drawn = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("node")) for end in "ab"))
+        drawn = F.least(_lot("a", step), _lot("b", step))
         moves = edges.groupBy(F.col("a").alias("node")).agg(F.min(drawn)["node"].alias("target"))
         edges = _move(_move(edges, "a", moves), "b", moves)
         rows = _move(rows, "component", moves)
     return rows
 
 
+def _lot(node: str, step: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.money import total
 from chargetrace.functions.transactions import on_shop_account
-from chargetrace.keys import AMOUNT, DATED_CHARGE, ORDER, OWNER, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER
 from chargetrace.operators.calendars import amount_calendar, by_day, number_runs, with_reach
 from chargetrace.operators.matching import band_join, count_band_matches, shipment_candidates, tally_days
 from chargetrace.operators.orders import order_totals
@@ -46,12 +46,11 @@ def uncharged_shipments(shipments: DataFrame, ledger: DataFrame, account_pattern
     whole = order_totals(shipments).where(F.col("shipment_count") > 1)
     due = skew_join(due, whole.select(*ORDER, F.col("total_charged").alias("whole")), ORDER, "left")
     # Each shipment looks for its own total and for that of its whole order in one pass.
-    sought = due.withColumnRenamed("amount", "total_charged").withColumn(
-        "amount", F.explode(F.array("total_charged", "whole"))
-    )
+    due = due.withColumnRenamed("amount", "total_charged")
+    sought = due.withColumn("amount", F.explode(F.array("total_charged", "whole"))).dropna(subset="amount")
     on_shop = on_shop_account(account_pattern)
-    booked = ledger.groupBy(*AMOUNT, "txn_date").agg(F.bool_or(on_shop).alias("on_shop"))
-    near = band_join(sought.dropna(subset="amount"), booked, band_days, band_days, "left", days=("order_date", "txn_date"))
+    booked = ledger.groupBy(*CHARGE_DAY).agg(F.bool_or(on_shop).alias("on_shop"))
+    near = band_join(sought, booked, band_days, band_days, "left", days=("order_date", "txn_date"))
     own = F.col("amount") == F.col("total_charged")
     shipment = ["owner_id", "shipment_id", "order_id", "order_date", "total_charged"]
     found = near.groupBy(*shipment).agg(
@@ -110,16 +109,16 @@ def band_sweep(charges: DataFrame, candidates: DataFrame, widest: int = 30) -> D
 
     One join at the widest band finds at which distance each charge gains its first and its second match.
     """
-    near = band_join(charges.select(*DATED_CHARGE), tally_days(candidates), widest, widest, "left")
-    outwards = Window.partitionBy(*TRANSACTION).orderBy("distance", "order_date")
+    near = band_join(charges.groupBy(*CHARGE_DAY).count(), tally_days(candidates), widest, widest, "left")
+    outwards = Window.partitionBy(*CHARGE_DAY).orderBy("distance", "order_date")
     steps = near.withColumns({"distance": F.zeroifnull(F.abs(lag_days())), "gained": F.zeroifnull("day_count")})
     steps = steps.withColumns({"after": F.sum("gained").over(outwards), "step_no": F.row_number().over(outwards)})
     before, after = F.col("after") - F.col("gained"), F.col("after")
     changes = steps.groupBy("distance").agg(
-        F.count_if(F.col("step_no") == 1).alias("charges"),
-        F.count_if((before < 1) & (after >= 1)).alias("first_matches"),
-        F.count_if((before < 2) & (after >= 2)).alias("second_matches"),
-        F.sum("gained").alias("pairs"),
+        total("count", F.col("step_no") == 1).alias("charges"),
+        total("count", (before < 1) & (after >= 1)).alias("first_matches"),
+        total("count", (before < 2) & (after >= 2)).alias("second_matches"),
+        F.sum(F.col("gained") * F.col("count")).alias("pairs"),
     )
     inside = F.col("distance") <= F.col("band_days")
     matched, ambiguous = total("first_matches", inside), total("second_matches", inside)

@@ -9,9 +9,9 @@ from chargetrace.functions.money import read_currency, total
 from chargetrace.functions.names import NAME_RULES, PERIOD, STYLES, column_kind, styled_header
 from chargetrace.keys import FILE, ORDER, OWNER
 from chargetrace.operators.normalize import type_report
-from chargetrace.operators.skew import OrderedGroups, hot_groups, skew_join
+from chargetrace.operators.skew import OrderedGroups, has_hot_group, skew_join
 from chargetrace.sources import reports
-from chargetrace.sources.reports import FILE_RECENCY, ITEMS, ORDERS, ReportKind
+from chargetrace.sources.reports import FILE_RECENCY, ITEMS, ORDERS, ReportKind, cell
 from chargetrace.sources.responses import GOOD, flatten_transactions, newest_good_responses, parse_responses
 
 
@@ -54,7 +54,8 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 
 def header_names(files: DataFrame) -> DataFrame:
     """Every header cell of every report, with its name in each style and the type that it would be given."""
-    cells = reports.reports_of(files, ITEMS, ORDERS).select("file_id", F.posexplode("header").alias("place", "raw_name"))
+    headers = reports.reports_of(files, ITEMS, ORDERS)
+    cells = headers.select("file_id", F.posexplode("header").alias("place", "raw_name"))
     named = cells.withColumns({f"{style}_name": styled_header(F.col("raw_name"), style) for style in STYLES})
     repeat = F.row_number().over(Window.partitionBy("file_id", "snake_name").orderBy("place"))
     return named.select(
@@ -72,9 +73,9 @@ def header_names(files: DataFrame) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's kind, its counts of all, broken and unreadable records, and the first file that it is a copy of."""
     is_report = F.col("file_kind").isin(ITEMS.name, ORDERS.name)
-    records = reports.split_records(reports.classify_files(files).withColumn("csv_text", F.when(is_report, F.col("csv_text"))))
-    money = F.when(F.col("file_kind") == ITEMS.name, reports.cell("item_total")).otherwise(reports.cell("total_charged"))
-    records = records.select("*", reports.cell("order_id"), reports.cell("order_date"), money.alias("money"))
+    classified = reports.classify_files(files).withColumn("csv_text", F.when(is_report, F.col("csv_text")))
+    money = F.when(F.col("file_kind") == ITEMS.name, cell("item_total")).otherwise(cell("total_charged"))
+    records = reports.split_records(classified).select("*", cell("order_id"), cell("order_date"), money.alias("money"))
     is_record = F.col("record_no") > 0
     unreadable = F.col("order_id").isNull() | read_date("order_date").isNull() | read_currency("money").isNull()
     counted = records.groupBy(*FILE, "file_kind").agg(
@@ -130,7 +131,7 @@ def order_revisions(files: DataFrame) -> DataFrame:
     numbered = records.repartition(*ORDER, "file_id").withColumn("copy_no", copy_no)
     lines = F.collect_list(F.to_json(F.struct("title", "item_total", "copy_no"))).alias("lines")
     versions = order_versions(numbered, lines, total("item_total").alias("total"))
-    history = OrderedGroups.of(versions, ORDER, FILE_RECENCY, hot_groups(files, OWNER))
+    history = OrderedGroups.of(versions, ORDER, FILE_RECENCY, has_hot_group(files, OWNER))
     compared = history.previous("before", F.struct("file_id", "lines", "total")).rows.where("before IS NOT NULL")
     return compared.select(
         *ORDER,

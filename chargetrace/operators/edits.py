@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetrace.keys import OWNER, TRANSACTION
-from chargetrace.operators.skew import OrderedGroups, hot_groups, skew_join
+from chargetrace.operators.skew import OrderedGroups, has_hot_group, skew_join
 from chargetrace.sources.schemas import TRANSACTION_FIELDS
 
 EDITABLE_FIELDS = ("memo", "flag_color", "category_name", "approved")
@@ -63,7 +63,7 @@ def field_history(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     value_before = F.when(is_first, F.col("stored_value")).otherwise(F.col("before.new_value"))
     changes = ~F.col("new_value").eqNullSafe(value_before)
     steps = (
-        OrderedGroups.of(known, field, EDIT_ORDER, hot_groups(edits, TRANSACTION))
+        OrderedGroups.of(known, field, EDIT_ORDER, has_hot_group(edits, TRANSACTION))
         .previous("before", F.struct("new_value"))
         .where(is_first | changes)
         .following("next_change", F.when(changes, F.col("edited_at")))

@@ -1,128 +1,200 @@
-"""Explain all of an owner's open charges together, so that the explanations do not claim the same items.
+"""Explain all of an owner's charges together, so that no two explanations claim the same item.
 
-A charge is taken to pay for a basket: a whole order, a few lines of one, or two whole orders. It may differ from the
-basket's price by the order's fees, by a gift card or by tax rounding. Every such reading gets a plausibility score, and
-each owner gets the disjoint readings with the highest sum of scores.
+A charge pays for a basket: a whole order, a few lines of one, or two whole orders. It may differ from the price of
+those items by the order's fees, by a gift card or by tax rounding. Every such option gets a plausibility score, and
+disjoint options are chosen for the highest sum of scores.
+
+Baskets of equal price, day and kind form a *shelf*. Options name shelves, not baskets, so equal charges and equal
+orders are never paired up. The choice is exact among the baskets that a pass deals out, but it is a heuristic overall.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.slots import Slots
-from chargetrace.keys import CHARGE, ORDER, OWNER, TRANSACTION
+from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER, TRANSACTION
 from chargetrace.operators import kernels
-from chargetrace.operators.orders import order_totals
-from chargetrace.operators.pools import line_bit, member_ids, member_lines, owner_pools, search_sets
-from chargetrace.operators.skew import skew_join, spread, top_per_group
-from chargetrace.rules import Rules
+from chargetrace.operators.matching import band_join
+from chargetrace.operators.orders import line_totals, order_totals
+from chargetrace.operators.pools import gather_pools, member_lines, search_sets
+from chargetrace.operators.price_sums import complementary_prices
+from chargetrace.operators.skew import OrderedGroups, group_limit, has_hot_group, skew_join, spread
+from chargetrace.rules import MAX_POOL_SIZE, Rules
 from chargetrace.session import materialize
 
 # Gift card values, in milliunits.
 GIFT_CARDS = (5_000, 10_000, 25_000, 50_000)
-# A whole order charged exactly and promptly scores FULL_SCORE. Each liberty costs its penalty, and a reading counts only
-# while its score stays positive: two large liberties at once would fit almost any amount.
+
+# A whole order that is charged exactly and promptly gets the full score. Each liberty costs its penalty, and an option
+# counts while its score stays positive: two large liberties at once would fit almost any amount.
 FULL_SCORE = 8.0
-PENALTIES = {"line_of_part": 0.75, "second_order": 4.5, "gift_card": 4.5, "rounding": 4.5, "day_late": 0.15, "day_early": 0.5}
 PROMPT_DAYS = 3
-# Partial choices that an owner's search keeps; `proven_best` tells whether that sufficed.
-BEAM_WIDTH = 2000
-
+DAY_LATE_PENALTY = 0.15
+DAY_EARLY_PENALTY = 0.5
+ALLOWANCE_PENALTY = 4.5
+SECOND_ORDER_PENALTY = 5.0
+# Charged per natural logarithm of the number of ways to pick that many of the order's lines, since among many subsets
+# one will fit by chance.
+PART_PENALTY = 2.0
+
+# The days before and after an order beyond which no score is positive.
+_BAND = (int(FULL_SCORE / DAY_EARLY_PENALTY), int(FULL_SCORE / DAY_LATE_PENALTY) + PROMPT_DAYS)
+# A charge brings this many of its best options to one pass. If it gets none, the next pass sees the others.
+_OPTIONS_PER_PASS = 12
+
+_SHELF = [*OWNER, "price", "order_date", "penalty"]
+# A basket claims bits of its order: one for each line, one for the fees, or all of them.
+_FEES_BIT = 1 << MAX_POOL_SIZE
+_WHOLE_ORDER = 2 * _FEES_BIT - 1
 _ANY_SUM = 10**15
 
 
-def best_joint_explanation(charges: DataFrame, recent: DataFrame, shipments: DataFrame, rules: Rules) -> DataFrame:
-    """Each charge with its chosen lines, if any, where amount = items_total + fees + gift_card + rounding."""
-    pools = materialize(owner_pools(recent, "order_id", "order_date").select(*OWNER, "lines"))
-    readings = _readings(charges, _baskets(pools, shipments, rules.max_set_size), rules.near_miss_milliunits)
-
-    # No more charges than the pool has lines can be explained. A basket is therefore never needed for a charge beyond
-    # its best that many, and cutting the rest bounds an owner's readings without changing the best sum.
-    claim = [*OWNER, "members", "fee_claims"]
-    readings = top_per_group(readings, claim, [F.desc("score"), "txn_id"], rules.pool_size, "place")
-    parts = ["items_total", "fees", "gift_card", "rounding"]
-    reading = F.struct("txn_date", "txn_id", "members", "fee_claims", *parts, "score")
-    owners = readings.groupBy(*OWNER).agg(F.sort_array(F.collect_list(reading)).alias("readings"))
-    fields = (f"readings.{name}" for name in ("txn_id", "members", "fee_claims", "score"))
-    choice = kernels.per_row(kernels.best_packing, "chosen array<int>, proven_best boolean", *fields, F.lit(BEAM_WIDTH))
-    chosen = (
-        spread(owners, *OWNER)
-        .withColumn("choice", choice)
-        .select(*OWNER, "choice.proven_best", F.inline(F.transform("choice.chosen", lambda at: F.get("readings", at))))
-        .join(pools, OWNER)
+def best_joint_explanation(outflows: DataFrame, lines: DataFrame, shipments: DataFrame, rules: Rules) -> DataFrame:
+    """One row per unapproved charge and line chosen for it, or one row of nulls if nothing plausible is left.
+
+    A charge's amount is the sum of its lines plus its ``fees``, ``gift_card`` and ``rounding``. Approved charges take
+    part in the choice, so that what they paid for is not offered again.
+    """
+    baskets = materialize(_baskets(lines, shipments, rules.max_set_size))
+    chosen = _choose(_options(outflows.select(*DATED_CHARGE), baskets, rules), baskets)
+    chosen = chosen.withColumn("fees", F.sum("fees").over(Window.partitionBy(*TRANSACTION)))
+    is_member = F.col("ids").isNull() | F.array_contains("ids", F.col("line_id"))
+    members = skew_join(chosen, lines.select(*ORDER, "line_id", "item_total"), ORDER, where=is_member)
+    shown = ["order_id", "line_id", "item_total", "fees", "gift_card", "rounding", "score"]
+    unapproved = outflows.where(~F.col("approved")).select(*CHARGE)
+    return unapproved.join(members.select(*TRANSACTION, *shown), TRANSACTION, "left")
+
+
+def _baskets(lines: DataFrame, shipments: DataFrame, max_part_size: int) -> DataFrame:
+    """Every whole order with its fees, and every plausible part of one with and without them."""
+    fees = order_totals(shipments).select(*ORDER, F.col("adjustment").alias("fees"))
+    orders = line_totals(lines, F.max("order_date").alias("order_date")).join(fees, ORDER, "left")
+    orders = materialize(orders.where(F.col("order_date").isNotNull()).fillna(0, ["fees"]))
+    wholes = orders.withColumns(
+        {"price": F.col("item_total") + F.col("fees"), "penalty": F.lit(0.0), "claim": F.lit(_WHOLE_ORDER)}
+    ).select(*_SHELF, "order_id", "claim", "fees")
+
+    # In a longer order, even the penalty for a single line exceeds the full score.
+    divisible = orders.where(F.col("line_count").between(2, int(math.exp(FULL_SCORE / PART_PENALTY))))
+    keys = [*ORDER, "order_date", "fees"]
+    pools = gather_pools(skew_join(lines.drop("order_date"), divisible.select(*keys), ORDER), keys)
+    size, picked, with_fees = F.size("prices"), F.col("line_count"), F.col("with_fees")
+    log_ways = sum(F.when(picked > k, F.log((size - k) / (k + 1))).otherwise(0) for k in range(max_part_size))
+    parts = (
+        search_sets(pools.withColumn("amount", F.lit(0).cast("bigint")), max_part_size, F.lit(_ANY_SUM))
+        .withColumn("penalty", PART_PENALTY * log_ways)
+        .where((picked < size) & (F.col("penalty") < FULL_SCORE))
+        .withColumn("with_fees", F.explode(F.sequence(F.lit(0), (F.col("fees") != 0).cast("int"))))
+        .withColumns({"fees": with_fees * F.col("fees"), "claim": with_fees * _FEES_BIT + F.col("members")})
+        .withColumns({"price": F.col("fees") - F.col("rest"), "ids": member_lines("line_id")})
     )
-    members = F.col("members")
-    order_ids = F.array_join(F.sort_array(F.array_distinct(member_lines(members, "lines.order_id"))), ",")
-    described = [member_ids(members).alias("line_ids"), F.bit_count(members).alias("line_count"), order_ids.alias("order_ids")]
-    explained = chosen.select(*TRANSACTION, *described, *parts, "score", "proven_best")
-    return charges.select(*CHARGE).join(explained, TRANSACTION, "left").fillna(0, ["line_count"])
-
-
-def _baskets(pools: DataFrame, shipments: DataFrame, max_part_size: int) -> DataFrame:
-    """What a charge can pay for. An order's fees are claimed through the bit of its first line."""
-    lines = pools.select(*OWNER, F.posexplode("lines").alias("place", "line"))
-    lines = lines.select(*OWNER, "line.*", line_bit(F.col("place")).alias("bit"))
-    alone = F.when(F.col("order_id").isNull(), F.col("line_id")).alias("alone")
-    orders = lines.groupBy(*ORDER, alone).agg(
-        F.sort_array(F.collect_list(F.struct("item_total", "bit"))).alias("priced"),
-        F.max("order_date").alias("order_date"),
-        F.sum("bit").alias("members"),
-        F.sum("item_total").alias("items_total"),
-        F.max("bit").alias("first_bit"),
+    return wholes.unionByName(parts.select(*wholes.columns, "ids"), allowMissingColumns=True)
+
+
+def _options(charges: DataFrame, baskets: DataFrame, rules: Rules) -> DataFrame:
+    """Every plausible option of every charge, as one row for each of the one or two shelves that it takes from."""
+    needs, shelves = charges.select(*CHARGE_DAY).distinct(), baskets.select(*_SHELF).distinct()
+    exact = materialize(_scored(band_join(needs, shelves.withColumn("amount", F.col("price")), *_BAND), 0.0))
+
+    # Large liberties are tried only for what has no exact option that beats them.
+    good = exact.where(F.col("score") > FULL_SCORE - ALLOWANCE_PENALTY)
+    needs = needs.join(good, CHARGE_DAY, "left_anti")
+    allowed = _with_allowance(needs, shelves, rules.near_miss_milliunits)
+    doubles = _two_orders(needs, shelves.join(good.select(*_SHELF), _SHELF, "left_anti"), rules.band_days)
+
+    singles = exact.unionByName(allowed, allowMissingColumns=True).withColumn("option", F.xxhash64(*_SHELF))
+    options = singles.unionByName(doubles, allowMissingColumns=True)
+    options = options.fillna({"gift_card": 0, "rounding": 0, "leg_no": 0, "legs": 1, "from_shelf": 1})
+    return skew_join(charges, options, CHARGE_DAY).drop("amount")
+
+
+def _with_allowance(needs: DataFrame, shelves: DataFrame, tolerance: int) -> DataFrame:
+    slots, due = Slots(tolerance, tolerance), F.col("amount") - F.col("gift_card")
+    offers = needs.withColumn("gift_card", F.explode(F.lit([0, *GIFT_CARDS]).cast("array<bigint>")))
+    offers = offers.withColumn("price_slot", slots.reached_by(due))
+    shelves = shelves.where(F.col("penalty") < FULL_SCORE - ALLOWANCE_PENALTY)
+    shelves = shelves.withColumn("price_slot", slots.of(F.col("price")))
+    near = band_join(offers, shelves, *_BAND, keys=[*OWNER, "price_slot"]).withColumn("rounding", due - F.col("price"))
+    one_allowance = F.expr("(gift_card = 0) != (rounding = 0)") & (F.abs("rounding") <= tolerance)
+    return _scored(near.where(one_allowance).drop("price_slot"), ALLOWANCE_PENALTY)
+
+
+def _two_orders(needs: DataFrame, shelves: DataFrame, band_days: int) -> DataFrame:
+    pairs = complementary_prices(needs, shelves.where("penalty = 0 AND price < 0").drop("penalty"), band_days)
+    legs = F.expr("array(struct(price, order_date), struct(other_price AS price, other_order_date AS order_date))")
+    return (
+        _scored(pairs.withColumn("penalty", F.lit(0.0)), SECOND_ORDER_PENALTY)
+        .select("*", F.xxhash64(legs).alias("option"), F.posexplode(legs).alias("leg_no", "leg"))
+        .withColumns({"legs": F.lit(2), "from_shelf": 3 - F.size(F.array_distinct(legs))})
+        .select(*CHARGE_DAY, "leg.*", "penalty", "score", "option", "leg_no", "legs", "from_shelf")
     )
-    orders = skew_join(orders, order_totals(shipments).select(*ORDER, "adjustment"), ORDER, "left")
-    fee_claims = F.when(F.col("adjustment").isNull(), 0).otherwise(F.col("first_bit"))
-    orders = materialize(orders.withColumns({"fees": F.zeroifnull("adjustment"), "fee_claims": fee_claims}))
 
-    summed = ["members", "fee_claims", "items_total", "fees"]
-    wholes = orders.select(*OWNER, "order_date", *summed, F.lit(0.0).alias("penalty"))
 
-    as_pools = orders.selectExpr("*", "priced.item_total AS prices", "priced.bit AS bits", "0L AS amount")
-    with_fees = F.col("with_fees")
-    parts = (
-        search_sets(as_pools, max_part_size, F.lit(_ANY_SUM))
-        .where(F.col("line_count") < F.size("prices"))
-        .withColumn("with_fees", F.explode(F.sequence(F.lit(0), (F.col("fees") != 0).cast("int"))))
-        .withColumns({"fees": F.col("fees") * with_fees, "fee_claims": F.col("fee_claims") * with_fees})
-        .withColumns({"items_total": -F.col("rest"), "penalty": F.col("line_count") * PENALTIES["line_of_part"]})
-        .select(*wholes.columns)
+def _scored(options: DataFrame, liberty_penalty: float) -> DataFrame:
+    score = FULL_SCORE - liberty_penalty - F.col("penalty") - _delay_penalty()
+    return options.withColumn("score", score).where(F.col("score") > 0)
+
+
+def _delay_penalty() -> Column:
+    return F.greatest(DAY_LATE_PENALTY * (lag_days() - PROMPT_DAYS), DAY_EARLY_PENALTY * -lag_days(), F.lit(0.0))
+
+
+def _choose(options: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Choose in passes until no unexplained charge has an option left. Nearly all are settled in the first."""
+    options = materialize(options)
+    baskets = materialize(skew_join(baskets, options.select(*_SHELF).distinct(), _SHELF, "left_semi"))
+    hot_shelf = has_hot_group(baskets, _SHELF)
+    passes = [options.join(baskets, _SHELF).limit(0)]
+    while not (legs := materialize(_in_stock(options, baskets))).isEmpty():
+        stock = OrderedGroups.of(baskets, _SHELF, ["order_id", "claim"], hot_shelf).number("place").rows
+        chosen = _one_pass(legs.where(F.col("standing") <= _OPTIONS_PER_PASS), stock)
+        passes.append(chosen.select(*passes[0].columns))
+        options = legs.select(*options.columns).join(chosen, TRANSACTION, "left_anti")
+        taken = chosen.groupBy(*ORDER).agg(F.bit_or("claim").alias("taken"))
+        baskets = materialize(skew_join(baskets, taken, ORDER, "left_anti", F.expr("(claim & taken) != 0")))
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _in_stock(options: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The options whose shelves still have enough baskets, with their ``standing`` among those of their charge."""
+    stock = baskets.groupBy(*_SHELF).agg(F.count("*").alias("stock"))
+    by_score = Window.partitionBy(*TRANSACTION).orderBy(F.desc("score"), "option")
+    stocked_legs = F.count("*").over(by_score.rangeBetween(Window.currentRow, Window.currentRow))
+    return (
+        skew_join(options, stock, _SHELF, where=F.col("stock") >= F.col("from_shelf"))
+        .withColumn("stocked_legs", stocked_legs)
+        .where(F.col("stocked_legs") == F.col("legs"))
+        .withColumn("standing", F.dense_rank().over(by_score))
     )
 
-    days_apart = F.abs(F.datediff("a.order_date", "b.order_date"))
-    doubles = (
-        wholes.groupBy(*OWNER)
-        .agg(F.collect_list(F.struct("order_date", *summed)).alias("wholes"))
-        .withColumn("a", F.explode("wholes"))
-        .withColumn("b", F.explode("wholes"))
-        .where("a.members < b.members")
-        .select(
-            *OWNER,
-            F.greatest("a.order_date", "b.order_date").alias("order_date"),
-            *((F.col(f"a.{name}") + F.col(f"b.{name}")).alias(name) for name in summed),
-            (PENALTIES["second_order"] + days_apart * PENALTIES["day_early"]).alias("penalty"),
-        )
-        .where(F.col("penalty") < FULL_SCORE)
-    )
-    return wholes.unionByName(parts).unionByName(doubles)
-
-
-def _readings(charges: DataFrame, baskets: DataFrame, tolerance: int) -> DataFrame:
-    """Every plausible way in which a charge pays for a basket, with its ``score``."""
-    slots = Slots(tolerance, tolerance)
-    due, price = F.col("amount") - F.col("gift_card"), F.col("items_total") + F.col("fees")
-    gift_cards = F.explode(F.lit([0, *GIFT_CARDS]).cast("array<bigint>"))
-    offers = charges.where(F.col("amount") < 0).withColumn("gift_card", gift_cards)
-    offers, baskets = offers.withColumn("slot", slots.reached_by(due)), baskets.withColumn("slot", slots.of(price))
-    readings = skew_join(offers, baskets, [*OWNER, "slot"])
-    readings = readings.withColumn("rounding", due - price).withColumn("score", _score())
-    return readings.where((F.abs("rounding") <= tolerance) & (F.col("score") > 0))
-
-
-def _score() -> Column:
-    liberties = {
-        "gift_card": (F.col("gift_card") != 0).cast("int"),
-        "rounding": (F.col("rounding") != 0).cast("int"),
-        "day_late": F.greatest(lag_days() - PROMPT_DAYS, F.lit(0)),
-        "day_early": F.greatest(-lag_days(), F.lit(0)),
-    }
-    return FULL_SCORE - sum((taken * PENALTIES[name] for name, taken in liberties.items()), F.col("penalty"))
+
+def _one_pass(legs: DataFrame, stock: DataFrame) -> DataFrame:
+    """Deal each shelf's baskets out to the options that want one, best first and cyclically, and pick among those."""
+    hot = has_hot_group(legs, OWNER)
+    order = ["weakness", "txn_id", "option", "leg_no"]
+    queued = OrderedGroups.of(legs.withColumn("weakness", -F.col("score")), _SHELF, order, hot).number("turn").rows
+    offered = skew_join(queued.withColumn("place", (F.col("turn") - 1) % F.col("stock") + 1), stock, [*_SHELF, "place"])
+    if not hot:
+        return materialize(_best_per_team(offered, OWNER))
+
+    # An owner with too many options for one task is cut into teams. Where several pick from the same order, the team
+    # with the best pick keeps it, and the other charges try again.
+    teams = legs.groupBy(*OWNER).agg(F.ceil(F.count("*") / group_limit(legs.sparkSession)).alias("teams"))
+    offered = skew_join(offered, teams, OWNER).withColumn("team", F.pmod(F.xxhash64("txn_id"), "teams"))
+    picks = materialize(_best_per_team(offered, [*OWNER, "team"]))
+    keepers = picks.groupBy(*ORDER).agg(F.max(F.struct("score", "txn_id", "team"))["team"].alias("keeper"))
+    lost = skew_join(picks, keepers, ORDER, "left_semi", F.col("team") != F.col("keeper"))
+    return materialize(picks.join(lost, TRANSACTION, "left_anti"))
+
+
+def _best_per_team(offered: DataFrame, team: list[str]) -> DataFrame:
+    first = ["txn_date", "txn_id", "option", "leg_no"]
+    leg = F.struct(*first, *offered.drop(*team, *first).columns)
+    teams = spread(offered, *team).groupBy(*team).agg(F.sort_array(F.collect_list(leg)).alias("offers"))
+    fields = [f"offers.{name}" for name in ("txn_id", "option", "score", "order_id", "claim")]
+    chosen = teams.withColumn("at", F.explode(kernels.per_row(kernels.best_packing, "array<int>", *fields)))
+    return chosen.select(*team, F.get("offers", "at").alias("leg")).select(*team, "leg.*")

@@ -2,8 +2,11 @@
 
 import sys
 from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Sequence
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter, or_
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,15 +19,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A subset's sum and size share one number: sum * _SIZES + size.
 _SIZES = 64
+# Beyond these, a cluster of competing charges is too tangled for the exact packing.
+_MAX_EXACT_OPTIONS = 500
+_MAX_EXACT_STATES = 500
 
 
-def per_row(kernel: Callable[..., tuple], result_schema: str, *columns: Column | str) -> Column:
-    """Apply a kernel to every row, in Arrow batches, and return its tuple as a struct."""
+def per_row(kernel: Callable, result_type: str, *columns: Column | str) -> Column:
+    """Apply a kernel to every row, in Arrow batches. For a struct type, the kernel returns a tuple."""
+    container = pd.DataFrame if result_type.startswith("struct") else pd.Series
 
-    def apply(*batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([kernel(*row) for row in zip(*batch)])
+    def apply(*batch: pd.Series) -> pd.Series:
+        return container([kernel(*row) for row in zip(*batch)])
 
-    return F.pandas_udf(apply, result_schema)(*columns)
+    return F.pandas_udf(apply, result_type)(*columns)
 
 
 def count_subsets(prices: np.ndarray, amount: int) -> tuple[int, int]:
@@ -79,34 +86,82 @@ def pair_closest_first(charge_days: np.ndarray, order_days: np.ndarray, band_day
     return chosen, [links[day] for day in days]
 
 
+class _Option(NamedTuple):
+    charge: str
+    score: float
+    claims: dict[str, int]
+    rows: list[int]
+
+
 def best_packing(
-    charges: Sequence[str], lines: np.ndarray, fees: np.ndarray, scores: np.ndarray, beam_width: int
-) -> tuple[list[int], bool]:
-    """Choose at most one option per charge for the highest total score, claiming no line or fee (bit sets) twice.
+    charges: Sequence[str], option_ids: np.ndarray, scores: np.ndarray, orders: Sequence[str], claims: np.ndarray
+) -> list[int]:
+    """The rows of the options to take: at most one per charge, none claiming the same bit of an order as another.
 
-    Returns the chosen options' indexes and whether the choice is proven best. Partial choices that leave the same
-    claims to the remaining charges are merged; only if more than ``beam_width`` remain are the weakest given up.
+    Consecutive rows with one charge and option id are one option. Each cluster of competing charges gets the highest
+    possible sum of scores. That problem is NP-hard, so a cluster that is too tangled is served best option first.
     """
-    options = defaultdict(list)
-    for index, charge in enumerate(charges):
-        options[charge].append((index, int(lines[index]) << 64 | int(fees[index]), float(scores[index])))
-    turns = list(options.values())
-    contested = [0] * (len(turns) + 1)
-    for turn in reversed(range(len(turns))):
-        contested[turn] = contested[turn + 1]
-        for _, claim, _ in turns[turn]:
-            contested[turn] |= claim
-
-    best: dict[int, tuple[float, tuple[int, ...]]] = {0: (0.0, ())}
-    proven = True
-    for turn, still_wanted in zip(turns, contested[1:]):
-        reached: dict[int, tuple[float, tuple[int, ...]]] = {}
-        for used, (score, chosen) in best.items():
-            moves = [(used | claim, score + gain, (*chosen, index)) for index, claim, gain in turn if not used & claim]
-            for taken, new_score, new_chosen in [(used, score, chosen), *moves]:
-                state = taken & still_wanted
-                if state not in reached or new_score > reached[state][0]:
-                    reached[state] = (new_score, new_chosen)
-        proven = proven and len(reached) <= beam_width
-        best = dict(sorted(reached.items(), key=lambda entry: -entry[1][0])[:beam_width])
-    return list(best[0][1]), bool(proven)
+    options = []
+    for (charge, _), grouped in groupby(range(len(charges)), lambda row: (charges[row], option_ids[row])):
+        rows = list(grouped)
+        claimed = {orders[row]: int(claims[row]) for row in rows}
+        if len(claimed) == len(rows):
+            options.append(_Option(charge, float(scores[rows[0]]), claimed, rows))
+    taken = (_exact_packing(cluster) or _greedy_packing(cluster) for cluster in _clusters(options))
+    return [row for packing in taken for option in packing for row in option.rows]
+
+
+def _clusters(options: list[_Option]) -> Iterable[list[_Option]]:
+    parent = {option.charge: option.charge for option in options}
+
+    def root(charge: str) -> str:
+        while parent[charge] != charge:
+            parent[charge] = parent[parent[charge]]
+            charge = parent[charge]
+        return charge
+
+    first_claimant: dict[str, str] = {}
+    for option in options:
+        for order in option.claims:
+            parent[root(option.charge)] = root(first_claimant.setdefault(order, option.charge))
+    clusters = defaultdict(list)
+    for option in options:
+        clusters[root(option.charge)].append(option)
+    return clusters.values()
+
+
+def _exact_packing(options: list[_Option]) -> Sequence[_Option]:
+    """Go charge by charge, merging partial choices that leave the same to later ones. Empty if too many remain."""
+    if len(options) > _MAX_EXACT_OPTIONS:
+        return ()
+    shifts = {order: 64 * at for at, order in enumerate(dict.fromkeys(chain(*(option.claims for option in options))))}
+    turns = [
+        [(option, sum(claim << shifts[order] for order, claim in option.claims.items())) for option in turn]
+        for _, turn in groupby(options, attrgetter("charge"))
+    ]
+    wanted_later = [0]
+    for turn in reversed(turns[1:]):
+        wanted_later.append(reduce(or_, (bits for _, bits in turn), wanted_later[-1]))
+
+    best: dict[int, tuple[float, tuple[_Option, ...]]] = {0: (0.0, ())}
+    for turn, wanted in zip(turns, reversed(wanted_later)):
+        before, best = best, {}
+        for used, (score, chosen) in before.items():
+            moves = [(used | bits, score + option.score, (*chosen, option)) for option, bits in turn if not used & bits]
+            for now_used, new_score, now_chosen in [(used, score, chosen), *moves]:
+                state = now_used & wanted
+                if state not in best or new_score > best[state][0]:
+                    best[state] = (new_score, now_chosen)
+            if len(best) > _MAX_EXACT_STATES:
+                return ()
+    return best[0][1]
+
+
+def _greedy_packing(options: list[_Option]) -> Iterable[_Option]:
+    chosen: dict[str, _Option] = {}
+    used: Counter[str] = Counter()
+    for option in sorted(options, key=attrgetter("score"), reverse=True):
+        if option.charge not in chosen and not any(used[order] & claim for order, claim in option.claims.items()):
+            chosen[option.charge] = option
+            used.update(option.claims)
+    return chosen.values()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.slots import Slots
-from chargetrace.keys import AMOUNT, DATED_CHARGE
+from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_CHARGE, ORDER_DAY
 from chargetrace.operators.orders import split_orders
 from chargetrace.operators.skew import skew_join
 from chargetrace.session import materialize
@@ -75,7 +75,7 @@ def match_split_orders(charges: DataFrame, lines: DataFrame, shipments: DataFram
 
 def tally_days(candidates: DataFrame, *extra: Column) -> DataFrame:
     """Per owner, amount and ``order_date``: the ``day_count`` of candidates and any ``extra`` aggregates."""
-    return candidates.groupBy(*AMOUNT, "order_date").agg(F.count("*").alias("day_count"), *extra)
+    return candidates.groupBy(*ORDER_DAY).agg(F.count("*").alias("day_count"), *extra)
 
 
 def band_join(
@@ -116,7 +116,7 @@ def near_any_charge(
     candidates: DataFrame, charges: DataFrame, before: int, after: int, how: str = "left_semi"
 ) -> DataFrame:
     """The candidates with a charge of their amount in the date band, or with ``left_anti`` those without."""
-    booked = charges.select(*AMOUNT, "txn_date").distinct()
+    booked = charges.select(*CHARGE_DAY).distinct()
     return band_join(candidates, booked, after, before, how, days=("order_date", "txn_date"))
 
 
@@ -125,7 +125,7 @@ def match_amount_date_band(
 ) -> DataFrame:
     """``match_amount_left`` for charges booked from ``before`` days before to ``after`` days after the order."""
     by_day = count_band_matches(charges, candidates, before, after).withColumn("order_date", F.explode("order_dates"))
-    matches = skew_join(by_day.drop("order_dates"), candidates if details is None else details, [*AMOUNT, "order_date"])
+    matches = skew_join(by_day.drop("order_dates"), candidates if details is None else details, ORDER_DAY)
     unmatched = lacking_band_match(charges, candidates, before, after).withColumn("match_count", F.lit(0))
     return _with_unmatched(matches, unmatched)
 

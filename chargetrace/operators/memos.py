@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.functions.evaluation import once
-from chargetrace.functions.money import currency_text, total
+from chargetrace.functions.money import currency_text, milliunit_text, total
 from chargetrace.functions.text import is_blank, quoted, short_title
 from chargetrace.keys import DATED_ORDER
 from chargetrace.operators.normalize import convert_amounts
@@ -26,6 +26,8 @@ BRACKETED_MEMO = "(%d): [%s]; [%s]"
 FLAT_MEMO = "(%d) %s; %s"
 COUNT_MEMO = "(%d items)"
 
+_AMOUNT_TEXT = {"currency": currency_text, "milliunits": milliunit_text}
+
 
 def shorten_titles(lines: DataFrame, width: int = MEMO_TITLE_WIDTH) -> DataFrame:
     """Add ``short_title``, the title as memos show it."""
@@ -33,7 +35,7 @@ def shorten_titles(lines: DataFrame, width: int = MEMO_TITLE_WIDTH) -> DataFrame
 
 
 def summarize_items(lines: DataFrame, *extra: Column, width: int = MEMO_TITLE_WIDTH) -> DataFrame:
-    """Per dated order: ``item_count``, ``item_total``, any ``extra`` aggregates, and ``amounts`` and ``titles`` lists."""
+    """Per dated order: ``item_count``, ``item_total``, lists of ``amounts`` and ``titles``, and any ``extra``."""
     return _list_lines(lines, width, F.col("item_total"), total("item_total").alias("item_total"), *extra)
 
 
@@ -47,9 +49,12 @@ def concat_items(lines: DataFrame, separator: str = "; ") -> DataFrame:
     return listed.withColumns({name: F.array_join(name, separator) for name in ("amounts", "titles")})
 
 
-def memo_list(summaries: DataFrame) -> DataFrame:
-    """Add the memo ``(2): [12.5, 3.0] -- ['Pan...', 'Lid...']``; a single line gives just its short title."""
-    amounts = F.array_join(F.transform("amounts", currency_text), ", ")
+def memo_list(summaries: DataFrame, units: str = "currency") -> DataFrame:
+    """Add the memo ``(2): [12.5, 3.0] -- ['Pan...', 'Lid...']``; a single line gives just its short title.
+
+    With ``units="milliunits"`` the amounts read ``[-12500, -3000]``.
+    """
+    amounts = F.array_join(F.transform("amounts", _AMOUNT_TEXT[units]), ", ")
     titles = F.array_join(F.transform("titles", quoted), ", ")
     listing = F.format_string(LIST_MEMO, "item_count", amounts, titles)
     return summaries.withColumn("memo", F.when(F.col("item_count") > 1, listing).otherwise(F.get("titles", 0)))

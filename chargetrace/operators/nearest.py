@@ -37,14 +37,15 @@ def near_misses(charges: DataFrame, candidates: DataFrame, band_days: int, toler
     days = tally_days(candidates, F.min(F.struct("shipment_id", "order_id")).alias("first"))
     days = days.withColumnRenamed("amount", "price").withColumn("price_slot", slots.reached_by(price))
     slotted = charges.select(*DATED_CHARGE, slots.of(F.col("amount")).alias("price_slot"))
-    difference = F.col("amount") - price
     near = band_join(slotted, days, band_days, band_days, keys=[*OWNER, "price_slot"])
-    ranked = F.struct(F.abs(difference), F.abs(lag_days()), "first", difference.alias("difference"), lag_days().alias("lag"))
-    best = near.where(F.abs(difference) <= tolerance).groupBy(*CHARGE).agg(
-        F.min(ranked).alias("best"), F.sum("day_count").alias("candidate_count")
-    )
-    return best.where(F.col("best.difference") != 0).select(
-        *CHARGE, "best.first.*", "best.difference", F.col("best.lag").alias("lag_days"), "candidate_count"
+    near = near.withColumns({"difference": F.col("amount") - price, "lag_days": lag_days()})
+    closest = F.min(F.struct(F.abs("difference"), F.abs("lag_days"), "first", "difference", "lag_days"))
+    return (
+        near.where(F.abs("difference") <= tolerance)
+        .groupBy(*CHARGE)
+        .agg(closest.alias("best"), F.sum("day_count").alias("candidate_count"))
+        .where(F.col("best.difference") != 0)
+        .select(*CHARGE, "best.first.*", "best.difference", "best.lag_days", "candidate_count")
     )
 
 

@@ -75,7 +75,7 @@ def itemise(orders: DataFrame, lines: DataFrame, keys: Sequence[str] = ORDER) ->
 
     An order with a single entry needs no splits: it gives one row with ``split_no`` 0 and the entry's title as memo.
     """
-    too_long = orders.where(F.col("entry_count") > group_limit(orders.sparkSession))
+    too_long = not orders.where(F.col("entry_count") > group_limit(orders.sparkSession)).isEmpty()
     entries = OrderedGroups.of(order_entries(orders, lines), keys, ENTRY_ORDER, too_long).number("entry_no").rows
     is_split = F.col("entry_count") > 1
     return memo_count(entries).select(

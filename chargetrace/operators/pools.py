@@ -6,9 +6,11 @@ A pool is one row of short arrays, so it can be joined to any number of charges
 * ``prices``: their prices, ascending;
 * ``bits``: for each price, the bit that stands for its line in a set.
 
-Lower line ids get higher bits. Of two sets of one size, the greater number is thus the one with the smaller list of ids.
+Lower line ids get higher bits. So of two sets of one size, the greater number has the smaller list of ids.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +27,19 @@ def recent_items(lines: DataFrame, pool_size: int = 30) -> DataFrame:
     return top_per_group(lines, OWNER, [F.desc_nulls_last("order_date"), "line_id"], pool_size, "pool_no")
 
 
-def owner_pools(recent: DataFrame, *fields: str) -> DataFrame:
-    """One pool per owner from ``recent_items``; its ``lines`` carry any further ``fields``."""
-    lines = F.collect_list(F.struct("line_id", "item_total", *fields))
-    return _as_pools(recent.groupBy(*OWNER).agg(lines.alias("lines")))
+def gather_pools(lines: DataFrame, keys: Sequence[str] = OWNER, fields: Sequence[str] = ()) -> DataFrame:
+    """One pool per group, which may have up to ``MAX_POOL_SIZE`` lines. Its ``lines`` carry any further ``fields``."""
+    gathered = F.collect_list(F.struct("line_id", "item_total", *fields))
+    return _as_pools(lines.groupBy(*keys).agg(gathered.alias("lines")))
 
 
 def lookback_pools(lines: DataFrame, charges: DataFrame, lookback_days: int, pool_size: int) -> DataFrame:
     """One pool per owner and ``txn_date`` of the charges: the newest lines of the days up to that date."""
     day = [*OWNER, "order_date"]
     dated = lines.withColumn("order_date", once("order_date")).where(F.col("order_date").isNotNull())
-    line = F.struct((-F.unix_date("order_date")).alias("age"), F.struct("line_id", "item_total", "order_id").alias("line"))
-    daily = top_per_group(dated, day, ["line_id"], pool_size, "place").groupBy(*day).agg(F.collect_list(line).alias("day"))
+    line = F.expr("struct(-unix_date(order_date) AS age, struct(line_id, item_total, order_id) AS line)")
+    first_of_day = top_per_group(dated, day, ["line_id"], pool_size, "place")
+    daily = first_of_day.groupBy(*day).agg(F.collect_list(line).alias("day"))
     reach = band_join(charges.select(*OWNER, "txn_date").distinct(), daily, 0, lookback_days - 1, keys=OWNER)
     newest = F.slice(F.sort_array(F.flatten(F.collect_list("day"))), 1, pool_size)["line"]
     return _as_pools(reach.groupBy(*OWNER, "txn_date").agg(newest.alias("lines")))
@@ -81,27 +84,28 @@ def search_sets(rows: DataFrame, max_size: int, slack: Column | None = None) ->
     return rows.drop("_last_place", "_highest")
 
 
-def line_bit(position: Column) -> Column:
-    """The bit of the line at a position in ``lines``."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), MAX_POOL_SIZE - 1 - position)
+def member_lines(field: str | None = None) -> Column:
+    """Those of a pool's ``lines`` that the set ``members`` holds, or just one field of each."""
+    lines = F.col("lines") if field is None else F.col("lines")[field]
+    return F.filter(lines, lambda _, position: F.col("members").bitwiseAND(_line_bit(position)) != 0)
 
 
-def member_lines(members: Column, lines: Column | str = "lines") -> Column:
-    """The elements of a pool's ``lines``, or of an array in the same order, that a set holds."""
-    return F.filter(lines, lambda _, position: members.bitwiseAND(line_bit(position)) != 0)
+def member_ids() -> Column:
+    """The line ids of the set ``members``, ascending and separated by commas."""
+    return id_list(member_lines("line_id"))
 
 
-def member_ids(members: Column) -> Column:
-    """A set's line ids, ascending and separated by commas."""
-    return id_list(member_lines(members, "lines.line_id"))
+def _line_bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), MAX_POOL_SIZE - 1 - position)
 
 
 def _as_pools(rows: DataFrame) -> DataFrame:
-    readable = F.sort_array(F.filter("lines", lambda line: line["item_total"].isNotNull()))
-    priced = F.transform("lines", lambda line, at: F.struct(line["item_total"].alias("price"), line_bit(at).alias("bit")))
+    def priced(line: Column, position: Column) -> Column:
+        return F.struct(line["item_total"].alias("price"), _line_bit(position).alias("bit"))
+
     return (
-        rows.withColumn("lines", readable)
-        .withColumn("_by_price", once(F.sort_array(priced)))
+        rows.withColumn("lines", F.sort_array(F.filter("lines", lambda line: line["item_total"].isNotNull())))
+        .withColumn("_by_price", once(F.sort_array(F.transform("lines", priced))))
         .withColumns({"prices": F.col("_by_price.price"), "bits": F.col("_by_price.bit")})
         .drop("_by_price")
     )

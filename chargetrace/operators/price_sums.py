@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.text import id_list
-from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, ORDER, OWNER
+from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER
 from chargetrace.operators import filters
 from chargetrace.operators.matching import band_join, lacking_band_match, near_any_charge, shipment_candidates
 from chargetrace.operators.skew import skew_join, spread
@@ -22,41 +21,32 @@ from chargetrace.session import materialize
 
 # Milliunits of price that one tile spans, and so the most prices it can hold.
 TILE_WIDTH = 4096
+# An owner with no more distinct prices than this gets a single tile.
+FEW_PRICES = 200
 
 
 def count_sets_for_target(lines: DataFrame, target: int) -> DataFrame:
-    """Per owner, how many sets of one, two and three of all its lines sum to ``target``."""
-    prices = materialize(lines.groupBy(*OWNER, F.col("item_total").alias("price")).agg(F.count("*").alias("n")))
-    price, n, a, b = F.col("price"), F.col("n"), F.col("a.price"), F.col("b.price")
+    """Per owner, how many sets of one, two and three of all its lines sum to ``target``.
 
-    # A start is all of a set but its highest price. `taken` is how many of the start's lines have that price as well.
+    A set's *start* is all of it but its highest price, which the target then fixes. A start is listed with the ``ways``
+    to choose it, that last ``price``, and how many of its own lines have that price too and are ``taken``.
+    """
+    prices = materialize(lines.groupBy(*OWNER, F.col("item_total").alias("price")).agg(F.count("*").alias("n")))
+    price, n, size = F.col("price"), F.col("n"), F.col("size")
+    owners = prices.groupBy(*OWNER).agg(
+        total(n, price.isNotNull()).alias("line_count"), total(n, price == target).alias("singles")
+    )
     pair_starts = prices.where(2 * price <= target).select(
         *OWNER,
-        F.lit(2).alias("size"),
         (target - price).alias("price"),
         (2 * price == target).cast("int").alias("taken"),
         n.alias("ways"),
+        F.lit(2).alias("size"),
     )
-    last = target - a - b
-    triple_starts = (
-        _price_pairs(_tiles(prices, OWNER, "n"), OWNER, F.col("low") + 2 * F.col("other_low") <= target)
-        .where(b <= last)
-        .groupBy(
-            *OWNER,
-            F.lit(3).alias("size"),
-            last.alias("price"),
-            ((a == last).cast("int") + (b == last).cast("int")).alias("taken"),
-        )
-        .agg(F.sum("ways").alias("ways"))
-    )
-    finished = skew_join(pair_starts.unionByName(triple_starts), prices, [*OWNER, "price"])
+    starts = pair_starts.unionByName(_triple_starts(prices, target).withColumn("size", F.lit(3)))
     sets = F.expr("CAST(ways AS DECIMAL(19)) * (n - taken) DIV (taken + 1)")
-    larger = finished.groupBy(*OWNER).agg(
-        total(sets, F.col("size") == 2).alias("pairs"), total(sets, F.col("size") == 3).alias("triples")
-    )
-    owners = prices.groupBy(*OWNER).agg(
-        total(n, price.isNotNull()).alias("line_count"), total(n, price == target).alias("singles")
-    )
+    finished = skew_join(starts, prices, [*OWNER, "price"]).groupBy(*OWNER)
+    larger = finished.agg(total(sets, size == 2).alias("pairs"), total(sets, size == 3).alias("triples"))
     return owners.join(larger, OWNER, "left").fillna(0, ["pairs", "triples"])
 
 
@@ -65,10 +55,9 @@ def shipment_contents(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     split_orders = shipments.groupBy(*ORDER).count().where(F.col("count") > 1).select(*ORDER)
     goods_total = F.col("total_charged") - F.col("shipping_charge") + F.col("total_promotions")
     parcels = skew_join(shipments, split_orders, ORDER, "left_semi")
-    parcels = parcels.select("owner_id", "shipment_id", "order_id", once(goods_total).alias("goods_total"))
-    counts = _count_sets_per_total(
-        skew_join(lines, split_orders, ORDER, "left_semi"), parcels.select(*ORDER, "goods_total").distinct()
-    )
+    parcels = materialize(parcels.select("owner_id", "shipment_id", "order_id", goods_total.alias("goods_total")))
+    packed = skew_join(lines, parcels.select(*ORDER).distinct(), ORDER, "left_semi")
+    counts = _count_sets_per_total(packed, parcels.select(*ORDER, "goods_total").distinct())
     return skew_join(parcels, counts, [*ORDER, "goods_total"], "left").fillna(0, ["combination_count"])
 
 
@@ -82,11 +71,9 @@ def combined_charges(shipments: DataFrame, ledger: DataFrame, rules: Rules) -> D
     uncharged = near_any_charge(payable, filters.shop_transactions(ledger, rules.account_pattern), *band, "left_anti")
     parts = materialize(uncharged.select(*ORDER, "order_date", F.col("amount").alias("price"), "shipment_id"))
 
-    # Charges of one owner, day and amount have the same pairs.
-    need = [*AMOUNT, "txn_date"]
-    pairs = materialize(_shipment_pairs(charges.select(*need).distinct(), parts, rules.band_days))
-    counted = skew_join(charges, pairs.groupBy(*need).agg(F.count("*").alias("pair_count")), need)
-    return skew_join(counted, pairs, need).select(
+    pairs = materialize(_shipment_pairs(charges.select(*CHARGE_DAY).distinct(), parts, rules.band_days))
+    counted = skew_join(charges, pairs.groupBy(*CHARGE_DAY).agg(F.count("*").alias("pair_count")), CHARGE_DAY)
+    return skew_join(counted, pairs, CHARGE_DAY).select(
         *CHARGE,
         F.col("first.shipment_id").alias("first_shipment_id"),
         F.col("second.shipment_id").alias("second_shipment_id"),
@@ -96,23 +83,41 @@ def combined_charges(shipments: DataFrame, ledger: DataFrame, rules: Rules) -> D
     )
 
 
-def _tiles(prices: DataFrame, keys: Sequence[str], *fields: str) -> DataFrame:
+def complementary_prices(needs: DataFrame, daily_prices: DataFrame, band_days: int) -> DataFrame:
+    """For each owner, amount and ``txn_date``, the pairs of distinct ``daily_prices`` in its band that sum to it.
+
+    The cheaper one is ``price`` on ``order_date``, and the other ``other_price`` on ``other_order_date``.
+    """
+    band, price, amount = (band_days, band_days), F.col("price"), F.col("amount")
+    tiles = band_join(needs, _tiles(daily_prices, [*OWNER, "order_date"]), *band, keys=OWNER)
+    cheaper = (
+        spread(tiles.where(2 * F.col("high") >= amount), *needs.columns, "order_date")
+        .select(*needs.columns, "order_date", F.inline("tile"))
+        .where(2 * price >= amount)
+        .withColumn("other_price", amount - price)
+    )
+    others = daily_prices.withColumnsRenamed({"price": "other_price", "order_date": "other_order_date"})
+    return band_join(cheaper, others, *band, keys=[*OWNER, "other_price"], days=("txn_date", "other_order_date"))
+
+
+def _tiles(prices: DataFrame, keys: Sequence[str], *fields: str, undivided: Column | None = None) -> DataFrame:
     """Pack each group's distinct prices into arrays, with the ``low`` and ``high`` price of each."""
+    tile_no = F.floor(F.col("price") / TILE_WIDTH)
     tile = F.collect_list(F.struct("price", *fields)).alias("tile")
     return (
         prices.where(F.col("price").isNotNull())
-        .groupBy(*keys, F.floor(F.col("price") / TILE_WIDTH).alias("_tile_no"))
+        .groupBy(*keys, (tile_no if undivided is None else F.when(undivided, 0).otherwise(tile_no)).alias("tile_no"))
         .agg(F.min("price").alias("low"), F.max("price").alias("high"), tile)
-        .drop("_tile_no")
     )
 
 
-def _price_pairs(tiles: DataFrame, keys: Sequence[str], worthwhile: Column) -> DataFrame:
+def _price_pairs(tiles: DataFrame, keys: Sequence[str], worthwhile: Column | bool = True) -> DataFrame:
     """Prices ``a`` <= ``b`` from the worthwhile pairs of tiles, with the ``ways`` to choose two such lines."""
-    others = tiles.withColumnsRenamed({name: f"other_{name}" for name in ("low", "high", "tile")})
+    others = tiles.select(*keys, *(F.col(name).alias(f"other_{name}") for name in ("tile_no", "low", "high", "tile")))
     tile_pairs = skew_join(tiles, others, keys, where=(F.col("low") <= F.col("other_low")) & worthwhile)
+    # Tiles with the same sums share a task, so that aggregating by sum leaves little to shuffle.
     return (
-        spread(tile_pairs, *keys, "low", "other_low")
+        spread(tile_pairs, *keys, F.col("tile_no") + F.col("other_tile_no"))
         .withColumn("a", F.explode("tile"))
         .withColumn("b", F.explode("other_tile"))
         .where("a.price <= b.price")
@@ -120,68 +125,83 @@ def _price_pairs(tiles: DataFrame, keys: Sequence[str], worthwhile: Column) -> D
     )
 
 
-def _count_sets_per_total(lines: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per order and ``goods_total``: the ``combination_count`` of sets of up to three lines, and a sole set's ids.
+def _triple_starts(prices: DataFrame, target: int) -> DataFrame:
+    """Starts of two lines, without most of those whose last price the owner cannot have."""
+    few, highest = F.col("few"), F.col("highest")
+    extents = prices.groupBy(*OWNER).agg((F.count("*") <= FEW_PRICES).alias("few"), F.max("price").alias("highest"))
+    tiles = materialize(_tiles(skew_join(prices, extents, OWNER), extents.columns, "n", undivided=few))
+    worthwhile = (F.expr("low + 2 * other_low") <= target) & (F.expr("high + other_high") + highest >= target)
+    a, b = F.col("a.price"), F.col("b.price")
+    last = target - a - b
+    return (
+        _price_pairs(tiles.withColumn("all_prices", F.when(few, F.col("tile.price"))), OWNER, worthwhile)
+        .where(last.between(b, highest) & (~few | F.array_contains("all_prices", last)))
+        .groupBy(*OWNER, last.alias("price"), ((a == last).cast("int") + (b == last).cast("int")).alias("taken"))
+        .agg(F.sum("ways").alias("ways"))
+    )
 
-    An order's sums of up to two lines are tabulated once for all its totals. Each price then looks up in how many ways
-    one of its lines can be completed, which finds a set once for each of its members.
-    """
+
+def _count_sets_per_total(lines: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per order and ``goods_total``: the ``combination_count`` of sets of up to three lines, and a sole set's ids."""
     ids = [F.min("line_id").alias("low_id"), F.max("line_id").alias("high_id"), F.bit_xor("line_id").alias("id_mix")]
     prices = materialize(lines.groupBy(*ORDER, F.col("item_total").alias("price")).agg(F.count("*").alias("n"), *ids))
-    tiles = _tiles(prices, ORDER, "n")
+    members = _sets_per_line(prices, targets).where("singles + pairs + triples > 0")
+    # Every member finds its set, so a pair is found twice and a triple three times.
+    sets = F.expr("sum(CAST(n AS DECIMAL(17)) * (6 * singles + 3 * pairs + 2 * triples)) DIV 6")
+    counts = (
+        skew_join(members, prices, [*ORDER, "price"])
+        .groupBy(*ORDER, "goods_total")
+        .agg(
+            sets.alias("combination_count"),
+            F.sum("n").alias("size"),
+            F.min("low_id").alias("low_id"),
+            F.max("high_id").alias("high_id"),
+            F.bit_xor("id_mix").alias("id_mix"),
+        )
+    )
+    # A sole set has at most three ids: the lowest, the highest, and what those two leave of the XOR of all.
+    sole = F.expr("array(low_id, IF(size = 3, id_mix ^ low_id ^ high_id, NULL), IF(size > 1, high_id, NULL))")
+    line_ids = F.when(F.col("combination_count") == 1, id_list(sole))
+    return counts.select(*ORDER, "goods_total", "combination_count", line_ids.alias("line_ids"))
+
+
+def _sets_per_line(prices: DataFrame, targets: DataFrame) -> DataFrame:
+    """How many ``singles``, ``pairs`` and ``triples`` worth a ``goods_total`` hold one given line of each ``price``.
+
+    An order's sums of up to two lines are tabulated once for all its totals. Each price looks up the ``rest`` that it
+    leaves, and takes off the ways that would use the given line a second time.
+    """
+    tiles = materialize(_tiles(prices, ORDER, "n"))
     no_line = targets.selectExpr(*ORDER, "0L AS rest", "0L AS ones", "0L AS twos")
     one_line = prices.selectExpr(*ORDER, "price AS rest", "n AS ones", "0L AS twos")
-    two_lines = _price_pairs(tiles, ORDER, F.lit(True)).selectExpr(
-        *ORDER, "a.price + b.price AS rest", "0L AS ones", "ways AS twos"
-    )
-    rests = no_line.unionByName(one_line).unionByName(two_lines)
-    rests = rests.groupBy(*ORDER, "rest").agg(F.sum("ones").alias("ones"), F.sum("twos").alias("twos"))
+    two_lines = _price_pairs(tiles, ORDER).selectExpr(*ORDER, "a.price + b.price AS rest", "0L AS ones", "ways AS twos")
+    rests = no_line.union(one_line).union(two_lines).groupBy(*ORDER, "rest")
+    rests = rests.agg(F.sum("ones").alias("ones"), F.sum("twos").alias("twos"))
 
     probes = spread(skew_join(targets, tiles, ORDER), *ORDER, "goods_total", "low")
     probes = probes.select(*ORDER, "goods_total", F.explode("tile.price").alias("price"))
     completed = skew_join(probes.withColumn("rest", F.expr("goods_total - price")), rests, [*ORDER, "rest"])
-    completed = skew_join(completed, prices, [*ORDER, "price"]).withColumn("partner", F.expr("rest - price"))
+    completed = completed.withColumn("partner", F.expr("rest - price"))
     partners = prices.selectExpr(*ORDER, "price AS partner", "n AS partners")
-    # The tabulated sums include those that use the probing line a second time.
-    sixths = F.expr(
-        "6 * INT(rest = 0) + 3 * (ones - INT(rest = price)) + 2 * (twos - zeroifnull(partners) + INT(partner = price))"
-    )
-    members = skew_join(completed, partners, [*ORDER, "partner"], "left").withColumn("sixths", sixths).where("sixths > 0")
-
-    counts = members.groupBy(*ORDER, "goods_total").agg(
-        F.expr("sum(CAST(n AS DECIMAL(17)) * sixths) DIV 6").alias("combination_count"),
-        F.sum("n").alias("size"),
-        F.min("low_id").alias("low_id"),
-        F.max("high_id").alias("high_id"),
-        F.bit_xor("id_mix").alias("id_mix"),
+    return skew_join(completed, partners, [*ORDER, "partner"], "left").selectExpr(
+        *ORDER,
+        "goods_total",
+        "price",
+        "INT(rest = 0) AS singles",
+        "ones - INT(rest = price) AS pairs",
+        "twos - (zeroifnull(partners) - INT(partner = price)) AS triples",
     )
-    # A sole set has at most three ids: the lowest, the highest, and what those two leave of the XOR of all.
-    sole = F.expr("array(low_id, IF(size = 3, id_mix ^ low_id ^ high_id, NULL), IF(size > 1, high_id, NULL))")
-    line_ids = F.when(F.col("combination_count") == 1, id_list(sole))
-    return counts.select(*ORDER, "goods_total", "combination_count", line_ids.alias("line_ids"))
 
 
 def _shipment_pairs(needs: DataFrame, parts: DataFrame, band_days: int) -> DataFrame:
     """For each owner, day and amount, the ``first`` and ``second`` of two nearby parts that sum to it."""
-    band = (band_days, band_days)
-    price, amount = F.col("price"), F.col("amount")
-    daily = parts.select(*OWNER, "order_date", "price").distinct()
-    others = parts.select(*OWNER, *(F.col(name).alias(f"other_{name}") for name in parts.columns if name not in OWNER))
-
-    # Prices first: the cheaper part is at most half of the amount, and fixes the price of the other.
-    tiles = band_join(needs, _tiles(daily, [*OWNER, "order_date"]), *band, keys=OWNER).where(2 * F.col("high") >= amount)
-    halves = spread(tiles, *needs.columns, "order_date").select(*needs.columns, "order_date", F.inline("tile"))
-    halves = halves.where(2 * price >= amount).withColumn("other_price", amount - price)
-    other_day = [*OWNER, "other_price", "other_order_date"]
-    price_pairs = band_join(
-        halves, others.select(*other_day).distinct(), *band, keys=other_day[:-1], days=("txn_date", "other_order_date")
-    )
-
-    # Then orders, so that equal shipments of one order are never paired with each other, and shipments last.
-    day = [*OWNER, "price", "order_date"]
-    with_order = skew_join(price_pairs, parts.select(*day, "order_id").distinct(), day)
+    day, other_day = [*OWNER, "price", "order_date"], [*OWNER, "other_price", "other_order_date"]
+    others = parts.withColumnsRenamed({name: f"other_{name}" for name in parts.columns if name not in OWNER})
+    # Prices first, then orders, so that equal shipments of one order are never paired up, and shipments last.
+    prices = complementary_prices(needs, parts.select(*day).distinct(), band_days)
+    with_order = skew_join(prices, parts.select(*day, "order_id").distinct(), day)
     with_other = skew_join(with_order, others, other_day, where=F.col("order_id") != F.col("other_order_id"))
-    once_only = (price != F.col("other_price")) | (F.col("shipment_id") < F.col("other_shipment_id"))
+    once_only = F.expr("price != other_price OR shipment_id < other_shipment_id")
     one = F.struct("shipment_id", "price")
     other = F.struct(F.col("other_shipment_id").alias("shipment_id"), F.col("other_price").alias("price"))
     return skew_join(with_other, parts, [*day, "order_id"], where=once_only).select(

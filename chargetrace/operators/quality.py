@@ -10,7 +10,7 @@ from chargetrace.functions.text import is_blank
 from chargetrace.functions.transactions import has_transfer_payee, is_transfer, split_count, split_total
 from chargetrace.keys import CHARGE, OWNER
 from chargetrace.operators.normalize import text_columns
-from chargetrace.operators.skew import OrderedGroups, hot_groups, newest_per_group, skew_join
+from chargetrace.operators.skew import OrderedGroups, has_hot_group, newest_per_group, skew_join
 from chargetrace.sources.reports import ReportKind
 from chargetrace.sources.responses import GOOD, RESPONSE_RECENCY, parse_responses
 
@@ -34,7 +34,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("deliveries"), F.max(F.array_size("transactions")).cast("bigint").alias("txn_count"))
     )
     is_good = F.col("outcome") == GOOD
-    fetches = OrderedGroups.of(audited, OWNER, RESPONSE_RECENCY, hot_groups(responses, OWNER))
+    fetches = OrderedGroups.of(audited, OWNER, RESPONSE_RECENCY, has_hot_group(responses, OWNER))
     return fetches.following("next_good", F.when(is_good, F.col("response_id"))).rows.select(
         "response_id",
         "owner_id",

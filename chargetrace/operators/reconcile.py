@@ -1,7 +1,7 @@
 """The reconciliations, from typed lines, shipments and transactions to annotated charges.
 
-Each first finds, on narrow rows, the candidates that some charge asks for. Only these get a memo or splits, and the join
-that multiplies rows comes last, so its result is never shuffled.
+Each first finds, on narrow rows, the candidates that some charge asks for. Only these get a memo or splits, and the
+join that multiplies rows comes last, so its result is never shuffled.
 
 The ``reconcile_*`` functions list every match. Where only the decision per charge is needed, ``memo_outcomes`` and
 ``split_outcomes`` reach it without forming the pairs.

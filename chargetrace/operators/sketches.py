@@ -19,22 +19,21 @@ _DISTINCT = {"owner": ("owner_id",), "order": ("owner_id", "order_id"), "title":
 def charge_quantiles(outflows: DataFrame) -> DataFrame:
     """The number of charges and estimated quantiles of their size, per month and overall."""
     estimates = F.percentile_approx(-F.col("amount"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
     periods = outflows.select(_periods("txn_date"), "amount").groupBy("period_name")
-    return periods.agg(F.count("*").alias("charge_count"), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))
+    return periods.agg(F.count("*").alias("charge_count"), *quantiles)
 
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per month of the order date, the exact ``line_count`` and a HyperLogLog sketch of owners, orders and titles."""
-    sketches = [
-        F.hll_sketch_agg(F.when(F.col(columns[-1]).isNotNull(), F.xxhash64(*columns)), SKETCH_BITS).alias(f"{name}_sketch")
-        for name, columns in _DISTINCT.items()
-    ]
+    hashes = {name: F.when(F.col(parts[-1]).isNotNull(), F.xxhash64(*parts)) for name, parts in _DISTINCT.items()}
+    sketches = [F.hll_sketch_agg(hashed, SKETCH_BITS).alias(f"{name}_sketch") for name, hashed in hashes.items()]
     dated = lines.withColumn("month_start", once(month_start("order_date"))).where(F.col("month_start").isNotNull())
     return dated.groupBy("month_start").agg(F.count("*").alias("line_count"), *sketches)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
-    """Estimates per month and overall from any rows of ``monthly_sketches``, such as a range of months or many loads."""
+    """Estimates per month and overall from any rows of ``monthly_sketches``, such as a range of months."""
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_count") for name in _DISTINCT]
     periods = sketches.select("*", _periods("month_start")).groupBy("period_name")
     return periods.agg(F.sum("line_count").alias("line_count"), *estimates)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)).select(*keys)
 
 
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key holds more rows than one task is given. Runs a job that reads only the keys."""
+    return not hot_groups(rows, keys).isEmpty()
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -43,7 +49,7 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Deal out rows that are small but costly to process, which adaptive execution would pack by their bytes."""
     return rows.repartition(task_count(rows.sparkSession), *columns)
 
@@ -75,14 +81,12 @@ class OrderedGroups:
     _blocked: bool
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame | None = None
-    ) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: bool | None = None) -> Self:
         """Group ``rows`` by non-null ``keys``, ascending in ``order``, which must tell a group's rows apart.
 
-        ``hot`` may give a cheaper test than counting ``rows``: a DataFrame that is empty only if no group is too large.
+        ``hot`` saves counting the rows if the caller knows whether a group may be too large for one task.
         """
-        if (hot_groups(rows, keys) if hot is None else hot).isEmpty():
+        if not (has_hot_group(rows, keys) if hot is None else hot):
             return cls(rows, keys, order, False)
         # Range bounds come from a sample, so the blocks are stored before anything reads them twice.
         blocks = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
@@ -93,11 +97,11 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self._rows.drop("_block")
 
-    def where(self, condition: Column) -> "OrderedGroups":
+    def where(self, condition: Column) -> Self:
         """Keep some rows; later methods see only those."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def number(self, name: str, counts: Column | None = None) -> "OrderedGroups":
+    def number(self, name: str, counts: Column | None = None) -> Self:
         """Add each row's place in its group, from 1, optionally counting only the rows for which ``counts`` holds."""
         count = F.count("*") if counts is None else F.count_if(counts)
         place = count.over(self._window(F.asc).rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -106,15 +110,15 @@ class OrderedGroups:
         rows = self._with_carry(count, F.sum, F.asc)
         return replace(self, _rows=rows.withColumn(name, place + F.zeroifnull("_carry")).drop("_carry"))
 
-    def previous(self, name: str, value: Column) -> "OrderedGroups":
+    def previous(self, name: str, value: Column) -> Self:
         """Add the nearest non-null ``value`` among the earlier rows."""
         return self._nearest(name, value, F.asc, F.max_by)
 
-    def following(self, name: str, value: Column) -> "OrderedGroups":
+    def following(self, name: str, value: Column) -> Self:
         """Add the nearest non-null ``value`` among the later rows."""
         return self._nearest(name, value, F.desc, F.min_by)
 
-    def _nearest(self, name: str, value: Column, direction: Callable, last_by: Callable) -> "OrderedGroups":
+    def _nearest(self, name: str, value: Column, direction: Callable, last_by: Callable) -> Self:
         nearest = _last_known(value).over(self._window(direction).rowsBetween(Window.unboundedPreceding, -1))
         if not self._blocked:
             return replace(self, _rows=self._rows.withColumn(name, nearest))

@@ -83,12 +83,13 @@ def fewest_items_for_charge(spark: SparkSession, source: Source, rules: Rules =
 
 
 def best_joint_explanation(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Choose the most plausible disjoint items for all of an owner's recent charges at once.
+    """Choose the most plausible disjoint items for all of an owner's open charges at once.
 
-    Fees, gift cards and tax rounding may make up the difference between the items and the charge.
+    One row per charge and item. Fees, a gift card and tax rounding may make up the difference to the charge.
     """
     tables = Tables(spark, source)
-    return joint.best_joint_explanation(*charges_and_pool(tables, rules), tables.shipments, rules)
+    outflows = filters.shop_outflows(tables.ledger, rules.account_pattern)
+    return joint.best_joint_explanation(outflows, tables.lines, tables.shipments, rules)
 
 
 def shipment_contents(spark: SparkSession, source: Source) -> DataFrame:

@@ -22,7 +22,7 @@ def ledger_response_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ledger_field_history(spark: SparkSession, source: Source) -> DataFrame:
-    """List the versions of edited memos, flags, categories and approvals, so that overwritten values can be restored."""
+    """List the versions of edited memos, flags, categories and approvals, so that old values can be restored."""
     tables = Tables(spark, source)
     return edits.field_history(tables.ledger, tables.read("ledger_edits"))
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetrace.keys import CHARGE, DATED_CHARGE
+from chargetrace.keys import CHARGE, DATED_CHARGE, OWNER
 from chargetrace.operators import cascade, filters, reconcile, updates, workload
 from chargetrace.operators.downloads import newest_ledger, newest_rows
 from chargetrace.operators.matching import count_matches
 from chargetrace.operators.normalize import parse_dates
+from chargetrace.operators.skew import has_hot_group
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.session import materialize
 from chargetrace.sources import payloads
@@ -63,14 +64,17 @@ def reconcile_cascade(spark: SparkSession, source: Source, rules: Rules = DEFAUL
 
 def build_payloads(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Serialise the split job's updates as the ledger service's JSON documents, in batches per owner."""
-    return payloads.build_payloads(_split_patches(Tables(spark, source), rules), rules.payload_size)
+    tables = Tables(spark, source)
+    outcomes = reconcile.split_outcomes(*tables.books, rules)
+    patches = reconcile.split_patches(outcomes, tables.lines)
+    return payloads.build_payloads(patches, rules.payload_size, has_hot_group(outcomes, OWNER))
 
 
 def dry_run_diff(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show what the split job would overwrite, above all memos and splits typed by hand, without changing anything."""
     tables = Tables(spark, source)
-    stored = filters.uncategorized_charges(tables.ledger, rules.account_pattern)
-    return updates.overwritten_values(_split_patches(tables, rules), stored)
+    patches = reconcile.split_patches(reconcile.split_outcomes(*tables.books, rules), tables.lines)
+    return updates.overwritten_values(patches, filters.uncategorized_charges(tables.ledger, rules.account_pattern))
 
 
 def run_counts(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -88,7 +92,3 @@ def audit_sample(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RUL
 def since_dates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Work out from which day each owner's ledger must be fetched for each job, and how much that covers."""
     return workload.fetch_windows(*Tables(spark, source).books, rules)
-
-
-def _split_patches(tables: Tables, rules: Rules) -> DataFrame:
-    return reconcile.split_patches(reconcile.split_outcomes(*tables.books, rules), tables.lines)

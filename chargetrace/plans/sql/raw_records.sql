@@ -5,7 +5,8 @@ WITH named AS (
         map_from_entries(list((name, content)) FILTER (name IS NOT NULL)) AS cell
     FROM csv_cells
     JOIN file_kinds USING (file_id)
-    LEFT JOIN (SELECT file_id, name, min(column_no) AS column_no FROM csv_headers GROUP BY ALL) USING (file_id, column_no)
+    LEFT JOIN (SELECT file_id, name, min(column_no) AS column_no FROM csv_headers GROUP BY ALL)
+        USING (file_id, column_no)
     WHERE record_no > 0 AND file_kind IN ('items', 'orders')
     GROUP BY ALL
 )

@@ -10,9 +10,12 @@ from chargetrace.sources.schemas import SERVICE_NAMES
 from chargetrace.sources.store import StoredTable
 
 
-def build_payloads(updates: DataFrame, batch_size: int = 1000) -> DataFrame:
-    """Cut each owner's updates, in ``txn_id`` order, into documents of the form ``{"transactions":[...]}``."""
-    numbered = OrderedGroups.of(materialize(updates), OWNER, ["txn_id"]).number("_update_no").rows
+def build_payloads(updates: DataFrame, batch_size: int = 1000, hot: bool | None = None) -> DataFrame:
+    """Cut each owner's updates, in ``txn_id`` order, into documents of the form ``{"transactions":[...]}``.
+
+    ``hot`` saves a pass over the updates if it is known whether an owner may have too many for one task.
+    """
+    numbered = OrderedGroups.of(updates, OWNER, ["txn_id"], hot).number("_update_no").rows
     batch_no = F.expr(f"INT((_update_no - 1) DIV {batch_size} + 1)").alias("batch_no")
     update = F.struct(*_service_fields(updates)).alias("update")
     transactions = F.sort_array(F.collect_list(F.struct("_update_no", update)))["update"].alias("transactions")

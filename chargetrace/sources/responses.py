@@ -13,7 +13,8 @@ GOOD = "good"
 RESPONSE_RECENCY = ("fetched_at", "response_id")
 
 _ELEMENT = ddl({SERVICE_NAMES.get(name, name): data_type for name, data_type in TRANSACTION_FIELDS.items()})
-_ENVELOPE = f"bodies array<struct<data struct<transactions array<struct<{_ELEMENT}>>>>>, closed boolean, malformed string"
+_BODY = f"struct<data struct<transactions array<struct<{_ELEMENT}>>>>"
+_ENVELOPE = f"bodies array<{_BODY}>, closed boolean, malformed string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",

@@ -18,8 +18,10 @@ from chargetrace.sources.folders import Folder
 _MARKER = "_COMMITTED"
 _DIGITS = 8
 _COMMIT_FOLDER = "[0-9]" * _DIGITS + ".{replace,append,upsert}"
-# Once a read would have to combine more commits than this, they are rewritten as one.
-MAX_LIVE_COMMITS = 24
+# After every so many upserts, the table is rewritten whole if they have come to this share of its bytes. That keeps
+# reads short, and the total written within a constant factor of the changes.
+COMPACTION_INTERVAL = 20
+COMPACTION_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,10 @@ class StoredTable:
             gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._commit(changes.withColumn("_commit", F.lit(live[-1].number + 1)), "upsert", label, rows.schema)
-        if len(live) >= MAX_LIVE_COMMITS:
-            self.replace(self.read())
+        if len(live) % COMPACTION_INTERVAL == 0:
+            whole, *upserts = (Folder(self.spark, commit.path).size() for commit in self._live_commits())
+            if sum(upserts) >= COMPACTION_SHARE * whole:
+                self.replace(self.read())
 
     def read(self, label: str | None = None) -> DataFrame:
         """The current content, or just what the replace or append with a ``label`` wrote."""

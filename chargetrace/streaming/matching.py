@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.transactions import is_pending
-from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, DATED_ORDER, TRANSACTION
+from chargetrace.keys import CHARGE, DATED_CHARGE, DATED_ORDER, ORDER_DAY, TRANSACTION
 from chargetrace.operators import filters, matching
 from chargetrace.operators.memos import attach_summaries_left, list_memos
 from chargetrace.operators.normalize import type_report
@@ -63,8 +63,8 @@ def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> StoredTab
     """Keep ``alerts`` for the pending charges that no shipment matched in time, and resolve them when one does.
 
     Time is the latest ``loaded_at`` seen on either stream. ``arrivals`` remembers when shipments of each amount and day
-    first came, and ``waiting`` holds the charges not matched in time. Should the shipments' stream lag behind the other,
-    an alert that turns out to have had a timely match is withdrawn.
+    first came, and ``waiting`` holds the charges not matched in time. Should the shipments' stream lag behind the
+    other, an alert that turns out to have had a timely match is withdrawn.
     """
     arrivals = StoredTable(feeds.spark, f"{folder}/arrivals")
     waiting = StoredTable(feeds.spark, f"{folder}/waiting")
@@ -88,7 +88,7 @@ def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> StoredTab
     charge = F.when(is_pending(rules.account_pattern), F.struct(*DATED_CHARGE)).alias("charge")
     shipments = matching.shipment_candidates(type_report(feeds.read("order_report")), "loaded_at")
     both = feeds.read("ledger_txns").select("loaded_at", charge).unionByName(
-        shipments.select("loaded_at", F.struct(*AMOUNT, "order_date").alias("shipment")), allowMissingColumns=True
+        shipments.select("loaded_at", F.struct(*ORDER_DAY).alias("shipment")), allowMissingColumns=True
     )
     feeds.drain(folder, alerts=both.writeStream.foreachBatch(take_in))
     return alerts
@@ -97,7 +97,7 @@ def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> StoredTab
 def _arrival_times(batch: DataFrame) -> DataFrame:
     """First and last arrival per owner, amount and order date. All transactions share one row of nulls."""
     times = [F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")]
-    return batch.groupBy(*(f"shipment.{name}" for name in (*AMOUNT, "order_date"))).agg(*times)
+    return batch.groupBy(*(f"shipment.{name}" for name in ORDER_DAY)).agg(*times)
 
 
 def _not_matched_in_time(charges: DataFrame, arrivals: DataFrame, band_days: int) -> DataFrame:

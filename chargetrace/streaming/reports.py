@@ -15,7 +15,7 @@ from chargetrace.streaming.feeds import Feeds, batch_label, upserting
 
 
 def ingest_order_reports(feeds: Feeds, folder: str) -> StoredTable:
-    """Keep ``orders`` at one row per order, from the newest report that holds it; broken records go to ``quarantine``."""
+    """Keep ``orders`` at one row per order, from its newest report. Broken records go to ``quarantine``."""
     orders = StoredTable(feeds.spark, f"{folder}/orders", ORDER)
     quarantine = StoredTable(feeds.spark, f"{folder}/quarantine")
 
@@ -35,8 +35,9 @@ def ingest_order_reports(feeds: Feeds, folder: str) -> StoredTable:
 
 def track_order_memos(feeds: Feeds, folder: str) -> StoredTable:
     """Keep ``order_memos`` current while the lines of an order arrive over time."""
-    loads = [F.size(F.collect_set("loaded_at")).cast("bigint").alias("load_count"), F.max("loaded_at").alias("last_loaded_at")]
-    memos = memo_list(summarize_items(type_report(feeds.read("item_report")), *loads))
+    load_count = F.size(F.collect_set("loaded_at")).cast("bigint").alias("load_count")
+    lines = type_report(feeds.read("item_report"))
+    memos = memo_list(summarize_items(lines, load_count, F.max("loaded_at").alias("last_loaded_at")))
     memos = memos.select(*DATED_ORDER, "item_count", "item_total", "memo", "load_count", "last_loaded_at")
     table = StoredTable(feeds.spark, f"{folder}/order_memos", DATED_ORDER)
     feeds.drain(folder, order_memos=upserting(memos, table))

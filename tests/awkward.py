@@ -14,6 +14,7 @@ from tests.support import body, charge, download, edit, june, line, money, respo
 
 OWNERS = [1, 1, 1, 1, 2, 3, -4]
 PRICES = [-35330, -35330, -70660, -52995, -105990, -1000, -2000, -3000, -3050, -3100, -3101, -5000, 0, 1000, 35330]
+FEES = [0, 0, 0, 0, 0, -1000, -2000, 1000]
 ODD_MONEY = [None, "", "  ", "N/A", "$--", "1.", ".5", "1.2345", "$5\n", "\t5", "+5", "1e3", "٥", "1234567890"]
 READABLE_MONEY = [" $ 1,0,00 ", "-$0.00", "$-2", "999999999.999", "-999999999.999", "001.5"]
 ODD_DATES = [None, "", "pending", "02/29/21", "31/12/20", "2021-6-1", "6/1/021", "6/1/1899", "2100-01-01", "6/1/21\n"]
@@ -33,7 +34,8 @@ TITLES = [
     "a title that is cut exactly at the' quote",
 ]
 ACCOUNTS = ["SHOP Card"] * 7 + ["SHOP Card ", "shop card", "WORKSHOP Fund", "Checking"]
-PAYEES = [None, "Web Shop", "WEB SHOP", "Web Shops", "Wab Shops #1", "Audio Club", "Transfer : Cash", "42", "é", "a", "B"]
+MERCHANTS = ["Web Shop", "WEB SHOP", "Web Shops", "Wab Shops #1", "Audio Club", "Transfer : Cash"]
+PAYEES = [None, *MERCHANTS, "42", "é", "a", "B"]
 CATEGORIES = [("c1", "Food", "Everyday"), ("c2", "Food", "Leisure"), ("c3", "Uncategorized", "System")]
 FILE_NAMES = [
     "items.csv",
@@ -104,7 +106,7 @@ def _line(random: Random, line_id: int) -> dict:
 
 
 def _shipment(random: Random, shipment_id: int) -> dict:
-    fees = {name: _money(random, [0, 0, 0, 0, 0, -1000, -2000, 1000]) for name in ("shipping_charge", "total_promotions")}
+    fees = {name: _money(random, FEES) for name in ("shipping_charge", "total_promotions")}
     arrival = {"owner_id": random.choice(OWNERS), "loaded_at": _moment(random), "shipment_date": _order(random)[1]}
     return shipment(shipment_id, *_order(random), _money(random, PRICES), **fees, **arrival)
 
@@ -112,8 +114,8 @@ def _shipment(random: Random, shipment_id: int) -> dict:
 def _parts(random: Random) -> list[dict]:
     """Shipments that are only ever charged two at a time."""
     return [
-        shipment(shipment_id, f"P{random.randint(1, 4)}", june(random.randint(1, 25)), random.choice([-400, -700, -1000]))
-        for shipment_id in random.sample(range(2000, 2100), 20)
+        shipment(number, f"P{random.randint(1, 4)}", june(random.randint(1, 25)), random.choice([-400, -700, -1000]))
+        for number in random.sample(range(2000, 2100), 20)
     ]
 
 
@@ -146,7 +148,8 @@ def _ledger(random: Random) -> list[dict]:
     for series in range(6):
         days = [-200 + sum(random.choices([26, 27, 30, 30, 30, 33], k=step)) for step in range(random.randint(2, 6))]
         fields = {"payee_name": "Audio Club", "category_name": "Music", "approved": True}
-        ledger += [charge(f"s{series}-{n}", june(day), -1000 - series, **fields) for n, day in enumerate(days + days[:1])]
+        for number, day in enumerate(days + days[:1]):
+            ledger.append(charge(f"s{series}-{number}", june(day), -1000 - series, **fields))
     return ledger
 
 
@@ -164,9 +167,10 @@ def _download(random: Random, file_id: int, lines: list[dict], shipments: list[d
         cells = [row.get(name.lower().replace(" ", "_")) for name in header]
         writer.writerow(random.choices([cells, cells[1:], [*cells, ""], [""]], [30, 1, 1, 1])[0])
     whole = text.getvalue()
-    content = random.choices([whole, whole[: random.randrange(len(whole))], whole.rstrip(), "\n", None], [8, 6, 2, 1, 1])
+    cut_off = whole[: random.randrange(len(whole))]
+    (content,) = random.choices([whole, cut_off, whole.rstrip(), "\n", None], [8, 6, 2, 1, 1])
     arrival = {"owner_id": random.choice(OWNERS), "modified_at": _moment(random)}
-    return download(file_id, content[0], random.choice(FILE_NAMES), **arrival)
+    return download(file_id, content, random.choice(FILE_NAMES), **arrival)
 
 
 def _response(random: Random, response_id: int, ledger: list[dict]) -> dict:
@@ -183,7 +187,9 @@ def _response(random: Random, response_id: int, ledger: list[dict]) -> dict:
 def _edit(random: Random, edit_id: int, ledger: list[dict]) -> dict:
     row = random.choice(ledger[:25])
     field_name = random.choice(["memo", "memo", "flag_color", "category_name", "approved", "approved", "cleared"])
-    new_value = random.choice([None, "true", "false", "TRUE"] if field_name == "approved" else [None, "", "red", "mine"])
-    edited_at = datetime(2021, 3, 14, 1) + timedelta(seconds=150 * random.randint(0, 150), microseconds=random.randint(0, 1))
-    owner_id = row["owner_id"] if random.random() < 0.9 else 2
-    return edit(edit_id, row["txn_id"], field_name, new_value, edited_at, owner_id=owner_id, received_at=_moment(random))
+    values = [None, "true", "false", "TRUE"] if field_name == "approved" else [None, "", "red", "mine"]
+    new_value = random.choice(values)
+    # These hours include one that daylight saving time skips in some zones.
+    delay = timedelta(seconds=150 * random.randint(0, 150), microseconds=random.randint(0, 1))
+    arrival = {"owner_id": row["owner_id"] if random.random() < 0.9 else 2, "received_at": _moment(random)}
+    return edit(edit_id, row["txn_id"], field_name, new_value, datetime(2021, 3, 14, 1) + delay, **arrival)

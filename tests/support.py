@@ -109,6 +109,12 @@ def stored_rows(folder: Path, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 
 
+def confirmed_orders(folder: Path) -> dict[str, str]:
+    """Each confirmed transaction's order."""
+    rows = sorted(stored_rows(folder, "confirmed_matches"), key=lambda row: (row["confirmed_at"], row["order_id"]))
+    return {row["txn_id"]: row["order_id"] for row in rows}
+
+
 def database(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()

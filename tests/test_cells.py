@@ -32,7 +32,8 @@ def assert_maps(spark, function, expected, data_type="string"):
 
 def test_money_text(spark):
     readable = {"$2.01": -2010, " $1,234.5": -1234500, "-$3.00": 3000, "$-0": 0, "999999999.999": -999999999999}
-    unreadable = [None, "", "N/A", "$--", "USD 3.00", "1.", ".5", "+5", "1e3", "0.0001", "1234567890", "5\n", "\t5", "٥"]
+    unreadable = [None, "", "N/A", "$--", "USD 3.00", "1.", ".5", "+5", "1e3"]
+    unreadable += ["0.0001", "1234567890", "5\n", "\t5", "٥"]
     assert_maps(spark, read_milliunits, readable | dict.fromkeys(unreadable))
 
 
@@ -59,7 +60,8 @@ def test_amounts_convert_to_currency_and_back(spark):
 def test_date_text(spark):
     one_day = dict.fromkeys(["03/09/21", "3/9/2021", " 2021-03-09 "], date(2021, 3, 9))
     centuries = {"1/1/69": date(1969, 1, 1), "1/1/68": date(2068, 1, 1), "2/29/00": date(2000, 2, 29)}
-    unreadable = [None, "", "pending", "02/29/21", "31/12/20", "0/1/21", "1/1/021", "1/1/2100", "2021-3-9", "1899-12-31"]
+    unreadable = [None, "", "pending", "02/29/21", "31/12/20", "0/1/21"]
+    unreadable += ["1/1/021", "1/1/2100", "2021-3-9", "1899-12-31"]
     assert_maps(spark, read_date, one_day | centuries | dict.fromkeys(unreadable))
 
 
@@ -79,7 +81,8 @@ def test_listed_titles_are_quoted_like_python_strings(spark, titles):
 
 
 def parsed_csv(text):
-    return F.transform(csv_text.records(text), lambda record: F.transform(csv_text.raw_cells(record), csv_text.cell_value))
+    records = F.transform(csv_text.records(text), csv_text.raw_cells)
+    return F.transform(records, lambda cells: F.transform(cells, csv_text.cell_value))
 
 
 @settings(max_examples=25, deadline=None, database=None)

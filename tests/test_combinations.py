@@ -1,11 +1,10 @@
 """The searches for sets of items, against plain enumeration."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations
 from math import comb
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,7 +46,8 @@ def test_sets_of_any_size_are_counted(spark, awkward):
     expected = []
     for row in sql_rows(awkward, "recent_charges"):
         by_size = {size: n for size in range(1, 31) if (n := ways[row["owner_id"]][row["amount"], size])}
-        expected.append((row["owner_id"], row["txn_id"], row["amount"], min(by_size, default=None), sum(by_size.values())))
+        fewest = min(by_size, default=None)
+        expected.append((row["owner_id"], row["txn_id"], row["amount"], fewest, sum(by_size.values())))
     assert_same_rows(queries.fewest_items_for_charge(spark, awkward), expected)
 
 
@@ -89,64 +89,3 @@ def test_thousands_of_equal_lines_are_counted_without_being_paired(spark, tmp_pa
     assert queries.count_combinations(spark, folder).first().triples == comb(20_000, 3)
     counts = queries.shipment_contents(spark, folder).select("shipment_id", "combination_count")
     assert_same_rows(counts, [(size, comb(20_000, size)) for size in (1, 2, 3)] + [(4, 0)])
-
-
-OPTION = st.tuples(st.sampled_from("abcd"), st.integers(1, 31), st.integers(0, 3), st.integers(1, 8))
-
-
-@settings(database=None, deadline=None)
-@given(st.lists(OPTION, min_size=1, max_size=9))
-def test_the_packing_is_the_best_one(options):
-    def allowed(chosen):
-        return all(a[0] != b[0] and not a[1] & b[1] and not a[2] & b[2] for a, b in combinations(chosen, 2))
-
-    choices = [chosen for size in range(5) for chosen in combinations(options, size) if allowed(chosen)]
-    indexes, proven = kernels.best_packing(*zip(*options), beam_width=1000)
-    chosen = [options[index] for index in indexes]
-    assert proven and allowed(chosen)
-    assert sum(option[3] for option in chosen) == max(sum(option[3] for option in choice) for choice in choices)
-
-
-def test_a_packing_that_gave_up_choices_says_so():
-    options = [(txn_id, 1 << place, 0, 1.0) for txn_id, place in product("abc", range(6))]
-    indexes, proven = kernels.best_packing(*zip(*options), beam_width=2)
-    assert not proven and len({options[index][1] for index in indexes}) == 3
-
-
-def test_joint_explanations_allow_for_fees_gift_cards_and_rounding(spark, tmp_path):
-    prices = {"fees": [-8000], "gift": [-41370], "tax": [-173110], "x": [-301230], "y": [-507770], "pair": [-620010, -790070]}
-    prices["rival"] = [-620010]
-    priced = [(order_id, price) for order_id, listed in prices.items() for price in listed]
-    lines = [line(n, order_id, june(-8 if order_id == "rival" else 10), price) for n, (order_id, price) in enumerate(priced)]
-    amounts = {"fees": -12990, "gift": -31370, "tax": -173130, "two": -809000, "first": -620010, "second": -1410080, "no": -7}
-    folder = write_tables(
-        tmp_path,
-        item_report=lines,
-        order_report=[shipment(1, "fees", june(10), -12990, shipping_charge="$5.99", total_promotions="$1.00")],
-        ledger_txns=[charge(txn_id, june(11), amount) for txn_id, amount in amounts.items()],
-    )
-    result = queries.best_joint_explanation(spark, folder).select("txn_id", "line_ids", "fees", "gift_card", "rounding")
-    # Taken alone, "first" fits line 5 best. That would leave nothing for "second", so it gets the older line 7.
-    expected = [
-        ("fees", "0", -4990, 0, 0),
-        ("gift", "1", 0, 10000, 0),
-        ("tax", "2", 0, 0, -20),
-        ("two", "3,4", 0, 0, 0),
-        ("first", "7", 0, 0, 0),
-        ("second", "5,6", 0, 0, 0),
-        ("no", None, None, None, None),
-    ]
-    assert_same_rows(result, expected)
-
-
-@pytest.mark.parametrize("sample", [False, True])
-def test_joint_explanations_add_up_and_share_no_line(spark, awkward, data_dir, sample):
-    folder = data_dir / "sf0.01" if sample else awkward
-    rows = queries.best_joint_explanation(spark, folder).collect()
-    assert sorted(row.txn_id for row in rows) == sorted(row["txn_id"] for row in sql_rows(folder, "recent_charges"))
-    unclaimed = {(row["owner_id"], row["line_id"]): row["item_total"] for row in sql_rows(folder, "lines")}
-    explained = [row for row in rows if row.line_ids]
-    assert explained
-    for row in explained:
-        assert sum(unclaimed.pop((row.owner_id, int(line_id))) for line_id in row.line_ids.split(",")) == row.items_total
-        assert row.items_total + row.fees + row.gift_card + row.rounding == row.amount

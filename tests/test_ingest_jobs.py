@@ -35,7 +35,8 @@ def newest_as_tables(awkward, tmp_path_factory):
     newest = {}
     for file in sorted(sql_rows(awkward, "file_kinds"), key=lambda file: (file["modified_at"], file["file_id"])):
         newest[file["owner_id"], file["file_kind"]] = file["file_id"]
-    records = [row for row in sql_rows(awkward, "raw_records") if row["file_id"] in newest.values() and not row["broken"]]
+    sound = [row for row in sql_rows(awkward, "raw_records") if not row["broken"]]
+    records = [row for row in sound if row["file_id"] in newest.values()]
     return write_tables(
         tmp_path_factory.mktemp("newest"),
         item_report=[{**row, "line_id": row["record_no"]} for row in records if row["file_kind"] == "items"],
@@ -64,13 +65,16 @@ def test_the_landed_files_job_resumes_from_what_it_has_loaded(run_job, output, n
 
 def test_owners_without_all_inputs_are_listed(spark, awkward, tmp_path):
     files = [row for row in stored_rows(awkward, "report_files") if row["owner_id"] != 2]
-    responses = [{**row, "http_status": 500} if row["owner_id"] == 1 else row for row in stored_rows(awkward, "ledger_responses")]
+    responses = stored_rows(awkward, "ledger_responses")
+    responses = [{**row, "http_status": 500} if row["owner_id"] == 1 else row for row in responses]
     tables = Tables(spark, write_tables(tmp_path, report_files=files, ledger_responses=responses))
     lacking = owners_lacking_input(tables.files, tables.responses).where("owner_id IN (1, 2)")
     assert_same_rows(lacking, [(1, ["ledger_response"]), (2, ["item_report", "order_report"])])
 
 
-@pytest.mark.parametrize(("name", "kind", "table"), [("read_item_reports", "items", "lines"), ("read_order_reports", "orders", "shipments")])
+@pytest.mark.parametrize(
+    ("name", "kind", "table"), [("read_item_reports", "items", "lines"), ("read_order_reports", "orders", "shipments")]
+)
 def test_reports_load_from_a_folder_as_from_the_table(awkward, tmp_path, run_job, output, name, kind, table):
     for file in stored_rows(awkward, "report_files"):
         path = tmp_path / "downloads" / str(file["owner_id"]) / f"{file['file_id']} {file['file_name'][-4:]}"
@@ -109,7 +113,8 @@ def test_clean_and_quarantined_rows_are_the_input(spark, awkward, run_job, outpu
     for table, row_id in (("item_report", "line_id"), ("order_report", "shipment_id")):
         quarantined = output(f"quarantine/{table}").drop("faults")
         assert_same_rows(output(f"clean/{table}").union(quarantined), Tables(spark, awkward).read(table))
-        assert_same_rows(quarantined.select(row_id), {(row["row_id"],) for row in faults if row["source_table"] == table})
+        faulty = {(row["row_id"],) for row in faults if row["source_table"] == table}
+        assert_same_rows(quarantined.select(row_id), faulty)
 
 
 def test_the_snapshot_holds_the_chosen_files(awkward, run_job, output):

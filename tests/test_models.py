@@ -1,7 +1,6 @@
 """Models are accurate on later rows, learn nothing from them, and cope with having nothing to learn."""
 
 from collections import defaultdict
-from datetime import timedelta
 
 import pytest
 
@@ -11,17 +10,23 @@ from chargetrace.plans import predictions
 from chargetrace.plans.catalog import QUERIES, public_functions
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.sources.tables import Inputs, Tables
-from tests.support import assert_same_rows, charge, june, land, line, shipment, sql_rows, stored_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    charge,
+    confirmed_orders,
+    june,
+    land,
+    line,
+    shipment,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
 # The awkward tables lie around June, so that is where they are cut into earlier and later rows.
 RULES = Rules(learn_before=june(8))
 
 
-def confirmed_orders(folder):
-    rows = sorted(stored_rows(folder, "confirmed_matches"), key=lambda row: (row["confirmed_at"], row["order_id"]))
-    return {row["txn_id"]: row["order_id"] for row in rows}
-
-
 def share_correct(predicted: dict, truth: dict) -> float:
     known = [key for key in predicted if truth.get(key) not in (None, "Uncategorized", "Split")]
     assert len(known) >= 400
@@ -41,9 +46,10 @@ def test_product_groups_are_learned(learn, data_dir):
     folder = data_dir / "sf0.01"
     rows, report = learn("predict_item_category", folder)
     lines = sql_rows(folder, "lines")
-    earlier = [row for row in lines if row["category"] and row["order_date"] and row["order_date"] < DEFAULT_RULES.learn_before]
-    assert sorted([row.line_id for row in rows] + [row["line_id"] for row in earlier]) == sorted(row["line_id"] for row in lines)
+    labelled = [row for row in lines if row["category"] and row["order_date"]]
+    earlier = [row["line_id"] for row in labelled if row["order_date"] < DEFAULT_RULES.learn_before]
     truth = {row["line_id"]: row["category"] for row in lines}
+    assert sorted([row.line_id for row in rows] + earlier) == sorted(truth)
     accuracy = share_correct({row.line_id: row.predicted_category for row in rows}, truth)
     assert report["quality"]["accuracy"] == pytest.approx(accuracy) and accuracy >= 0.7
 
@@ -75,7 +81,8 @@ def test_the_choice_is_among_all_distinct_candidate_orders(spark, awkward):
     for row in sql_rows(awkward, "shop"):
         for other in shipments:
             equal = (row["owner_id"], row["amount"]) == (other["owner_id"], other["total_charged"])
-            if equal and row["txn_date"] >= RULES.learn_before and abs(row["txn_date"] - other["order_date"]).days <= 30:
+            near = abs(row["txn_date"] - other["order_date"]).days <= 30
+            if equal and near and row["txn_date"] >= RULES.learn_before:
                 candidates[row["txn_id"]].add(other["order_id"])
     rows = predictions.rank_match_candidates(spark, awkward, RULES).collect()
     counts = [(txn_id, len(orders)) for txn_id, orders in candidates.items() if len(orders) > 1]
@@ -122,16 +129,17 @@ def test_with_nothing_to_learn_from(spark, tmp_path):
 
 
 def test_a_single_untitled_example_is_enough(spark, tmp_path):
-    lines = [line(1, "A", june(-99), -1, category="Toys", title=None), line(2, "A", None, -1), line(3, None, None, -1, title="")]
+    example = line(1, "A", june(-99), -1, category="", title=None)
+    lines = [example, line(2, "A", None, -1), line(3, None, None, -1, title="")]
     result = predictions.predict_item_category(spark, write_tables(tmp_path, item_report=lines))
-    assert_same_rows(result, [(2, 1, "Toys", 1.0), (3, 1, "Toys", 1.0)])
+    assert_same_rows(result, [(2, 1, "", 1.0), (3, 1, "", 1.0)])
 
 
 def test_departures_from_habit_are_reviewed_first(spark, tmp_path):
-    days = [june(1) - timedelta(days=number) for number in range(70)]
-    shipments = [shipment(number, f"W{number}", day, -15_000 - 200 * number) for number, day in enumerate(days)]
-    usual = [charge(f"usual{row['shipment_id']}", day, -15_000 - 200 * row["shipment_id"], approved=True) for row, day in zip(shipments, days)]
-    club = [charge(f"club{month}", june(-30 * month), -7990, payee_name="Audio Club", approved=True) for month in range(1, 20)]
+    bought = [(number, june(1 - number), -15_000 - 200 * number) for number in range(70)]
+    shipments = [shipment(number, f"W{number}", day, amount) for number, day, amount in bought]
+    usual = [charge(f"usual{number}", day, amount, approved=True) for number, day, amount in bought]
+    club = [charge(f"club{n}", june(-30 * n), -7990, payee_name="Audio Club", approved=True) for n in range(1, 20)]
     pending = [
         charge("matched", june(2), -15_000),
         charge("huge", june(20), -2_400_000),

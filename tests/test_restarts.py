@@ -16,6 +16,13 @@ from chargetrace.sources.store import StoredTable, read_output
 from chargetrace.sources.tables import Inputs, Tables
 from tests.support import assert_same_rows, land, run_with_stops, settings, sql_rows, stored_rows, write_tables
 
+# Where a stream sets rows aside, and which rows of which SQL result those are.
+SET_ASIDE = {
+    "stream_report_ingest": ("quarantine", "report_records", {"broken": True, "file_kind": "orders"}),
+    "stream_ledger_state": ("quarantine", "failed_responses", {}),
+    "stream_memo_updates": ("review", "memo_outcomes", {"outcome": "held"}),
+}
+
 
 def halves(folder, table):
     """A table's rows in two parts that ignore the order of arrival, so that many rows come late."""
@@ -78,15 +85,10 @@ def test_streams(spark, awkward, tmp_path, name, streamed, output):
             land(landing, table, late[1::2])
         assert run_with_stops(job) > 0
     assert_holds_sql_rows(read_output(spark, tmp_path / output), awkward, name)
-
-    set_aside = {
-        "stream_report_ingest": ("quarantine", "report_records", lambda row: row["broken"] and row["file_kind"] == "orders"),
-        "stream_ledger_state": ("quarantine", "responses", lambda row: row["outcome"] != "good"),
-        "stream_memo_updates": ("review", "memo_outcomes", lambda row: row["outcome"] == "held"),
-    }
-    if name in set_aside:
-        table, source, belongs = set_aside[name]
-        assert read_output(spark, tmp_path / table).count() == sum(map(belongs, sql_rows(awkward, source))) > 0
+    if name in SET_ASIDE:
+        table, source, marks = SET_ASIDE[name]
+        expected = sum(marks.items() <= row.items() for row in sql_rows(awkward, source))
+        assert read_output(spark, tmp_path / table).count() == expected > 0
 
 
 CUTOFF = datetime(2021, 6, 1)

@@ -38,7 +38,9 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, capsys):
 
 
 def test_blocks_give_what_one_window_gives(spark):
-    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, id % 7, 3) AS key", "xxhash64(id) AS at", "IF(id % 700 = 1, id, NULL) AS value")
+    rows = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, id % 7, 3) AS key", "xxhash64(id) AS at", "IF(id % 700 = 1, id, NULL) AS value"
+    )
     window = Window.partitionBy("key").orderBy("at")
     expected = rows.select(
         "*",
@@ -53,7 +55,14 @@ def test_blocks_give_what_one_window_gives(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["build_splits", "build_payloads", "allocate_fees", "report_revisions", "ledger_response_audit", "ledger_field_history"],
+    [
+        "build_splits",
+        "build_payloads",
+        "allocate_fees",
+        "report_revisions",
+        "ledger_response_audit",
+        "ledger_field_history",
+    ],
 )
 def test_results_are_the_same_when_groups_are_cut_into_blocks(spark, awkward, name):
     with settings(spark, EVERY_GROUP_IS_HOT | NO_BROADCAST):

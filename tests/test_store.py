@@ -48,7 +48,7 @@ def test_a_stopped_write_changes_nothing_and_no_file_is_ever_removed(spark, tmp_
 
 
 def test_many_upserts_are_rewritten_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_COMMITS", 2)
+    monkeypatch.setattr(store, "COMPACTION_INTERVAL", 2)
     table = StoredTable(spark, tmp_path, ["key"])
     for number in range(4):
         table.upsert(rows(spark, f"({number % 3}, '{number}')"), f"batch{number}")

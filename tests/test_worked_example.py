@@ -81,7 +81,8 @@ def matched_orders(result) -> dict[str, str]:
 
 
 def sent(report: dict) -> dict[str, dict]:
-    (document,) = [text for part in Path(report["updates"]["path"].removeprefix("file:")).glob("part-*") for text in part.open()]
+    folder = Path(report["updates"]["path"].removeprefix("file:"))
+    (document,) = [text for part in folder.glob("part-*") for text in part.read_text().splitlines()]
     assert list(json.loads(document)) == ["transactions"]
     return {update["id"]: update for update in json.loads(document)["transactions"]}
 
@@ -169,12 +170,14 @@ def test_the_matched_only_job_leaves_flags_and_withdraws_stale_updates(run_job):
 
 def test_the_date_band_job_writes_all_rows_with_explicit_nulls(run_job, tmp_path):
     report = run_job("reconcile_date_band", "--band-days=15")
-    rows = [json.loads(text) for part in tmp_path.glob("matches/*/part-*") for text in part.open()]
+    rows = [json.loads(text) for part in tmp_path.glob("matches/*/part-*") for text in part.read_text().splitlines()]
     assert len(rows) == 10 and all(row["category_name"] is None for row in rows)
     assert len(sent(report)) == 8 and report["held"]["rows"] == 1
 
 
-@pytest.mark.parametrize("arguments", [("reconcile_splits", "--dry-run"), ("reconcile_memos", "--account-pattern=OTHER")])
+@pytest.mark.parametrize(
+    "arguments", [("reconcile_splits", "--dry-run"), ("reconcile_memos", "--account-pattern=OTHER")]
+)
 def test_nothing_is_written_in_a_dry_run_or_without_charges(run_job, tmp_path, arguments):
     run_job(*arguments)
     assert not list(tmp_path.iterdir())
