@@ -17,13 +17,15 @@ from chargetrace.functions.transactions import SPLIT, UNCATEGORIZED
 from chargetrace.keys import ORDER, TRANSACTION
 from chargetrace.operators.matching import shipment_candidates
 from chargetrace.operators.nearest import nearest_by_date
+from chargetrace.operators.orders import order_totals
 from chargetrace.operators.skew import skew_join
 
 # A model holds one number per label and feature, and goes to every task. Hashing tokens to a fixed number of features
 # and refusing more labels than this bounds its size, however much it learns from.
 FEATURES = 2**15
 MAX_LABELS = 1000
-SMOOTHING = 0.1
+# Most features are never seen, and heavier smoothing over them would drown the rare labels.
+SMOOTHING = 0.01
 
 _EXAMPLE = ["tokens", "label", "for_learning"]
 
@@ -87,7 +89,7 @@ def charge_examples(activity: DataFrame, lines: DataFrame, shipments: DataFrame,
     grouped = lines.where(F.col("category").isNotNull()).groupBy(*ORDER, "category")
     main_group = F.min(F.struct("outflow", "category"))["category"].alias("bought")
     main_groups = grouped.agg(total("item_total").alias("outflow")).groupBy(*ORDER).agg(main_group)
-    ordered = nearest_by_date(activity, shipment_candidates(shipments)).select(*TRANSACTION, "order_id")
+    ordered = nearest_by_date(activity, _chargeable(shipments)).select(*TRANSACTION, "order_id")
     charges = skew_join(activity.join(ordered, TRANSACTION), main_groups, ORDER, "left")
 
     payee = F.regexp_extract_all(F.lower(or_empty("payee_name")), F.lit("[a-z]+"), 0)
@@ -109,5 +111,13 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.count("label").alias("labelled"), F.avg(correct).alias("accuracy"))
 
 
+def _chargeable(shipments: DataFrame) -> DataFrame:
+    """Every shipment, and every order of several shipments as a whole."""
+    parts = shipment_candidates(shipments)
+    wholes = order_totals(shipments, *(F.min(name).alias(name) for name in ("shipment_id", "order_date")))
+    wholes = wholes.where(F.col("shipment_count") > 1).withColumnRenamed("total_charged", "amount")
+    return parts.unionByName(wholes.select(*parts.columns))
+
+
 def _token(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))

@@ -111,7 +111,7 @@ def nested_splits(lines: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def order_balances(lines: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Judge for each order of either report whether its items and fees come to what was charged."""
+    """Check for each order of either report whether its items and fees come to what was charged."""
     bought = line_totals(lines, F.bool_or(F.col("item_total").isNull()).alias("faulty_line"))
     any_unreadable = F.expr(" OR ".join(f"{name} IS NULL" for name in _SHIPMENT_MONEY))
     charged = order_totals(shipments, F.bool_or(any_unreadable).alias("faulty_shipment"))

@@ -53,7 +53,7 @@ def failing_owners(audit: DataFrame) -> DataFrame:
 
 
 def split_integrity(ledger: DataFrame) -> DataFrame:
-    """Judge whether each transaction's stored splits add up to it."""
+    """Check whether each transaction's stored splits add up to it."""
     splits = F.col("subtransactions")
     difference = F.col("amount") - F.col("split_total")
     verdict = (
@@ -67,7 +67,7 @@ def split_integrity(ledger: DataFrame) -> DataFrame:
 
 
 def audit_transfers(ledger: DataFrame) -> DataFrame:
-    """Judge each transfer by whether its other leg exists, points back and cancels it."""
+    """Check for each transfer whether its other leg exists, points back and cancels it."""
     legs = ledger.where(is_transfer() | has_transfer_payee()).select(*CHARGE, "transfer_transaction_id")
     others = ledger.select(
         *OWNER,

@@ -26,6 +26,10 @@ class Folder:
                 return name
         return ""
 
+    def is_file(self) -> bool:
+        """Whether this path is a single file."""
+        return self._system.isFile(self._path_class(self.path))
+
     def size(self) -> int:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._path_class(self.path)).getLength()

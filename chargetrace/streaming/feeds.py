@@ -43,7 +43,9 @@ class Feeds:
         """One input as a stream, by its declared schema."""
         limit = self.files_per_batch.get(table, DEFAULT_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", limit)
-        return reader.parquet(self.inputs.path(table))
+        path = self.inputs.path(table)
+        # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(self.spark, path).is_file() else path)
 
     def drain(self, folder: str, **writers: DataStreamWriter) -> None:
         """Run named streams side by side until all landed files are in. Their progress is kept in ``folder``."""
@@ -94,6 +96,19 @@ def batch_label(batch_id: int) -> str:
     return f"batch{batch_id}"
 
 
+def appending(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
+    """A writer that appends each micro-batch of a stateful stream once."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_label(batch_id)):
+            # The rows were stored before a stop, but Spark moves its state on only if the batch is computed again.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, batch_label(batch_id))
+
+    return rows.writeStream.foreachBatch(append)
+
+
 def upserting(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
     """A writer that upserts the groups that each micro-batch changes. A repeated batch writes the same rows again."""
     return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))

@@ -14,7 +14,7 @@ from chargetrace.operators.updates import held_charges
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
 from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.streaming.feeds import Feeds, appending, batch_label
 
 # Days that a charge may wait for its order before an alert is raised.
 ALERT_AFTER_DAYS = 7
@@ -54,8 +54,7 @@ def emit_band_matches(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
         F.greatest("charge_loaded_at", "loaded_at").alias("matched_at"),
     )
     table = StoredTable(feeds.spark, f"{folder}/matches")
-    writer = pairs.writeStream.foreachBatch(lambda matches, batch_id: table.append(matches, batch_label(batch_id)))
-    feeds.drain(folder, matches=writer)
+    feeds.drain(folder, matches=appending(pairs, table))
     return table
 
 

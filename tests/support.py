@@ -163,19 +163,23 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def run_with_stops(job: Callable[[], object], at_most: int = 9) -> int:
+def run_with_stops(job: Callable[[], object], at_most: int = 9, after_commit: bool = False) -> int:
     """Run a job again and again until it ends, and return how often it was stopped.
 
-    The n-th attempt is stopped in its (n + 1)-th write, after the data is stored and before it is committed.
+    The n-th attempt is stopped in its (n + 1)-th write, after the data is stored and before it is committed. With
+    ``after_commit`` it is stopped right after its n-th commit instead, before the job can take note of it.
     """
     create_text = Folder.create_text
     for attempt in range(1, at_most + 1):
-        allowed = iter(range(attempt))
-
-        def commit_or_stop(folder: Folder, name: str, text: str, allowed: Iterator[int] = allowed) -> None:
-            if next(allowed, None) is None:
-                raise OSError("planned stop")
-            create_text(folder, name, text)
+        allowed = list(range(attempt))
+
+        def commit_or_stop(folder: Folder, name: str, text: str, allowed: list[int] = allowed) -> None:
+            if allowed:
+                allowed.pop()
+                create_text(folder, name, text)
+                if allowed or not after_commit:
+                    return
+            raise OSError("planned stop")
 
         with patch.object(Folder, "create_text", commit_or_stop):
             try:

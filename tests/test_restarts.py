@@ -78,7 +78,7 @@ def test_streams(spark, awkward, tmp_path, name, streamed, output):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         for table in streamed:
             land(landing, table, halves(awkward, table)[0])
-        job()
+        assert run_with_stops(job, at_most=1, after_commit=True) == 1
         for table in streamed:
             late = halves(awkward, table)[1]
             land(landing, table, late[::2])
@@ -91,6 +91,13 @@ def test_streams(spark, awkward, tmp_path, name, streamed, output):
         assert read_output(spark, tmp_path / table).count() == expected > 0
 
 
+def test_a_stream_job_takes_a_single_file_once(spark, data_dir, tmp_path):
+    folder = data_dir / "sf0.001"
+    for _ in range(2):
+        JOBS["stream_daily_card_totals"](Run(Tables(spark, folder), str(tmp_path)))
+    assert_holds_sql_rows(read_output(spark, tmp_path / "daily_totals"), folder, "stream_daily_card_totals")
+
+
 CUTOFF = datetime(2021, 6, 1)
 
 
