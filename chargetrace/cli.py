@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from chargetrace.errors import InputError
 from chargetrace.jobs import ingest, merges, models, reconcile, search, streams
 from chargetrace.jobs.run import Run
 from chargetrace.plans.catalog import QUERIES, public_functions
 from chargetrace.rules import Rules
 from chargetrace.session import build_session
-from chargetrace.sources.tables import InputError, Inputs, Tables
+from chargetrace.sources.tables import Inputs, Tables
 
 JOBS = public_functions(reconcile, search, ingest, merges, streams, models)
 

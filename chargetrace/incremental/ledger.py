@@ -52,7 +52,7 @@ def upsert_responses(folder: str, ledger: DataFrame, responses: DataFrame) -> Da
         fetched_at=F.lit(None).cast("timestamp_ntz"),
         merge_action=F.lit("kept"),
     )
-    StoredTable(table.spark, f"{folder}/quarantine").replace(failed_responses(responses))
+    StoredTable(table.spark, f"{folder}/quarantine", ["response_id"]).upsert(failed_responses(responses))
     stored = table.read()
     version, values = F.struct(*RESPONSE_RECENCY), F.struct(*COMPARED_FIELDS)
     action = F.when(F.col("loaded").isNull(), "inserted").when(values != F.col("loaded"), "updated").otherwise("kept")
@@ -78,7 +78,7 @@ def apply_edits(folder: str, ledger: DataFrame, edits: DataFrame) -> DataFrame:
         folder, ledger, edit_count=F.lit(0).cast("bigint"), last_edited_at=F.lit(None).cast("timestamp_ntz")
     )
     stored = table.read()
-    StoredTable(table.spark, f"{folder}/quarantine").replace(ledger_edits.rejected_edits(edits, stored))
+    StoredTable(table.spark, f"{folder}/quarantine", ["edit_id"]).upsert(ledger_edits.rejected_edits(edits, stored))
     log = StoredTable(table.spark, f"{folder}/edit_log")
     log.append(log.lacking(ledger_edits.valid_edits(edits), ["edit_id"]))
     before = stored.withColumnRenamed("edit_count", "applied_count").drop("last_edited_at")

@@ -6,10 +6,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from chargetrace.errors import InputError
 from chargetrace.plans.catalog import run_query
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.sources.store import StoredTable
-from chargetrace.sources.tables import InputError, Tables
+from chargetrace.sources.tables import Tables
 from chargetrace.streaming.feeds import DEFAULT_FILES_PER_BATCH
 
 

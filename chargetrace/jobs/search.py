@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from chargetrace.jobs.run import Run
-from chargetrace.operators import assignment, combinations
-from chargetrace.plans.sides import charges_and_pool, pending_and_shipped
+from chargetrace.operators import combinations
+from chargetrace.plans.sides import charges_and_pool
 
 
 def guess_charge_items(run: Run) -> DataFrame:
@@ -19,7 +19,7 @@ def guess_from_newest_report(run: Run) -> DataFrame:
 
 def maximum_matching(run: Run) -> DataFrame:
     """Write how many charges can each get a shipment of their own, and one largest set of such pairs."""
-    run.publish("pairs", assignment.maximum_pairs(*pending_and_shipped(run.tables, run.rules), run.rules.band_days))
+    run.publish("pairs", run.query("maximum_pairs"))
     return run.publish("amounts", run.query("maximum_matching"))
 
 

@@ -15,6 +15,7 @@ from chargetrace.learning.habits import BuyingHabits
 from chargetrace.learning.table_model import TableModel
 from chargetrace.learning.timing import LagModel, MatchRanker
 from chargetrace.operators import filters
+from chargetrace.operators.accuracy import confirmed_orders
 from chargetrace.operators.matching import lacking_band_match, shipment_candidates
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
@@ -77,4 +78,4 @@ def _classify(examples: DataFrame, model: TokenClassifier | None) -> Learned:
 
 
 def _confirmed(tables: Tables) -> DataFrame:
-    return timing.confirmed_orders(tables.read("confirmed_matches"), tables.ledger)
+    return confirmed_orders(tables.read("confirmed_matches"), tables.ledger)

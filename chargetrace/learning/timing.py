@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.money import total
-from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER, OWNER, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_ORDER, ORDER, OWNER, TRANSACTION
 from chargetrace.learning.table_model import TableModel
 from chargetrace.operators.matching import band_join, shipment_candidates
-from chargetrace.operators.skew import newest_per_group, skew_join
+from chargetrace.operators.skew import skew_join
 from chargetrace.session import materialize
 
 # An order and its charge lie at most this many days apart.
@@ -26,12 +26,6 @@ PRIOR_WEIGHT = 3.0
 _FLOOR_WEIGHT = 0.01
 
 
-def confirmed_orders(confirmations: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The transactions that an owner has confirmed, each with the ``order_id`` of its last confirmation."""
-    last = newest_per_group(confirmations, TRANSACTION, "confirmed_at", "order_id")
-    return ledger.select(*DATED_CHARGE).join(last.select(*TRANSACTION, "order_id"), TRANSACTION)
-
-
 def shipping_days() -> Column:
     """Days from order to shipment, null if either date is unreadable or they lie implausibly."""
     days = F.datediff("shipment_date", "order_date")

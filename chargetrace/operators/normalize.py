@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,4 +68,10 @@ def _convert(
     rows: DataFrame, read: Callable[[str], Column], keywords: Sequence[str], columns: Sequence[str] | None
 ) -> DataFrame:
     names = text_columns(rows, keywords) if columns is None else columns
-    return rows.withColumns({name: read(f"`{name}`") for name in names})
+    return rows.withColumns({name: _read_column(read, name) for name in names})
+
+
+@cache
+def _read_column(read: Callable[[str], Column], name: str) -> Column:
+    """Building a parser takes many calls into the JVM, and a stream would repeat them for every batch."""
+    return read(f"`{name}`")

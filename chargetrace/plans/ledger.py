@@ -27,6 +27,12 @@ def ledger_field_history(spark: SparkSession, source: Source) -> DataFrame:
     return edits.field_history(tables.ledger, tables.read("ledger_edits"))
 
 
+def ledger_edit_rejects(spark: SparkSession, source: Source) -> DataFrame:
+    """List the edits that cannot be applied, with the reason: an unknown field, a bad value or no such transaction."""
+    tables = Tables(spark, source)
+    return edits.rejected_edits(tables.read("ledger_edits"), tables.ledger)
+
+
 def review_view(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List recent unapproved transactions of all accounts for people, with amounts in currency."""
     recent = filters.trailing_days(Tables(spark, source).ledger, "txn_date", rules.as_of, rules.recent_days)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.keys import CHARGE
-from chargetrace.operators import assignment, diagnostics, filters, memos, nearest
+from chargetrace.operators import accuracy, assignment, diagnostics, filters, memos, nearest
 from chargetrace.operators.matching import shipment_candidates
 from chargetrace.plans.sides import pending_and_shipped
 from chargetrace.rules import DEFAULT_RULES, Rules
@@ -44,6 +44,11 @@ def maximum_matching(spark: SparkSession, source: Source, rules: Rules = DEFAULT
     return assignment.maximum_matching(*pending_and_shipped(Tables(spark, source), rules), rules.band_days)
 
 
+def maximum_pairs(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Pair as many pending charges as possible with a shipment of their own within the date band."""
+    return assignment.maximum_pairs(*pending_and_shipped(Tables(spark, source), rules), rules.band_days)
+
+
 def match_components(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Group charges and shipments that compete for one another into cases that a person can settle separately."""
     return assignment.match_components(*pending_and_shipped(Tables(spark, source), rules), rules.band_days)
@@ -59,6 +64,14 @@ def date_band_sweep(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     return diagnostics.band_sweep(*pending_and_shipped(Tables(spark, source), rules))
 
 
+def match_accuracy(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Score each matching method against owners' confirmations: how often it answers, and how often it is right."""
+    tables = Tables(spark, source)
+    charges = filters.shop_transactions(tables.ledger, rules.account_pattern)
+    confirmed = accuracy.confirmed_orders(tables.read("confirmed_matches"), charges)
+    return accuracy.method_accuracy(confirmed, tables.lines, tables.shipments, rules.band_days)
+
+
 def pending_aging(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Age each owner's backlog of pending charges and show how much of it a date-band match would clear."""
     charges, candidates = pending_and_shipped(Tables(spark, source), rules)

@@ -1,10 +1,12 @@
 """Item and order reports, read by header from downloaded CSV files."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargetrace.errors import InputError
 from chargetrace.functions import csv_text
 from chargetrace.functions.evaluation import once
 from chargetrace.functions.names import NAME_RULES, styled_header
@@ -83,6 +85,7 @@ def split_records(reports: DataFrame) -> DataFrame:
     return records.withColumn("cells", once(csv_text.raw_cells(F.col("record_text")))).withColumn("broken", broken)
 
 
+@cache
 def cell(name: str) -> Column:
     """A split record's value in the first column of this name; null if the file has none."""
     return csv_text.cell_value(F.get("cells", F.array_position("names", name).cast("int") - 1)).alias(name)
@@ -113,4 +116,7 @@ def report_rows(reports: DataFrame, kind: ReportKind) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str, kind: ReportKind) -> DataFrame:
     """Read a CSV report, or each owner's newest one in a folder of downloads, as a raw report table."""
-    return report_rows(newest_reports(read_report_files(spark, path), kind), kind)
+    files = read_report_files(spark, path)
+    if reports_of(files, kind).isEmpty():
+        raise InputError(f"No .csv file at {path} has the columns {', '.join(kind.required)}")
+    return report_rows(newest_reports(files, kind), kind)

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargetrace.errors import InputError
 from chargetrace.operators.normalize import type_report
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.landing import read_report_files, read_response_files
@@ -23,10 +24,6 @@ _FILE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-class InputError(ValueError):
-    """An input is not given, or is not what it should be."""
-
-
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds ``<table>.parquet`` for each input, and ``paths`` by table name for those that lie elsewhere.

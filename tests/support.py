@@ -28,7 +28,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     SPLITS: pa.list_(pa.struct([("amount", pa.int64()), ("memo", pa.string())])),
 }
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def june(day: int) -> date:
@@ -115,19 +115,21 @@ def confirmed_orders(folder: Path) -> dict[str, str]:
     return {row["txn_id"]: row["order_id"] for row in rows}
 
 
-def database(folder: Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table."""
-    connection = duckdb.connect()
-    for table in TABLES:
-        path = folder / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-    return connection
+def run_sql(folder: Path, name: str) -> tuple[dict[str, str], list[tuple]]:
+    """Run one of the library's SQL files in an in-process DuckDB. Returns Spark types by column, and the rows."""
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            path = folder / f"{table}.parquet"
+            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        result = connection.execute(query_sql(name))
+        types = {column: str(data_type).lower() for column, data_type, *_ in result.description}
+        return {column: _SPARK_TYPES.get(kind, kind) for column, kind in types.items()}, result.fetchall()
 
 
 def sql_rows(folder: Path, name: str) -> list[dict]:
     """The rows that one of the library's SQL files gives."""
-    result = database(folder).sql(query_sql(name))
-    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+    columns, rows = run_sql(folder, name)
+    return [dict(zip(columns, row)) for row in rows]
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -142,10 +144,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> int:
     """Compare a query's columns, types and rows with those of its SQL, and return the number of rows."""
-    expected = database(folder).sql(query_sql(name))
-    types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    rows = expected.fetchall()
+    columns, rows = run_sql(folder, name)
+    assert result.dtypes == list(columns.items())
     assert_same_rows(result, rows)
     return len(rows)
 

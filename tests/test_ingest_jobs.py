@@ -6,11 +6,12 @@ from datetime import UTC
 import pytest
 
 from chargetrace.cli import JOBS
+from chargetrace.errors import InputError
 from chargetrace.jobs.run import Run
 from chargetrace.operators.downloads import owners_lacking_input
 from chargetrace.plans import reconcile
 from chargetrace.sources.store import read_output
-from chargetrace.sources.tables import InputError, Inputs, Tables
+from chargetrace.sources.tables import Inputs, Tables
 from tests.support import assert_same_rows, run_with_stops, settings, sql_rows, stored_rows, write_tables
 
 

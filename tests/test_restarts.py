@@ -16,8 +16,10 @@ from chargetrace.sources.store import StoredTable, read_output
 from chargetrace.sources.tables import Inputs, Tables
 from tests.support import assert_same_rows, land, run_with_stops, settings, sql_rows, stored_rows, write_tables
 
-# Where a stream sets rows aside, and which rows of which SQL result those are.
+# Where a job sets rows aside, and which rows of which SQL result those are.
 SET_ASIDE = {
+    "upsert_ledger": ("quarantine", "failed_responses", {}),
+    "apply_ledger_edits": ("quarantine", "ledger_edit_rejects", {}),
     "stream_report_ingest": ("quarantine", "report_records", {"broken": True, "file_kind": "orders"}),
     "stream_ledger_state": ("quarantine", "failed_responses", {}),
     "stream_memo_updates": ("review", "memo_outcomes", {"outcome": "held"}),
@@ -36,6 +38,13 @@ def assert_holds_sql_rows(stored, folder, name):
     assert_same_rows(stored.select(*expected[0]), [row.values() for row in expected])
 
 
+def assert_set_aside(spark, output, folder, name):
+    if name in SET_ASIDE:
+        table, source, marks = SET_ASIDE[name]
+        expected = sum(marks.items() <= row.items() for row in sql_rows(folder, source))
+        assert read_output(spark, output / table).count() == expected > 0
+
+
 @pytest.mark.parametrize(
     ("name", "growing"),
     [
@@ -56,6 +65,7 @@ def test_merges(spark, awkward, tmp_path, name, growing):
     merge(tmp_path / "first")
     assert run_with_stops(partial(merge, tmp_path / "second")) > 0
     assert_holds_sql_rows(merge(tmp_path / "first"), awkward, name)
+    assert_set_aside(spark, tmp_path / "output", awkward, name)
 
 
 @pytest.mark.parametrize(
@@ -85,10 +95,7 @@ def test_streams(spark, awkward, tmp_path, name, streamed, output):
             land(landing, table, late[1::2])
         assert run_with_stops(job) > 0
     assert_holds_sql_rows(read_output(spark, tmp_path / output), awkward, name)
-    if name in SET_ASIDE:
-        table, source, marks = SET_ASIDE[name]
-        expected = sum(marks.items() <= row.items() for row in sql_rows(awkward, source))
-        assert read_output(spark, tmp_path / table).count() == expected > 0
+    assert_set_aside(spark, tmp_path, awkward, name)
 
 
 def test_a_stream_job_takes_a_single_file_once(spark, data_dir, tmp_path):

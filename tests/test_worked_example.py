@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from chargetrace.cli import main
+from chargetrace.cli import JOBS, main
+from chargetrace.operators import memos
 from chargetrace.plans import combinations, orders, reconcile
 from chargetrace.rules import Rules
-from chargetrace.sources.tables import Inputs
+from chargetrace.sources.tables import Inputs, Tables
 from tests.support import assert_same_rows, body, charge
 
 ITEMS = """Order Date,Order ID,Title,Item Total
@@ -120,6 +121,11 @@ def test_memo_layouts(spark, inputs, query, memo):
     assert query(spark, inputs).where("order_id = 'B'").first().memo == memo
 
 
+def test_a_list_memo_can_show_milliunits(spark, inputs):
+    summaries = memos.summarize_items(Tables(spark, inputs).lines.where("order_id = 'F'"))
+    assert memos.memo_list(summaries, "milliunits").first().memo == "(2): [-20000, -4500] -- ['Lamp...', 'Bulb...']"
+
+
 def test_sets_span_orders(spark, inputs):
     members = combinations.find_combinations(spark, inputs, Rules(target_amount=-12500, deep_set_size=3))
     expected = [("1", "USB cable"), ("6", "Tea"), ("4,8", "Notebook"), ("4,8", "Bulb")]
@@ -189,9 +195,20 @@ def test_the_search_job_takes_its_rules_from_the_command_line(run_job):
 
 
 @pytest.mark.parametrize(
-    ("options", "complaint"), [([], "No path is given for item_report"), (["--pool-size=99"], "pool_size")]
+    ("option", "complaint"),
+    [
+        ("--orders={}/orders.csv", "No path is given for item_report"),
+        ("--items={}/orders.csv", "has the columns order_id, order_date, title, item_total"),
+        ("--pool-size=99", "pool_size must be"),
+    ],
 )
-def test_bad_options_are_explained(spark, capsys, options, complaint):
+def test_bad_options_are_explained(spark, downloads, capsys, option, complaint):
     with pytest.raises(SystemExit):
-        main(["query", "memo_list", *options])
+        main(["query", "memo_list", option.format(downloads)])
     assert complaint in capsys.readouterr().err
+
+
+def test_every_job_is_listed_and_has_a_query(capsys):
+    main(["list"])
+    listed = {text.partition(":")[0] for text in capsys.readouterr().out.splitlines()}
+    assert {f"{kind} {name}" for name in JOBS for kind in ("job", "query")} <= listed
