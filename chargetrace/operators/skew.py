@@ -1,5 +1,6 @@
 """Joins, rankings and ordered passes that stay distributed when one key holds much of the data."""
 
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -34,12 +35,13 @@ def skew_join(
     """Join on equal ``keys`` (inner, left, semi or anti) so that adaptive execution can split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream relies on
-    the join's partitioning. A join to an aggregate on the same keys fails the first test, and a later grouping on them
-    the second. Joining on the keys' hash as well gives the join a partitioning of its own, which passes both.
+    the join's partitioning. An aggregate or another join on the same keys, before or after, would prevent that. Joining
+    on a hash of the keys as well, seeded by the right side's columns, gives this join a partitioning of its own.
     """
     mirrored = [f"_right_{key}" for key in keys]
-    equalities = [f"{key} = {other}" for key, other in zip(keys, mirrored)]
-    condition = F.expr(" AND ".join([*equalities, f"hash({', '.join(keys)}) = hash({', '.join(mirrored)})"]))
+    seed = zlib.crc32(" ".join(right.columns).encode())
+    left_keys, right_keys = ([*side, f"hash({seed}, {', '.join(side)})"] for side in (keys, mirrored))
+    condition = F.expr(" AND ".join(f"{key} = {other}" for key, other in zip(left_keys, right_keys)))
     right = right.withColumnsRenamed(dict(zip(keys, mirrored)))
     return left.join(right, condition if where is None else condition & where, how).drop(*mirrored)
 

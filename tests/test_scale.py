@@ -1,6 +1,7 @@
 """What keeps the plans distributed when the data is large and one key is hot."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -12,9 +13,17 @@ from chargetrace.operators.skew import GROUP_LIMIT_SETTING, OrderedGroups, skew_
 from chargetrace.plans.catalog import QUERIES
 from chargetrace.rules import Rules
 from chargetrace.session import shared_folder
+from chargetrace.sources.tables import Inputs
 from tests.support import assert_matches_sql, assert_same_rows, charge, june, line, settings, shipment, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW_LIMITS = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10KB",
+}
 EVERY_GROUP_IS_HOT = {GROUP_LIMIT_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -25,12 +34,7 @@ def plan_text(result, capsys) -> str:
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, capsys):
     facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(STRING(id), 256) AS load")
-    small_limits = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
-    }
-    with settings(spark, NO_BROADCAST | small_limits):
+    with settings(spark, SMALL_SKEW_LIMITS):
         joined = skew_join(facts, facts.groupBy("key").count(), ["key"], "left")
         regrouped = joined.groupBy("key").agg(F.max("count").alias("size"), F.max("load")).where("size > 1")
         assert [row.size for row in regrouped.collect()] == [20_000]
@@ -116,6 +120,16 @@ def test_equal_rows_are_never_paired_up(spark, copies, name, figure):
     assert QUERIES[name](spark, copies).selectExpr(figure).first()[0] == COPIES
 
 
+@pytest.mark.parametrize("name", ["reconcile_memos", "reconcile_splits", "reconcile_date_band"])
+def test_the_matches_of_one_charge_are_listed_by_several_tasks(spark, copies, tmp_path, name):
+    one_charge = write_tables(tmp_path, ledger_txns=[charge("t", june(2), -1000)])
+    inputs = Inputs(str(copies), {"ledger_txns": Inputs(str(one_charge)).path("ledger_txns")})
+    with settings(spark, SMALL_SKEW_LIMITS):
+        rows = QUERIES[name](spark, inputs).withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in rows)
+    assert tasks.total() == COPIES and max(tasks.values()) < COPIES / 2
+
+
 @pytest.mark.parametrize("name", ["reconcile_memos", "reconcile_splits", "reconcile_date_band", "guess_charge_items"])
 def test_main_plans_shuffle_on_keys_and_stay_in_the_jvm(spark, awkward, capsys, name):
     with settings(spark, NO_BROADCAST):
