@@ -1,7 +1,7 @@
 """Jobs that take in the Parquet files that have landed in their input folders since the last run."""
 
 from chargetrace.jobs.run import Run
-from chargetrace.streaming import ledger, matching, reports
+from chargetrace.streaming import alerts, ledger, matching, reports, sessions
 from chargetrace.streaming.feeds import ARRIVAL_ORDER, Feeds
 
 
@@ -27,7 +27,7 @@ def stream_daily_card_totals(run: Run) -> None:
 
 def stream_review_sessions(run: Run) -> None:
     """Keep owners' editing ``sessions`` as edits arrive."""
-    ledger.track_review_sessions(_feeds(run), run.state_folder())
+    sessions.track_review_sessions(_feeds(run), run.state_folder())
 
 
 def stream_memo_updates(run: Run) -> None:
@@ -42,7 +42,7 @@ def stream_band_matches(run: Run) -> None:
 
 def stream_unmatched_alerts(run: Run) -> None:
     """Keep ``alerts`` for charges that have waited too long for their order."""
-    matching.raise_unmatched_alerts(_feeds(run), run.state_folder(), run.rules)
+    alerts.raise_unmatched_alerts(_feeds(run), run.state_folder(), run.rules)
 
 
 def _feeds(run: Run) -> Feeds:

@@ -3,13 +3,9 @@
 A charge pays for a basket: a whole order, a few lines of one, or two whole orders. It may differ from the price of
 those items by the order's fees, by a gift card or by tax rounding. Every such option gets a plausibility score, and
 disjoint options are chosen for the highest sum of scores.
-
-Baskets of equal price, day and kind form a *shelf*. Options name shelves, not baskets, so equal charges and equal
-orders are never paired up. The choice is exact among the baskets that a pass deals out, but it is a heuristic overall.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +13,12 @@ from pyspark.sql import functions as F
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.slots import Slots
 from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER, TRANSACTION
-from chargetrace.operators import kernels
 from chargetrace.operators.matching import band_join
 from chargetrace.operators.orders import line_totals, order_totals
+from chargetrace.operators.packing import SHELF, choose_baskets
 from chargetrace.operators.pools import gather_pools, member_lines, search_sets
 from chargetrace.operators.price_sums import complementary_prices
-from chargetrace.operators.skew import OrderedGroups, group_limit, has_hot_group, skew_join, spread
+from chargetrace.operators.skew import skew_join
 from chargetrace.rules import MAX_POOL_SIZE, Rules
 from chargetrace.session import materialize
 
@@ -43,10 +39,6 @@ PART_PENALTY = 2.0
 
 # The days before and after an order beyond which no score is positive.
 _BAND = (int(FULL_SCORE / DAY_EARLY_PENALTY), int(FULL_SCORE / DAY_LATE_PENALTY) + PROMPT_DAYS)
-# A charge brings this many of its best options to one pass. If it gets none, the next pass sees the others.
-_OPTIONS_PER_PASS = 12
-
-_SHELF = [*OWNER, "price", "order_date", "penalty"]
 # A basket claims bits of its order: one for each line, one for the fees, or all of them.
 _FEES_BIT = 1 << MAX_POOL_SIZE
 _WHOLE_ORDER = 2 * _FEES_BIT - 1
@@ -60,7 +52,7 @@ def best_joint_explanation(outflows: DataFrame, lines: DataFrame, shipments: Dat
     part in the choice, so that what they paid for is not offered again.
     """
     baskets = materialize(_baskets(lines, shipments, rules.max_set_size))
-    chosen = _choose(_options(outflows.select(*DATED_CHARGE), baskets, rules), baskets)
+    chosen = choose_baskets(_options(outflows.select(*DATED_CHARGE), baskets, rules), baskets)
     chosen = chosen.withColumn("fees", F.sum("fees").over(Window.partitionBy(*TRANSACTION)))
     is_member = F.col("ids").isNull() | F.array_contains("ids", F.col("line_id"))
     members = skew_join(chosen, lines.select(*ORDER, "line_id", "item_total"), ORDER, where=is_member)
@@ -76,7 +68,7 @@ def _baskets(lines: DataFrame, shipments: DataFrame, max_part_size: int) -> Data
     orders = materialize(orders.where(F.col("order_date").isNotNull()).fillna(0, ["fees"]))
     wholes = orders.withColumns(
         {"price": F.col("item_total") + F.col("fees"), "penalty": F.lit(0.0), "claim": F.lit(_WHOLE_ORDER)}
-    ).select(*_SHELF, "order_id", "claim", "fees")
+    ).select(*SHELF, "order_id", "claim", "fees")
 
     # In a longer order, even the penalty for a single line exceeds the full score.
     divisible = orders.where(F.col("line_count").between(2, int(math.exp(FULL_SCORE / PART_PENALTY))))
@@ -97,16 +89,17 @@ def _baskets(lines: DataFrame, shipments: DataFrame, max_part_size: int) -> Data
 
 def _options(charges: DataFrame, baskets: DataFrame, rules: Rules) -> DataFrame:
     """Every plausible option of every charge, as one row for each of the one or two shelves that it takes from."""
-    needs, shelves = charges.select(*CHARGE_DAY).distinct(), baskets.select(*_SHELF).distinct()
+    needs, shelves = charges.select(*CHARGE_DAY).distinct(), baskets.select(*SHELF).distinct()
     exact = materialize(_scored(band_join(needs, shelves.withColumn("amount", F.col("price")), *_BAND), 0.0))
 
     # Large liberties are tried only for what has no exact option that beats them.
     good = exact.where(F.col("score") > FULL_SCORE - ALLOWANCE_PENALTY)
     needs = needs.join(good, CHARGE_DAY, "left_anti")
     allowed = _with_allowance(needs, shelves, rules.near_miss_milliunits)
-    doubles = _two_orders(needs, shelves.join(good.select(*_SHELF), _SHELF, "left_anti"), rules.band_days)
+    doubles = _two_orders(needs, shelves.join(good.select(*SHELF), SHELF, "left_anti"), rules.band_days)
 
-    singles = exact.unionByName(allowed, allowMissingColumns=True).withColumn("option", F.xxhash64(*_SHELF))
+    singles = exact.unionByName(allowed, allowMissingColumns=True)
+    singles = singles.withColumn("option", F.xxhash64(*SHELF, "gift_card"))
     options = singles.unionByName(doubles, allowMissingColumns=True)
     options = options.fillna({"gift_card": 0, "rounding": 0, "leg_no": 0, "legs": 1, "from_shelf": 1})
     return skew_join(charges, options, CHARGE_DAY).drop("amount")
@@ -141,60 +134,3 @@ def _scored(options: DataFrame, liberty_penalty: float) -> DataFrame:
 
 def _delay_penalty() -> Column:
     return F.greatest(DAY_LATE_PENALTY * (lag_days() - PROMPT_DAYS), DAY_EARLY_PENALTY * -lag_days(), F.lit(0.0))
-
-
-def _choose(options: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Choose in passes until no unexplained charge has an option left. Nearly all are settled in the first."""
-    options = materialize(options)
-    baskets = materialize(skew_join(baskets, options.select(*_SHELF).distinct(), _SHELF, "left_semi"))
-    hot_shelf = has_hot_group(baskets, _SHELF)
-    passes = [options.join(baskets, _SHELF).limit(0)]
-    while not (legs := materialize(_in_stock(options, baskets))).isEmpty():
-        stock = OrderedGroups.of(baskets, _SHELF, ["order_id", "claim"], hot_shelf).number("place").rows
-        chosen = _one_pass(legs.where(F.col("standing") <= _OPTIONS_PER_PASS), stock)
-        passes.append(chosen.select(*passes[0].columns))
-        options = legs.select(*options.columns).join(chosen, TRANSACTION, "left_anti")
-        taken = chosen.groupBy(*ORDER).agg(F.bit_or("claim").alias("taken"))
-        baskets = materialize(skew_join(baskets, taken, ORDER, "left_anti", F.expr("(claim & taken) != 0")))
-    return reduce(DataFrame.unionByName, passes)
-
-
-def _in_stock(options: DataFrame, baskets: DataFrame) -> DataFrame:
-    """The options whose shelves still have enough baskets, with their ``standing`` among those of their charge."""
-    stock = baskets.groupBy(*_SHELF).agg(F.count("*").alias("stock"))
-    by_score = Window.partitionBy(*TRANSACTION).orderBy(F.desc("score"), "option")
-    stocked_legs = F.count("*").over(by_score.rangeBetween(Window.currentRow, Window.currentRow))
-    return (
-        skew_join(options, stock, _SHELF, where=F.col("stock") >= F.col("from_shelf"))
-        .withColumn("stocked_legs", stocked_legs)
-        .where(F.col("stocked_legs") == F.col("legs"))
-        .withColumn("standing", F.dense_rank().over(by_score))
-    )
-
-
-def _one_pass(legs: DataFrame, stock: DataFrame) -> DataFrame:
-    """Deal each shelf's baskets out to the options that want one, best first and cyclically, and pick among those."""
-    hot = has_hot_group(legs, OWNER)
-    order = ["weakness", "txn_id", "option", "leg_no"]
-    queued = OrderedGroups.of(legs.withColumn("weakness", -F.col("score")), _SHELF, order, hot).number("turn").rows
-    offered = skew_join(queued.withColumn("place", (F.col("turn") - 1) % F.col("stock") + 1), stock, [*_SHELF, "place"])
-    if not hot:
-        return materialize(_best_per_team(offered, OWNER))
-
-    # An owner with too many options for one task is cut into teams. Where several pick from the same order, the team
-    # with the best pick keeps it, and the other charges try again.
-    teams = legs.groupBy(*OWNER).agg(F.ceil(F.count("*") / group_limit(legs.sparkSession)).alias("teams"))
-    offered = skew_join(offered, teams, OWNER).withColumn("team", F.pmod(F.xxhash64("txn_id"), "teams"))
-    picks = materialize(_best_per_team(offered, [*OWNER, "team"]))
-    keepers = picks.groupBy(*ORDER).agg(F.max(F.struct("score", "txn_id", "team"))["team"].alias("keeper"))
-    lost = skew_join(picks, keepers, ORDER, "left_semi", F.col("team") != F.col("keeper"))
-    return materialize(picks.join(lost, TRANSACTION, "left_anti"))
-
-
-def _best_per_team(offered: DataFrame, team: list[str]) -> DataFrame:
-    first = ["txn_date", "txn_id", "option", "leg_no"]
-    leg = F.struct(*first, *offered.drop(*team, *first).columns)
-    teams = spread(offered, *team).groupBy(*team).agg(F.sort_array(F.collect_list(leg)).alias("offers"))
-    fields = [f"offers.{name}" for name in ("txn_id", "option", "score", "order_id", "claim")]
-    chosen = teams.withColumn("at", F.explode(kernels.per_row(kernels.best_packing, "array<int>", *fields)))
-    return chosen.select(*team, F.get("offers", "at").alias("leg")).select(*team, "leg.*")

@@ -9,7 +9,7 @@ from chargetrace.keys import ORDER
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.session import work_folder
 from chargetrace.sources.tables import Source, Tables
-from chargetrace.streaming import ledger, matching, reports
+from chargetrace.streaming import alerts, ledger, matching, reports, sessions
 from chargetrace.streaming.feeds import replay
 
 
@@ -43,7 +43,7 @@ def stream_daily_card_totals(spark: SparkSession, source: Source, rules: Rules =
 def stream_review_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Group the stream of ledger edits into sessions, to measure the hand work that is left to owners."""
     feeds = replay(Tables(spark, source), "ledger_edits")
-    return ledger.track_review_sessions(feeds, work_folder(spark, "stream")).read()
+    return sessions.track_review_sessions(feeds, work_folder(spark, "stream")).read()
 
 
 def stream_memo_updates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,4 +62,4 @@ def stream_band_matches(spark: SparkSession, source: Source, rules: Rules = DEFA
 def stream_unmatched_alerts(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise an alert when a charge has waited a week for its order, and resolve it if the order still arrives."""
     feeds = replay(Tables(spark, source), "order_report", "ledger_txns")
-    return matching.raise_unmatched_alerts(feeds, work_folder(spark, "stream"), rules).read()
+    return alerts.raise_unmatched_alerts(feeds, work_folder(spark, "stream"), rules).read()

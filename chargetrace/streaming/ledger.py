@@ -1,18 +1,14 @@
-"""Streams of transactions, ledger fetches and edits."""
+"""Streams of transactions and of ledger fetches."""
 
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetrace.functions.money import total
-from chargetrace.keys import OWNER, TRANSACTION
-from chargetrace.operators.edits import session_slot, session_slots, summarize_sessions, valid_edits
+from chargetrace.keys import TRANSACTION
 from chargetrace.operators.filters import shop_activity
-from chargetrace.operators.skew import skew_join
 from chargetrace.rules import Rules
-from chargetrace.session import materialize
 from chargetrace.sources import responses
 from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, batch_label, upserting
+from chargetrace.streaming.feeds import Feeds, upserting
 
 # A transaction that is loaded more than this many days after its booking day is late.
 LATE_AFTER_DAYS = 7
@@ -59,30 +55,3 @@ def track_ledger_state(feeds: Feeds, folder: str) -> StoredTable:
     quarantine = StoredTable(feeds.spark, f"{folder}/quarantine", ["response_id"])
     feeds.drain(folder, ledger_state=upserting(state, table), quarantine=upserting(failures, quarantine))
     return table
-
-
-def track_review_sessions(feeds: Feeds, folder: str) -> StoredTable:
-    """Keep ``sessions`` of each owner's edits. A late edit rewrites the session it joins and removes any it absorbs."""
-    log = StoredTable(feeds.spark, f"{folder}/edit_log")
-    sessions = StoredTable(feeds.spark, f"{folder}/sessions", [*OWNER, "started_at"])
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        log.append(log.lacking(valid_edits(batch), ["edit_id"]).withColumn("batch_id", F.lit(batch_id)), label)
-        edits = skew_join(log.read(), log.read(label).select(*OWNER).distinct(), OWNER, "left_semi")
-        slots = session_slots(edits, F.max("batch_id").alias("batch_id"))
-        last_touched = F.max("batch_id").over(Window.partitionBy(*OWNER, "started_at"))
-        changed = slots.withColumn("batch_id", last_touched).where(F.col("batch_id") == batch_id)
-        changed = materialize(changed.drop("batch_id"))
-        absorbed = _absorbed_sessions(sessions.read(), changed) if sessions.exists() else None
-        sessions.upsert(summarize_sessions(edits, changed), label, absorbed)
-
-    feeds.drain(folder, sessions=feeds.read("ledger_edits").writeStream.foreachBatch(take_in))
-    return sessions
-
-
-def _absorbed_sessions(stored: DataFrame, changed_slots: DataFrame) -> DataFrame:
-    """The stored sessions whose first edit now lies inside a session that starts earlier."""
-    starts = changed_slots.withColumnRenamed("started_at", "new_start")
-    placed = stored.select("*", session_slot("started_at")).join(starts, [*OWNER, "slot"])
-    return placed.where(F.col("started_at") != F.col("new_start"))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
-from chargetrace.functions.transactions import is_pending
-from chargetrace.keys import CHARGE, DATED_CHARGE, DATED_ORDER, ORDER_DAY, TRANSACTION
+from chargetrace.keys import CHARGE, DATED_CHARGE, DATED_ORDER, TRANSACTION
 from chargetrace.operators import filters, matching
 from chargetrace.operators.memos import attach_summaries_left, list_memos
 from chargetrace.operators.normalize import type_report
@@ -16,9 +15,6 @@ from chargetrace.session import materialize
 from chargetrace.sources.store import StoredTable
 from chargetrace.streaming.feeds import Feeds, appending, batch_label
 
-# Days that a charge may wait for its order before an alert is raised.
-ALERT_AFTER_DAYS = 7
-
 
 def emit_memo_updates(feeds: Feeds, folder: str, lines: DataFrame, shipments: DataFrame, rules: Rules) -> StoredTable:
     """Append each arriving charge's memo or flag to ``updates`` (JSON); those with several matches go to ``review``."""
@@ -56,50 +52,3 @@ def emit_band_matches(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
     table = StoredTable(feeds.spark, f"{folder}/matches")
     feeds.drain(folder, matches=appending(pairs, table))
     return table
-
-
-def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
-    """Keep ``alerts`` for the pending charges that no shipment matched in time, and resolve them when one does.
-
-    Time is the latest ``loaded_at`` seen on either stream. ``arrivals`` remembers when shipments of each amount and day
-    first came, and ``waiting`` holds the charges not matched in time. Should the shipments' stream lag behind the
-    other, an alert that turns out to have had a timely match is withdrawn.
-    """
-    arrivals = StoredTable(feeds.spark, f"{folder}/arrivals")
-    waiting = StoredTable(feeds.spark, f"{folder}/waiting")
-    alerts = StoredTable(feeds.spark, f"{folder}/alerts", TRANSACTION)
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        arrivals.append(_arrival_times(batch), label)
-        due_at = F.col("loaded_at") + F.expr(f"INTERVAL {ALERT_AFTER_DAYS} DAYS")
-        charges = batch.where("charge IS NOT NULL").select("charge.*", due_at.alias("due_at"))
-        if waiting.exists():
-            charges = charges.unionByName(waiting.read().drop("resolved_at"))
-        waiting.replace(_not_matched_in_time(charges, arrivals.read(), rules.band_days), label)
-
-        now = arrivals.read().agg(F.max("last_loaded_at")).scalar()
-        state = F.when(F.col("resolved_at").isNull(), "open").otherwise("resolved").alias("alert_state")
-        overdue = waiting.read().where(F.col("due_at") < now).select(*CHARGE, "due_at", state, "resolved_at")
-        raised = alerts.read() if alerts.exists() else overdue.limit(0)
-        alerts.upsert(overdue.subtract(raised), label, raised.join(waiting.read(), TRANSACTION, "left_anti"))
-
-    charge = F.when(is_pending(rules.account_pattern), F.struct(*DATED_CHARGE)).alias("charge")
-    shipments = matching.shipment_candidates(type_report(feeds.read("order_report")), "loaded_at")
-    both = feeds.read("ledger_txns").select("loaded_at", charge).unionByName(
-        shipments.select("loaded_at", F.struct(*ORDER_DAY).alias("shipment")), allowMissingColumns=True
-    )
-    feeds.drain(folder, alerts=both.writeStream.foreachBatch(take_in))
-    return alerts
-
-
-def _arrival_times(batch: DataFrame) -> DataFrame:
-    """First and last arrival per owner, amount and order date. All transactions share one row of nulls."""
-    times = [F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")]
-    return batch.groupBy(*(f"shipment.{name}" for name in ORDER_DAY)).agg(*times)
-
-
-def _not_matched_in_time(charges: DataFrame, arrivals: DataFrame, band_days: int) -> DataFrame:
-    near = matching.band_join(charges, arrivals, band_days, band_days, "left")
-    matched = near.groupBy(*charges.columns).agg(F.min("first_loaded_at").alias("resolved_at"))
-    return matched.where("resolved_at IS NULL OR resolved_at > due_at")

@@ -1,6 +1,6 @@
 """Jobs that keep state end with the same tables when input comes in parts and runs are stopped midway."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from random import Random
 
@@ -14,8 +14,21 @@ from chargetrace.rules import DEFAULT_RULES
 from chargetrace.sources.schemas import TABLES
 from chargetrace.sources.store import StoredTable, read_output
 from chargetrace.sources.tables import Inputs, Tables
-from tests.support import assert_same_rows, land, run_with_stops, settings, sql_rows, stored_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    charge,
+    edit,
+    june,
+    land,
+    run_with_stops,
+    settings,
+    shipment,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
+CUTOFF = datetime(2021, 6, 1)
 # Where a job sets rows aside, and which rows of which SQL result those are.
 SET_ASIDE = {
     "upsert_ledger": ("quarantine", "failed_responses", {}),
@@ -98,6 +111,34 @@ def test_streams(spark, awkward, tmp_path, name, streamed, output):
     assert_set_aside(spark, tmp_path, awkward, name)
 
 
+def test_a_late_edit_unites_two_sessions(spark, tmp_path):
+    def edits(*minutes):
+        return [edit(minute, "t", "memo", "x", CUTOFF + timedelta(minutes=minute)) for minute in minutes]
+
+    def sessions_after(arrived):
+        land(tmp_path, "ledger_edits", arrived)
+        JOBS["stream_review_sessions"](Run(Tables(spark, tmp_path), str(tmp_path / "output")))
+        return [row.edit_count for row in read_output(spark, tmp_path / "output/sessions").sort("started_at").collect()]
+
+    assert sessions_after(edits(0, 100, 105, 110, 115, 125, 130)) == [1, 4, 2]
+    assert sessions_after(edits(120, 125)) == [1, 7]
+
+
+def test_an_alert_is_raised_when_due_and_resolved_by_a_late_shipment(spark, tmp_path):
+    def alerts_after(table, row):
+        land(tmp_path, table, [row])
+        JOBS["stream_unmatched_alerts"](Run(Tables(spark, tmp_path), str(tmp_path / "output")))
+        return [(row.txn_id, row.alert_state) for row in read_output(spark, tmp_path / "output/alerts").collect()]
+
+    def shipped(days_later, total):
+        return shipment(days_later, "A", june(1), total, loaded_at=CUTOFF + timedelta(days=days_later))
+
+    land(tmp_path, "ledger_txns", [charge("t", june(1), -1000, loaded_at=CUTOFF)])
+    assert alerts_after("order_report", shipped(7, -5)) == []
+    assert alerts_after("order_report", shipped(8, -5)) == [("t", "open")]
+    assert alerts_after("order_report", shipped(9, -1000)) == [("t", "resolved")]
+
+
 def test_a_stream_job_takes_a_single_file_once(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.001"
     for _ in range(2):
@@ -105,9 +146,6 @@ def test_a_stream_job_takes_a_single_file_once(spark, data_dir, tmp_path):
     assert_holds_sql_rows(read_output(spark, tmp_path / "daily_totals"), folder, "stream_daily_card_totals")
 
 
-CUTOFF = datetime(2021, 6, 1)
-
-
 @pytest.fixture(scope="module")
 def expected_changes(awkward, tmp_path_factory):
     loaded = [table for table, columns in TABLES.items() if "loaded_at" in columns]
