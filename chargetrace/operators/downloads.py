@@ -11,19 +11,19 @@ from chargetrace.keys import FILE, ORDER, OWNER
 from chargetrace.operators.normalize import type_report
 from chargetrace.operators.skew import OrderedGroups, has_hot_group, skew_join
 from chargetrace.sources import reports
-from chargetrace.sources.reports import FILE_RECENCY, ITEMS, ORDERS, ReportKind, cell
+from chargetrace.sources.reports import FILE_RECENCY, ITEMS, ORDERS, ReportKind
 from chargetrace.sources.responses import GOOD, flatten_transactions, newest_good_responses, parse_responses
 
 
-def typed_records(files: DataFrame, kind: ReportKind) -> DataFrame:
-    """The unbroken records of all reports of one kind, with money and dates typed."""
-    return type_report(reports.sound_records(reports.reports_of(files, kind), kind))
+def typed_records(files: DataFrame, kind: ReportKind, all_cells: bool = False) -> DataFrame:
+    """The unbroken records of all reports of one kind, with their required cells, or all, typed."""
+    cells = kind.cells if all_cells else kind.required
+    return type_report(reports.sound_records(reports.reports_of(files, kind), cells))
 
 
 def newest_rows(files: DataFrame, kind: ReportKind) -> DataFrame:
     """The required cells, typed, of each owner's newest report of a kind, with record numbers as ids."""
-    rows = reports.report_rows(reports.newest_reports(files, kind), kind)
-    return type_report(rows.select(*OWNER, kind.row_id, *kind.required))
+    return type_report(reports.report_rows(reports.newest_reports(files, kind), kind))
 
 
 def newest_ledger(responses: DataFrame) -> DataFrame:
@@ -74,8 +74,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Each file's kind, its counts of all, broken and unreadable records, and the first file that it is a copy of."""
     is_report = F.col("file_kind").isin(ITEMS.name, ORDERS.name)
     classified = reports.classify_files(files).withColumn("csv_text", F.when(is_report, F.col("csv_text")))
-    money = F.when(F.col("file_kind") == ITEMS.name, cell("item_total")).otherwise(cell("total_charged"))
-    records = reports.split_records(classified).select("*", cell("order_id"), cell("order_date"), money.alias("money"))
+    checked = ["order_id", "order_date", "item_total", "total_charged"]
+    money = F.when(F.col("file_kind") == ITEMS.name, F.col("item_total")).otherwise(F.col("total_charged"))
+    records = reports.with_cells(reports.split_records(classified), checked).withColumn("money", money)
     is_record = F.col("record_no") > 0
     unreadable = F.col("order_id").isNull() | read_date("order_date").isNull() | read_currency("money").isNull()
     counted = records.groupBy(*FILE, "file_kind").agg(

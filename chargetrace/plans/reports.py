@@ -29,7 +29,7 @@ def read_item_reports(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_order_reports(spark: SparkSession, source: Source) -> DataFrame:
     """Load all downloaded order reports into one typed table of shipments."""
-    return downloads.typed_records(Tables(spark, source).files, ORDERS).select(*_RECORD, *_SHIPMENT)
+    return downloads.typed_records(Tables(spark, source).files, ORDERS, all_cells=True).select(*_RECORD, *_SHIPMENT)
 
 
 def type_item_report(spark: SparkSession, source: Source) -> DataFrame:

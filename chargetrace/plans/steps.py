@@ -19,7 +19,7 @@ _MATCH = [*TRANSACTION, "shipment_id"]
 def read_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show each owner's newest item download cell by cell, as read and before any typing."""
     newest = reports.newest_reports(Tables(spark, source).files, reports.ITEMS)
-    return reports.report_rows(newest, reports.ITEMS)
+    return reports.report_rows(newest, reports.ITEMS, all_cells=True)
 
 
 def money_to_milliunits(spark: SparkSession, source: Source) -> DataFrame:

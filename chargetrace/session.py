@@ -15,6 +15,8 @@ SETTINGS = {
     # Stream state grows with the data, so it is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job generates a few hundred classes, and streams and loops need the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # These two slow down building and compiling plans, and serve notebooks and shared sessions rather than jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

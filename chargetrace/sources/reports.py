@@ -1,7 +1,7 @@
 """Item and order reports, read by header from downloaded CSV files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,16 +85,17 @@ def split_records(reports: DataFrame) -> DataFrame:
     return records.withColumn("cells", once(csv_text.raw_cells(F.col("record_text")))).withColumn("broken", broken)
 
 
-@cache
-def cell(name: str) -> Column:
-    """A split record's value in the first column of this name; null if the file has none."""
-    return csv_text.cell_value(F.get("cells", F.array_position("names", name).cast("int") - 1)).alias(name)
+def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add split records' values in the first column of each name; null where the file has no such column."""
+    raw = F.transform(F.lit(list(names)), lambda name: F.get("cells", F.array_position("names", name).cast("int") - 1))
+    picked = records.withColumn("_values", once(F.transform(raw, csv_text.cell_value)))
+    return picked.withColumns({name: F.get("_values", place) for place, name in enumerate(names)}).drop("_values")
 
 
-def sound_records(reports: DataFrame, kind: ReportKind) -> DataFrame:
-    """The unbroken records of reports of one kind, with their cells as text."""
+def sound_records(reports: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """The unbroken records of reports, with the named cells as text."""
     records = split_records(reports).where((F.col("record_no") > 0) & ~F.col("broken"))
-    return records.select("file_id", "record_no", "owner_id", "modified_at", *map(cell, kind.cells))
+    return with_cells(records, cells).select("file_id", "record_no", "owner_id", "modified_at", *cells)
 
 
 def broken_records(reports: DataFrame) -> DataFrame:
@@ -104,14 +105,11 @@ def broken_records(reports: DataFrame) -> DataFrame:
     return records.select("file_id", "record_no", "owner_id", "file_name", reason.alias("reason"), "record_text")
 
 
-def report_rows(reports: DataFrame, kind: ReportKind) -> DataFrame:
+def report_rows(reports: DataFrame, kind: ReportKind, all_cells: bool = False) -> DataFrame:
     """One report per owner in the shape of the ``item_report`` or ``order_report`` table; ids are record numbers."""
-    return sound_records(reports, kind).select(
-        F.col("record_no").cast("bigint").alias(kind.row_id),
-        "owner_id",
-        *kind.cells,
-        F.col("modified_at").alias("loaded_at"),
-    )
+    cells = kind.cells if all_cells else kind.required
+    row_id = F.col("record_no").cast("bigint").alias(kind.row_id)
+    return sound_records(reports, cells).select(row_id, "owner_id", *cells, F.col("modified_at").alias("loaded_at"))
 
 
 def read_report(spark: SparkSession, path: str, kind: ReportKind) -> DataFrame:
@@ -119,4 +117,4 @@ def read_report(spark: SparkSession, path: str, kind: ReportKind) -> DataFrame:
     files = read_report_files(spark, path)
     if reports_of(files, kind).isEmpty():
         raise InputError(f"No .csv file at {path} has the columns {', '.join(kind.required)}")
-    return report_rows(newest_reports(files, kind), kind)
+    return report_rows(newest_reports(files, kind), kind, all_cells=True)
