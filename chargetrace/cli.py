@@ -5,6 +5,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
+from typing import Any
 
 from chargetrace.errors import InputError
 from chargetrace.jobs import ingest, merges, models, reconcile, search, streams
@@ -16,6 +17,7 @@ from chargetrace.sources.tables import Inputs, Tables
 
 JOBS = public_functions(reconcile, search, ingest, merges, streams, models)
 
+_ROWS_SHOWN = 20
 # The option that names each input, and what it may point at besides a Parquet table.
 _INPUT_OPTIONS = {
     "item_report": ("--items", ", a CSV file or a folder of downloads"),
@@ -32,30 +34,37 @@ _INPUT_OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job or a query and print its report as JSON."""
     parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    if options["command"] == "list":
-        for kind, functions in (("job", JOBS), ("query", QUERIES)):
-            for name, function in functions.items():
-                print(f"{kind} {name}: {function.__doc__.splitlines()[0]}")
-        return
+    options = parser.parse_args(arguments)
     try:
-        rules = Rules(**{rule.name: options[rule.name] for rule in fields(Rules)})
-    except ValueError as error:
-        parser.error(str(error))
-    inputs = Inputs(options["data"], {table: options[table] for table in _INPUT_OPTIONS if options[table]})
-    switches = {name: options[name] for name in ("dry_run", "saved_model", "files_per_batch")}
-    run = Run(Tables(build_session(options["master"]), inputs), options["output"], rules, **switches)
-    try:
-        if options["command"] == "job":
-            JOBS[options["name"]](run)
-        elif run.output:
-            run.publish(options["name"], run.query(options["name"]))
+        if options.command == "list":
+            _list_all()
         else:
-            run.query(options["name"]).show(truncate=60)
-            return
+            _execute(options.command, options.name, _prepare_run(vars(options)))
     except InputError as error:
         parser.error(str(error))
-    print(json.dumps({options["command"]: options["name"], "output": run.output, **run.report}, indent=2))
+
+
+def _list_all() -> None:
+    for kind, functions in (("job", JOBS), ("query", QUERIES)):
+        for name, function in functions.items():
+            print(f"{kind} {name}: {function.__doc__.splitlines()[0]}")
+
+
+def _prepare_run(options: dict[str, Any]) -> Run:
+    rules = Rules(**{rule.name: options[rule.name] for rule in fields(Rules)})
+    inputs = Inputs(options["data"], {table: options[table] for table in _INPUT_OPTIONS if options[table]})
+    switches = {name: options[name] for name in ("dry_run", "saved_model", "files_per_batch")}
+    return Run(Tables(build_session(options["master"]), inputs), options["output"], rules, **switches)
+
+
+def _execute(command: str, name: str, run: Run) -> None:
+    if not run.output:
+        run.query(name).show(_ROWS_SHOWN, truncate=60)
+        return
+    rows = JOBS[name](run) if command == "job" else run.publish(name, run.query(name))
+    if run.dry_run:
+        run.report["first_rows"] = [row.asDict(recursive=True) for row in rows.take(_ROWS_SHOWN)]
+    print(json.dumps({command: name, "output": run.output, **run.report}, indent=2, default=str))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_run_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--dry-run", action="store_true", help="count the outputs' rows and write nothing")
+    parser.add_argument("--dry-run", action="store_true", help="count and show rows, but write no output")
     parser.add_argument("--saved-model", metavar="FOLDER", help="use a model that an earlier run saved")
     parser.add_argument("--files-per-batch", type=int, default=Run.files_per_batch, metavar="N", help="for stream jobs")
     parser.add_argument("--master", metavar="URL", help="Spark master, if spark-submit does not set it")

@@ -2,4 +2,4 @@
 
 
 class InputError(ValueError):
-    """An input is not given, or is not what it should be."""
+    """An input or a rule is not given, or is not what it should be."""

@@ -31,17 +31,16 @@ def merge_versions(table: StoredTable, versions: DataFrame, label: str) -> None:
 def merge_report_history(folder: str, files: DataFrame, batches: int = 2) -> DataFrame:
     """Merge item reports into the table ``history`` and return its lines.
 
-    New files are first entered in ``loaded_files`` with their batch. A restart finishes the batches of that entry
-    before it looks for new files, so every file is merged exactly once.
+    New files are first entered in ``loaded_files`` as one load, whose label says how many batches it has. A restart
+    finishes those batches before it looks for new files, so every file is merged exactly once.
     """
     history = StoredTable(files.sparkSession, f"{folder}/history", ORDER)
     loaded = StoredTable(files.sparkSession, f"{folder}/loaded_files")
     loads = loaded.labels()
     if loads:
         _merge_load(history, loaded, loads[-1], files)
-    batch_no = F.width_bucket(F.hash("file_id"), F.lit(-(2**31)), F.lit(2**31), batches)
     load = f"load{len(loads) + 1}-of{batches}"
-    loaded.append(loaded.lacking(files.select(*FILE), FILE).withColumn("batch_no", batch_no), load)
+    loaded.append(loaded.lacking(files.select(*FILE), FILE), load)
     _merge_load(history, loaded, load, files)
 
     lines = history.read().select("*", F.posexplode("lines").alias("place", "line"))
@@ -50,8 +49,10 @@ def merge_report_history(folder: str, files: DataFrame, batches: int = 2) -> Dat
 
 def _merge_load(history: StoredTable, loaded: StoredTable, load: str, files: DataFrame) -> None:
     lines = F.sort_array(F.collect_list(F.struct("record_no", "order_date", "title", "item_total"))).alias("lines")
-    for batch_no in range(1, int(load.rpartition("-of")[2]) + 1):
+    batches = int(load.rpartition("-of")[2])
+    batch_of_file = F.width_bucket(F.hash("file_id"), F.lit(-(2**31)), F.lit(2**31), batches)
+    for batch_no in range(1, batches + 1):
         label = f"{load}-batch{batch_no}"
         if not history.has(label):
-            batch = files.join(loaded.read(load).where(F.col("batch_no") == batch_no), FILE, "left_semi")
+            batch = files.where(batch_of_file == batch_no).join(loaded.read(load), FILE, "left_semi")
             merge_versions(history, order_versions(typed_records(batch, ITEMS), lines), label)

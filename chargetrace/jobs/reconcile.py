@@ -42,9 +42,12 @@ def reconcile_date_band(run: Run) -> DataFrame:
 
 
 def reconcile_splits(run: Run) -> DataFrame:
-    """Turn uncategorised card charges into itemised splits, and flag those without an order."""
-    build_payloads(run)
-    return run.query("reconcile_splits")
+    """Turn uncategorised card charges into itemised splits, and flag those without an order.
+
+    Returns the written documents or, in a dry run, the splits row by row.
+    """
+    documents = build_payloads(run)
+    return run.query("reconcile_splits") if run.dry_run else documents
 
 
 def build_payloads(run: Run) -> DataFrame:

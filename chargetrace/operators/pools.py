@@ -103,8 +103,10 @@ def _as_pools(rows: DataFrame) -> DataFrame:
     def priced(line: Column, position: Column) -> Column:
         return F.struct(line["item_total"].alias("price"), _line_bit(position).alias("bit"))
 
+    readable = F.sort_array(F.filter("lines", lambda line: line["item_total"].isNotNull()))
+    too_large = F.raise_error(f"A pool may have up to {MAX_POOL_SIZE} lines")
     return (
-        rows.withColumn("lines", F.sort_array(F.filter("lines", lambda line: line["item_total"].isNotNull())))
+        rows.withColumn("lines", F.when(F.size("lines") > MAX_POOL_SIZE, too_large).otherwise(readable))
         .withColumn("_by_price", once(F.sort_array(F.transform("lines", priced))))
         .withColumns({"prices": F.col("_by_price.price"), "bits": F.col("_by_price.bit")})
         .drop("_by_price")

@@ -4,6 +4,8 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
+from chargetrace.errors import InputError
+
 # A set of pool lines is held as the bits of one signed 64-bit number.
 MAX_POOL_SIZE = 62
 
@@ -38,13 +40,13 @@ class Rules:
 
     def __post_init__(self) -> None:
         if not 1 <= self.pool_size <= MAX_POOL_SIZE:
-            raise ValueError(f"pool_size must be from 1 to {MAX_POOL_SIZE}, not {self.pool_size}")
+            raise InputError(f"pool_size must be from 1 to {MAX_POOL_SIZE}, not {self.pool_size}")
         for name in ("max_set_size", "deep_set_size", "lookback_days", "payload_size"):
             if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1")
+                raise InputError(f"{name} must be at least 1")
         for name in ("band_days", "refund_days", "near_miss_milliunits"):
             if getattr(self, name) < 0:
-                raise ValueError(f"{name} must not be negative")
+                raise InputError(f"{name} must not be negative")
 
 
 DEFAULT_RULES = Rules()

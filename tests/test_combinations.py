@@ -5,11 +5,17 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from chargetrace.operators import kernels
+from chargetrace.operators.combinations import find_combinations
+from chargetrace.operators.pools import recent_items
 from chargetrace.plans import combinations as queries
+from chargetrace.rules import MAX_POOL_SIZE
+from chargetrace.sources.tables import Tables
 from tests.support import assert_same_rows, charge, june, line, shipment, sql_rows, write_tables
 
 
@@ -71,6 +77,14 @@ def test_sets_of_up_to_five_with_free_and_negative_lines(spark, tmp_path):
     assert_same_rows(queries.explain_charges_five(spark, folder).drop("owner_id", "txn_id"), expected)
 
 
+def test_the_largest_pool_is_searched_and_a_larger_one_is_refused(spark, tmp_path):
+    folder = write_tables(tmp_path, item_report=[line(number, "A", june(1), -1) for number in range(70)])
+    lines = Tables(spark, folder).lines
+    assert find_combinations(recent_items(lines, MAX_POOL_SIZE), -2).count() == 2 * comb(MAX_POOL_SIZE, 2)
+    with pytest.raises(SparkRuntimeException, match="A pool may have"):
+        find_combinations(lines, -2).collect()
+
+
 def test_whole_histories_are_counted(spark, awkward):
     histories = defaultdict(list)
     for row in sql_rows(awkward, "lines"):

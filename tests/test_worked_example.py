@@ -181,11 +181,14 @@ def test_the_date_band_job_writes_all_rows_with_explicit_nulls(run_job, tmp_path
     assert len(sent(report)) == 8 and report["held"]["rows"] == 1
 
 
-@pytest.mark.parametrize(
-    "arguments", [("reconcile_splits", "--dry-run"), ("reconcile_memos", "--account-pattern=OTHER")]
-)
-def test_nothing_is_written_in_a_dry_run_or_without_charges(run_job, tmp_path, arguments):
-    run_job(*arguments)
+def test_a_dry_run_returns_the_rows_and_writes_nothing(run_job, tmp_path):
+    report = run_job("reconcile_splits", "--dry-run")
+    assert report["updated_transactions"] == 7 and len(report["first_rows"]) == 11
+    assert not list(tmp_path.iterdir())
+
+
+def test_nothing_is_written_when_no_charge_qualifies(run_job, tmp_path):
+    assert run_job("reconcile_memos", "--account-pattern=OTHER")["updated_transactions"] == 0
     assert not list(tmp_path.iterdir())
 
 
