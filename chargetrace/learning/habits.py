@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import month_start
+from chargetrace.functions.evaluation import once
 from chargetrace.functions.text import letters_only, or_empty
 from chargetrace.keys import AMOUNT, DATED_CHARGE, OWNER
 from chargetrace.learning.table_model import TableModel
@@ -42,7 +43,7 @@ class BuyingHabits(TableModel):
     @classmethod
     def fit(cls, lines: DataFrame, shipments: DataFrame, outflows: DataFrame) -> Self:
         """Learn sizes from the shop's reports, and weekdays and payees from the charges that owners have approved."""
-        shipped = shipments.select(*OWNER, F.col("total_charged").alias("amount")).where(F.col("amount") < 0)
+        shipped = shipments.select(*OWNER, once("total_charged").alias("amount")).where(F.col("amount") < 0)
         sizes = shipped.groupBy(*OWNER).agg(
             F.count("*").alias("shipments"), F.sum(_size()).alias("size"), F.sum(_size() ** 2).alias("squared_size")
         )

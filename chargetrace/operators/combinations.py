@@ -122,7 +122,7 @@ def nearest_sums(charges: DataFrame, recent: DataFrame, max_size: int) -> DataFr
 
 def line_support(sets: DataFrame) -> DataFrame:
     """Rank each charge's lines by how many of its sets hold them, and count the other charges that claim them."""
-    members = sets.select(*TRANSACTION, F.posexplode("ids").alias("place", "line_id"))
+    members = sets.select(*TRANSACTION, F.posexplode_outer("ids").alias("place", "line_id"))
     charge = Window.partitionBy(*TRANSACTION)
     support = materialize(
         members.groupBy(*TRANSACTION, "line_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
+from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.transactions import on_shop_account
 from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER
@@ -100,7 +101,7 @@ def recurring_charges(outflows: DataFrame, shipments: DataFrame) -> DataFrame:
         .where(F.col("date_count") >= MIN_RECURRING_DATES)
         .where(F.col("monthly_gaps") >= MIN_MONTHLY_SHARE * (F.col("date_count") - 1))
     )
-    shipped = shipments.select(*OWNER, F.col("total_charged").alias("amount"), F.lit(True).alias("has_order"))
+    shipped = shipments.select(*OWNER, once("total_charged").alias("amount"), F.lit(True).alias("has_order"))
     return skew_join(summary, shipped.distinct(), AMOUNT, "left").fillna(False, ["has_order"])
 
 

@@ -55,7 +55,7 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Every header cell of every report, with its name in each style and the type that it would be given."""
     headers = reports.reports_of(files, ITEMS, ORDERS)
-    cells = headers.select("file_id", F.posexplode("header").alias("place", "raw_name"))
+    cells = headers.select("file_id", F.posexplode_outer("header").alias("place", "raw_name"))
     named = cells.withColumns({f"{style}_name": styled_header(F.col("raw_name"), style) for style in STYLES})
     repeat = F.row_number().over(Window.partitionBy("file_id", "snake_name").orderBy("place"))
     return named.select(

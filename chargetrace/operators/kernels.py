@@ -39,18 +39,17 @@ def count_subsets(prices: np.ndarray, amount: int) -> tuple[int, int]:
 
     Meets in the middle (Horowitz and Sahni, 1974): 30 prices need two lists of 2^15 sums instead of 2^30.
     """
-    low, high = _subset_sums(prices[::2]), _subset_sums(prices[1::2])
-    first = amount * _SIZES
-    low = np.sort(low[(low >= first - high.max()) & (low < first + _SIZES - high.min())])
-    if not len(low):
-        return 0, 0
-    high = np.sort(high[(high >= first - low[-1]) & (high < first + _SIZES - low[0])])
-    wanted = first - low[::-1]
-    start, stop = np.searchsorted(high, wanted + 1), np.searchsorted(high, wanted + _SIZES)
+    # A price that overshoots the amount by more than all prices of the other sign can make up is in no subset.
+    inflow, outflow = prices[prices > 0].sum(), prices[prices < 0].sum()
+    prices = prices[(prices + inflow >= amount) & (prices + outflow <= amount)]
+    left, right = np.sort(_subset_sums(prices[::2])), np.sort(_subset_sums(prices[1::2]))
+    # A right half completes a left half if it lies above `wanted` by the size of the whole subset.
+    wanted = amount * _SIZES - left[::-1]
+    start, stop = np.searchsorted(right, wanted + 1), np.searchsorted(right, wanted + _SIZES)
     found = stop > start
     if not found.any():
         return 0, 0
-    return int((stop - start).sum()), int((high[start[found]] - wanted[found]).min())
+    return int((stop - start).sum()), int((right[start[found]] - wanted[found]).min())
 
 
 def _subset_sums(prices: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.text import or_empty
 from chargetrace.keys import ORDER
@@ -133,7 +134,7 @@ def order_balances(lines: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def allocate_fees(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """Share each order's adjustment among its paid lines by price, by the largest-remainder method."""
-    paid = _with_order(lines).where(F.col("item_total") < 0).select(*ORDER, "line_id", "item_total")
+    paid = _with_order(lines).select(*ORDER, "line_id", once("item_total").alias("item_total")).where("item_total < 0")
     adjusted = order_totals(shipments).where(F.col("adjustment").isNotNull()).select(*ORDER, "adjustment")
     orders = adjusted.join(paid.groupBy(*ORDER).agg((-F.sum("item_total")).alias("paid")), ORDER)
     # The product of two amounts can exceed 64 bits.

@@ -81,7 +81,8 @@ def search_sets(rows: DataFrame, max_size: int, slack: Column | None = None) ->
             .withColumns(picked)
             .drop("_place", "_price")
         )
-    return rows.drop("_last_place", "_highest")
+    # Later filters on the members must not move into the innermost loop.
+    return rows.withColumn("members", once("members")).drop("_last_place", "_highest")
 
 
 def member_lines(field: str | None = None) -> Column:

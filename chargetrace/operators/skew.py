@@ -36,10 +36,10 @@ def skew_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream relies on
     the join's partitioning. An aggregate or another join on the same keys, before or after, would prevent that. Joining
-    on a hash of the keys as well, seeded by the right side's columns, gives this join a partitioning of its own.
+    on a hash of the keys as well, seeded by both sides' column names, gives this join a partitioning of its own.
     """
     mirrored = [f"_right_{key}" for key in keys]
-    seed = zlib.crc32(" ".join(right.columns).encode())
+    seed = zlib.crc32(" ".join(left.columns + right.columns).encode())
     left_keys, right_keys = ([*side, f"hash({seed}, {', '.join(side)})"] for side in (keys, mirrored))
     condition = F.expr(" AND ".join(f"{key} = {other}" for key, other in zip(left_keys, right_keys)))
     right = right.withColumnsRenamed(dict(zip(keys, mirrored)))

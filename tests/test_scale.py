@@ -32,13 +32,14 @@ def plan_text(result, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, capsys):
+def test_a_hot_key_is_split_between_aggregates_and_joins_on_that_key(spark, capsys):
     facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(STRING(id), 256) AS load")
     with settings(spark, SMALL_SKEW_LIMITS):
-        joined = skew_join(facts, facts.groupBy("key").count(), ["key"], "left")
-        regrouped = joined.groupBy("key").agg(F.max("count").alias("size"), F.max("load")).where("size > 1")
-        assert [row.size for row in regrouped.collect()] == [20_000]
-        assert "skew=true" in plan_text(regrouped, capsys)
+        counts = facts.groupBy("key").count()
+        joined = skew_join(facts, counts, ["key"], "left").withColumnRenamed("count", "size")
+        regrouped = skew_join(joined, counts, ["key"]).groupBy("key", "size").agg(F.max("load"))
+        assert max(row.size for row in regrouped.collect()) == 20_000
+        assert len(re.findall(r"skew=true\) \w+ \(", plan_text(regrouped, capsys))) == 2
 
 
 def test_blocks_give_what_one_window_gives(spark):
