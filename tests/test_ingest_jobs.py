@@ -167,6 +167,22 @@ def test_the_cascade_sends_unsettled_charges_to_review(awkward, run_job, output)
     assert_same_rows(output("review"), unsettled)
 
 
+def test_suggestions_from_downloads_show_their_members(awkward, run_job, output):
+    report = run_job("guess_from_newest_report")
+    records = {(row["file_id"], row["record_no"]): row for row in sql_rows(awkward, "read_item_reports")}
+    sets = sql_rows(awkward, "guess_from_newest_report")
+    explained = [row for row in sets if row["record_nos"]]
+    members = [records[row["file_id"], int(at)] | row for row in explained for at in row["record_nos"].split(",")]
+    shown = ["owner_id", "txn_id", "order_date", "title", "item_total"]
+    assert_same_rows(output("suggestions").select("line_ids", *shown), picked(members, "record_nos", *shown))
+    assert report["unexplained"]["rows"] == len(sets) - len(explained) > 0
+
+
+def test_the_largest_pairing_is_written(run_job, output):
+    report = run_job("maximum_matching")
+    assert report["pairs"]["rows"] == sum(row.max_pairs for row in output("amounts").collect()) > 0
+
+
 def test_a_table_of_the_wrong_kind_is_refused(spark, awkward):
     swapped = Inputs(paths={"item_report": str(awkward / "order_report.parquet")})
     with pytest.raises(InputError, match="item_total"):
