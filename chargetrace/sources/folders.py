@@ -12,6 +12,10 @@ class Folder:
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths below this one that match a pattern, in name order."""
         found = self._system.globStatus(self._child(pattern)) or []
