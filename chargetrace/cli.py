@@ -8,11 +8,13 @@ from datetime import date
 from typing import Any
 
 from chargetrace.errors import InputError
+from chargetrace.functions.names import STYLES
 from chargetrace.jobs import ingest, merges, models, reconcile, search, streams
 from chargetrace.jobs.run import Run
 from chargetrace.plans.catalog import QUERIES, public_functions
 from chargetrace.rules import Rules
 from chargetrace.session import build_session
+from chargetrace.sources.reports import ReportOptions
 from chargetrace.sources.tables import Inputs, Tables
 
 JOBS = public_functions(reconcile, search, ingest, merges, streams, models)
@@ -28,6 +30,8 @@ _INPUT_OPTIONS = {
     "ledger_edits": ("--edits", ""),
     "confirmed_matches": ("--confirmations", ""),
     "budget_categories": ("--categories", ""),
+    "gift_card_payments": ("--gift-cards", ", if there is one"),
+    "charge_reviews": ("--reviews", ", if there is one"),
 }
 
 
@@ -52,15 +56,21 @@ def _list_all() -> None:
 
 def _prepare_run(options: dict[str, Any]) -> Run:
     rules = Rules(**{rule.name: options[rule.name] for rule in fields(Rules)})
-    inputs = Inputs(options["data"], {table: options[table] for table in _INPUT_OPTIONS if options[table]})
+    paths = {table: options[table] for table in _INPUT_OPTIONS if options[table]}
+    inputs = Inputs(options["data"], paths, ReportOptions(options["header_style"], options["newest_only"]))
     switches = {name: options[name] for name in ("dry_run", "saved_model", "files_per_batch")}
     return Run(Tables(build_session(options["master"]), inputs), options["output"], rules, **switches)
 
 
 def _execute(command: str, name: str, run: Run) -> None:
+    skipped = run.tables.skipped_reports()
     if not run.output:
         run.query(name).show(_ROWS_SHOWN, truncate=60)
+        for table, files in skipped.items():
+            print(f"Older files of {table} that were skipped: {files.count()}")
         return
+    for table, files in skipped.items():
+        run.publish(f"older_files/{table}", files)
     rows = JOBS[name](run) if command == "job" else run.publish(name, run.query(name))
     if run.dry_run:
         run.report["first_rows"] = [row.asDict(recursive=True) for row in rows.take(_ROWS_SHOWN)]
@@ -91,6 +101,9 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     inputs.add_argument("--data", metavar="FOLDER", help="folder that holds <table>.parquet for every input not named")
     for table, (option, alternatives) in _INPUT_OPTIONS.items():
         inputs.add_argument(option, dest=table, metavar="PATH", help=f"the {table} table{alternatives}")
+    style = "how CSV headers become column names (default: %(default)s)"
+    inputs.add_argument("--header-style", choices=STYLES, default=ReportOptions.header_style, help=style)
+    inputs.add_argument("--newest-only", action="store_true", help="of a folder of reports, read each owner's newest")
     rules = parser.add_argument_group("rules")
     for rule in fields(Rules):
         rules.add_argument(

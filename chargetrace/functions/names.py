@@ -34,6 +34,16 @@ def styled_header(header: Column, style: str) -> Column:
     return F.lower(header)
 
 
+def number_repeats(names: Column) -> Column:
+    """A list of names in which the second of equal ones ends in ``_2``, the third in ``_3`` and so on."""
+
+    def numbered(name: Column, place: Column) -> Column:
+        repeat = place + 1 - F.size(F.array_remove(F.slice(names, 1, place), name))
+        return F.concat_ws("_", name, F.when(repeat > 1, repeat.cast("string")))
+
+    return F.transform(names, numbered)
+
+
 def styled_name(name: str, style: str) -> str:
     """One name from a DataFrame's schema, in one of ``STYLES``."""
     if style != "snake":

@@ -29,16 +29,19 @@ COMPARED_FIELDS = (
 
 
 def write_back_memos(folder: str, lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
-    """Merge the memo job's memos and flags, and note each transaction's ``outcome``."""
-    table = _stored_ledger(folder, ledger, outcome=F.lit("untouched"))
+    """Merge the memo job's memos and flags, and note each transaction's ``outcome``.
+
+    The table remembers the owner's ``own`` memo and flag, which come back if a later run has to hold the charge.
+    """
+    fields = ("memo", "flag_color")
+    table = _stored_ledger(folder, ledger, outcome=F.lit("untouched"), own=F.struct(*fields))
     stored = table.read()
-    written = F.struct("memo", "flag_color", "outcome")
-    decided = memo_outcomes(lines, shipments, stored.withColumn("before", written), rules)
-    unless_held = {
-        name: F.when(F.col("match_count") > 1, F.col(f"before.{name}")).otherwise(F.col(name))
-        for name in ("memo", "flag_color")
-    }
-    merged = decided.withColumns({**unless_held, "outcome": outcome()})
+    update = F.when(F.col("match_count") <= 1, F.struct(*fields)).alias("update")
+    decided = memo_outcomes(lines, shipments, stored, rules).select(*TRANSACTION, update, outcome().alias("decision"))
+    written = F.struct(*fields, "outcome")
+    values = {name: F.coalesce("update", "own")[name] for name in fields}
+    merged = stored.withColumn("before", written).join(decided, TRANSACTION, "left")
+    merged = merged.withColumns({**values, "outcome": F.coalesce("decision", F.lit("untouched"))})
     table.upsert(merged.where(written != F.col("before")).select(*stored.columns))
     return table.read()
 

@@ -1,14 +1,13 @@
 """A stored result of the memo job that is refreshed as rows arrive."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.incremental.cutoffs import cutoff_after, cutoff_label, loaded_before, stored_cutoff
-from chargetrace.keys import AMOUNT, DATED_CHARGE, ORDER, SHIPMENT, TRANSACTION
-from chargetrace.operators.matching import equal_to_any_charge
-from chargetrace.operators.reconcile import memo_candidates, memo_matches, memo_or_flag, pending_since
+from chargetrace.incremental.intake import changed_parts, digests
+from chargetrace.keys import OWNER, TRANSACTION
+from chargetrace.operators.reconcile import reconcile_memos
 from chargetrace.operators.skew import skew_join
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
@@ -16,60 +15,41 @@ from chargetrace.sources.store import StoredTable
 
 _MATCH = [*TRANSACTION, "shipment_id"]
 _VALUES = ["txn_date", "amount", "order_id", "memo", "flag_color", "match_count"]
+_BEFORE_ANY_LOAD = datetime(1970, 1, 1)
 
 
 def refresh_reconciliation(
     folder: str, lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules, cutoff: datetime | None = None
 ) -> DataFrame:
-    """Bring the table ``result`` up to a cut-off, by default past all rows, and return what changed.
+    """Bring the table ``result`` up to a cut-off, by default past all rows, and return what the last refresh changed.
 
-    Inputs are taken to grow only by new rows. These refresh the stored ``candidates`` of their orders, and only the
-    charges that are new or have the amount of such a candidate are matched again. The differences are logged in
-    ``changes`` before they are merged, both under the cut-off's label, so a restart neither loses nor repeats one.
+    ``intake`` holds a digest of each owner's rows, and only the owners whose digest has changed are matched again. The
+    differences are logged in ``changes``, then merged, and the digests stored last, all under one label that names the
+    inputs and the cut-off. So a restart neither loses nor repeats a change.
     """
-    spark = ledger.sparkSession
-    candidates = StoredTable(spark, f"{folder}/candidates", SHIPMENT)
-    result, changes = StoredTable(spark, f"{folder}/result", _MATCH), StoredTable(spark, f"{folder}/changes")
+    spark, books = ledger.sparkSession, [lines, shipments, ledger]
+    intake, changes = StoredTable(spark, f"{folder}/intake", OWNER), StoredTable(spark, f"{folder}/changes")
+    result = StoredTable(spark, f"{folder}/result", _MATCH)
     _merge_logged_changes(changes, result)
-    cutoff = cutoff or cutoff_after(lines, shipments, ledger)
-    label, previous = cutoff_label(cutoff), stored_cutoff(result)
-    lines, shipments, ledger = (table.where(loaded_before(cutoff)) for table in (lines, shipments, ledger))
-
-    def charges() -> DataFrame:
-        return pending_since(ledger, candidates.read(), rules.margin_days, rules.account_pattern).select(*DATED_CHARGE)
-
-    if previous is None:
-        candidates.replace(memo_candidates(lines, shipments), label)
-        result.replace(_reconcile(charges(), candidates.read(), lines), label)
+    if cutoff:
+        books = [table.where(F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")) for table in books]
+    owners = digests(OWNER, **dict(zip(("line_id", "shipment_id", "txn_id"), books)))
+    touched = materialize(changed_parts(owners, intake.read(), OWNER) if intake.exists() else owners)
+    fingerprint, latest = touched.agg(F.hex(F.bit_xor(F.xxhash64(*OWNER, "digest"))), F.max("last_loaded_at")).first()
+    cutoff = cutoff or (latest or _BEFORE_ANY_LOAD) + timedelta(microseconds=1)
+    label = f"run{len(intake.labels()) + 1}-{fingerprint}-before-{cutoff:%Y%m%dT%H%M%S%f}"
+
+    if not result.exists():
+        result.replace(reconcile_memos(*books, rules).select(*_MATCH, *_VALUES), label)
+        intake.upsert(touched, label)
         return _listed(_differences(result.read().limit(0), result.read()))
-    if cutoff > previous:
-        touched, stored = _touched_candidates(lines, shipments, previous), result.read()
-        candidates.upsert(touched, label)
-        stale = _stale_charges(charges(), touched, stored)
-        old = skew_join(stored, stale.select(*TRANSACTION), TRANSACTION, "left_semi")
-        changes.append(_differences(old, _reconcile(stale, candidates.read(), lines)), label)
+    if fingerprint:
+        old, *books = (skew_join(rows, touched.select(*OWNER), OWNER, "left_semi") for rows in (result.read(), *books))
+        changes.append(_differences(old, reconcile_memos(*books, rules)), label)
         _merge_logged_changes(changes, result)
-    return _listed(changes.read(label) if changes.has(label) else _differences(result.read(), result.read()).limit(0))
-
-
-def _reconcile(charges: DataFrame, candidates: DataFrame, lines: DataFrame) -> DataFrame:
-    sought = materialize(equal_to_any_charge(candidates, charges))
-    return memo_or_flag(memo_matches(charges, sought, lines)).select(*_MATCH, *_VALUES)
-
-
-def _touched_candidates(lines: DataFrame, shipments: DataFrame, previous: datetime) -> DataFrame:
-    """The candidates of the orders that got a line or a shipment since the previous cut-off."""
-    new_lines, new_shipments = (report.where(~loaded_before(previous)).select(*ORDER) for report in (lines, shipments))
-    orders = new_lines.union(new_shipments).distinct()
-    lines, shipments = (skew_join(report, orders, ORDER, "left_semi") for report in (lines, shipments))
-    return materialize(memo_candidates(lines, shipments))
-
-
-def _stale_charges(charges: DataFrame, touched: DataFrame, stored: DataFrame) -> DataFrame:
-    """The charges that the stored result lacks, and those with the amount of a touched candidate."""
-    marked = skew_join(charges, touched.select(*AMOUNT, F.lit(True).alias("touched")).distinct(), AMOUNT, "left")
-    marked = marked.join(stored.select(*TRANSACTION, F.lit(True).alias("stored")).distinct(), TRANSACTION, "left")
-    return materialize(marked.where("touched OR stored IS NULL").select(*DATED_CHARGE))
+        intake.upsert(touched, label)
+    logged = changes.labels()
+    return _listed(changes.read(logged[-1]) if logged else _differences(result.read(), result.read()).limit(0))
 
 
 def _merge_logged_changes(changes: StoredTable, result: StoredTable) -> None:

@@ -1,17 +1,31 @@
 """Monthly sketches of the item report that later loads extend."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chargetrace.incremental.cutoffs import cutoff_after, cutoff_label, loaded_before, stored_cutoff
+from chargetrace.incremental.intake import changed_parts, digests
 from chargetrace.operators.sketches import monthly_sketches
+from chargetrace.session import materialize
 from chargetrace.sources.store import StoredTable
 
+_LOAD = ["load_day"]
+
 
 def extend_monthly_sketches(folder: str, lines: DataFrame) -> DataFrame:
-    """Add sketches of the lines loaded since the last run to the table ``monthly_sketches``, and return all of it."""
-    table = StoredTable(lines.sparkSession, f"{folder}/monthly_sketches")
-    cutoff, previous = cutoff_after(lines), stored_cutoff(table)
-    if previous is None or cutoff > previous:
-        arrived = lines if previous is None else lines.where(~loaded_before(previous))
-        table.append(monthly_sketches(arrived.where(loaded_before(cutoff))), cutoff_label(cutoff))
+    """Bring the table ``monthly_sketches`` up to date with the whole item report, and return all of it.
+
+    It has a sketch for each month and day of loading. Only the days whose lines have changed are sketched again.
+    """
+    table = StoredTable(lines.sparkSession, f"{folder}/monthly_sketches", [*_LOAD, "month_start"])
+    lines = lines.withColumn("load_day", F.col("loaded_at").cast("date"))
+    days = digests(_LOAD, line_id=lines)
+    # There is one row per calendar day, whatever the number of lines.
+    days = F.broadcast(materialize(changed_parts(days, table.read(), _LOAD) if table.exists() else days))
+    sketches = monthly_sketches(lines.join(days, _LOAD), *_LOAD, "digest")
+    if table.exists():
+        sketches = materialize(sketches)
+        emptied = table.read().join(days, _LOAD, "left_semi").join(sketches, table.keys, "left_anti")
+        table.upsert(sketches, removed=emptied)
+    else:
+        table.replace(sketches)
     return table.read()

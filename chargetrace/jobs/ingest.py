@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargetrace.functions.names import DATE_WORDS, MONEY_WORDS
 from chargetrace.jobs.run import Run
 from chargetrace.keys import FILE
-from chargetrace.operators import orders, quality
+from chargetrace.operators import downloads, orders, quality
 from chargetrace.operators.normalize import text_columns
 from chargetrace.sources import reports, responses
 from chargetrace.sources.reports import ITEMS, ORDERS, ReportKind
@@ -24,6 +24,16 @@ def read_order_reports(run: Run) -> DataFrame:
     return run.publish("shipments", run.query("read_order_reports"))
 
 
+def load_all_report_columns(run: Run) -> DataFrame:
+    """Load all reports with all their columns into ``items`` and ``orders``, and list in ``files`` what each gave."""
+    files, style = run.tables.files, run.tables.inputs.reports.header_style
+    for kind in (ITEMS, ORDERS):
+        run.publish(kind.name, downloads.full_records(files, kind, style))
+    run.publish("skipped_files", reports.other_files(files, style))
+    run.publish("quarantine", reports.broken_records(reports.reports_of(files, ITEMS, ORDERS, style=style)))
+    return run.publish("files", downloads.loaded_columns(files, style))
+
+
 def read_ledger(run: Run) -> DataFrame:
     """Load the ledger service's good responses into ``transactions``, with their splits nested."""
     run.publish("quarantine", responses.failed_responses(run.tables.responses))

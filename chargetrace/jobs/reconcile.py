@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from chargetrace.jobs.run import Run
 from chargetrace.keys import OWNER
-from chargetrace.operators import downloads, filters, reconcile, updates
+from chargetrace.operators import catch_up, downloads, filters, reconcile, updates
 from chargetrace.operators.normalize import parse_dates
 from chargetrace.operators.skew import has_hot_group
 from chargetrace.session import materialize
 from chargetrace.sources import payloads, reports
 from chargetrace.sources.reports import ITEMS, ORDERS
+from chargetrace.sources.responses import failed_responses
 from chargetrace.sources.store import StoredTable
 
 
@@ -74,6 +75,29 @@ def reconcile_landed_files(run: Run) -> DataFrame:
     return _publish_memos(run, reconcile.memo_outcomes(lines, shipments, ledger, run.rules))
 
 
+def backfill_ledger_updates(run: Run) -> DataFrame:
+    """Run the memo job over all downloads and responses at once, and send each charge back with every fetched field.
+
+    What could not be used is listed in ``skipped_files``, ``quarantine`` and ``failed_responses``.
+    """
+    files, responses = run.tables.files, run.tables.responses
+    run.publish("skipped_files", reports.other_files(files))
+    run.publish("quarantine", reports.broken_records(reports.reports_of(files, ITEMS, ORDERS)))
+    run.publish("failed_responses", failed_responses(responses))
+    outcomes = materialize(catch_up.backfill_outcomes(files, responses, run.rules))
+    run.send(payloads.build_documents(outcomes.where("update_json IS NOT NULL"), run.rules.payload_size))
+    run.publish("held", updates.held_charges(outcomes), skip_empty=True)
+    return outcomes
+
+
+def rebase_memo_updates(run: Run) -> DataFrame:
+    """Send only those of the memo job's changes that overwrite no owner's edit, and list the rest in ``conflicts``."""
+    fields = materialize(run.query("rebase_memo_updates"))
+    run.send(payloads.build_documents(catch_up.field_patches(fields), run.rules.payload_size))
+    run.publish("conflicts", fields.where(F.col("resolution") == "conflict"))
+    return fields
+
+
 def reconcile_cascade(run: Run) -> DataFrame:
     """Try all matching methods on each pending charge, and write those without exactly one candidate to ``review``."""
     methods = run.publish("methods", run.query("reconcile_cascade"))
@@ -90,10 +114,7 @@ def _publish_memos(run: Run, outcomes: DataFrame) -> DataFrame:
 
 
 def _publish_updates(run: Run, changed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    documents = materialize(payloads.build_payloads(changed, run.rules.payload_size, has_hot_group(outcomes, OWNER)))
-    run.report["updated_transactions"] = documents.agg(F.sum("txn_count")).first()[0] or 0
-    run.publish("updates", documents.select("payload"), "text", skip_empty=True)
-    run.publish("batches", documents, skip_empty=True)
+    documents = run.send(payloads.build_payloads(changed, run.rules.payload_size, has_hot_group(outcomes, OWNER)))
     run.publish("held", updates.held_charges(outcomes), skip_empty=True)
     return documents
 

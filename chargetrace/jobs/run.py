@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from chargetrace.errors import InputError
 from chargetrace.plans.catalog import run_query
 from chargetrace.rules import DEFAULT_RULES, Rules
-from chargetrace.sources.store import StoredTable
+from chargetrace.session import materialize
+from chargetrace.sources.store import Outbox, StoredTable
 from chargetrace.sources.tables import Tables
 from chargetrace.streaming.feeds import DEFAULT_FILES_PER_BATCH
 
@@ -44,6 +45,18 @@ class Run:
         self.report[name] = {**written.get, "path": table.commits()[-1].path}
         return table.read()
 
+    def send(self, documents: DataFrame) -> DataFrame:
+        """Put the ledger service's documents into the outbox ``updates``, and with their owner into ``batches``."""
+        documents = materialize(documents)
+        count, transactions = documents.agg(F.count("*"), F.sum("txn_count")).first()
+        self.report |= {"updated_transactions": transactions or 0, "updates": {"rows": count, "path": None}}
+        outbox = Outbox(self.tables.spark, self.output, "updates", "text")
+        if not self.dry_run and (count or outbox.exists()):
+            outbox.replace(documents.select("payload"))
+            self.report["updates"]["path"] = outbox.path
+        self.publish("batches", documents, skip_empty=True)
+        return documents
+
     def state_folder(self) -> str:
         """The output folder, for a job that keeps state there and so cannot run dry."""
         if self.dry_run:

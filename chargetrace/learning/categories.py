@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargetrace.errors import InputError
 from chargetrace.functions.money import total
 from chargetrace.functions.text import or_empty
 from chargetrace.functions.transactions import SPLIT, UNCATEGORIZED
@@ -21,9 +22,8 @@ from chargetrace.operators.orders import order_totals
 from chargetrace.operators.skew import skew_join
 
 # A model holds one number per label and feature, and goes to every task. Hashing tokens to a fixed number of features
-# and refusing more labels than this bounds its size, however much it learns from.
+# and limiting the labels bounds its size, however much it learns from.
 FEATURES = 2**15
-MAX_LABELS = 1000
 # Most features are never seen, and heavier smoothing over them would drown the rare labels.
 SMOOTHING = 0.01
 
@@ -37,11 +37,11 @@ class TokenClassifier:
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        """Learn from rows with ``tokens`` and a non-null ``label``."""
+    def fit(cls, examples: DataFrame, max_categories: int) -> Self:
+        """Learn from rows with ``tokens`` and a non-null ``label``. Too many labels are refused before any fitting."""
         label_count = examples.select("label").distinct().count()
-        if label_count > MAX_LABELS:
-            raise ValueError(f"There are {label_count} categories to learn; a model holds at most {MAX_LABELS}")
+        if label_count > max_categories:
+            raise InputError(f"There are {label_count} categories to learn; raise max_categories from {max_categories}")
         if label_count == 0:
             return cls(PipelineModel([]))
         stages = [

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import month_start
 from chargetrace.functions.evaluation import once
+from chargetrace.functions.money import total
 from chargetrace.functions.text import letters_only, or_empty
-from chargetrace.keys import AMOUNT, DATED_CHARGE, OWNER
+from chargetrace.keys import AMOUNT, DATED_CHARGE, OWNER, TRANSACTION
 from chargetrace.learning.table_model import TableModel
 from chargetrace.operators.matching import order_candidates
 from chargetrace.operators.skew import OrderedGroups, skew_join
@@ -22,7 +23,7 @@ from chargetrace.session import materialize
 
 # An owner's own habits outweigh everyone's once it has this many shipments.
 PRIOR_WEIGHT = 5.0
-# An amount that was charged in this many months is a standing cost, such as a subscription.
+# An amount that was approved in this many months is a standing cost, such as a subscription.
 STANDING_MONTHS = 3
 # The surprise of an amount that is neither a standing cost nor the price of any order or shipment.
 NEW_AMOUNT_SURPRISE = 2.0
@@ -42,7 +43,7 @@ class BuyingHabits(TableModel):
 
     @classmethod
     def fit(cls, lines: DataFrame, shipments: DataFrame, outflows: DataFrame) -> Self:
-        """Learn sizes from the shop's reports, and weekdays and payees from the charges that owners have approved."""
+        """Learn sizes from the shop's reports and the rest from approved charges, so no suspect vouches for itself."""
         shipped = shipments.select(*OWNER, once("total_charged").alias("amount")).where(F.col("amount") < 0)
         sizes = shipped.groupBy(*OWNER).agg(
             F.count("*").alias("shipments"), F.sum(_size()).alias("size"), F.sum(_size() ** 2).alias("squared_size")
@@ -54,7 +55,7 @@ class BuyingHabits(TableModel):
         means = [F.zeroifnull(F.sum(name) / F.sum("shipments")).alias(name) for name in ("size", "squared_size")]
         payees = approved.groupBy(*OWNER, _payee_key()).agg(F.count("*").alias("payee_approvals"))
 
-        months = outflows.select(*AMOUNT, month_start("txn_date")).distinct().groupBy(*AMOUNT).count()
+        months = approved.select(*AMOUNT, month_start("txn_date")).distinct().groupBy(*AMOUNT).count()
         standing = months.where(F.col("count") >= STANDING_MONTHS).select(*AMOUNT)
         amounts = shipped.union(order_candidates(lines, shipments).select(*AMOUNT)).union(standing).distinct()
         return cls(owners.agg(*means), owners, payees, amounts)
@@ -81,6 +82,20 @@ class BuyingHabits(TableModel):
         return OrderedGroups.of(scored, OWNER, ["calm", "txn_id"]).number("review_rank").rows.drop("calm")
 
 
+def dispute_ranking(ranked: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row: how many ranked charges their owners last ``disputed`` and ``accepted``, and the ``auc``.
+
+    That is the chance that a disputed charge is more suspicious, to two decimals, than an accepted one.
+    """
+    verdicts = reviews.groupBy(*TRANSACTION).agg(F.max(F.struct("reviewed_at", "disputed"))["disputed"].alias("bad"))
+    levels = ranked.join(verdicts, TRANSACTION).groupBy(F.round("suspicion", 2).alias("level"))
+    levels = levels.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
+    beaten = F.sum("good").over(Window.orderBy("level")) - F.col("good") / 2
+    auc = F.try_divide(F.sum(F.col("bad") * F.col("beaten")), F.sum("bad").cast("double") * F.sum("good"))
+    figures = [total("bad").alias("disputed"), total("good").alias("accepted"), auc.alias("auc")]
+    return levels.withColumn("beaten", beaten).agg(*figures)
+
+
 def _surprises(mean_size: Column, size_variance: Column) -> dict[str, Column]:
     approvals = F.zeroifnull("approvals")
     on_weekday = F.zeroifnull(F.get("weekdays", F.weekday("txn_date")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chargetrace.keys import DATED_ORDER
 from chargetrace.learning import categories, timing
 from chargetrace.learning.categories import TokenClassifier
-from chargetrace.learning.habits import BuyingHabits
+from chargetrace.learning.habits import BuyingHabits, dispute_ranking
 from chargetrace.learning.table_model import TableModel
 from chargetrace.learning.timing import LagModel, MatchRanker
 from chargetrace.operators import filters
@@ -33,14 +33,14 @@ class Learned:
 
 def item_categories(tables: Tables, rules: Rules, model: TokenClassifier | None = None) -> Learned:
     """Predict the product group of every line that is later than those learned from, or that has none."""
-    return _classify(categories.item_examples(tables.lines, rules.learn_before), model)
+    return _classify(categories.item_examples(tables.lines, rules.learn_before), model, rules)
 
 
 def charge_categories(tables: Tables, rules: Rules, model: TokenClassifier | None = None) -> Learned:
     """Predict the budget category of the later card charges from the categories that owners gave earlier ones."""
     activity = filters.shop_activity(tables.ledger, rules.account_pattern)
     examples = categories.charge_examples(activity, tables.lines, tables.shipments, rules.learn_before)
-    return _classify(materialize(examples), model)
+    return _classify(materialize(examples), model, rules)
 
 
 def charge_lags(tables: Tables, rules: Rules, model: LagModel | None = None) -> Learned:
@@ -63,16 +63,17 @@ def match_choices(tables: Tables, rules: Rules, model: MatchRanker | None = None
 
 
 def suspicious_charges(tables: Tables, rules: Rules, model: BuyingHabits | None = None) -> Learned:
-    """Rank the pending purchases that no shipment in the date band matches. No labels exist to score the ranking."""
+    """Rank the pending purchases that no shipment in the date band matches. Owners' reviews only score that."""
     outflows = filters.shop_outflows(tables.ledger, rules.account_pattern)
     model = model or BuyingHabits.fit(tables.lines, tables.shipments, outflows)
     pending = filters.pending_charges(outflows, rules.account_pattern)
     unmatched = lacking_band_match(pending, shipment_candidates(tables.shipments), rules.band_days, rules.band_days)
-    return Learned(model, model.rank(unmatched))
+    ranked = model.rank(unmatched)
+    return Learned(model, ranked, dispute_ranking(ranked, tables.optional("charge_reviews")))
 
 
-def _classify(examples: DataFrame, model: TokenClassifier | None) -> Learned:
-    model = model or TokenClassifier.fit(examples.where("for_learning"))
+def _classify(examples: DataFrame, model: TokenClassifier | None, rules: Rules) -> Learned:
+    model = model or TokenClassifier.fit(examples.where("for_learning"), rules.max_categories)
     predicted = model.predict(examples.where("NOT for_learning").drop("for_learning"))
     return Learned(model, predicted.drop("label"), categories.accuracy(predicted))
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargetrace.functions.csv_text import cell_value
 from chargetrace.functions.dates import read_date, read_stamp
 from chargetrace.functions.evaluation import once
-from chargetrace.functions.money import read_currency, total
+from chargetrace.functions.money import read_currency, read_milliunits, total
 from chargetrace.functions.names import NAME_RULES, PERIOD, STYLES, column_kind, styled_header
 from chargetrace.keys import FILE, ORDER, OWNER
 from chargetrace.operators.normalize import type_report
@@ -70,13 +71,52 @@ def header_names(files: DataFrame) -> DataFrame:
     )
 
 
+def typed_cells(files: DataFrame, style: str) -> DataFrame:
+    """One row per cell of every unbroken record of every report, as written and typed by the name of its column."""
+    records = reports.unbroken_records(reports.reports_of(files, ITEMS, ORDERS, style=style).transform(_with_kinds))
+    cell = F.posexplode(F.arrays_zip("names", "kinds", "cells")).alias("place", "cell")
+    cells = records.select("*", cell).withColumn("raw_value", once(cell_value(F.col("cell.cells"))))
+    return cells.select(
+        "file_id",
+        "record_no",
+        (F.col("place") + 1).alias("column_no"),
+        "owner_id",
+        F.col("file_kind").alias("report_kind"),
+        F.col("cell.names").alias("column_name"),
+        F.col("cell.kinds").alias("column_kind"),
+        "raw_value",
+        F.when(F.col("cell.kinds") == "money", read_milliunits("raw_value")).alias("money_value"),
+        F.when(F.col("cell.kinds") == "date", read_date("raw_value")).alias("date_value"),
+    )
+
+
+def full_records(files: DataFrame, kind: ReportKind, style: str) -> DataFrame:
+    """The typed records of all reports of a kind, with every column that any has and null where one lacks it."""
+    renamed, names = reports.with_distinct_names(reports.reports_of(files, kind, style=style))
+    return type_report(reports.sound_records(renamed, names))
+
+
+def loaded_columns(files: DataFrame, style: str) -> DataFrame:
+    """For each report: its counts of unbroken records and of columns, and the columns typed as money and as dates."""
+
+    def names_of(kind: str) -> Column:
+        return F.filter("names", lambda _, place: F.get("kinds", place) == kind).alias(f"{kind}_columns")
+
+    records = reports.split_records(reports.reports_of(files, ITEMS, ORDERS, style=style))
+    row_count = F.count_if((F.col("record_no") > 0) & ~F.col("broken")).alias("row_count")
+    counted = _with_kinds(records.groupBy(*FILE, "file_name", "file_kind", "names").agg(row_count))
+    described = counted.select("*", F.size("names").alias("column_count"), names_of("money"), names_of("date"))
+    return described.drop("names", "kinds")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's kind, its counts of all, broken and unreadable records, and the first file that it is a copy of."""
     is_report = F.col("file_kind").isin(ITEMS.name, ORDERS.name)
     classified = reports.classify_files(files).withColumn("csv_text", F.when(is_report, F.col("csv_text")))
     checked = ["order_id", "order_date", "item_total", "total_charged"]
     money = F.when(F.col("file_kind") == ITEMS.name, F.col("item_total")).otherwise(F.col("total_charged"))
-    records = reports.with_cells(reports.split_records(classified), checked).withColumn("money", money)
+    kept = [*FILE, "file_kind", "record_no", "broken"]
+    records = reports.with_cells(reports.split_records(classified), checked, kept).withColumn("money", money)
     is_record = F.col("record_no") > 0
     unreadable = F.col("order_id").isNull() | read_date("order_date").isNull() | read_currency("money").isNull()
     counted = records.groupBy(*FILE, "file_kind").agg(
@@ -144,6 +184,10 @@ def order_revisions(files: DataFrame) -> DataFrame:
     ).where("lines_added + lines_removed > 0")
 
 
+def _with_kinds(classified: DataFrame) -> DataFrame:
+    return classified.withColumn("kinds", once(F.transform("names", column_kind)))
+
+
 def _copies(files: DataFrame) -> DataFrame:
     """Texts are compared by SHA-256 digest, so that no file's content is shuffled."""
     digests = files.where(F.col("csv_text").isNotNull()).select(*FILE, once(F.sha2("csv_text", 256)).alias("digest"))

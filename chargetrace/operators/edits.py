@@ -31,8 +31,11 @@ def rejected_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).drop("known")
 
 
-def patch_transactions(ledger: DataFrame, edits: DataFrame) -> DataFrame:
-    """The transactions that have ``valid_edits``, each field set by its latest one, with ``edit_count`` and time."""
+def patch_transactions(ledger: DataFrame, edits: DataFrame, how: str = "inner") -> DataFrame:
+    """The transactions that have ``valid_edits``, each field set by its latest one, with ``edit_count`` and time.
+
+    With ``how="left"`` the other transactions stay too, unchanged.
+    """
     edit = F.struct(*EDIT_ORDER, "new_value")
     latest = [F.max(F.when(F.col("field_name") == name, edit)).alias(f"_{name}") for name in EDITABLE_FIELDS]
     patches = edits.groupBy(*TRANSACTION).agg(
@@ -44,7 +47,7 @@ def patch_transactions(ledger: DataFrame, edits: DataFrame) -> DataFrame:
         )
         for name in EDITABLE_FIELDS
     }
-    return ledger.join(patches, TRANSACTION).withColumns(patched).drop(*(f"_{name}" for name in EDITABLE_FIELDS))
+    return ledger.join(patches, TRANSACTION, how).withColumns(patched).drop(*(f"_{name}" for name in EDITABLE_FIELDS))
 
 
 def field_history(ledger: DataFrame, edits: DataFrame) -> DataFrame:

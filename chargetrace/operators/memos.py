@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import currency_text, milliunit_text, total
 from chargetrace.functions.text import is_blank, quoted, short_title
-from chargetrace.keys import DATED_ORDER
+from chargetrace.keys import DATED_ORDER, ORDER
 from chargetrace.operators.normalize import convert_amounts
-from chargetrace.operators.skew import skew_join
+from chargetrace.operators.skew import OrderedGroups, has_hot_group, skew_join
 
 # Characters of a title that a memo and a digest show.
 MEMO_TITLE_WIDTH = 35
@@ -39,6 +39,15 @@ def summarize_items(lines: DataFrame, *extra: Column, width: int = MEMO_TITLE_WI
     return _list_lines(lines, width, F.col("item_total"), total("item_total").alias("item_total"), *extra)
 
 
+def number_items(lines: DataFrame) -> DataFrame:
+    """``summarize_items`` with a row for each line, numbered as ``item_no``, so that no order has to fit one task."""
+    dated = shorten_titles(_dated(lines)).withColumnRenamed("item_total", "amount")
+    totals = dated.groupBy(*DATED_ORDER).agg(F.count("*").alias("item_count"), total("amount").alias("item_total"))
+    listed = dated.select(*DATED_ORDER, "line_id", "short_title", "amount")
+    numbered = OrderedGroups.of(listed, DATED_ORDER, ["line_id"], has_hot_group(lines, ORDER)).number("item_no").rows
+    return skew_join(numbered, totals, DATED_ORDER)
+
+
 def concat_items(lines: DataFrame, separator: str = "; ") -> DataFrame:
     """Per dated order: ``item_count``, and ``amounts`` and ``titles`` as delimited text.
 
@@ -78,9 +87,9 @@ def memo_count(entries: DataFrame) -> DataFrame:
     return entries.withColumn("memo", F.when(F.col("entry_count") > 1, counted).otherwise(F.col("title")))
 
 
-def list_memos(lines: DataFrame) -> DataFrame:
+def list_memos(lines: DataFrame, units: str = "currency") -> DataFrame:
     """The summary and list memo of every dated order."""
-    return memo_list(summarize_items(lines))
+    return memo_list(summarize_items(lines), units)
 
 
 def bracketed_memos(dated_items: DataFrame) -> DataFrame:

@@ -74,4 +74,4 @@ def _convert(
 @cache
 def _read_column(read: Callable[[str], Column], name: str) -> Column:
     """Building a parser takes many calls into the JVM, and a stream would repeat them for every batch."""
-    return read(f"`{name}`")
+    return read(f"`{name.replace('`', '``')}`")

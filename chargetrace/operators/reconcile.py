@@ -7,6 +7,8 @@ The ``reconcile_*`` functions list every match. Where only the decision per char
 ``split_outcomes`` reach it without forming the pairs.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,21 +44,22 @@ def memo_or_flag(matches: DataFrame) -> DataFrame:
     return updates.flag_unmatched(updates.annotate_matches(matches, updates.NO_MATCH_MEMO))
 
 
-def memo_matches(charges: DataFrame, candidates: DataFrame, lines: DataFrame) -> DataFrame:
+def memo_matches(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Every match of a charge with its ``order_memo``, and every charge without a match."""
-    return matching.match_amount_left(charges, candidates, memos.with_order_memos(candidates, lines))
+    charges, candidates = memo_sides(lines, shipments, ledger, rules)
+    return matching.match_amount_left(charges, candidates, _with_list_memos(candidates, lines, rules))
 
 
 def reconcile_memos(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Give every pending charge the memo of each shipment of equal amount, or a red flag."""
-    return memo_or_flag(memo_matches(*memo_sides(lines, shipments, ledger, rules), lines))
+    return memo_or_flag(memo_matches(lines, shipments, ledger, rules))
 
 
 def sole_memo_matches(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Each charge of ``reconcile_memos`` once and unchanged, with its ``match_count`` and a sole match's memo."""
     charges, candidates = memo_sides(lines, shipments, ledger, rules)
     tallies = matching.tally_amounts(candidates, "order_id", "order_date")
-    return matching.look_up_matches(charges, memos.with_order_memos(tallies, lines))
+    return matching.look_up_matches(charges, _with_list_memos(tallies, lines, rules))
 
 
 def memo_outcomes(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
@@ -67,7 +70,7 @@ def memo_outcomes(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rul
 def reconcile_matched_only(lines: DataFrame, shipments: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
     """Memo the pending charges that have a shipment of equal amount, and leave flags as they are."""
     charges, candidates = memo_sides(lines, shipments, ledger, rules)
-    matches = matching.match_amount_inner(charges, candidates, memos.with_order_memos(candidates, lines))
+    matches = matching.match_amount_inner(charges, candidates, _with_list_memos(candidates, lines, rules))
     return updates.annotate_matches(matches)
 
 
@@ -113,3 +116,7 @@ def split_patches(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     unmatched = outcomes.where(F.col("match_count") == 0).select(*charge)
     settled = itemised.withColumnRenamed("memo", "order_memo").unionByName(unmatched, allowMissingColumns=True)
     return updates.project_updates(updates.flag_unmatched(updates.annotate_matches(settled)), "patch")
+
+
+def _with_list_memos(rows: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
+    return memos.with_order_memos(rows, lines, partial(memos.list_memos, units=rules.memo_units))

@@ -24,12 +24,12 @@ def charge_quantiles(outflows: DataFrame) -> DataFrame:
     return periods.agg(F.count("*").alias("charge_count"), *quantiles)
 
 
-def monthly_sketches(lines: DataFrame) -> DataFrame:
-    """Per month of the order date, the exact ``line_count`` and a HyperLogLog sketch of owners, orders and titles."""
+def monthly_sketches(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per order month and any ``keys``: the exact ``line_count`` and HyperLogLog sketches of owners, orders, titles."""
     hashes = {name: F.when(F.col(parts[-1]).isNotNull(), F.xxhash64(*parts)) for name, parts in _DISTINCT.items()}
     sketches = [F.hll_sketch_agg(hashed, SKETCH_BITS).alias(f"{name}_sketch") for name, hashed in hashes.items()]
     dated = lines.withColumn("month_start", once(month_start("order_date"))).where(F.col("month_start").isNotNull())
-    return dated.groupBy("month_start").agg(F.count("*").alias("line_count"), *sketches)
+    return dated.groupBy(*keys, "month_start").agg(F.count("*").alias("line_count"), *sketches)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.keys import CHARGE, DATED_CHARGE, OWNER
-from chargetrace.operators import cascade, filters, reconcile, updates, workload
+from chargetrace.operators import cascade, catch_up, filters, reconcile, updates, workload
 from chargetrace.operators.downloads import newest_ledger, newest_rows
 from chargetrace.operators.matching import count_matches
 from chargetrace.operators.normalize import parse_dates
@@ -16,6 +16,7 @@ from chargetrace.sources.reports import ITEMS, ORDERS
 from chargetrace.sources.tables import Source, Tables
 
 _MATCH = [*DATED_CHARGE, "shipment_id", "order_id", "memo", "flag_color"]
+_MILLIUNIT_MEMOS = Rules(memo_units="milliunits")
 
 
 def reconcile_memos(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,6 +58,18 @@ def reconcile_landed_files(spark: SparkSession, source: Source, rules: Rules = D
     return matches.select(*DATED_CHARGE, record_no, "order_id", "memo", "flag_color", "match_count")
 
 
+def backfill_ledger_updates(spark: SparkSession, source: Source, rules: Rules = _MILLIUNIT_MEMOS) -> DataFrame:
+    """Catch up on all landed downloads at once, and give each charge back with every field that was fetched."""
+    tables = Tables(spark, source)
+    return catch_up.backfill_outcomes(tables.files, tables.responses, rules)
+
+
+def rebase_memo_updates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Merge the memo job's updates, field by field, with what owners edited since, so that no hand work is lost."""
+    tables = Tables(spark, source)
+    return catch_up.rebase_on_edits(*tables.books, tables.read("ledger_edits"), rules)
+
+
 def reconcile_cascade(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Record for each pending charge the strictest method that explains it: date band, amount, order or item set."""
     return cascade.reconcile_cascade(*Tables(spark, source).books, rules)

@@ -32,6 +32,11 @@ def read_order_reports(spark: SparkSession, source: Source) -> DataFrame:
     return downloads.typed_records(Tables(spark, source).files, ORDERS, all_cells=True).select(*_RECORD, *_SHIPMENT)
 
 
+def load_all_report_columns(spark: SparkSession, source: Source) -> DataFrame:
+    """Load every cell of every downloaded report, however its header is spelt, with money and dates typed."""
+    return downloads.typed_cells(Tables(spark, source).files, "snake")
+
+
 def type_item_report(spark: SparkSession, source: Source) -> DataFrame:
     """Type the item report for people: totals as exact currency, date text as dates."""
     return parse_dates(money_to_decimal(Tables(spark, source).read("item_report"))).select(

@@ -17,9 +17,9 @@ _MATCH = [*TRANSACTION, "shipment_id"]
 
 
 def read_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each owner's newest item download cell by cell, as read and before any typing."""
-    newest = reports.newest_reports(Tables(spark, source).files, reports.ITEMS)
-    return reports.report_rows(newest, reports.ITEMS, all_cells=True)
+    """Show all item downloads as one report, each order from its newest file, as read and before any typing."""
+    downloads = reports.reports_of(Tables(spark, source).files, reports.ITEMS)
+    return reports.merged_rows(downloads, reports.ITEMS, reports.ITEMS.cells)
 
 
 def money_to_milliunits(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,15 +80,8 @@ def shorten_titles(spark: SparkSession, source: Source) -> DataFrame:
 
 def summarize_items(spark: SparkSession, source: Source) -> DataFrame:
     """Show the lists from which each order's memo is written, one row per place in them."""
-    summaries = memos.summarize_items(Tables(spark, source).lines)
-    places = summaries.select("*", F.posexplode("titles").alias("place", "short_title"))
-    return places.select(
-        *DATED_ORDER,
-        "item_count",
-        "item_total",
-        (F.col("place") + 1).alias("item_no"),
-        "short_title",
-        F.get("amounts", "place").alias("amount"),
+    return memos.number_items(Tables(spark, source).lines).select(
+        *DATED_ORDER, "item_count", "item_total", F.col("item_no").cast("int"), "short_title", "amount"
     )
 
 
@@ -204,4 +197,4 @@ def write_updates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
 
 
 def _memo_matches(tables: Tables, rules: Rules) -> DataFrame:
-    return reconcile.memo_matches(*reconcile.memo_sides(*tables.books, rules), tables.lines)
+    return reconcile.memo_matches(*tables.books, rules)

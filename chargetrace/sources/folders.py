@@ -30,6 +30,10 @@ class Folder:
                 return name
         return ""
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._system.exists(self._path_class(self.path))
+
     def is_file(self) -> bool:
         """Whether this path is a single file."""
         return self._system.isFile(self._path_class(self.path))
@@ -57,6 +61,13 @@ class Folder:
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something below this path a name there that is not taken yet."""
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._child(name), target):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set the modification time of a file that ``glob`` returned."""
         self._system.setTimes(self._path_class(path), epoch_millis, -1)

@@ -3,43 +3,49 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.keys import OWNER
+from chargetrace.keys import OWNER, TRANSACTION
 from chargetrace.operators.skew import OrderedGroups
 from chargetrace.session import materialize
 from chargetrace.sources.schemas import SERVICE_NAMES
-from chargetrace.sources.store import StoredTable
+from chargetrace.sources.store import Outbox
 
 
 def build_payloads(updates: DataFrame, batch_size: int = 1000, hot: bool | None = None) -> DataFrame:
-    """Cut each owner's updates, in ``txn_id`` order, into documents of the form ``{"transactions":[...]}``.
+    """``build_documents`` from updates whose columns are the fields to send, with each document's ``split_count``."""
+    spelt = F.to_json(F.struct(*_service_fields(updates)), {"ignoreNullFields": "false"}).alias("update_json")
+    serialised = updates.select(*TRANSACTION, spelt, F.size("subtransactions").alias("splits"))
+    return build_documents(serialised, batch_size, hot, F.sum("splits").alias("split_count"))
+
+
+def build_documents(updates: DataFrame, batch_size: int, hot: bool | None = None, *extra: Column) -> DataFrame:
+    """Cut each owner's ``update_json``, in ``txn_id`` order, into documents of the form ``{"transactions":[...]}``.
 
     ``hot`` saves a pass over the updates if it is known whether an owner may have too many for one task.
     """
     numbered = OrderedGroups.of(updates, OWNER, ["txn_id"], hot).number("_update_no").rows
     batch_no = F.expr(f"INT((_update_no - 1) DIV {batch_size} + 1)").alias("batch_no")
-    update = F.struct(*_service_fields(updates)).alias("update")
-    transactions = F.sort_array(F.collect_list(F.struct("_update_no", update)))["update"].alias("transactions")
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("_update_no", "update_json")))["update_json"], ",")
     return numbered.groupBy(*OWNER, batch_no).agg(
         F.count("*").alias("txn_count"),
-        F.sum(F.size("subtransactions")).alias("split_count"),
+        *extra,
         F.min("txn_id").alias("first_txn_id"),
         F.max("txn_id").alias("last_txn_id"),
-        F.to_json(F.struct(transactions), {"ignoreNullFields": "false"}).alias("payload"),
+        F.concat(F.lit('{"transactions":['), listed, F.lit("]}")).alias("payload"),
     )
 
 
-def write_updates(updates: DataFrame, path: str, dry_run: bool = False) -> DataFrame:
-    """Replace the updates in a folder, one JSON object per line, and return them. A dry run only returns them.
+def write_updates(updates: DataFrame, folder: str, dry_run: bool = False) -> DataFrame:
+    """Replace ``<folder>/updates`` by one JSON object per line, under the service's field names, and return the rows.
 
-    Without updates nothing is written, unless an earlier run's would otherwise stay current.
+    A dry run only returns them. Without updates nothing is written, unless an earlier run's would stay current.
     """
     if dry_run:
         return updates
-    table, updates = StoredTable(updates.sparkSession, path, file_format="json"), materialize(updates)
-    if not table.exists() and updates.isEmpty():
+    outbox, updates = Outbox(updates.sparkSession, folder, "updates", "json"), materialize(updates)
+    if not outbox.exists() and updates.isEmpty():
         return updates
-    table.replace(updates)
-    return table.read()
+    outbox.replace(updates.withColumnsRenamed(SERVICE_NAMES))
+    return outbox.read().toDF(*updates.columns)
 
 
 def _service_fields(updates: DataFrame) -> list[Column]:

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from chargetrace.errors import InputError
 from chargetrace.functions import csv_text
 from chargetrace.functions.evaluation import once
-from chargetrace.functions.names import NAME_RULES, styled_header
+from chargetrace.functions.names import NAME_RULES, STYLES, number_repeats, styled_header
 from chargetrace.functions.text import or_empty
-from chargetrace.keys import OWNER
-from chargetrace.operators.skew import newest_per_group
+from chargetrace.keys import FILE, ORDER, OWNER
+from chargetrace.operators.skew import OrderedGroups, newest_per_group, skew_join
+from chargetrace.session import materialize
 from chargetrace.sources.landing import read_report_files
 from chargetrace.sources.schemas import ITEM_CELLS, ORDER_CELLS
 
 # Of two files, the one that is greater in these columns is newer.
 FILE_RECENCY = ("modified_at", "file_id")
+# What the readers add to a record. A report's own column of such a name is told apart by its number.
+_RESERVED_NAMES = ("", "file_id", "line_id", "loaded_at", "modified_at", "owner_id", "record_no", "shipment_id")
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,21 @@ ORDERS = ReportKind(
 )
 
 
-def classify_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` cells, their normalised ``names`` and its ``file_kind``, from the header alone."""
+@dataclass(frozen=True)
+class ReportOptions:
+    """How CSV is read: the style of header names, and whether to skip older files or keep further columns."""
+
+    header_style: str = "space"
+    newest_only: bool = False
+    all_columns: bool = False
+
+    def __post_init__(self) -> None:
+        if self.header_style not in STYLES:
+            raise InputError(f"header_style must be one of {', '.join(STYLES)}, not {self.header_style!r}")
+
+
+def classify_files(files: DataFrame, style: str = "space") -> DataFrame:
+    """Add each file's ``header`` cells, their ``names`` in a header style and its ``file_kind``, from these alone."""
 
     def has_columns(kind: ReportKind) -> Column:
         return F.size(F.array_except(F.lit(list(kind.required)), "names")) == 0
@@ -53,19 +69,25 @@ def classify_files(files: DataFrame) -> DataFrame:
         .otherwise("unknown_header")
     )
     header = F.transform(csv_text.raw_cells(F.col("header_text")), lambda cell: or_empty(csv_text.cell_value(cell)))
-    names = F.transform("header", lambda cell: styled_header(cell, "space"))
-    return (
+    named = (
         files.withColumn("header_text", once(csv_text.first_record("csv_text")))
         .withColumn("header", header)
-        .withColumn("names", once(names))
-        .withColumn("file_kind", file_kind)
-        .drop("header_text")
+        .withColumn("names", once(F.transform("header", lambda cell: styled_header(cell, style))))
     )
+    if style == "snake":
+        named = named.withColumn("names", once(number_repeats(F.col("names"))))
+    return named.withColumn("file_kind", file_kind).drop("header_text")
 
 
-def reports_of(files: DataFrame, *kinds: ReportKind) -> DataFrame:
+def reports_of(files: DataFrame, *kinds: ReportKind, style: str = "space") -> DataFrame:
     """The classified files whose header has the columns of one of these kinds."""
-    return classify_files(files).where(F.col("file_kind").isin([kind.name for kind in kinds]))
+    return classify_files(files, style).where(F.col("file_kind").isin([kind.name for kind in kinds]))
+
+
+def other_files(files: DataFrame, style: str = "space") -> DataFrame:
+    """The files that are no report, with the ``file_kind`` that says why."""
+    others = classify_files(files, style).where(~F.col("file_kind").isin(ITEMS.name, ORDERS.name))
+    return others.select(*FILE, "file_name", "file_kind")
 
 
 def newest_reports(files: DataFrame, kind: ReportKind, name_rule: str = "any_csv") -> DataFrame:
@@ -85,17 +107,36 @@ def split_records(reports: DataFrame) -> DataFrame:
     return records.withColumn("cells", once(csv_text.raw_cells(F.col("record_text")))).withColumn("broken", broken)
 
 
-def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add split records' values in the first column of each name; null where the file has no such column."""
-    raw = F.transform(F.lit(list(names)), lambda name: F.get("cells", F.array_position("names", name).cast("int") - 1))
+def with_cells(records: DataFrame, names: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns of split records, and their values in the first column of each name, if the file has one."""
+    wanted = F.lit(list(names)).cast("array<string>")
+    raw = F.transform(wanted, lambda name: F.get("cells", F.array_position("names", name).cast("int") - 1))
     picked = records.withColumn("_values", once(F.transform(raw, csv_text.cell_value)))
-    return picked.withColumns({name: F.get("_values", place) for place, name in enumerate(names)}).drop("_values")
+    return picked.select(*kept, *(F.get("_values", place).alias(name) for place, name in enumerate(names)))
+
+
+def unbroken_records(reports: DataFrame) -> DataFrame:
+    """The split records after the header that are not broken."""
+    return split_records(reports).where((F.col("record_no") > 0) & ~F.col("broken"))
 
 
 def sound_records(reports: DataFrame, cells: Sequence[str]) -> DataFrame:
     """The unbroken records of reports, with the named cells as text."""
-    records = split_records(reports).where((F.col("record_no") > 0) & ~F.col("broken"))
-    return with_cells(records, cells).select("file_id", "record_no", "owner_id", "modified_at", *cells)
+    return with_cells(unbroken_records(reports), cells, ["file_id", "record_no", "owner_id", "modified_at"])
+
+
+def with_distinct_names(reports: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The reports with a name of its own for every column, and all those names, which a table of them all needs.
+
+    A name that is repeated, empty or reserved is followed by its column's number after a space, which no style keeps.
+    """
+
+    def distinct(name: Column, place: Column) -> Column:
+        taken = name.isin(*_RESERVED_NAMES) | (F.array_position("names", name) <= place)
+        return F.when(taken, F.concat(name, F.lit(" "), place + 1)).otherwise(name)
+
+    renamed = reports.withColumn("names", once(F.transform("names", distinct)))
+    return renamed, sorted(name for (name,) in renamed.select(F.explode("names")).distinct().collect())
 
 
 def broken_records(reports: DataFrame) -> DataFrame:
@@ -105,16 +146,43 @@ def broken_records(reports: DataFrame) -> DataFrame:
     return records.select("file_id", "record_no", "owner_id", "file_name", reason.alias("reason"), "record_text")
 
 
-def report_rows(reports: DataFrame, kind: ReportKind, all_cells: bool = False) -> DataFrame:
-    """One report per owner in the shape of the ``item_report`` or ``order_report`` table; ids are record numbers."""
-    cells = kind.cells if all_cells else kind.required
-    row_id = F.col("record_no").cast("bigint").alias(kind.row_id)
-    return sound_records(reports, cells).select(row_id, "owner_id", *cells, F.col("modified_at").alias("loaded_at"))
+def report_rows(reports: DataFrame, kind: ReportKind) -> DataFrame:
+    """The required cells of one report per owner, as in ``item_report`` or ``order_report``; ids are record numbers."""
+    row_id, loaded_at = F.col("record_no").cast("bigint").alias(kind.row_id), F.col("modified_at").alias("loaded_at")
+    return sound_records(reports, kind.required).select(row_id, "owner_id", *kind.required, loaded_at)
 
 
-def read_report(spark: SparkSession, path: str, kind: ReportKind) -> DataFrame:
-    """Read a CSV report, or each owner's newest one in a folder of downloads, as a raw report table."""
-    files = read_report_files(spark, path)
-    if reports_of(files, kind).isEmpty():
+def merged_rows(reports: DataFrame, kind: ReportKind, cells: Sequence[str]) -> DataFrame:
+    """Any number of reports as one report table. An order that several files hold comes from the newest of them.
+
+    Records without an order id all stay. A row's id is its record number plus 2^32 for each older file of its owner.
+    """
+    records = materialize(sound_records(reports, cells))
+    files = OrderedGroups.of(records.select(*OWNER, *FILE_RECENCY).distinct(), OWNER, FILE_RECENCY).number("_file_no")
+    newest = records.groupBy(*ORDER).agg(F.max(F.struct(*FILE_RECENCY))["file_id"].alias("_newest"))
+    current = skew_join(records, newest, ORDER, "left_anti", F.col("file_id") != F.col("_newest"))
+    numbered = skew_join(current, files.rows.drop("modified_at"), FILE)
+    row_id = (F.shiftleft(F.col("_file_no") - 1, 32) + F.col("record_no")).alias(kind.row_id)
+    rows = numbered.select(row_id, "*", F.col("modified_at").alias("loaded_at"))
+    return rows.drop(*FILE_RECENCY, "record_no", "_file_no")
+
+
+def read_report(
+    spark: SparkSession, path: str, kind: ReportKind, options: ReportOptions = ReportOptions()
+) -> DataFrame:
+    """Read a CSV report, or all those in a folder of downloads, as one raw report table."""
+    reports, cells = reports_of(read_report_files(spark, path), kind, style=options.header_style), list(kind.cells)
+    if reports.isEmpty():
         raise InputError(f"No .csv file at {path} has the columns {', '.join(kind.required)}")
-    return report_rows(newest_reports(files, kind), kind, all_cells=True)
+    if options.newest_only:
+        reports = newest_per_group(reports, OWNER, *FILE_RECENCY)
+    if options.all_columns:
+        reports, names = with_distinct_names(reports)
+        cells += [name for name in names if name not in kind.cells]
+    return merged_rows(reports, kind, cells)
+
+
+def older_reports(spark: SparkSession, path: str, kind: ReportKind, style: str) -> DataFrame:
+    """The files of a folder that reading only each owner's newest report skips."""
+    listed = reports_of(read_report_files(spark, path), kind, style=style).select(*OWNER, *FILE_RECENCY, "file_name")
+    return listed.join(newest_per_group(listed, OWNER, *FILE_RECENCY), FILE, "left_anti")

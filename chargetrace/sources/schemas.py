@@ -87,6 +87,14 @@ TABLES = {
         "confirmed_at": "timestamp_ntz",
     },
     "budget_categories": {"category_id": "string", "category_name": "string", "group_name": "string"},
+    "gift_card_payments": {
+        "payment_id": "bigint",
+        "owner_id": "bigint",
+        "order_id": "string",
+        "gift_amount": "string",
+        "loaded_at": "timestamp_ntz",
+    },
+    "charge_reviews": {"txn_id": "string", "owner_id": "bigint", "disputed": "boolean", "reviewed_at": "timestamp_ntz"},
 }
 
 

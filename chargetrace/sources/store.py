@@ -5,20 +5,23 @@ removed, so readers are never disturbed and a failed write needs no repair. A ta
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargetrace.errors import InputError
 from chargetrace.operators.skew import newest_per_group
 from chargetrace.sources.folders import Folder
 
 _MARKER = "_COMMITTED"
 _DIGITS = 8
 _COMMIT_FOLDER = "[0-9]" * _DIGITS + ".{replace,append,upsert}"
-# After every so many upserts, the table is rewritten whole if they have come to this share of its bytes. That keeps
+# After every so many changes, the table is rewritten whole if they have come to this share of its bytes. That keeps
 # reads short, and the total written within a constant factor of the changes.
 COMPACTION_INTERVAL = 20
 COMPACTION_SHARE = 0.25
@@ -93,10 +96,16 @@ class StoredTable:
             gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._commit(changes.withColumn("_commit", F.lit(live[-1].number + 1)), "upsert", label, rows.schema)
-        if len(live) % COMPACTION_INTERVAL == 0:
-            whole, *upserts = (Folder(self.spark, commit.path).size() for commit in self._live_commits())
-            if sum(upserts) >= COMPACTION_SHARE * whole:
-                self.replace(self.read())
+        self.compact_if_due()
+
+    def compact_if_due(self, *order: str) -> None:
+        """Rewrite many small writes as one, optionally in an ``order`` that lets filters skip most of it."""
+        live = self._live_commits()
+        if len(live) > 1 and (len(live) - 1) % COMPACTION_INTERVAL == 0:
+            whole, *changes = (Folder(self.spark, commit.path).size() for commit in live)
+            if sum(changes) >= COMPACTION_SHARE * whole:
+                rows = self.read()
+                self.replace(rows.orderBy(*order, F.hash(*rows.columns)) if order else rows)
 
     def read(self, label: str | None = None) -> DataFrame:
         """The current content, or just what the replace or append with a ``label`` wrote."""
@@ -130,13 +139,51 @@ class StoredTable:
             return
         number = 1 + max((Commit.at(path).number for path in self._folder.glob(f"{_COMMIT_FOLDER}*")), default=0)
         name = f"{number:0{_DIGITS}d}.{kind}.{label}".rstrip(".")
-        rows.write.save(f"{self._folder.path}/{name}", self.file_format, ignoreNullFields=False)
-        layout = {"keys": self.keys, "format": self.file_format, "schema": schema.jsonValue()}
-        self._folder.create_text(f"{name}/{_MARKER}", json.dumps(layout))
+        _write_marked(rows, self._folder, name, self.file_format, schema, self.keys)
+
+
+class Outbox:
+    """The folder ``<root>/<name>``, which holds the last run's files and nothing else, for any program to pick up.
+
+    New files are written beside it and take its place once complete. The earlier ones are kept in ``_superseded``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, file_format: str) -> None:
+        self._spark, self._root, self._name, self._file_format = spark, Folder(spark, root), name, file_format
+        self.path = f"{self._root.path}/{name}"
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return Folder(self._spark, f"{self.path}/{_MARKER}").exists()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content. A folder that no outbox wrote is left alone."""
+        if Folder(self._spark, self.path).exists() and not self.exists():
+            raise InputError(f"{self.path} holds other files; choose another output folder")
+        version = f"{self._name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _write_marked(rows, self._root, f"_drafts/{version}", self._file_format, rows.schema)
+        if self.exists():
+            self._root.rename(self._name, f"_superseded/{version}")
+        self._root.rename(f"_drafts/{version}", self._name)
+
+    def read(self) -> DataFrame:
+        """The current content."""
+        return read_output(self._spark, self.path)
+
+
+def _write_marked(
+    rows: DataFrame, parent: Folder, name: str, file_format: str, schema: StructType, keys: Sequence[str] = ()
+) -> None:
+    rows.write.save(f"{parent.path}/{name}", file_format, ignoreNullFields=False)
+    layout = {"keys": keys, "format": file_format, "schema": schema.jsonValue()}
+    parent.create_text(f"{name}/{_MARKER}", json.dumps(layout))
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of any table that a job wrote."""
+    """The current content of any table or outbox that a job wrote."""
+    if Folder(spark, f"{path}/{_MARKER}").exists():
+        layout = json.loads(Folder(spark, path).read_text(_MARKER))
+        return spark.read.load(str(path), layout["format"], StructType.fromJson(layout["schema"]))
     commits = StoredTable(spark, path).commits()
     if not commits:
         raise FileNotFoundError(f"No finished write in {path}")

@@ -3,21 +3,21 @@
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargetrace.errors import InputError
 from chargetrace.operators.normalize import type_report
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.landing import read_report_files, read_response_files
-from chargetrace.sources.reports import ITEMS, ORDERS, read_report
+from chargetrace.sources.reports import ITEMS, ORDERS, ReportOptions, older_reports, read_report
 from chargetrace.sources.responses import read_ledger
 from chargetrace.sources.schemas import TABLES, ddl
 
+_REPORT_KINDS = {"item_report": ITEMS, "order_report": ORDERS}
 _FILE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "item_report": partial(read_report, kind=ITEMS),
-    "order_report": partial(read_report, kind=ORDERS),
     "ledger_txns": read_ledger,
     "report_files": read_report_files,
     "ledger_responses": read_response_files,
@@ -33,6 +33,7 @@ class Inputs:
 
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    reports: ReportOptions = ReportOptions()
 
     def path(self, table: str) -> str:
         """Where one input lies."""
@@ -56,6 +57,8 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         """One input as it is stored, report cells still as text."""
         path = self.inputs.path(table)
+        if self._is_csv_report(table):
+            return read_report(self.spark, path, _REPORT_KINDS[table], self.inputs.reports)
         if table in self.inputs.paths:
             if table in _FILE_READERS and not self._holds_parquet(path):
                 return _FILE_READERS[table](self.spark, path)
@@ -64,6 +67,21 @@ class Tables:
                 raise InputError(f"{path} lacks these columns of {table}: {', '.join(missing)}")
         return self.spark.read.schema(ddl(TABLES[table])).parquet(path)
 
+    def optional(self, table: str) -> DataFrame:
+        """An input that a job can do without: it has no rows unless it is named or lies in the folder."""
+        if table in self.inputs.paths or self.inputs.folder and Folder(self.spark, self.inputs.path(table)).exists():
+            return self.read(table)
+        return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in TABLES[table].items()))
+
+    def skipped_reports(self) -> dict[str, DataFrame]:
+        """By table, the downloads that are not read because only each owner's newest report is asked for."""
+        options = self.inputs.reports
+        return {
+            table: older_reports(self.spark, self.inputs.path(table), kind, options.header_style)
+            for table, kind in _REPORT_KINDS.items()
+            if options.newest_only and self._is_csv_report(table)
+        }
+
     @cached_property
     def lines(self) -> DataFrame:
         """The item report with dates and money typed."""
@@ -94,6 +112,10 @@ class Tables:
         """The ledger service's answers, one per row."""
         return self.read("ledger_responses")
 
+    def _is_csv_report(self, table: str) -> bool:
+        named = table in _REPORT_KINDS and table in self.inputs.paths
+        return named and not self._holds_parquet(self.inputs.path(table))
+
     def _holds_parquet(self, path: str) -> bool:
         if path.rstrip("/").endswith((".parquet", ".csv", ".json")):
             return path.rstrip("/").endswith(".parquet")

@@ -1,21 +1,22 @@
 """Alerts for charges that have waited too long for their order.
 
-Time is the latest ``loaded_at`` seen on either stream. Besides ``alerts``, two tables carry over from batch to batch:
-``arrivals`` says when shipments of each amount and day first came, and ``waiting`` holds the charges that have no
-timely match so far.
+Time is the latest ``loaded_at`` seen on either stream, and ``clock`` is the one row that holds it. Two logs carry over
+from batch to batch: ``charges`` has the pending ones, and ``arrivals`` says when shipments of each amount and day came.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.functions.transactions import is_pending
 from chargetrace.keys import CHARGE, DATED_CHARGE, ORDER_DAY, TRANSACTION
-from chargetrace.operators.matching import band_join, shipment_candidates
-from chargetrace.operators.normalize import type_report
+from chargetrace.operators.matching import band_join
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
 from chargetrace.sources.store import StoredTable
 from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.streaming.logs import DayLog, days_near
+from chargetrace.streaming.matching import charges_and_shipments, one_side
 
 # Days that a charge may wait for its order before an alert is raised.
 ALERT_AFTER_DAYS = 7
@@ -24,51 +25,44 @@ ALERT_AFTER_DAYS = 7
 def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
     """Keep ``alerts`` for the pending charges that no shipment matched in time, and resolve them when one does.
 
+    A batch looks at the charges that are overdue for the first time, and at overdue ones that it brings a shipment for.
     Should the shipments' stream lag behind the other, an alert that turns out to have had a timely match is withdrawn.
     """
-    arrivals = StoredTable(feeds.spark, f"{folder}/arrivals")
-    waiting = StoredTable(feeds.spark, f"{folder}/waiting", TRANSACTION)
+    charges = DayLog(feeds.spark, f"{folder}/charges", "txn_date")
+    arrivals = DayLog(feeds.spark, f"{folder}/arrivals", "order_date")
+    clock = StoredTable(feeds.spark, f"{folder}/clock")
     alerts = StoredTable(feeds.spark, f"{folder}/alerts", TRANSACTION)
-    band = rules.band_days, rules.band_days
+    days, due_at = rules.band_days, F.col("due_at")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        arrivals.append(_arrival_times(batch).withColumn("batch_id", F.lit(batch_id)), label)
-        seen = arrivals.read()
-        due_at = F.col("loaded_at") + F.expr(f"INTERVAL {ALERT_AFTER_DAYS} DAYS")
-        charges = batch.where("charge IS NOT NULL").select("charge.*", due_at.alias("due_at"))
-        if waiting.exists():
-            known = waiting.read()
-            not_yet_due = known.where(~_is_overdue(seen.where(F.col("batch_id") < batch_id)))
-            charges = charges.union(not_yet_due).union(band_join(known, arrivals.read(label), *band, "left_semi"))
-        near = band_join(charges, seen, *band, "left").groupBy(*charges.columns)
-        checked = near.agg(F.min("first_loaded_at").alias("resolved_at"))
-        checked = materialize(checked.withColumn("overdue", _is_overdue(seen)))
-
-        # Alerts are written first: until `waiting` has moved on too, a restart derives the same changes.
-        timely = checked.where("resolved_at <= due_at")
-        unmatched = checked.where("resolved_at IS NULL OR resolved_at > due_at")
+        before, now = _advance(clock, batch, batch_id)
+        deadline = (F.col("loaded_at") + F.expr(f"INTERVAL {ALERT_AFTER_DAYS} DAYS")).alias("due_at")
+        new_charges = charges.add(one_side(batch, "charge").select(*DATED_CHARGE, deadline), batch_id)
+        shipped = one_side(batch, "shipment").groupBy(*ORDER_DAY).agg(F.min("loaded_at").alias("loaded_at"))
+        shipped = arrivals.add(shipped, batch_id).drop("batch_id")
+
+        in_reach = charges.on_days(days_near(shipped, "order_date", days))
+        late = new_charges.union(band_join(in_reach, shipped, days, days, "left_semi")).where(due_at < before)
+        overdue = charges.read().where((due_at >= before) & (due_at < now)).union(late).drop("batch_id")
+        overdue = materialize(overdue)
+        near = band_join(overdue, arrivals.on_days(days_near(overdue, "txn_date", days)), days, days, "left")
+        checked = near.groupBy(*CHARGE, "due_at").agg(F.min("loaded_at").alias("resolved_at"))
         state = F.when(F.col("resolved_at").isNull(), "open").otherwise("resolved").alias("alert_state")
-        alerts.upsert(unmatched.where("overdue").select(*CHARGE, "due_at", state, "resolved_at"), label, timely)
-        waiting.upsert(unmatched.select(*charges.columns), label, timely)
+        raised = checked.where("resolved_at IS NULL OR resolved_at > due_at")
+        timely = checked.where("resolved_at <= due_at")
+        alerts.upsert(raised.select(*CHARGE, "due_at", state, "resolved_at"), batch_label(batch_id), timely)
 
-    feeds.drain(folder, alerts=_both_streams(feeds, rules).writeStream.foreachBatch(take_in))
+    feeds.drain(folder, alerts=charges_and_shipments(feeds, rules).writeStream.foreachBatch(take_in))
     return alerts
 
 
-def _both_streams(feeds: Feeds, rules: Rules) -> DataFrame:
-    """Every row of either table moves time on, so all are kept, with a pending ``charge`` or a ``shipment`` if any."""
-    charge = F.when(is_pending(rules.account_pattern), F.struct(*DATED_CHARGE)).alias("charge")
-    shipments = shipment_candidates(type_report(feeds.read("order_report")), "loaded_at")
-    shipments = shipments.select("loaded_at", F.struct(*ORDER_DAY).alias("shipment"))
-    return feeds.read("ledger_txns").select("loaded_at", charge).unionByName(shipments, allowMissingColumns=True)
-
-
-def _arrival_times(batch: DataFrame) -> DataFrame:
-    """First and last arrival per owner, amount and order date. All transactions share one row of nulls."""
-    times = [F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")]
-    return batch.groupBy(*(f"shipment.{name}" for name in ORDER_DAY)).agg(*times)
+def _advance(clock: StoredTable, batch: DataFrame, batch_id: int) -> list[Column]:
+    """The time before and after a batch, as constants that filters can take to the files."""
 
+    def stored(batch_no: int) -> Column:
+        moment = clock.read(batch_label(batch_no)).first().now if batch_no >= 0 else datetime(1900, 1, 1)
+        return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
-def _is_overdue(arrivals: DataFrame) -> Column:
-    return F.col("due_at") < arrivals.agg(F.max("last_loaded_at")).scalar()
+    before = stored(batch_id - 1)
+    clock.replace(batch.agg(F.greatest(F.max("loaded_at"), before).alias("now")), batch_label(batch_id))
+    return [before, stored(batch_id)]

@@ -1,15 +1,14 @@
 """Inputs as streams, and the replay of a stored table as one."""
 
 import time
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from chargetrace.operators.skew import task_count
-from chargetrace.session import work_folder
+from chargetrace.session import settings, work_folder
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.schemas import TABLES, ddl
 from chargetrace.sources.store import StoredTable
@@ -51,7 +50,8 @@ class Feeds:
         """Run named streams side by side until all landed files are in. Their progress is kept in ``folder``."""
         queries = []
         try:
-            with self._partitioned():
+            # A stream copies the session's settings when it starts, so they are changed only for that moment.
+            with settings(self.spark, {_SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}):
                 for name, writer in writers.items():
                     writer = writer.option("checkpointLocation", f"{folder}/progress/{name}")
                     queries.append(writer.trigger(availableNow=True).start())
@@ -61,16 +61,6 @@ class Feeds:
             for query in queries:
                 query.stop()
 
-    @contextmanager
-    def _partitioned(self) -> Iterator[None]:
-        """A stream copies the session's settings when it starts, so they are changed only for that moment."""
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, str(self.partitions or usual))
-        try:
-            yield
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
 
 def replay(tables: Tables, *names: str, batches: int = 3) -> Feeds:
     """Land stored tables again, unchanged and in order of arrival, so that a stream job can be run over history."""
@@ -96,19 +86,6 @@ def batch_label(batch_id: int) -> str:
     return f"batch{batch_id}"
 
 
-def appending(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """A writer that appends each micro-batch of a stateful stream once."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_label(batch_id)):
-            # The rows were stored before a stop, but Spark moves its state on only if the batch is computed again.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, batch_label(batch_id))
-
-    return rows.writeStream.foreachBatch(append)
-
-
 def upserting(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
     """A writer that upserts the groups that each micro-batch changes. A repeated batch writes the same rows again."""
     return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
-from chargetrace.keys import CHARGE, DATED_CHARGE, DATED_ORDER, TRANSACTION
+from chargetrace.functions.transactions import is_pending
+from chargetrace.keys import CHARGE, DATED_CHARGE, DATED_ORDER, ORDER_DAY, TRANSACTION
 from chargetrace.operators import filters, matching
 from chargetrace.operators.memos import attach_summaries_left, list_memos
 from chargetrace.operators.normalize import type_report
@@ -13,7 +14,8 @@ from chargetrace.operators.updates import held_charges
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
 from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, appending, batch_label
+from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.streaming.logs import DayLog, days_near
 
 
 def emit_memo_updates(feeds: Feeds, folder: str, lines: DataFrame, shipments: DataFrame, rules: Rules) -> StoredTable:
@@ -21,7 +23,7 @@ def emit_memo_updates(feeds: Feeds, folder: str, lines: DataFrame, shipments: Da
     candidates = materialize(memo_candidates(lines, shipments))
     since = materialize(filters.since_dates(candidates, rules.margin_days))
     tallies = materialize(matching.tally_amounts(candidates, "order_id", "order_date"))
-    memos = materialize(list_memos(lines).select(*DATED_ORDER, F.col("memo").alias("order_memo")))
+    memos = materialize(list_memos(lines, rules.memo_units).selectExpr(*DATED_ORDER, "memo AS order_memo"))
     updates = StoredTable(feeds.spark, f"{folder}/updates", file_format="json")
     review = StoredTable(feeds.spark, f"{folder}/review")
 
@@ -37,18 +39,38 @@ def emit_memo_updates(feeds: Feeds, folder: str, lines: DataFrame, shipments: Da
 
 
 def emit_band_matches(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
-    """Append to ``matches`` each pair of a pending charge and a shipment as soon as both have arrived."""
-    charges = filters.pending_charges(feeds.read("ledger_txns"), rules.account_pattern)
+    """Append to ``matches`` each pair of a pending charge and a shipment as soon as both have arrived.
+
+    New charges meet all logged ``shipments`` of their days, and new shipments the ``charges`` of earlier batches.
+    """
+    charges = DayLog(feeds.spark, f"{folder}/charges", "txn_date")
+    shipments = DayLog(feeds.spark, f"{folder}/shipments", "order_date")
+    matches, days = StoredTable(feeds.spark, f"{folder}/matches"), rules.band_days
+
+    def pairs(booked: DataFrame, shipped: DataFrame) -> DataFrame:
+        joined = matching.band_join(booked.selectExpr(*DATED_CHARGE, "loaded_at AS booked_at"), shipped, days, days)
+        timing = [lag_days().alias("lag_days"), F.greatest("booked_at", "loaded_at").alias("matched_at")]
+        return joined.select(*TRANSACTION, "shipment_id", "order_id", "amount", *timing)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        booked = charges.add(one_side(batch, "charge"), batch_id)
+        shipped = shipments.add(one_side(batch, "shipment"), batch_id)
+        waiting = charges.on_days(days_near(shipped, "order_date", days)).where(F.col("batch_id") < batch_id)
+        found = pairs(booked, shipments.on_days(days_near(booked, "txn_date", days))).union(pairs(waiting, shipped))
+        matches.append(found, batch_label(batch_id))
+
+    feeds.drain(folder, matches=charges_and_shipments(feeds, rules).writeStream.foreachBatch(take_in))
+    return matches
+
+
+def charges_and_shipments(feeds: Feeds, rules: Rules) -> DataFrame:
+    """Both tables as one stream: every row's ``loaded_at``, with its pending ``charge`` or its ``shipment`` if any."""
+    charge = F.when(is_pending(rules.account_pattern), F.struct(*DATED_CHARGE)).alias("charge")
     shipments = matching.shipment_candidates(type_report(feeds.read("order_report")), "loaded_at")
-    charges = charges.select(*DATED_CHARGE, F.col("loaded_at").alias("charge_loaded_at"))
-    pairs = matching.band_join(charges, shipments, rules.band_days, rules.band_days).select(
-        *TRANSACTION,
-        "shipment_id",
-        "order_id",
-        "amount",
-        lag_days().alias("lag_days"),
-        F.greatest("charge_loaded_at", "loaded_at").alias("matched_at"),
-    )
-    table = StoredTable(feeds.spark, f"{folder}/matches")
-    feeds.drain(folder, matches=appending(pairs, table))
-    return table
+    shipments = shipments.select("loaded_at", F.struct(*ORDER_DAY, "shipment_id", "order_id").alias("shipment"))
+    return feeds.read("ledger_txns").select("loaded_at", charge).unionByName(shipments, allowMissingColumns=True)
+
+
+def one_side(batch: DataFrame, side: str) -> DataFrame:
+    """Each ``charge``, or each ``shipment``, of a batch of ``charges_and_shipments``."""
+    return batch.where(F.col(side).isNotNull()).select(f"{side}.*", "loaded_at")

@@ -7,11 +7,13 @@ from chargetrace.functions.money import total
 from chargetrace.incremental.history import merge_versions
 from chargetrace.keys import DATED_ORDER, ORDER
 from chargetrace.operators.downloads import order_versions, typed_records
-from chargetrace.operators.memos import memo_list, summarize_items
+from chargetrace.operators.memos import MEMO_TITLE_WIDTH, memo_list, summarize_items
 from chargetrace.operators.normalize import type_report
+from chargetrace.operators.skew import skew_join
 from chargetrace.sources.reports import ORDERS, broken_records, reports_of
 from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, batch_label, upserting
+from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.streaming.logs import DayLog, days_near
 
 
 def ingest_order_reports(feeds: Feeds, folder: str) -> StoredTable:
@@ -34,11 +36,19 @@ def ingest_order_reports(feeds: Feeds, folder: str) -> StoredTable:
 
 
 def track_order_memos(feeds: Feeds, folder: str) -> StoredTable:
-    """Keep ``order_memos`` current while the lines of an order arrive over time."""
-    load_count = F.size(F.collect_set("loaded_at")).cast("bigint").alias("load_count")
-    lines = type_report(feeds.read("item_report"))
-    memos = memo_list(summarize_items(lines, load_count, F.max("loaded_at").alias("last_loaded_at")))
-    memos = memos.select(*DATED_ORDER, "item_count", "item_total", "memo", "load_count", "last_loaded_at")
+    """Keep ``order_memos`` current: a batch's ``lines`` are logged, and the memos of just their orders written anew."""
+    log = DayLog(feeds.spark, f"{folder}/lines", "order_date")
     table = StoredTable(feeds.spark, f"{folder}/order_memos", DATED_ORDER)
-    feeds.drain(folder, order_memos=upserting(memos, table))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        orders = log.add(batch, batch_id).select(*DATED_ORDER).distinct()
+        lines = skew_join(log.on_days(days_near(orders, "order_date")), orders, DATED_ORDER, "left_semi")
+        load_count = F.size(F.collect_set("loaded_at")).cast("bigint").alias("load_count")
+        memos = memo_list(summarize_items(lines, load_count, F.max("loaded_at").alias("last_loaded_at")))
+        memos = memos.select(*DATED_ORDER, "item_count", "item_total", "memo", "load_count", "last_loaded_at")
+        table.upsert(memos, batch_label(batch_id))
+
+    arriving = type_report(feeds.read("item_report")).withColumn("title", F.substring("title", 1, MEMO_TITLE_WIDTH))
+    arriving = arriving.select(*DATED_ORDER, "line_id", "title", "item_total", "loaded_at")
+    feeds.drain(folder, order_memos=arriving.writeStream.foreachBatch(take_in))
     return table

@@ -13,31 +13,34 @@ from chargetrace.operators.skew import skew_join
 from chargetrace.session import materialize
 from chargetrace.sources.store import StoredTable
 from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.streaming.logs import DayLog, days_near
 
 # A longer pause between an owner's edits starts a new session.
 SESSION_GAP = "INTERVAL 300 SECONDS"
 
 _SESSION = [*OWNER, "started_at"]
 _SLOT = [*OWNER, "slot"]
+_DAY = [*OWNER, "day"]
 
 
 def track_review_sessions(feeds: Feeds, folder: str) -> StoredTable:
     """Keep ``sessions`` from the ``edit_log``. A late edit rewrites the session it joins and removes any it absorbs."""
-    log = StoredTable(feeds.spark, f"{folder}/edit_log")
+    log = DayLog(feeds.spark, f"{folder}/edit_log", "day")
     sessions = StoredTable(feeds.spark, f"{folder}/sessions", _SESSION)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        arrived = valid_edits(batch).select("*", _slot("edited_at"), F.lit(batch_id).alias("batch_id"))
-        in_reach = F.col("slot") >= (_first_affected_slot(arrived, sessions.read()) if sessions.exists() else 0)
+        arrived = valid_edits(batch).select("*", _slot("edited_at"), F.col("edited_at").cast("date").alias("day"))
+        days = days_near(batch, F.col("edited_at").cast("date"))
         if log.exists():
-            arrived = arrived.join(log.read().where(in_reach), "edit_id", "left_anti")
-        log.append(arrived, label)
-
-        edits = log.read().where(in_reach)
+            arrived = arrived.join(log.on_days(days), "edit_id", "left_anti")
+        edits, near = log.add(arrived, batch_id), None
+        if sessions.exists() and days:
+            near = materialize(_sessions_near(sessions.read(), edits.select(*_DAY).distinct(), min(days), max(days)))
+            affected = near.select(*OWNER, _days_spanned()).union(edits.select(*_DAY)).distinct()
+            edits = skew_join(log.on_days(days_near(affected, "day")), affected, _DAY, "left_semi")
         changed = materialize(_changed_slots(edits, batch_id))
-        absorbed = _absorbed_sessions(sessions.read(), changed) if sessions.exists() else None
-        sessions.upsert(_summarize(skew_join(edits, changed, _SLOT)), label, absorbed)
+        absorbed = None if near is None else _absorbed_sessions(near, changed)
+        sessions.upsert(_summarize(skew_join(edits, changed, _SLOT)), batch_label(batch_id), absorbed)
 
     feeds.drain(folder, sessions=feeds.read("ledger_edits").writeStream.foreachBatch(take_in))
     return sessions
@@ -47,11 +50,16 @@ def _slot(moment: str) -> Column:
     return F.expr(f"({moment} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {SESSION_GAP}").alias("slot")
 
 
-def _first_affected_slot(arrived: DataFrame, stored: DataFrame) -> int:
-    """The slot before which the new edits change nothing, so that older history is not even read."""
-    earliest = arrived.agg(F.min("slot").alias("slot"))
-    starts = stored.where(_slot("ended_at") >= earliest.scalar() - 1).select(_slot("started_at"))
-    return earliest.union(starts).agg(F.min("slot")).first()[0] or 0
+def _days_spanned(margin: str = "INTERVAL 0 SECONDS") -> Column:
+    return F.expr(f"explode(sequence(DATE(started_at - {margin}), DATE(ended_at + {margin})))").alias("day")
+
+
+def _sessions_near(stored: DataFrame, edited_days: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """The stored sessions that a new edit of their own owner may join. Only their days and its day are regrouped."""
+    start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (first_day - 1, last_day + 2))
+    spans = stored.where((F.col("ended_at") >= start) & (F.col("started_at") < end)).select(*_SESSION, "ended_at")
+    touched = skew_join(spans.select("*", _days_spanned(SESSION_GAP)), edited_days, _DAY, "left_semi")
+    return touched.drop("day").distinct()
 
 
 def _changed_slots(edits: DataFrame, batch_id: int) -> DataFrame:
