@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
+from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.keys import AMOUNT, CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER_DAY, SHIPMENT, TRANSACTION
 from chargetrace.operators import kernels
@@ -116,9 +117,28 @@ def _served(used: Column, day: Column) -> tuple[Column, Column]:
 
 
 def _assign_in_task(charges: DataFrame, shipments: DataFrame, band_days: int) -> DataFrame:
+    """Only a group in which two charges can want the same shipment goes to Python; elsewhere each takes its best."""
     queues = charges.groupBy(*AMOUNT).agg(F.sort_array(F.collect_list(F.struct("txn_date", "txn_id"))).alias("queue"))
     stock = F.sort_array(F.collect_list(F.struct("shipment_id", "order_id", "order_date")))
     groups = queues.join(shipments.groupBy(*AMOUNT).agg(stock.alias("stock")), AMOUNT, "left")
+    gaps = F.transform("queue", lambda charge, at: F.datediff(charge["txn_date"], F.get("queue", at - 1)["txn_date"]))
+    contested = F.coalesce((F.array_size("stock") > 0) & (F.array_min(gaps) <= 2 * band_days), F.lit(False))
+    groups = groups.withColumn("contested", once(contested))
+    alone, together = groups.where("NOT contested"), groups.where("contested")
+    return _take_closest(alone, band_days).union(_pair_in_turn(together, band_days))
+
+
+def _take_closest(groups: DataFrame, band_days: int) -> DataFrame:
+    def with_distance(shipment: Column) -> Column:
+        return F.struct(F.abs(F.datediff("txn_date", shipment["order_date"])).alias("days"), shipment.alias("shipment"))
+
+    links = F.filter(F.transform("stock", with_distance), lambda link: link["days"] <= band_days)
+    linked = groups.select(*AMOUNT, "stock", F.inline("queue")).withColumn("links", links)
+    link_count = F.zeroifnull(F.array_size("links")).cast("bigint").alias("link_count")
+    return linked.withColumn("best", F.array_min("links")).select(*DATED_CHARGE, link_count, "best.shipment.*")
+
+
+def _pair_in_turn(groups: DataFrame, band_days: int) -> DataFrame:
     paired = kernels.per_row(
         kernels.pair_closest_first,
         "struct<chosen: array<int>, links: array<bigint>>",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargetrace.errors import InputError
 from chargetrace.functions.text import id_list
 from chargetrace.keys import AMOUNT, CHARGE, DATED_CHARGE, FILE, LINE, OWNER, TRANSACTION
 from chargetrace.operators import filters, kernels
@@ -26,6 +27,8 @@ from chargetrace.sources.reports import ITEMS, newest_reports, report_rows
 MEMBER_FIELDS = ("line_id", "order_date", "title", "item_total")
 # Counting sets of any size lists 2^(n/2) sums for a pool of n lines.
 MAX_UNRESTRICTED_POOL = 44
+# Milliunits of amount that share those sums, and so the most amounts that one task looks up in them.
+_AMOUNT_RANGE = 1 << 17
 
 
 def recent_charges(ledger: DataFrame, rules: Rules) -> DataFrame:
@@ -165,16 +168,21 @@ def assign_disjoint(charges: DataFrame, recent: DataFrame, rules: Rules) -> Data
     )
 
 
-def count_all_sizes(charges: DataFrame, recent: DataFrame) -> DataFrame:
-    """Per charge, the number of sets of any size that sum to it and the ``fewest_lines`` among them."""
-    pooled = with_pools(charges.select(*CHARGE), gather_pools(recent), how="left")
-    prices = F.when(
-        F.size("prices") > MAX_UNRESTRICTED_POOL,
-        F.raise_error(f"Sets of any size can be counted in pools of up to {MAX_UNRESTRICTED_POOL} lines"),
-    ).otherwise(F.coalesce("prices", F.array()))
-    found = kernels.per_row(kernels.count_subsets, "struct<sets: bigint, fewest: int>", prices, "amount")
-    return pooled.withColumn("found", found).select(
-        *CHARGE, F.nullifzero("found.fewest").alias("fewest_lines"), F.col("found.sets").alias("combination_count")
+def count_all_sizes(charges: DataFrame, recent: DataFrame, pool_size: int) -> DataFrame:
+    """Per charge, the number of sets of any size that sum to it and the ``fewest_lines`` among them.
+
+    ``recent`` has at most ``pool_size`` lines per owner. A pool's sums are listed once for a range of distinct amounts.
+    """
+    if pool_size > MAX_UNRESTRICTED_POOL:
+        raise InputError(f"Sets of any size can be counted with a pool_size of up to {MAX_UNRESTRICTED_POOL}")
+    ranges = charges.groupBy(*OWNER, F.floor(F.col("amount") / _AMOUNT_RANGE).alias("range_no"))
+    pooled = skew_join(ranges.agg(F.collect_set("amount").alias("amounts")), gather_pools(recent), OWNER)
+    result = "struct<sets: array<bigint>, fewest: array<int>>"
+    found = kernels.per_row(kernels.count_subsets, result, "prices", "amounts").alias("found")
+    counted = spread(pooled, *OWNER, "range_no").select(*OWNER, F.col("amounts").alias("amount"), found)
+    counted = counted.select(*OWNER, F.inline(F.arrays_zip("amount", "found.sets", "found.fewest")))
+    return skew_join(charges, counted, AMOUNT, "left").select(
+        *CHARGE, F.nullifzero("fewest").alias("fewest_lines"), F.zeroifnull("sets").alias("combination_count")
     )
 
 

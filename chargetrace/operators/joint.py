@@ -1,136 +1,212 @@
 """Explain all of an owner's charges together, so that no two explanations claim the same item.
 
-A charge pays for a basket: a whole order, a few lines of one, or two whole orders. It may differ from the price of
-those items by the order's fees, by a gift card or by tax rounding. Every such option gets a plausibility score, and
-disjoint options are chosen for the highest sum of scores.
+An order's *entries* are its lines, its fees and the gift payments on record for it. Four kinds of explanation are tried
+in turn, the most plausible first, each for every charge and from every entry that the kinds before it have left:
+
+1. ``exact``: all of an order's entries, or any part of a short order.
+2. ``allowance``: all that is left of an order, give or take tax rounding or less a gift card that is not on record.
+3. ``two_orders``: all that is left of two orders.
+4. ``long_order``: a few entries of a long order, or all but a few. Among so many, some may well fit by chance.
+
+Within a kind, penalties for delay and for the number of parts to choose from rank the options, and rule none out. The
+best choice overall is NP-hard; this heuristic is the same at every size and on every partitioning.
 """
 
-import math
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
+from chargetrace.functions.money import total
 from chargetrace.functions.slots import Slots
-from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER, TRANSACTION
+from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER, OWNER, TRANSACTION
+from chargetrace.operators import kernels
 from chargetrace.operators.matching import band_join
-from chargetrace.operators.orders import line_totals, order_totals
-from chargetrace.operators.packing import SHELF, choose_baskets
-from chargetrace.operators.pools import gather_pools, member_lines, search_sets
+from chargetrace.operators.orders import order_totals
+from chargetrace.operators.packing import ENTRY, SHELF, share_shelves, take_offers
 from chargetrace.operators.price_sums import complementary_prices
-from chargetrace.operators.skew import skew_join
-from chargetrace.rules import MAX_POOL_SIZE, Rules
+from chargetrace.operators.skew import has_hot_group, skew_join, spread
+from chargetrace.rules import Rules
 from chargetrace.session import materialize
 
-# Gift card values, in milliunits.
-GIFT_CARDS = (5_000, 10_000, 25_000, 50_000)
-
-# A whole order that is charged exactly and promptly gets the full score. Each liberty costs its penalty, and an option
-# counts while its score stays positive: two large liberties at once would fit almost any amount.
-FULL_SCORE = 8.0
+# An order is short if it has no more entries than this.
+SHORT_ORDER = 8
 PROMPT_DAYS = 3
 DAY_LATE_PENALTY = 0.15
 DAY_EARLY_PENALTY = 0.5
-ALLOWANCE_PENALTY = 4.5
+ROUNDING_PENALTY = 4.5
+GIFT_CARD_PENALTY = 6.0
 SECOND_ORDER_PENALTY = 5.0
-# Charged per natural logarithm of the number of ways to pick that many of the order's lines, since among many subsets
-# one will fit by chance.
+# Charged per natural logarithm of the number of ways to pick that many of the order's entries.
 PART_PENALTY = 2.0
 
-# The days before and after an order beyond which no score is positive.
-_BAND = (int(FULL_SCORE / DAY_EARLY_PENALTY), int(FULL_SCORE / DAY_LATE_PENALTY) + PROMPT_DAYS)
-# A basket claims bits of its order: one for each line, one for the fees, or all of them.
-_FEES_BIT = 1 << MAX_POOL_SIZE
-_WHOLE_ORDER = 2 * _FEES_BIT - 1
-_ANY_SUM = 10**15
+_NO_ALLOWANCE = ("0L AS gift_card", "0L AS rounding")
+# From needs and free entries to offers and baskets.
+Search = Callable[[DataFrame, DataFrame, Rules], tuple[DataFrame, DataFrame]]
 
 
-def best_joint_explanation(outflows: DataFrame, lines: DataFrame, shipments: DataFrame, rules: Rules) -> DataFrame:
-    """One row per unapproved charge and line chosen for it, or one row of nulls if nothing plausible is left.
+def best_joint_explanation(
+    outflows: DataFrame, lines: DataFrame, shipments: DataFrame, gift_payments: DataFrame, rules: Rules
+) -> DataFrame:
+    """One row per unapproved charge and line chosen for it, or one row of nulls if nothing that is left fits.
 
-    A charge's amount is the sum of its lines plus its ``fees``, ``gift_card`` and ``rounding``. Approved charges take
-    part in the choice, so that what they paid for is not offered again.
+    A charge's amount is the sum of its lines plus its ``fees``, ``gift_card`` and ``rounding``. Its ``score`` falls
+    from 1 as penalties grow. Approved charges take part in the choice, so what they paid for is not offered again.
     """
-    baskets = materialize(_baskets(lines, shipments, rules.max_set_size))
-    chosen = choose_baskets(_options(outflows.select(*DATED_CHARGE), baskets, rules), baskets)
-    chosen = chosen.withColumn("fees", F.sum("fees").over(Window.partitionBy(*TRANSACTION)))
-    is_member = F.col("ids").isNull() | F.array_contains("ids", F.col("line_id"))
-    members = skew_join(chosen, lines.select(*ORDER, "line_id", "item_total"), ORDER, where=is_member)
-    shown = ["order_id", "line_id", "item_total", "fees", "gift_card", "rounding", "score"]
+    charges = outflows.select(*DATED_CHARGE, "approved")
+    entries = materialize(_entries(lines, shipments, gift_payments))
+    hot = has_hot_group(charges.select(*OWNER).union(entries.select(*OWNER)), OWNER)
+    searches = {"exact": _exact, "allowance": _with_allowance, "two_orders": _two_orders, "long_order": _long_orders}
+    chosen = []
+    for method, search in searches.items():
+        if chosen:
+            charges, entries = map(materialize, _left_over(charges, entries, chosen[-1]))
+        chosen.append(_exhaust(search, charges, entries, rules, hot).withColumn("method", F.lit(method)))
+
+    members, kind = reduce(DataFrame.unionByName, chosen), F.col("kind")
+    terms = members.groupBy(*TRANSACTION).agg(
+        total("price", kind == "fees").alias("fees"),
+        (total("price", kind == "gift") + F.max("gift_card")).alias("gift_card"),
+        F.max("rounding").alias("rounding"),
+        (1 / (1 + F.max("penalty"))).alias("score"),
+        F.max("method").alias("method"),
+    )
+    bought = members.where(kind == "line").selectExpr(*TRANSACTION, "order_id", "line_id", "price AS item_total")
     unapproved = outflows.where(~F.col("approved")).select(*CHARGE)
-    return unapproved.join(members.select(*TRANSACTION, *shown), TRANSACTION, "left")
-
-
-def _baskets(lines: DataFrame, shipments: DataFrame, max_part_size: int) -> DataFrame:
-    """Every whole order with its fees, and every plausible part of one with and without them."""
-    fees = order_totals(shipments).select(*ORDER, F.col("adjustment").alias("fees"))
-    orders = line_totals(lines, F.max("order_date").alias("order_date")).join(fees, ORDER, "left")
-    orders = materialize(orders.where(F.col("order_date").isNotNull()).fillna(0, ["fees"]))
-    wholes = orders.withColumns(
-        {"price": F.col("item_total") + F.col("fees"), "penalty": F.lit(0.0), "claim": F.lit(_WHOLE_ORDER)}
-    ).select(*SHELF, "order_id", "claim", "fees")
-
-    # In a longer order, even the penalty for a single line exceeds the full score.
-    divisible = orders.where(F.col("line_count").between(2, int(math.exp(FULL_SCORE / PART_PENALTY))))
-    keys = [*ORDER, "order_date", "fees"]
-    pools = gather_pools(skew_join(lines.drop("order_date"), divisible.select(*keys), ORDER), keys)
-    size, picked, with_fees = F.size("prices"), F.col("line_count"), F.col("with_fees")
-    log_ways = sum(F.when(picked > k, F.log((size - k) / (k + 1))).otherwise(0) for k in range(max_part_size))
+    return skew_join(skew_join(unapproved, bought, TRANSACTION, "left"), terms, TRANSACTION, "left")
+
+
+def _entries(lines: DataFrame, shipments: DataFrame, gift_payments: DataFrame) -> DataFrame:
+    """The entries of the orders that have a dated line. An unreadable price counts as nothing."""
+    fees = order_totals(shipments).where("adjustment != 0")
+    gifts = gift_payments.where("gift_amount != 0")
+    entries = (
+        lines.selectExpr(*ORDER, "'line' AS kind", "line_id", "zeroifnull(item_total) AS price", "order_date AS day")
+        .union(fees.selectExpr(*ORDER, "'fees'", "0L", "adjustment", "NULL"))
+        .union(gifts.selectExpr(*ORDER, "'gift'", "payment_id", "-gift_amount", "NULL"))
+    )
+    entries = materialize(entries.withColumn("entry", F.concat("kind", "line_id")))
+    orders = entries.groupBy(*ORDER).agg(F.max("day").alias("order_date"), F.count("*").alias("order_size"))
+    return skew_join(entries.drop("day"), orders.where("order_date IS NOT NULL"), ORDER)
+
+
+def _exhaust(search: Search, charges: DataFrame, entries: DataFrame, rules: Rules, hot: bool) -> DataFrame:
+    """What the charges take by one kind of explanation, once no open charge has another of that kind.
+
+    A further pass is needed only for the owners whose offers overlapped, and it settles at least one charge of each.
+    """
+    passes = []
+    while True:
+        needs = charges.groupBy(*CHARGE_DAY).agg(F.count("*").alias("wanted"))
+        offers, baskets = search(needs, entries, rules)
+        offers = materialize(offers)
+        if offers.isEmpty():
+            break
+        passes.append(materialize(take_offers(charges, offers, baskets, entries, hot)))
+        taken = passes[-1].select(*TRANSACTION).distinct().selectExpr(*OWNER, "-1 AS unused")
+        unused = taken.union(offers.selectExpr(*OWNER, "1")).groupBy(*OWNER).agg(F.sum("unused").alias("unused"))
+        contested = materialize(unused.where("unused > 0"))
+        if contested.isEmpty():
+            break
+        charges, entries = (skew_join(rows, contested, OWNER, "left_semi") for rows in (charges, entries))
+        charges, entries = map(materialize, _left_over(charges, entries, passes[-1]))
+    nothing = entries.selectExpr("'' AS txn_id", "0D AS penalty", *_NO_ALLOWANCE, "*").limit(0)
+    return reduce(DataFrame.unionByName, passes, nothing)
+
+
+def _left_over(charges: DataFrame, entries: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    settled = taken.select(*TRANSACTION).distinct()
+    return charges.join(settled, TRANSACTION, "left_anti"), entries.join(taken, ENTRY, "left_anti")
+
+
+def _exact(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    size, count = F.size("listed"), F.bit_count("subset")
     parts = (
-        search_sets(pools.withColumn("amount", F.lit(0).cast("bigint")), max_part_size, F.lit(_ANY_SUM))
-        .withColumn("penalty", PART_PENALTY * log_ways)
-        .where((picked < size) & (F.col("penalty") < FULL_SCORE))
-        .withColumn("with_fees", F.explode(F.sequence(F.lit(0), (F.col("fees") != 0).cast("int"))))
-        .withColumns({"fees": with_fees * F.col("fees"), "claim": with_fees * _FEES_BIT + F.col("members")})
-        .withColumns({"price": F.col("fees") - F.col("rest"), "ids": member_lines("line_id")})
+        entries.where(F.col("order_size").between(2, SHORT_ORDER))
+        .groupBy(*DATED_ORDER)
+        .agg(F.sort_array(F.collect_list(F.struct("entry", "price"))).alias("listed"))
+        .where(size > 1)
+        .withColumn("subset", F.explode(F.expr("sequence(1, shiftleft(1, size(listed)) - 2)")))
+        .withColumn("picked", F.filter("listed", lambda _, place: F.bit_get("subset", place) == 1))
+        .withColumn("price", F.aggregate("picked.price", F.lit(0).cast("bigint"), lambda so_far, x: so_far + x))
+        .withColumn("ways", F.factorial(size) / F.factorial(count) / F.factorial(size - count))
     )
-    return wholes.unionByName(parts.select(*wholes.columns, "ids"), allowMissingColumns=True)
-
-
-def _options(charges: DataFrame, baskets: DataFrame, rules: Rules) -> DataFrame:
-    """Every plausible option of every charge, as one row for each of the one or two shelves that it takes from."""
-    needs, shelves = charges.select(*CHARGE_DAY).distinct(), baskets.select(*SHELF).distinct()
-    exact = materialize(_scored(band_join(needs, shelves.withColumn("amount", F.col("price")), *_BAND), 0.0))
-
-    # Large liberties are tried only for what has no exact option that beats them.
-    good = exact.where(F.col("score") > FULL_SCORE - ALLOWANCE_PENALTY)
-    needs = needs.join(good, CHARGE_DAY, "left_anti")
-    allowed = _with_allowance(needs, shelves, rules.near_miss_milliunits)
-    doubles = _two_orders(needs, shelves.join(good.select(*SHELF), SHELF, "left_anti"), rules.band_days)
-
-    singles = exact.unionByName(allowed, allowMissingColumns=True)
-    singles = singles.withColumn("option", F.xxhash64(*SHELF, "gift_card"))
-    options = singles.unionByName(doubles, allowMissingColumns=True)
-    options = options.fillna({"gift_card": 0, "rounding": 0, "leg_no": 0, "legs": 1, "from_shelf": 1})
-    return skew_join(charges, options, CHARGE_DAY).drop("amount")
-
-
-def _with_allowance(needs: DataFrame, shelves: DataFrame, tolerance: int) -> DataFrame:
-    slots, due = Slots(tolerance, tolerance), F.col("amount") - F.col("gift_card")
-    offers = needs.withColumn("gift_card", F.explode(F.lit([0, *GIFT_CARDS]).cast("array<bigint>")))
-    offers = offers.withColumn("price_slot", slots.reached_by(due))
-    shelves = shelves.where(F.col("penalty") < FULL_SCORE - ALLOWANCE_PENALTY)
-    shelves = shelves.withColumn("price_slot", slots.of(F.col("price")))
-    near = band_join(offers, shelves, *_BAND, keys=[*OWNER, "price_slot"]).withColumn("rounding", due - F.col("price"))
-    one_allowance = F.expr("(gift_card = 0) != (rounding = 0)") & (F.abs("rounding") <= tolerance)
-    return _scored(near.where(one_allowance).drop("price_slot"), ALLOWANCE_PENALTY)
-
-
-def _two_orders(needs: DataFrame, shelves: DataFrame, band_days: int) -> DataFrame:
-    pairs = complementary_prices(needs, shelves.where("penalty = 0 AND price < 0").drop("penalty"), band_days)
-    legs = F.expr("array(struct(price, order_date), struct(other_price AS price, other_order_date AS order_date))")
-    return (
-        _scored(pairs.withColumn("penalty", F.lit(0.0)), SECOND_ORDER_PENALTY)
-        .select("*", F.xxhash64(legs).alias("option"), F.posexplode(legs).alias("leg_no", "leg"))
-        .withColumns({"legs": F.lit(2), "from_shelf": 3 - F.size(F.array_distinct(legs))})
-        .select(*CHARGE_DAY, "leg.*", "penalty", "score", "option", "leg_no", "legs", "from_shelf")
+    baskets = materialize(_whole_orders(entries).union(_shelved(parts, F.col("picked.entry"), F.col("ways"))))
+    links = _in_window(needs, _shelves(baskets).withColumnRenamed("price", "amount"), [*OWNER, "amount"], rules)
+    return share_shelves(links.selectExpr("*", *_NO_ALLOWANCE)), baskets
+
+
+def _with_allowance(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    baskets, tolerance = materialize(_whole_orders(entries)), rules.near_miss_milliunits
+    shelves, slots, amount, price = _shelves(baskets), Slots(tolerance, tolerance), F.col("amount"), F.col("price")
+    sides = needs.withColumn("price_slot", slots.reached_by(amount)), shelves.withColumn("price_slot", slots.of(price))
+    rounded = _in_window(*sides, [*OWNER, "price_slot"], rules, ROUNDING_PENALTY).withColumn("rounding", amount - price)
+    values = list(range(rules.gift_card_step, rules.max_gift_card + 1, rules.gift_card_step))
+    reduced = needs.withColumn("gift_card", F.explode(F.lit(values).cast("array<bigint>")))
+    reduced = reduced.withColumn("price", amount - F.col("gift_card"))
+    gifted = _in_window(reduced, shelves, [*OWNER, "price"], rules, GIFT_CARD_PENALTY)
+    links = rounded.where(F.abs("rounding").between(1, tolerance)).unionByName(gifted, allowMissingColumns=True)
+    return share_shelves(links.fillna(0, ["gift_card", "rounding"])), baskets
+
+
+def _two_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Each need is offered its closest pair of shelves; if a rival gets there first, the next pass finds another."""
+    baskets = materialize(_whole_orders(entries).where("price < 0"))
+    shelves = _shelves(baskets).select(*OWNER, "price", "order_date", "shelf", "stock")
+    pairs = complementary_prices(needs, shelves, rules.band_days).where("shelf != other_shelf OR stock > 1")
+    delays = _delay_penalty(lag_days()) + _delay_penalty(F.datediff("txn_date", "other_order_date"))
+    offer = F.struct((SECOND_ORDER_PENALTY + delays).alias("penalty"), F.array("shelf", "other_shelf").alias("shelves"))
+    best = pairs.groupBy(*needs.columns).agg(F.min(offer).alias("offer"))
+    return best.selectExpr(*CHARGE_DAY, *_NO_ALLOWANCE, "inline(array_repeat(offer, INT(wanted)))"), baskets
+
+
+def _long_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Each long order's distinct prices are searched for the amounts that its days still need; no subset is listed."""
+    entries = entries.where(F.col("order_size") > SHORT_ORDER)
+    orders = entries.groupBy(*DATED_ORDER).agg(F.count("*").alias("size"))
+    prices = entries.groupBy(*ORDER, "price").count()
+    prices = prices.groupBy(*ORDER).agg(F.collect_list(F.struct("price", "count")).alias("stock"))
+    near = _in_window(needs, orders.withColumn("ways", F.lit(1)), OWNER, rules)
+    queue = F.sort_array(F.collect_list(F.struct("penalty", "txn_date", "amount", "wanted"))).alias("queue")
+    searched = spread(near, *ORDER).groupBy(*ORDER, "size").agg(queue).join(prices, ORDER)
+    inputs = ["stock.price", "stock.count", "queue.amount", "queue.wanted", F.lit(rules.part_size)]
+    dealt = kernels.per_row(kernels.deal_parts, "struct<needs: array<int>, parts: array<array<bigint>>>", *inputs)
+    parts = searched.withColumn("dealt", dealt).selectExpr(
+        *ORDER, "size", "inline(zip_with(dealt.needs, dealt.parts, (at, part) -> struct(queue[at] AS need, part)))"
     )
+    choices = F.least(F.size("part"), F.col("size") - F.size("part")) * F.log("size")
+    offers = parts.select("*", "need.*", F.transform("part", _price_shelf).alias("shelves"))
+    offers = offers.withColumn("penalty", F.col("penalty") + PART_PENALTY * choices)
+    baskets = entries.select(*ORDER, _price_shelf(F.col("price")).alias("shelf"), F.array("entry").alias("entries"))
+    return offers.selectExpr(*CHARGE_DAY, "penalty", *_NO_ALLOWANCE, "shelves"), baskets
+
+
+def _whole_orders(entries: DataFrame) -> DataFrame:
+    figures = [F.sum("price").alias("price"), F.bool_or(F.col("kind") == "line").alias("has_lines")]
+    orders = entries.groupBy(*DATED_ORDER).agg(*figures).where("has_lines")
+    return _shelved(orders, F.lit(None).cast("array<string>"), F.lit(1.0))
+
+
+def _shelved(baskets: DataFrame, entries: Column, ways: Column) -> DataFrame:
+    """Baskets share a shelf if they agree in price, in day and in the number of ``ways`` to pick such a part."""
+    shelf = F.concat_ws(" ", "price", "order_date", ways).alias("shelf")
+    return baskets.select(*DATED_ORDER, "price", shelf, ways.alias("ways"), entries.alias("entries"))
+
+
+def _shelves(baskets: DataFrame) -> DataFrame:
+    return baskets.groupBy(*SHELF, "price", "order_date", "ways").agg(F.count("*").alias("stock"))
+
+
+def _price_shelf(price: Column) -> Column:
+    return F.concat_ws(" ", price, "order_id")
 
 
-def _scored(options: DataFrame, liberty_penalty: float) -> DataFrame:
-    score = FULL_SCORE - liberty_penalty - F.col("penalty") - _delay_penalty()
-    return options.withColumn("score", score).where(F.col("score") > 0)
+def _in_window(needs: DataFrame, shelves: DataFrame, keys: list[str], rules: Rules, penalty: float = 0.0) -> DataFrame:
+    links = band_join(needs, shelves, rules.early_days, rules.late_days, keys=keys)
+    return links.withColumn("penalty", penalty + PART_PENALTY * F.log("ways") + _delay_penalty(lag_days()))
 
 
-def _delay_penalty() -> Column:
-    return F.greatest(DAY_LATE_PENALTY * (lag_days() - PROMPT_DAYS), DAY_EARLY_PENALTY * -lag_days(), F.lit(0.0))
+def _delay_penalty(lag: Column) -> Column:
+    return F.greatest(DAY_LATE_PENALTY * (lag - PROMPT_DAYS), DAY_EARLY_PENALTY * -lag, F.lit(0.0))

@@ -1,12 +1,11 @@
 """Small algorithms that run inside tasks, each on one row of bounded arrays."""
 
+import math
 import sys
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from itertools import chain, groupby
-from operator import attrgetter, itemgetter, or_
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,9 +18,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A subset's sum and size share one number: sum * _SIZES + size.
 _SIZES = 64
-# Beyond these, a cluster of competing charges is too tangled for the exact packing.
-_MAX_EXACT_OPTIONS = 500
-_MAX_EXACT_STATES = 500
 
 
 def per_row(kernel: Callable, result_type: str, *columns: Column | str) -> Column:
@@ -34,22 +30,24 @@ def per_row(kernel: Callable, result_type: str, *columns: Column | str) -> Colum
     return F.pandas_udf(apply, result_type)(*columns)
 
 
-def count_subsets(prices: np.ndarray, amount: int) -> tuple[int, int]:
-    """How many non-empty subsets of ``prices`` sum to ``amount``, and the size of the smallest (0 if none).
+def count_subsets(prices: np.ndarray, amounts: np.ndarray) -> tuple[list[int], list[int]]:
+    """For each amount, how many non-empty subsets of ``prices`` sum to it, and the size of the smallest (0 if none).
 
-    Meets in the middle (Horowitz and Sahni, 1974): 30 prices need two lists of 2^15 sums instead of 2^30.
+    Meets in the middle (Horowitz and Sahni, 1974): 30 prices need two lists of 2^15 sums, once for all the amounts.
     """
-    # A price that overshoots the amount by more than all prices of the other sign can make up is in no subset.
+    # A price that overshoots the amounts by more than all prices of the other sign can make up is in no subset.
     inflow, outflow = prices[prices > 0].sum(), prices[prices < 0].sum()
-    prices = prices[(prices + inflow >= amount) & (prices + outflow <= amount)]
+    prices = prices[(prices + inflow >= amounts.min()) & (prices + outflow <= amounts.max())]
     left, right = np.sort(_subset_sums(prices[::2])), np.sort(_subset_sums(prices[1::2]))
-    # A right half completes a left half if it lies above `wanted` by the size of the whole subset.
-    wanted = amount * _SIZES - left[::-1]
-    start, stop = np.searchsorted(right, wanted + 1), np.searchsorted(right, wanted + _SIZES)
-    found = stop > start
-    if not found.any():
-        return 0, 0
-    return int((stop - start).sum()), int((right[start[found]] - wanted[found]).min())
+    counts, fewest = [], []
+    for goal in (amounts * _SIZES).tolist():
+        # A right half completes a left half if it lies above `wanted` by the size of the whole subset.
+        wanted = goal - left[slice(*left.searchsorted([goal - right[-1], goal - right[0] + _SIZES]))][::-1]
+        start, stop = right.searchsorted(wanted + 1), right.searchsorted(wanted + _SIZES)
+        found = stop > start
+        counts.append(int((stop - start).sum()))
+        fewest.append(int((right[start[found]] - wanted[found]).min()) if counts[-1] else 0)
+    return counts, fewest
 
 
 def _subset_sums(prices: np.ndarray) -> np.ndarray:
@@ -85,82 +83,71 @@ def pair_closest_first(charge_days: np.ndarray, order_days: np.ndarray, band_day
     return chosen, [links[day] for day in days]
 
 
-class _Option(NamedTuple):
-    charge: str
-    score: float
-    claims: dict[str, int]
-    rows: list[int]
+def share_stock(needs: Sequence, wanted: np.ndarray, shelves: Sequence, stock: np.ndarray) -> list[int]:
+    """The links to use, once for each unit, so that as many units as possible go from shelves to needs.
 
-
-def best_packing(
-    charges: Sequence[str], option_ids: np.ndarray, scores: np.ndarray, orders: Sequence[str], claims: np.ndarray
-) -> list[int]:
-    """The rows of the options to take: at most one per charge, none claiming the same bit of an order as another.
-
-    Consecutive rows with one charge and option id are one option. Each cluster of competing charges gets the highest
-    possible sum of scores. That problem is NP-hard, so a cluster that is too tangled is served best option first.
+    The arrays describe links, best first. They are filled in that order. A need that is then short takes over units of
+    others that can move to another shelf, along the shortest such chain.
+    """
+    short, left = dict(zip(needs, wanted.tolist())), dict(zip(shelves, stock.tolist()))
+    of_need, of_shelf, used = defaultdict(list), defaultdict(list), []
+    for link, (need, shelf) in enumerate(zip(needs, shelves)):
+        of_need[need].append(link)
+        of_shelf[shelf].append(link)
+        used.append(min(short[need], left[shelf]))
+        short[need], left[shelf] = short[need] - used[-1], left[shelf] - used[-1]
+
+    def chain_from(need: object) -> list[int]:
+        """Links that are in turn to be used more and less, ending at a shelf with stock left."""
+        chains, reached = deque([link] for link in of_need[need]), {need}
+        while chains and not left[shelves[chains[0][-1]]]:
+            chain = chains.popleft()
+            for back in of_shelf[shelves[chain[-1]]]:
+                if used[back] and needs[back] not in reached:
+                    reached.add(needs[back])
+                    chains += ([*chain, back, link] for link in of_need[needs[back]])
+        return chains[0] if chains else []
+
+    for need in short:
+        while short[need] and (chain := chain_from(need)):
+            units = min(short[need], left[shelves[chain[-1]]], *(used[link] for link in chain[1::2]))
+            short[need], left[shelves[chain[-1]]] = short[need] - units, left[shelves[chain[-1]]] - units
+            for step, link in enumerate(chain):
+                used[link] += -units if step % 2 else units
+    return np.arange(len(used)).repeat(used).tolist()
+
+
+def deal_parts(
+    prices: np.ndarray, counts: np.ndarray, amounts: np.ndarray, wanted: np.ndarray, size: int
+) -> tuple[list[int], list[list[int]]]:
+    """Give amounts, in turn and as often as wanted, up to ``size`` of the prices that are left, or all but so many.
+
+    Returns the index of the amount and the prices for each part. Parts that pick or leave out fewer are preferred.
     """
-    options = []
-    for (charge, _), grouped in groupby(range(len(charges)), lambda row: (charges[row], option_ids[row])):
-        rows = list(grouped)
-        claimed = {orders[row]: int(claims[row]) for row in rows}
-        if len(claimed) == len(rows):
-            options.append(_Option(charge, float(scores[rows[0]]), claimed, rows))
-    taken = (_exact_packing(cluster) or _greedy_packing(cluster) for cluster in _clusters(options))
-    return [row for packing in taken for option in packing for row in option.rows]
-
-
-def _clusters(options: list[_Option]) -> Iterable[list[_Option]]:
-    parent = {option.charge: option.charge for option in options}
-
-    def root(charge: str) -> str:
-        while parent[charge] != charge:
-            parent[charge] = parent[parent[charge]]
-            charge = parent[charge]
-        return charge
-
-    first_claimant: dict[str, str] = {}
-    for option in options:
-        for order in option.claims:
-            parent[root(option.charge)] = root(first_claimant.setdefault(order, option.charge))
-    clusters = defaultdict(list)
-    for option in options:
-        clusters[root(option.charge)].append(option)
-    return clusters.values()
-
-
-def _exact_packing(options: list[_Option]) -> Sequence[_Option]:
-    """Go charge by charge, merging partial choices that leave the same to later ones. Empty if too many remain."""
-    if len(options) > _MAX_EXACT_OPTIONS:
-        return ()
-    shifts = {order: 64 * at for at, order in enumerate(dict.fromkeys(chain(*(option.claims for option in options))))}
-    turns = [
-        [(option, sum(claim << shifts[order] for order, claim in option.claims.items())) for option in turn]
-        for _, turn in groupby(options, attrgetter("charge"))
-    ]
-    wanted_later = [0]
-    for turn in reversed(turns[1:]):
-        wanted_later.append(reduce(or_, (bits for _, bits in turn), wanted_later[-1]))
-
-    best: dict[int, tuple[float, tuple[_Option, ...]]] = {0: (0.0, ())}
-    for turn, wanted in zip(turns, reversed(wanted_later)):
-        before, best = best, {}
-        for used, (score, chosen) in before.items():
-            moves = [(used | bits, score + option.score, (*chosen, option)) for option, bits in turn if not used & bits]
-            for now_used, new_score, now_chosen in [(used, score, chosen), *moves]:
-                state = now_used & wanted
-                if state not in best or new_score > best[state][0]:
-                    best[state] = (new_score, now_chosen)
-            if len(best) > _MAX_EXACT_STATES:
-                return ()
-    return best[0][1]
-
-
-def _greedy_packing(options: list[_Option]) -> Iterable[_Option]:
-    chosen: dict[str, _Option] = {}
-    used: Counter[str] = Counter()
-    for option in sorted(options, key=attrgetter("score"), reverse=True):
-        if option.charge not in chosen and not any(used[order] & claim for order, claim in option.claims.items()):
-            chosen[option.charge] = option
-            used.update(option.claims)
-    return chosen.values()
+    left, served, parts = Counter(dict(zip(prices.tolist(), counts.tolist()))), [], []
+    ordered, whole, unit = sorted(left), int(prices @ counts), math.gcd(*left) or 1
+    for at, amount in enumerate(amounts.tolist()):
+        for _ in range(wanted[at] if amount % unit == 0 else 0):
+            goals = (amount, whole - amount)
+            tries = ((goal, _pick(ordered, left, goal, count)) for count in range(size + 1) for goal in goals)
+            goal, picked = next((found for found in tries if found[1] is not None), (amount, []))
+            part = Counter(picked) if goal == amount else left - Counter(picked)
+            if not part:
+                break
+            left -= part
+            ordered, whole = sorted(left), whole - amount
+            served.append(at)
+            parts.append(sorted(part.elements()))
+    return served, parts
+
+
+def _pick(ordered: list[int], left: Counter[int], goal: int, count: int, taken: tuple = ()) -> list[int] | None:
+    """``taken`` and ``count`` more prices, none lower than the one before, that add up to ``goal``."""
+    if not count or not ordered:
+        return None if goal or count else list(taken)
+    lowest = max([goal - (count - 1) * ordered[-1], *taken[-1:]])
+    for price in ordered[bisect_left(ordered, lowest) : bisect_right(ordered, goal // count)]:
+        if (count != 2 or goal - price in left) and left[price] > taken.count(price):
+            if (picked := _pick(ordered, left, goal - price, count - 1, (*taken, price))) is not None:
+                return picked
+    return None

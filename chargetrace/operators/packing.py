@@ -1,80 +1,69 @@
-"""Hand out baskets of items to charges, each item to at most one charge, for a high sum of scores.
+"""Hand out baskets of an order's entries to charges, each entry to at most one charge.
 
-Baskets of equal price, day and penalty form a *shelf*. Options name shelves, not baskets, so equal charges and equal
-orders are never paired up. The choice is exact among the baskets that a pass deals out, but a heuristic overall.
+Rows that are interchangeable are counted, never paired up:
 
-* A basket has its ``SHELF`` columns, an ``order_id``, and a ``claim``: the bits of that order that it uses up.
-* An option of a charge has an ``option`` id, a positive ``score``, and one row for each of its ``legs``. A leg has a
-  ``leg_no``, its ``SHELF`` columns, and ``from_shelf``: how many of the option's legs take from that shelf.
+* A *need* is an owner's charges of one amount and day; ``wanted`` is their number.
+* A *basket* has an ``order_id`` and the ids of some of its ``entries``, or null for all. Baskets that suit any charge
+  equally well stand on one ``shelf``, whose ``stock`` is their number.
+* An *offer* to a need names the ``shelves`` from each of which one of its charges could take a basket, and has a
+  ``penalty`` that is higher the less plausible that is.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargetrace.keys import ORDER, OWNER, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE_DAY, ORDER, OWNER, TRANSACTION
 from chargetrace.operators import kernels
-from chargetrace.operators.skew import OrderedGroups, group_limit, has_hot_group, skew_join, spread
+from chargetrace.operators.skew import OrderedGroups, skew_join
 from chargetrace.session import materialize
 
-SHELF = [*OWNER, "price", "order_date", "penalty"]
-# A charge brings this many of its best options to one pass. If it gets none, the next pass sees the others.
-_OPTIONS_PER_PASS = 12
-
+SHELF = [*OWNER, "shelf"]
+ENTRY = [*ORDER, "entry"]
+# What an offer says about the difference between a charge and its baskets.
+TERMS = ["penalty", "gift_card", "rounding"]
 
-def choose_baskets(options: DataFrame, baskets: DataFrame) -> DataFrame:
-    """The chosen legs with their baskets. Passes repeat until no charge that has none has an option left."""
-    options = materialize(options)
-    baskets = materialize(skew_join(baskets, options.select(*SHELF).distinct(), SHELF, "left_semi"))
-    hot_shelf = has_hot_group(baskets, SHELF)
-    passes = [options.join(baskets, SHELF).limit(0)]
-    while not (legs := materialize(_in_stock(options, baskets))).isEmpty():
-        stock = OrderedGroups.of(baskets, SHELF, ["order_id", "claim"], hot_shelf).number("place").rows
-        chosen = _one_pass(legs.where(F.col("standing") <= _OPTIONS_PER_PASS), stock)
-        passes.append(chosen.select(*passes[0].columns))
-        options = legs.select(*options.columns).join(chosen, TRANSACTION, "left_anti")
-        taken = chosen.groupBy(*ORDER).agg(F.bit_or("claim").alias("taken"))
-        baskets = materialize(skew_join(baskets, taken, ORDER, "left_anti", F.expr("(claim & taken) != 0")))
-    return reduce(DataFrame.unionByName, passes)
 
+def share_shelves(links: DataFrame) -> DataFrame:
+    """Offers for as many charges of each amount as the stock allows, from all links of needs to shelves.
 
-def _in_stock(options: DataFrame, baskets: DataFrame) -> DataFrame:
-    """The options whose shelves still have enough baskets, with their ``standing`` among those of their charge."""
-    stock = baskets.groupBy(*SHELF).agg(F.count("*").alias("stock"))
-    by_score = Window.partitionBy(*TRANSACTION).orderBy(F.desc("score"), "option")
-    stocked_legs = F.count("*").over(by_score.rangeBetween(Window.currentRow, Window.currentRow))
-    return (
-        skew_join(options, stock, SHELF, where=F.col("stock") >= F.col("from_shelf"))
-        .withColumn("stocked_legs", stocked_legs)
-        .where(F.col("stocked_legs") == F.col("legs"))
-        .withColumn("standing", F.dense_rank().over(by_score))
+    The needs of one amount are its days, so what a task holds does not grow with the number of charges or orders. An
+    amount with a single need that its best shelf can serve is uncontested, and is settled without Python.
+    """
+    link = F.struct("penalty", "txn_date", "shelf", "gift_card", "rounding", "wanted", "stock")
+    amounts = materialize(links.groupBy(*AMOUNT).agg(F.sort_array(F.collect_list(link)).alias("links")))
+    uncontested = F.expr("array_min(links.txn_date) = array_max(links.txn_date) AND links[0].wanted <= links[0].stock")
+    shared = kernels.per_row(
+        kernels.share_stock, "array<int>", *(f"links.{name}" for name in ("txn_date", "wanted", "shelf", "stock"))
     )
+    simple = amounts.where(uncontested).withColumn("used", F.expr("array_repeat(0, INT(links[0].wanted))"))
+    used = simple.union(amounts.where(~uncontested).withColumn("used", shared))
+    offers = used.select(*AMOUNT, F.inline(F.transform("used", lambda place: F.get("links", place))))
+    return offers.select(*CHARGE_DAY, *TERMS, F.array("shelf").alias("shelves"))
+
 
+def take_offers(charges: DataFrame, offers: DataFrame, baskets: DataFrame, entries: DataFrame, hot: bool) -> DataFrame:
+    """One row per charge that gets what it was offered and entry that it takes.
 
-def _one_pass(legs: DataFrame, stock: DataFrame) -> DataFrame:
-    """Deal each shelf's baskets out to the options that want one, best first and cyclically, and pick among those."""
-    hot = has_hot_group(legs, OWNER)
-    order = ["weakness", "txn_id", "option", "leg_no"]
-    queued = OrderedGroups.of(legs.withColumn("weakness", -F.col("score")), SHELF, order, hot).number("turn").rows
-    offered = skew_join(queued.withColumn("place", (F.col("turn") - 1) % F.col("stock") + 1), stock, [*SHELF, "place"])
-    if not hot:
-        return materialize(_best_per_team(offered, OWNER))
+    A need's charges, approved ones first, take its best offers, and the n-th to come to a shelf takes its n-th basket.
+    Where baskets overlap, the lowest penalty wins, so an owner's best offer is always taken. ``hot`` says whether an
+    owner may have too many rows for one task, and never changes the result.
+    """
 
-    # An owner with too many options for one task is cut into teams. Where several pick from the same order, the team
-    # with the best pick keeps it, and the other charges try again.
-    teams = legs.groupBy(*OWNER).agg(F.ceil(F.count("*") / group_limit(legs.sparkSession)).alias("teams"))
-    offered = skew_join(offered, teams, OWNER).withColumn("team", F.pmod(F.xxhash64("txn_id"), "teams"))
-    picks = materialize(_best_per_team(offered, [*OWNER, "team"]))
-    keepers = picks.groupBy(*ORDER).agg(F.max(F.struct("score", "txn_id", "team"))["team"].alias("keeper"))
-    lost = skew_join(picks, keepers, ORDER, "left_semi", F.col("team") != F.col("keeper"))
-    return materialize(picks.join(lost, TRANSACTION, "left_anti"))
+    def queued(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+        return OrderedGroups.of(rows, keys, order, hot).number("place").rows
 
+    waiting = queued(charges.withColumn("open", ~F.col("approved")), CHARGE_DAY, "open", "txn_id")
+    wishes = waiting.join(queued(offers, CHARGE_DAY, *TERMS, "shelves"), [*CHARGE_DAY, "place"])
+    legs = wishes.selectExpr(*TRANSACTION, *TERMS, "size(shelves) AS legs", "posexplode(shelves) AS (leg, shelf)")
+    stock = skew_join(baskets, offers.selectExpr(*OWNER, "explode(shelves) AS shelf").distinct(), SHELF, "left_semi")
+    stock = queued(stock.select(*SHELF, "order_id", "entries"), SHELF, "order_id", "entries")
+    picks = queued(legs, SHELF, "penalty", "txn_id", "leg").join(stock, [*SHELF, "place"])
 
-def _best_per_team(offered: DataFrame, team: list[str]) -> DataFrame:
-    first = ["txn_date", "txn_id", "option", "leg_no"]
-    leg = F.struct(*first, *offered.drop(*team, *first).columns)
-    teams = spread(offered, *team).groupBy(*team).agg(F.sort_array(F.collect_list(leg)).alias("offers"))
-    fields = [f"offers.{name}" for name in ("txn_id", "option", "score", "order_id", "claim")]
-    chosen = teams.withColumn("at", F.explode(kernels.per_row(kernels.best_packing, "array<int>", *fields)))
-    return chosen.select(*team, F.get("offers", "at").alias("leg")).select(*team, "leg.*")
+    charge = Window.partitionBy(*TRANSACTION)
+    picks = materialize(picks.withColumn("found", F.count("*").over(charge)).where("found = legs"))
+    some = skew_join(picks.withColumn("entry", F.explode("entries")), entries, ENTRY)
+    claims = some.unionByName(skew_join(picks.where("entries IS NULL"), entries, ORDER)).drop("entries")
+    rank = F.struct("penalty", "txn_id")
+    claims = claims.withColumn("won", rank == F.min(rank).over(Window.partitionBy(*ENTRY)))
+    lost = claims.where("NOT won").select(*TRANSACTION).distinct()
+    return skew_join(claims, lost, TRANSACTION, "left_anti").select("txn_id", *TERMS, *entries.columns)

@@ -16,6 +16,7 @@ from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER
 from chargetrace.operators import filters
 from chargetrace.operators.matching import band_join, lacking_band_match, near_any_charge, shipment_candidates
 from chargetrace.operators.skew import skew_join, spread
+from chargetrace.operators.sum_joins import sum_join
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
 
@@ -86,18 +87,16 @@ def combined_charges(shipments: DataFrame, ledger: DataFrame, rules: Rules) -> D
 def complementary_prices(needs: DataFrame, daily_prices: DataFrame, band_days: int) -> DataFrame:
     """For each owner, amount and ``txn_date``, the pairs of distinct ``daily_prices`` in its band that sum to it.
 
-    The cheaper one is ``price`` on ``order_date``, and the other ``other_price`` on ``other_order_date``.
+    The cheaper one keeps its columns, such as ``price`` and ``order_date``, and the other's begin with ``other_``.
     """
-    band, price, amount = (band_days, band_days), F.col("price"), F.col("amount")
-    tiles = band_join(needs, _tiles(daily_prices, [*OWNER, "order_date"]), *band, keys=OWNER)
-    cheaper = (
-        spread(tiles.where(2 * F.col("high") >= amount), *needs.columns, "order_date")
-        .select(*needs.columns, "order_date", F.inline("tile"))
-        .where(2 * price >= amount)
-        .withColumn("other_price", amount - price)
-    )
-    others = daily_prices.withColumnsRenamed({"price": "other_price", "order_date": "other_order_date"})
-    return band_join(cheaper, others, *band, keys=[*OWNER, "other_price"], days=("txn_date", "other_order_date"))
+    day, described = [*OWNER, "txn_date"], daily_prices.drop(*OWNER).columns
+    near = band_join(needs.select(*day).distinct(), daily_prices, band_days, band_days, keys=OWNER)
+    prices = near.groupBy(*day, "price").agg(F.collect_list(F.struct(*described)))
+    totals = needs.withColumn("total", F.col("amount"))
+    parts, rests = prices.toDF(*day, "part", "ones"), prices.toDF(*day, "rest", "others")
+    hits = sum_join(totals, parts, rests, day, greater_part=True)
+    others = F.inline("others").alias(*(f"other_{name}" for name in described))
+    return hits.select("*", F.inline("ones")).select(*needs.columns, *described, others)
 
 
 def _tiles(prices: DataFrame, keys: Sequence[str], *fields: str, undivided: Column | None = None) -> DataFrame:
@@ -142,55 +141,62 @@ def _triple_starts(prices: DataFrame, target: int) -> DataFrame:
 
 
 def _count_sets_per_total(lines: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per order and ``goods_total``: the ``combination_count`` of sets of up to three lines, and a sole set's ids."""
+    """Per order and ``goods_total``: the ``combination_count`` of sets of up to three lines, and a sole set's ids.
+
+    Every line finds the sets that hold it by the rest that it leaves. Hits are added up where they are found, and only
+    the totals that have a sole set are searched again for its members.
+    """
     ids = [F.min("line_id").alias("low_id"), F.max("line_id").alias("high_id"), F.bit_xor("line_id").alias("id_mix")]
-    prices = materialize(lines.groupBy(*ORDER, F.col("item_total").alias("price")).agg(F.count("*").alias("n"), *ids))
-    members = _sets_per_line(prices, targets).where("singles + pairs + triples > 0")
-    # Every member finds its set, so a pair is found twice and a triple three times.
-    sets = F.expr("sum(CAST(n AS DECIMAL(17)) * (6 * singles + 3 * pairs + 2 * triples)) DIV 6")
-    counts = (
-        skew_join(members, prices, [*ORDER, "price"])
-        .groupBy(*ORDER, "goods_total")
-        .agg(
-            sets.alias("combination_count"),
-            F.sum("n").alias("size"),
-            F.min("low_id").alias("low_id"),
-            F.max("high_id").alias("high_id"),
-            F.bit_xor("id_mix").alias("id_mix"),
-        )
+    prices = lines.groupBy(*ORDER, F.col("item_total").alias("price")).agg(F.count("*").alias("n"), *ids)
+    prices = materialize(_within_reach(prices, targets))
+    keys, times = [*ORDER, "times"], F.explode(F.lit([1, 2, 3]))
+    parts = prices.drop("lowest", "highest").withColumn("times", times).withColumn("part", F.expr("times * price"))
+    rests = materialize(_weighted_rests(prices))
+
+    def hits(totals: DataFrame) -> DataFrame:
+        return sum_join(totals.select(*ORDER, "total").withColumn("times", times), parts, rests, keys)
+
+    sets = F.expr("sum(CAST(n AS DECIMAL(17)) * weight) DIV 6").alias("combination_count")
+    counts = materialize(hits(targets.withColumnRenamed("goods_total", "total")).groupBy(*ORDER, "total").agg(sets))
+    members = hits(counts.where("combination_count = 1")).groupBy(*ORDER, "total", "n", "low_id", "high_id", "id_mix")
+    soles = (
+        members.agg(F.sum("weight").alias("weight"))
+        .where("weight > 0")
+        .groupBy(*ORDER, "total")
+        .agg(F.sum("n").alias("size"), F.min("low_id"), F.max("high_id"), F.bit_xor("id_mix"))
+        .toDF(*ORDER, "total", "size", "low_id", "high_id", "id_mix")
     )
     # A sole set has at most three ids: the lowest, the highest, and what those two leave of the XOR of all.
     sole = F.expr("array(low_id, IF(size = 3, id_mix ^ low_id ^ high_id, NULL), IF(size > 1, high_id, NULL))")
-    line_ids = F.when(F.col("combination_count") == 1, id_list(sole))
-    return counts.select(*ORDER, "goods_total", "combination_count", line_ids.alias("line_ids"))
+    listed = counts.join(soles.select(*ORDER, "total", id_list(sole).alias("line_ids")), [*ORDER, "total"], "left")
+    return listed.withColumnRenamed("total", "goods_total")
 
 
-def _sets_per_line(prices: DataFrame, targets: DataFrame) -> DataFrame:
-    """How many ``singles``, ``pairs`` and ``triples`` worth a ``goods_total`` hold one given line of each ``price``.
+def _within_reach(prices: DataFrame, targets: DataFrame) -> DataFrame:
+    """The prices that two more lines can bring to a total, with the ``lowest`` and ``highest`` rest that any leaves."""
+    extremes = [F.min("price").alias("low"), F.max("price").alias("high")]
+    sought = targets.groupBy(*ORDER).agg(F.min("goods_total").alias("least"), F.max("goods_total").alias("most"))
+    bounds = prices.groupBy(*ORDER).agg(*extremes).join(sought, ORDER)
+    in_reach = F.expr("price + 2 * greatest(high, 0) >= least AND price + 2 * least(low, 0) <= most")
+    bounded = skew_join(prices, bounds, ORDER, where=in_reach)
+    return bounded.selectExpr(*prices.columns, "least - high AS lowest", "most - low AS highest")
 
-    An order's sums of up to two lines are tabulated once for all its totals. Each price looks up the ``rest`` that it
-    leaves, and takes off the ways that would use the given line a second time.
+
+def _weighted_rests(prices: DataFrame) -> DataFrame:
+    """What a line finds at the ``rest`` that it leaves of a total if taken so many ``times``, in sixths of sets.
+
+    A set is found by each of its lines, so alone a line finds 6 sixths, with another line 3 and with a pair 2. Those
+    lines and pairs may include the line itself, which the weights for taking it two and three times set right by
+    inclusion and exclusion.
     """
-    tiles = materialize(_tiles(prices, ORDER, "n"))
-    no_line = targets.selectExpr(*ORDER, "0L AS rest", "0L AS ones", "0L AS twos")
-    one_line = prices.selectExpr(*ORDER, "price AS rest", "n AS ones", "0L AS twos")
-    two_lines = _price_pairs(tiles, ORDER).selectExpr(*ORDER, "a.price + b.price AS rest", "0L AS ones", "ways AS twos")
-    rests = no_line.union(one_line).union(two_lines).groupBy(*ORDER, "rest")
-    rests = rests.agg(F.sum("ones").alias("ones"), F.sum("twos").alias("twos"))
-
-    probes = spread(skew_join(targets, tiles, ORDER), *ORDER, "goods_total", "low")
-    probes = probes.select(*ORDER, "goods_total", F.explode("tile.price").alias("price"))
-    completed = skew_join(probes.withColumn("rest", F.expr("goods_total - price")), rests, [*ORDER, "rest"])
-    completed = completed.withColumn("partner", F.expr("rest - price"))
-    partners = prices.selectExpr(*ORDER, "price AS partner", "n AS partners")
-    return skew_join(completed, partners, [*ORDER, "partner"], "left").selectExpr(
-        *ORDER,
-        "goods_total",
-        "price",
-        "INT(rest = 0) AS singles",
-        "ones - INT(rest = price) AS pairs",
-        "twos - (zeroifnull(partners) - INT(partner = price)) AS triples",
-    )
+    worthwhile = F.expr("low + other_low <= highest AND high + other_high >= lowest")
+    pairs = _price_pairs(_tiles(prices, [*ORDER, "lowest", "highest"], "n"), ORDER, worthwhile)
+    pairs = pairs.where("a.price + b.price BETWEEN lowest AND highest")
+    two_lines = pairs.selectExpr(*ORDER, "1 AS times", "a.price + b.price AS rest", "2 * ways AS weight")
+    one_line = prices.selectExpr(*ORDER, "stack(2, 1, price, 3 * n, 2, price, -2 * n)")
+    no_line = prices.select(*ORDER).distinct().selectExpr(*ORDER, "stack(3, 1, 0L, 6L, 2, 0L, -3L, 3, 0L, 2L)")
+    rests = two_lines.union(one_line).union(no_line)
+    return rests.groupBy(*ORDER, "times", "rest").agg(F.sum("weight").alias("weight"))
 
 
 def _shipment_pairs(needs: DataFrame, parts: DataFrame, band_days: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargetrace.keys import CHARGE
 from chargetrace.operators import combinations, filters, joint, pools, price_sums
+from chargetrace.operators.normalize import type_report
 from chargetrace.plans.sides import charges_and_pool
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.sources.tables import Source, Tables
@@ -79,7 +80,7 @@ def disjoint_combinations(spark: SparkSession, source: Source, rules: Rules = DE
 
 def fewest_items_for_charge(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count the sets of recent items, of any size, that add up to each recent charge, and say how few suffice."""
-    return combinations.count_all_sizes(*charges_and_pool(Tables(spark, source), rules))
+    return combinations.count_all_sizes(*charges_and_pool(Tables(spark, source), rules), rules.pool_size)
 
 
 def best_joint_explanation(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -89,7 +90,8 @@ def best_joint_explanation(spark: SparkSession, source: Source, rules: Rules = D
     """
     tables = Tables(spark, source)
     outflows = filters.shop_outflows(tables.ledger, rules.account_pattern)
-    return joint.best_joint_explanation(outflows, tables.lines, tables.shipments, rules)
+    gift_payments = type_report(tables.optional("gift_card_payments"))
+    return joint.best_joint_explanation(outflows, tables.lines, tables.shipments, gift_payments, rules)
 
 
 def shipment_contents(spark: SparkSession, source: Source) -> DataFrame:
