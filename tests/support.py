@@ -2,8 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -12,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chargetrace.plans.catalog import query_sql
 from chargetrace.sources.folders import Folder
@@ -150,19 +149,6 @@ def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> int:
     return len(rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    usual = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in usual.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def run_with_stops(job: Callable[[], object], at_most: int = 9, after_commit: bool = False) -> int:
     """Run a job again and again until it ends, and return how often it was stopped.
 

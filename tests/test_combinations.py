@@ -1,8 +1,9 @@
 """The searches for sets of items, against plain enumeration."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from math import comb
+from random import Random
 
 import numpy as np
 import pytest
@@ -10,11 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
+from chargetrace.errors import InputError
 from chargetrace.operators import kernels
 from chargetrace.operators.combinations import find_combinations
 from chargetrace.operators.pools import recent_items
+from chargetrace.operators.sum_joins import sum_join
 from chargetrace.plans import combinations as queries
-from chargetrace.rules import MAX_POOL_SIZE
+from chargetrace.rules import MAX_POOL_SIZE, Rules
 from chargetrace.sources.tables import Tables
 from tests.support import assert_same_rows, charge, june, line, shipment, sql_rows, write_tables
 
@@ -58,10 +61,41 @@ def test_sets_of_any_size_are_counted(spark, awkward):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.integers(-5, 3), max_size=9), st.integers(-12, 4))
-def test_meeting_in_the_middle(prices, amount):
-    sizes = [size for size in range(1, 10) for subset in combinations(prices, size) if sum(subset) == amount]
-    assert kernels.count_subsets(np.array(prices, dtype=np.int64), amount) == (len(sizes), min(sizes, default=0))
+@given(st.lists(st.integers(-5, 3), max_size=9), st.lists(st.integers(-12, 4), min_size=1, max_size=3))
+def test_meeting_in_the_middle(prices, amounts):
+    for amount, *found in zip(amounts, *kernels.count_subsets(np.array(prices, dtype=np.int64), np.array(amounts))):
+        sizes = [size for size in range(1, 10) for subset in combinations(prices, size) if sum(subset) == amount]
+        assert found == [len(sizes), min(sizes, default=0)]
+
+
+def test_a_pool_too_large_for_sets_of_any_size_is_refused_before_the_job_starts(spark, awkward):
+    with pytest.raises(InputError, match="pool_size of up to 44"):
+        queries.fewest_items_for_charge(spark, awkward, Rules(pool_size=45))
+
+
+def test_sums_are_joined_across_dense_and_sparse_tiles(spark):
+    random = Random(1)
+    numbers = [sorted({*random.sample(range(-90_000, 40_000, 250), 200), -(10**12), 10**12, 0}) for _ in range(3)]
+    sides = [spark.createDataFrame([(1, number) for number in side], "key int, number long") for side in numbers]
+    named = [side.withColumnRenamed("number", name) for side, name in zip(sides, ("total", "part", "rest"))]
+    expected = [(1, part + rest, part, rest) for part, rest in product(*numbers[1:]) if part + rest in numbers[0]]
+    assert_same_rows(sum_join(*named, ["key"]), expected)
+    assert_same_rows(sum_join(*named, ["key"], greater_part=True), [row for row in expected if row[2] >= row[3]])
+
+
+def test_shipment_contents_with_free_negative_and_repeated_prices(spark, tmp_path):
+    random = Random(2)
+    prices = [0, 0, 4990, 70_000, -900_000, *(-10 * random.randint(1, 6000) for _ in range(45))]
+    prices += [prices[-1], prices[-2], prices[-2]]
+    sets = defaultdict(list)
+    for ids in (ids for size in (1, 2, 3) for ids in combinations(range(len(prices)), size)):
+        sets[sum(prices[at] for at in ids)].append(",".join(map(str, ids)))
+    totals = [0, -1, 2 * prices[-3], 3 * prices[-1], *random.sample([x for x in sorted(sets) if x > -150_000], 400)]
+    lines = [line(number, "A", june(1), price) for number, price in enumerate(prices)]
+    shipments = [shipment(number, "A", june(1), total) for number, total in enumerate(totals)]
+    result = queries.shipment_contents(spark, write_tables(tmp_path, item_report=lines, order_report=shipments))
+    expected = [(total, len(sets[total]), sets[total][0] if len(sets[total]) == 1 else None) for total in totals]
+    assert_same_rows(result.select("goods_total", "combination_count", "line_ids"), expected)
 
 
 def test_sets_of_up_to_five_with_free_and_negative_lines(spark, tmp_path):

@@ -10,9 +10,10 @@ from chargetrace.errors import InputError
 from chargetrace.jobs.run import Run
 from chargetrace.operators.downloads import owners_lacking_input
 from chargetrace.plans import reconcile
+from chargetrace.session import settings
 from chargetrace.sources.store import read_output
 from chargetrace.sources.tables import Inputs, Tables
-from tests.support import assert_same_rows, run_with_stops, settings, sql_rows, stored_rows, write_tables
+from tests.support import assert_same_rows, run_with_stops, sql_rows, stored_rows, write_tables
 
 
 @pytest.fixture

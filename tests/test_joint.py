@@ -1,57 +1,107 @@
 """Explaining all of an owner's charges together."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from chargetrace.operators.kernels import best_packing
+from chargetrace.operators.kernels import deal_parts, share_stock
 from chargetrace.operators.skew import GROUP_LIMIT_SETTING
 from chargetrace.plans.combinations import best_joint_explanation
-from tests.support import (
-    assert_same_rows,
-    charge,
-    confirmed_orders,
-    june,
-    line,
-    settings,
-    shipment,
-    sql_rows,
-    write_tables,
-)
+from chargetrace.session import settings
+from tests.support import assert_same_rows, charge, confirmed_orders, june, line, shipment, sql_rows, write_tables
 
-CLAIMS = st.dictionaries(st.sampled_from("XYZ"), st.integers(1, 7), min_size=1, max_size=2)
+PRICES = st.lists(st.integers(-9, 3), min_size=1, max_size=9)
+UNITS = st.lists(st.integers(1, 2), min_size=4, max_size=4)
 
 
-def packed(options):
-    """The options, each a charge, a score and claims by order, that the kernel takes."""
-    ordered = sorted(options, key=lambda option: option[0])
-    rows = [(txn, at, score, *claim) for at, (txn, score, claims) in enumerate(ordered) for claim in claims.items()]
-    return [ordered[at] for at in {rows[row][1] for row in best_packing(*zip(*rows))}]
+@hypothesis_settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), min_size=1, max_size=9, unique=True), UNITS, UNITS)
+def test_as_many_units_as_possible_are_shared_out(links, wanted, stock):
+    needs, shelves = map(np.array, zip(*links))
+    used = share_stock(needs, np.array(wanted)[needs], shelves, np.array(stock)[shelves])
+    assert all(np.bincount(needs[used], minlength=4) <= wanted)
+    assert all(np.bincount(shelves[used], minlength=4) <= stock)
+    # The most that can flow equals the smallest cut.
+    cuts = (
+        np.dot(served, wanted) + sum(stock[shelf] for shelf in {shelf for need, shelf in links if not served[need]})
+        for served in product([0, 1], repeat=4)
+    )
+    assert len(used) == min(cuts)
+
+
+@hypothesis_settings(database=None, deadline=None, max_examples=500)
+@given(PRICES, st.lists(st.integers(-30, -1), max_size=4), st.integers(1, 3))
+def test_an_amount_gets_a_part_whenever_one_is_left(prices, amounts, size):
+    distinct, counts = np.unique(prices, return_counts=True)
+    dealt = dict(zip(*deal_parts(distinct, counts, np.array(amounts, int), np.ones(len(amounts), int), size)))
+    for at, amount in enumerate(amounts):
+        sizes = [n for n in range(1, len(prices) + 1) if min(n, len(prices) - n) <= size]
+        fits = [sorted(part) for n in sizes for part in combinations(prices, n) if sum(part) == amount]
+        assert dealt[at] in fits if fits else at not in dealt
+        prices = list((Counter(prices) - Counter(dealt.get(at, ()))).elements())
+
+
+@pytest.fixture(scope="module")
+def hard_cases(spark, tmp_path_factory):
+    """Each charge's lines and allowances, for cases that each have an owner of their own."""
+    lines, charges = [], []
+
+    def order(owner_id, order_id, day, prices):
+        lines.extend(line(len(lines), order_id, june(day), price, owner_id=owner_id) for price in prices)
+
+    def charged(owner_id, day, **amounts):
+        charges.extend(charge(txn_id, june(day), amount, owner_id=owner_id) for txn_id, amount in amounts.items())
+
+    order(1, "A", 1, [-1_000_003 - 1009 * n for n in range(55)])
+    order(2, "A", 1, [-1009 * 2**n for n in range(11)])
+    order(3, "A", 1, [-1009 * 2**n for n in range(5)])
+    order(4, "A", 1, [-1009 * 2**n for n in range(20)])
+    charged(1, 2, one_of_55=-1_000_003 - 1009 * 40)
+    charged(2, 2, two_of_11=-1009 * 0b100000010)
+    charged(3, 57, four_of_5=-1009 * 0b11011)
+    charged(3, 58, too_late=-1009 * 0b00100)
+    charged(4, 2, all_but_two=-1009 * (2**20 - 1 - 0b101))
+    order(5, "A", 1, [-200_000])
+    order(5, "B", 1, [-200_010])
+    charged(5, 2, rival1=-200_000, rival2=-200_000)
+    order(6, "A", 1, [-73_450])
+    order(6, "B", 1, [-51_230])
+    charged(6, 2, face_value=-53_450, on_record=-43_460)
+    # Each charge is closest to the order that the next one needs, and the last has no other.
+    for number in range(251):
+        order(7, f"W{number}", 40 * number, [-9990])
+        charged(7, 40 * number + 41, **{f"chain{number}": -9990})
+    payment = {"payment_id": 1, "owner_id": 6, "order_id": "B", "gift_amount": "$7.77"}
+    tables = {"item_report": lines, "ledger_txns": charges, "gift_card_payments": [payment]}
+    found = defaultdict(list)
+    for row in best_joint_explanation(spark, write_tables(tmp_path_factory.mktemp("hard"), **tables)).collect():
+        found[row.txn_id] += [] if row.line_id is None else [row]
+    return found
+
+
+@pytest.mark.parametrize(
+    ("txn_id", "count"), [("one_of_55", 1), ("two_of_11", 2), ("four_of_5", 4), ("all_but_two", 18), ("too_late", 0)]
+)
+def test_a_sole_exact_fit_is_found_in_an_order_of_any_length(hard_cases, txn_id, count):
+    rows = hard_cases[txn_id]
+    assert len(rows) == count and all(sum(member.item_total for member in rows) == row.amount for row in rows)
 
 
-def compatible(options):
-    return all(
-        one[0] != other[0] and not any(bits & other[2].get(order, 0) for order, bits in one[2].items())
-        for one, other in combinations(options, 2)
-    )
+def test_a_charge_that_loses_its_exact_order_takes_the_one_a_cent_off(hard_cases):
+    assert sorted(row.rounding for row in hard_cases["rival1"] + hard_cases["rival2"]) == [0, 10]
 
 
-@hypothesis_settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.sampled_from("abcd"), st.integers(1, 8), CLAIMS), min_size=1, max_size=9))
-def test_the_packing_is_the_best_one(options):
-    choices = [choice for size in range(5) for choice in combinations(options, size) if compatible(choice)]
-    chosen = packed(options)
-    assert compatible(chosen)
-    assert sum(option[1] for option in chosen) == max(sum(option[1] for option in choice) for choice in choices)
+def test_gift_cards_are_taken_from_the_record_or_else_guessed(hard_cases):
+    assert [row.gift_card for row in hard_cases["on_record"] + hard_cases["face_value"]] == [7770, 20_000]
 
 
-def test_a_tangled_cluster_is_still_packed_in_full():
-    chosen = packed([(f"t{txn}", 1 + (txn == order), {f"W{order}": 1}) for txn, order in product(range(20), repeat=2)])
-    assert compatible(chosen) and sum(option[1] for option in chosen) == 40
+def test_a_long_chain_of_rivals_is_explained_in_full(hard_cases):
+    assert [row.order_id for n in range(251) for row in hard_cases[f"chain{n}"]] == [f"W{n}" for n in range(251)]
 
 
 def test_fees_gift_cards_and_rounding_are_allowed_for(spark, tmp_path):
@@ -92,6 +142,12 @@ def test_an_owner_too_large_for_a_task_still_gets_every_charge_an_order_of_its_o
     assert sorted(row.line_id for row in result.collect()) == list(range(12))
 
 
+def test_the_rows_do_not_depend_on_how_much_one_task_is_given(spark, awkward):
+    usual = best_joint_explanation(spark, awkward).collect()
+    with settings(spark, {GROUP_LIMIT_SETTING: "1", "spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(best_joint_explanation(spark, awkward), usual)
+
+
 @pytest.mark.parametrize("sample", [False, True])
 def test_explanations_add_up_and_share_no_line(spark, awkward, data_dir, sample):
     folder = data_dir / "sf0.01" if sample else awkward

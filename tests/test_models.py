@@ -1,10 +1,13 @@
 """Models are accurate on later rows, learn nothing from them, and cope with having nothing to learn."""
 
 from collections import defaultdict
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from chargetrace.cli import JOBS
+from chargetrace.errors import InputError
 from chargetrace.jobs.run import Run
 from chargetrace.plans import predictions
 from chargetrace.plans.catalog import QUERIES, public_functions
@@ -152,3 +155,25 @@ def test_departures_from_habit_are_reviewed_first(spark, tmp_path):
     ranked = predictions.unusual_charges(spark, folder).orderBy("review_rank").collect()
     assert [row.txn_id for row in ranked] == ["huge", "stranger", "ordinary", "subscription", "late"]
     assert [row.main_reason for row in ranked[:3]] == ["large_amount", "rare_payee", "new_amount"]
+
+
+def test_repeating_an_unapproved_charge_does_not_lower_its_suspicion(learn, tmp_path):
+    usual = [charge(f"usual{n}", june(-n), -15_000 - n, approved=True) for n in range(20)]
+    repeated = [charge(f"repeated{n}", june(1 - 35 * n), -21_111, payee_name="Unknown Trader") for n in range(3)]
+    others = [charge("single", june(1), -21_110, payee_name="Other Trader"), charge("ordinary", june(1), -15_000)]
+    verdicts = [("repeated0", False, 1), ("repeated0", True, 2), ("single", True, 1), ("single", False, 1)]
+    reviews = [
+        {"txn_id": txn_id, "owner_id": 1, "disputed": disputed, "reviewed_at": datetime(2021, 7, day)}
+        for txn_id, disputed, day in [*verdicts, ("ordinary", False, 1), ("unknown", True, 1)]
+    ]
+    shipments = [shipment(n, "A", june(-200), -10_000 - 2000 * n) for n in range(9)]
+    tables = {"order_report": shipments, "ledger_txns": usual + repeated + others, "charge_reviews": reviews}
+    ranked, report = learn("unusual_charges", write_tables(tmp_path / "input", **tables), RULES)
+    suspicion = {row.txn_id: row.suspicion for row in ranked}
+    assert suspicion["repeated0"] >= suspicion["single"] > suspicion["ordinary"]
+    assert report["quality"] == {"disputed": 2, "accepted": 1, "auc": 1.0}
+
+
+def test_more_categories_than_the_rules_allow_are_refused(spark, awkward):
+    with pytest.raises(InputError, match="max_categories"):
+        predictions.predict_item_category(spark, awkward, replace(RULES, max_categories=2))

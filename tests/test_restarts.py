@@ -10,18 +10,22 @@ from chargetrace.cli import JOBS
 from chargetrace.incremental.reconciliation import refresh_reconciliation
 from chargetrace.jobs.run import Run
 from chargetrace.plans import merges
+from chargetrace.plans.catalog import QUERIES
 from chargetrace.rules import DEFAULT_RULES
+from chargetrace.session import settings
+from chargetrace.sources import store
 from chargetrace.sources.schemas import TABLES
 from chargetrace.sources.store import StoredTable, read_output
 from chargetrace.sources.tables import Inputs, Tables
+from chargetrace.streaming.logs import DayLog, days_near
 from tests.support import (
     assert_same_rows,
     charge,
     edit,
     june,
     land,
+    line,
     run_with_stops,
-    settings,
     shipment,
     sql_rows,
     stored_rows,
@@ -175,3 +179,64 @@ def test_a_restarted_refresh_applies_each_change_once(spark, awkward, tmp_path,
     assert_same_rows(refresh(), expected_changes)
     assert len(StoredTable(spark, tmp_path / "changes").commits()) == 1
     assert_holds_sql_rows(read_output(spark, tmp_path / "result"), awkward, "reconcile_memos")
+
+
+@pytest.mark.parametrize(
+    ("name", "output", "fresh", "lagging"),
+    [
+        ("reconcile_incremental", "result", "reconcile_memos", ["ledger_txns", "order_report", "item_report"]),
+        ("write_back_memos", "ledger", "write_back_memos", ["ledger_txns", "item_report", "order_report"]),
+        ("approx_distinct_orders", "estimates", "approx_distinct_orders", ["item_report"]),
+    ],
+)
+def test_rows_stamped_no_later_than_those_already_taken_in_are_not_lost(
+    spark, awkward, tmp_path, name, output, fresh, lagging
+):
+    folder = write_tables(tmp_path / "input", **{table: halves(awkward, table)[0] for table in lagging})
+    JOBS[name](Run(Tables(spark, folder), str(tmp_path)))
+    for table in lagging:
+        land(folder, table, halves(awkward, table)[1])
+        JOBS[name](Run(Tables(spark, folder), str(tmp_path)))
+        expected = QUERIES[fresh](spark, folder)
+        assert_same_rows(read_output(spark, tmp_path / output).select(expected.columns), expected)
+
+
+def test_a_refresh_matches_only_the_owners_that_got_rows(spark, tmp_path):
+    owners = range(5)
+    folder = write_tables(
+        tmp_path,
+        item_report=[line(n, "A", june(1), -5, owner_id=n) for n in owners],
+        order_report=[shipment(n, "A", june(1), -9, owner_id=n) for n in owners],
+        ledger_txns=[charge(f"t{n}", june(1), -5, owner_id=n) for n in owners],
+    )
+    JOBS["reconcile_incremental"](Run(Tables(spark, folder), str(tmp_path)))
+    land(folder, "order_report", [shipment(9, "A", june(1), -5, owner_id=3, loaded_at=CUTOFF)])
+    changes = JOBS["reconcile_incremental"](Run(Tables(spark, folder), str(tmp_path)))
+    assert_same_rows(changes.select("txn_id", "change_kind"), [("t3", "removed"), ("t3", "added")])
+    refreshed = spark.read.parquet(StoredTable(spark, tmp_path / "intake").commits()[-1].path)
+    assert_same_rows(refreshed.select("owner_id"), [(3,)])
+
+
+def test_a_charge_that_comes_to_be_held_gets_its_own_memo_and_flag_back(spark, tmp_path):
+    def written():
+        stored = JOBS["write_back_memos"](Run(Tables(spark, tmp_path), str(tmp_path)))
+        return stored.select("memo", "flag_color", "outcome")
+
+    mine = charge("t", june(1), -5, memo="mine", flag_color="blue")
+    reports = {"item_report": [line(1, "A", june(1), -5)], "order_report": [shipment(1, "A", june(1), -9)]}
+    write_tables(tmp_path, **reports, ledger_txns=[mine])
+    assert_same_rows(written(), [("No match found", "red", "flagged")])
+    land(tmp_path, "order_report", [shipment(number, "A", june(1), -5) for number in (2, 3)])
+    assert_same_rows(written(), [("mine", "blue", "held")])
+
+
+def test_a_compacted_log_holds_each_batch_once_and_is_filtered_in_the_files(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(store, "COMPACTION_INTERVAL", 3)
+    log = DayLog(spark, str(tmp_path), "day")
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        added = log.add(spark.range(10).selectExpr(f"DATE '2021-06-01' + {5 * batch_id} AS day"), batch_id)
+    near = log.on_days(days_near(added, "day", margin=5))
+    assert_same_rows(near.groupBy("batch_id").count(), [(3, 10), (4, 10)])
+    assert "replace" in [commit.kind for commit in StoredTable(spark, tmp_path).commits()]
+    near.explain("formatted")
+    assert "PushedFilters: [In(day" in capsys.readouterr().out

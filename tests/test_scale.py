@@ -12,9 +12,11 @@ from chargetrace.operators.components import label_components
 from chargetrace.operators.skew import GROUP_LIMIT_SETTING, OrderedGroups, skew_join
 from chargetrace.plans.catalog import QUERIES
 from chargetrace.rules import Rules
-from chargetrace.session import shared_folder
+from chargetrace.session import settings, shared_folder
 from chargetrace.sources.tables import Inputs
-from tests.support import assert_matches_sql, assert_same_rows, charge, june, line, settings, shipment, write_tables
+from chargetrace.streaming.feeds import Feeds
+from chargetrace.streaming.matching import emit_band_matches
+from tests.support import assert_matches_sql, assert_same_rows, charge, june, line, shipment, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -112,6 +114,7 @@ def copies(tmp_path_factory):
         ("match_nearest_date", "min(candidate_count)"),
         ("rank_match_candidates", "min(candidate_count)"),
         ("assign_one_to_one", "count(DISTINCT shipment_id)"),
+        ("best_joint_explanation", "count(DISTINCT line_id)"),
         ("maximum_matching", "min(max_pairs)"),
         ("match_components", "min(shipment_count)"),
         ("date_band_sweep", "sqrt(max(pair_count))"),
@@ -131,6 +134,15 @@ def test_the_matches_of_one_charge_are_listed_by_several_tasks(spark, copies, tm
     assert tasks.total() == COPIES and max(tasks.values()) < COPIES / 2
 
 
+def test_a_stream_lists_the_matches_of_one_charge_in_several_tasks(spark, copies, tmp_path):
+    one_charge = write_tables(tmp_path, ledger_txns=[charge("t", june(2), -1000)])
+    inputs = Inputs(str(copies), {"ledger_txns": Inputs(str(one_charge)).path("ledger_txns")})
+    with settings(spark, SMALL_SKEW_LIMITS):
+        matches = emit_band_matches(Feeds(spark, inputs), str(tmp_path), Rules()).read()
+    written = Counter(file for (file,) in matches.select(F.input_file_name()).collect())
+    assert written.total() == COPIES and max(written.values()) < COPIES / 2
+
+
 @pytest.mark.parametrize("name", ["reconcile_memos", "reconcile_splits", "reconcile_date_band", "guess_charge_items"])
 def test_main_plans_shuffle_on_keys_and_stay_in_the_jvm(spark, awkward, capsys, name):
     with settings(spark, NO_BROADCAST):
@@ -144,6 +156,10 @@ def test_newest_lines_are_picked_before_the_shuffle(spark, awkward, capsys):
     assert re.search(r"row_number\(\), 30, Partial", plan_text(QUERIES["recent_items"](spark, awkward), capsys))
 
 
+def test_listing_an_orders_lines_gathers_no_order(spark, awkward, capsys):
+    assert "collect_list" not in plan_text(QUERIES["summarize_items"](spark, awkward), capsys)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

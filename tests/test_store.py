@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
+from chargetrace.errors import InputError
 from chargetrace.sources import store
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.payloads import write_updates
@@ -64,3 +65,19 @@ def test_updates_are_not_written_in_a_dry_run_or_when_there_are_none(spark, tmp_
     assert not list(tmp_path.iterdir())
     write_updates(updates, tmp_path)
     assert "".join(part.read_text() for part in tmp_path.glob("*/part-*")) == '{"key":1,"value":null}\n'
+
+
+def test_an_outbox_holds_the_last_updates_under_the_service_names_and_keeps_the_earlier_ones(spark, tmp_path):
+    for txn_id in ("old", "new"):
+        updates = spark.sql(f"SELECT '{txn_id}' AS txn_id, DATE '2021-06-01' AS txn_date")
+        assert_same_rows(write_updates(updates, tmp_path), updates)
+    assert_same_rows(spark.read.json(f"{tmp_path}/updates").select("id", "date"), [("new", "2021-06-01")])
+    assert "old" in "".join(part.read_text() for part in tmp_path.glob("_superseded/*/part-*"))
+
+
+def test_an_outbox_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "updates").mkdir()
+    (tmp_path / "updates/notes.txt").write_text("not ours")
+    with pytest.raises(InputError, match="holds other files"):
+        write_updates(rows(spark, "(1, 'a')"), tmp_path)
+    assert [path.name for path in tmp_path.rglob("*")] == ["updates", "notes.txt"]
