@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chargetrace.llm.ragged import Ragged, offsets_of, ranges, run_offsets
+from chargetrace.llm.ragged import Ragged, ranges, run_offsets
 
 # Sort keys hold three positions or counts in one 64-bit number.
 _BITS = 21

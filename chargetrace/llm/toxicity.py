@@ -36,13 +36,14 @@ _WIDTH = 1 << _COLUMN_BITS
 # Besides a word, its beginnings of these lengths are features, so that its other forms are recognised.
 _STEMS = (4, 5, 6)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+_UNDAMPED_COUNT = 3
 _SHORT_TEXT_WORDS = 100
 _LONG_TEXT_WORDS = 500
 # A feature is used if this share of the texts that have it seem toxic, and that is so many deviations above the prior.
 _MIN_TOXIC_SHARE = 0.3
 _MIN_DEVIATIONS = 4
-# The penalty on squared weights is this over the root of the number of confirmed texts.
-_PENALTY = 0.01
+# The penalty on squared weights is this over the number of confirmed texts.
+_PENALTY = 0.1
 _STEPS = 100
 
 
@@ -122,7 +123,7 @@ def non_negative_risk(
     point: np.ndarray, features: Features, confirmed: np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
     """The penalised logistic risk of weights followed by a bias, and its gradient."""
-    weights, penalty = point[:-1], _PENALTY / np.sqrt(confirmed.sum())
+    weights, penalty = point[:-1], _PENALTY / confirmed.sum()
     margins = features.dot(weights) + point[-1]
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
@@ -162,4 +163,4 @@ def _features(texts: pa.Array, used: np.ndarray | None = None) -> Features:
     n_words = words.starts.lengths.repeat(counted.columns.lengths)
     counts = counted.amounts * np.minimum(_LONG_TEXT_WORDS / n_words, 1)
     damping = (n_words.clip(_SHORT_TEXT_WORDS, _LONG_TEXT_WORDS) / _SHORT_TEXT_WORDS) ** 0.25
-    return Features(counted.columns, np.minimum(counts, np.sqrt(counts)) / damping)
+    return Features(counted.columns, np.minimum(counts, np.sqrt(_UNDAMPED_COUNT * counts)) / damping)
