@@ -4,11 +4,16 @@ Each stage takes a session, the documents that the stage before it kept, and the
 classifiers learn. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetrace.llm import quality, queries, repeats, simhash, toxicity
+from chargetrace.llm import packing, quality, queries, repeats, simhash, toxicity
 from chargetrace.llm.batches import store
+from chargetrace.llm.tokenizer import vocabulary_path
+from chargetrace.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +56,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null and empty texts go in the first stage and repeated rows in the third. An empty table gives an empty result.
     """
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, with their token ids."""
+    pieces = packing.cut_pieces(_apply(STAGES[:-1], spark, sf_dir), vocabulary_path(queries.TOKENIZER_FILE))
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    training_sequences(build_session(), options.data).write.parquet(options.output)
