@@ -43,7 +43,7 @@ def stream_daily_card_totals(spark: SparkSession, source: Source, rules: Rules =
 def stream_review_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Group the stream of ledger edits into sessions, to measure the hand work that is left to owners."""
     feeds = replay(Tables(spark, source), "ledger_edits")
-    return sessions.track_review_sessions(feeds, work_folder(spark, "stream")).read()
+    return sessions.track_review_sessions(feeds, work_folder(spark, "stream")).read().drop("first_day", "last_day")
 
 
 def stream_memo_updates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -53,11 +53,13 @@ class StoredTable:
     A write with a ``label`` happens at most once, which makes a repeated batch or a restarted job harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), file_format: str = "parquet", order: str = ""
+    ) -> None:
         self.spark = spark
         self.keys = list(keys)
         self.file_format = file_format
-        self._folder = Folder(spark, path)
+        self._folder, self._order = Folder(spark, path), order
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -98,14 +100,14 @@ class StoredTable:
         self._commit(changes.withColumn("_commit", F.lit(live[-1].number + 1)), "upsert", label, rows.schema)
         self.compact_if_due()
 
-    def compact_if_due(self, *order: str) -> None:
-        """Rewrite many small writes as one, optionally in an ``order`` that lets filters skip most of it."""
+    def compact_if_due(self) -> None:
+        """Rewrite many small writes as one, sorted by the ``order`` column if any, so that filters skip most of it."""
         live = self._live_commits()
         if len(live) > 1 and (len(live) - 1) % COMPACTION_INTERVAL == 0:
             whole, *changes = (Folder(self.spark, commit.path).size() for commit in live)
             if sum(changes) >= COMPACTION_SHARE * whole:
                 rows = self.read()
-                self.replace(rows.orderBy(*order, F.hash(*rows.columns)) if order else rows)
+                self.replace(rows.orderBy(self._order, F.hash(*rows.columns)) if self._order else rows)
 
     def read(self, label: str | None = None) -> DataFrame:
         """The current content, or just what the replace or append with a ``label`` wrote."""

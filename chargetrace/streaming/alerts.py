@@ -33,18 +33,20 @@ def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> StoredTab
     clock = StoredTable(feeds.spark, f"{folder}/clock")
     alerts = StoredTable(feeds.spark, f"{folder}/alerts", TRANSACTION)
     days, due_at = rules.band_days, F.col("due_at")
+    deadline = F.col("loaded_at") + F.expr(f"INTERVAL {ALERT_AFTER_DAYS} DAYS")
+    # Spark lets files be skipped by a date, but not by a timestamp without a zone.
+    deadlines = [deadline.alias("due_at"), deadline.cast("date").alias("due_day")]
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         before, now = _advance(clock, batch, batch_id)
-        deadline = (F.col("loaded_at") + F.expr(f"INTERVAL {ALERT_AFTER_DAYS} DAYS")).alias("due_at")
-        new_charges = charges.add(one_side(batch, "charge").select(*DATED_CHARGE, deadline), batch_id)
+        new_charges = charges.add(one_side(batch, "charge").select(*DATED_CHARGE, *deadlines), batch_id)
         shipped = one_side(batch, "shipment").groupBy(*ORDER_DAY).agg(F.min("loaded_at").alias("loaded_at"))
         shipped = arrivals.add(shipped, batch_id).drop("batch_id")
 
         in_reach = charges.on_days(days_near(shipped, "order_date", days))
         late = new_charges.union(band_join(in_reach, shipped, days, days, "left_semi")).where(due_at < before)
-        overdue = charges.read().where((due_at >= before) & (due_at < now)).union(late).drop("batch_id")
-        overdue = materialize(overdue)
+        due = charges.read().where(F.col("due_day").between(before.cast("date"), now.cast("date")))
+        overdue = materialize(due.where((due_at >= before) & (due_at < now)).union(late).drop("batch_id"))
         near = band_join(overdue, arrivals.on_days(days_near(overdue, "txn_date", days)), days, days, "left")
         checked = near.groupBy(*CHARGE, "due_at").agg(F.min("loaded_at").alias("resolved_at"))
         state = F.when(F.col("resolved_at").isNull(), "open").otherwise("resolved").alias("alert_state")

@@ -17,7 +17,7 @@ class DayLog:
     """A table that batches append to, each row with its ``batch_id``. ``day`` names a date column."""
 
     def __init__(self, spark: SparkSession, path: str, day: str) -> None:
-        self._table, self._day = StoredTable(spark, path), day
+        self._table, self._day = StoredTable(spark, path, order=day), day
 
     def exists(self) -> bool:
         """Whether any batch has been added."""
@@ -26,7 +26,7 @@ class DayLog:
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows unless an earlier attempt has, and return them as stored."""
         self._table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
-        self._table.compact_if_due(self._day)
+        self._table.compact_if_due()
         return self._table.read(batch_label(batch_id))
 
     def read(self) -> DataFrame:

@@ -26,7 +26,7 @@ _DAY = [*OWNER, "day"]
 def track_review_sessions(feeds: Feeds, folder: str) -> StoredTable:
     """Keep ``sessions`` from the ``edit_log``. A late edit rewrites the session it joins and removes any it absorbs."""
     log = DayLog(feeds.spark, f"{folder}/edit_log", "day")
-    sessions = StoredTable(feeds.spark, f"{folder}/sessions", _SESSION)
+    sessions = StoredTable(feeds.spark, f"{folder}/sessions", _SESSION, order="last_day")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         arrived = valid_edits(batch).select("*", _slot("edited_at"), F.col("edited_at").cast("date").alias("day"))
@@ -56,8 +56,8 @@ def _days_spanned(margin: str = "INTERVAL 0 SECONDS") -> Column:
 
 def _sessions_near(stored: DataFrame, edited_days: DataFrame, first_day: int, last_day: int) -> DataFrame:
     """The stored sessions that a new edit of their own owner may join. Only their days and its day are regrouped."""
-    start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (first_day - 1, last_day + 2))
-    spans = stored.where((F.col("ended_at") >= start) & (F.col("started_at") < end)).select(*_SESSION, "ended_at")
+    start, end = (F.date_from_unix_date(F.lit(day)) for day in (first_day - 1, last_day + 1))
+    spans = stored.where((F.col("last_day") >= start) & (F.col("first_day") <= end)).select(*_SESSION, "ended_at")
     touched = skew_join(spans.select("*", _days_spanned(SESSION_GAP)), edited_days, _DAY, "left_semi")
     return touched.drop("day").distinct()
 
@@ -87,6 +87,8 @@ def _summarize(edits: DataFrame) -> DataFrame:
         F.count_distinct("txn_id").alias("txn_count"),
         F.count_if(F.expr("field_name = 'approved' AND new_value = 'true'")).alias("approvals"),
         F.count_if(F.col("field_name") == "memo").alias("memo_edits"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
     )
 
 
