@@ -68,7 +68,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     before = F.sum("count").over(Window.partitionBy("length").orderBy(salt)) - F.col("count")
     groups = salted.groupBy("length", salt).count().select("length", salt, before.alias(rank))
     in_group = F.row_number().over(Window.partitionBy("length", salt).orderBy("doc_id", "piece")) - 1
-    ranked = salted.join(groups, ["length", salt]).select(*salted.columns, (F.col(rank) + in_group).alias(rank))
+    ranked = salted.join(groups, ["length", salt]).select(salted["*"], (F.col(rank) + in_group).alias(rank))
 
     def locate(lengths: pa.Array, ranks: pa.Array) -> Columns:
         return slots.value.locate(lengths.to_numpy(), ranks.to_numpy())
