@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -106,10 +106,18 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
     large = members.where(~fits).select(F.col("digest").alias("source"), "data")
     if not large.isEmpty():
         found = found.union(_repeated_spans(large, window, anchor_sizes[1:], shard_bytes))
-    placed = skew_join(segments.select("digest", "source", "start"), found, ["digest"])
+    placed = skew_join(segments.select("digest", "source", "start"), _merged(found), ["digest"])
     return store(placed.selectExpr("source", "start + first AS start", "start + end AS stop"), "spans")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Unite each segment's overlapping spans, so that its copies are given one row per run and not one per find."""
+    earlier = Window.partitionBy("digest").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.coalesce(F.col("first") > F.max("end").over(earlier), F.lit(False))
+    runs = spans.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(earlier) + F.expr("INT(opens)"))
+    return runs.groupBy("digest", "run").agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
+
+
 def _segments_with_rivals(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The places and hashes of all segments whose anchor stands in more than one place."""
 
