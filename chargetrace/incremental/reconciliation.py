@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.incremental.intake import changed_parts, digests
+from chargetrace.incremental.intake import changed_parts, digests, loaded_before
 from chargetrace.keys import OWNER, TRANSACTION
 from chargetrace.operators.reconcile import reconcile_memos
 from chargetrace.operators.skew import skew_join
@@ -32,7 +32,7 @@ def refresh_reconciliation(
     result = StoredTable(spark, f"{folder}/result", _MATCH)
     _merge_logged_changes(changes, result)
     if cutoff:
-        books = [table.where(F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")) for table in books]
+        books = [table.where(loaded_before(cutoff)) for table in books]
     owners = digests(OWNER, **dict(zip(("line_id", "shipment_id", "txn_id"), books)))
     touched = materialize(changed_parts(owners, intake.read(), OWNER) if intake.exists() else owners)
     fingerprint, latest = touched.agg(F.hex(F.bit_xor(F.xxhash64(*OWNER, "digest"))), F.max("last_loaded_at")).first()

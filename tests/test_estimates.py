@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from chargetrace.incremental.cutoffs import loaded_before
+from chargetrace.incremental.intake import loaded_before
 from chargetrace.incremental.summaries import extend_monthly_sketches
 from chargetrace.operators.sketches import QUANTILES, distinct_estimates
 from chargetrace.plans import spending

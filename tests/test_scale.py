@@ -16,7 +16,7 @@ from chargetrace.session import settings, shared_folder
 from chargetrace.sources.tables import Inputs
 from chargetrace.streaming.feeds import Feeds
 from chargetrace.streaming.matching import emit_band_matches
-from tests.support import assert_matches_sql, assert_same_rows, charge, june, line, shipment, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, charge, june, land, line, shipment, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW_LIMITS = {
@@ -134,9 +134,10 @@ def test_the_matches_of_one_charge_are_listed_by_several_tasks(spark, copies, tm
     assert tasks.total() == COPIES and max(tasks.values()) < COPIES / 2
 
 
-def test_a_stream_lists_the_matches_of_one_charge_in_several_tasks(spark, copies, tmp_path):
-    one_charge = write_tables(tmp_path, ledger_txns=[charge("t", june(2), -1000)])
-    inputs = Inputs(str(copies), {"ledger_txns": Inputs(str(one_charge)).path("ledger_txns")})
+def test_a_stream_lists_the_matches_of_one_charge_in_several_tasks(spark, tmp_path):
+    inputs = Inputs(str(write_tables(tmp_path, ledger_txns=[charge("t", june(2), -1000)])))
+    for file in range(8):
+        land(tmp_path, "order_report", [shipment(n, f"W{n}", june(1), -1000) for n in range(file, COPIES, 8)])
     with settings(spark, SMALL_SKEW_LIMITS):
         matches = emit_band_matches(Feeds(spark, inputs), str(tmp_path), Rules()).read()
     written = Counter(file for (file,) in matches.select(F.input_file_name()).collect())
