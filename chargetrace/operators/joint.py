@@ -106,7 +106,7 @@ def _exhaust(search: Search, charges: DataFrame, entries: DataFrame, rules: Rule
             break
         passes.append(materialize(take_offers(charges, offers, baskets, entries, hot)))
         taken = passes[-1].select(*TRANSACTION).distinct().selectExpr(*OWNER, "-1 AS unused")
-        unused = taken.union(offers.selectExpr(*OWNER, "1")).groupBy(*OWNER).agg(F.sum("unused").alias("unused"))
+        unused = taken.union(offers.select(*OWNER, "units")).groupBy(*OWNER).agg(F.sum("unused").alias("unused"))
         contested = materialize(unused.where("unused > 0"))
         if contested.isEmpty():
             break
@@ -159,7 +159,7 @@ def _two_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[Dat
     delays = _delay_penalty(lag_days()) + _delay_penalty(F.datediff("txn_date", "other_order_date"))
     offer = F.struct((SECOND_ORDER_PENALTY + delays).alias("penalty"), F.array("shelf", "other_shelf").alias("shelves"))
     best = pairs.groupBy(*needs.columns).agg(F.min(offer).alias("offer"))
-    return best.selectExpr(*CHARGE_DAY, *_NO_ALLOWANCE, "inline(array_repeat(offer, INT(wanted)))"), baskets
+    return best.selectExpr(*CHARGE_DAY, *_NO_ALLOWANCE, "offer.*", "wanted AS units"), baskets
 
 
 def _long_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
@@ -180,7 +180,7 @@ def _long_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[Da
     offers = parts.select("*", "need.*", F.transform("part", _price_shelf).alias("shelves"))
     offers = offers.withColumn("penalty", F.col("penalty") + PART_PENALTY * choices)
     baskets = entries.select(*ORDER, _price_shelf(F.col("price")).alias("shelf"), F.array("entry").alias("entries"))
-    return offers.selectExpr(*CHARGE_DAY, "penalty", *_NO_ALLOWANCE, "shelves"), baskets
+    return offers.selectExpr(*CHARGE_DAY, "penalty", *_NO_ALLOWANCE, "shelves", "1L AS units"), baskets
 
 
 def _whole_orders(entries: DataFrame) -> DataFrame:

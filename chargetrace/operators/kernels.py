@@ -84,7 +84,7 @@ def pair_closest_first(charge_days: np.ndarray, order_days: np.ndarray, band_day
 
 
 def share_stock(needs: Sequence, wanted: np.ndarray, shelves: Sequence, stock: np.ndarray) -> list[int]:
-    """The links to use, once for each unit, so that as many units as possible go from shelves to needs.
+    """How many units to send over each link, so that as many as possible go from shelves to needs.
 
     The arrays describe links, best first. They are filled in that order. A need that is then short takes over units of
     others that can move to another shelf, along the shortest such chain.
@@ -114,7 +114,7 @@ def share_stock(needs: Sequence, wanted: np.ndarray, shelves: Sequence, stock: n
             short[need], left[shelves[chain[-1]]] = short[need] - units, left[shelves[chain[-1]]] - units
             for step, link in enumerate(chain):
                 used[link] += -units if step % 2 else units
-    return np.arange(len(used)).repeat(used).tolist()
+    return used
 
 
 def deal_parts(

@@ -5,8 +5,8 @@ Rows that are interchangeable are counted, never paired up:
 * A *need* is an owner's charges of one amount and day; ``wanted`` is their number.
 * A *basket* has an ``order_id`` and the ids of some of its ``entries``, or null for all. Baskets that suit any charge
   equally well stand on one ``shelf``, whose ``stock`` is their number.
-* An *offer* to a need names the ``shelves`` from each of which one of its charges could take a basket, and has a
-  ``penalty`` that is higher the less plausible that is.
+* An *offer* to a need names the ``shelves`` from each of which a charge could take a basket, for so many ``units`` of
+  charges, and has a ``penalty`` that is higher the less plausible that is.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -33,12 +33,12 @@ def share_shelves(links: DataFrame) -> DataFrame:
     amounts = materialize(links.groupBy(*AMOUNT).agg(F.sort_array(F.collect_list(link)).alias("links")))
     uncontested = F.expr("array_min(links.txn_date) = array_max(links.txn_date) AND links[0].wanted <= links[0].stock")
     shared = kernels.per_row(
-        kernels.share_stock, "array<int>", *(f"links.{name}" for name in ("txn_date", "wanted", "shelf", "stock"))
+        kernels.share_stock, "array<bigint>", *(f"links.{name}" for name in ("txn_date", "wanted", "shelf", "stock"))
     )
-    simple = amounts.where(uncontested).withColumn("used", F.expr("array_repeat(0, INT(links[0].wanted))"))
+    simple = amounts.where(uncontested).withColumn("used", F.expr("array(links[0].wanted)"))
     used = simple.union(amounts.where(~uncontested).withColumn("used", shared))
-    offers = used.select(*AMOUNT, F.inline(F.transform("used", lambda place: F.get("links", place))))
-    return offers.select(*CHARGE_DAY, *TERMS, F.array("shelf").alias("shelves"))
+    offers = used.select(*AMOUNT, F.inline(F.zip_with("links", "used", lambda link, n: link.withField("units", n))))
+    return offers.where("units > 0").select(*CHARGE_DAY, *TERMS, F.array("shelf").alias("shelves"), "units")
 
 
 def take_offers(charges: DataFrame, offers: DataFrame, baskets: DataFrame, entries: DataFrame, hot: bool) -> DataFrame:
@@ -53,7 +53,9 @@ def take_offers(charges: DataFrame, offers: DataFrame, baskets: DataFrame, entri
         return OrderedGroups.of(rows, keys, order, hot).number("place").rows
 
     waiting = queued(charges.withColumn("open", ~F.col("approved")), CHARGE_DAY, "open", "txn_id")
-    wishes = waiting.join(queued(offers, CHARGE_DAY, *TERMS, "shelves"), [*CHARGE_DAY, "place"])
+    best_first = Window.partitionBy(*CHARGE_DAY).orderBy(*TERMS, "shelves").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = offers.withColumn("served", F.sum("units").over(best_first))
+    wishes = skew_join(waiting, ranked, CHARGE_DAY, where=F.expr("place > served - units AND place <= served"))
     legs = wishes.selectExpr(*TRANSACTION, *TERMS, "size(shelves) AS legs", "posexplode(shelves) AS (leg, shelf)")
     stock = skew_join(baskets, offers.selectExpr(*OWNER, "explode(shelves) AS shelf").distinct(), SHELF, "left_semi")
     stock = queued(stock.select(*SHELF, "order_id", "entries"), SHELF, "order_id", "entries")

@@ -24,14 +24,14 @@ UNITS = st.lists(st.integers(1, 2), min_size=4, max_size=4)
 def test_as_many_units_as_possible_are_shared_out(links, wanted, stock):
     needs, shelves = map(np.array, zip(*links))
     used = share_stock(needs, np.array(wanted)[needs], shelves, np.array(stock)[shelves])
-    assert all(np.bincount(needs[used], minlength=4) <= wanted)
-    assert all(np.bincount(shelves[used], minlength=4) <= stock)
+    assert all(np.bincount(needs, used, minlength=4) <= wanted) and min(used) >= 0
+    assert all(np.bincount(shelves, used, minlength=4) <= stock)
     # The most that can flow equals the smallest cut.
     cuts = (
         np.dot(served, wanted) + sum(stock[shelf] for shelf in {shelf for need, shelf in links if not served[need]})
         for served in product([0, 1], repeat=4)
     )
-    assert len(used) == min(cuts)
+    assert sum(used) == min(cuts)
 
 
 @hypothesis_settings(database=None, deadline=None, max_examples=500)

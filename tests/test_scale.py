@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chargetrace.operators import kernels
 from chargetrace.operators.components import label_components
 from chargetrace.operators.skew import GROUP_LIMIT_SETTING, OrderedGroups, skew_join
 from chargetrace.plans.catalog import QUERIES
@@ -138,7 +139,7 @@ def test_a_stream_lists_the_matches_of_one_charge_in_several_tasks(spark, tmp_pa
     inputs = Inputs(str(write_tables(tmp_path, ledger_txns=[charge("t", june(2), -1000)])))
     for file in range(8):
         land(tmp_path, "order_report", [shipment(n, f"W{n}", june(1), -1000) for n in range(file, COPIES, 8)])
-    with settings(spark, SMALL_SKEW_LIMITS):
+    with settings(spark, SMALL_SKEW_LIMITS | {"spark.sql.files.maxPartitionBytes": "512KB"}):
         matches = emit_band_matches(Feeds(spark, inputs), str(tmp_path), Rules()).read()
     written = Counter(file for (file,) in matches.select(F.input_file_name()).collect())
     assert written.total() == COPIES and max(written.values()) < COPIES / 2
@@ -157,6 +158,20 @@ def test_newest_lines_are_picked_before_the_shuffle(spark, awkward, capsys):
     assert re.search(r"row_number\(\), 30, Partial", plan_text(QUERIES["recent_items"](spark, awkward), capsys))
 
 
+@pytest.mark.parametrize(
+    ("name", "kernel"), [("assign_one_to_one", "pair_closest_first"), ("best_joint_explanation", "share_stock")]
+)
+def test_uncontested_charges_never_reach_python(spark, tmp_path, monkeypatch, name, kernel):
+    monkeypatch.setattr(kernels, kernel, lambda *_: 1 / 0)
+    folder = write_tables(
+        tmp_path,
+        item_report=[line(day, f"W{day}", june(day), -1000) for day in (1, 5)],
+        order_report=[shipment(day, f"W{day}", june(day), -1000) for day in (1, 5)],
+        ledger_txns=[charge("t", june(6), -1000), charge("u", june(6), -7), charge("v", june(6), -7)],
+    )
+    assert_same_rows(QUERIES[name](spark, folder).select("txn_id", "order_id"), [("t", "W5"), ("u", None), ("v", None)])
+
+
 def test_listing_an_orders_lines_gathers_no_order(spark, awkward, capsys):
     assert "collect_list" not in plan_text(QUERIES["summarize_items"](spark, awkward), capsys)
 
