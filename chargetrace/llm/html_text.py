@@ -22,7 +22,7 @@ _SPACES = re.compile("  +")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add the ``title`` and all the visible ``text`` of each page's ``html``; nothing is judged to be boilerplate.
+    """Add the ``title`` and all the visible ``text`` of each page's ``html``; nothing is dropped as boilerplate.
 
     Paragraphs and headings are set off by an empty line, list items are marked and indented, preformatted text keeps
     its white space and the cells of a table are aligned. Broken or cut-off markup is read as far as it goes, and null

@@ -72,7 +72,7 @@ class Element:
 def build_tree(html: str) -> tuple[Element, str]:
     """The shown elements and text of a page, under one root, and the page's title."""
     builder, title, position = _TreeBuilder(), None, 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             builder.add_text(_decode(html[position : markup.start()]))

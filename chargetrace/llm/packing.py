@@ -1,6 +1,6 @@
 """Best-fit packing: documents go into as few training sequences as possible, and only overlong ones are cut.
 
-The plan is made from the histogram of lengths alone, so the driver never sees more rows than the capacity. Each piece
+The plan is made from the histogram of lengths alone, which has no more rows than the capacity. Each piece
 then takes the slot whose number is its rank among the pieces of its length.
 """
 

@@ -93,30 +93,30 @@ def apply_base_rules(docs: DataFrame) -> DataFrame:
     return with_columns(docs, count, _COUNTS, text_of())
 
 
-def judge_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
+def assess_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
     """Add the columns of ``apply_base_rules``, the probability ``quality_score``, a ``grade`` and the verdict ``kept``.
 
     A document is kept if it passes the base rules and scores at least ``keep_from``. Its grade is then ``fair``, or
-    ``high`` from 0.9, and otherwise ``low``. Null and empty texts fail the base rules. Every row stays and is judged
+    ``high`` from 0.9, and otherwise ``low``. Null and empty texts fail the base rules. Every row stays and is assessed
     alone, without a shuffle. Other columns are kept, or replaced if they have one of the new names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(texts: pa.Array) -> Columns:
+    def assess(texts: pa.Array) -> Columns:
         data = Ragged.of_bytes(texts)
         words = Words.of(data)
         counts, score = _counts(data, words), shared.value.probabilities(data, words)
         kept = ~counts[-1] & (score >= keep_from)
         return [*counts, score, np.where(kept, np.where(score >= HIGH_FROM, "high", "fair"), "low"), kept]
 
-    return with_columns(docs, judge, f"{_COUNTS}, quality_score double, grade string, kept boolean", text_of())
+    return with_columns(docs, assess, f"{_COUNTS}, quality_score double, grade string, kept boolean", text_of())
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
+    """The rows that ``assess_quality`` keeps, unchanged."""
     row = unused_name()
-    judged = judge_quality(docs.select(F.struct("*").alias(row), "text"), model, keep_from)
-    return judged.where("kept").select(f"{row}.*")
+    assessed = assess_quality(docs.select(F.struct("*").alias(row), "text"), model, keep_from)
+    return assessed.where("kept").select(f"{row}.*")
 
 
 def _counts(texts: Ragged, words: Words) -> list[np.ndarray]:

@@ -92,10 +92,10 @@ def encode_and_decode(spark: SparkSession, folder: str, tokenizer_folder: str |
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
-def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+def assess_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Count what the base rules look at in every document, and decide whether to keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality.judge_quality(docs, quality_model(spark, folder)).drop("text")
+    return quality.assess_quality(docs, quality_model(spark, folder)).drop("text")
 
 
 def write_and_read_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

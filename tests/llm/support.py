@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " ",
     "\n\n \t",
     "one",
-    "It's  we'll  they've  x 　 y\x85 z\x1c w\r\n\r\n  indented\x0b\x0c",
-    "naïve café ß 漢字かな 🙂🙂 é \x00 nul",
+    "It's  we'll\u00a0 they've\u2003\u2003x \u3000 y\x85 z\x1c w\r\n\r\n  indented\x0b\x0c",
+    "naïve café ß 漢字かな 🙂🙂 e\u0301 \x00 nul",
     "<|endoftext|> 12345 3.14 ''s 'll'",
     "a" * 700,
 ]

@@ -68,7 +68,7 @@ def test_very_deep_and_long_pages_keep_their_text(opening):
 
 
 def test_an_overlong_character_reference_is_no_character():
-    assert render_page(f"a&#{'1' * 5000};b&#{'0' * 5000}65;")[1] == "a�bA"
+    assert render_page(f"a&#{'1' * 5000};b&#{'0' * 5000}65;")[1] == "a\ufffdbA"
 
 
 def test_nulls_repeated_rows_clashing_columns_and_empty_tables(spark):

@@ -9,7 +9,7 @@ import pytest
 
 from chargetrace.llm import queries
 from chargetrace.llm.linear import is_held_out
-from chargetrace.llm.quality import apply_base_rules, drop_low_quality, judge_quality, train_quality
+from chargetrace.llm.quality import apply_base_rules, drop_low_quality, assess_quality, train_quality
 from chargetrace.llm.sql import BASE_RULE_COUNTS
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns
 
@@ -64,9 +64,10 @@ def test_nulls_repeated_rows_clashing_columns_and_empty_tables(spark, model):
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.where("kept = 'mine'").collect()) == Counter(good)
-    judged = judge_quality(docs, model).collect()
-    assert len(judged) == 7 and all(0 <= row.quality_score <= 1 and row.kept == (row.grade != "low") for row in judged)
-    assert judge_quality(documents(spark, []), model).collect() == []
+    assessed = assess_quality(docs, model).collect()
+    assert len(assessed) == 7
+    assert all(0 <= row.quality_score <= 1 and row.kept == (row.grade != "low") for row in assessed)
+    assert assess_quality(documents(spark, []), model).collect() == []
 
 
 @pytest.mark.parametrize("labels, kept", [([], 2), ([(0, 1), (1, 1)], 2), ([(0, 0), (1, 0)], 0)])
@@ -77,7 +78,7 @@ def test_labels_of_one_class_give_a_constant_model(spark, labels, kept):
 
 def test_the_query_agrees_with_its_sql_and_with_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    rows = queries.judge_quality(spark, folder).collect()
+    rows = queries.assess_quality(spark, folder).collect()
     connection = duckdb.connect()
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
     assert sorted(row[:7] for row in rows) == sorted(connection.sql(BASE_RULE_COUNTS).fetchall())

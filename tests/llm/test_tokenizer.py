@@ -19,7 +19,7 @@ def encode(texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("aZs'tl1.é漢 \n\t\x1c\x85\xa0   　—", max_size=20) | st.text(), max_size=5))
+@given(st.lists(st.text("aZs'tl1.é漢 \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000—", max_size=20) | st.text(), max_size=5))
 def test_any_text_is_encoded_as_the_library_would(texts):
     assert encode(texts) == list(map(library_ids, texts))
 
