@@ -12,11 +12,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chargetrace.llm.ragged import slices_of
+from chargetrace.llm.workers import task_memory
 from chargetrace.session import make_importable, settings, work_folder
 
 # Texts are worked on in slices of about this size, which bounds every temporary array by it or by one long text.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
+_WHILE_STORING = {
+    # The shuffle files that lead to a stored table are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -39,8 +45,8 @@ def map_partitions(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
-            yield _record_batch(columns, fields)
+        with task_memory():
+            yield from (_record_batch(columns, fields) for columns in function(filter(len, batches)))
 
     return rows.mapInArrow(convert, schema)
 
@@ -62,19 +68,29 @@ def with_columns(rows: DataFrame, function: Callable[..., Columns], schema: str,
     Only the inputs are sent to Python, in slices if the first is text; the other columns stay in the JVM.
     """
     make_importable(rows.sparkSession)
+    # Without this mark, a later filter on one of the new columns would be given a second call of the function.
+    result, holder = struct_function(function, schema).asNondeterministic()(*inputs), unused_name()
+    added = {name: F.col(holder)[name] for name in StructType.fromDDL(schema).names}
+    return rows.withColumn(holder, result).withColumns(added).drop(holder)
+
+
+def struct_function(function: Callable[..., Columns], schema: str) -> Callable[..., Column]:
+    """``function`` as a column function whose values are structs of ``schema``."""
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
-    def derive(*batch: pa.Array) -> pa.Array:
+    def derive(batch: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
+        batch = batch if isinstance(batch, tuple) else (batch,)
         slices = [slice(None)] if pa.types.is_primitive(batch[0].type) else text_slices(batch[0])
         parts = (function(*(column[part] for column in batch)) for part in slices)
         structs = [_record_batch(columns, fields).to_struct_array() for columns in parts]
         return pa.chunked_array(structs, pa.struct(fields)).combine_chunks()
 
-    # Without this mark, a later filter on one of the new columns would be given a second call of the function.
-    result = F.arrow_udf(derive, added).asNondeterministic()(*inputs)
-    holder = unused_name()
-    return rows.withColumn(holder, result).withColumns({name: F.col(holder)[name] for name in added.names}).drop(holder)
+    def derive_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_memory():
+            yield from map(derive, batches)
+
+    return F.arrow_udf(derive_all, added)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -108,13 +124,10 @@ def unused_name() -> str:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which outlives any executor and is read by column.
-
-    The shuffle files that led to the table are of no further use, so Spark is told to release them at once.
-    """
+    """Compute ``rows`` once into a table in the shared folder, which outlives any executor and is read by column."""
     spark = rows.sparkSession
     path = work_folder(spark, purpose)
-    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with settings(spark, _WHILE_STORING):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,7 +1,8 @@
 """What the text classifiers share: sparse features, optimisers and the choice of training rows."""
 
+from array import array
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.llm.batches import Columns, map_text_slices, text_of
-from chargetrace.llm.ragged import Ragged, run_offsets
+from chargetrace.llm.ragged import Ragged, offsets_of, run_offsets, slices_of
 
 _FOLDS = 5
+_FETCHES = 8
+_BLOCK_VALUES = 1 << 18
 _REMEMBERED_STEPS = 8
 
 
@@ -35,25 +38,35 @@ class Features:
     def __len__(self) -> int:
         return len(self.columns)
 
-    def take(self, rows: np.ndarray) -> Self:
-        """These rows."""
-        return type(self)(self.columns.take(rows), Ragged(self.amounts, self.columns.offsets).take(rows).values)
+    def __getitem__(self, rows: slice) -> Self:
+        start, stop = self.columns.offsets[[rows.start, rows.stop]]
+        return type(self)(self.columns[rows], self.amounts[start:stop])
 
     def select(self, columns: np.ndarray, width: int) -> Self:
-        """Only these of the ``width`` columns, renumbered from 0."""
-        numbers = np.full(width, -1, np.int32)
-        numbers[columns] = np.arange(len(columns))
-        renumbered = numbers[self.columns.values]
-        kept = renumbered >= 0
-        return type(self)(Ragged(renumbered, self.columns.offsets).where(kept), self.amounts[kept])
+        """Only these ascending ones of the ``width`` columns, renumbered from 0."""
+        wanted = np.zeros(width, bool)
+        wanted[columns] = True
+        kept = np.flatnonzero(wanted[self.columns.values])
+        renumbered = Ragged(columns.searchsorted(self.columns.values[kept]), kept.searchsorted(self.columns.offsets))
+        return type(self)(renumbered, self.amounts[kept])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        return self.columns.sums(weights.take(self.columns.values) * self.amounts)
+        sums = np.empty(len(self))
+        for rows, block in self._blocks():
+            sums[rows] = block.columns.sums(weights.take(block.columns.values) * block.amounts)
+        return sums
 
     def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         """Each column's weighted sum."""
-        return np.bincount(self.columns.values, row_weights.repeat(self.columns.lengths) * self.amounts, width)
+        sums = np.zeros(width)
+        for rows, block in self._blocks():
+            np.add.at(sums, block.columns.values, row_weights[rows].repeat(block.columns.lengths) * block.amounts)
+        return sums
+
+    def _blocks(self) -> Iterator[tuple[slice, Self]]:
+        """A few rows at a time, so that no temporary array is as large as the matrix."""
+        return ((rows, self[rows]) for rows in slices_of(self.columns.lengths, _BLOCK_VALUES))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -113,7 +126,10 @@ def sample_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def collect_features(texts: DataFrame, featurize: Callable[[pa.Array], Features]) -> tuple[Features, np.ndarray]:
-    """The features and the labels of sampled texts, in an order that does not depend on the partitioning."""
+    """The features and the labels of sampled texts, in an order that does not depend on the partitioning.
+
+    They are fetched in several parts, straight into their final arrays, and so are held only once.
+    """
 
     def describe(batch: pa.RecordBatch) -> Columns:
         features = featurize(batch["text"])
@@ -121,7 +137,11 @@ def collect_features(texts: DataFrame, featurize: Callable[[pa.Array], Features]
         return [batch["label"], batch["digest"], features.columns.to_binary(), amounts.to_binary()]
 
     texts = texts.select("label", F.xxhash64("text").alias("digest"), "text")
-    rows = map_text_slices(texts, "text", describe, "label int, digest long, columns binary, amounts binary").toArrow()
-    rows = rows.sort_by([("digest", "ascending"), ("label", "ascending")])
-    columns, amounts = (Ragged.of_bytes(rows[name].combine_chunks()) for name in ("columns", "amounts"))
-    return Features(columns.view(np.int32), amounts.values.view(np.float32)), rows["label"].to_numpy()
+    rows = map_text_slices(texts, "text", describe, "label int, digest long, columns binary, amounts binary")
+    labels, lengths, columns, amounts = [], [], array("i"), array("f")
+    for row in rows.repartition(_FETCHES, "digest").sortWithinPartitions("digest", "label").toLocalIterator():
+        labels.append(row.label)
+        lengths.append(len(row.columns) // columns.itemsize)
+        columns.frombytes(row.columns)
+        amounts.frombytes(row.amounts)
+    return Features(Ragged(np.asarray(columns), offsets_of(lengths)), np.asarray(amounts)), np.array(labels, np.int64)

@@ -60,22 +60,24 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     sample that lacks either class gives a constant model, and an empty one keeps everything.
     """
     texts = sample_texts(docs, sample_ids(known_labels(labels, "quality"), max_rows))
-    features, good = collect_features(apply_base_rules(texts).where("NOT base_failed"), _frequencies)
-    n_good, n_bad = good.sum(), len(good) - good.sum()
+    features, good = collect_features(texts, _frequencies)
+    passed = features.columns.lengths > 0
+    columns, good = Ragged(features.columns.values, offsets_of(features.columns.lengths[passed])), good[passed]
+    features, n_good, n_bad = Features(columns, features.amounts), good.sum(), len(good) - good.sum()
     if min(n_good, n_bad) < 2:
         return QualityModel(np.zeros(_WIDTH, np.float32), float(np.log((n_good + 1) / (n_bad + 1))))
 
-    scale = 1 / np.sqrt(features.column_sums(np.full(len(good), 1 / len(good)), _WIDTH) + _RARE_FREQUENCY)
-    features = Features(features.columns, features.amounts * scale.astype(np.float32)[features.columns.values])
-    by_class, margins, mean = good.argsort(kind="stable"), np.empty(len(good)), np.zeros(_WIDTH + 1)
-    for half, other in ((by_class[::2], by_class[1::2]), (by_class[1::2], by_class[::2])):
-        fitted = _fit_logistic(features.take(half), good[half], _WIDTH, _PENALTY)
-        margins[other] = features.take(other).dot(fitted[:-1]) + fitted[-1]
+    everyone, first_half = np.ones(len(good), bool), good.argsort(kind="stable").argsort() % 2 == 0
+    scale = 1 / np.sqrt(features.column_sums(everyone / len(good), _WIDTH) + _RARE_FREQUENCY)
+    margins, mean = np.empty(len(good)), np.zeros(_WIDTH + 1)
+    for half in (first_half, ~first_half):
+        fitted = _fit_logistic(features, good, half, scale, _PENALTY)
+        margins[~half] = features.dot(fitted[:-1])[~half] + fitted[-1]
         mean += fitted / 2
     targets = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     one_column = Ragged(np.zeros(len(good), np.int32), np.arange(len(good) + 1))
-    slope, shift = _fit_logistic(Features(one_column, margins), targets, 1, 0.0)
-    return QualityModel((slope * scale * mean[:-1]).astype(np.float32), float(slope * mean[-1] + shift))
+    slope, shift = _fit_logistic(Features(one_column, margins), targets, everyone, np.ones(1), 0.0)
+    return QualityModel((slope * mean[:-1]).astype(np.float32), float(slope * mean[-1] + shift))
 
 
 def apply_base_rules(docs: DataFrame) -> DataFrame:
@@ -176,22 +178,30 @@ def _trim(grams: Ragged, count: int) -> Ragged:
 
 
 def _frequencies(texts: pa.Array) -> Features:
+    """The share of each column among a text's n-grams. A text that fails the base rules has none."""
     data = Ragged.of_bytes(texts)
-    grams = _ngrams(data, Words.of(data))
+    words = Words.of(data)
+    grams, failed = _ngrams(data, words), _counts(data, words)[-1]
     order = np.concatenate([gram.row_numbers() for gram in grams]).argsort(kind="stable")
     joined = Ragged(np.concatenate([gram.values for gram in grams])[order], sum(gram.offsets for gram in grams))
-    counted = Features.count(joined)
+    counted = Features.count(joined.where(~failed.repeat(joined.lengths)))
     return Features(counted.columns, counted.amounts / joined.lengths.repeat(counted.columns.lengths))
 
 
-def _fit_logistic(features: Features, targets: np.ndarray, width: int, penalty: float) -> np.ndarray:
-    """The weights, followed by the bias, that minimise the mean logistic loss plus a penalty on squared weights."""
+def _fit_logistic(
+    features: Features, targets: np.ndarray, rows: np.ndarray, scale: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The weights, followed by the bias, with the least mean logistic loss on the marked ``rows``.
+
+    The squares of the weights are penalised, each in units of its column's ``scale``.
+    """
+    shares = rows / rows.sum()
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        margins = features.dot(weights) + point[-1]
-        loss = np.mean(np.logaddexp(0, margins) - targets * margins) + penalty / 2 * (weights @ weights)
-        slopes = (sigmoid(margins) - targets) / len(targets)
-        return loss, np.append(features.column_sums(slopes, width) + penalty * weights, slopes.sum())
+        margins = features.dot(scale * weights) + point[-1]
+        loss = shares @ (np.logaddexp(0, margins) - targets * margins) + penalty / 2 * (weights @ weights)
+        slopes = shares * (sigmoid(margins) - targets)
+        return loss, np.append(scale * features.column_sums(slopes, len(scale)) + penalty * weights, slopes.sum())
 
-    return minimize(objective, np.zeros(width + 1), _STEPS)
+    return minimize(objective, np.zeros(len(scale) + 1), _STEPS) * np.append(scale, 1)

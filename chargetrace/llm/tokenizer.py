@@ -1,7 +1,6 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from chargetrace.errors import InputError
 from chargetrace.llm.ragged import Ragged, offsets_of
 from chargetrace.llm.words import hash_rows, is_space, number_distinct
+from chargetrace.llm.workers import kept_between_tasks
 
 ID_TYPE = "<u4"
 # Larger than other slices, because a word is looked up once per slice however often it occurs there.
@@ -30,9 +30,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-@lru_cache(maxsize=1)
 def document_encoder(definition: str) -> "DocumentEncoder":
     """This process's encoder for the JSON text of a tokenizer, kept from task to task."""
+    return kept_between_tasks(_load_encoder, definition)
+
+
+def _load_encoder(definition: str) -> "DocumentEncoder":
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return DocumentEncoder(Tokenizer.from_str(definition))

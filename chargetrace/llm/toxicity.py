@@ -139,12 +139,13 @@ def _telling_columns(features: Features, confirmed: np.ndarray, prior: float) ->
     """The columns that stand in far more confirmed texts than their frequency in unlabelled ones accounts for."""
     if confirmed.all() or not confirmed.any():
         return np.empty(0, np.int64)
-    of_confirmed = confirmed.repeat(features.columns.lengths)
-    columns, in_confirmed = np.unique(features.columns.values[of_confirmed], return_counts=True)
-    toxic = prior * (~confirmed).sum() * in_confirmed / confirmed.sum()
-    texts = np.maximum(np.bincount(features.columns.values[~of_confirmed], minlength=_WIDTH)[columns], toxic)
+    present = Features(features.columns, np.broadcast_to(1.0, len(features.amounts)))
+    in_confirmed = present.column_sums(confirmed, _WIDTH)
+    columns = np.flatnonzero(in_confirmed > 1)
+    toxic = prior * (~confirmed).sum() * in_confirmed[columns] / confirmed.sum()
+    texts = np.maximum(present.column_sums(~confirmed, _WIDTH)[columns], toxic)
     beyond_chance = toxic - prior * texts >= _MIN_DEVIATIONS * np.sqrt(texts * prior * (1 - prior))
-    return columns[(in_confirmed > 1) & (toxic >= _MIN_TOXIC_SHARE * (texts + 1)) & beyond_chance]
+    return columns[(toxic >= _MIN_TOXIC_SHARE * (texts + 1)) & beyond_chance]
 
 
 def _features(texts: pa.Array, used: np.ndarray | None = None) -> Features:
