@@ -18,10 +18,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetrace.errors import InputError
-from chargetrace.llm.batches import SLICE_BYTES, Columns, column_ddl, map_partitions, text_of, text_slices
+from chargetrace.llm.batches import (
+    SLICE_BYTES,
+    Columns,
+    column_ddl,
+    map_partitions,
+    struct_function,
+    text_of,
+    text_slices,
+)
 from chargetrace.llm.ragged import Ragged, offsets_of, ranges, slices_of
+from chargetrace.operators.skew import skew_join
+from chargetrace.session import make_importable
 
 PART_TURNS = 1024
+# The id is wrapped in a struct, which joins even if the id is null.
+_BLOCK = ["conversation", "block"]
 _TEXT_SEGMENT = 3
 _DIGESTS_PER_BATCH = 10_000
 
@@ -70,7 +82,7 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """``conv_id``, ``part``, the formatted ``text`` and its ``loss_spans``, from rows of one turn each.
+    """``conv_id``, ``part``, ``n_parts``, the formatted ``text`` and its ``loss_spans``, from rows of one turn each.
 
     A span has the ``start`` and ``stop``, in code points, of one learnt text. A conversation is one row unless it has
     turns numbered below 0 or from ``part_turns`` on, or more turns than that. It then has several, which different
@@ -83,22 +95,26 @@ def format_conversations(
         raise InputError("part_turns must be at least 1")
     block = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1)).alias("block")
     said = [text_of(name).alias(name) for name in ("role", "text")]
-    rows = turns.select(F.col("conv_id").alias("conv_id"), "turn", block, *said)
-    place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")) - 1
-    rows = rows.withColumn("place", place).withColumn("piece", F.floor(F.col("place") / part_turns))
-    parts = rows.groupBy("conv_id", "block", "piece").agg(
+    rows = turns.select(F.struct(F.col("conv_id").alias("conv_id")).alias("conversation"), "turn", block, *said)
+    blocks = rows.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / part_turns).alias("pieces"))
+    totals = blocks.groupBy("conversation").agg(F.sum("pieces").alias("n_parts"))
+    counted = skew_join(blocks.drop("pieces"), totals, ["conversation"])
+
+    place = F.row_number().over(Window.partitionBy(*_BLOCK, "n_parts").orderBy("turn", "role", "text")) - 1
+    rows = rows.join(counted, _BLOCK).withColumn("place", place)
+    parts = rows.groupBy(*_BLOCK, "n_parts", F.floor(F.col("place") / part_turns).alias("piece")).agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
         F.sum(F.octet_length("role") + F.octet_length("text")).alias("size"),
     )
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part in slices_of(batch["size"].to_numpy(), SLICE_BYTES):
-                yield [batch["conv_id"][part], batch["part"][part], *assemble_turns(batch["turns"][part], template)]
+    def assemble(sizes: pa.Array, listed: pa.Array) -> Columns:
+        slices = [assemble_turns(listed[part], template) for part in slices_of(sizes.to_numpy(), SLICE_BYTES)]
+        return [pa.concat_arrays(column) for column in zip(*slices)]
 
-    schema = "part struct<block: long, piece: long>, text string, loss_spans array<struct<start: long, stop: long>>"
-    parts = parts.select("conv_id", F.struct("block", "piece").alias("part"), "turns", "size")
-    return map_partitions(parts, assemble, f"{column_ddl(parts, 'conv_id')}, {schema}")
+    make_importable(turns.sparkSession)
+    assembled = struct_function(assemble, "text string, loss_spans array<struct<start: long, stop: long>>")
+    parts = parts.withColumn("assembled", assembled("size", "turns"))
+    return parts.select("conversation.conv_id", F.struct("block", "piece").alias("part"), "n_parts", "assembled.*")
 
 
 def assemble_turns(conversations: pa.Array, template: ChatTemplate) -> tuple[pa.Array, pa.Array]:
@@ -134,7 +150,7 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     Gives ``n_turns``; ``turns_sha256``, of role, line break, text and line break for every turn; ``loss_chars`` and
     ``loss_sha256``, of the unescaped text under the loss mask; and ``formatted_chars``. A hash takes its input in
-    order, so a conversation's parts stream through one task, which holds one batch at a time.
+    order, so the parts of a long conversation stream through one task, a batch at a time. The others are not shuffled.
     """
 
     def digest(conv_id: object, parts: Iterator[dict]) -> tuple:
@@ -156,5 +172,6 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
             yield list(map(list, zip(*rows)))
 
     schema = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = formatted.where("n_parts = 1").union(ordered)
     return map_partitions(ordered, read_back, f"{column_ddl(formatted, 'conv_id')}, {schema}")
