@@ -10,7 +10,6 @@ import heapq
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from chargetrace.errors import InputError
 from chargetrace.llm.batches import SLICE_BYTES, Columns, column_ddl, map_partitions, map_text_slices, text_of
 from chargetrace.llm.ragged import Ragged, offsets_of, slices_of
+from chargetrace.llm.workers import kept_between_tasks
 from chargetrace.operators.skew import spread
 
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs and white space.
@@ -42,7 +42,7 @@ class Chunking:
     beyond a match.
     """
 
-    size: int = 1 << 16
+    size: int = 1 << 14
     overlap: int = 256
     pattern: str = SPLIT_PATTERN
 
@@ -111,7 +111,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunking: Chunking = Chun
 
     def encode_whole(batch: pa.RecordBatch) -> Columns:
         split = regex.compile(chunking.pattern).findall
-        return [batch["doc_id"], _piece_encoder(rank_file.value).encode(map(split, batch["text"].to_pylist()))]
+        return [batch["doc_id"], _vocabulary(rank_file).encode(map(split, batch["text"].to_pylist()))]
 
     def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_struct_array())
@@ -120,7 +120,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunking: Chunking = Chun
             copies = sum(row["number"].as_py() == 0 for row in found)
             chunks = [row["text"].as_py() for row in found[::copies]]
             pieces = chunking.stitch(chunks, [row["lengths"].values.to_numpy() for row in found[::copies]])
-            yield from [[[doc_id], _piece_encoder(rank_file.value).encode([pieces])]] * copies
+            yield from [[[doc_id], _vocabulary(rank_file).encode([pieces])]] * copies
 
     scanned = _scan_chunks(texts.where(~fits), chunking)
     gathered = spread(scanned, "doc_id", "digest").sortWithinPartitions("doc_id", "digest", "number")
@@ -139,7 +139,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     kept = rows.drop("ids").schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokens = _token_table(rank_file.value)
+        tokens = _vocabulary(rank_file).tokens
         for batch in batches:
             for part in slices_of(batch["ids"].value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
                 ids = batch["ids"][part]
@@ -171,12 +171,15 @@ def _scan_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return map_text_slices(spread(chunks, "doc_id", "digest", "number"), "text", scan, f"{schema}, lengths array<int>")
 
 
-class _PieceEncoder(dict[str, bytes]):
-    """The ids of the pre-tokens met so far, as packed integers; a new one is merged when it is asked for."""
+class _Vocabulary(dict[str, bytes]):
+    """The ``tokens`` by id, and the packed ids of the pre-tokens met so far; a new one is merged when asked for."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, rank_file: bytes) -> None:
         super().__init__()
-        self._ranks = ranks
+        cells = rank_file.split()
+        self._ranks = dict(zip(map(base64.b64decode, cells[::2]), map(int, cells[1::2]), strict=True))
+        by_rank = {rank: token for token, rank in self._ranks.items()}
+        self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", merge_pairs(piece.encode(), self._ranks)).tobytes()
@@ -196,17 +199,5 @@ def _share(rows: DataFrame, ranks_path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
 
-def _ranks(rank_file: bytes) -> dict[bytes, int]:
-    cells = rank_file.split()
-    return dict(zip(map(base64.b64decode, cells[::2]), map(int, cells[1::2]), strict=True))
-
-
-@lru_cache(maxsize=1)
-def _piece_encoder(rank_file: bytes) -> _PieceEncoder:
-    return _PieceEncoder(_ranks(rank_file))
-
-
-@lru_cache(maxsize=1)
-def _token_table(rank_file: bytes) -> pa.Array:
-    tokens = {rank: token for token, rank in _ranks(rank_file).items()}
-    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
+def _vocabulary(rank_file: Broadcast) -> _Vocabulary:
+    return kept_between_tasks(_Vocabulary, rank_file.value)
