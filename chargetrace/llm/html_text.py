@@ -90,7 +90,7 @@ class _Flow:
     def _add_element(self, element: Element) -> None:
         if element.tag == "br":
             self.end_line(even_if_empty=True)
-        elif element.tag not in _ON_OWN_LINES:
+        elif element.tag not in _ON_OWN_LINES and not element.styled_as_block:
             self.add_children(element)
         else:
             set_off = element.tag in _SET_OFF and not (self._in_list and element.tag in LISTS)

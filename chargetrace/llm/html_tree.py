@@ -2,7 +2,8 @@
 
 It follows the HTML standard's rules for implied tags: a paragraph ends where a block begins, a list item or table cell
 where the next does, and a cell gets the row and the row group that it lacks. Visibility comes from the kind of element,
-its attributes and its inline style; style sheets and scripts are not run.
+its attributes, its inline style and the page's own style sheets. Linked sheets are not fetched and scripts are not run,
+so the page as a whole is always shown: one that hides its body does so only until a script has loaded.
 """
 
 import re
@@ -11,6 +12,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
+from chargetrace.llm.html_style import StyleSheet, media_applies
+
 # Kinds of elements, as the HTML standard sorts them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -29,6 +32,7 @@ _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title"
     " video".split()
 )
+_METADATA = frozenset("base link meta noscript script style title".split())
 _SCOPE_LIMITS = frozenset("applet caption marquee object table td template th".split())
 _ITEM_LIMITS = (BLOCKS | _SCOPE_LIMITS) - {"address", "div", "p"}
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -44,6 +48,9 @@ _ENDED_BY = {
     "button": ({"button"}, _SCOPE_LIMITS),
     "table": ({"table"}, _SCOPE_LIMITS),
 }
+# The values of the CSS property "display" that give an element lines of its own.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
+_IS_VISIBLE = {"collapse": False, "hidden": False, "visible": True}
 # As in browsers, elements that nest deeper than this become neighbours, and keep their text.
 MAX_DEPTH = 128
 
@@ -66,13 +73,23 @@ class Element:
     displayed: bool = True
     visible: bool = True
     preformatted: bool = False
+    styled_as_block: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
 
 def build_tree(html: str) -> tuple[Element, str]:
     """The shown elements and text of a page, under one root, and the page's title."""
-    builder, title, position = _TreeBuilder(), None, 0
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    builder = _TreeBuilder()
+    title = _read_markup(html, builder)
+    if builder.styled_late:
+        _read_markup(html, builder := _TreeBuilder(builder.sheet))
+    return builder.root, title
+
+
+def _read_markup(html: str, builder: "_TreeBuilder") -> str:
+    """Give the builder a page's tags and text, and return the title."""
+    title, position = None, 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             builder.add_text(_decode(html[position : markup.start()]))
@@ -86,22 +103,33 @@ def build_tree(html: str) -> tuple[Element, str]:
             if tag == "title" and title is None:
                 title = " ".join(text.split())
     builder.add_text(_decode(html[position:]))
-    return builder.root, title or ""
+    return title or ""
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
-        self.root = Element("body", {})
-        self._open, self._open_tags = [self.root], Counter()
+    """Gathers style rules as it meets them, unless it is given the whole ``sheet``.
+
+    ``styled_late`` says that some came after shown content, to which they apply as well.
+    """
+
+    def __init__(self, sheet: StyleSheet | None = None) -> None:
+        self.root, self._page = Element("body", {}), Element("html", {})
+        self.sheet, self.styled_late, self._gathers_rules = sheet or StyleSheet(), False, sheet is None
+        self._open, self._open_tags, self._has_content = [self.root], Counter(), False
 
     def add_text(self, text: str) -> None:
         parent = self._open[-1]
-        if text and parent.displayed and parent.visible and not _is_folded(parent):
+        if parent.tag == "style":
+            self._add_rules(text, parent.attributes.get("media", ""))
+        elif text and parent.displayed and parent.visible and not _is_folded(parent):
             if parent.tag not in _TABLE_FRAME or not text.isspace():
                 parent.children.append(text)
 
     def start(self, tag: str, attribute_text: str = "") -> bool:
         """Take a start tag, and tell whether its element is now open."""
+        if tag in ("html", "body"):
+            outer = self.root if tag == "body" else self._page
+            outer.attributes = outer.attributes or _attributes(attribute_text)
         if tag in ("html", "head", "body", "col", "colgroup") or tag in _TABLE_PARTS and not self._open_tags["table"]:
             return False
         if tag in _TABLE_PARTS:
@@ -112,7 +140,7 @@ class _TreeBuilder:
             self._close(("p",), _SCOPE_LIMITS)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close_from(len(self._open) - 1)
-        element = _styled(tag, _attributes(attribute_text), self._open[-1])
+        element = self._styled(tag, _attributes(attribute_text))
         self._close_from(MAX_DEPTH)
         if element.displayed:
             self._open[-1].children.append(element)
@@ -137,6 +165,24 @@ class _TreeBuilder:
         else:
             self._end_inline(tag)
 
+    def _add_rules(self, css: str, media: str) -> None:
+        if self._gathers_rules and not self._open_tags["template"] and media_applies(media) and self.sheet.add(css):
+            self.styled_late |= self._has_content
+
+    def _styled(self, tag: str, attributes: dict[str, str]) -> Element:
+        """A new element under the innermost open one, with what it inherits and what its styles say."""
+        parent, element = self._open[-1], Element(tag, attributes)
+        style = self.sheet.style_of(element, [self._page, *self._open])
+        hidden = tag in _NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        folded = tag != "summary" and _is_folded(parent)
+        element.displayed = parent.displayed and not hidden and not folded and style.get("display") != "none"
+        element.visible = _IS_VISIBLE.get(style.get("visibility"), parent.visible)
+        spacing = style.get("white-space", "pre" if parent.preformatted or tag in PREFORMATTED else "normal")
+        element.preformatted = spacing.startswith("pre")
+        element.styled_as_block = style.get("display") in _BLOCK_DISPLAYS
+        self._has_content |= tag not in _METADATA
+        return element
+
     def _end_inline(self, tag: str) -> None:
         """End an inline element. Blocks that were opened inside it go on, but no longer inherit from it."""
         depth = self._depth_of((tag,), _SCOPE_LIMITS)
@@ -145,7 +191,7 @@ class _TreeBuilder:
             blocks = [element for element in self._open[depth:] if element.tag in BLOCKS]
             self._close_from(depth)
             for block in blocks:
-                if not shown and (block := _styled(block.tag, block.attributes, self._open[-1])).displayed:
+                if not shown and (block := self._styled(block.tag, block.attributes)).displayed:
                     self._open[-1].children.append(block)
                 self._open.append(block)
                 self._open_tags[block.tag] += 1
@@ -188,18 +234,3 @@ def _attributes(text: str) -> dict[str, str]:
 
 def _is_folded(element: Element) -> bool:
     return element.tag == "details" and "open" not in element.attributes
-
-
-def _styled(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    hidden = tag in _NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
-    displayed = parent.displayed and not hidden and (tag == "summary" or not _is_folded(parent))
-    element = Element(tag, attributes, displayed, parent.visible, parent.preformatted or tag in PREFORMATTED)
-    for declaration in attributes["style"].lower().split(";") if "style" in attributes else ():
-        name, _, value = (part.strip() for part in declaration.partition("!")[0].partition(":"))
-        if name == "display":
-            element.displayed = displayed and value != "none"
-        elif name == "visibility" and value in ("collapse", "hidden", "visible"):
-            element.visible = value == "visible"
-        elif name == "white-space":
-            element.preformatted = value.startswith("pre")
-    return element

@@ -39,6 +39,24 @@ HIDDEN = [
     "<ul><li hidden>no</ul><table><tr hidden><td>no</table>",
     "<svg><desc>no</desc><title/></svg><video><p>no</video>",
 ]
+STYLED_PAGE = "<html class=js><body id=top><div class='box wide'>a<b id=one class=x>b<i data-k=v>c</i></b><i>d</i>"
+SHEETS = {
+    ".x { display: none }": "ad",
+    ".X, #ONE, .box.narrow, p i { display: none }": "abcd",
+    "I, .absent { color: red; visibility: hidden }": "ab",
+    ".wide.box > i { display: none }": "abc",
+    "html.js #top div > * i { display: none }": "abd",
+    "[data-k='v'], [data-j] { display: none }": "abd",
+    "div { visibility: hidden } b i { visibility: visible }": "c",
+    "#one { display: inline } div.box .x { display: none }": "abcd",
+    "#one { display: inline } b { display: none !important }": "ad",
+    "b { display: none } b { display: block }": "a\nbc\nd",
+    "b:hover, b::before, b + i, > b, p:not(a, b, i), { display: none }": "abcd",
+    "body, html { display: none }": "abcd",
+    "@import 'a;b'; /* i { display: none } */ b { content: '}'; display: none": "ad",
+    "@media print { b { display: none } } @keyframes k { b { display: none } } i { display: none }": "ab",
+    "@media (max-width: 600px) { i { display: none } } @media all and (min-width: 40em) { b { display: none } }": "ad",
+}
 
 
 @pytest.mark.parametrize("html, text", LAYOUTS.items())
@@ -51,6 +69,29 @@ def test_hidden_content_is_left_out_and_what_follows_is_not(html):
     assert render_page(html + "yes")[1] == "yes"
 
 
+@pytest.mark.parametrize("css, text", SHEETS.items())
+def test_a_style_sheet_applies_wherever_it_stands(css, text):
+    assert render_page(f"<style>{css}</style>{STYLED_PAGE}")[1] == text
+    assert render_page(f"{STYLED_PAGE}<style>{css}</style>")[1] == text
+
+
+def test_inline_styles_and_later_sheets_win_unless_a_rule_is_important():
+    page = "<style>#a { display: none } i { display: none !important } u { display: none }</style>"
+    page += "<u>one</u> <b id=a style=display:inline>two</b><i style=display:inline>no</i>"
+    assert render_page(page + "<style>u { display: inline }</style>")[1] == "one two"
+
+
+@pytest.mark.parametrize("holder", ["<style media=print>%s</style>", "<template><style>%s</style></template>"])
+def test_a_sheet_that_is_not_in_force_hides_nothing(holder):
+    assert render_page(holder % "p { display: none }" + "<p>yes")[1] == "yes"
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}[]>,;:'\"*.#= \n", "/*", "@media", "b", "display:none"]), max_size=25))
+def test_a_broken_sheet_leaves_the_text_of_the_body(pieces):
+    assert render_page(f"<style>{''.join(pieces)}</style>yes<b></b>")[1] == "yes"
+
+
 def test_parts_of_hidden_content_can_be_shown():
     html = "<i style='visibility:hidden'>no<b style='visibility:visible'>a</b></i><details><summary>b</summary>no"
     assert render_page(html + "</details><details open>c</details>")[1] == "a\nb\nc"
