@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash (Charikar, 2002; Manku, Jain and Das Sarma, 2007).
 
 Documents with equal fingerprints are collapsed first. The 64 bits are then cut into more parts than the radius, so two
-close fingerprints agree in several whole parts and meet in the bucket that those parts key. Buckets are compared in
-bit-sliced tiles of bounded size, and a task emits only a spanning forest of the links that it finds.
+close fingerprints agree in several whole parts and meet in the bucket that those parts key. A crowded bucket is split
+by further bits in the same way. Buckets are compared in bit-sliced tiles of bounded size, and a task emits only a
+spanning forest of the links that it finds.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -30,6 +31,9 @@ TILE_SIZE = 2048
 _SEED = 42
 _MAX_RADIUS = 16
 _MAX_KEY_PARTS = 4
+# A bucket is crowded if tiling it would copy each member more often than this.
+_CROWDED_SLICES = 16
+_BUCKET = ["mask", "key"]
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -81,21 +85,40 @@ def link_fingerprints(nodes: DataFrame, radius: int = RADIUS, tile_size: int = T
     """Edges ``a``, ``b`` that connect distinct values of ``fingerprint`` just as all links within ``radius`` would."""
     if not 0 <= radius <= _MAX_RADIUS or tile_size < 1:
         raise InputError(f"radius must be from 0 to {_MAX_RADIUS} and tile_size at least 1")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in key_masks(nodes.count(), radius, tile_size)))
-    members = nodes.select("fingerprint", F.explode(masks).alias("mask")).selectExpr("*", "fingerprint & mask AS key")
-    buckets = members.groupBy("mask", "key").count().where("count > 1")
-    buckets = buckets.select("mask", "key", F.ceil(F.col("count") / tile_size).alias("slices"))
+    members = nodes.select("fingerprint", _each(key_masks(nodes.count(), radius, tile_size)).alias("mask"))
+    members = fill_buckets(members, radius, _CROWDED_SLICES * tile_size)
     # A bucket that is larger than a tile is cut into slices, and every two slices make a tile.
-    members = skew_join(members, buckets, ["mask", "key"]).selectExpr(
+    members = members.withColumn("slices", F.ceil(F.col("count") / tile_size)).selectExpr(
         "*", "pmod(xxhash64(fingerprint), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
     )
-    tile = ["mask", "key", "low", "high"]
+    tile = [*_BUCKET, "low", "high"]
     members = members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     sides = [F.expr(f"collect_list(fingerprint) FILTER (WHERE own = {side}) AS {side}s") for side in ("low", "high")]
     tiles = spread(members, *tile).groupBy(*tile).agg(*sides).select("mask", "lows", "highs")
     return map_partitions(tiles, partial(_link_tiles, radius=radius), "a long, b long")
 
 
+def fill_buckets(members: DataFrame, radius: int, crowded_above: int, level: int = 0) -> DataFrame:
+    """Give rows of ``fingerprint`` and ``mask`` their bucket's ``key`` and ``count``, leaving out buckets of one.
+
+    A crowded bucket is replaced by finer ones, again and again, as long as that at least halves its comparisons. Two of
+    its members that lie within ``radius`` still share a bucket afterwards.
+    """
+    members = members.selectExpr("fingerprint", "mask", "fingerprint & mask AS key")
+    buckets = store(members.groupBy(*_BUCKET).count().where("count > 1"), "buckets")
+    crowded = buckets.where(F.col("count") > crowded_above)
+    if crowded.isEmpty():
+        return skew_join(members, buckets, _BUCKET)
+
+    striped = skew_join(members, crowded, _BUCKET).withColumn("stripe", _each(stripe_masks(radius, level)))
+    sizes = striped.groupBy(*_BUCKET, "count", "stripe", F.expr("fingerprint & stripe")).agg(F.count("*").alias("size"))
+    work = sizes.groupBy(*_BUCKET, "count").agg(F.sum(F.pow("size", 2)).alias("comparisons"))
+    split = store(work.where("2 * comparisons <= pow(count, 2)").select(*_BUCKET), "split-buckets")
+    whole = skew_join(members, buckets.join(split, _BUCKET, "left_anti"), _BUCKET)
+    finer = skew_join(striped, split, _BUCKET, "left_semi").selectExpr("fingerprint", "mask | stripe AS mask")
+    return whole.union(fill_buckets(store(finer, "finer-members"), radius, crowded_above, level + 1))
+
+
 def key_masks(count: int, radius: int, tile_size: int) -> list[int]:
     """Signed bit masks such that two fingerprints within ``radius`` agree under one of them.
 
@@ -106,7 +129,22 @@ def key_masks(count: int, radius: int, tile_size: int) -> list[int]:
         key_parts += 1
     parts = radius + key_parts
     part_masks = [(1 << 64 * (part + 1) // parts) - (1 << 64 * part // parts) for part in range(parts)]
-    return np.array([sum(chosen) for chosen in combinations(part_masks, key_parts)], np.uint64).view(np.int64).tolist()
+    return _signed([sum(chosen) for chosen in combinations(part_masks, key_parts)])
+
+
+def stripe_masks(radius: int, level: int) -> list[int]:
+    """The 64 bits dealt into one more signed mask than ``radius``, so as to cut across those of the level before."""
+    parts = radius + 1
+    stripe_of = [(bit + level * (bit // parts)) % parts for bit in range(64)]
+    return _signed([sum(1 << bit for bit in range(64) if stripe_of[bit] == stripe) for stripe in range(parts)])
+
+
+def _signed(masks: list[int]) -> list[int]:
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _each(masks: list[int]) -> Column:
+    return F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks)))
 
 
 def _with_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:

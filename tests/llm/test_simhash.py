@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 
 import numpy as np
@@ -16,10 +16,12 @@ from chargetrace.llm.bit_slices import close_pairs
 from chargetrace.llm.ragged import Ragged
 from chargetrace.llm.simhash import (
     drop_near_duplicates,
+    fill_buckets,
     fingerprints,
     group_near_duplicates,
     key_masks,
     link_fingerprints,
+    stripe_masks,
 )
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns
 
@@ -74,6 +76,26 @@ def test_close_fingerprints_share_a_key_at_any_corpus_size(flipped, count):
     assert any(not any(mask >> bit & 1 for bit in flipped) for mask in key_masks(count, 4, 2048))
 
 
+@given(st.sets(st.integers(0, 63), max_size=16), st.integers(0, 20))
+def test_close_fingerprints_share_a_stripe_at_any_level(flipped, level):
+    assert any(not any(mask >> bit & 1 for bit in flipped) for mask in stripe_masks(len(flipped), level))
+
+
+def test_a_crowded_bucket_is_split_where_that_pays_and_keeps_its_links(spark):
+    draw = random.Random(2)
+    scattered = [draw.getrandbits(52) for _ in range(300)]
+    scattered += [value ^ sum(1 << bit for bit in draw.sample(range(52), 4)) for value in scattered]
+    scattered, dense = [signed(value << 12) for value in scattered], [value << 12 | 1 for value in range(64)]
+    members = spark.createDataFrame([(value, 0xFFF) for value in scattered + dense], "fingerprint long, mask long")
+    buckets = defaultdict(set)
+    for row in fill_buckets(members, 4, 50).collect():
+        buckets[row.mask, row.key, row["count"]].add(row.fingerprint)
+    assert buckets.pop((0xFFF, 1, 64)) == set(dense)
+    assert all(len(bucket) == count <= 50 for (_, _, count), bucket in buckets.items())
+    met = {pair for bucket in buckets.values() for pair in combinations(sorted(bucket), 2)}
+    assert met >= {pair for pair in combinations(sorted(scattered), 2) if distance(*pair) <= 4}
+
+
 @pytest.mark.parametrize("tile_size", [7, 2048])
 def test_tiles_lose_no_link(spark, tile_size):
     values = random_walk(1, 400)
