@@ -10,7 +10,7 @@ import heapq
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -116,11 +116,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunking: Chunking = Chun
     def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_struct_array())
         for (doc_id, _), group in groupby(rows, lambda row: (row["doc_id"].as_py(), row["digest"].as_py())):
-            found = list(group)
-            copies = sum(row["number"].as_py() == 0 for row in found)
-            chunks = [row["text"].as_py() for row in found[::copies]]
-            pieces = chunking.stitch(chunks, [row["lengths"].values.to_numpy() for row in found[::copies]])
-            yield from [[[doc_id], _vocabulary(rank_file).encode([pieces])]] * copies
+            chunks, lengths, copies = _distinct_chunks(group)
+            yield from repeat([[doc_id], _vocabulary(rank_file).encode([chunking.stitch(chunks, lengths)])], copies)
 
     scanned = _scan_chunks(texts.where(~fits), chunking)
     gathered = spread(scanned, "doc_id", "digest").sortWithinPartitions("doc_id", "digest", "number")
@@ -171,6 +168,16 @@ def _scan_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return map_text_slices(spread(chunks, "doc_id", "digest", "number"), "text", scan, f"{schema}, lengths array<int>")
 
 
+def _distinct_chunks(rows: Iterable[pa.StructScalar]) -> tuple[list[str], list[np.ndarray], int]:
+    """A text's chunks, their pre-tokens' lengths and how often its row is repeated. Repeats are counted, not held."""
+    chunks, lengths, count = [], [], 0
+    for count, row in enumerate(rows, 1):
+        if row["number"].as_py() == len(chunks):
+            chunks.append(row["text"].as_py())
+            lengths.append(row["lengths"].values.to_numpy().copy())
+    return chunks, lengths, count // len(chunks)
+
+
 class _Vocabulary(dict[str, bytes]):
     """The ``tokens`` by id, and the packed ids of the pre-tokens met so far; a new one is merged when asked for."""
 
