@@ -54,9 +54,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     have one of the new names. Pieces of equal length are interchangeable, and repeated rows each get a slot.
     """
     salt, rank = unused_name(), unused_name()
-    # Pieces are ranked within salted groups, because most may have one length, such as the capacity.
-    salted = pieces.withColumn(salt, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(task_count(pieces.sparkSession))))
-    salted = store(salted, "pieces")
+    # Pieces are ranked within salted groups, because most may have one length, such as the capacity. Many may share an
+    # id as well, so the salt also depends on where a piece lies, and is stored before anything reads it twice.
+    lot = F.xxhash64("doc_id", "piece", F.spark_partition_id())
+    salted = store(pieces.withColumn(salt, F.pmod(lot, F.lit(task_count(pieces.sparkSession)))), "pieces")
     demand = np.zeros(capacity + 1, np.int64)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     for length, count in salted.groupBy(fitting).count().collect():
