@@ -37,6 +37,7 @@ from chargetrace.sources.folders import Folder
 _MAGIC = b"PFORIDS1"
 _HEADER = struct.Struct("<8sqq")
 _TOKENS_PER_READ = 1 << 19
+_BOUND_CHARS = 128
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,9 @@ def write_token_files(
             yield builder.write(folder, shard, number)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    shards = texts.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    # Rows that share an id are divided among shards too, by bounds that follow the order of their texts but are short.
+    bounds = ["doc_id", F.substring("text", 1, _BOUND_CHARS)]
+    shards = texts.repartitionByRange(task_count(spark), *bounds).sortWithinPartitions("doc_id", "text")
     files = store(map_partitions(shards, write_shard, "file string, shard int, n_docs long, n_tokens long"), "files")
     _with_starts(files).write.parquet(f"{folder}/manifest", mode="append")
 

@@ -49,6 +49,13 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
     assert read == [(doc_id, library_ids(text)) for doc_id, text in rows]
 
 
+def test_rows_that_share_an_id_are_written_by_several_tasks_in_the_order_of_their_texts(spark, tmp_path):
+    texts = [prose(seed, 60) for seed in range(100)]
+    read = round_trip(rows_of(spark, [(None, text) for text in texts]), tmp_path)
+    assert read == [(None, library_ids(text)) for text in sorted(texts)]
+    assert len(list(tmp_path.glob("*.tokens"))) > 4
+
+
 def test_an_empty_table_is_an_empty_corpus(spark, tmp_path):
     assert round_trip(documents(spark, []), tmp_path) == []
 
