@@ -14,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.errors import InputError
@@ -28,7 +28,7 @@ from chargetrace.llm.batches import (
     text_slices,
 )
 from chargetrace.llm.ragged import Ragged, offsets_of, ranges, slices_of
-from chargetrace.operators.skew import skew_join
+from chargetrace.operators.skew import OrderedGroups, has_hot_group, skew_join
 from chargetrace.session import make_importable
 
 PART_TURNS = 1024
@@ -100,9 +100,11 @@ def format_conversations(
     totals = blocks.groupBy("conversation").agg(F.sum("pieces").alias("n_parts"))
     counted = skew_join(blocks.drop("pieces"), totals, ["conversation"])
 
-    place = F.row_number().over(Window.partitionBy(*_BLOCK, "n_parts").orderBy("turn", "role", "text")) - 1
-    rows = rows.join(counted, _BLOCK).withColumn("place", place)
-    parts = rows.groupBy(*_BLOCK, "n_parts", F.floor(F.col("place") / part_turns).alias("piece")).agg(
+    # A block outgrows a task only if its turns lack numbers or share them.
+    hot = has_hot_group(rows, _BLOCK)
+    rows = skew_join(rows, counted, _BLOCK) if hot else rows.join(counted, _BLOCK)
+    rows = OrderedGroups.of(rows, _BLOCK, ["turn", "role", "text"], hot).number("place").rows
+    parts = rows.groupBy(*_BLOCK, "n_parts", F.floor((F.col("place") - 1) / part_turns).alias("piece")).agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
         F.sum(F.octet_length("role") + F.octet_length("text")).alias("size"),
     )

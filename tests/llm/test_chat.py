@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 
 from chargetrace.errors import InputError
 from chargetrace.llm.chat import ChatTemplate, assemble_turns, digest_conversations, format_conversations
+from chargetrace.operators.skew import GROUP_LIMIT_SETTING
+from chargetrace.session import settings as session_settings
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 
 TEMPLATES = [ChatTemplate(), ChatTemplate("«turn»", "«says»", "«end»\n", ("«turn»", "«says»", "«end»"))]
@@ -70,3 +72,14 @@ def test_an_empty_table_stays_empty(spark):
 def test_a_template_that_could_not_be_read_back_is_refused(changes):
     with pytest.raises(InputError):
         ChatTemplate(**changes)
+
+
+def test_unnumbered_turns_that_outgrow_a_task_keep_their_order(spark):
+    # The turns are made up for the test.
+    texts = [f"line {number % 70:02d}" for number in range(90)]
+    rows = [(None, None, "user", text) for text in texts]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "20"}):
+        parts = sorted(format_conversations(turns, part_turns=8).collect(), key=lambda row: row.part)
+    assert [row.n_parts for row in parts] == [12] * 12
+    assert ChatTemplate().parse("".join(row.text for row in parts)) == [("user", text) for text in sorted(texts)]
