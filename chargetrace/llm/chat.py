@@ -103,8 +103,10 @@ def format_conversations(
     # A block outgrows a task only if its turns lack numbers or share them.
     hot = has_hot_group(rows, _BLOCK)
     rows = skew_join(rows, counted, _BLOCK) if hot else rows.join(counted, _BLOCK)
-    rows = OrderedGroups.of(rows, _BLOCK, ["turn", "role", "text"], hot).number("place").rows
-    parts = rows.groupBy(*_BLOCK, "n_parts", F.floor((F.col("place") - 1) / part_turns).alias("piece")).agg(
+    # With n_parts among the keys, a caller's filter on it is applied before the turns are sorted.
+    keys = [*_BLOCK, "n_parts"]
+    rows = OrderedGroups.of(rows, keys, ["turn", "role", "text"], hot).number("place").rows
+    parts = rows.groupBy(*keys, F.floor((F.col("place") - 1) / part_turns).alias("piece")).agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
         F.sum(F.octet_length("role") + F.octet_length("text")).alias("size"),
     )
