@@ -171,7 +171,7 @@ def read_report(
     spark: SparkSession, path: str, kind: ReportKind, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
     """Read a CSV report, or all those in a folder of downloads, as one raw report table."""
-    reports, cells = reports_of(read_report_files(spark, path), kind, style=options.header_style), list(kind.cells)
+    reports, cells = _reports_at(spark, path, kind, options.header_style), list(kind.cells)
     if reports.isEmpty():
         raise InputError(f"No .csv file at {path} has the columns {', '.join(kind.required)}")
     if options.newest_only:
@@ -184,5 +184,9 @@ def read_report(
 
 def older_reports(spark: SparkSession, path: str, kind: ReportKind, style: str) -> DataFrame:
     """The files of a folder that reading only each owner's newest report skips."""
-    listed = reports_of(read_report_files(spark, path), kind, style=style).select(*OWNER, *FILE_RECENCY, "file_name")
+    listed = _reports_at(spark, path, kind, style).select(*OWNER, *FILE_RECENCY, "file_name")
     return listed.join(newest_per_group(listed, OWNER, *FILE_RECENCY), FILE, "left_anti")
+
+
+def _reports_at(spark: SparkSession, path: str, kind: ReportKind, style: str) -> DataFrame:
+    return reports_of(read_report_files(spark, path, path_ids=True), kind, style=style)

@@ -82,7 +82,7 @@ def transactions_with_json(responses: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON body, or a folder of them, in the shape of the ``ledger_txns`` table."""
-    current = current_transactions(read_response_files(spark, path))
+    current = current_transactions(read_response_files(spark, path, path_ids=True))
     return current.select("owner_id", *TRANSACTION_FIELDS, F.col("fetched_at").alias("loaded_at"))
 
 

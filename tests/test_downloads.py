@@ -68,6 +68,26 @@ def test_reading_only_the_newest_file_is_an_option_that_lists_what_it_skips(spar
     assert_same_rows(read_output(spark, tmp_path / "digest").select("order_id"), [("B",), ("C",)])
 
 
+@pytest.mark.parametrize("newest_only", [False, True])
+def test_of_reports_with_equal_times_the_later_path_is_newer(spark, tmp_path, newest_only):
+    # The last file has the latest path, but an earlier time.
+    for number, seconds in enumerate([2000] * 8 + [1000]):
+        path = tmp_path / f"{number}.csv"
+        path.write_text(f"{ITEMS}6/1/21,A,Version {number},$1.00\n")
+        os.utime(path, (0, seconds))
+    inputs = Inputs(paths={"item_report": str(tmp_path)}, reports=ReportOptions(newest_only=newest_only))
+    assert [row.title for row in Tables(spark, inputs).lines.collect()] == ["Version 7"]
+
+
+def test_of_ledger_bodies_with_equal_times_the_later_path_is_newer(spark, tmp_path):
+    for number in range(8):
+        path = tmp_path / f"{number}.json"
+        path.write_text(json.dumps({"data": {"transactions": [{"id": "t", "date": "2021-06-01", "amount": number}]}}))
+        os.utime(path, (0, 2000))
+    ledger = Tables(spark, Inputs(paths={"ledger_txns": str(tmp_path)})).ledger
+    assert [row.amount for row in ledger.collect()] == [7]
+
+
 def test_a_report_can_be_read_in_another_header_style_and_with_all_its_columns(spark, tmp_path):
     text = "Order-Date,orderID,Title,Item Total,Gift Amount\n6/1/21,A,Tea,$1.00,$0.25\n"
     paths = {"item_report": folder_of(tmp_path / "items", text)}
