@@ -6,14 +6,15 @@ in turn, the most plausible first, each for every charge and from every entry th
 1. ``exact``: all of an order's entries, or any part of a short order.
 2. ``allowance``: all that is left of an order, give or take tax rounding or less a gift card that is not on record.
 3. ``two_orders``: all that is left of two orders.
-4. ``long_order``: a few entries of a long order, or all but a few. Among so many, some may well fit by chance.
+4. ``long_order``: any part of a long order. Among so many, some may well fit by chance. A charge that equals one of the
+   order's shipments is no such accident, and gets its part straight after the first kind.
 
 Within a kind, penalties for delay and for the number of parts to choose from rank the options, and rule none out. The
 best choice overall is NP-hard; this heuristic is the same at every size and on every partitioning.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.money import total
 from chargetrace.functions.slots import Slots
-from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER, OWNER, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER, OWNER, TRANSACTION
 from chargetrace.operators import kernels
 from chargetrace.operators.matching import band_join
 from chargetrace.operators.orders import order_totals
@@ -58,9 +59,15 @@ def best_joint_explanation(
     charges = outflows.select(*DATED_CHARGE, "approved")
     entries = materialize(_entries(lines, shipments, gift_payments))
     hot = has_hot_group(charges.select(*OWNER).union(entries.select(*OWNER)), OWNER)
-    searches = {"exact": _exact, "allowance": _with_allowance, "two_orders": _two_orders, "long_order": _long_orders}
+    searches = [
+        ("exact", _exact),
+        ("long_order", partial(_long_orders, shipments=shipments)),
+        ("allowance", _with_allowance),
+        ("two_orders", _two_orders),
+        ("long_order", _long_orders),
+    ]
     chosen = []
-    for method, search in searches.items():
+    for method, search in searches:
         if chosen:
             charges, entries = map(materialize, _left_over(charges, entries, chosen[-1]))
         chosen.append(_exhaust(search, charges, entries, rules, hot).withColumn("method", F.lit(method)))
@@ -162,17 +169,24 @@ def _two_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[Dat
     return best.selectExpr(*CHARGE_DAY, *_NO_ALLOWANCE, "offer.*", "wanted AS units"), baskets
 
 
-def _long_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """Each long order's distinct prices are searched for the amounts that its days still need; no subset is listed."""
+def _long_orders(
+    needs: DataFrame, entries: DataFrame, rules: Rules, shipments: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each long order's distinct prices are searched for the amounts that its days still need; no subset is listed.
+
+    Given ``shipments``, an order is searched only for the totals of its own.
+    """
     entries = entries.where(F.col("order_size") > SHORT_ORDER)
     orders = entries.groupBy(*DATED_ORDER).agg(F.count("*").alias("size"))
     prices = entries.groupBy(*ORDER, "price").count()
     prices = prices.groupBy(*ORDER).agg(F.collect_list(F.struct("price", "count")).alias("stock"))
-    near = _in_window(needs, orders.withColumn("ways", F.lit(1)), OWNER, rules)
+    if shipments is not None:
+        orders = skew_join(shipments.selectExpr(*ORDER, "total_charged AS amount").distinct(), orders, ORDER)
+    near = _in_window(needs, orders.withColumn("ways", F.lit(1)), OWNER if shipments is None else AMOUNT, rules)
     queue = F.sort_array(F.collect_list(F.struct("penalty", "txn_date", "amount", "wanted"))).alias("queue")
     searched = spread(near, *ORDER).groupBy(*ORDER, "size").agg(queue).join(prices, ORDER)
     inputs = ["stock.price", "stock.count", "queue.amount", "queue.wanted", F.lit(rules.part_size)]
-    dealt = kernels.per_row(kernels.deal_parts, "struct<needs: array<int>, parts: array<array<bigint>>>", *inputs)
+    dealt = kernels.per_row(kernels.deal_any_parts, "struct<needs: array<int>, parts: array<array<bigint>>>", *inputs)
     parts = searched.withColumn("dealt", dealt).selectExpr(
         *ORDER, "size", "inline(zip_with(dealt.needs, dealt.parts, (at, part) -> struct(queue[at] AS need, part)))"
     )

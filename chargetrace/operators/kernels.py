@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A subset's sum and size share one number: sum * _SIZES + size.
 _SIZES = 64
+# Sums are listed until one number in so many is among them; from then on a table of all numbers is quicker.
+_SPARSE = 32
+_UNREACHED = 1 << 30
 
 
 def per_row(kernel: Callable, result_type: str, *columns: Column | str) -> Column:
@@ -151,3 +154,85 @@ def _pick(ordered: list[int], left: Counter[int], goal: int, count: int, taken:
             if (picked := _pick(ordered, left, goal - price, count - 1, (*taken, price))) is not None:
                 return picked
     return None
+
+
+def deal_any_parts(
+    prices: np.ndarray, counts: np.ndarray, amounts: np.ndarray, wanted: np.ndarray, size: int
+) -> tuple[list[int], list[list[int]]]:
+    """``deal_parts``, and then parts of any size, so that no amount still wanted fits the prices that are left."""
+    served, parts = deal_parts(prices, counts, amounts, wanted, size)
+    left = Counter(dict(zip(prices.tolist(), counts.tolist()))) - Counter(price for part in parts for price in part)
+    given = Counter(served)
+    for at, amount in enumerate(amounts.tolist()):
+        for _ in range(wanted[at] - given[at]):
+            if not (picked := _fewest_prices(left, amount)):
+                break
+            left_out = _fewest_prices(left, sum(price * count for price, count in left.items()) - amount)
+            part = picked if picked.total() <= left_out.total() else left - left_out
+            left -= part
+            served.append(at)
+            parts.append(sorted(part.elements()))
+    return served, parts
+
+
+def _fewest_prices(stock: Counter[int], goal: int) -> Counter[int] | None:
+    """The fewest prices of ``stock`` that add up to ``goal``, or None if no number of them does.
+
+    The search starts from all prices of one sign, whichever sum is nearer. A *move* drops some of those or adds some of
+    the other sign, so all moves lead the same way. It has a length, a change in the number of prices, and its price.
+    """
+    low, high = (sum(bound(price, 0) * count for price, count in stock.items()) for bound in (min, max))
+    if not low <= goal <= high:
+        return None
+    distance, sign = min((high - goal, 1), (goal - low, -1))
+    picked, moves = Counter({price: count for price, count in stock.items() if price * sign > 0}), []
+    for price, count in sorted(stock.items()):
+        # Bundles of 1, 2, 4, ... and a rest make up every count.
+        for bit in range(count.bit_length() if price else 0):
+            bundle = min(1 << bit, count + 1 - (1 << bit))
+            moves.append((abs(price) * bundle, -bundle if price in picked else bundle, price))
+    if (made := _cheapest_moves(moves, distance)) is None:
+        return None
+    for _, change, price in made:
+        picked[price] += change
+    return +picked
+
+
+def _cheapest_moves(moves: list[tuple], distance: int) -> list[tuple] | None:
+    """The moves of least total change that cover just ``distance``. Halves meet in the middle, so no trail is kept."""
+    if not distance:
+        return []
+    moves = [move for move in moves if move[0] <= distance]
+    unit = math.gcd(*(move[0] for move in moves))
+    if not moves or distance % unit:
+        return None
+    if len(moves) == 1:
+        return moves if unit == distance else None
+    halves, limit = (moves[::2], moves[1::2]), distance // unit
+    (ones, changes), (others, other_changes) = (_least_changes(half, unit, limit) for half in halves)
+    met, one, other = np.intersect1d(ones, limit - others, assume_unique=True, return_indices=True)
+    if not len(met):
+        return None
+    middle = unit * int(met[(changes[one] + other_changes[other]).argmin()])
+    return _cheapest_moves(halves[0], middle) + _cheapest_moves(halves[1], distance - middle)
+
+
+def _least_changes(moves: list[tuple], unit: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every distance of up to ``limit`` units that some of the moves cover, and the least total change for each."""
+    steps = [(length // unit, change) for length, change, _ in moves]
+    sums, changes = np.zeros(1, np.int64), np.zeros(1, np.int32)
+    while steps and len(sums) * _SPARSE < limit:
+        length, change = steps.pop()
+        fitting = sums <= limit - length
+        sums, changes = np.append(sums, sums[fitting] + length), np.append(changes, changes[fitting] + change)
+        order = np.lexsort((changes, sums))
+        least = order[np.diff(sums[order], prepend=-1) > 0]
+        sums, changes = sums[least], changes[least]
+    if not steps:
+        return sums, changes
+    table = np.full(limit + 1, _UNREACHED, np.int32)
+    table[sums] = changes
+    for length, change in steps:
+        np.minimum(table[length:], table[:-length] + change, out=table[length:])
+    sums = np.flatnonzero(table < _UNREACHED // 2)
+    return sums, table[sums]

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from chargetrace.operators.kernels import deal_parts, share_stock
+from chargetrace.operators.kernels import deal_any_parts, deal_parts, share_stock
 from chargetrace.operators.skew import GROUP_LIMIT_SETTING
 from chargetrace.plans.combinations import best_joint_explanation
 from chargetrace.session import settings
@@ -46,6 +46,28 @@ def test_an_amount_gets_a_part_whenever_one_is_left(prices, amounts, size):
         prices = list((Counter(prices) - Counter(dealt.get(at, ()))).elements())
 
 
+@hypothesis_settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.integers(-9, 3) | st.integers(-900, 200) | st.just(-(10**12)), min_size=1, max_size=11), st.data())
+def test_parts_of_any_size_are_dealt_until_no_open_amount_fits(prices, data):
+    def fits(amount):
+        sizes = sorted(range(1, len(prices) + 1), key=choices)
+        return [sorted(part) for n in sizes for part in combinations(prices, n) if sum(part) == amount]
+
+    def choices(size):
+        return min(size, len(prices) - size)
+
+    sums = [sum(price for price in prices if data.draw(st.booleans())) - miss for miss in (0, 1, 0)]
+    amounts = [amount for amount in sums if amount < 0]
+    distinct, counts = np.unique(prices, return_counts=True)
+    served, parts = deal_any_parts(distinct, counts, np.array(amounts, int), np.full(len(amounts), 2), 1)
+    for at, part in zip(served, parts):
+        options = fits(amounts[at])
+        assert part in options and choices(len(part)) == choices(len(options[0]))
+        prices = list((Counter(prices) - Counter(part)).elements())
+    assert all(served.count(at) <= 2 for at in served)
+    assert not any(fits(amount) for at, amount in enumerate(amounts) if served.count(at) < 2)
+
+
 @pytest.fixture(scope="module")
 def hard_cases(spark, tmp_path_factory):
     """Each charge's lines and allowances, for cases that each have an owner of their own."""
@@ -76,8 +98,19 @@ def hard_cases(spark, tmp_path_factory):
     for number in range(251):
         order(7, f"W{number}", 40 * number, [-9990])
         charged(7, 40 * number + 41, **{f"chain{number}": -9990})
+    order(8, "A", 1, [-1009 * 2**n for n in range(10)])
+    order(9, "A", 1, [-1009 * 2**n for n in range(10)])
+    order(10, "A", 1, [-10_090] * 30 + [-20_110] * 30)
+    charged(8, 2, four_of_10=-1009 * 0b1001010010)
+    charged(9, 2, five_of_10=-1009 * 0b0101010101)
+    charged(10, 2, half_of_60=-10_090 * 13 - 20_110 * 17)
+    # The charge for a shipment also equals another order less a gift card.
+    order(11, "A", 1, [-1009 * 2**n for n in range(10)])
+    order(11, "B", 1, [-1009 * 0b1111000 - 5000])
+    charged(11, 2, shipped=-1009 * 0b1111000)
+    parcel = shipment(1, "A", june(1), -1009 * 0b1111000, owner_id=11)
     payment = {"payment_id": 1, "owner_id": 6, "order_id": "B", "gift_amount": "$7.77"}
-    tables = {"item_report": lines, "ledger_txns": charges, "gift_card_payments": [payment]}
+    tables = {"item_report": lines, "order_report": [parcel], "ledger_txns": charges, "gift_card_payments": [payment]}
     found = defaultdict(list)
     for row in best_joint_explanation(spark, write_tables(tmp_path_factory.mktemp("hard"), **tables)).collect():
         found[row.txn_id] += [] if row.line_id is None else [row]
@@ -92,6 +125,20 @@ def test_a_sole_exact_fit_is_found_in_an_order_of_any_length(hard_cases, txn_id,
     assert len(rows) == count and all(sum(member.item_total for member in rows) == row.amount for row in rows)
 
 
+@pytest.mark.parametrize(("txn_id", "count"), [("four_of_10", 4), ("five_of_10", 5), ("half_of_60", 30)])
+def test_a_part_of_a_long_order_may_have_any_size(hard_cases, txn_id, count):
+    rows = hard_cases[txn_id]
+    assert len(rows) == count and sum(row.item_total for row in rows) == rows[0].amount
+
+
+def test_a_larger_part_scores_lower(hard_cases):
+    assert hard_cases["four_of_10"][0].score > hard_cases["five_of_10"][0].score
+
+
+def test_a_shipment_of_a_long_order_goes_before_a_guessed_gift_card(hard_cases):
+    assert [(row.order_id, row.gift_card) for row in hard_cases["shipped"]] == [("A", 0)] * 4
+
+
 def test_a_charge_that_loses_its_exact_order_takes_the_one_a_cent_off(hard_cases):
     assert sorted(row.rounding for row in hard_cases["rival1"] + hard_cases["rival2"]) == [0, 10]
 
