@@ -162,7 +162,8 @@ def _two_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[Dat
     """Each need is offered its closest pair of shelves; if a rival gets there first, the next pass finds another."""
     baskets = materialize(_whole_orders(entries).where("price < 0"))
     shelves = _shelves(baskets).select(*OWNER, "price", "order_date", "shelf", "stock")
-    pairs = complementary_prices(needs, shelves, rules.band_days).where("shelf != other_shelf OR stock > 1")
+    pairs = complementary_prices(needs, shelves, rules.early_days, rules.late_days)
+    pairs = pairs.where("shelf != other_shelf OR stock > 1")
     delays = _delay_penalty(lag_days()) + _delay_penalty(F.datediff("txn_date", "other_order_date"))
     offer = F.struct((SECOND_ORDER_PENALTY + delays).alias("penalty"), F.array("shelf", "other_shelf").alias("shelves"))
     best = pairs.groupBy(*needs.columns).agg(F.min(offer).alias("offer"))

@@ -84,13 +84,14 @@ def combined_charges(shipments: DataFrame, ledger: DataFrame, rules: Rules) -> D
     )
 
 
-def complementary_prices(needs: DataFrame, daily_prices: DataFrame, band_days: int) -> DataFrame:
+def complementary_prices(needs: DataFrame, daily_prices: DataFrame, early_days: int, late_days: int) -> DataFrame:
     """For each owner, amount and ``txn_date``, the pairs of distinct ``daily_prices`` in its band that sum to it.
 
+    The band lets ``txn_date`` lie from ``early_days`` before to ``late_days`` after each of the two order dates.
     The cheaper one keeps its columns, such as ``price`` and ``order_date``, and the other's begin with ``other_``.
     """
     day, described = [*OWNER, "txn_date"], daily_prices.drop(*OWNER).columns
-    near = band_join(needs.select(*day).distinct(), daily_prices, band_days, band_days, keys=OWNER)
+    near = band_join(needs.select(*day).distinct(), daily_prices, early_days, late_days, keys=OWNER)
     prices = near.groupBy(*day, "price").agg(F.collect_list(F.struct(*described)))
     totals = needs.withColumn("total", F.col("amount"))
     parts, rests = prices.toDF(*day, "part", "ones"), prices.toDF(*day, "rest", "others")
@@ -204,7 +205,7 @@ def _shipment_pairs(needs: DataFrame, parts: DataFrame, band_days: int) -> DataF
     day, other_day = [*OWNER, "price", "order_date"], [*OWNER, "other_price", "other_order_date"]
     others = parts.withColumnsRenamed({name: f"other_{name}" for name in parts.columns if name not in OWNER})
     # Prices first, then orders, so that equal shipments of one order are never paired up, and shipments last.
-    prices = complementary_prices(needs, parts.select(*day).distinct(), band_days)
+    prices = complementary_prices(needs, parts.select(*day).distinct(), band_days, band_days)
     with_order = skew_join(prices, parts.select(*day, "order_id").distinct(), day)
     with_other = skew_join(with_order, others, other_day, where=F.col("order_id") != F.col("other_order_id"))
     once_only = F.expr("price != other_price OR shipment_id < other_shipment_id")

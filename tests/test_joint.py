@@ -17,6 +17,8 @@ from tests.support import assert_same_rows, charge, confirmed_orders, june, line
 
 PRICES = st.lists(st.integers(-9, 3), min_size=1, max_size=9)
 UNITS = st.lists(st.integers(1, 2), min_size=4, max_size=4)
+# Days from two orders to the charge for both, and the number of lines that it gets.
+PAIR_LAGS = {-17: 0, -16: 2, 2: 2, 6: 2, 56: 2, 57: 0}
 
 
 @hypothesis_settings(database=None, deadline=None, max_examples=300)
@@ -108,6 +110,13 @@ def hard_cases(spark, tmp_path_factory):
     order(11, "A", 1, [-1009 * 2**n for n in range(10)])
     order(11, "B", 1, [-1009 * 0b1111000 - 5000])
     charged(11, 2, shipped=-1009 * 0b1111000)
+    for owner_id, lag in enumerate(PAIR_LAGS, 12):
+        order(owner_id, "A", 1, [-301_230])
+        order(owner_id, "B", 1, [-507_770])
+        charged(owner_id, 1 + lag, **{f"pair{lag}": -809_000})
+    order(20, "A", 1, [-301_230])
+    order(20, "B", 5, [-507_770])
+    charged(20, 7, lags_2_and_6=-809_000)
     parcel = shipment(1, "A", june(1), -1009 * 0b1111000, owner_id=11)
     payment = {"payment_id": 1, "owner_id": 6, "order_id": "B", "gift_amount": "$7.77"}
     tables = {"item_report": lines, "order_report": [parcel], "ledger_txns": charges, "gift_card_payments": [payment]}
@@ -139,6 +148,16 @@ def test_a_shipment_of_a_long_order_goes_before_a_guessed_gift_card(hard_cases):
     assert [(row.order_id, row.gift_card) for row in hard_cases["shipped"]] == [("A", 0)] * 4
 
 
+@pytest.mark.parametrize(("lag", "count"), PAIR_LAGS.items())
+def test_two_orders_are_found_in_the_whole_date_window(hard_cases, lag, count):
+    assert len(hard_cases[f"pair{lag}"]) == count
+
+
+def test_the_delay_of_one_of_two_orders_only_lowers_the_score(hard_cases):
+    rows = hard_cases["lags_2_and_6"]
+    assert sorted(row.order_id for row in rows) == ["A", "B"] and rows[0].score < hard_cases["pair2"][0].score
+
+
 def test_a_charge_that_loses_its_exact_order_takes_the_one_a_cent_off(hard_cases):
     assert sorted(row.rounding for row in hard_cases["rival1"] + hard_cases["rival2"]) == [0, 10]
 
