@@ -53,6 +53,11 @@ _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row
 _IS_VISIBLE = {"collapse": False, "hidden": False, "visible": True}
 # As in browsers, elements that nest deeper than this become neighbours, and keep their text.
 MAX_DEPTH = 128
+# Tables and lists lay out what they hold, so they go on nesting, as deep as the layout's recursion can follow.
+_FRAMES = _TABLE_PARTS | LISTS | {"dd", "dl", "dt", "li", "table"}
+_MAX_FRAME_DEPTH = 192
+# A table, a row group, a row and a cell.
+_TABLE_DEPTH = 4
 
 _MARKUP = re.compile(
     r"""<(?: (/?)([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
@@ -116,6 +121,7 @@ class _TreeBuilder:
         self.root, self._page = Element("body", {}), Element("html", {})
         self.sheet, self.styled_late, self._gathers_rules = sheet or StyleSheet(), False, sheet is None
         self._open, self._open_tags, self._has_content = [self.root], Counter(), False
+        self._table_ended_early = False
 
     def add_text(self, text: str) -> None:
         parent = self._open[-1]
@@ -130,6 +136,8 @@ class _TreeBuilder:
         if tag in ("html", "body"):
             outer = self.root if tag == "body" else self._page
             outer.attributes = outer.attributes or _attributes(attribute_text)
+        if self._table_ended_early and tag in _TABLE_PARTS and not self._open_tags["table"]:
+            self.start("table")
         if tag in ("html", "head", "body", "col", "colgroup") or tag in _TABLE_PARTS and not self._open_tags["table"]:
             return False
         if tag in _TABLE_PARTS:
@@ -141,7 +149,8 @@ class _TreeBuilder:
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close_from(len(self._open) - 1)
         element = self._styled(tag, _attributes(attribute_text))
-        self._close_from(MAX_DEPTH)
+        if len(self._open) > MAX_DEPTH:
+            self._make_room(tag)
         if element.displayed:
             self._open[-1].children.append(element)
         foreign = attribute_text.endswith("/") and any(tag == x or self._open_tags[x] for x in ("math", "svg"))
@@ -183,6 +192,14 @@ class _TreeBuilder:
         self._has_content |= tag not in _METADATA
         return element
 
+    def _make_room(self, tag: str) -> None:
+        """End the innermost element, unless it lays out or hides what follows. A table too deep goes on as another."""
+        inner, tables = self._open[-1], self._open_tags["table"]
+        if inner.displayed and inner.tag not in _FRAMES and (tag in BLOCKS or inner.tag not in BLOCKS):
+            self._close_from(len(self._open) - 1)
+        self._close_from(_MAX_FRAME_DEPTH if tag in BLOCKS else _MAX_FRAME_DEPTH + _TABLE_DEPTH)
+        self._table_ended_early |= self._open_tags["table"] < tables
+
     def _end_inline(self, tag: str) -> None:
         """End an inline element. Blocks that were opened inside it go on, but no longer inherit from it."""
         depth = self._depth_of((tag,), _SCOPE_LIMITS)

@@ -108,6 +108,21 @@ def test_very_deep_and_long_pages_keep_their_text(opening):
     assert render_page(f"{opening}x" * 5000)[1].count("x") == 5000
 
 
+@pytest.mark.parametrize("opening", ["<b>", "<font>", "<div>"])
+@pytest.mark.parametrize("depth", [*range(123, 130), 1000])
+def test_tables_and_lists_keep_their_layout_after_many_unclosed_tags(opening, depth):
+    pages = [html for html in LAYOUTS if html.startswith(("<table", "<ul", "<ol"))]
+    for html in [*pages, "<table><td><p>a<i>b</i>c<td><span hidden><i>no</i>no</span>d<tr><td>e<td>f"]:
+        assert render_page(opening * depth + html) == render_page(html)
+
+
+@pytest.mark.parametrize("opening", ["<table><td>", "<ul><li>", "<li><dd>", "<blockquote>"])
+@pytest.mark.parametrize("depth", [32, 47, 48, 64, 94, 95, 96, 500])
+def test_cells_stay_apart_at_any_depth(opening, depth):
+    table = "<table><td>a</td><td><b>b</b></td><tr><td>c<table><td>d<td>e</table></td><td>f</td><td>g</table>h"
+    assert sorted(render_page(opening * depth + table)[1].replace("-", "").split()) == list("abcdefgh")
+
+
 def test_an_overlong_character_reference_is_no_character():
     assert render_page(f"a&#{'1' * 5000};b&#{'0' * 5000}65;")[1] == "a\ufffdbA"
 
