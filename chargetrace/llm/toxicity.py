@@ -24,7 +24,7 @@ from chargetrace.llm.linear import (
     sample_texts,
     sigmoid,
 )
-from chargetrace.llm.ragged import Ragged
+from chargetrace.llm.ragged import Ragged, offsets_of, ranges
 from chargetrace.llm.words import Words, hash_rows, mix
 
 CONFIRMED_ROWS = 3_000
@@ -39,6 +39,8 @@ _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)]
 _UNDAMPED_COUNT = 3
 _SHORT_TEXT_WORDS = 100
 _LONG_TEXT_WORDS = 500
+# A longer text is scored in stretches of that length that start this far apart, so no passage up to this long is split.
+_STRETCH_STEP = _LONG_TEXT_WORDS // 2
 # A feature is used if this share of the texts that have it seem toxic, and that is so many deviations above the prior.
 _MIN_TOXIC_SHARE = 0.3
 _MIN_DEVIATIONS = 4
@@ -56,12 +58,22 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, a score from 0 to 1 that is higher the likelier it is toxic."""
+        """For each text, a score from 0 to 1 that is higher the likelier it is toxic, as a whole or in one stretch.
+
+        Among many clean stretches some look toxic by chance, so they share their text's prior odds by length.
+        """
         used = np.zeros(_WIDTH, bool)
         used[self.columns] = True
-        features = _features(texts, used)
+        words, of_word = _numbered_words(texts)
+        of_word, (stretches, firsts) = of_word.where(used[of_word.values]), _stretches(words)
+        worst = np.maximum.reduceat(self._evidence(stretches, of_word), firsts)
+        worst -= np.log(np.maximum(words.lengths / _LONG_TEXT_WORDS, 1))
+        return sigmoid(self.bias + np.maximum(self._evidence(words, of_word), worst))
+
+    def _evidence(self, words: Ragged, of_word: Ragged) -> np.ndarray:
+        features = _damped_counts(words, of_word)
         weights = self.weights[self.columns.searchsorted(features.columns.values)]
-        return sigmoid(self.bias + features.columns.sums(weights * features.amounts))
+        return features.columns.sums(weights * features.amounts)
 
 
 def train_toxicity(
@@ -148,20 +160,38 @@ def _telling_columns(features: Features, confirmed: np.ndarray, prior: float) ->
     return columns[(toxic >= _MIN_TOXIC_SHARE * (texts + 1)) & beyond_chance]
 
 
-def _features(texts: pa.Array, used: np.ndarray | None = None) -> Features:
-    """Damped counts of lower-cased words and their stems, optionally only in the columns that ``used`` marks.
+def _features(texts: pa.Array) -> Features:
+    """A row for each text to learn from. A label does not say where a text is toxic, so all of it counts."""
+    return _damped_counts(*_numbered_words(texts))
 
-    A longer text holds more words by chance, so it is damped more. A long one counts as its average stretch.
-    """
+
+def _numbered_words(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The numbers of each text's lower-cased words, and for each number the columns of the word and its stems."""
     data = Ragged.of_bytes(pc.utf8_lower(texts))
     words = Words.of(data, _IN_WORD.take(data.values))
     spelt = words.vocabulary.to_binary().cast(pa.string())
     stems = [mix(hash_rows(Ragged.of_bytes(pc.utf8_slice_codeunits(spelt, 0, size))) + size) for size in _STEMS]
     columns = (np.stack([hash_rows(words.vocabulary), *stems], axis=1) >> 64 - _COLUMN_BITS).view(np.int64)
-    of_word = Ragged(columns.ravel(), columns.shape[1] * np.arange(len(columns) + 1))
-    found = (of_word if used is None else of_word.where(used[of_word.values])).take(words.numbers.values)
-    counted = Features.count(Ragged(found.values, found.offsets[words.starts.offsets]))
-    n_words = words.starts.lengths.repeat(counted.columns.lengths)
+    return words.numbers, Ragged(columns.ravel(), columns.shape[1] * np.arange(len(columns) + 1))
+
+
+def _stretches(words: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Overlapping stretches that cover each text, the last ending where the text does, and the row of each first."""
+    spare = np.maximum(words.lengths - _LONG_TEXT_WORDS, 0)
+    counts = 1 + (spare + _STRETCH_STEP - 1) // _STRETCH_STEP
+    shifts = np.minimum(_STRETCH_STEP * ranges(np.zeros_like(counts), counts), spare.repeat(counts))
+    starts, lengths = words.offsets[:-1].repeat(counts) + shifts, (words.lengths - spare).repeat(counts)
+    return Ragged(words.values.take(ranges(starts, lengths)), offsets_of(lengths)), offsets_of(counts)[:-1]
+
+
+def _damped_counts(words: Ragged, of_word: Ragged) -> Features:
+    """How often each row's words name each column, damped.
+
+    A longer row holds more words by chance, so it is damped more. A long one counts as its average stretch.
+    """
+    found = of_word.take(words.values)
+    counted = Features.count(Ragged(found.values, found.offsets[words.offsets]))
+    n_words = words.lengths.repeat(counted.columns.lengths)
     counts = counted.amounts * np.minimum(_LONG_TEXT_WORDS / n_words, 1)
     damping = (n_words.clip(_SHORT_TEXT_WORDS, _LONG_TEXT_WORDS) / _SHORT_TEXT_WORDS) ** 0.25
     return Features(counted.columns, np.minimum(counts, np.sqrt(_UNDAMPED_COUNT * counts)) / damping)

@@ -34,6 +34,15 @@ def test_toxic_text_is_recognised_although_most_of_it_was_unlabelled(spark, mode
     assert all(row.predicted == (row.doc_id % 5 == 0) == (row.score >= 0.5) for row in rows)
 
 
+@pytest.mark.parametrize("before", [0, 208, 458, 10_000, 20_000])
+def test_one_toxic_passage_is_found_anywhere_in_a_long_text(spark, model, before):
+    words = prose(7, 20_000).split()
+    passages = [text_of(1), f"{prose(8, 40)} {' '.join(INSULTS)}"]
+    texts = [" ".join([*words[:before], passage, *words[before:]]) for passage in passages]
+    rows = score_toxicity(rows_of(spark, list(enumerate(texts))), model).collect()
+    assert {row.doc_id: row.predicted for row in rows} == {0: 0, 1: 1}
+
+
 def test_the_risk_stays_non_negative_and_has_the_gradient_that_it_states():
     # The only feature marks the confirmed rows alone, so an uncorrected risk would fall without end.
     features = Features(Ragged(np.zeros(2, np.int32), np.array([0, 1, 2, 2, 2])), np.ones(2))
