@@ -93,6 +93,21 @@ def struct_function(function: Callable[..., Columns], schema: str) -> Callable[.
     return F.arrow_udf(derive_all, added)
 
 
+def filled_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Re-cut batches so that all but the last hold about ``size`` bytes, or one row that is larger."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch):
+            rows = -(-room * len(batch) // max(1, batch.nbytes))
+            held.append(batch[:rows])
+            batch, room = batch[rows:], room - held[-1].nbytes
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Re-cut batches in which equal non-null keys are adjacent, so that no key is split between two."""
     held = None

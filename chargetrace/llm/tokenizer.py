@@ -32,10 +32,11 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def document_encoder(definition: str) -> "DocumentEncoder":
     """This process's encoder for the JSON text of a tokenizer, kept from task to task."""
-    return kept_between_tasks(_load_encoder, definition)
+    return kept_between_tasks(load_encoder, definition)
 
 
-def _load_encoder(definition: str) -> "DocumentEncoder":
+def load_encoder(definition: str) -> "DocumentEncoder":
+    """A new encoder for the JSON text of a tokenizer."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return DocumentEncoder(Tokenizer.from_str(definition))
@@ -63,9 +64,21 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's ids followed by ``end_id``. A null text counts as empty."""
-        ids = self._encode_by_word(Ragged.of_bytes(texts)) if self._by_word else self._encode_whole(texts)
+        ids = self.ids(texts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
+    def ids(self, texts: pa.Array) -> Ragged:
+        """Each text's ids and nothing else."""
+        return self._encode_by_word(Ragged.of_bytes(texts)) if self._by_word else self._encode_whole(texts)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        # Its entries write a visible byte as that code point, and the other bytes, in order, from U+0100 on.
+        visible = {ord(character) for character in ByteLevel.alphabet()}
+        to_byte = dict(enumerate((byte for byte in range(256) if byte not in visible), 0x100))
+        entries = (self._tokenizer.id_to_token(id_) or "" for id_ in range(self._tokenizer.get_vocab_size()))
+        return [entry.translate(to_byte).encode("latin-1", "replace") for entry in entries]
+
     def _encode_whole(self, texts: pa.Array) -> Ragged:
         ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
         return Ragged.of_lists(pa.array(ids, pa.list_(pa.uint32())))

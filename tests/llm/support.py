@@ -3,7 +3,9 @@
 import random
 from collections.abc import Iterable
 from functools import cache
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -46,6 +48,11 @@ def rows_of(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]])
     return spark.createDataFrame(list(rows), "doc_id long, text string")
 
 
+def table_rows(folder: Path, table: str, *columns: str) -> list[tuple]:
+    """Some columns of a stored table."""
+    return [tuple(row.values()) for row in pq.read_table(folder / f"{table}.parquet", columns=[*columns]).to_pylist()]
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add text columns whose names the operators use themselves."""
     return rows.withColumns({name: F.lit("mine") for name in _TAKEN_NAMES if name not in rows.columns})
