@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what two of the queries return, over views named as the tables."""
+"""DuckDB SQL that states what three of the queries return, over views named as the tables."""
 
 BEST_INNER_PRODUCTS = """
 WITH vectors AS (
@@ -15,6 +15,40 @@ FROM scores
 QUALIFY rank <= 10
 """
 
+BEST_TERM_MATCHES = r"""
+WITH terms AS (
+    SELECT kind, id, row_no, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT 'document' AS kind, doc_id AS id, row_number() OVER () AS row_no, text FROM documents
+        UNION ALL
+        SELECT 'item', item_id, row_number() OVER (), text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    )
+), counts AS MATERIALIZED (
+    SELECT kind, id, row_no, term, count(*) AS tf FROM terms GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT row_no) AS documents, sum(tf) AS length FROM counts WHERE kind = 'document'
+), postings AS (
+    SELECT id, row_no, term, tf,
+        floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        25 + 75 * sum(tf) OVER (PARTITION BY row_no) * documents // length AS relative_length
+    FROM counts, corpus
+    WHERE kind = 'document'
+), scores AS (
+    SELECT q.id AS item_id, q.row_no AS item_no, d.id AS doc_id, d.row_no,
+        sum(q.tf * weight * (1000000000 * d.tf // (1000 * d.tf + 8 * relative_length)))::BIGINT AS score
+    FROM counts q JOIN postings d USING (term)
+    WHERE q.kind = 'item' AND d.id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_no ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 # The columns of the quality query that do not depend on the classifier.
 BASE_RULE_COUNTS = r"""
 WITH texts AS (
