@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from chargetrace.errors import InputError
 from chargetrace.llm.batches import Columns, document_key, map_partitions, store, text_of, unused_name, with_columns
 from chargetrace.llm.bit_slices import close_pairs
+from chargetrace.llm.forest import Forest
 from chargetrace.llm.ragged import Ragged, ranges
 from chargetrace.llm.words import Words
 from chargetrace.operators.components import label_components
@@ -169,27 +170,10 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[Colu
     for batch in batches:
         masks, lows, highs = batch["mask"].to_numpy(), Ragged.of_lists(batch["lows"]), Ragged.of_lists(batch["highs"])
         nodes = np.union1d(lows.values, highs.values)
-        roots = np.arange(len(nodes))
+        forest = Forest(len(nodes))
         for mask in np.unique(masks).tolist():
             probes, stored = (side.take(np.flatnonzero(masks == mask)) for side in (lows, highs))
             probe_node, stored_node = nodes.searchsorted(probes.values), nodes.searchsorted(stored.values)
             for left, right in close_pairs(probes, stored, radius, [bit for bit in range(64) if not mask >> bit & 1]):
-                _unite(roots, probe_node[left], stored_node[right])
-        joined = np.flatnonzero(roots != np.arange(len(nodes)))
-        yield [nodes[joined], nodes[_find(roots, joined)]]
-
-
-def _find(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The roots of the nodes in a union-find forest, halving the paths on the way."""
-    while not np.array_equal(above := parents[parents[nodes]], nodes):
-        parents[nodes] = above
-        nodes = above
-    return nodes
-
-
-def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    while len(left):
-        left, right = _find(parents, left), _find(parents, right)
-        apart = left != right
-        left, right = left[apart], right[apart]
-        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+                forest.unite(probe_node[left], stored_node[right])
+        yield [nodes[ends] for ends in forest.edges()]
