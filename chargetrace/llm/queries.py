@@ -1,13 +1,27 @@
 """Each corpus operator applied to a folder of Parquet tables, with bulky outputs reduced to checksums.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding).
+The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetrace.llm import bpe, html_text, packing, quality, repeats, simhash, token_files, top_k, toxicity
+from chargetrace.llm import (
+    alignment,
+    bpe,
+    embedding_dedup,
+    html_text,
+    lexical,
+    link_counts,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    top_k,
+    toxicity,
+)
 from chargetrace.llm.batches import text_of
 from chargetrace.llm.linear import is_held_out
 from chargetrace.llm.tokenizer import vocabulary_path
@@ -15,6 +29,7 @@ from chargetrace.session import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 QUERY_EVERY = 100
 
 
@@ -106,5 +121,24 @@ def write_and_read_tokens(spark: SparkSession, folder: str, tokenizer_folder: st
     return token_files.read_token_files(spark, corpus).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def align_tokenizers(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its SentencePiece tokens, and score how usual its links are."""
+    files = (vocabulary_path(name, tokenizer_folder) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    aligned = alignment.align_documents(read_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = link_counts.score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, find the ten documents that match its terms best."""
+    return lexical.rank_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
+
+
+def group_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every embedding its number of near duplicates and the least id of its group."""
+    return embedding_dedup.group_embeddings(read_table(spark, folder, "embeddings"))
+
+
 def _training_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [read_table(spark, folder, name).where(~is_held_out()) for name in ("documents", "labels")]
