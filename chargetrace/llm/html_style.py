@@ -5,8 +5,8 @@ needs a pointer to hover, matches nothing. Media queries are answered for a desk
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
 SCREEN_WIDTH = 1280
@@ -44,37 +44,65 @@ class _Declaration(NamedTuple):
     important: bool
     inline: bool
     specificity: tuple[int, ...]
-    place: tuple[int, int]
+    place: int
     name: str
     value: str
 
 
+@dataclass(eq=False, slots=True)
+class Selector:
+    """A selector, or the beginning that several share, with the winning ``declarations`` of those that end here.
+
+    Its continuations for ``descendants`` and for ``children`` are filed under one of the ``names`` that they ask for.
+    """
+
+    names: frozenset[str] = frozenset()
+    declarations: dict[str, _Declaration] = field(default_factory=dict)
+    descendants: dict[str, dict[frozenset[str], "Selector"]] = field(default_factory=dict)
+    children: dict[str, dict[frozenset[str], "Selector"]] = field(default_factory=dict)
+
+
 class StyleSheet:
-    """The rules of a page, filed under one name of the element that they style so that it meets only its own."""
+    """The rules of a page as a tree of selectors. An element meets only those whose beginning an ancestor matches."""
 
     def __init__(self) -> None:
-        self._rules: dict[str, list[tuple[list[_Step], list[_Declaration]]]] = defaultdict(list)
-        self._count = 0
+        self._root, self._count = Selector(), 0
 
     def add(self, css: str) -> bool:
         """Append the rules of a sheet, and tell whether any of them bears on text."""
         before = self._count
         for selectors, body in _rule_texts(css):
-            for steps in _understood(selectors) if _declarations(body) else ():
+            declarations = {each.name: each for each in sorted(_declarations(body))}
+            for steps in _understood(selectors) if declarations else ():
                 self._count += 1
-                rule = (steps, _declarations(body, _specificity(steps), self._count))
-                self._rules[min(steps[-1].names, key=_kind)].append(rule)
+                winners = self._selector_of(steps).declarations
+                for name, each in declarations.items():
+                    ranked = each._replace(inline=False, specificity=_specificity(steps), place=self._count)
+                    winners[name] = max(ranked, winners.get(name, ranked))
         return self._count > before
 
-    def style_of(self, element: Node, ancestors: Sequence[Node]) -> dict[str, str]:
-        """The value of each property that rules or the inline style give. The outermost ancestor comes first."""
-        found = _declarations(element.attributes["style"]) if "style" in element.attributes else []
-        if self._rules:
-            names = _names(element)
-            for steps, declarations in (rule for name in names for rule in self._rules.get(name, ())):
-                if steps[-1].names <= names and _descends(steps, ancestors):
-                    found += declarations
-        return {declaration.name: declaration.value for declaration in sorted(found)}
+    def matches(self, element: Node, of_parent: Iterable[Selector], of_ancestors: Iterable[Selector]) -> list[Selector]:
+        """The selectors that an element matches, given those that its parent and that any of its ancestors do."""
+        if not self._count:
+            return []
+        files = [self._root.descendants, *(x.descendants for x in of_ancestors), *(x.children for x in of_parent)]
+        names = _names(element)
+        filed = (selector for file in files for name in file.keys() & names for selector in file[name].values())
+        return [selector for selector in filed if selector.names <= names]
+
+    def _selector_of(self, steps: list[_Step]) -> Selector:
+        selector = self._root
+        for step in steps:
+            names, file = frozenset(step.names), selector.children if step.is_child else selector.descendants
+            selector = file.setdefault(min(sorted(names), key=_kind), {}).setdefault(names, Selector(names))
+        return selector
+
+
+def style_of(element: Node, matches: Iterable[Selector]) -> dict[str, str]:
+    """The value of each property that the element's inline style or the selectors that it matches give."""
+    found = _declarations(element.attributes["style"]) if "style" in element.attributes else []
+    found += [declaration for selector in matches for declaration in selector.declarations.values()]
+    return {declaration.name: declaration.value for declaration in sorted(found)}
 
 
 def media_applies(queries: str) -> bool:
@@ -107,15 +135,14 @@ def _admits_rules(head: str) -> bool:
     return media_applies(head.removeprefix("@media")) if head.startswith("@media") else head.startswith("@layer")
 
 
-def _declarations(body: str, specificity: tuple[int, ...] = (), rule: int = 0) -> list[_Declaration]:
-    """The declarations that bear on text. Those without a ``specificity`` are inline."""
+def _declarations(body: str) -> list[_Declaration]:
+    """The declarations that bear on text, ranked as those of an inline style."""
     found = []
     for place, text in enumerate(body.lower().split(";")):
         text, _, priority = text.partition("!")
         name, _, value = (part.strip() for part in text.partition(":"))
         if name in _PROPERTIES and value:
-            important = priority.strip() == "important"
-            found.append(_Declaration(important, not specificity, specificity, (rule, place), name, value))
+            found.append(_Declaration(priority.strip() == "important", True, (), place, name, value))
     return found
 
 
@@ -160,13 +187,3 @@ def _kind(name: str) -> int:
 def _specificity(steps: list[_Step]) -> tuple[int, ...]:
     kinds = [_kind(name) for step in steps for name in step.names]
     return tuple(map(kinds.count, range(3)))
-
-
-def _descends(steps: list[_Step], ancestors: Sequence[Node]) -> bool:
-    """Whether the ancestors answer to all steps but the last. All fitting depths are kept, so nothing is retried."""
-    depths = [len(ancestors)]
-    for inner, outer in zip(steps[::-1], steps[-2::-1]):
-        above = [depth - 1 for depth in depths if depth] if inner.is_child else range(depths[-1])
-        if not (depths := [depth for depth in above if outer.names <= _names(ancestors[depth])]):
-            return False
-    return True

@@ -1,33 +1,54 @@
 """The visible text of web pages, laid out as a reader would see it."""
 
 import re
-import unicodedata
+import textwrap
+from collections.abc import Collection, Generator, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chargetrace.llm.batches import Columns, text_of, with_columns
-from chargetrace.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element, build_tree
+from chargetrace.llm.html_boxes import Box, Row, arrange, paint
+from chargetrace.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    HEADINGS,
+    INLINE_BLOCK,
+    LISTS,
+    PREFORMATTED,
+    ROW_GROUPS,
+    TABLE_FRAME,
+    Element,
+    build_tree,
+)
 
 # Blocks that browsers set off by a margin, and other elements that get lines of their own.
 _SET_OFF = HEADINGS | LISTS | PREFORMATTED | {"blockquote", "dl", "figure", "hr", "p", "table"}
-_ON_OWN_LINES = BLOCKS | CELLS | {"caption", "optgroup", "option", "tr"}
-_INDENT = "  "
-_COLUMN_GAP = "  "
-# A wider cell overflows its column, so that one long cell does not pad all the rows.
-_MAX_COLUMN_WIDTH = 80
-_MAX_SPAN = 1000
+_ON_OWN_LINES = BLOCKS | {"caption", "optgroup", "option"}
+_IN_GRID = CELLS | {*ROW_GROUPS, "tr"}
+_INDENT = 2
+_COLUMN_GAP = 2
+# A cell with others to its right is wrapped at this width, and a row's last cell overflows its column from there on.
+_CELL_WIDTH = 80
+_WRAPPER = textwrap.TextWrapper(_CELL_WIDTH, break_long_words=False, break_on_hyphens=False)
 _SPACES = re.compile("  +")
 
+# Laying out an element yields the work for each element inside it, so the depth of a page needs no recursion.
+_Work = Iterator["_Work"]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and all the visible ``text`` of each page's ``html``; nothing is dropped as boilerplate.
 
     Paragraphs and headings are set off by an empty line, list items are marked and indented, preformatted text keeps
-    its white space and the cells of a table are aligned. Broken or cut-off markup is read as far as it goes, and null
-    or empty markup gives empty text. Every row stays, repeated or not, without a shuffle. Other columns are kept, or
-    replaced if they have one of the new names.
+    its white space and the cells of a table are aligned. Pages of any length and depth are laid out whole. Only a table
+    or list so sparse that its spaces would be over 32 times its markup goes without them, and it keeps all its text.
+
+    Broken or cut-off markup is read as far as it goes, and null or empty markup gives empty text. Every row stays,
+    repeated or not, without a shuffle, and an empty table stays empty. Other columns are kept, or replaced if they have
+    one of the new names.
     """
 
     def render_all(markup: pa.Array) -> Columns:
@@ -38,34 +59,58 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render_page(html: str) -> tuple[str, str]:
     """The title and the visible text of one page."""
-    root, title = build_tree(html)
-    return title, "\n".join(_lines_of(root))
+    (root, title), page = build_tree(html), _Flow()
+    stack = [page.fill(root)]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    return title, paint(page.box)
+
+
+class _Cell(NamedTuple):
+    """``width`` is what the cell asks of its columns."""
+
+    element: Element
+    box: Box
+    width: int
 
 
 class _Flow:
-    """Lines of text, filled with inline content until a block or a break ends them."""
+    """A box that is filled from the top, with inline content on one line until a block or a break ends it."""
 
-    def __init__(self, in_list: bool) -> None:
-        self.lines: list[str] = []
+    def __init__(self, in_list: bool = False, in_table: bool = False, wraps: bool = False) -> None:
+        self.box = Box()
+        self._in_list, self._in_table, self._wraps = in_list, in_table, wraps
         self._line: list[str] = []
-        self._set_off = False
-        self._in_list = in_list
+        self._verbatim = self._set_off = False
+        self._empty_lines = 0
         self._item_number: int | None = None
         self._item_step = 1
 
-    def add_children(self, parent: Element) -> None:
-        for place, child in enumerate(parent.children):
-            if isinstance(child, Element):
-                self._add_element(child)
-            elif parent.preformatted:
-                self._add_verbatim(child.removeprefix("\n") if place == 0 and parent.tag in PREFORMATTED else child)
-            else:
-                self._add_text(child)
+    def fill(self, element: Element) -> _Work:
+        yield self._add_children(element)
+        self._end_line()
 
-    def end_line(self, even_if_empty: bool = False) -> None:
-        if self._line or even_if_empty:
-            self._add_lines(["".join(self._line).rstrip(" ")])
-            self._line.clear()
+    def _add_children(self, parent: Element) -> _Work:
+        """Rows and cells that follow one another make a table, whatever holds them."""
+        grid: list[Element] = []
+        for place, child in enumerate(parent.children):
+            if isinstance(child, Element) and child.role in _IN_GRID:
+                grid.append(child)
+            elif not (grid and _is_blank(child)):
+                if grid and parent.tag != "table":
+                    yield self._add_table(grid)
+                    grid = []
+                if isinstance(child, Element):
+                    yield self._add_element(child)
+                elif parent.preformatted:
+                    self._add_verbatim(child.removeprefix("\n") if place == 0 and parent.tag in PREFORMATTED else child)
+                else:
+                    self._add_text(child)
+        if grid:
+            yield self._add_table(grid)
 
     def _add_text(self, text: str) -> None:
         text = _SPACES.sub(" ", text.replace("\n", " ").replace("\t", " ").replace("\f", " "))
@@ -75,134 +120,139 @@ class _Flow:
     def _add_verbatim(self, text: str) -> None:
         for number, line in enumerate(text.split("\n")):
             if number:
-                self.end_line(even_if_empty=True)
+                self._end_line(even_if_empty=True)
             if line:
                 self._line.append(line)
+                self._verbatim = True
 
-    def _add_lines(self, lines: list[str], marker: str = "") -> None:
-        """Add finished lines, the first after ``marker`` and the others indented as far."""
-        if lines:
-            if self._set_off and self.lines and self.lines[-1] and lines[0]:
-                self.lines.append("")
-            self._set_off = False
-            self.lines += [marker + lines[0], *(line and " " * len(marker) + line for line in lines[1:])]
-
-    def _add_element(self, element: Element) -> None:
-        if element.tag == "br":
-            self.end_line(even_if_empty=True)
-        elif element.tag not in _ON_OWN_LINES and not element.styled_as_block:
-            self.add_children(element)
+    def _end_line(self, even_if_empty: bool = False) -> None:
+        if self._line or even_if_empty:
+            text = "".join(self._line).rstrip(" ")
+            too_wide = self._wraps and not self._verbatim and len(text) > _CELL_WIDTH
+            self._empty_lines += not text
+            self._line, self._verbatim = [], False
+            for line in filter(None, _WRAPPER.wrap(text) if too_wide else [text]):
+                self._add_box(Box.line(line, self._in_table))
+
+    def _add_box(self, box: Box) -> None:
+        if box.height:
+            self.box.place(0, self.box.height and self.box.height + max(self._empty_lines, self._set_off), box)
+            self._empty_lines, self._set_off = 0, False
+
+    def _add_element(self, element: Element) -> _Work:
+        if element.role == "br":
+            self._end_line(even_if_empty=True)
+        elif element.role == INLINE_BLOCK:
+            self._add_text(" ")
+            yield from self._add_children(element)
+            self._add_text(" ")
+        elif element.role not in _ON_OWN_LINES:
+            yield from self._add_children(element)
         else:
-            set_off = element.tag in _SET_OFF and not (self._in_list and element.tag in LISTS)
-            self.end_line()
+            set_off = element.role in _SET_OFF and not (self._in_list and element.role in LISTS)
+            self._end_line()
             self._set_off |= set_off
-            self._add_block(element)
-            self.end_line()
+            yield from self._add_block(element)
+            self._end_line()
             self._set_off |= set_off
 
-    def _add_block(self, block: Element) -> None:
-        if block.tag == "table":
-            self._add_table(block)
-        elif block.tag in LISTS:
-            self._add_list(block)
-        elif block.tag == "li" and self._item_number is None:
-            self._add_lines(_lines_of(block, in_list=True), "- ")
-        elif block.tag == "li":
-            number = _integer(block, "value", self._item_number)
-            self._item_number = number + self._item_step
-            self._add_lines(_lines_of(block, in_list=True), f"{number}. ")
-        elif block.tag in ("blockquote", "dd"):
-            self._add_lines(_lines_of(block), _INDENT)
-        else:
-            self.add_children(block)
+    def _add_block(self, block: Element) -> _Work:
+        if block.role in LISTS:
+            return self._add_list(block)
+        return self._add_indented(block) if block.role in ("blockquote", "dd", "li") else self._add_children(block)
 
-    def _add_list(self, block: Element) -> None:
+    def _add_list(self, block: Element) -> _Work:
         outer, backwards = (self._item_number, self._item_step), "reversed" in block.attributes
-        first = sum(isinstance(child, Element) and child.tag == "li" for child in block.children) if backwards else 1
-        self._item_number = _integer(block, "start", first) if block.tag == "ol" else None
+        first = sum(isinstance(child, Element) and child.role == "li" for child in block.children) if backwards else 1
+        self._item_number = _integer(block, "start", first) if block.role == "ol" else None
         self._item_step = -1 if backwards else 1
-        self.add_children(block)
+        yield from self._add_children(block)
         self._item_number, self._item_step = outer
 
-    def _add_table(self, table: Element) -> None:
-        groups = sorted(self._parts(table, ROW_GROUPS), key=lambda group: ROW_GROUPS.index(group.tag))
-        rows = [self._parts(row, CELLS) for group in groups for row in self._parts(group, ("tr",))]
-        self.end_line()
-        self._add_lines(_align(_place_cells(rows)))
-
-    def _parts(self, parent: Element, tags: frozenset[str] | tuple[str, ...]) -> list[Element]:
-        """The children with these tags. Captions and stray content are shown at once, and so before the table."""
+    def _add_indented(self, block: Element) -> _Work:
+        marker = self._next_marker(block) if block.role == "li" else ""
+        inner = _Flow(bool(marker), self._in_table, self._wraps)
+        yield inner.fill(block)
+        if inner.box.height:
+            row = [(0, Box.line(marker)), (len(marker) + 1, inner.box)] if marker else [(_INDENT, inner.box)]
+            self._add_box(arrange([row]))
+
+    def _next_marker(self, item: Element) -> str:
+        if self._item_number is None:
+            return "-"
+        number = _integer(item, "value", self._item_number)
+        self._item_number = number + self._item_step
+        return f"{number}."
+
+    def _add_table(self, grid: list[Element]) -> _Work:
+        rows = []
+        for group in sorted(_completed(grid, ROW_GROUPS, "tbody"), key=lambda group: ROW_GROUPS.index(group.role)):
+            for row in _completed((yield from self._parts(group)), ["tr"], "tr"):
+                cells, followed = [], False
+                for element in reversed(_completed((yield from self._parts(row)), CELLS, "td")):
+                    inner = _Flow(in_table=True, wraps=followed or self._wraps)
+                    yield inner.fill(element)
+                    width = inner.box.width
+                    cells.append(_Cell(element, inner.box, width if followed else min(width, _CELL_WIDTH)))
+                    followed |= inner.box.height > 0
+                rows.append(cells[::-1])
+        self._end_line()
+        self._add_box(arrange(_align(rows)))
+
+    def _parts(self, parent: Element) -> Generator[_Work, None, list[Element | str]]:
+        """What a row or row group holds. Stray content in a table's own tags is shown at once, and so before it."""
         parts = []
         for child in parent.children:
-            if isinstance(child, str):
-                self._add_text(child)
-            elif child.tag in tags:
+            if parent.tag not in TABLE_FRAME or isinstance(child, Element) and child.role in _IN_GRID:
                 parts.append(child)
+            elif isinstance(child, Element):
+                yield self._add_element(child)
             else:
-                self._add_element(child)
+                self._add_text(child)
         return parts
 
 
-class _Cell(NamedTuple):
-    column: int
-    end_column: int
-    lines: list[str]
-
-
-def _lines_of(element: Element, in_list: bool = False) -> list[str]:
-    flow = _Flow(in_list)
-    flow.add_children(element)
-    flow.end_line()
-    filled = [number for number, line in enumerate(flow.lines) if line]
-    return flow.lines[filled[0] : filled[-1] + 1] if filled else []
+def _completed(parts: list[Element | str], roles: Collection[str], implied: str) -> list[Element]:
+    """The parts that have these roles, and an ``implied`` element around each run of others."""
+    completed = []
+    for fitting, run in groupby(parts, lambda part: isinstance(part, Element) and part.role in roles):
+        run = list(run)
+        if not all(map(_is_blank, run)):
+            completed += run if fitting else [Element("", {}, implied, children=run)]
+    return completed
 
 
-def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
-    """Give each cell its columns, skipping those that a cell from a row above reaches down into."""
-    grid, reaching = [], {}
+def _spanned_columns(rows: list[list[_Cell]]) -> Iterator[list[tuple[int, int, _Cell]]]:
+    """Each cell's first column and the one after its last, skipping those that a cell above reaches down into."""
+    reaching = {}
     for number, row in enumerate(rows):
         cells, column = [], 0
-        for element in row:
+        for cell in row:
             while column in reaching and reaching[column][0] > number:
                 column = reaching[column][1]
-            width, height = (min(max(_integer(element, name, 1), 1), _MAX_SPAN) for name in ("colspan", "rowspan"))
-            cells.append(_Cell(column, column + width, _lines_of(element)))
-            reaching[column] = (number + height, column + width)
-            column += width
-        grid.append(cells)
-    return grid
-
-
-def _align(grid: list[list[_Cell]]) -> list[str]:
-    """The lines of a table, in which the cells of a column start at the same place."""
-    cells = [cell for row in grid for cell in row if cell.lines]
-    ending: dict[int, list[_Cell]] = {}
-    for cell in cells:
-        ending.setdefault(cell.end_column, []).append(cell)
+            end = column + max(_integer(cell.element, "colspan", 1), 1)
+            reaching[column] = (number + (_integer(cell.element, "rowspan", 1) or len(rows)), end)
+            cells.append((column, end, cell))
+            column = end
+        yield cells
+
+
+def _align(rows: list[list[_Cell]]) -> list[Row]:
+    """The cells' boxes, placed so that those of a column start at the same place."""
+    grid = list(_spanned_columns(rows))
+    ending: dict[int, list[tuple[int, int]]] = {}
+    for first, end, cell in (spanned for row in grid for spanned in row):
+        if cell.box.height:
+            ending.setdefault(first, [])
+            ending.setdefault(end, []).append((first, cell.width))
     indents, indent = {}, 0
-    for column in sorted({cell.column for cell in cells} | ending.keys()):
-        for cell in ending.get(column, ()):
-            width = min(max(map(_display_width, cell.lines)), _MAX_COLUMN_WIDTH)
-            indent = max(indent, indents[cell.column] + width + len(_COLUMN_GAP))
-        indents[column] = indent
-
-    lines = []
-    for row in grid:
-        height = max((len(cell.lines) for cell in row), default=0)
-        pieces, used = [[] for _ in range(height)], [0] * height
-        for cell in row:
-            for number, text in enumerate(cell.lines):
-                padding = max(indents[cell.column] - used[number], len(_COLUMN_GAP) if used[number] else 0)
-                pieces[number].append(" " * padding + text)
-                used[number] += padding + _display_width(text)
-        lines += ["".join(line).rstrip(" ") for line in pieces]
-    return lines
-
-
-def _display_width(text: str) -> int:
-    if text.isascii():
-        return len(text)
-    return sum(1 + (unicodedata.east_asian_width(x) in ("F", "W")) for x in text if not unicodedata.combining(x))
+    for column, cells in sorted(ending.items()):
+        indents[column] = indent = max([indent, *(indents[first] + width + _COLUMN_GAP for first, width in cells)])
+    return [[(indents.get(first, 0), cell.box) for first, _, cell in row] for row in grid]
+
+
+def _is_blank(child: Element | str) -> bool:
+    return isinstance(child, str) and child.isspace()
 
 
 def _integer(element: Element, name: str, default: int) -> int:

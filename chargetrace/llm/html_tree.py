@@ -7,12 +7,12 @@ so the page as a whole is always shown: one that hides its body does so only unt
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
-from chargetrace.llm.html_style import StyleSheet, media_applies
+from chargetrace.llm.html_style import Selector, StyleSheet, media_applies, style_of
 
 # Kinds of elements, as the HTML standard sorts them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -24,7 +24,7 @@ BLOCKS = (HEADINGS | LISTS | PREFORMATTED) | frozenset(
 )
 CELLS = frozenset(["td", "th"])
 ROW_GROUPS = ("thead", "tbody", "tfoot")
-_TABLE_FRAME = frozenset(["table", *ROW_GROUPS, "tr"])
+TABLE_FRAME = frozenset(["table", *ROW_GROUPS, "tr"])
 _TABLE_PARTS = CELLS | {"caption", "col", "colgroup", *ROW_GROUPS, "tr"}
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
@@ -48,16 +48,22 @@ _ENDED_BY = {
     "button": ({"button"}, _SCOPE_LIMITS),
     "table": ({"table"}, _SCOPE_LIMITS),
 }
-# The values of the CSS property "display" that give an element lines of its own.
-_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
+INLINE_BLOCK = "inline block"
+# Values of the CSS property "display": those that give an element lines of its own, those that put it in a line as a
+# whole, and those that lay it out as another tag is.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid table table-caption".split())
+_INLINE_BLOCK_DISPLAYS = frozenset("inline-block inline-flex inline-grid".split())
+_TAG_OF_DISPLAY = {
+    "contents": "span",
+    "inline": "span",
+    "list-item": "li",
+    "table-cell": "td",
+    "table-footer-group": "tfoot",
+    "table-header-group": "thead",
+    "table-row": "tr",
+    "table-row-group": "tbody",
+}
 _IS_VISIBLE = {"collapse": False, "hidden": False, "visible": True}
-# As in browsers, elements that nest deeper than this become neighbours, and keep their text.
-MAX_DEPTH = 128
-# Tables and lists lay out what they hold, so they go on nesting, as deep as the layout's recursion can follow.
-_FRAMES = _TABLE_PARTS | LISTS | {"dd", "dl", "dt", "li", "table"}
-_MAX_FRAME_DEPTH = 192
-# A table, a row group, a row and a cell.
-_TABLE_DEPTH = 4
 
 _MARKUP = re.compile(
     r"""<(?: (/?)([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
@@ -71,14 +77,19 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(slots=True)
 class Element:
-    """A node of the tree. ``displayed`` is false in a subtree that is left out, ``visible`` where just the text is."""
+    """A node of the tree. ``displayed`` is false in a subtree that is left out, ``visible`` where just the text is.
+
+    It ``hides`` if it is where either begins. Its ``role`` is the tag that its styles make it look like.
+    """
 
     tag: str
     attributes: dict[str, str]
+    role: str = ""
     displayed: bool = True
     visible: bool = True
+    hides: bool = False
     preformatted: bool = False
-    styled_as_block: bool = False
+    matches: list[Selector] = field(default_factory=list)
     children: list["Element | str"] = field(default_factory=list)
 
 
@@ -111,6 +122,75 @@ def _read_markup(html: str, builder: "_TreeBuilder") -> str:
     return title or ""
 
 
+class _OpenElements:
+    """The elements that have begun and not ended, indexed so that no question about them grows with their number."""
+
+    def __init__(self, root: Element) -> None:
+        self.innermost = root
+        # The selectors that open elements match and that go on to descendants.
+        self.matches: Counter[Selector] = Counter()
+        # An inline element that has ended before the blocks inside it leaves a gap.
+        self._stack: list[Element | None] = [root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
+
+    def __contains__(self, tag: str) -> bool:
+        return bool(self._depths.get(tag))
+
+    def push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._stack))
+        if element.tag not in BLOCKS:
+            self._inline_depths.append(len(self._stack))
+        self._stack.append(element)
+        self.innermost = element
+        self.count_matches(element, 1)
+
+    def count_matches(self, element: Element, change: int) -> None:
+        for selector in element.matches:
+            if selector.descendants:
+                self.matches[selector] += change
+                if not self.matches[selector]:
+                    del self.matches[selector]
+
+    def depth_of(self, tags: Collection[str], limits: Collection[str]) -> int:
+        """The depth of the innermost element of these tags, 0 if there is none inside the ``limits``."""
+        if self.innermost.tag in tags:
+            return len(self._stack) - 1
+        depth = self._deepest(tags)
+        return depth if depth and depth >= self._deepest(limits) else 0
+
+    def close(self, tags: Collection[str], limits: Collection[str]) -> None:
+        if depth := self.depth_of(tags, limits):
+            self.close_from(depth)
+
+    def close_from(self, depth: int) -> list[Element]:
+        """End the elements from this depth on, and return them, the innermost first."""
+        closed = []
+        while len(self._stack) > depth or self._stack[-1] is None:
+            if element := self._stack.pop():
+                closed.append(self._forget(element))
+        self.innermost = self._stack[-1]
+        return closed
+
+    def close_inline_from(self, depth: int) -> list[Element]:
+        """The same, but blocks go on."""
+        closed = []
+        while self._inline_depths and (inner := self._inline_depths[-1]) >= depth:
+            closed.append(self._forget(self._stack[inner]))
+            self._stack[inner] = None
+        return closed + self.close_from(len(self._stack))
+
+    def _deepest(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+
+    def _forget(self, element: Element) -> Element:
+        self._depths[element.tag].pop()
+        if element.tag not in BLOCKS:
+            self._inline_depths.pop()
+        self.count_matches(element, -1)
+        return element
+
+
 class _TreeBuilder:
     """Gathers style rules as it meets them, unless it is given the whole ``sheet``.
 
@@ -120,15 +200,15 @@ class _TreeBuilder:
     def __init__(self, sheet: StyleSheet | None = None) -> None:
         self.root, self._page = Element("body", {}), Element("html", {})
         self.sheet, self.styled_late, self._gathers_rules = sheet or StyleSheet(), False, sheet is None
-        self._open, self._open_tags, self._has_content = [self.root], Counter(), False
-        self._table_ended_early = False
+        self._open, self._has_content = _OpenElements(self.root), False
+        self._match_page()
 
     def add_text(self, text: str) -> None:
-        parent = self._open[-1]
+        parent = self._open.innermost
         if parent.tag == "style":
             self._add_rules(text, parent.attributes.get("media", ""))
         elif text and parent.displayed and parent.visible and not _is_folded(parent):
-            if parent.tag not in _TABLE_FRAME or not text.isspace():
+            if parent.tag not in TABLE_FRAME or not text.isspace():
                 parent.children.append(text)
 
     def start(self, tag: str, attribute_text: str = "") -> bool:
@@ -136,108 +216,93 @@ class _TreeBuilder:
         if tag in ("html", "body"):
             outer = self.root if tag == "body" else self._page
             outer.attributes = outer.attributes or _attributes(attribute_text)
-        if self._table_ended_early and tag in _TABLE_PARTS and not self._open_tags["table"]:
-            self.start("table")
-        if tag in ("html", "head", "body", "col", "colgroup") or tag in _TABLE_PARTS and not self._open_tags["table"]:
+            self._match_page()
+        if tag in ("html", "head", "body", "col", "colgroup") or tag in _TABLE_PARTS and "table" not in self._open:
             return False
         if tag in _TABLE_PARTS:
             self._prepare_table(tag)
         elif tag in _ENDED_BY:
-            self._close(*_ENDED_BY[tag])
-        if tag in BLOCKS and self._open_tags["p"]:
-            self._close(("p",), _SCOPE_LIMITS)
-        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-            self._close_from(len(self._open) - 1)
-        element = self._styled(tag, _attributes(attribute_text))
-        if len(self._open) > MAX_DEPTH:
-            self._make_room(tag)
-        if element.displayed:
-            self._open[-1].children.append(element)
-        foreign = attribute_text.endswith("/") and any(tag == x or self._open_tags[x] for x in ("math", "svg"))
+            self._open.close(*_ENDED_BY[tag])
+        if tag in BLOCKS and "p" in self._open:
+            self._open.close(("p",), _SCOPE_LIMITS)
+        if tag in HEADINGS and self._open.innermost.tag in HEADINGS:
+            self._open.close(HEADINGS, ())
+        element = self._add_element(tag, _attributes(attribute_text))
+        foreign = attribute_text.endswith("/") and any(tag == x or x in self._open for x in ("math", "svg"))
         if tag in _VOID or foreign:
             return False
-        self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open.push(element)
         return True
 
     def end(self, tag: str) -> None:
-        if tag == "br" or tag == "p" and not self._open_tags["p"]:
+        if tag == "br" or tag == "p" and "p" not in self._open:
             self.start(tag)
         if tag in HEADINGS:
-            self._close(HEADINGS, _SCOPE_LIMITS)
-        elif not self._open_tags[tag]:
+            self._open.close(HEADINGS, _SCOPE_LIMITS)
+        elif tag not in self._open:
             return
         elif tag in _TABLE_PARTS or tag in _SCOPE_LIMITS:
-            self._close((tag,), () if tag == "template" else ("table", "template"))
-        elif tag in BLOCKS or tag in _NEVER_SHOWN or tag == self._open[-1].tag:
-            self._close((tag,), _SCOPE_LIMITS | LISTS if tag == "li" else _SCOPE_LIMITS)
+            self._open.close((tag,), () if tag == "template" else ("table", "template"))
+        elif tag in BLOCKS or tag in _NEVER_SHOWN or tag == self._open.innermost.tag:
+            self._open.close((tag,), _SCOPE_LIMITS | LISTS if tag == "li" else _SCOPE_LIMITS)
         else:
             self._end_inline(tag)
 
     def _add_rules(self, css: str, media: str) -> None:
-        if self._gathers_rules and not self._open_tags["template"] and media_applies(media) and self.sheet.add(css):
+        if self._gathers_rules and "template" not in self._open and media_applies(media) and self.sheet.add(css):
             self.styled_late |= self._has_content
+            self._match_page()
+
+    def _match_page(self) -> None:
+        """The two outermost elements are open from the start, and so are matched anew when more is known."""
+        outer: list[Selector] = []
+        for element in (self._page, self.root):
+            self._open.count_matches(element, -1)
+            outer = element.matches = self.sheet.matches(element, outer, outer)
+            self._open.count_matches(element, 1)
 
-    def _styled(self, tag: str, attributes: dict[str, str]) -> Element:
+    def _add_element(self, tag: str, attributes: dict[str, str]) -> Element:
         """A new element under the innermost open one, with what it inherits and what its styles say."""
-        parent, element = self._open[-1], Element(tag, attributes)
-        style = self.sheet.style_of(element, [self._page, *self._open])
+        parent, element = self._open.innermost, Element(tag, attributes)
+        matches = self.sheet.matches(element, parent.matches, self._open.matches)
+        element.matches, style = [x for x in matches if x.descendants or x.children], style_of(element, matches)
         hidden = tag in _NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
         folded = tag != "summary" and _is_folded(parent)
         element.displayed = parent.displayed and not hidden and not folded and style.get("display") != "none"
         element.visible = _IS_VISIBLE.get(style.get("visibility"), parent.visible)
+        element.hides = element.displayed < parent.displayed or element.visible < parent.visible
         spacing = style.get("white-space", "pre" if parent.preformatted or tag in PREFORMATTED else "normal")
         element.preformatted = spacing.startswith("pre")
-        element.styled_as_block = style.get("display") in _BLOCK_DISPLAYS
+        element.role = _role(tag, style["display"]) if "display" in style and tag != "br" else tag
         self._has_content |= tag not in _METADATA
+        if element.displayed:
+            parent.children.append(element)
         return element
 
-    def _make_room(self, tag: str) -> None:
-        """End the innermost element, unless it lays out or hides what follows. A table too deep goes on as another."""
-        inner, tables = self._open[-1], self._open_tags["table"]
-        if inner.displayed and inner.tag not in _FRAMES and (tag in BLOCKS or inner.tag not in BLOCKS):
-            self._close_from(len(self._open) - 1)
-        self._close_from(_MAX_FRAME_DEPTH if tag in BLOCKS else _MAX_FRAME_DEPTH + _TABLE_DEPTH)
-        self._table_ended_early |= self._open_tags["table"] < tables
-
     def _end_inline(self, tag: str) -> None:
-        """End an inline element. Blocks that were opened inside it go on, but no longer inherit from it."""
-        depth = self._depth_of((tag,), _SCOPE_LIMITS)
-        if depth:
-            shown = self._open[depth].displayed and self._open[depth].visible
-            blocks = [element for element in self._open[depth:] if element.tag in BLOCKS]
-            self._close_from(depth)
-            for block in blocks:
-                if not shown and (block := self._styled(block.tag, block.attributes)).displayed:
-                    self._open[-1].children.append(block)
-                self._open.append(block)
-                self._open_tags[block.tag] += 1
+        """End an inline element. Blocks that were opened inside it go on, and are no longer hidden by it."""
+        depth = self._open.depth_of((tag,), _SCOPE_LIMITS)
+        if depth and any(element.hides for element in self._open.close_inline_from(depth)):
+            for block in reversed(self._open.close_from(depth)):
+                self._open.push(self._add_element(block.tag, block.attributes))
 
     def _prepare_table(self, tag: str) -> None:
         """End whatever cannot hold this part of a table, and open the row group and the row that it lacks."""
-        holders = _TABLE_FRAME if tag in CELLS else _TABLE_FRAME - {"tr"} if tag == "tr" else ("table",)
-        self._close_from((self._depth_of(holders, ("template",)) or len(self._open)) + 1)
-        if tag in CELLS and self._open[-1].tag != "tr":
+        holders = TABLE_FRAME if tag in CELLS else TABLE_FRAME - {"tr"} if tag == "tr" else ("table",)
+        if depth := self._open.depth_of(holders, ("template",)):
+            self._open.close_from(depth + 1)
+        if tag in CELLS and self._open.innermost.tag != "tr":
             self.start("tr")
-        elif tag == "tr" and self._open[-1].tag == "table":
+        elif tag == "tr" and self._open.innermost.tag == "table":
             self.start("tbody")
 
-    def _depth_of(self, tags: Collection[str], limits: Collection[str]) -> int:
-        """The depth of the innermost open element of these tags, 0 if there is none inside the ``limits``."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in limits:
-                break
-        return 0
-
-    def _close(self, tags: Collection[str], limits: Collection[str]) -> None:
-        if depth := self._depth_of(tags, limits):
-            self._close_from(depth)
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+
+def _role(tag: str, display: str) -> str:
+    if display in _BLOCK_DISPLAYS:
+        return tag if tag in BLOCKS else "div"
+    if display in _INLINE_BLOCK_DISPLAYS:
+        return INLINE_BLOCK if tag in BLOCKS or tag in CELLS else tag
+    return _TAG_OF_DISPLAY.get(display, tag)
 
 
 def _decode(text: str) -> str:

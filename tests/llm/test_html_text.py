@@ -1,11 +1,14 @@
 """Pages are rendered as a browser would lay them out. All markup, broken or not, is made up for the tests."""
 
+import re
+import time
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chargetrace.llm.html_boxes import MAX_PADDING
 from chargetrace.llm.html_text import extract_text, render_page
 from tests.llm.support import with_clashing_columns
 
@@ -25,6 +28,13 @@ LAYOUTS = {
     "<b>one<p>two</b> three</p>four</p>five": "one\n\ntwo three\n\nfour\n\nfive",
     "<h1>a<h2>b</h1>c<select><option>x<option>y</select>": "a\n\nb\n\nc\nx\ny",
     "<A HREF='x>y' title=it's>link</A> cut <a href=\"off": "link cut",
+    "<div>a<div>b</div>c</div>d": "a\nb\nc\nd",
+    "<pre>a\n b<div>c</div> d\ne</pre>": "a\n b\nc\n d\ne",
+    "a<div style=display:inline>b</div>c<div style=display:inline-block>d</div>e": "abc d e",
+    "a<span style=display:table-cell>b</span> <span style=display:table-cell>c</span>d": "a\nb  c\nd",
+    "<style>p { display: table-row } p i { display: table-cell }</style><p><i>long</i>b<p>c<i>d": "long  b\nc     d",
+    "<table><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\n   d",
+    "<u><i hidden><p>no</u>a</p>b": "a\n\nb",
 }
 SHOWN = "a b br caption dd div h1 li ol option p pre table tbody td tr".split()
 HIDDEN = [
@@ -38,6 +48,8 @@ HIDDEN = [
     "<dialog>no</dialog><details>no<p>no</details><input type=hidden value=no>",
     "<ul><li hidden>no</ul><table><tr hidden><td>no</table>",
     "<svg><desc>no</desc><title/></svg><video><p>no</video>",
+    "<span style=visibility:hidden>no<b>no</b>no</span>",
+    "<style>.m b { display: none }</style><span class=m><i><b>no</b></i></span>",
 ]
 STYLED_PAGE = "<html class=js><body id=top><div class='box wide'>a<b id=one class=x>b<i data-k=v>c</i></b><i>d</i>"
 SHEETS = {
@@ -123,6 +135,82 @@ def test_cells_stay_apart_at_any_depth(opening, depth):
     assert sorted(render_page(opening * depth + table)[1].replace("-", "").split()) == list("abcdefgh")
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<section>"])
+@pytest.mark.parametrize("depth", [130, 5000])
+def test_depth_changes_neither_layout_nor_visibility(opening, depth):
+    for html in [*LAYOUTS, *(hidden + "yes" for hidden in HIDDEN)]:
+        assert render_page(opening * depth + html) == render_page(html)
+
+
+def test_wide_cells_are_wrapped_and_long_words_widen_their_column():
+    lines = render_page(f"<table><td>{'word ' * 40}<td>x<tr><td>a<td>y {'last ' * 40}")[1].split("\n")
+    assert [line.count("word") for line in lines] == [16, 16, 8, 0] and lines[3].count("last") == 40
+    assert lines[0].index("x") == lines[3].index("y") == 81
+    assert render_page(f"<table><td>{'w' * 100}<td>x<tr><td>a<td>y")[1] == f"{'w' * 100}  x\na{' ' * 101}y"
+
+
+def test_a_cell_spans_any_number_of_rows():
+    assert render_page("<table><td rowspan=1500>a<td>b" + "<tr><td>b" * 1500)[1] == "a  b\n" + "   b\n" * 1499 + "b"
+
+
+COSTLY = {
+    "sparse table": "<table>" + f"<td>{'w' * 79}x" * 1000 + "<tr><td colspan=999><td>x" * 2000,
+    "tall cell": "<table>" + f"<td>{'w' * 79}x" * 1000 + "<td><pre>" + "x\n" * 20_000,
+    "deep lists": "<ul><li>x" * 10_000,
+    "deep tables": "<table><td>x<td>" * 5000,
+    "crossed tags": "<b>" * 10_000 + "<div>" * 10_000 + "x</b>" * 10_000,
+    "open paragraph": "<p><table><td>" + "<div>x" * 20_000,
+    "many rules": f"<style>{''.join(f'.c{n} div, div .d{n} {{display:none}}' for n in range(4000))}</style>"
+    + "<div class=k>x" * 4000,
+}
+
+
+@pytest.mark.parametrize("name", COSTLY)
+def test_time_and_text_stay_in_proportion_to_the_page(name):
+    started, text = time.process_time(), render_page(COSTLY[name])[1]
+    assert time.process_time() - started < 3
+    assert text.count("x") == COSTLY[name].count("x") and len(text) <= (MAX_PADDING + 8) * len(COSTLY[name])
+
+
+STYLES = st.sampled_from(["", "", "display:none", "display:block", "visibility:hidden", "visibility:visible"])
+TREES = st.recursive(
+    st.sampled_from(["a", " b", "c ", " ", "d\n e"]),
+    lambda inner: st.tuples(st.sampled_from(["b", "span", "div", "figure", "blockquote"]), STYLES, st.lists(inner)),
+    max_leaves=25,
+)
+
+
+def markup_of(node):
+    if isinstance(node, str):
+        return node
+    tag, style, children = node
+    return f"<{tag} style='{style}'>{''.join(map(markup_of, children))}</{tag}>"
+
+
+def marked_text(node, visible=True):
+    """Shown text, with ``|`` where a line ends, ``#`` where an empty one follows and ``_`` for indentation."""
+    if isinstance(node, str):
+        return node if visible else ""
+    tag, style, children = node
+    visible = style == "visibility:visible" or visible and style != "visibility:hidden"
+    inner = "".join(marked_text(child, visible) for child in children)
+    if tag == "blockquote":
+        inner = re.sub("[^|#]+", r"__\g<0>", tidied(inner))
+    edge = "#" if tag in ("figure", "blockquote") else "|" if tag == "div" or style == "display:block" else ""
+    return "" if style == "display:none" else edge + inner + edge
+
+
+def tidied(marked):
+    return re.sub(r"[\s|#]+", lambda gap: next(mark for mark in "#| " if mark in gap[0] + " "), marked).strip("#| ")
+
+
+@settings(deadline=None, max_examples=500)
+@given(TREES)
+def test_well_formed_pages_equal_a_plain_recursive_renderer(tree):
+    expected = tidied(marked_text(tree)).replace("#", "\n\n").replace("|", "\n").replace("_", " ")
+    assert render_page(markup_of(tree))[1] == expected
+
+
 def test_an_overlong_character_reference_is_no_character():
     assert render_page(f"a&#{'1' * 5000};b&#{'0' * 5000}65;")[1] == "a\ufffdbA"
 
