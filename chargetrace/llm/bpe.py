@@ -102,7 +102,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunking: Chunking = Chun
     """``doc_id`` and ``ids`` for every row, by a rank file whose lines hold a token in Base64 and its rank.
 
     There are no special tokens. A null or empty text has no ids. Rows with a null or repeated id are encoded like any
-    other, and other columns are ignored. A text that fits one chunk is encoded where it is read, without a shuffle.
+    other, an empty table stays empty, and other columns are ignored. A text that fits one chunk is encoded where it is
+    read, without a shuffle; the chunks of a longer one are pre-tokenised in parallel.
     """
     rank_file = _share(docs, ranks_path)
     texts = docs.select(F.col("doc_id").alias("doc_id"), text_of().alias("text"))

@@ -89,7 +89,8 @@ def format_conversations(
     tasks format and whose texts join in the order of ``part``.
 
     Turns are ordered by ``turn``, null last, then by ``role`` and ``text``; a repeated row is a turn each time. A null
-    role or text is empty, and the rows without ``conv_id`` are one conversation. Other columns are ignored.
+    role or text is empty, and the rows without ``conv_id`` are one conversation. A very long text stays whole. An empty
+    table gives no rows, and other columns are ignored.
     """
     if part_turns < 1:
         raise InputError("part_turns must be at least 1")

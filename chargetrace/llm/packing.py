@@ -27,7 +27,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, which is
     binary and holds little-endian unsigned 32-bit integers. A null text is empty, and so is one piece of one id. Rows
-    with a null or repeated id are cut like any other, and other columns are ignored.
+    with a null or repeated id are cut like any other, an empty table gives no pieces, and other columns are ignored.
     """
     if capacity < 1:
         raise InputError("capacity must be at least 1")

@@ -99,8 +99,9 @@ def assess_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP
     """Add the columns of ``apply_base_rules``, the probability ``quality_score``, a ``grade`` and the verdict ``kept``.
 
     A document is kept if it passes the base rules and scores at least ``keep_from``. Its grade is then ``fair``, or
-    ``high`` from 0.9, and otherwise ``low``. Null and empty texts fail the base rules. Every row stays and is assessed
-    alone, without a shuffle. Other columns are kept, or replaced if they have one of the new names.
+    ``high`` from 0.9, and otherwise ``low``. Null and empty texts fail the base rules, and a very long one is scored
+    by the mean over all its n-grams. Every row stays and is assessed alone, without a shuffle, and an empty table stays
+    empty. Other columns are kept, or replaced if they have one of the new names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -65,8 +65,9 @@ def group_near_duplicates(
     """``doc_id``, ``fingerprint`` and ``component_id``, the least id that a chain of links reaches, for every row.
 
     Fingerprints link if at most ``radius`` bits differ. Null, empty and blank texts have fingerprint zero and link like
-    any other. Repeated rows each stay a row. A null id never names a component, unless it holds no other. Other columns
-    are ignored. ``tile_size`` bounds the work of one comparison and never changes the result.
+    any other, and every shingle of a very long text counts. Repeated rows each stay a row. A null id never names a
+    component, unless it holds no other. An empty table stays empty, and other columns are ignored. ``tile_size`` bounds
+    the work of one comparison and never changes the result.
     """
     prints = store(_with_fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
     return skew_join(prints, _least_in_component(prints, "doc_id", radius, tile_size), ["fingerprint"])

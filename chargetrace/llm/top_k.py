@@ -43,7 +43,9 @@ def search_top_k(
 
     Both tables are as ``quantize`` returns them. Ties go to the smaller ``vec_id``, and a query never finds its own id.
     Shorter vectors are padded with zeros. Vectors that share an id are each a candidate. A repeated query counts once,
-    and different queries with one id are ranked together. The two sizes never change the result.
+    and different queries with one id are ranked together. If either table is empty, so is the result. A vector whose
+    squared length does not fit 64 bits stops the job with an ``InputError``, since its scores could not be exact. The
+    two sizes never change the result.
     """
     if min(k, shard_components, block_queries) < 1:
         raise InputError("k and the sizes of shards and blocks must be at least 1")

@@ -101,19 +101,24 @@ def train_toxicity(
     return ToxicityModel(columns, fitted[:-1], float(fitted[-1]))
 
 
-def train_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train_from_labels(
+    docs: DataFrame, labels: DataFrame, max_confirmed: int = CONFIRMED_ROWS, max_unlabelled: int = UNLABELLED_ROWS
+) -> ToxicityModel:
     """Learn from a review of random documents. Rows whose ``toxic`` is 0 serve only to estimate the prior."""
     reviewed = known_labels(labels, "toxic")
     n_toxic, n_reviewed = reviewed.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     # Without any review, one document in ten is taken to be toxic.
-    return train_toxicity(docs, reviewed.where("label = 1"), (n_toxic + 0.1) / (n_reviewed + 1))
+    prior = (n_toxic + 0.1) / (n_reviewed + 1)
+    return train_toxicity(docs, reviewed.where("label = 1"), prior, max_confirmed, max_unlabelled)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Add the ``score`` of each whole ``text``, and ``predicted``: 1 from a score of ``toxic_from``, else 0.
 
-    Null and empty texts get the score of a text without any telling word. Every row stays and is scored by its text
-    alone, without a shuffle. Other columns are kept, or replaced if they have one of the new names.
+    Null and empty texts get the score of a text without any telling word. A text of over 500 words scores as the higher
+    of its whole and its worst stretch of 500, whose log odds are lowered by the logarithm of the number of stretches.
+    Every row stays and is scored by its text alone, without a shuffle, and an empty table stays empty. Other columns
+    are kept, or replaced if they have one of the new names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
