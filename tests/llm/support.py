@@ -29,6 +29,7 @@ _TAKEN_NAMES = (
     "anchor block component_id count data decoded digest fingerprint grade kept key label mask n_words offset part"
     " place predicted rank removed score sequence_id shard size source title vector"
 ).split()
+_MIXER = 0x9E3779B97F4A7C15
 
 
 def prose(seed: int, words: int) -> str:
@@ -58,6 +59,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in _TAKEN_NAMES if name not in rows.columns})
 
 
+def plain_mix(key: int) -> int:
+    """The scrambling of feature hashes, on one Python integer."""
+    key = key * _MIXER % 2**64
+    return (key ^ key >> 32) * _MIXER % 2**64
+
+
+@cache
+def plain_hash(word: bytes) -> int:
+    """The hash by which the classifiers know a word."""
+    return plain_mix(sum(plain_mix((len(word) - at) * 256 + byte) for at, byte in enumerate(word)))
+
+
 def tokenizer_path() -> str:
     """The byte-level tokenizer."""
     return vocabulary_path(TOKENIZER_FILE)

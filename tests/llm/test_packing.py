@@ -38,6 +38,20 @@ def test_a_plan_holds_exactly_the_demand(counts):
     assert [held[length] for length in range(1, len(counts) + 1)] == counts
 
 
+def fewest_bins(lengths, capacity, bins=()):
+    """By trying every piece in every bin."""
+    if not lengths:
+        return len(bins)
+    fillings = {tuple(sorted((*bins[:at], sum(bins[at : at + 1]) + lengths[0], *bins[at + 1 :]))) for at in range(9)}
+    return min(fewest_bins(lengths[1:], capacity, filled) for filled in fillings if filled[-1] <= capacity)
+
+
+def test_small_plans_are_nearly_always_optimal_and_never_two_bins_off():
+    draws = np.random.default_rng(1).integers(2, 13, (150, 9))
+    excess = [plan_bins(np.bincount(x, minlength=21)).total() - fewest_bins(sorted(x)[::-1], 20) for x in draws]
+    assert set(excess) <= {0, 1} and sum(excess) <= 5
+
+
 def test_pricing_finds_the_most_valuable_filling():
     best, _ = price_configurations(np.array([3, 5]), np.array([4.0, 7.0]), 11)
     assert best.tolist() == [0, 0, 0, 4, 4, 7, 8, 8, 11, 12, 14, 15]

@@ -1,9 +1,12 @@
 """Positive-unlabelled learning, on a made-up language with made-up insults and on held-out labels."""
 
+import math
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from chargetrace.llm import queries
 from chargetrace.llm.linear import Features, is_held_out
 from chargetrace.llm.ragged import Ragged
 from chargetrace.llm.toxicity import drop_toxic, non_negative_risk, score_toxicity, train_from_labels, train_toxicity
-from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, plain_hash, plain_mix, prose, rows_of, with_clashing_columns
 
 INSULTS = ["Grobnak", "snarfle!", "wumpish,", "BLORGÉ"]
 
@@ -34,6 +37,30 @@ def test_toxic_text_is_recognised_although_most_of_it_was_unlabelled(spark, mode
     assert all(row.predicted == (row.doc_id % 5 == 0) == (row.score >= 0.5) for row in rows)
 
 
+def plain_score(model, text):
+    weights = dict(zip(model.columns.tolist(), model.weights))
+
+    def columns(word):
+        stems = (plain_mix(plain_hash(word[:size].encode()) + size) for size in (4, 5, 6))
+        return [hashed >> 42 for hashed in (plain_hash(word.encode()), *stems)]
+
+    def evidence(words):
+        counts = Counter(column for word in words for column in columns(word) if column in weights)
+        scaled = {column: count * min(500 / len(words), 1) for column, count in counts.items()}
+        damping = (min(max(len(words), 100), 500) / 100) ** 0.25
+        return sum(weights[column] * min(count, math.sqrt(3 * count)) for column, count in scaled.items()) / damping
+
+    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+    starts = [*range(0, len(words) - 500, 250), max(len(words) - 500, 0)]
+    worst = max(evidence(words[start : start + 500]) for start in starts) - math.log(max(len(words) / 500, 1))
+    return 1 / (1 + math.exp(-model.bias - max(evidence(words), worst)))
+
+
+def test_scores_equal_those_of_a_plain_scorer(model):
+    texts = [*ODD_TEXTS, *map(text_of, range(20)), "snarfled " * 7, prose(1, 1300) + " Grobnaks " + prose(2, 600)]
+    assert model.scores(pa.array(texts)) == pytest.approx([plain_score(model, text) for text in texts], abs=1e-6)
+
+
 @pytest.mark.parametrize("before", [0, 208, 458, 10_000, 20_000])
 def test_one_toxic_passage_is_found_anywhere_in_a_long_text(spark, model, before):
     words = prose(7, 20_000).split()
