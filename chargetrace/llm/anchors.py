@@ -1,7 +1,7 @@
 """Cutting texts into segments such that equal windows, wherever they stand, fall into segments with the same anchor.
 
 A window's anchor is the least hash of the shorter strings in it (its minimizer; Roberts and others, 2004), and so
-depends on nothing but its bytes. A segment is a run of consecutive windows with one anchor.
+depends on nothing but its symbols. A segment is a run of consecutive windows with one anchor.
 """
 
 from typing import NamedTuple
@@ -17,7 +17,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Segments(NamedTuple):
-    """Parallel arrays. ``start`` is an offset into all the texts' bytes."""
+    """Parallel arrays. ``start`` is an offset into all the texts' symbols."""
 
     row: np.ndarray
     start: np.ndarray
@@ -27,16 +27,16 @@ class Segments(NamedTuple):
     periodic: np.ndarray
 
 
-def cut_segments(texts: Ragged, window: int, anchor_bytes: int) -> Segments:
-    """The segments of the texts. Every ``window`` bytes that lie within one text belong to exactly one of them."""
+def cut_segments(texts: Ragged, window: int, anchor_size: int) -> Segments:
+    """The segments of the texts. Every ``window`` symbols that lie within one text belong to exactly one of them."""
     count = max(0, len(texts.values) - window + 1)
     anchors, leaves = np.empty(count, np.int64), np.empty(count, bool)
     for first in range(0, count, _CHUNK):
-        hashes = _hashes(texts.values[first : first + _CHUNK + window - 1], anchor_bytes)
-        anchors[first : first + _CHUNK] = least = _sliding_min(hashes, window - anchor_bytes + 1)
+        hashes = _hashes(texts.values[first : first + _CHUNK + window - 1], anchor_size)
+        anchors[first : first + _CHUNK] = least = _sliding_min(hashes, window - anchor_size + 1)
         leaves[first : first + _CHUNK] = hashes[: len(least)] == least
 
-    longest = _LONGEST_RUN * (window - anchor_bytes + 1)
+    longest = _LONGEST_RUN * (window - anchor_size + 1)
     limits = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
     cuts = np.unique(np.concatenate([np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, texts.offsets, limits]))
     row = texts.offsets.searchsorted(cuts[:-1], "right") - 1
@@ -50,9 +50,10 @@ def cut_segments(texts: Ragged, window: int, anchor_bytes: int) -> Segments:
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every ``size`` consecutive bytes, built from the hashes of their two halves."""
-    covered = 8 if size >= 8 else 1
-    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
+    """A 64-bit hash of every ``size`` consecutive symbols, built from the hashes of their two halves."""
+    covered = 8 // data.itemsize if size >= 8 else 1
+    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered * data.itemsize}", data, strides=data.strides)
+    hashes = hashes.astype(np.uint64)
     hashes *= _MIXER
     while covered < size:
         step = min(covered, size - covered)

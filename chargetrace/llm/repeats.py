@@ -1,16 +1,17 @@
 """Exact substring de-duplication with suffix arrays (after Lee and others, 2022).
 
-A byte is removed if it lies in a window of ``min_bytes`` bytes that also stands anywhere else. One suffix array of the
-corpus would not fit a machine, so the windows are split into shards by their anchor, which equal windows share:
+A *repeat* is a window of so many bytes that also stands anywhere else, and a *passage* the same in words. One suffix
+array of the corpus would not fit a machine, so the windows are split into shards by an anchor that equal ones share:
 
 1. Texts are cut into segments of one anchor. Only their hashes and places are stored and shuffled.
 2. Copies of a segment are counted, so that a shard holds each segment once however often it is copied.
-3. Shards with something left to compare get their bytes, and a suffix array each. Equal windows are neighbours there.
+3. Shards with something left to compare get their text, and a suffix array each. Equal windows are neighbours there.
 4. A shard that is too large, such as that of a passage quoted in many contexts, is split again by longer anchors.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,56 +34,88 @@ from chargetrace.llm.batches import (
 )
 from chargetrace.llm.ragged import Ragged, offsets_of, ranges, run_offsets, slices_of
 from chargetrace.llm.suffix_array import MAX_SYMBOLS, suffix_arrays
+from chargetrace.llm.symbols import ByteSymbols, WordSymbols
 from chargetrace.llm.words import starts_character
 from chargetrace.operators.skew import skew_join, task_count
 
 MIN_BYTES = 400
-SHARD_BYTES = 1 << 15
+PASSAGE_WORDS = 51
+SHARD_SIZE = 1 << 15
 _MAX_WINDOW = 100_000
-_MAX_SHARD_BYTES = 1 << 20
-_BYTES_COMPARED_AT_ONCE = 1 << 20
+_MAX_SHARD_SIZE = 1 << 20
+_SYMBOLS_COMPARED_AT_ONCE = 1 << 20
+_RUNS = "array<struct<start: long, stop: long>>"
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Windows of so many symbols, in shards of at most ``shard_size`` that the anchors of one ``level`` make."""
+
+    symbols: type[ByteSymbols]
+    window: int
+    shard_size: int
+    level: int = 0
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.window <= _MAX_WINDOW or not 1 <= self.shard_size <= _MAX_SHARD_SIZE:
+            raise InputError(f"A window must be from 1 to {_MAX_WINDOW} long and a shard from 1 to {_MAX_SHARD_SIZE}")
+
+    @property
+    def anchor_size(self) -> int:
+        return self.symbols.anchor_sizes(self.window)[self.level]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, whole_characters: bool = False
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    min_words: int | None = None,
+    *,
+    cut_passages: bool = True,
+    whole_characters: bool = False,
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """Add ``removed``, the ``start`` and ``stop`` of each maximal run that ``text`` loses, and the bytes ``kept``.
 
-    Every occurrence of a repeat goes, also within one document and where occurrences overlap; no match crosses from
-    one document to another. With ``whole_characters``, a character goes if any of its bytes does, so that what is kept
-    is valid text. ``shard_bytes`` bounds the size of one suffix array and never changes the result.
+    Every occurrence of a repeat of ``min_bytes`` goes, also within one document and where occurrences overlap; no match
+    crosses from one document to another. ``passages`` has the runs of bytes that repeats of ``min_words`` words cover,
+    whatever white space lies between those. They go too, unless ``cut_passages`` is false. With ``whole_characters``, a
+    character goes if any of its bytes does, so that what is kept is valid text. ``shard_size`` bounds the symbols in
+    one suffix array and never changes the result.
 
-    A null text is empty. Rows with a null or repeated ``doc_id`` are documents like any other, so a repeated row is a
-    repeat of itself. Other columns are kept, or replaced if they have one of the new names.
+    A null text is empty, and a very long one is searched whole, in many shards. Rows with a null or repeated ``doc_id``
+    are documents like any other, so a repeated row is a repeat of itself. An empty table stays empty. Other columns are
+    kept, or replaced if they have one of the new names.
     """
-    if not 1 <= min_bytes <= _MAX_WINDOW or not 1 <= shard_bytes <= _MAX_SHARD_BYTES:
-        raise InputError(f"min_bytes must be from 1 to {_MAX_WINDOW} and shard_bytes from 1 to {_MAX_SHARD_BYTES}")
-    key, found = unused_name(), unused_name()
+    searches = [_Search(ByteSymbols, min_bytes, shard_size)]
+    searches += [] if min_words is None else [_Search(WordSymbols, min_words, shard_size)]
     data = text_of().cast("binary")
     texts = docs.select(document_key().alias("source"), data.alias("data"))
-    anchor_sizes = sorted({max(1, min(64, min_bytes // 2)), max(1, min_bytes - 15), min_bytes})
-    spans = _repeated_spans(texts, min_bytes, anchor_sizes, shard_bytes)
-    spans = spans.groupBy(F.col("source").alias(key)).agg(F.collect_set(F.struct("start", "stop")).alias(found))
+    spans = (_repeated_spans(texts, each).withColumn("words", F.lit(each.symbols is WordSymbols)) for each in searches)
+
+    key, *found = (unused_name() for _ in range(3))
+    listed = [F.collect_set(F.when(F.col("words") == words, F.struct("start", "stop"))) for words in (False, True)]
+    spans = reduce(DataFrame.union, spans).groupBy("source").agg(*listed).toDF(key, *found)
     marked = skew_join(docs.withColumn(key, document_key()), spans, [key], "left")
-    cut = partial(_cut_spans, whole_characters=whole_characters)
-    schema = "removed array<struct<start: long, stop: long>>, kept binary"
-    return with_columns(marked, cut, schema, data, found).drop(key, found)
+    cut = partial(_cut_spans, cut_passages=cut_passages, whole_characters=whole_characters)
+    return with_columns(marked, cut, f"removed {_RUNS}, passages {_RUNS}, kept binary", data, *found).drop(key, *found)
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """The same rows and columns, with the repeats cut out of ``text``. A text may become empty; a null stays null."""
     row = unused_name()
-    cut = remove_repeats(docs.select(F.struct("*").alias(row), "doc_id", "text"), min_bytes, whole_characters=True)
+    rows = docs.select(F.struct("*").alias(row), "doc_id", "text")
+    cut = remove_repeats(rows, min_bytes, min_words, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     return cut.select(f"{row}.*", text.alias(row)).withColumn("text", F.col(row)).drop(row)
 
 
 def repeated_windows(segments: Ragged, shards: np.ndarray, window: int) -> np.ndarray:
     """The ascending starts of the windows that equal another of their shard. ``shards`` are offsets of segments."""
-    order = suffix_arrays(Ragged(segments.values, segments.offsets[shards]))
+    symbols = segments.values
+    order = suffix_arrays(Ragged(symbols, segments.offsets[shards]))
     order = order[(segments.room() >= window)[order]]
-    windows = np.ndarray(len(segments.values) - window + 1, f"S{window}", segments.values, strides=(1,))
-    repeated, step = np.zeros(len(windows), bool), _BYTES_COMPARED_AT_ONCE // window
+    windows = np.ndarray(len(symbols) - window + 1, f"S{window * symbols.itemsize}", symbols, strides=symbols.strides)
+    repeated, step = np.zeros(len(windows), bool), _SYMBOLS_COMPARED_AT_ONCE // window
     for first in range(0, len(order), step):
         starts = order[first : first + step + 1]
         spelt = windows[starts]
@@ -91,21 +124,21 @@ def repeated_windows(segments: Ragged, shards: np.ndarray, window: int) -> np.nd
     return np.flatnonzero(repeated)
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int], shard_bytes: int) -> DataFrame:
-    """``source``, ``start`` and ``stop`` of spans, which may overlap, that cover the repeated windows of the texts."""
-    segments = _segments_with_rivals(texts, window, anchor_sizes[0])
+def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
+    """``source``, ``start`` and ``stop`` of spans of symbols, which may overlap, that cover the repeated windows."""
+    segments = _segments_with_rivals(texts, search)
     distinct = segments.groupBy("anchor", "digest", "length", "periodic").agg(
         F.count("*").alias("copies"), F.min(F.struct("source", "start")).alias("place")
     )
     distinct = store(distinct, "distinct-segments")
-    members = store(_shard_members(distinct, texts), "shards")
+    members = store(_shard_members(distinct, texts, search), "shards")
 
-    fits = (F.col("shard_bytes") <= shard_bytes) | F.lit(len(anchor_sizes) == 1)
+    fits = (F.col("shard_size") <= search.shard_size) | F.lit(search.anchor_size == search.window)
     copied = distinct.where("copies > 1").select("digest", F.lit(0).alias("first"), F.col("length").alias("end"))
-    found = copied.union(_search_shards(members.where(fits), window))
+    found = copied.union(_search_shards(members.where(fits), search))
     large = members.where(~fits).select(F.col("digest").alias("source"), "data")
     if not large.isEmpty():
-        found = found.union(_repeated_spans(large, window, anchor_sizes[1:], shard_bytes))
+        found = found.union(_repeated_spans(large, replace(search, level=search.level + 1)))
     placed = skew_join(segments.select("digest", "source", "start"), _merged(found), ["digest"])
     return store(placed.selectExpr("source", "start + first AS start", "start + end AS stop"), "spans")
 
@@ -118,15 +151,16 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.groupBy("digest", "run").agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
 
 
-def _segments_with_rivals(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _segments_with_rivals(texts: DataFrame, search: _Search) -> DataFrame:
     """The places and hashes of all segments whose anchor stands in more than one place."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        data = Ragged.of_bytes(batch["data"])
-        row, start, length, anchor, periodic = cut_segments(data, window, anchor_bytes)
-        raw = data.values.tobytes()
-        digests = [xxh3_128_digest(raw[first:end]) for first, end in zip(start.tolist(), (start + length).tolist())]
-        return [batch["source"].take(row), start - data.offsets[row], length, anchor, digests, periodic]
+        symbols = search.symbols(Ragged.of_bytes(batch["data"]))
+        row, start, length, anchor, periodic = cut_segments(symbols.hashes(), search.window, search.anchor_size)
+        data, (firsts, ends) = symbols.spelt(start, start + length)
+        raw = data.tobytes()
+        digests = [xxh3_128_digest(raw[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
+        return [batch["source"].take(row), start - symbols.offsets[row], length, anchor, digests, periodic]
 
     schema = "source binary, start int, length int, anchor long, digest binary, periodic boolean"
     segments = store(map_text_slices(texts, "data", describe, schema), "segments")
@@ -134,62 +168,81 @@ def _segments_with_rivals(texts: DataFrame, window: int, anchor_bytes: int) -> D
     return store(skew_join(segments, places.where("places > 1"), ["anchor"], "left_semi"), "rival-segments")
 
 
-def _shard_members(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The bytes of the distinct segments of every shard in which some window is not yet known to be repeated."""
+def _shard_members(distinct: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    """The text of the distinct segments of every shard in which some window is not yet known to be repeated."""
 
     def fetch(batch: pa.RecordBatch) -> Columns:
-        data, row = Ragged.of_bytes(batch["data"]), batch["wanted"].value_parent_indices().to_numpy()
+        symbols = search.symbols(Ragged.of_bytes(batch["data"]))
         start, length, *names = batch["wanted"].flatten().flatten()
-        spelt = data.values[ranges(data.offsets[row] + start.to_numpy(), length.to_numpy())]
-        return [*names, Ragged(spelt, offsets_of(length.to_numpy())).to_binary()]
+        start = symbols.offsets[batch["wanted"].value_parent_indices().to_numpy()] + start.to_numpy()
+        data, (firsts, ends) = symbols.spelt(start, start + length.to_numpy())
+        return [*names, Ragged(data[ranges(firsts, ends - firsts)], offsets_of(ends - firsts)).to_binary()]
 
     undecided = (F.count("*") + F.count_if("periodic") > 1) & (F.min("copies") == 1)
-    shards = distinct.groupBy("anchor").agg(F.sum("length").alias("shard_bytes"), undecided.alias("undecided"))
-    wanted = F.collect_list(F.struct("place.start", "length", "shard_bytes", "anchor", "digest")).alias("wanted")
+    shards = distinct.groupBy("anchor").agg(F.sum("length").alias("shard_size"), undecided.alias("undecided"))
+    wanted = F.collect_list(F.struct("place.start", "length", "shard_size", "anchor", "digest")).alias("wanted")
     requests = skew_join(distinct, shards.where("undecided"), ["anchor"]).groupBy("place.source").agg(wanted)
-    schema = "shard_bytes long, anchor long, digest binary, data binary"
+    schema = "shard_size long, anchor long, digest binary, data binary"
     return map_text_slices(skew_join(texts, requests, ["source"]), "data", fetch, schema)
 
 
-def _search_shards(members: DataFrame, window: int) -> DataFrame:
+def _search_shards(members: DataFrame, search: _Search) -> DataFrame:
     """``digest``, ``first`` and ``end`` of every run of repeated windows in the segments."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "anchor"):
             data, shards = Ragged.of_bytes(batch["data"]), run_offsets(batch["anchor"].to_numpy())
             for part in slices_of(np.diff(data.offsets[shards]) + 1, MAX_SYMBOLS - 1):
                 rows = shards[part.start : part.stop + 1]
-                segments = data[rows[0] : rows[-1]]
-                starts = repeated_windows(segments, rows - rows[0], window)
+                segments = search.symbols(data[rows[0] : rows[-1]]).numbers()
+                starts = repeated_windows(segments, rows - rows[0], search.window)
                 row = segments.offsets.searchsorted(starts, "right") - 1
                 runs = run_offsets(starts - np.arange(len(starts)) + row)
                 row, first, last = row[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1]
                 origin = segments.offsets[row]
-                yield [batch["digest"].take(rows[0] + row), first - origin, last + window - origin]
+                yield [batch["digest"].take(rows[0] + row), first - origin, last + search.window - origin]
 
     # Shards are sorted side by side, which is quickest if those of a task are about equally long.
-    order = ["shard_bytes", "anchor"]
+    order = ["shard_size", "anchor"]
     shards = members.repartitionByRange(task_count(members.sparkSession), *order).dropDuplicates([*order, "digest"])
-    return map_partitions(shards.sortWithinPartitions(*order), search, "digest binary, first int, end int")
+    return map_partitions(shards.sortWithinPartitions(*order), sort_shards, "digest binary, first int, end int")
 
 
-def _cut_spans(data: pa.Array, spans: pa.Array, whole_characters: bool) -> Columns:
+def _cut_spans(data: pa.Array, spans: pa.Array, words: pa.Array, cut_passages: bool, whole_characters: bool) -> Columns:
     """Merge each text's spans into maximal runs, and take those out of it."""
     texts = Ragged.of_bytes(data)
-    row = np.arange(len(texts)).repeat(spans.value_lengths().fill_null(0).to_numpy())
-    start, stop = (texts.offsets[row] + bound.to_numpy() for bound in spans.flatten().flatten())
+    repeats, passages = _in_bytes(spans, ByteSymbols, texts), _in_bytes(words, WordSymbols, texts)
+    row, start, stop = np.hstack([repeats, passages]) if cut_passages else repeats
     if whole_characters:
         continues = np.append(~starts_character(texts.values), False)
         for _ in range(3):
             start, stop = start - continues[start], stop + continues[stop]
-    start, stop = np.sort(start), np.sort(stop)
-    opens = np.ones(len(start) + 1, bool)
-    opens[1:-1] = (start[1:] > stop[:-1]) | (row[1:] != row[:-1])
-    row, start, stop = row[opens[:-1]], start[opens[:-1]], stop[opens[1:]]
+    row, start, stop = removed = _maximal_runs(row, start, stop)
 
     edges = np.diff(np.stack([start, stop], axis=1).ravel(), prepend=0, append=len(texts.values))
     keep = (np.arange(len(edges)) % 2 == 0).repeat(edges)
-    runs = row.searchsorted(np.arange(len(texts) + 1))
-    kept = Ragged(texts.values[keep], texts.offsets - offsets_of(stop - start)[runs])
-    removed = pa.StructArray.from_arrays([start - texts.offsets[row], stop - texts.offsets[row]], ["start", "stop"])
-    return [pa.ListArray.from_arrays(pa.array(runs, pa.int32()), removed), kept.to_binary()]
+    lost = offsets_of(stop - start)[row.searchsorted(np.arange(len(texts) + 1))]
+    kept = Ragged(texts.values[keep], texts.offsets - lost)
+    return [_listed(removed, texts), _listed(_maximal_runs(*passages), texts), kept.to_binary()]
+
+
+def _in_bytes(spans: pa.Array, kind: type[ByteSymbols], texts: Ragged) -> np.ndarray:
+    """Three rows: the text of each span, and its start and stop in the bytes of the batch."""
+    row = np.arange(len(texts)).repeat(spans.value_lengths().fill_null(0).to_numpy())
+    if not len(row):
+        return np.empty((3, 0), np.int64)
+    symbols = kind(texts)
+    start, stop = (symbols.offsets[row] + bound.to_numpy() for bound in spans.flatten().flatten())
+    return np.stack([row, *symbols.placed(start, stop)])
+
+
+def _maximal_runs(*spans: np.ndarray) -> np.ndarray:
+    row, start, stop = np.sort(spans, axis=1)
+    opens = np.ones(len(start) + 1, bool)
+    opens[1:-1] = (start[1:] > stop[:-1]) | (row[1:] != row[:-1])
+    return np.stack([row[opens[:-1]], start[opens[:-1]], stop[opens[1:]]])
+
+
+def _listed(runs: np.ndarray, texts: Ragged) -> pa.Array:
+    bounds = pa.StructArray.from_arrays(list(runs[1:] - texts.offsets[runs[0]]), ["start", "stop"])
+    return pa.ListArray.from_arrays(pa.array(runs[0].searchsorted(np.arange(len(texts) + 1)), pa.int32()), bounds)

@@ -2,7 +2,7 @@
 
 The Lyndon prefix of a suffix reaches up to the next smaller suffix. Sorting has two phases and no recursion:
 
-1. Suffixes start in groups by their first byte, and the groups are processed in descending order. The prefix that a
+1. Suffixes start in groups by their first symbol, and the groups are processed in descending order. The prefix that a
    group's members share is complete when its turn comes. It is appended to the prefix of each member's previous smaller
    suffix, which thereby moves to a new group just above its old one.
 2. The groups are emitted in ascending order. Members share their Lyndon prefix, so they are ordered by what follows
@@ -35,10 +35,13 @@ class _Step(NamedTuple):
 
 
 def suffix_arrays(texts: Ragged) -> np.ndarray:
-    """For one text after the other, its positions in ``texts.values`` in ascending order of their suffixes."""
+    """For one text after the other, its positions in ``texts.values`` in ascending order of their suffixes.
+
+    The values are bytes, or any other numbers from 0 to below ``MAX_SYMBOLS``.
+    """
     if len(texts.values) + len(texts) >= MAX_SYMBOLS:
-        raise ValueError(f"Sort fewer than {MAX_SYMBOLS} bytes at a time")
-    # A sentinel below every byte stands before and after each text.
+        raise ValueError(f"Sort fewer than {MAX_SYMBOLS} symbols at a time")
+    # A sentinel below every symbol stands before and after each text.
     symbols = np.insert(texts.values.astype(np.int64) + 1, texts.offsets, 0)
     sentinels = texts.offsets + np.arange(len(texts) + 1)
     rank = _emit_groups(_group_by_lyndon_prefix(symbols, sentinels), len(symbols))
@@ -56,7 +59,7 @@ class _Groups:
     def __init__(self, symbols: np.ndarray, sentinels: np.ndarray) -> None:
         count = len(symbols)
         text = np.arange(len(sentinels)).repeat(np.diff(sentinels, append=count))
-        keys = np.sort((text << 9 | symbols) << _BITS | np.arange(count))
+        keys = np.sort((text << _BITS | symbols) << _BITS | np.arange(count))
         self.group_of, self.ending_at, self._size, self._list_start, self._list_size = np.zeros((5, count), np.int32)
         self._lists, self._used = np.empty(2 * count, np.int32), 0
         offsets = run_offsets(keys >> _BITS)

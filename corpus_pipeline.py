@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate, pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables from whose labels the
-classifiers learn. All but the last return the columns that they were given.
+classifiers learn. All but the last return the columns that they were given, whatever their names and with their nulls.
+Every stage reads a text whole, however long it is, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -17,28 +18,43 @@ from chargetrace.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and the quality classifier."""
+    """Keep the documents that pass the base rules and the quality classifier.
+
+    Null and empty texts go. Repeated rows all get the same verdict.
+    """
     return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are not predicted toxic."""
+    """Keep the documents that are not predicted toxic, as a whole or in any stretch.
+
+    A null text is scored as an empty one. Repeated rows all get the same verdict.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies, a null id being the greatest.
+
+    Null, empty and blank texts are one group. Of repeated rows, one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand more than once out of the texts, and count what is left in ``n_chars``."""
-    cut = repeats.without_repeats(docs)
+    """Cut out every 400 bytes and every passage of over 50 words that stand twice, and count the rest in ``n_chars``.
+
+    A document goes if no word of it is left, as do null and empty texts and all copies of a long repeated row.
+    """
+    cut = repeats.without_repeats(docs, min_words=repeats.PASSAGE_WORDS).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
+    """Give each piece of each document its place in a training sequence.
+
+    A null or empty text is one piece that holds the end id. Repeated rows are each packed, and other columns ignored.
+    """
     return queries.packing_layout(docs)
 
 

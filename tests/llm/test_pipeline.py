@@ -1,6 +1,7 @@
 """The whole pipeline on a small made-up corpus with planted faults."""
 
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -16,6 +17,11 @@ TOXIC = {doc_id: prose(doc_id, 90) + " grobnak snarfle" for doc_id in range(500,
 FAILING = {600: None, 601: "", 602: "too short", 603: "round and round " * 50}
 COPIES = {700: CLEAN[1], 701: CLEAN[1].upper(), 702: CLEAN[300] + " more"}
 QUOTING = {800: f"{prose(800, 200)}({PASSAGE})", 801: f"[{PASSAGE}]{prose(801, 200)}"}
+# Over 50 words in under 300 bytes, and a phrase that is too short to count as copied.
+BRIEF, PHRASE = prose(1001, 51), prose(1002, 20)
+QUOTING |= {802: f"{prose(802, 200)} < {BRIEF} >", 803: f"{BRIEF}\n{prose(803, 200)}"}
+CLEAN |= {804: f"{prose(804, 200)} {PHRASE}", 805: f"{PHRASE} {prose(805, 200)}"}
+EMPTIED = {806: f" {BRIEF}\n"}
 UNNAMED = {None: prose(900, 90)}
 
 
@@ -31,7 +37,7 @@ def write_tables(spark, folder, texts):
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
     """The input, followed by the rows that each stage returns."""
-    texts = [*(CLEAN | JUNK | TOXIC | FAILING | COPIES | QUOTING | UNNAMED).items(), (2, CLEAN[2])]
+    texts = [*(CLEAN | JUNK | TOXIC | FAILING | COPIES | QUOTING | EMPTIED | UNNAMED).items(), (2, CLEAN[2])]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), texts)
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for name, stage in corpus_pipeline.STAGES:
@@ -43,12 +49,14 @@ def outputs(spark, tmp_path_factory):
 def test_each_filter_drops_its_own_cases_and_nothing_else(outputs):
     ids = [{row.doc_id for row in rows} for rows in outputs]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
-    assert dropped == [set(JUNK | FAILING), set(TOXIC), set(COPIES), set(), set()]
+    assert dropped == [set(JUNK | FAILING), set(TOXIC), set(COPIES), set(EMPTIED), set()]
     assert len(outputs[3]) == len(ids[3])
 
 
-def test_only_the_shared_passage_is_cut(outputs):
-    expected = CLEAN | UNNAMED | {doc_id: text.replace(PASSAGE, "") for doc_id, text in QUOTING.items()}
+def test_only_the_shared_passages_are_cut(outputs):
+    cut = {doc_id: text.replace(PASSAGE, "").replace(BRIEF, "") for doc_id, text in QUOTING.items()}
+    expected = CLEAN | UNNAMED | cut
+    assert len(BRIEF) < 300
     assert {row.doc_id: row.text for row in outputs[4]} == expected
     assert all(row.n_chars == len(row.text) and row.kept == "mine" for row in outputs[4])
 
@@ -59,5 +67,18 @@ def test_the_cut_texts_are_what_is_packed(outputs):
     assert all(zlib.crc32(ids[x.doc_id][x.start : x.start + x.length]) == x.ids_crc32 for x in outputs[5])
 
 
+def test_training_sequences_hold_the_ids_of_what_the_stages_keep(spark, tmp_path, monkeypatch):
+    def drop_odd(spark, docs, sf_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", drop_odd), corpus_pipeline.STAGES[-1]])
+    sequences = corpus_pipeline.training_sequences(spark, write_tables(spark, tmp_path, CLEAN.items())).collect()
+    expected = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, str(tmp_path)).sort("offset").collect():
+        expected[piece.sequence_id] += library_ids(CLEAN[piece.doc_id])[piece.start : piece.start + piece.length]
+    assert {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences} == expected
+    assert sum(map(len, expected.values())) == sum(len(library_ids(CLEAN[at])) for at in CLEAN if at % 2 == 0)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []

@@ -1,6 +1,7 @@
 """Suffix arrays against sorting, and substring de-duplication against counting every window."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -31,6 +32,28 @@ def by_counting(texts, window):
         yield list(map(tuple, runs.tolist())), np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
+def passages_by_counting(texts, window):
+    """The runs of bytes, from a first word to a last, that repeated windows of words cover in each text."""
+    found = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    spelt = [[word[0] for word in words] for words in found]
+    windows = [[b" ".join(words[at : at + window]) for at in range(len(words) - window + 1)] for words in spelt]
+    counts = Counter(each for own in windows for each in own)
+    for words, own in zip(found, windows):
+        runs = []
+        for at in (at for at, each in enumerate(own) if counts[each] > 1):
+            start = runs.pop()[0] if runs and runs[-1][1] > words[at].start() else words[at].start()
+            runs.append((start, words[at + window - 1].end()))
+        yield runs
+
+
+def assert_passages_as_counted(spark, texts, window, **options):
+    marked = remove_repeats(documents(spark, texts), min_words=window, cut_passages=False, **options)
+    rows = sorted(marked.collect(), key=lambda row: row.doc_id)
+    assert [list(map(tuple, row.passages)) for row in rows] == list(passages_by_counting(texts, window))
+    assert [(list(map(tuple, row.removed)), row.kept) for row in rows] == list(by_counting(texts, 400))
+    return rows
+
+
 def assert_as_counted(spark, texts, window, **options):
     rows = remove_repeats(documents(spark, texts), window, **options).collect()
     found = [(list(map(tuple, row.removed)), row.kept) for row in sorted(rows, key=lambda row: row.doc_id)]
@@ -45,6 +68,14 @@ def test_suffix_arrays_sort_the_suffixes(texts):
     assert suffix_arrays(data).tolist() == [position for *_, position in sorted(suffixes)]
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.sampled_from([0, 1, 511, 512, 2_000_000]), max_size=40), max_size=4))
+def test_suffix_arrays_sort_the_numbers_of_words_too(texts):
+    data = Ragged.of_lists(pa.array(texts, pa.list_(pa.int32())))
+    suffixes = [(row, text[at:], data.offsets[row] + at) for row, text in enumerate(texts) for at in range(len(text))]
+    assert suffix_arrays(data).tolist() == [position for *_, position in sorted(suffixes)]
+
+
 @settings(deadline=None, max_examples=300)
 @given(BYTE_TEXTS, st.integers(1, 10), st.integers(0, 5))
 def test_every_window_has_one_segment_and_equal_windows_one_anchor(texts, anchor_bytes, slack):
@@ -68,12 +99,28 @@ def test_copies_quotations_and_periodic_text_are_removed_to_the_byte(spark):
     assert_as_counted(spark, texts, 400)
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(1, 1000), (12, 1 << 20), (40, 60)])
-def test_the_size_of_shards_does_not_matter(spark, window, shard_bytes):
+@pytest.mark.parametrize("window, shard_size", [(1, 1000), (12, 1 << 20), (40, 60)])
+def test_the_size_of_shards_does_not_matter(spark, window, shard_size):
     draw = random.Random(window)
     phrases = ["a", "b", "ab" * 9, "é", prose(1, 5), prose(2, 9)]
     texts = ["".join(draw.choices(phrases, k=draw.randint(0, 25))) for _ in range(60)] + ["QRS"]
-    assert_as_counted(spark, texts, window, shard_bytes=shard_bytes)
+    assert_as_counted(spark, texts, window, shard_size=shard_size)
+
+
+def test_passages_are_found_by_their_words_however_short_or_long_in_bytes(spark):
+    enough, too_few, quoted = prose(1, 51), prose(2, 50), prose(3, 60)
+    huge = " ".join(["x" * 30_000, *"ab" * 25])
+    texts = [f"a {enough} b", "c\t" + enough.replace(" ", " \n"), f"d {too_few} e", f"f {too_few} g", enough + "h"]
+    texts += [*ODD_TEXTS, "la " * 51, "lo " * 52, "li lu " * 900, f"1 {huge}", f"{huge} 2", f"{prose(4, 55)} " * 2]
+    texts += [f"{prose(seed, seed)} {quoted} {prose(-seed - 999, 70)}" for seed in range(10, 60)]
+    rows = assert_passages_as_counted(spark, texts, 51, shard_size=1000)
+    assert len(enough) < 300 and [len(row.passages) for row in rows[:5]] == [1, 1, 0, 0, 0]
+
+
+def test_passages_of_a_tiny_vocabulary_overlap_in_every_way(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(["a ", "b\n", "ab  ", "é"], k=draw.randint(0, 60))) for _ in range(60)]
+    assert_passages_as_counted(spark, texts, 6)
 
 
 def test_null_ids_repeated_rows_and_clashing_columns_with_whole_characters(spark):
