@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargetrace.functions.money import total
 from chargetrace.functions.text import id_list
-from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER
+from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER, SHIPMENT
 from chargetrace.operators import filters
 from chargetrace.operators.matching import band_join, lacking_band_match, near_any_charge, shipment_candidates
 from chargetrace.operators.skew import skew_join, spread
@@ -53,12 +53,21 @@ def count_sets_for_target(lines: DataFrame, target: int) -> DataFrame:
 
 def shipment_contents(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """For each shipment of an order that has several, count the sets of up to three of its lines worth its goods."""
+    parcels = materialize(split_shipments(shipments).drop("amount", "fees"))
+    return with_contents(parcels, lines).withColumn("line_ids", id_list(F.col("line_ids")))
+
+
+def split_shipments(shipments: DataFrame) -> DataFrame:
+    """The shipments of orders that have several: the ``amount`` charged, the ``fees`` in it and the ``goods_total``."""
     split_orders = shipments.groupBy(*ORDER).count().where(F.col("count") > 1).select(*ORDER)
-    goods_total = F.col("total_charged") - F.col("shipping_charge") + F.col("total_promotions")
-    parcels = skew_join(shipments, split_orders, ORDER, "left_semi")
-    parcels = materialize(parcels.select("owner_id", "shipment_id", "order_id", goods_total.alias("goods_total")))
-    packed = skew_join(lines, parcels.select(*ORDER).distinct(), ORDER, "left_semi")
-    counts = _count_sets_per_total(packed, parcels.select(*ORDER, "goods_total").distinct())
+    money = ["total_charged AS amount", "shipping_charge - total_promotions AS fees"]
+    parcels = skew_join(shipments, split_orders, ORDER, "left_semi").selectExpr(*SHIPMENT, "order_id", *money)
+    return parcels.withColumn("goods_total", F.col("amount") - F.col("fees"))
+
+
+def with_contents(parcels: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``combination_count`` and a sole set's ``line_ids`` to ``split_shipments``, which are read several times."""
+    counts = _count_sets_per_total(lines, parcels.select(*ORDER, "goods_total").distinct())
     return skew_join(parcels, counts, [*ORDER, "goods_total"], "left").fillna(0, ["combination_count"])
 
 
@@ -144,33 +153,34 @@ def _triple_starts(prices: DataFrame, target: int) -> DataFrame:
 def _count_sets_per_total(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Per order and ``goods_total``: the ``combination_count`` of sets of up to three lines, and a sole set's ids.
 
-    Every line finds the sets that hold it by the rest that it leaves. Hits are added up where they are found, and only
-    the totals that have a sole set are searched again for its members.
+    Every line finds the sets that hold it by the rest that it leaves, and hits are added up where they are found. On
+    the way, the lowest price that is in any set notes the others of one. If that set is the only one, it holds all the
+    lines of its prices.
     """
     ids = [F.min("line_id").alias("low_id"), F.max("line_id").alias("high_id"), F.bit_xor("line_id").alias("id_mix")]
-    prices = lines.groupBy(*ORDER, F.col("item_total").alias("price")).agg(F.count("*").alias("n"), *ids)
-    prices = materialize(_within_reach(prices, targets))
-    keys, times = [*ORDER, "times"], F.explode(F.lit([1, 2, 3]))
-    parts = prices.drop("lowest", "highest").withColumn("times", times).withColumn("part", F.expr("times * price"))
-    rests = materialize(_weighted_rests(prices))
-
-    def hits(totals: DataFrame) -> DataFrame:
-        return sum_join(totals.select(*ORDER, "total").withColumn("times", times), parts, rests, keys)
-
-    sets = F.expr("sum(CAST(n AS DECIMAL(17)) * weight) DIV 6").alias("combination_count")
-    counts = materialize(hits(targets.withColumnRenamed("goods_total", "total")).groupBy(*ORDER, "total").agg(sets))
-    members = hits(counts.where("combination_count = 1")).groupBy(*ORDER, "total", "n", "low_id", "high_id", "id_mix")
-    soles = (
-        members.agg(F.sum("weight").alias("weight"))
-        .where("weight > 0")
-        .groupBy(*ORDER, "total")
-        .agg(F.sum("n").alias("size"), F.min("low_id"), F.max("high_id"), F.bit_xor("id_mix"))
-        .toDF(*ORDER, "total", "size", "low_id", "high_id", "id_mix")
+    packed = skew_join(lines, targets.select(*ORDER).distinct(), ORDER, "left_semi")
+    prices = packed.groupBy(*ORDER, F.col("item_total").alias("price")).agg(F.count("*").alias("n"), *ids)
+    prices, times = materialize(_within_reach(prices, targets)), F.explode(F.lit([1, 2, 3]))
+    totals = targets.withColumnRenamed("goods_total", "total").withColumn("times", times)
+    parts = prices.select(*ORDER, "price", "n").withColumn("times", times).withColumn("part", F.expr("times * price"))
+    hits = sum_join(totals, parts, _weighted_rests(prices), [*ORDER, "times"])
+
+    # The lines in the set that a hit names, if the line has the copies for it.
+    size = F.expr(
+        """CASE WHEN times > 1 THEN NULL WHEN rest = 0 THEN 1 WHEN is_price AND n > INT(rest = price) THEN 2
+        WHEN n > INT(lower_price = price) + INT(rest - lower_price = price) THEN 3 END"""
     )
-    # A sole set has at most three ids: the lowest, the highest, and what those two leave of the XOR of all.
-    sole = F.expr("array(low_id, IF(size = 3, id_mix ^ low_id ^ high_id, NULL), IF(size > 1, high_id, NULL))")
-    listed = counts.join(soles.select(*ORDER, "total", id_list(sole).alias("line_ids")), [*ORDER, "total"], "left")
-    return listed.withColumnRenamed("total", "goods_total")
+    second, third = "CASE size WHEN 2 THEN rest WHEN 3 THEN lower_price END", "IF(size = 3, rest - lower_price, NULL)"
+    noted = [F.expr(f"min_by({price}, IF(size IS NULL, NULL, price))") for price in ("price", second, third)]
+    sets = F.expr("sum(CAST(n AS DECIMAL(17)) * weight) DIV 6").alias("combination_count")
+    counts = hits.withColumn("size", size).groupBy(*ORDER, "total").agg(sets, F.array(*noted).alias("noted"))
+    members = counts.withColumn("price", F.expr("explode_outer(IF(combination_count = 1, array_compact(noted), NULL))"))
+    # At most three lines have such a price: the lowest id, the highest, and what those two leave of the XOR of all.
+    own = prices.selectExpr(*ORDER, "price", "array(low_id, high_id, IF(n = 3, id_mix ^ low_id ^ high_id, low_id)) ids")
+    line_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids"))))
+    listed = skew_join(members, own, [*ORDER, "price"], "left").groupBy(*ORDER, "total", "combination_count")
+    sole = F.when(F.col("combination_count") == 1, line_ids).alias("line_ids")
+    return listed.agg(sole).withColumnRenamed("total", "goods_total")
 
 
 def _within_reach(prices: DataFrame, targets: DataFrame) -> DataFrame:
@@ -188,16 +198,18 @@ def _weighted_rests(prices: DataFrame) -> DataFrame:
 
     A set is found by each of its lines, so alone a line finds 6 sixths, with another line 3 and with a pair 2. Those
     lines and pairs may include the line itself, which the weights for taking it two and three times set right by
-    inclusion and exclusion.
+    inclusion and exclusion. ``is_price`` says that one line makes the rest, and ``lower_price`` is that of the two
+    closest lines that do.
     """
     worthwhile = F.expr("low + other_low <= highest AND high + other_high >= lowest")
     pairs = _price_pairs(_tiles(prices, [*ORDER, "lowest", "highest"], "n"), ORDER, worthwhile)
-    pairs = pairs.where("a.price + b.price BETWEEN lowest AND highest")
-    two_lines = pairs.selectExpr(*ORDER, "1 AS times", "a.price + b.price AS rest", "2 * ways AS weight")
-    one_line = prices.selectExpr(*ORDER, "stack(2, 1, price, 3 * n, 2, price, -2 * n)")
-    no_line = prices.select(*ORDER).distinct().selectExpr(*ORDER, "stack(3, 1, 0L, 6L, 2, 0L, -3L, 3, 0L, 2L)")
-    rests = two_lines.union(one_line).union(no_line)
-    return rests.groupBy(*ORDER, "times", "rest").agg(F.sum("weight").alias("weight"))
+    pairs = pairs.where("ways > 0 AND a.price + b.price BETWEEN lowest AND highest")
+    two_lines = pairs.selectExpr(*ORDER, "1", "a.price + b.price", "2 * ways", "false", "a.price")
+    one_line = prices.selectExpr(*ORDER, "stack(2, 1, price, 3 * n, 2, price, -2 * n)", "true", "NULL")
+    no_line = prices.select(*ORDER).distinct().selectExpr("*", "stack(3, 1, 0, 6, 2, 0, -3, 3, 0, 2)", "false", "NULL")
+    rests = two_lines.union(one_line).union(no_line).toDF(*ORDER, "times", "rest", "weight", "is_price", "lower_price")
+    witnesses = [F.max(name).alias(name) for name in ("is_price", "lower_price")]
+    return rests.groupBy(*ORDER, "times", "rest").agg(F.sum("weight").alias("weight"), *witnesses)
 
 
 def _shipment_pairs(needs: DataFrame, parts: DataFrame, band_days: int) -> DataFrame:
