@@ -1,8 +1,25 @@
-"""JSON objects that are held as text, whatever fields they have."""
+"""JSON objects that are held as text, whatever fields they have.
+
+Spark's parser reads a fraction as a double, which rounds a long one and overflows on a huge one. So while JSON passes
+through it, a number such as ``1.50`` is wrapped as ``[0,"1.50"]``. Nothing else looks like that, since all are wrapped.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBER = r"-?[0-9][-+.0-9Ee]*+"
+_UP_TO_NUMBER = rf'\G((?:[^-"0-9]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+_WRAPPED_NUMBER = rf'\[0,"({_NUMBER})"\]'
+
+
+def objects_at(json: Column | str, *path: str) -> Column:
+    """The text of each object in the array that these field names lead to, with its numbers as they were written."""
+    schema = "".join(f"struct<{name} " for name in path) + "array<string>" + ">" * len(path)
+    objects = F.from_json(_wrap_numbers(json), schema)
+    for name in path:
+        objects = objects[name]
+    return F.transform(objects, _unwrap_numbers)
+
 
 def with_fields(json_object: Column | str, **fields: Column) -> Column:
     """The object with these fields set, nulls written out. Every other field keeps its name, value and JSON type."""
@@ -13,7 +30,15 @@ def with_fields(json_object: Column | str, **fields: Column) -> Column:
         return F.when(~entry["key"].isin(*fields), F.concat(spelt, F.lit(",")))
 
     # Read as text, a value stays as it was written but a string loses its quotes; read as a variant, it tells its type.
-    texts, types = (F.from_json(json_object, f"map<string, {kind}>") for kind in ("string", "variant"))
+    texts, types = (F.from_json(_wrap_numbers(json_object), f"map<string, {kind}>") for kind in ("string", "variant"))
     kept = F.array_join(F.zip_with(F.map_entries(texts), F.map_values(types), member), "")
     added = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
-    return F.concat(F.lit("{"), kept, F.substr(added, F.lit(2)))
+    return F.concat(F.lit("{"), _unwrap_numbers(kept), F.substr(added, F.lit(2)))
+
+
+def _wrap_numbers(json: Column | str) -> Column:
+    return F.regexp_replace(json, _UP_TO_NUMBER, '$1[0,"$2"]')
+
+
+def _unwrap_numbers(json: Column) -> Column:
+    return F.regexp_replace(json, _WRAPPED_NUMBER, "$1")

@@ -3,8 +3,8 @@
 Files lie in one subfolder per owner, named ``42`` or ``owner_id=42``. Any other file belongs to owner 0, which suits
 a single person's downloads.
 
-A file's id breaks ties between equal times. It is a number that stays the same from run to run, as jobs that remember
-files need. A reader that keeps no state asks for ``path_ids`` instead, so that the later path counts as newer.
+A file's id is its time and its path. So it stays the same from run to run, as jobs that remember files need, it changes
+when the file is downloaded again, and of files with equal times the later path counts as newer.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,14 @@ HTTP_OK = 200
 _OWNER_FOLDER = r"/(?:owner_id=)?(-?[0-9]+)/[^/]*\z"
 
 
-def read_report_files(spark: SparkSession, path: str, path_ids: bool = False) -> DataFrame:
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Downloads in the shape of the ``report_files`` table."""
-    return _landed_files(spark, path, "*", path_ids).withColumnRenamed("text", "csv_text")
+    return _landed_files(spark, path, "*").withColumnRenamed("text", "csv_text")
 
 
-def read_response_files(spark: SparkSession, path: str, path_ids: bool = False) -> DataFrame:
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     """Saved ``.json`` bodies in the shape of the ``ledger_responses`` table."""
-    return _landed_files(spark, path, "*.json", path_ids).select(
+    return _landed_files(spark, path, "*.json").select(
         F.col("file_id").alias("response_id"),
         "owner_id",
         F.col("modified_at").alias("fetched_at"),
@@ -32,14 +32,14 @@ def read_response_files(spark: SparkSession, path: str, path_ids: bool = False)
     )
 
 
-def _landed_files(spark: SparkSession, path: str, name_filter: str, path_ids: bool) -> DataFrame:
-    """A file that is downloaded again gets a new number."""
+def _landed_files(spark: SparkSession, path: str, name_filter: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter=name_filter)
     owner = F.regexp_extract("path", _OWNER_FOLDER, 1).try_cast("bigint")
+    modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return files.select(
-        (F.col("path") if path_ids else F.xxhash64("path", "modificationTime")).alias("file_id"),
+        F.concat_ws(" ", modified_at.cast("string"), "path").alias("file_id"),
         F.coalesce(owner, F.lit(SINGLE_OWNER)).alias("owner_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
+        modified_at.alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )

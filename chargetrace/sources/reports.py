@@ -189,4 +189,4 @@ def older_reports(spark: SparkSession, path: str, kind: ReportKind, style: str)
 
 
 def _reports_at(spark: SparkSession, path: str, kind: ReportKind, style: str) -> DataFrame:
-    return reports_of(read_report_files(spark, path, path_ids=True), kind, style=style)
+    return reports_of(read_report_files(spark, path), kind, style=style)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.functions.evaluation import once
+from chargetrace.functions.json_text import objects_at
 from chargetrace.keys import OWNER, TRANSACTION
 from chargetrace.operators.skew import newest_per_group
 from chargetrace.sources.landing import HTTP_OK, read_response_files
@@ -74,7 +75,7 @@ def current_transactions(responses: DataFrame) -> DataFrame:
 
 def transactions_with_json(responses: DataFrame) -> DataFrame:
     """One row per good response and transaction, with the whole object that the service sent as ``fetched_json``."""
-    objects = F.from_json("json_text", "data struct<transactions array<string>>")["data"]["transactions"]
+    objects = objects_at("json_text", "data", "transactions")
     both = F.zip_with("transactions", objects, lambda known, text: known.withField("fetched_json", text))
     good = parse_responses(responses).where(F.col("outcome") == GOOD)
     return flatten_transactions(good.withColumn("transactions", once(both)))
@@ -82,7 +83,7 @@ def transactions_with_json(responses: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON body, or a folder of them, in the shape of the ``ledger_txns`` table."""
-    current = current_transactions(read_response_files(spark, path, path_ids=True))
+    current = current_transactions(read_response_files(spark, path))
     return current.select("owner_id", *TRANSACTION_FIELDS, F.col("fetched_at").alias("loaded_at"))
 
 
