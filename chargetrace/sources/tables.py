@@ -102,6 +102,11 @@ class Tables:
         """Lines, shipments and ledger: the three inputs of a reconciliation, in the order that operators take them."""
         return self.lines, self.shipments, self.ledger
 
+    @cached_property
+    def gift_payments(self) -> DataFrame:
+        """The gift payments towards orders with their money typed, if there is such a table."""
+        return type_report(self.optional("gift_card_payments"))
+
     @cached_property
     def files(self) -> DataFrame:
         """The downloaded files, one per row."""
