@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.keys import CHARGE, DATED_CHARGE, OWNER
-from chargetrace.operators import cascade, catch_up, filters, reconcile, updates, workload
+from chargetrace.operators import (
+    cascade,
+    catch_up,
+    filters,
+    gift_cards,
+    partial_charges,
+    reconcile,
+    replay,
+    updates,
+    workload,
+)
 from chargetrace.operators.downloads import newest_ledger, newest_rows
 from chargetrace.operators.matching import count_matches
 from chargetrace.operators.normalize import parse_dates
@@ -48,6 +58,17 @@ def reconcile_splits(spark: SparkSession, source: Source, rules: Rules = DEFAULT
     )
 
 
+def itemise_partial_charges(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Itemise the charges that paid for only one shipment of an order, which the split job can only flag."""
+    return partial_charges.split_rows(partial_charges.itemise_partial_charges(*Tables(spark, source).books, rules))
+
+
+def itemise_gift_charges(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Itemise the charges for orders that a gift card paid part of, which the split job can only flag."""
+    tables = Tables(spark, source)
+    return gift_cards.itemise_gift_charges(*tables.books, tables.gift_payments, rules).split_rows()
+
+
 def reconcile_landed_files(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the memo reconciliation from each owner's newest downloads and newest good ledger response."""
     tables = Tables(spark, source)
@@ -64,6 +85,19 @@ def backfill_ledger_updates(spark: SparkSession, source: Source, rules: Rules =
     return catch_up.backfill_outcomes(tables.files, tables.responses, rules)
 
 
+def memo_runs(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which item and order report the memo job had at each good ledger fetch, and where it lacked one."""
+    tables = Tables(spark, source)
+    return replay.memo_runs(tables.files, tables.responses)
+
+
+def replay_memo_runs(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Run the memo job afresh at every ledger fetch, and show which memos later runs overwrite."""
+    tables = Tables(spark, source)
+    runs = materialize(replay.memo_runs(tables.files, tables.responses))
+    return replay.replay_runs(runs, tables.files, tables.responses, rules).select(*replay.LOG_COLUMNS)
+
+
 def rebase_memo_updates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge the memo job's updates, field by field, with what owners edited since, so that no hand work is lost."""
     tables = Tables(spark, source)
