@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.functions.transactions import split_count, split_total
-from chargetrace.operators import edits, filters, payees, quality, workload
+from chargetrace.operators import edits, filters, payees, quality, readiness, workload
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.sources.responses import fetched_transactions
 from chargetrace.sources.tables import Source, Tables
@@ -21,6 +21,12 @@ def ledger_response_audit(spark: SparkSession, source: Source) -> DataFrame:
     return quality.audit_responses(Tables(spark, source).responses)
 
 
+def ledger_fetch_plan(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Compare the days that each owner's newest reports need of the ledger with those fetched, and say what to do."""
+    tables = Tables(spark, source)
+    return readiness.plan_fetches(tables.files, tables.responses, rules)
+
+
 def ledger_field_history(spark: SparkSession, source: Source) -> DataFrame:
     """List the versions of edited memos, flags, categories and approvals, so that old values can be restored."""
     tables = Tables(spark, source)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetrace.operators import downloads, quality
+from chargetrace.operators import downloads, quality, readiness
 from chargetrace.operators.normalize import money_to_decimal, parse_dates
 from chargetrace.sources.reports import ITEMS, ORDERS
 from chargetrace.sources.tables import Source, Tables
@@ -54,6 +54,11 @@ def latest_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     return downloads.latest_snapshot(Tables(spark, source).files)
 
 
+def snapshot_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Check whether each owner's newest reports are the ones to use, or stale, cut off or chosen by a tie."""
+    return readiness.audit_snapshots(Tables(spark, source).files)
+
+
 def normalize_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Show every report header cell in four naming styles and with its type, to expose drift across downloads."""
     return downloads.header_names(Tables(spark, source).files)
