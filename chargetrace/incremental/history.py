@@ -5,54 +5,39 @@ from pyspark.sql import functions as F
 
 from chargetrace.keys import FILE, ORDER
 from chargetrace.operators.downloads import order_versions, typed_records
-from chargetrace.session import materialize
 from chargetrace.sources.reports import FILE_RECENCY, ITEMS
-from chargetrace.sources.store import StoredTable
+from chargetrace.sources.store import Batches, Snapshot
 
 
-def merge_versions(table: StoredTable, versions: DataFrame, label: str) -> None:
-    """Merge ``order_versions`` of files not merged before: the newest file's version replaces the whole order.
+def current_versions(table: Batches) -> DataFrame:
+    """Of stored ``order_versions``, each order's from its newest file, with ``file_count`` and ``first_seen_at``.
 
-    The table also keeps each order's ``file_count`` and ``first_seen_at``.
+    Neither the order in which files were stored nor storing one twice makes a difference.
     """
-    content = [name for name in versions.columns if name not in ORDER]
-    rivals = versions.withColumns({"file_count": F.lit(1).cast("bigint"), "first_seen_at": F.col("modified_at")})
-    if table.exists():
-        rivals = materialize(rivals)
-        rivals = rivals.unionByName(table.read().join(rivals.select(*ORDER).distinct(), ORDER, "left_semi"))
-    merged = rivals.groupBy(*ORDER).agg(
-        F.max_by(F.struct(*content), F.struct(*FILE_RECENCY)).alias("newest"),
-        F.sum("file_count").alias("file_count"),
-        F.min("first_seen_at").alias("first_seen_at"),
+    versions = table.read().drop("batch_id")
+    merged = versions.groupBy(*ORDER).agg(
+        F.max_by(F.struct(*versions.drop(*ORDER).columns), F.struct(*FILE_RECENCY)).alias("newest"),
+        F.count_distinct("file_id").alias("file_count"),
+        F.min("modified_at").alias("first_seen_at"),
     )
-    table.upsert(merged.select(*ORDER, "newest.*", "file_count", "first_seen_at"), label)
+    return merged.select(*ORDER, "newest.*", "file_count", "first_seen_at")
 
 
 def merge_report_history(folder: str, files: DataFrame, batches: int = 2) -> DataFrame:
-    """Merge item reports into the table ``history`` and return its lines.
+    """Merge item reports into the table ``history``, in which a newer file replaces an order whole, and return it.
 
-    New files are first entered in ``loaded_files`` as one load, whose label says how many batches it has. A restart
-    finishes those batches before it looks for new files, so every file is merged exactly once.
+    New files are parsed in so many batches. A batch stores its orders in ``versions`` and then enters its files in
+    ``loaded_files``, so a restart parses at most one batch again.
     """
-    history = StoredTable(files.sparkSession, f"{folder}/history", ORDER)
-    loaded = StoredTable(files.sparkSession, f"{folder}/loaded_files")
-    loads = loaded.labels()
-    if loads:
-        _merge_load(history, loaded, loads[-1], files)
-    load = f"load{len(loads) + 1}-of{batches}"
-    loaded.append(loaded.lacking(files.select(*FILE), FILE), load)
-    _merge_load(history, loaded, load, files)
-
-    lines = history.read().select("*", F.posexplode("lines").alias("place", "line"))
-    return lines.select(*ORDER, (F.col("place") + 1).alias("line_no"), "file_id", "line.*", "file_count")
-
-
-def _merge_load(history: StoredTable, loaded: StoredTable, load: str, files: DataFrame) -> None:
-    lines = F.sort_array(F.collect_list(F.struct("record_no", "order_date", "title", "item_total"))).alias("lines")
-    batches = int(load.rpartition("-of")[2])
-    batch_of_file = F.width_bucket(F.hash("file_id"), F.lit(-(2**31)), F.lit(2**31), batches)
-    for batch_no in range(1, batches + 1):
-        label = f"{load}-batch{batch_no}"
-        if not history.has(label):
-            batch = files.where(batch_of_file == batch_no).join(loaded.read(load), FILE, "left_semi")
-            merge_versions(history, order_versions(typed_records(batch, ITEMS), lines), label)
+    spark = files.sparkSession
+    versions, loaded = Batches(spark, f"{folder}/versions"), Batches(spark, f"{folder}/loaded_files")
+    new, first_id = files.join(loaded.read(), FILE, "left_anti") if loaded.next_id() else files, versions.next_id()
+    listed = F.sort_array(F.collect_list(F.struct("record_no", "order_date", "title", "item_total"))).alias("lines")
+    for number in range(batches):
+        batch = new.where(F.pmod(F.hash("file_id"), F.lit(batches)) == number)
+        versions.add(order_versions(typed_records(batch, ITEMS), listed), first_id + number)
+        loaded.add(batch.select(*FILE), first_id + number)
+
+    lines = current_versions(versions).select("*", F.posexplode("lines").alias("place", "line"))
+    lines = lines.select(*ORDER, (F.col("place") + 1).alias("line_no"), "file_id", "line.*", "file_count")
+    return Snapshot(spark, f"{folder}/history").replace(lines)

@@ -1,7 +1,7 @@
 """Telling which parts of the inputs have changed since a run took them in.
 
-Arrival times cannot tell: one table may lag behind another, and a run may see half of a load. So a run stores, for each
-part, a digest of the ids and arrival times of its rows, and the next works on the parts whose digest differs.
+Arrival times cannot tell: one table may lag behind another, a run may see half of a load, and a row may be corrected in
+place. So a run stores a digest of what it reads of each part, and the next works on the parts whose digest differs.
 """
 
 from collections.abc import Sequence
@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def loaded_before(cutoff: datetime) -> Column:
-    """Whether a row arrived before the cut-off, whatever the session's time zone."""
-    return F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+def moment(time: datetime) -> Column:
+    """A time to compare with ``loaded_at``, whatever the session's time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def digests(parts: Sequence[str], **tables: DataFrame) -> DataFrame:
-    """Per part, the ``digest`` and the ``last_loaded_at`` of the rows of tables, each given under its id column."""
-    hashed = (
-        rows.select(*parts, "loaded_at", F.xxhash64(F.lit(row_id), "owner_id", row_id, "loaded_at").alias("row_hash"))
-        for row_id, rows in tables.items()
-    )
+def digests(parts: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Per part, the ``digest`` of all columns of the tables' rows, and their ``last_loaded_at``."""
+
+    def row_hash(names: list[str]) -> Column:
+        # A hash skips nulls, so it is also told where they stand.
+        return F.xxhash64(F.lit(" ".join(names)), *names, *map(F.isnull, names)).alias("row_hash")
+
+    hashed = (rows.select(*parts, "loaded_at", row_hash(rows.columns)) for rows in tables)
     digest = F.xxhash64(F.count("*"), F.bit_xor("row_hash")).alias("digest")
     return reduce(DataFrame.union, hashed).groupBy(*parts).agg(digest, F.max("loaded_at").alias("last_loaded_at"))
 

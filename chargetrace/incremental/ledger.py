@@ -1,10 +1,10 @@
 """A stored copy of the ledger, and the three kinds of change that are merged into it.
 
 Each function keeps the table ``ledger`` in a folder of its own, with all fields and the bookkeeping columns of its
-merge, and returns what the table then holds.
+merge, and returns what it then holds. A merge is one plan from the old table to the new, so a stop leaves one of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.keys import TRANSACTION
@@ -13,7 +13,7 @@ from chargetrace.operators.reconcile import memo_outcomes
 from chargetrace.operators.updates import outcome
 from chargetrace.rules import Rules
 from chargetrace.sources.responses import RESPONSE_RECENCY, current_transactions, failed_responses
-from chargetrace.sources.store import StoredTable
+from chargetrace.sources.store import Snapshot
 
 # A fetched transaction counts as updated if it differs from the loaded one in any of these.
 COMPARED_FIELDS = (
@@ -34,41 +34,29 @@ def write_back_memos(folder: str, lines: DataFrame, shipments: DataFrame, ledger
     The table remembers the owner's ``own`` memo and flag, which come back if a later run has to hold the charge.
     """
     fields = ("memo", "flag_color")
-    table = _stored_ledger(folder, ledger, outcome=F.lit("untouched"), own=F.struct(*fields))
-    stored = table.read()
+    table = Snapshot(ledger.sparkSession, f"{folder}/ledger")
+    stored = _with_loaded(table, ledger.withColumn("own", F.struct(*fields)))
     update = F.when(F.col("match_count") <= 1, F.struct(*fields)).alias("update")
     decided = memo_outcomes(lines, shipments, stored, rules).select(*TRANSACTION, update, outcome().alias("decision"))
-    written = F.struct(*fields, "outcome")
     values = {name: F.coalesce("update", "own")[name] for name in fields}
-    merged = stored.withColumn("before", written).join(decided, TRANSACTION, "left")
-    merged = merged.withColumns({**values, "outcome": F.coalesce("decision", F.lit("untouched"))})
-    table.upsert(merged.where(written != F.col("before")).select(*stored.columns))
-    return table.read()
+    merged = stored.join(decided, TRANSACTION, "left").withColumns(values)
+    return table.replace(merged.select(*stored.columns, F.coalesce("decision", F.lit("untouched")).alias("outcome")))
 
 
 def upsert_responses(folder: str, ledger: DataFrame, responses: DataFrame) -> DataFrame:
     """Merge fetched transactions, unless a newer response already gave them; failed responses go to ``quarantine``."""
-    table = _stored_ledger(
-        folder,
-        ledger,
-        response_id=F.lit(None).cast("bigint"),
-        fetched_at=F.lit(None).cast("timestamp_ntz"),
-        merge_action=F.lit("kept"),
-    )
-    StoredTable(table.spark, f"{folder}/quarantine", ["response_id"]).upsert(failed_responses(responses))
-    stored = table.read()
-    version, values = F.struct(*RESPONSE_RECENCY), F.struct(*COMPARED_FIELDS)
+    spark, values = ledger.sparkSession, F.struct(*COMPARED_FIELDS)
+    Snapshot(spark, f"{folder}/quarantine").upsert(failed_responses(responses), ["response_id"])
     action = F.when(F.col("loaded").isNull(), "inserted").when(values != F.col("loaded"), "updated").otherwise("kept")
-    fetched_before = stored.where(F.col("response_id").isNotNull()).select(*TRANSACTION, version.alias("known"))
-    table.upsert(
+    fetched = (
         current_transactions(responses)
-        .join(fetched_before, TRANSACTION, "left")
-        .where(F.col("known").isNull() | (version > F.col("known")))
         .join(ledger.select(*TRANSACTION, "loaded_at", values.alias("loaded")), TRANSACTION, "left")
         .withColumn("merge_action", action)
-        .select(*stored.columns)
+        .drop("loaded")
     )
-    return table.read()
+    # A loaded transaction has no response, which makes it older than any fetched one.
+    versions = ledger.withColumn("merge_action", F.lit("kept")).unionByName(fetched, allowMissingColumns=True)
+    return Snapshot(spark, f"{folder}/ledger").upsert(versions, TRANSACTION, *RESPONSE_RECENCY)
 
 
 def apply_edits(folder: str, ledger: DataFrame, edits: DataFrame) -> DataFrame:
@@ -77,21 +65,17 @@ def apply_edits(folder: str, ledger: DataFrame, edits: DataFrame) -> DataFrame:
     Valid edits are first added to ``edit_log``. Transactions are patched from that log, so an edit that arrives late or
     twice has the same effect as one that came in order.
     """
-    table = _stored_ledger(
-        folder, ledger, edit_count=F.lit(0).cast("bigint"), last_edited_at=F.lit(None).cast("timestamp_ntz")
-    )
-    stored = table.read()
-    StoredTable(table.spark, f"{folder}/quarantine", ["edit_id"]).upsert(ledger_edits.rejected_edits(edits, stored))
-    log = StoredTable(table.spark, f"{folder}/edit_log")
-    log.append(log.lacking(ledger_edits.valid_edits(edits), ["edit_id"]))
-    before = stored.withColumnRenamed("edit_count", "applied_count").drop("last_edited_at")
-    patched = ledger_edits.patch_transactions(before, log.read())
-    table.upsert(patched.where(F.col("edit_count") != F.col("applied_count")).select(*stored.columns))
-    return table.read()
+    spark = ledger.sparkSession
+    table = Snapshot(spark, f"{folder}/ledger")
+    stored = _with_loaded(table, ledger)
+    Snapshot(spark, f"{folder}/quarantine").upsert(ledger_edits.rejected_edits(edits, stored), ["edit_id"])
+    log = Snapshot(spark, f"{folder}/edit_log").upsert(ledger_edits.valid_edits(edits), ["edit_id"])
+    return table.replace(ledger_edits.patch_transactions(stored, log, "left").fillna(0, ["edit_count"]))
 
 
-def _stored_ledger(folder: str, ledger: DataFrame, **bookkeeping: Column) -> StoredTable:
-    """The stored ledger, after the loaded transactions that it lacks have been copied into it."""
-    table = StoredTable(ledger.sparkSession, f"{folder}/ledger", TRANSACTION)
-    table.upsert(table.lacking(ledger, TRANSACTION).withColumns(bookkeeping))
-    return table
+def _with_loaded(table: Snapshot, ledger: DataFrame) -> DataFrame:
+    """The stored transactions and the loaded ones that they lack, in the columns of the latter."""
+    if not table.exists():
+        return ledger
+    stored = table.read().select(*ledger.columns)
+    return stored.unionByName(ledger.join(stored, TRANSACTION, "left_anti"))

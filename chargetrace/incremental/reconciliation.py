@@ -1,21 +1,27 @@
-"""A stored result of the memo job that is refreshed as rows arrive."""
+"""A stored result of the memo job that is refreshed as rows arrive, are corrected, or rules change."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.incremental.intake import changed_parts, digests, loaded_before
+from chargetrace.incremental.intake import changed_parts, digests, moment
 from chargetrace.keys import OWNER, TRANSACTION
 from chargetrace.operators.reconcile import reconcile_memos
 from chargetrace.operators.skew import skew_join
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
-from chargetrace.sources.store import StoredTable
+from chargetrace.sources.store import Batches, Snapshot
 
 _MATCH = [*TRANSACTION, "shipment_id"]
 _VALUES = ["txn_date", "amount", "order_id", "memo", "flag_color", "match_count"]
-_BEFORE_ANY_LOAD = datetime(1970, 1, 1)
+# What the memo job reads of lines, shipments and transactions.
+_READ = (
+    ["line_id", "order_id", "order_date", "title", "item_total"],
+    ["shipment_id", "order_id", "order_date", "total_charged"],
+    ["txn_id", "txn_date", "amount", "account_name", "approved"],
+)
 
 
 def refresh_reconciliation(
@@ -23,49 +29,71 @@ def refresh_reconciliation(
 ) -> DataFrame:
     """Bring the table ``result`` up to a cut-off, by default past all rows, and return what the last refresh changed.
 
-    ``intake`` holds a digest of each owner's rows, and only the owners whose digest has changed are matched again. The
-    differences are logged in ``changes``, then merged, and the digests stored last, all under one label that names the
-    inputs and the cut-off. So a restart neither loses nor repeats a change.
+    ``intake`` has a digest of each owner's rows and the rules, and only the owners whose digest has changed are matched
+    again. The differences are logged in ``changes``, then merged, and ``intake`` is written last, with the cut-off and
+    the batches of changes. A restart first merges what a stopped run has logged, and so neither loses nor repeats it.
     """
     spark, books = ledger.sparkSession, [lines, shipments, ledger]
-    intake, changes = StoredTable(spark, f"{folder}/intake", OWNER), StoredTable(spark, f"{folder}/changes")
-    result = StoredTable(spark, f"{folder}/result", _MATCH)
-    _merge_logged_changes(changes, result)
+    intake, result = Snapshot(spark, f"{folder}/intake"), Snapshot(spark, f"{folder}/result")
+    changes = Batches(spark, f"{folder}/changes")
     if cutoff:
-        books = [table.where(loaded_before(cutoff)) for table in books]
-    owners = digests(OWNER, **dict(zip(("line_id", "shipment_id", "txn_id"), books)))
-    touched = materialize(changed_parts(owners, intake.read(), OWNER) if intake.exists() else owners)
-    fingerprint, latest = touched.agg(F.hex(F.bit_xor(F.xxhash64(*OWNER, "digest"))), F.max("last_loaded_at")).first()
-    cutoff = cutoff or (latest or _BEFORE_ANY_LOAD) + timedelta(microseconds=1)
-    label = f"run{len(intake.labels()) + 1}-{fingerprint}-before-{cutoff:%Y%m%dT%H%M%S%f}"
-
-    if not result.exists():
-        result.replace(reconcile_memos(*books, rules).select(*_MATCH, *_VALUES), label)
-        intake.upsert(touched, label)
-        return _listed(_differences(result.read().limit(0), result.read()))
-    if fingerprint:
-        old, *books = (skew_join(rows, touched.select(*OWNER), OWNER, "left_semi") for rows in (result.read(), *books))
-        changes.append(_differences(old, reconcile_memos(*books, rules)), label)
-        _merge_logged_changes(changes, result)
-        intake.upsert(touched, label)
-    logged = changes.labels()
-    return _listed(changes.read(logged[-1]) if logged else _differences(result.read(), result.read()).limit(0))
-
-
-def _merge_logged_changes(changes: StoredTable, result: StoredTable) -> None:
-    for label in changes.labels()[-1:]:
-        logged = changes.read(label)
-        result.upsert(logged.where("new IS NOT NULL").select(*_MATCH, "new.*"), label, logged.where("new IS NULL"))
+        books = [table.where(F.col("loaded_at") < moment(cutoff)) for table in books]
+    owners = _owner_digests(books, rules)
+    known, finished = owners.limit(0), range(0)
+    if intake.exists():
+        known = intake.read()
+        finished = range(*known.selectExpr("zeroifnull(max(first_batch))", "zeroifnull(max(last_batch) + 1)").first())
+
+    stopped = list(takewhile(changes.has, count(finished.stop)))
+    if stopped:
+        _merge(result, changes.read(stopped[-1]))
+        # Their owners' results no longer belong to the stored digests.
+        unsettled = changes.read(*stopped).selectExpr(*OWNER, "0L AS digest")
+        known = known.join(unsettled, OWNER, "left_anti").select(unsettled.columns).union(unsettled)
+    touched = materialize(changed_parts(owners, known, OWNER))
+    if finished and not stopped and touched.isEmpty():
+        return _listed(changes.read(*finished))
+
+    batches = range(finished.stop, finished.stop + len(stopped) + 1)
+    new = reconcile_memos(*(_of_owners(table, touched) for table in books), rules)
+    changes.add(_differences(_of_owners(result.read(), touched) if result.exists() else new.limit(0), new), batches[-1])
+    _merge(result, changes.read(batches[-1]))
+    reached = moment(cutoff) if cutoff else F.expr("last_loaded_at + INTERVAL 1 MICROSECOND")
+    stamps = {"cutoff": reached, "first_batch": F.lit(batches[0]), "last_batch": F.lit(batches[-1])}
+    intake.upsert(touched.withColumns(stamps), OWNER)
+    return _listed(changes.read(*batches))
+
+
+def _owner_digests(books: list[DataFrame], rules: Rules) -> DataFrame:
+    in_force = F.lit(repr((rules.account_pattern, rules.margin_days, rules.memo_units))).alias("rules")
+    return digests(OWNER, *(table.select(*OWNER, "loaded_at", *read, in_force) for table, read in zip(books, _READ)))
+
+
+def _of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    return skew_join(rows, owners.select(*OWNER), OWNER, "left_semi")
+
+
+def _merge(result: Snapshot, logged: DataFrame) -> None:
+    """Merging the same changes again leaves the same result."""
+    merged = logged.where("new IS NOT NULL").select(*_MATCH, "new.*")
+    if result.exists():
+        match = F.struct(*_MATCH).alias("match")
+        untouched = result.read().select("*", match).join(logged.select(match), "match", "left_anti")
+        merged = merged.unionByName(untouched.drop("match"))
+    result.replace(merged)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` values of each match that is in only one result or differs between them."""
     match, values = F.struct(*_MATCH).alias("match"), F.struct(*_VALUES)
     compared = old.select(match, values.alias("old")).join(new.select(match, values.alias("new")), "match", "full")
-    return compared.where(~F.col("old").eqNullSafe(F.col("new"))).select("match.*", "old", "new")
+    return compared.where("old IS DISTINCT FROM new").select("match.*", "old", "new")
 
 
-def _listed(differences: DataFrame) -> DataFrame:
+def _listed(logged: DataFrame) -> DataFrame:
+    """What consecutive batches of changes come to."""
+    ends = [F.min_by("old", "batch_id").alias("old"), F.max_by("new", "batch_id").alias("new")]
+    differences = logged.groupBy(*_MATCH).agg(*ends).where("old IS DISTINCT FROM new")
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     shown = [(side, name) for name in ("memo", "match_count") for side in ("old", "new")]
     values = [F.col(side)[name].alias(f"{side}_{name}") for side, name in shown]

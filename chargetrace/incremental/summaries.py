@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.incremental.intake import changed_parts, digests
+from chargetrace.keys import DATED_ORDER
 from chargetrace.operators.sketches import monthly_sketches
 from chargetrace.session import materialize
-from chargetrace.sources.store import StoredTable
+from chargetrace.sources.store import Snapshot
 
 _LOAD = ["load_day"]
 
@@ -16,16 +17,12 @@ def extend_monthly_sketches(folder: str, lines: DataFrame) -> DataFrame:
 
     It has a sketch for each month and day of loading. Only the days whose lines have changed are sketched again.
     """
-    table = StoredTable(lines.sparkSession, f"{folder}/monthly_sketches", [*_LOAD, "month_start"])
-    lines = lines.withColumn("load_day", F.col("loaded_at").cast("date"))
-    days = digests(_LOAD, line_id=lines)
+    table = Snapshot(lines.sparkSession, f"{folder}/monthly_sketches")
+    lines = lines.selectExpr(*DATED_ORDER, "line_id", "title", "loaded_at", "DATE(loaded_at) AS load_day")
+    days = digests(_LOAD, lines)
     # There is one row per calendar day, whatever the number of lines.
     days = F.broadcast(materialize(changed_parts(days, table.read(), _LOAD) if table.exists() else days))
     sketches = monthly_sketches(lines.join(days, _LOAD), *_LOAD, "digest")
     if table.exists():
-        sketches = materialize(sketches)
-        emptied = table.read().join(days, _LOAD, "left_semi").join(sketches, table.keys, "left_anti")
-        table.upsert(sketches, removed=emptied)
-    else:
-        table.replace(sketches)
-    return table.read()
+        sketches = sketches.unionByName(table.read().join(days, _LOAD, "left_anti"))
+    return table.replace(sketches)

@@ -28,7 +28,7 @@ def merge_report_history(run: Run) -> DataFrame:
 
 
 def reconcile_incremental(run: Run) -> DataFrame:
-    """Refresh the memo job's stored ``result`` with the rows loaded since the last run, and log the ``changes``."""
+    """Refresh the memo job's stored ``result`` where rows or rules have changed, and log the ``changes``."""
     return reconciliation.refresh_reconciliation(run.state_folder(), *run.tables.books, run.rules)
 
 

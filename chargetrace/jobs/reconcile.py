@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetrace.jobs.run import Run
-from chargetrace.keys import OWNER
-from chargetrace.operators import catch_up, downloads, filters, reconcile, updates
+from chargetrace.keys import CHARGE, OWNER
+from chargetrace.operators import catch_up, downloads, filters, gift_cards, partial_charges, reconcile, replay, updates
 from chargetrace.operators.normalize import parse_dates
 from chargetrace.operators.skew import has_hot_group
 from chargetrace.session import materialize
 from chargetrace.sources import payloads, reports
 from chargetrace.sources.reports import ITEMS, ORDERS
 from chargetrace.sources.responses import failed_responses
-from chargetrace.sources.store import StoredTable
+from chargetrace.sources.store import write_once
 
 
 def reconcile_memos(run: Run) -> DataFrame:
@@ -57,14 +57,34 @@ def build_payloads(run: Run) -> DataFrame:
     return _publish_updates(run, reconcile.split_patches(outcomes, run.tables.lines), outcomes)
 
 
+def itemise_partial_charges(run: Run) -> DataFrame:
+    """Itemise the charges that paid for one shipment of an order, and say in ``review`` why others cannot be.
+
+    Returns the splits row by row.
+    """
+    outcomes = materialize(partial_charges.itemise_partial_charges(*run.tables.books, run.rules))
+    _publish_itemised(run, partial_charges.split_patches(outcomes), outcomes)
+    return partial_charges.split_rows(outcomes)
+
+
+def itemise_gift_charges(run: Run) -> DataFrame:
+    """Itemise the charges for orders that a gift card paid part of, and say in ``review`` why others cannot be.
+
+    Returns the splits row by row.
+    """
+    found = gift_cards.itemise_gift_charges(*run.tables.books, run.tables.gift_payments, run.rules)
+    _publish_itemised(run, found.split_patches(), found.outcomes)
+    return found.split_rows()
+
+
 def reconcile_landed_files(run: Run) -> DataFrame:
     """Run the memo job from each owner's newest downloads and ledger response, resuming after a stop.
 
-    Each input is parsed once into ``loaded``, labelled with a fingerprint of what had landed. A restart finds it there
-    unless more has landed since.
+    Each input is parsed once into ``loaded``, under a fingerprint of what had landed. A restart finds it there unless
+    something has landed or been corrected since.
     """
     files, responses = run.tables.files, run.tables.responses
-    of_files, of_responses = _fingerprint(files, "file_id"), _fingerprint(responses, "response_id")
+    of_files, of_responses = _fingerprint(files), _fingerprint(responses)
     lines = _load_once(run, "lines", of_files, downloads.newest_rows(files, ITEMS))
     shipments = _load_once(run, "shipments", of_files, downloads.newest_rows(files, ORDERS))
     ledger = _load_once(run, "transactions", of_responses, downloads.newest_ledger(responses))
@@ -90,6 +110,21 @@ def backfill_ledger_updates(run: Run) -> DataFrame:
     return outcomes
 
 
+def replay_memo_runs(run: Run) -> DataFrame:
+    """Run the memo job afresh at every ledger fetch, write the ``run_log``, and send each charge's last update.
+
+    Fetches that came before their owner had both reports are listed in ``skipped_runs``. Nothing is carried over from
+    an earlier replay, so changed rules and late or corrected inputs always take effect.
+    """
+    files, responses = run.tables.files, run.tables.responses
+    runs = materialize(replay.memo_runs(files, responses))
+    log = materialize(replay.replay_runs(runs, files, responses, run.rules))
+    run.publish("skipped_runs", replay.skipped_runs(runs))
+    last_updates = updates.project_updates(replay.last_sent(log))
+    run.send(payloads.build_payloads(last_updates, run.rules.payload_size, has_hot_group(log, OWNER)))
+    return run.publish("run_log", log.select(*replay.LOG_COLUMNS))
+
+
 def rebase_memo_updates(run: Run) -> DataFrame:
     """Send only those of the memo job's changes that overwrite no owner's edit, and list the rest in ``conflicts``."""
     fields = materialize(run.query("rebase_memo_updates"))
@@ -119,16 +154,20 @@ def _publish_updates(run: Run, changed: DataFrame, outcomes: DataFrame) -> DataF
     return documents
 
 
-def _fingerprint(landed: DataFrame, id_column: str) -> str:
-    ids = landed.select(id_column).distinct()
-    count, digest = ids.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(id_column)))).first()
+def _publish_itemised(run: Run, patches: DataFrame, outcomes: DataFrame) -> None:
+    run.send(payloads.build_payloads(patches, run.rules.payload_size, has_hot_group(outcomes, OWNER)))
+    run.publish("review", outcomes.where("outcome != 'itemised'").select(*CHARGE, "outcome"))
+
+
+def _fingerprint(landed: DataFrame) -> str:
+    hashes = landed.select(F.xxhash64(*landed.columns).alias("hash")).distinct()
+    count, digest = hashes.agg(F.count("*"), F.hex(F.bit_xor("hash"))).first()
     return f"{count}x{digest or 0}"
 
 
 def _load_once(run: Run, name: str, fingerprint: str, rows: DataFrame) -> DataFrame:
     if run.dry_run:
         return rows
-    table = StoredTable(run.tables.spark, f"{run.output}/loaded/{name}")
-    run.report.setdefault("reused", {})[name] = table.has(fingerprint)
-    table.replace(rows, fingerprint)
-    return table.read(fingerprint)
+    path = f"{run.output}/loaded/{name}/{fingerprint}"
+    run.report.setdefault("reused", {})[name] = not write_once(rows, path)
+    return run.tables.spark.read.schema(rows.schema).parquet(path)

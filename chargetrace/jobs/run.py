@@ -10,7 +10,7 @@ from chargetrace.errors import InputError
 from chargetrace.plans.catalog import run_query
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.session import materialize
-from chargetrace.sources.store import Outbox, StoredTable
+from chargetrace.sources.store import Snapshot
 from chargetrace.sources.tables import Tables
 from chargetrace.streaming.feeds import DEFAULT_FILES_PER_BATCH
 
@@ -36,21 +36,21 @@ class Run:
 
         With ``skip_empty``, no rows mean no write, unless an earlier run's rows would otherwise stay current.
         """
-        table = StoredTable(self.tables.spark, f"{self.output}/{name}", file_format=file_format)
+        table = Snapshot(self.tables.spark, f"{self.output}/{name}", file_format)
         if self.dry_run or (skip_empty and not table.exists() and rows.isEmpty()):
             self.report[name] = {"rows": rows.count(), "path": None}
             return rows
         written = Observation()
-        table.replace(rows.observe(written, F.count("*").alias("rows")))
-        self.report[name] = {**written.get, "path": table.commits()[-1].path}
-        return table.read()
+        stored = table.replace(rows.observe(written, F.count("*").alias("rows")))
+        self.report[name] = {**written.get, "path": table.path}
+        return stored
 
     def send(self, documents: DataFrame) -> DataFrame:
         """Put the ledger service's documents into the outbox ``updates``, and with their owner into ``batches``."""
         documents = materialize(documents)
         count, transactions = documents.agg(F.count("*"), F.sum("txn_count")).first()
         self.report |= {"updated_transactions": transactions or 0, "updates": {"rows": count, "path": None}}
-        outbox = Outbox(self.tables.spark, self.output, "updates", "text")
+        outbox = Snapshot(self.tables.spark, f"{self.output}/updates", "text")
         if not self.dry_run and (count or outbox.exists()):
             outbox.replace(documents.select("payload"))
             self.report["updates"]["path"] = outbox.path

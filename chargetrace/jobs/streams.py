@@ -6,7 +6,7 @@ from chargetrace.streaming.feeds import ARRIVAL_ORDER, Feeds
 
 
 def stream_report_ingest(run: Run) -> None:
-    """Keep ``orders`` at one current row per order as order reports land."""
+    """Keep ``orders`` current as order reports land."""
     reports.ingest_order_reports(_feeds(run), run.state_folder())
 
 

@@ -15,51 +15,58 @@ from chargetrace.streaming.feeds import replay
 
 def stream_report_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Ingest order reports as they land and keep one current row per order."""
-    feeds = replay(Tables(spark, source), "report_files")
-    orders = reports.ingest_order_reports(feeds, work_folder(spark, "stream")).read()
-    return orders.select(
+    folder = work_folder(spark, "stream")
+    reports.ingest_order_reports(replay(Tables(spark, source), "report_files"), folder)
+    return reports.current_orders(spark, folder).select(
         *ORDER, "file_id", "modified_at", "order_date", "shipment_count", "total_charged", "first_seen_at"
     )
 
 
 def stream_order_memos(spark: SparkSession, source: Source) -> DataFrame:
     """Keep each order's memo current while its lines arrive over days and out of order."""
-    feeds = replay(Tables(spark, source), "item_report")
-    return reports.track_order_memos(feeds, work_folder(spark, "stream")).read()
+    folder = work_folder(spark, "stream")
+    reports.track_order_memos(replay(Tables(spark, source), "item_report"), folder)
+    return reports.order_memos(spark, folder)
 
 
 def stream_ledger_state(spark: SparkSession, source: Source) -> DataFrame:
     """Follow overlapping ledger fetches and keep each transaction's state and when it was first seen approved."""
-    feeds = replay(Tables(spark, source), "ledger_responses")
-    return ledger.track_ledger_state(feeds, work_folder(spark, "stream")).read()
+    folder = work_folder(spark, "stream")
+    ledger.track_ledger_state(replay(Tables(spark, source), "ledger_responses"), folder)
+    return ledger.ledger_state(spark, folder)
 
 
 def stream_daily_card_totals(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep daily totals of card activity as transactions arrive, correcting earlier days for late rows."""
-    feeds = replay(Tables(spark, source), "ledger_txns")
-    return ledger.track_daily_totals(feeds, work_folder(spark, "stream"), rules).read()
+    folder = work_folder(spark, "stream")
+    ledger.track_daily_totals(replay(Tables(spark, source), "ledger_txns"), folder, rules)
+    return ledger.daily_totals(spark, folder)
 
 
 def stream_review_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Group the stream of ledger edits into sessions, to measure the hand work that is left to owners."""
-    feeds = replay(Tables(spark, source), "ledger_edits")
-    return sessions.track_review_sessions(feeds, work_folder(spark, "stream")).read().drop("first_day", "last_day")
+    folder = work_folder(spark, "stream")
+    sessions.track_review_sessions(replay(Tables(spark, source), "ledger_edits"), folder)
+    return sessions.review_sessions(spark, folder)
 
 
 def stream_memo_updates(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Memo or flag card charges as they arrive, against the loaded reports, and emit each update exactly once."""
     tables = Tables(spark, source)
-    feeds = replay(tables, "ledger_txns")
-    return matching.emit_memo_updates(feeds, work_folder(spark, "stream"), tables.lines, tables.shipments, rules).read()
+    folder = work_folder(spark, "stream")
+    matching.emit_memo_updates(replay(tables, "ledger_txns"), folder, tables.lines, tables.shipments, rules)
+    return matching.memo_updates(spark, folder)
 
 
 def stream_band_matches(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Match a stream of charges to a stream of shipments on amount and date, whichever side arrives first."""
-    feeds = replay(Tables(spark, source), "order_report", "ledger_txns")
-    return matching.emit_band_matches(feeds, work_folder(spark, "stream"), rules).read()
+    folder = work_folder(spark, "stream")
+    matching.emit_band_matches(replay(Tables(spark, source), "order_report", "ledger_txns"), folder, rules)
+    return matching.band_matches(spark, folder)
 
 
 def stream_unmatched_alerts(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise an alert when a charge has waited a week for its order, and resolve it if the order still arrives."""
-    feeds = replay(Tables(spark, source), "order_report", "ledger_txns")
-    return alerts.raise_unmatched_alerts(feeds, work_folder(spark, "stream"), rules).read()
+    folder = work_folder(spark, "stream")
+    alerts.raise_unmatched_alerts(replay(Tables(spark, source), "order_report", "ledger_txns"), folder, rules)
+    return alerts.current_alerts(spark, folder)

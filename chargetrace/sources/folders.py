@@ -16,6 +16,11 @@ class Folder:
         """The path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
 
+    def beside(self, name: str) -> str:
+        """The path that this one would have inside a folder ``name`` next to it."""
+        parent, slash, own = self.path.rpartition("/")
+        return f"{parent}{slash}{name}/{own}"
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths below this one that match a pattern, in name order."""
         found = self._system.globStatus(self._child(pattern)) or []
@@ -42,31 +47,12 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._system.getContentSummary(self._path_class(self.path)).getLength()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._system.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._system.rename(draft, self._child(name)):
-            raise OSError(f"Could not create {self.path}/{name}")
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give something below this path a name there that is not taken yet."""
-        target = self._child(new_name)
+    def rename(self, new_path: str) -> None:
+        """Give what lies at this path another that is not taken yet."""
+        target = self._path_class(str(new_path))
         self._system.mkdirs(target.getParent())
-        if self._system.exists(target) or not self._system.rename(self._child(name), target):
-            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+        if self._system.exists(target) or not self._system.rename(self._path_class(self.path), target):
+            raise OSError(f"Could not rename {self.path} to {new_path}")
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set the modification time of a file that ``glob`` returned."""

@@ -7,7 +7,7 @@ from chargetrace.keys import OWNER, TRANSACTION
 from chargetrace.operators.skew import OrderedGroups
 from chargetrace.session import materialize
 from chargetrace.sources.schemas import SERVICE_NAMES
-from chargetrace.sources.store import Outbox
+from chargetrace.sources.store import Snapshot
 
 
 def build_payloads(updates: DataFrame, batch_size: int = 1000, hot: bool | None = None) -> DataFrame:
@@ -41,11 +41,10 @@ def write_updates(updates: DataFrame, folder: str, dry_run: bool = False) -> Dat
     """
     if dry_run:
         return updates
-    outbox, updates = Outbox(updates.sparkSession, folder, "updates", "json"), materialize(updates)
+    outbox, updates = Snapshot(updates.sparkSession, f"{folder}/updates", "json"), materialize(updates)
     if not outbox.exists() and updates.isEmpty():
         return updates
-    outbox.replace(updates.withColumnsRenamed(SERVICE_NAMES))
-    return outbox.read().toDF(*updates.columns)
+    return outbox.replace(updates.withColumnsRenamed(SERVICE_NAMES)).toDF(*updates.columns)
 
 
 def _service_fields(updates: DataFrame) -> list[Column]:

@@ -1,13 +1,11 @@
-"""Output tables that a stop never leaves half written.
+"""Outputs as plain folders that any Spark job can read, and that a stop never leaves half written.
 
-Every write goes to a new numbered subfolder and counts only once its marker file exists. Nothing is overwritten or
-removed, so readers are never disturbed and a failed write needs no repair. A table takes one writer at a time.
+Spark writes a draft beside the target, and a rename puts it in place. Nothing is overwritten or removed. A folder takes
+one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,176 +16,95 @@ from chargetrace.errors import InputError
 from chargetrace.operators.skew import newest_per_group
 from chargetrace.sources.folders import Folder
 
-_MARKER = "_COMMITTED"
-_DIGITS = 8
-_COMMIT_FOLDER = "[0-9]" * _DIGITS + ".{replace,append,upsert}"
-# After every so many changes, the table is rewritten whole if they have come to this share of its bytes. That keeps
-# reads short, and the total written within a constant factor of the changes.
-COMPACTION_INTERVAL = 20
-COMPACTION_SHARE = 0.25
 
+class Snapshot:
+    """A folder that holds the last run's files and nothing else. Earlier ones are kept beside it in ``_superseded``."""
 
-@dataclass(frozen=True)
-class Commit:
-    """One write, in a folder named ``<number>.<kind>`` or ``<number>.<kind>.<label>``."""
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self._spark, self._folder, self._file_format = spark, Folder(spark, path), file_format
+        self.path = self._folder.path
 
-    path: str
-    number: int
-    kind: str
-    label: str = ""
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._current() is not None
 
-    @classmethod
-    def at(cls, path: str) -> "Commit":
-        """The commit that a folder's name describes."""
-        number, *rest = path.rpartition("/")[2].split(".", 2)
-        return cls(path, int(number), *rest)
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current content."""
+        if (current := self._current()) is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return self._spark.read.load(current, self._file_format, schema)
 
-    def layout(self, spark: SparkSession) -> dict:
-        """The table's ``keys``, ``format`` and ``schema``, as the marker records them."""
-        return json.loads(Folder(spark, self.path).read_text(_MARKER))
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may be derived from the current content, the whole content. Returns them as stored."""
+        if self._folder.exists() and not self._folder.first_file_name().startswith("part-"):
+            raise InputError(f"{self.path} holds other files; choose another output folder")
+        draft = _draft(rows, self._folder, self._file_format)
+        if self._folder.exists():
+            self._folder.rename(f"{self._folder.beside('_superseded')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        draft.rename(self.path)
+        return self.read(rows.schema)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame:
+        """Insert rows, or put them in place of those with their keys that are no greater in the ``recency`` columns."""
+        rivals = rows.withColumn("_given", F.lit(True))
+        if self.exists():
+            rivals = rivals.unionByName(self.read().withColumn("_given", F.lit(False)))
+        return self.replace(newest_per_group(rivals, keys, *recency, "_given").drop("_given"))
 
+    def _current(self) -> str | None:
+        """After a stop between the two renames of ``replace``, what was set aside last still counts."""
+        if self._folder.exists():
+            return self.path
+        return max(Folder(self._spark, self._folder.beside("_superseded")).glob("[0-9]*"), default=None)
 
-class StoredTable:
-    """A folder that can be replaced, appended to or, given unique ``keys``, upserted.
 
-    A write with a ``label`` happens at most once, which makes a repeated batch or a restarted job harmless.
-    """
+class Batches:
+    """A table that is partitioned by ``batch_id``. Each partition is written once, without a look at any other."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), file_format: str = "parquet", order: str = ""
-    ) -> None:
-        self.spark = spark
-        self.keys = list(keys)
-        self.file_format = file_format
-        self._folder, self._order = Folder(spark, path), order
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self._spark, self._file_format, self.path = spark, file_format, str(path)
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        return [Commit.at(marker.rpartition("/")[0]) for marker in self._folder.glob(f"{_COMMIT_FOLDER}*/{_MARKER}")]
+    def add(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch unless an earlier attempt has, and tell whether this one did."""
+        return write_once(rows, self._partition(batch_id), self._file_format)
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.commits())
-
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [commit.label for commit in self.commits() if commit.label]
-
-    def has(self, label: str) -> bool:
-        """Whether the write with this label has finished."""
-        return bool(self._folder.glob(f"{_COMMIT_FOLDER}.{label}/{_MARKER}"))
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole content."""
-        self._commit(rows, "replace", label, rows.schema)
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows to a table without keys."""
-        self._commit(rows, "append", label, rows.schema)
-
-    def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` by key and drop the keys in ``removed``, writing only these changes."""
-        if not self.keys:
-            raise ValueError("Only a table with keys can be upserted")
-        live = self._live_commits()
-        if not live:
-            self.replace(rows, label)
-            return
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._commit(changes.withColumn("_commit", F.lit(live[-1].number + 1)), "upsert", label, rows.schema)
-        self.compact_if_due()
-
-    def compact_if_due(self) -> None:
-        """Rewrite many small writes as one, sorted by the ``order`` column if any, so that filters skip most of it."""
-        live = self._live_commits()
-        if len(live) > 1 and (len(live) - 1) % COMPACTION_INTERVAL == 0:
-            whole, *changes = (Folder(self.spark, commit.path).size() for commit in live)
-            if sum(changes) >= COMPACTION_SHARE * whole:
-                rows = self.read()
-                self.replace(rows.orderBy(self._order, F.hash(*rows.columns)) if self._order else rows)
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """The current content, or just what the replace or append with a ``label`` wrote."""
-        live = self._live_commits() if label is None else [each for each in self.commits() if each.label == label]
-        if not live:
-            raise FileNotFoundError(f"No finished write in {self._folder.path}")
-        schema = StructType.fromJson(live[-1].layout(self.spark)["schema"])
-        rows = self._load([commit for commit in live if commit.kind != "upsert"], schema)
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if not upserts:
-            return rows
-        changes = self._load(upserts, StructType([*schema.fields]).add("_removed", "boolean").add("_commit", "integer"))
-        untouched = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        latest = newest_per_group(changes, self.keys, "_commit") if len(upserts) > 1 else changes
-        return untouched.unionByName(latest.where(~F.col("_removed")).select(*schema.names))
-
-    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` the table does not hold yet."""
-        return rows.join(self.read(), list(keys), "left_anti").select(*rows.columns) if self.exists() else rows
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
-
-    def _load(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.load([commit.path for commit in commits], self.file_format, schema)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str, schema: StructType) -> None:
-        if label and self.has(label):
-            return
-        number = 1 + max((Commit.at(path).number for path in self._folder.glob(f"{_COMMIT_FOLDER}*")), default=0)
-        name = f"{number:0{_DIGITS}d}.{kind}.{label}".rstrip(".")
-        _write_marked(rows, self._folder, name, self.file_format, schema, self.keys)
-
-
-class Outbox:
-    """The folder ``<root>/<name>``, which holds the last run's files and nothing else, for any program to pick up.
-
-    New files are written beside it and take its place once complete. The earlier ones are kept in ``_superseded``.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, name: str, file_format: str) -> None:
-        self._spark, self._root, self._name, self._file_format = spark, Folder(spark, root), name, file_format
-        self.path = f"{self._root.path}/{name}"
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is stored."""
+        return Folder(self._spark, self._partition(batch_id)).exists()
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return Folder(self._spark, f"{self.path}/{_MARKER}").exists()
+    def next_id(self) -> int:
+        """The number after the highest stored one, for a writer that does not count its batches itself."""
+        stored = Folder(self._spark, self.path).glob("batch_id=*")
+        return 1 + max((int(path.rpartition("=")[2]) for path in stored), default=-1)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. A folder that no outbox wrote is left alone."""
-        if Folder(self._spark, self.path).exists() and not self.exists():
-            raise InputError(f"{self.path} holds other files; choose another output folder")
-        version = f"{self._name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        _write_marked(rows, self._root, f"_drafts/{version}", self._file_format, rows.schema)
-        if self.exists():
-            self._root.rename(self._name, f"_superseded/{version}")
-        self._root.rename(f"_drafts/{version}", self._name)
+    def read(self, *batch_ids: int, schema: str | None = None) -> DataFrame:
+        """The rows of these batches, or of all, with their ``batch_id``."""
+        paths = [*map(self._partition, batch_ids)] or [self.path]
+        return self._spark.read.load(paths, self._file_format, schema, basePath=self.path)
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        return read_output(self._spark, self.path)
-
-
-def _write_marked(
-    rows: DataFrame, parent: Folder, name: str, file_format: str, schema: StructType, keys: Sequence[str] = ()
-) -> None:
-    rows.write.save(f"{parent.path}/{name}", file_format, ignoreNullFields=False)
-    layout = {"keys": keys, "format": file_format, "schema": schema.jsonValue()}
-    parent.create_text(f"{name}/{_MARKER}", json.dumps(layout))
-
-
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of any table or outbox that a job wrote."""
-    if Folder(spark, f"{path}/{_MARKER}").exists():
-        layout = json.loads(Folder(spark, path).read_text(_MARKER))
-        return spark.read.load(str(path), layout["format"], StructType.fromJson(layout["schema"]))
-    commits = StoredTable(spark, path).commits()
-    if not commits:
-        raise FileNotFoundError(f"No finished write in {path}")
-    layout = commits[-1].layout(spark)
-    return StoredTable(spark, path, layout["keys"], layout["format"]).read()
+    def newest(self, keys: Sequence[str]) -> DataFrame:
+        """Of a table to which each batch adds the rows that it changes: every key's row from its last batch."""
+        return newest_per_group(self.read(), keys, "batch_id").drop("batch_id")
+
+    def _partition(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+
+def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> bool:
+    """Write rows to a folder unless an earlier attempt has, and tell whether this one did."""
+    target = Folder(rows.sparkSession, path)
+    if target.exists():
+        return False
+    _draft(rows, target, file_format).rename(path)
+    return True
+
+
+def read_output(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A job's output, also if the job was stopped just while it replaced it."""
+    return Snapshot(spark, path, file_format).read()
+
+
+def _draft(rows: DataFrame, target: Folder, file_format: str) -> Folder:
+    path = f"{target.beside('_drafts')}-{uuid.uuid4().hex}"
+    rows.write.save(path, file_format, ignoreNullFields=False)
+    return Folder(rows.sparkSession, path)

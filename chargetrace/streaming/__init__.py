@@ -2,4 +2,7 @@
 
 Each job takes in what has landed, in micro-batches, and stops. Run again on the same output folder, it resumes where it
 left off. Rows may be late by any amount, so no watermark discards them.
+
+A batch writes only the rows that it changes, with its ``batch_id``. Where these supersede earlier ones, a function
+beside the job reads the table as it now stands.
 """

@@ -1,70 +1,74 @@
 """Alerts for charges that have waited too long for their order.
 
-Time is the latest ``loaded_at`` seen on either stream, and ``clock`` is the one row that holds it. Two logs carry over
-from batch to batch: ``charges`` has the pending ones, and ``arrivals`` says when shipments of each amount and day came.
+Time is the latest ``loaded_at`` seen on either stream, which ``clock`` holds for each batch. Three logs carry over from
+batch to batch: ``charges`` has the pending ones by their day, ``deadlines`` has them by the day they are due, and
+``arrivals`` says when shipments of each amount and day came.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargetrace.incremental.intake import moment
 from chargetrace.keys import CHARGE, DATED_CHARGE, ORDER_DAY, TRANSACTION
 from chargetrace.operators.matching import band_join
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
-from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.sources.store import Batches
+from chargetrace.streaming.feeds import Feeds
 from chargetrace.streaming.logs import DayLog, days_near
 from chargetrace.streaming.matching import charges_and_shipments, one_side
 
 # Days that a charge may wait for its order before an alert is raised.
 ALERT_AFTER_DAYS = 7
 
+_CHARGE = "owner_id long, txn_id string, txn_date date, amount long, due_at timestamp_ntz, due_day date"
+_ARRIVAL = "owner_id long, amount long, order_date date, loaded_at timestamp_ntz"
+_BEFORE_ANY_LOAD, _EPOCH = datetime(1900, 1, 1), datetime(1970, 1, 1)
 
-def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
+
+def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> None:
     """Keep ``alerts`` for the pending charges that no shipment matched in time, and resolve them when one does.
 
     A batch looks at the charges that are overdue for the first time, and at overdue ones that it brings a shipment for.
     Should the shipments' stream lag behind the other, an alert that turns out to have had a timely match is withdrawn.
     """
-    charges = DayLog(feeds.spark, f"{folder}/charges", "txn_date")
-    arrivals = DayLog(feeds.spark, f"{folder}/arrivals", "order_date")
-    clock = StoredTable(feeds.spark, f"{folder}/clock")
-    alerts = StoredTable(feeds.spark, f"{folder}/alerts", TRANSACTION)
+    charges = DayLog(feeds.spark, f"{folder}/charges", "txn_date", _CHARGE)
+    deadlines = DayLog(feeds.spark, f"{folder}/deadlines", "due_day", _CHARGE)
+    arrivals = DayLog(feeds.spark, f"{folder}/arrivals", "order_date", _ARRIVAL)
+    clock, alerts = Batches(feeds.spark, f"{folder}/clock"), Batches(feeds.spark, f"{folder}/alerts")
     days, due_at = rules.band_days, F.col("due_at")
     deadline = F.col("loaded_at") + F.expr(f"INTERVAL {ALERT_AFTER_DAYS} DAYS")
-    # Spark lets files be skipped by a date, but not by a timestamp without a zone.
-    deadlines = [deadline.alias("due_at"), deadline.cast("date").alias("due_day")]
+    timing = [deadline.alias("due_at"), deadline.cast("date").alias("due_day")]
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        before, now = _advance(clock, batch, batch_id)
-        new_charges = charges.add(one_side(batch, "charge").select(*DATED_CHARGE, *deadlines), batch_id)
+        started = _time_after(clock, batch_id - 1)
+        clock.add(batch.agg(F.greatest(F.max("loaded_at"), moment(started)).alias("now")), batch_id)
+        before, now = moment(started), moment(_time_after(clock, batch_id))
+        booked = charges.add(one_side(batch, "charge").select(*DATED_CHARGE, *timing), batch_id)
+        deadlines.add(booked.where(due_at >= before), batch_id)
         shipped = one_side(batch, "shipment").groupBy(*ORDER_DAY).agg(F.min("loaded_at").alias("loaded_at"))
         shipped = arrivals.add(shipped, batch_id).drop("batch_id")
 
         in_reach = charges.on_days(days_near(shipped, "order_date", days))
-        late = new_charges.union(band_join(in_reach, shipped, days, days, "left_semi")).where(due_at < before)
-        due = charges.read().where(F.col("due_day").between(before.cast("date"), now.cast("date")))
-        overdue = materialize(due.where((due_at >= before) & (due_at < now)).union(late).drop("batch_id"))
+        late = booked.union(band_join(in_reach, shipped, days, days, "left_semi")).where(due_at < before)
+        due = deadlines.since((started - _EPOCH).days).where((due_at >= before) & (due_at < now))
+        overdue = materialize(due.union(late).drop("batch_id"))
         near = band_join(overdue, arrivals.on_days(days_near(overdue, "txn_date", days)), days, days, "left")
         checked = near.groupBy(*CHARGE, "due_at").agg(F.min("loaded_at").alias("resolved_at"))
-        state = F.when(F.col("resolved_at").isNull(), "open").otherwise("resolved").alias("alert_state")
-        raised = checked.where("resolved_at IS NULL OR resolved_at > due_at")
-        timely = checked.where("resolved_at <= due_at")
-        alerts.upsert(raised.select(*CHARGE, "due_at", state, "resolved_at"), batch_label(batch_id), timely)
+        # A charge that was matched in time needs a row only if an earlier batch may have raised an alert for it.
+        alerts.add(checked.where(F.expr("(resolved_at <= due_at) IS NOT TRUE") | (due_at < before)), batch_id)
 
     feeds.drain(folder, alerts=charges_and_shipments(feeds, rules).writeStream.foreachBatch(take_in))
-    return alerts
 
 
-def _advance(clock: StoredTable, batch: DataFrame, batch_id: int) -> list[Column]:
-    """The time before and after a batch, as constants that filters can take to the files."""
+def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that stand, each ``open`` or ``resolved``."""
+    raised = Batches(spark, f"{folder}/alerts").newest(TRANSACTION).where("resolved_at IS NULL OR resolved_at > due_at")
+    state = F.when(F.col("resolved_at").isNull(), "open").otherwise("resolved").alias("alert_state")
+    return raised.select(*CHARGE, "due_at", state, "resolved_at")
 
-    def stored(batch_no: int) -> Column:
-        moment = clock.read(batch_label(batch_no)).first().now if batch_no >= 0 else datetime(1900, 1, 1)
-        return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
-    before = stored(batch_id - 1)
-    clock.replace(batch.agg(F.greatest(F.max("loaded_at"), before).alias("now")), batch_label(batch_id))
-    return [before, stored(batch_id)]
+def _time_after(clock: Batches, batch_id: int) -> datetime:
+    return clock.read(batch_id, schema="now timestamp_ntz").first().now if batch_id >= 0 else _BEFORE_ANY_LOAD

@@ -11,7 +11,7 @@ from chargetrace.operators.skew import task_count
 from chargetrace.session import settings, work_folder
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.schemas import TABLES, ddl
-from chargetrace.sources.store import StoredTable
+from chargetrace.sources.store import Batches
 from chargetrace.sources.tables import Inputs, Tables
 
 # When each table's rows arrive, and the id that orders rows arriving together.
@@ -81,11 +81,12 @@ def replay(tables: Tables, *names: str, batches: int = 3) -> Feeds:
     return Feeds(spark, Inputs(landing), files_per_batch, partitions=max(files_per_batch.values()))
 
 
-def batch_label(batch_id: int) -> str:
-    """The label under which a micro-batch commits, so that a repeat of it after a stop writes nothing."""
-    return f"batch{batch_id}"
+def storing_changes(rows: DataFrame, table: Batches) -> DataStreamWriter:
+    """A writer that adds the rows that each micro-batch changes to a table."""
 
+    def take_in(changed: DataFrame, batch_id: int) -> None:
+        if not table.add(changed, batch_id):
+            # The stream's state moves on only if the batch is computed, also when it is repeated after a stop.
+            changed.write.format("noop").mode("append").save()
 
-def upserting(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """A writer that upserts the groups that each micro-batch changes. A repeated batch writes the same rows again."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    return rows.writeStream.outputMode("update").foreachBatch(take_in)

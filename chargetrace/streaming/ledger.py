@@ -1,5 +1,6 @@
 """Streams of transactions and of ledger fetches."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.functions.money import total
@@ -7,14 +8,14 @@ from chargetrace.keys import TRANSACTION
 from chargetrace.operators.filters import shop_activity
 from chargetrace.rules import Rules
 from chargetrace.sources import responses
-from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, upserting
+from chargetrace.sources.store import Batches
+from chargetrace.streaming.feeds import Feeds, storing_changes
 
 # A transaction that is loaded more than this many days after its booking day is late.
 LATE_AFTER_DAYS = 7
 
 
-def track_daily_totals(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
+def track_daily_totals(feeds: Feeds, folder: str, rules: Rules) -> None:
     """Keep ``daily_totals`` of card activity across owners; late rows correct their own day."""
     amount = F.col("amount")
     is_late = F.datediff(F.col("loaded_at").cast("date"), "txn_date") > LATE_AFTER_DAYS
@@ -29,12 +30,15 @@ def track_daily_totals(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
             F.count_if(is_late).alias("late_count"),
         )
     )
-    table = StoredTable(feeds.spark, f"{folder}/daily_totals", ["txn_date"])
-    feeds.drain(folder, daily_totals=upserting(totals, table))
-    return table
+    feeds.drain(folder, daily_totals=storing_changes(totals, Batches(feeds.spark, f"{folder}/daily_totals")))
 
 
-def track_ledger_state(feeds: Feeds, folder: str) -> StoredTable:
+def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's current totals."""
+    return Batches(spark, f"{folder}/daily_totals").newest(["txn_date"])
+
+
+def track_ledger_state(feeds: Feeds, folder: str) -> None:
     """Keep ``ledger_state`` at each transaction's newest fetched values; failed responses go to ``quarantine``."""
     fetches = feeds.read("ledger_responses").dropDuplicates(["response_id"])
     newest = F.max_by(F.struct("txn_date", "amount", "approved", "memo"), F.struct(*responses.RESPONSE_RECENCY))
@@ -51,7 +55,10 @@ def track_ledger_state(feeds: Feeds, folder: str) -> StoredTable:
         .select(*TRANSACTION, "newest.*", *sightings)
     )
     failures = responses.failed_responses(feeds.read("ledger_responses"))
-    table = StoredTable(feeds.spark, f"{folder}/ledger_state", TRANSACTION)
-    quarantine = StoredTable(feeds.spark, f"{folder}/quarantine", ["response_id"])
-    feeds.drain(folder, ledger_state=upserting(state, table), quarantine=upserting(failures, quarantine))
-    return table
+    table, quarantine = Batches(feeds.spark, f"{folder}/ledger_state"), Batches(feeds.spark, f"{folder}/quarantine")
+    feeds.drain(folder, ledger_state=storing_changes(state, table), quarantine=storing_changes(failures, quarantine))
+
+
+def ledger_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's current state."""
+    return Batches(spark, f"{folder}/ledger_state").newest(TRANSACTION)

@@ -1,42 +1,61 @@
-"""What earlier batches brought, stored so that a batch reads only the days that it touches.
+"""What earlier batches brought, stored so that a batch lists and reads only the days that it touches.
 
 Rows may be late by any amount, so nothing can be forgotten. In a stream's state they would also have to stay with their
 key, in one task however hot it is. In a table, old days cost nothing until a late row asks for them.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import batch_label
+from chargetrace.session import materialize
+from chargetrace.sources.folders import Folder
+
+# The days in one partition.
+PERIOD_DAYS = 32
 
 
 class DayLog:
-    """A table that batches append to, each row with its ``batch_id``. ``day`` names a date column."""
+    """A Parquet table of ``columns`` and ``batch_id``, partitioned by periods of the date column ``day``.
 
-    def __init__(self, spark: SparkSession, path: str, day: str) -> None:
-        self._table, self._day = StoredTable(spark, path, order=day), day
+    A batch that is repeated after a stop appends the same rows again. Rows are therefore read without their copies, and
+    must differ within a batch.
+    """
 
-    def exists(self) -> bool:
-        """Whether any batch has been added."""
-        return self._table.exists()
+    def __init__(self, spark: SparkSession, path: str, day: str, columns: str) -> None:
+        self._spark, self._path, self._day = spark, path, day
+        self._schema = StructType.fromDDL(f"{columns}, batch_id bigint")
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows unless an earlier attempt has, and return them as stored."""
-        self._table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_label(batch_id))
-        self._table.compact_if_due()
-        return self._table.read(batch_label(batch_id))
+        """Append the rows of a batch that have a day, and return them."""
+        dated = rows.where(F.col(self._day).isNotNull()).withColumn("batch_id", F.lit(batch_id))
+        dated = materialize(dated.to(self._schema))
+        period = F.floor(F.unix_date(self._day) / PERIOD_DAYS)
+        dated.withColumn("period", period).write.parquet(self._path, mode="append", partitionBy="period")
+        return dated
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._table.read()
+        return self._read(lambda period: True)
 
     def on_days(self, days: Collection[int]) -> DataFrame:
-        """The rows of some ``days_near``. The filter reaches the files, which skip the row groups without any."""
+        """The rows of some ``days_near``."""
         listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-        return self.read().where(f"{self._day} IN ({listed})" if days else "false")
+        periods = {day // PERIOD_DAYS for day in days}
+        return self._read(lambda period: period in periods).where(f"{self._day} IN ({listed})" if days else "false")
+
+    def since(self, day: int) -> DataFrame:
+        """The rows from a day on, which is counted from 1970."""
+        later = self._read(lambda period: period >= day // PERIOD_DAYS)
+        return later.where(f"{self._day} >= date_from_unix_date({day})")
+
+    def _read(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """Given the table's own path, Spark would list the files of all partitions before it pruned any."""
+        partitions = Folder(self._spark, self._path).glob("period=*")
+        paths = [path for path in partitions if wanted(int(path.rpartition("=")[2]))]
+        return self._spark.read.schema(self._schema).parquet(*paths).distinct()
 
 
 def days_near(rows: DataFrame, day: Column | str, margin: int = 0) -> set[int]:

@@ -1,6 +1,6 @@
 """Charges matched as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
@@ -13,39 +13,47 @@ from chargetrace.operators.reconcile import memo_candidates, memo_or_flag
 from chargetrace.operators.updates import held_charges
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
-from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.sources.store import Batches
+from chargetrace.streaming.feeds import Feeds
 from chargetrace.streaming.logs import DayLog, days_near
 
+_UPDATE = "owner_id long, txn_id string, amount long, order_id string, memo string, flag_color string"
+_CHARGE = "owner_id long, txn_id string, txn_date date, amount long, loaded_at timestamp_ntz"
+_SHIPMENT = "owner_id long, amount long, order_date date, shipment_id long, order_id string, loaded_at timestamp_ntz"
 
-def emit_memo_updates(feeds: Feeds, folder: str, lines: DataFrame, shipments: DataFrame, rules: Rules) -> StoredTable:
+
+def emit_memo_updates(feeds: Feeds, folder: str, lines: DataFrame, shipments: DataFrame, rules: Rules) -> None:
     """Append each arriving charge's memo or flag to ``updates`` (JSON); those with several matches go to ``review``."""
     candidates = materialize(memo_candidates(lines, shipments))
     since = materialize(filters.since_dates(candidates, rules.margin_days))
     tallies = materialize(matching.tally_amounts(candidates, "order_id", "order_date"))
     memos = materialize(list_memos(lines, rules.memo_units).selectExpr(*DATED_ORDER, "memo AS order_memo"))
-    updates = StoredTable(feeds.spark, f"{folder}/updates", file_format="json")
-    review = StoredTable(feeds.spark, f"{folder}/review")
+    updates = Batches(feeds.spark, f"{folder}/updates", "json")
+    review = Batches(feeds.spark, f"{folder}/review")
 
     def take_in(charges: DataFrame, batch_id: int) -> None:
         counted = materialize(matching.look_up_matches(filters.ledger_since(charges, since), tallies))
         settled = memo_or_flag(attach_summaries_left(counted.where(F.col("match_count") <= 1), memos))
-        updates.append(settled.select(*CHARGE, "order_id", "memo", "flag_color"), batch_label(batch_id))
-        review.append(held_charges(counted), batch_label(batch_id))
+        updates.add(settled.select(*CHARGE, "order_id", "memo", "flag_color"), batch_id)
+        review.add(held_charges(counted), batch_id)
 
     pending = filters.pending_charges(feeds.read("ledger_txns"), rules.account_pattern).select(*DATED_CHARGE)
     feeds.drain(folder, updates=pending.writeStream.foreachBatch(take_in))
-    return updates
 
 
-def emit_band_matches(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
+def memo_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """All updates so far."""
+    return Batches(spark, f"{folder}/updates", "json").read(schema=_UPDATE).drop("batch_id")
+
+
+def emit_band_matches(feeds: Feeds, folder: str, rules: Rules) -> None:
     """Append to ``matches`` each pair of a pending charge and a shipment as soon as both have arrived.
 
     New charges meet all logged ``shipments`` of their days, and new shipments the ``charges`` of earlier batches.
     """
-    charges = DayLog(feeds.spark, f"{folder}/charges", "txn_date")
-    shipments = DayLog(feeds.spark, f"{folder}/shipments", "order_date")
-    matches, days = StoredTable(feeds.spark, f"{folder}/matches"), rules.band_days
+    charges = DayLog(feeds.spark, f"{folder}/charges", "txn_date", _CHARGE)
+    shipments = DayLog(feeds.spark, f"{folder}/shipments", "order_date", _SHIPMENT)
+    matches, days = Batches(feeds.spark, f"{folder}/matches"), rules.band_days
 
     def pairs(booked: DataFrame, shipped: DataFrame) -> DataFrame:
         joined = matching.band_join(booked.selectExpr(*DATED_CHARGE, "loaded_at AS booked_at"), shipped, days, days)
@@ -57,10 +65,14 @@ def emit_band_matches(feeds: Feeds, folder: str, rules: Rules) -> StoredTable:
         shipped = shipments.add(one_side(batch, "shipment"), batch_id)
         waiting = charges.on_days(days_near(shipped, "order_date", days)).where(F.col("batch_id") < batch_id)
         found = pairs(booked, shipments.on_days(days_near(booked, "txn_date", days))).union(pairs(waiting, shipped))
-        matches.append(found, batch_label(batch_id))
+        matches.add(found, batch_id)
 
     feeds.drain(folder, matches=charges_and_shipments(feeds, rules).writeStream.foreachBatch(take_in))
-    return matches
+
+
+def band_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """All matches so far."""
+    return Batches(spark, f"{folder}/matches").read().drop("batch_id")
 
 
 def charges_and_shipments(feeds: Feeds, rules: Rules) -> DataFrame:

@@ -1,44 +1,53 @@
 """Streams of the shop's reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetrace.functions.money import total
-from chargetrace.incremental.history import merge_versions
-from chargetrace.keys import DATED_ORDER, ORDER
+from chargetrace.incremental.history import current_versions
+from chargetrace.keys import DATED_ORDER
 from chargetrace.operators.downloads import order_versions, typed_records
 from chargetrace.operators.memos import MEMO_TITLE_WIDTH, memo_list, summarize_items
 from chargetrace.operators.normalize import type_report
 from chargetrace.operators.skew import skew_join
 from chargetrace.sources.reports import ORDERS, broken_records, reports_of
-from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.sources.store import Batches
+from chargetrace.streaming.feeds import Feeds
 from chargetrace.streaming.logs import DayLog, days_near
 
+_LOGGED_LINE = (
+    "owner_id long, order_id string, order_date date, line_id long, title string, item_total long,"
+    " loaded_at timestamp_ntz"
+)
 
-def ingest_order_reports(feeds: Feeds, folder: str) -> StoredTable:
-    """Keep ``orders`` at one row per order, from its newest report. Broken records go to ``quarantine``."""
-    orders = StoredTable(feeds.spark, f"{folder}/orders", ORDER)
-    quarantine = StoredTable(feeds.spark, f"{folder}/quarantine")
+
+def ingest_order_reports(feeds: Feeds, folder: str) -> None:
+    """Add each report's version of its orders to ``orders``. Broken records go to ``quarantine``."""
+    orders = Batches(feeds.spark, f"{folder}/orders")
+    quarantine = Batches(feeds.spark, f"{folder}/quarantine")
 
     def take_in(files: DataFrame, batch_id: int) -> None:
-        quarantine.append(broken_records(reports_of(files, ORDERS)), batch_label(batch_id))
+        quarantine.add(broken_records(reports_of(files, ORDERS)), batch_id)
         versions = order_versions(
             typed_records(files, ORDERS),
             F.min("order_date").alias("order_date"),
             F.count("*").alias("shipment_count"),
             total("total_charged").alias("total_charged"),
         )
-        merge_versions(orders, versions, batch_label(batch_id))
+        orders.add(versions, batch_id)
 
     feeds.drain(folder, orders=feeds.read("report_files").writeStream.foreachBatch(take_in))
-    return orders
 
 
-def track_order_memos(feeds: Feeds, folder: str) -> StoredTable:
+def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order, from its newest report."""
+    return current_versions(Batches(spark, f"{folder}/orders"))
+
+
+def track_order_memos(feeds: Feeds, folder: str) -> None:
     """Keep ``order_memos`` current: a batch's ``lines`` are logged, and the memos of just their orders written anew."""
-    log = DayLog(feeds.spark, f"{folder}/lines", "order_date")
-    table = StoredTable(feeds.spark, f"{folder}/order_memos", DATED_ORDER)
+    log = DayLog(feeds.spark, f"{folder}/lines", "order_date", _LOGGED_LINE)
+    table = Batches(feeds.spark, f"{folder}/order_memos")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         orders = log.add(batch, batch_id).select(*DATED_ORDER).distinct()
@@ -46,9 +55,13 @@ def track_order_memos(feeds: Feeds, folder: str) -> StoredTable:
         load_count = F.size(F.collect_set("loaded_at")).cast("bigint").alias("load_count")
         memos = memo_list(summarize_items(lines, load_count, F.max("loaded_at").alias("last_loaded_at")))
         memos = memos.select(*DATED_ORDER, "item_count", "item_total", "memo", "load_count", "last_loaded_at")
-        table.upsert(memos, batch_label(batch_id))
+        table.add(memos, batch_id)
 
     arriving = type_report(feeds.read("item_report")).withColumn("title", F.substring("title", 1, MEMO_TITLE_WIDTH))
     arriving = arriving.select(*DATED_ORDER, "line_id", "title", "item_total", "loaded_at")
     feeds.drain(folder, order_memos=arriving.writeStream.foreachBatch(take_in))
-    return table
+
+
+def order_memos(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's current memo."""
+    return Batches(spark, f"{folder}/order_memos").newest(DATED_ORDER)

@@ -4,15 +4,14 @@ Time is cut into slots that are one session gap long, so all of an owner's edits
 Sessions are found among slots, whose number is bounded by time, and not among an owner's edits.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetrace.keys import OWNER
 from chargetrace.operators.edits import valid_edits
-from chargetrace.operators.skew import skew_join
+from chargetrace.operators.skew import newest_per_group, skew_join
 from chargetrace.session import materialize
-from chargetrace.sources.store import StoredTable
-from chargetrace.streaming.feeds import Feeds, batch_label
+from chargetrace.streaming.feeds import Feeds
 from chargetrace.streaming.logs import DayLog, days_near
 
 # A longer pause between an owner's edits starts a new session.
@@ -21,29 +20,49 @@ SESSION_GAP = "INTERVAL 300 SECONDS"
 _SESSION = [*OWNER, "started_at"]
 _SLOT = [*OWNER, "slot"]
 _DAY = [*OWNER, "day"]
+_LOGGED_EDIT = (
+    "owner_id long, txn_id string, field_name string, new_value string, edited_at timestamp_ntz, edit_id long,"
+    " slot long, day date"
+)
+_LOGGED_SESSION = (
+    "owner_id long, started_at timestamp_ntz, ended_at timestamp_ntz, edit_count long, txn_count long, approvals long,"
+    " memo_edits long, last_day date, absorbed_by timestamp_ntz"
+)
 
 
-def track_review_sessions(feeds: Feeds, folder: str) -> StoredTable:
-    """Keep ``sessions`` from the ``edit_log``. A late edit rewrites the session it joins and removes any it absorbs."""
-    log = DayLog(feeds.spark, f"{folder}/edit_log", "day")
-    sessions = StoredTable(feeds.spark, f"{folder}/sessions", _SESSION, order="last_day")
+def track_review_sessions(feeds: Feeds, folder: str) -> None:
+    """Keep ``sessions`` from the ``edit_log``. A late edit rewrites the session it joins and marks any it absorbs."""
+    log, sessions = DayLog(feeds.spark, f"{folder}/edit_log", "day", _LOGGED_EDIT), _session_log(feeds.spark, folder)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
+        if not (days := days_near(batch, F.col("edited_at").cast("date"))):
+            return
+        earlier = F.col("batch_id") < batch_id
         arrived = valid_edits(batch).select("*", _slot("edited_at"), F.col("edited_at").cast("date").alias("day"))
-        days = days_near(batch, F.col("edited_at").cast("date"))
-        if log.exists():
-            arrived = arrived.join(log.on_days(days), "edit_id", "left_anti")
-        edits, near = log.add(arrived, batch_id), None
-        if sessions.exists() and days:
-            near = materialize(_sessions_near(sessions.read(), edits.select(*_DAY).distinct(), min(days), max(days)))
-            affected = near.select(*OWNER, _days_spanned()).union(edits.select(*_DAY)).distinct()
-            edits = skew_join(log.on_days(days_near(affected, "day")), affected, _DAY, "left_semi")
+        arrived = log.add(arrived.join(log.on_days(days).where(earlier), "edit_id", "left_anti"), batch_id)
+        # A session's last day never moves back, so its newest row is among these if any is.
+        stored = _standing(sessions.since(min(days) - 1).where(earlier))
+        near = materialize(_sessions_near(stored, arrived.select(*_DAY).distinct()))
+        affected = near.select(*OWNER, _days_spanned()).union(arrived.select(*_DAY)).distinct()
+        edits = skew_join(log.on_days(days_near(affected, "day")), affected, _DAY, "left_semi")
         changed = materialize(_changed_slots(edits, batch_id))
-        absorbed = None if near is None else _absorbed_sessions(near, changed)
-        sessions.upsert(_summarize(skew_join(edits, changed, _SLOT)), batch_label(batch_id), absorbed)
+        rewritten = _summarize(skew_join(edits, changed, _SLOT))
+        sessions.add(rewritten.unionByName(_absorbed_sessions(near, changed), allowMissingColumns=True), batch_id)
 
     feeds.drain(folder, sessions=feeds.read("ledger_edits").writeStream.foreachBatch(take_in))
-    return sessions
+
+
+def review_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions as they now stand."""
+    return _standing(_session_log(spark, folder).read()).drop("last_day")
+
+
+def _session_log(spark: SparkSession, folder: str) -> DayLog:
+    return DayLog(spark, f"{folder}/sessions", "last_day", _LOGGED_SESSION)
+
+
+def _standing(logged: DataFrame) -> DataFrame:
+    return newest_per_group(logged, _SESSION, "batch_id").where("absorbed_by IS NULL").drop("absorbed_by", "batch_id")
 
 
 def _slot(moment: str) -> Column:
@@ -54,12 +73,10 @@ def _days_spanned(margin: str = "INTERVAL 0 SECONDS") -> Column:
     return F.expr(f"explode(sequence(DATE(started_at - {margin}), DATE(ended_at + {margin})))").alias("day")
 
 
-def _sessions_near(stored: DataFrame, edited_days: DataFrame, first_day: int, last_day: int) -> DataFrame:
+def _sessions_near(stored: DataFrame, edited_days: DataFrame) -> DataFrame:
     """The stored sessions that a new edit of their own owner may join. Only their days and its day are regrouped."""
-    start, end = (F.date_from_unix_date(F.lit(day)) for day in (first_day - 1, last_day + 1))
-    spans = stored.where((F.col("last_day") >= start) & (F.col("first_day") <= end)).select(*_SESSION, "ended_at")
-    touched = skew_join(spans.select("*", _days_spanned(SESSION_GAP)), edited_days, _DAY, "left_semi")
-    return touched.drop("day").distinct()
+    spans = stored.select(*_SESSION, "ended_at", "last_day", _days_spanned(SESSION_GAP))
+    return skew_join(spans, edited_days, _DAY, "left_semi").drop("day").distinct()
 
 
 def _changed_slots(edits: DataFrame, batch_id: int) -> DataFrame:
@@ -87,13 +104,12 @@ def _summarize(edits: DataFrame) -> DataFrame:
         F.count_distinct("txn_id").alias("txn_count"),
         F.count_if(F.expr("field_name = 'approved' AND new_value = 'true'")).alias("approvals"),
         F.count_if(F.col("field_name") == "memo").alias("memo_edits"),
-        F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
 
 
 def _absorbed_sessions(stored: DataFrame, changed_slots: DataFrame) -> DataFrame:
     """The stored sessions whose first edit now lies inside a session that starts earlier."""
-    starts = changed_slots.withColumnRenamed("started_at", "new_start")
+    starts = changed_slots.withColumnRenamed("started_at", "absorbed_by")
     placed = stored.select("*", _slot("started_at")).join(starts, _SLOT)
-    return placed.where(F.col("started_at") != F.col("new_start"))
+    return placed.where(F.col("started_at") != F.col("absorbed_by"))

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from chargetrace.plans.catalog import query_sql
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.schemas import SERVICE_NAMES, SPLITS, TABLES, TRANSACTION_FIELDS
+from chargetrace.streaming.logs import DayLog
 
 LOADED = datetime(2021, 7, 1)
 _ARROW_TYPES = {
@@ -60,6 +62,12 @@ def charge(txn_id: str, day: date, amount: int, **fields) -> dict:
     return {**ids, **usual, "txn_date": day, "amount": amount, **fields}
 
 
+def payment(payment_id: int, order_id: str | None, credit: int | str, **cells) -> dict:
+    """A row of ``gift_card_payments``."""
+    ids = {"payment_id": payment_id, "owner_id": 1, "order_id": order_id, "loaded_at": LOADED}
+    return {**ids, "gift_amount": money(-credit) if isinstance(credit, int) else credit, **cells}
+
+
 def edit(edit_id: int, txn_id: str, field_name: str, new_value: str | None, edited_at: datetime, **fields) -> dict:
     """A row of ``ledger_edits``."""
     ids = {"edit_id": edit_id, "owner_id": 1, "txn_id": txn_id, "edited_at": edited_at, "received_at": edited_at}
@@ -114,6 +122,12 @@ def confirmed_orders(folder: Path) -> dict[str, str]:
     return {row["txn_id"]: row["order_id"] for row in rows}
 
 
+def sent(output: Path) -> list[dict]:
+    """Every update in a job's outbox, as a program that knows nothing of this library would read it."""
+    lines = [text for part in (output / "updates").rglob("part-*") for text in part.read_bytes().splitlines()]
+    return [update for text in lines for update in json.loads(text, parse_float=Decimal)["transactions"]]
+
+
 def run_sql(folder: Path, name: str) -> tuple[dict[str, str], list[tuple]]:
     """Run one of the library's SQL files in an in-process DuckDB. Returns Spark types by column, and the rows."""
     with duckdb.connect() as connection:
@@ -152,22 +166,25 @@ def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> int:
 def run_with_stops(job: Callable[[], object], at_most: int = 9, after_commit: bool = False) -> int:
     """Run a job again and again until it ends, and return how often it was stopped.
 
-    The n-th attempt is stopped in its (n + 1)-th write, after the data is stored and before it is committed. With
-    ``after_commit`` it is stopped right after its n-th commit instead, before the job can take note of it.
+    A write takes effect by renames, or by an append to a log. The n-th attempt is stopped just before its (n + 1)-th of
+    these. With ``after_commit`` it is stopped right after its n-th instead, before the job can take note of it.
     """
-    create_text = Folder.create_text
-    for attempt in range(1, at_most + 1):
-        allowed = list(range(attempt))
 
-        def commit_or_stop(folder: Folder, name: str, text: str, allowed: list[int] = allowed) -> None:
+    def stopping(commit: Callable, allowed: list[int]) -> Callable:
+        def commit_or_stop(*arguments: object) -> object:
             if allowed:
                 allowed.pop()
-                create_text(folder, name, text)
+                result = commit(*arguments)
                 if allowed or not after_commit:
-                    return
+                    return result
             raise OSError("planned stop")
 
-        with patch.object(Folder, "create_text", commit_or_stop):
+        return commit_or_stop
+
+    for attempt in range(1, at_most + 1):
+        allowed = list(range(attempt))
+        rename, add = stopping(Folder.rename, allowed), stopping(DayLog.add, allowed)
+        with patch.object(Folder, "rename", rename), patch.object(DayLog, "add", add):
             try:
                 job()
             except (OSError, StreamingQueryException) as error:

@@ -27,6 +27,7 @@ from tests.support import (
     line,
     response,
     run_with_stops,
+    sent,
     shipment,
     sql_rows,
     write_tables,
@@ -47,12 +48,6 @@ def folder_of(path, *texts):
     return str(path)
 
 
-def sent(output):
-    """Every update in the outbox, as a program that knows nothing of this library would read it."""
-    lines = [text for part in (output / "updates").rglob("part-*") for text in part.read_bytes().splitlines()]
-    return [update for text in lines for update in json.loads(text, parse_float=Decimal)["transactions"]]
-
-
 def test_a_folder_is_read_whole_and_an_order_in_two_files_counts_once(spark, tmp_path):
     inputs = Inputs(paths={"item_report": folder_of(tmp_path / "items", MAY, JUNE)})
     memos = [("A", "(1) 1.0; Tea..."), ("B", "(1) 2.0; Pot..."), ("C", "(2) 3.0; 4.0; Cup...; Saucer...")]
@@ -88,6 +83,34 @@ def test_of_ledger_bodies_with_equal_times_the_later_path_is_newer(spark, tmp_pa
     assert [row.amount for row in ledger.collect()] == [7]
 
 
+def test_in_folders_of_downloads_and_responses_equal_times_go_to_the_later_path(spark, tmp_path):
+    landed = tmp_path / "landed/7"
+    landed.mkdir(parents=True)
+    # The last files have the latest paths, but an earlier time.
+    for number, seconds in enumerate([2000] * 8 + [1000]):
+        texts = {
+            f"items{number}.csv": f"{ITEMS}6/1/21,A,Version {number},$1.00\n",
+            f"orders{number}.csv": f"{ORDERS}6/1/21,A,0,0,${number}\n",
+            f"ledger{number}.json": body([charge("t", june(1), -1000 * number)]),
+        }
+        for name, text in texts.items():
+            (landed / name).write_text(text)
+            os.utime(landed / name, (0, seconds))
+    inputs = Inputs(str(write_tables(tmp_path)), dict.fromkeys(["report_files", "ledger_responses"], str(landed)))
+
+    def job(name):
+        return JOBS[name](Run(Tables(spark, inputs), str(tmp_path / name)))
+
+    assert_same_rows(job("latest_snapshot").select("owner_id", "file_name", "file_count"), [(7, "orders7.csv", 18)])
+    matches = reconcile.reconcile_landed_files(spark, inputs)
+    assert_same_rows(matches.select("amount", "memo"), [(-7000, "Version 7...")])
+    job("replay_memo_runs")
+    assert [update["memo"] for update in sent(tmp_path / "replay_memo_runs")] == ["Version 7..."]
+    for _ in range(2):
+        assert_same_rows(job("merge_report_history").select("title", "file_count"), [("Version 7", 9)])
+        assert_same_rows(job("upsert_ledger").select("amount"), [(-7000,)])
+
+
 def test_a_report_can_be_read_in_another_header_style_and_with_all_its_columns(spark, tmp_path):
     text = "Order-Date,orderID,Title,Item Total,Gift Amount\n6/1/21,A,Tea,$1.00,$0.25\n"
     paths = {"item_report": folder_of(tmp_path / "items", text)}
@@ -121,6 +144,7 @@ def test_a_backfill_sends_every_fetched_field_back(spark, tmp_path):
         download(4, ORDERS + "5/30/21,B,0,0,$1.00\n6/7/21,C,0,0,$7.00\n"),
     ]
     extras = r'"n": "12", "t": "true", "big": 123456789012345678901234567890, "rate": 1.50, "none": null, "a\"b.c": [],'
+    extras += r' "fine": [0.12345678901234567890123, -1e400], "like": [0,"1.5"], "cut": ["[0,", "\\", "[0,\"7\"]"],'
     extras += r' "nested": {"memo": "stays", "list": [1, "é\n", null, {"x": false}]}, "text": "{\"a\": 1}", "amount"'
     day = date(2021, 6, 8)
     newest = body([charge("c", day, -7000, flag_color="blue"), charge("red", day, -5), charge("held", day, -1000)])

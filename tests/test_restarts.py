@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -11,13 +12,13 @@ from chargetrace.incremental.reconciliation import refresh_reconciliation
 from chargetrace.jobs.run import Run
 from chargetrace.plans import merges
 from chargetrace.plans.catalog import QUERIES
-from chargetrace.rules import DEFAULT_RULES
+from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.session import settings
-from chargetrace.sources import store
 from chargetrace.sources.schemas import TABLES
-from chargetrace.sources.store import StoredTable, read_output
+from chargetrace.sources.store import Snapshot, read_output
 from chargetrace.sources.tables import Inputs, Tables
-from chargetrace.streaming.logs import DayLog, days_near
+from chargetrace.streaming import alerts, ledger, matching, reports, sessions
+from chargetrace.streaming.logs import PERIOD_DAYS, DayLog, days_near
 from tests.support import (
     assert_same_rows,
     charge,
@@ -86,19 +87,19 @@ def test_merges(spark, awkward, tmp_path, name, growing):
 
 
 @pytest.mark.parametrize(
-    ("name", "streamed", "output"),
+    ("name", "streamed", "read"),
     [
-        ("stream_report_ingest", ["report_files"], "orders"),
-        ("stream_order_memos", ["item_report"], "order_memos"),
-        ("stream_ledger_state", ["ledger_responses"], "ledger_state"),
-        ("stream_daily_card_totals", ["ledger_txns"], "daily_totals"),
-        ("stream_review_sessions", ["ledger_edits"], "sessions"),
-        ("stream_memo_updates", ["ledger_txns"], "updates"),
-        ("stream_band_matches", ["ledger_txns", "order_report"], "matches"),
-        ("stream_unmatched_alerts", ["ledger_txns", "order_report"], "alerts"),
+        ("stream_report_ingest", ["report_files"], reports.current_orders),
+        ("stream_order_memos", ["item_report"], reports.order_memos),
+        ("stream_ledger_state", ["ledger_responses"], ledger.ledger_state),
+        ("stream_daily_card_totals", ["ledger_txns"], ledger.daily_totals),
+        ("stream_review_sessions", ["ledger_edits"], sessions.review_sessions),
+        ("stream_memo_updates", ["ledger_txns"], matching.memo_updates),
+        ("stream_band_matches", ["ledger_txns", "order_report"], matching.band_matches),
+        ("stream_unmatched_alerts", ["ledger_txns", "order_report"], alerts.current_alerts),
     ],
 )
-def test_streams(spark, awkward, tmp_path, name, streamed, output):
+def test_streams(spark, awkward, tmp_path, name, streamed, read):
     landing = tmp_path / "landing"
     inputs = Inputs(str(awkward), {table: Inputs(str(landing)).path(table) for table in streamed})
     job = partial(JOBS[name], Run(Tables(spark, inputs), str(tmp_path), files_per_batch=1))
@@ -111,7 +112,7 @@ def test_streams(spark, awkward, tmp_path, name, streamed, output):
             land(landing, table, late[::2])
             land(landing, table, late[1::2])
         assert run_with_stops(job) > 0
-    assert_holds_sql_rows(read_output(spark, tmp_path / output), awkward, name)
+    assert_holds_sql_rows(read(spark, tmp_path), awkward, name)
     assert_set_aside(spark, tmp_path, awkward, name)
 
 
@@ -122,7 +123,7 @@ def test_a_late_edit_unites_two_sessions(spark, tmp_path):
     def sessions_after(arrived):
         land(tmp_path, "ledger_edits", arrived)
         JOBS["stream_review_sessions"](Run(Tables(spark, tmp_path), str(tmp_path / "output")))
-        return [row.edit_count for row in read_output(spark, tmp_path / "output/sessions").sort("started_at").collect()]
+        return [row.edit_count for row in sorted(sessions.review_sessions(spark, tmp_path / "output").collect())]
 
     assert sessions_after(edits(0, 100, 105, 110, 115, 125, 130)) == [1, 4, 2]
     assert sessions_after(edits(120, 125)) == [1, 7]
@@ -132,7 +133,7 @@ def test_an_alert_is_raised_when_due_and_resolved_by_a_late_shipment(spark, tmp_
     def alerts_after(table, row):
         land(tmp_path, table, [row])
         JOBS["stream_unmatched_alerts"](Run(Tables(spark, tmp_path), str(tmp_path / "output")))
-        return [(row.txn_id, row.alert_state) for row in read_output(spark, tmp_path / "output/alerts").collect()]
+        return [(row.txn_id, row.alert_state) for row in alerts.current_alerts(spark, tmp_path / "output").collect()]
 
     def shipped(days_later, total):
         return shipment(days_later, "A", june(1), total, loaded_at=CUTOFF + timedelta(days=days_later))
@@ -147,7 +148,7 @@ def test_a_stream_job_takes_a_single_file_once(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.001"
     for _ in range(2):
         JOBS["stream_daily_card_totals"](Run(Tables(spark, folder), str(tmp_path)))
-    assert_holds_sql_rows(read_output(spark, tmp_path / "daily_totals"), folder, "stream_daily_card_totals")
+    assert_holds_sql_rows(ledger.daily_totals(spark, tmp_path), folder, "stream_daily_card_totals")
 
 
 @pytest.fixture(scope="module")
@@ -177,7 +178,7 @@ def test_a_restarted_refresh_applies_each_change_once(spark, awkward, tmp_path,
     refresh(CUTOFF)
     assert run_with_stops(refresh) > 0
     assert_same_rows(refresh(), expected_changes)
-    assert len(StoredTable(spark, tmp_path / "changes").commits()) == 1
+    assert read_output(spark, tmp_path / "changes").where("batch_id > 0").count() == len(expected_changes)
     assert_holds_sql_rows(read_output(spark, tmp_path / "result"), awkward, "reconcile_memos")
 
 
@@ -213,10 +214,43 @@ def test_a_refresh_matches_only_the_owners_that_got_rows(spark, tmp_path):
     land(folder, "order_report", [shipment(9, "A", june(1), -5, owner_id=3, loaded_at=CUTOFF)])
     changes = JOBS["reconcile_incremental"](Run(Tables(spark, folder), str(tmp_path)))
     assert_same_rows(changes.select("txn_id", "change_kind"), [("t3", "removed"), ("t3", "added")])
-    refreshed = spark.read.parquet(StoredTable(spark, tmp_path / "intake").commits()[-1].path)
+    refreshed = read_output(spark, tmp_path / "intake").where("last_batch = 1")
     assert_same_rows(refreshed.select("owner_id"), [(3,)])
 
 
+@pytest.fixture
+def refresh(spark, tmp_path, tmp_path_factory):
+    """Refresh one kept folder from an order of two lines and its charge, whose ids and load times never change."""
+
+    def run(rules=DEFAULT_RULES, title="Pot", approved=False):
+        folder = write_tables(
+            tmp_path_factory.mktemp("books"),
+            item_report=[line(1, "A", june(1), -1000, title="Tea"), line(2, "A", june(1), -2000, title=title)],
+            order_report=[shipment(1, "A", june(1), -3000)],
+            ledger_txns=[charge("t", june(1), -3000, approved=approved)],
+        )
+        changes = refresh_reconciliation(str(tmp_path), *Tables(spark, folder).books, rules).collect()
+        stored = read_output(spark, tmp_path / "result").collect()
+        return [row.change_kind for row in changes], [row.memo for row in stored]
+
+    return run
+
+
+def test_changed_rules_and_rows_corrected_in_place_take_effect(refresh):
+    milliunits = Rules(memo_units="milliunits")
+    assert refresh() == (["added"], ["(2): [1.0, 2.0] -- ['Tea...', 'Pot...']"])
+    assert refresh(milliunits) == (["changed"], ["(2): [-1000, -2000] -- ['Tea...', 'Pot...']"])
+    assert refresh(milliunits, "Pan") == (["changed"], ["(2): [-1000, -2000] -- ['Tea...', 'Pan...']"])
+    assert refresh(milliunits, "Pan", approved=True) == (["removed"], [])
+
+
+def test_a_correction_that_is_taken_back_after_a_stop_leaves_no_trace(refresh):
+    _, memos = refresh()
+    with patch.object(Snapshot, "upsert", side_effect=OSError), pytest.raises(OSError):
+        refresh(title="Pan")
+    assert refresh() == ([], memos)
+
+
 def test_a_charge_that_comes_to_be_held_gets_its_own_memo_and_flag_back(spark, tmp_path):
     def written():
         stored = JOBS["write_back_memos"](Run(Tables(spark, tmp_path), str(tmp_path)))
@@ -230,13 +264,12 @@ def test_a_charge_that_comes_to_be_held_gets_its_own_memo_and_flag_back(spark, t
     assert_same_rows(written(), [("mine", "blue", "held")])
 
 
-def test_a_compacted_log_holds_each_batch_once_and_is_filtered_in_the_files(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(store, "COMPACTION_INTERVAL", 3)
-    log = DayLog(spark, str(tmp_path), "day")
+def test_a_log_gives_each_batch_once_and_lists_only_the_files_of_the_days_asked_for(spark, tmp_path, capsys):
+    log = DayLog(spark, str(tmp_path), "day", "id long, day date")
     for batch_id in (0, 1, 2, 3, 3, 4):
-        added = log.add(spark.range(10).selectExpr(f"DATE '2021-06-01' + {5 * batch_id} AS day"), batch_id)
-    near = log.on_days(days_near(added, "day", margin=5))
+        added = log.add(spark.range(10).selectExpr("id", f"DATE '2021-06-01' + {PERIOD_DAYS * batch_id} day"), batch_id)
+    near = log.on_days(days_near(added, "day", margin=PERIOD_DAYS))
     assert_same_rows(near.groupBy("batch_id").count(), [(3, 10), (4, 10)])
-    assert "replace" in [commit.kind for commit in StoredTable(spark, tmp_path).commits()]
+    assert len({path.rpartition("/")[0] for path in near.inputFiles()}) == 2
     near.explain("formatted")
     assert "PushedFilters: [In(day" in capsys.readouterr().out

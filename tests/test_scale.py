@@ -16,7 +16,7 @@ from chargetrace.rules import Rules
 from chargetrace.session import settings, shared_folder
 from chargetrace.sources.tables import Inputs
 from chargetrace.streaming.feeds import Feeds
-from chargetrace.streaming.matching import emit_band_matches
+from chargetrace.streaming.matching import band_matches, emit_band_matches
 from tests.support import assert_matches_sql, assert_same_rows, charge, june, land, line, shipment, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -70,6 +70,7 @@ def test_blocks_give_what_one_window_gives(spark):
         "report_revisions",
         "ledger_response_audit",
         "ledger_field_history",
+        "replay_memo_runs",
     ],
 )
 def test_results_are_the_same_when_groups_are_cut_into_blocks(spark, awkward, name):
@@ -140,8 +141,8 @@ def test_a_stream_lists_the_matches_of_one_charge_in_several_tasks(spark, tmp_pa
     for file in range(8):
         land(tmp_path, "order_report", [shipment(n, f"W{n}", june(1), -1000) for n in range(file, COPIES, 8)])
     with settings(spark, SMALL_SKEW_LIMITS | {"spark.sql.files.maxPartitionBytes": "512KB"}):
-        matches = emit_band_matches(Feeds(spark, inputs), str(tmp_path), Rules()).read()
-    written = Counter(file for (file,) in matches.select(F.input_file_name()).collect())
+        emit_band_matches(Feeds(spark, inputs), str(tmp_path), Rules())
+    written = Counter(file for (file,) in band_matches(spark, tmp_path).select(F.input_file_name()).collect())
     assert written.total() == COPIES and max(written.values()) < COPIES / 2
 
 

@@ -5,57 +5,56 @@ from unittest.mock import patch
 import pytest
 
 from chargetrace.errors import InputError
-from chargetrace.sources import store
 from chargetrace.sources.folders import Folder
 from chargetrace.sources.payloads import write_updates
-from chargetrace.sources.store import StoredTable
-from tests.support import assert_same_rows
+from chargetrace.sources.store import Batches, Snapshot
+from tests.support import assert_same_rows, run_with_stops
 
 
 def rows(spark, values: str):
     return spark.sql(f"SELECT INT(key) AS key, STRING(value) AS value FROM VALUES {values} AS given(key, value)")
 
 
-def test_upserts_replace_insert_and_remove_by_key(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, ["key"])
-    table.upsert(rows(spark, "(1, 'kept'), (2, 'old'), (3, 'gone'), (NULL, 'old')"))
-    table.upsert(rows(spark, "(2, 'newer'), (4, 'gone'), (NULL, NULL)"), removed=rows(spark, "(3, '')"))
-    table.upsert(rows(spark, "(2, 'newest'), (3, 'back')"), removed=rows(spark, "(4, '')"))
-    assert_same_rows(table.read(), [(1, "kept"), (2, "newest"), (3, "back"), (None, None)])
-
-
-def test_a_labelled_write_happens_once(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
-    for label, key in [("batch1", 1), ("batch11", 2), ("batch1", 3)]:
-        table.append(rows(spark, f"({key}, '{label}')"), label)
-    assert_same_rows(table.read(), [(1, "batch1"), (2, "batch11")])
-    assert_same_rows(table.read("batch11"), [(2, "batch11")])
-
-
-def test_a_stopped_write_changes_nothing_and_no_file_is_ever_removed(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, ["key"])
-    (tmp_path / "2021.notes.txt").write_text("not ours")
-    table.replace(rows(spark, "(1, 'first')"))
-    with patch.object(Folder, "create_text", side_effect=OSError), pytest.raises(OSError):
-        table.upsert(rows(spark, "(1, 'lost'), (2, 'lost')"), "second")
-    assert_same_rows(table.read(), [(1, "first")])
-    files = set(tmp_path.rglob("*"))
-    table.upsert(rows(spark, "(1, 'second')"), "second")
-    table.upsert(rows(spark, "(1, 'third')"))
-    assert_same_rows(table.read(), [(1, "third")])
-    table.replace(rows(spark, "(5, 'anew')"))
-    assert_same_rows(table.read(), [(5, "anew")])
-    assert files <= set(tmp_path.rglob("*"))
-
-
-def test_many_upserts_are_rewritten_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "COMPACTION_INTERVAL", 2)
-    table = StoredTable(spark, tmp_path, ["key"])
-    for number in range(4):
-        table.upsert(rows(spark, f"({number % 3}, '{number}')"), f"batch{number}")
-    assert [commit.kind for commit in table.commits()] == ["replace", "upsert", "upsert", "replace", "upsert"]
-    assert table.has("batch1")
-    assert_same_rows(table.read(), [(0, "3"), (1, "1"), (2, "2")])
+def test_an_upsert_replaces_and_inserts_by_key_and_leaves_a_plain_table(spark, tmp_path):
+    table = Snapshot(spark, tmp_path / "table")
+    table.upsert(rows(spark, "(1, 'kept'), (2, 'old'), (NULL, 'old')"), ["key"])
+    table.upsert(rows(spark, "(2, 'new'), (3, 'added'), (NULL, NULL)"), ["key"])
+    table.upsert(rows(spark, "(1, 'earlier'), (3, 'later')"), ["key"], "value")
+    assert_same_rows(spark.read.parquet(table.path), [(1, "kept"), (2, "new"), (3, "later"), (None, None)])
+
+
+def test_a_batch_is_written_once_and_a_keys_last_batch_is_its_newest(spark, tmp_path):
+    table = Batches(spark, tmp_path)
+    for batch_id, values in [(2, "(1, 'old'), (2, 'kept')"), (11, "(1, 'new')"), (2, "(3, 'repeated')")]:
+        table.add(rows(spark, values), batch_id)
+    assert_same_rows(spark.read.parquet(table.path), [(1, "old", 2), (2, "kept", 2), (1, "new", 11)])
+    assert_same_rows(table.read(11), [(1, "new", 11)])
+    assert_same_rows(table.newest(["key"]), [(1, "new"), (2, "kept")])
+    assert table.next_id() == 12
+
+
+def test_a_stopped_batch_is_not_seen(spark, tmp_path):
+    table = Batches(spark, tmp_path)
+    table.add(rows(spark, "(1, 'first')"), 0)
+    with patch.object(Folder, "rename", side_effect=OSError), pytest.raises(OSError):
+        table.add(rows(spark, "(1, 'lost')"), 1)
+    assert_same_rows(spark.read.parquet(table.path), [(1, "first", 0)])
+    assert table.add(rows(spark, "(1, 'second')"), 1)
+
+
+def test_a_table_stays_readable_wherever_a_replacement_stops_and_no_file_is_removed(spark, tmp_path):
+    table, seen = Snapshot(spark, tmp_path / "table"), []
+    for value in ("oldest", "old"):
+        table.replace(rows(spark, f"(1, '{value}')"))
+    files = {path.name for path in tmp_path.rglob("part-*")}
+
+    def extend():
+        seen.append(table.read().first().value)
+        table.replace(table.read().selectExpr("key", "value || '!' AS value"))
+
+    assert run_with_stops(extend) == 1 and seen == ["old", "old"]
+    assert_same_rows(spark.read.parquet(table.path), [(1, "old!")])
+    assert files <= {path.name for path in tmp_path.rglob("part-*")}
 
 
 def test_updates_are_not_written_in_a_dry_run_or_when_there_are_none(spark, tmp_path):
@@ -72,7 +71,7 @@ def test_an_outbox_holds_the_last_updates_under_the_service_names_and_keeps_the_
         updates = spark.sql(f"SELECT '{txn_id}' AS txn_id, DATE '2021-06-01' AS txn_date")
         assert_same_rows(write_updates(updates, tmp_path), updates)
     assert_same_rows(spark.read.json(f"{tmp_path}/updates").select("id", "date"), [("new", "2021-06-01")])
-    assert "old" in "".join(part.read_text() for part in tmp_path.glob("_superseded/*/part-*"))
+    assert "old" in "".join(part.read_text() for part in tmp_path.glob("_superseded/updates/*/part-*"))
 
 
 def test_an_outbox_leaves_a_folder_of_other_files_alone(spark, tmp_path):
