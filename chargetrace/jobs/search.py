@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chargetrace.jobs.run import Run
-from chargetrace.operators import combinations
+from chargetrace.operators import accuracy, combinations, orders
 from chargetrace.plans.sides import charges_and_pool
 
 
@@ -17,6 +17,16 @@ def guess_from_newest_report(run: Run) -> DataFrame:
     return _publish_suggestions(run, *combinations.downloaded_search(run.tables.files, run.tables.responses, run.rules))
 
 
+def best_joint_explanation(run: Run) -> DataFrame:
+    """Write disjoint ``explanations`` of all open charges, and report their ``agreement`` with confirmed orders."""
+    tables, explanations = run.tables, run.publish("explanations", run.query("best_joint_explanation"))
+    confirmed = accuracy.confirmed_orders(tables.optional("confirmed_matches"), tables.ledger)
+    balances = orders.order_balances(tables.lines, tables.shipments)
+    by_verdict = accuracy.explanation_agreement(explanations, confirmed, balances).sort("verdict").collect()
+    run.report["agreement"] = [row.asDict() for row in by_verdict]
+    return explanations
+
+
 def maximum_matching(run: Run) -> DataFrame:
     """Write how many charges can each get a shipment of their own, and one largest set of such pairs."""
     run.publish("pairs", run.query("maximum_pairs"))

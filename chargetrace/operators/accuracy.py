@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.keys import DATED_CHARGE, TRANSACTION
+from chargetrace.keys import DATED_CHARGE, ORDER, TRANSACTION
 from chargetrace.operators import matching
 from chargetrace.operators.nearest import nearest_by_date
-from chargetrace.operators.skew import newest_per_group
+from chargetrace.operators.skew import newest_per_group, skew_join
 from chargetrace.session import materialize
 
 
@@ -18,6 +18,14 @@ def confirmed_orders(confirmations: DataFrame, ledger: DataFrame) -> DataFrame:
     return ledger.select(*DATED_CHARGE).join(last.select(*TRANSACTION, "order_id"), TRANSACTION)
 
 
+def explanation_agreement(explanations: DataFrame, confirmed: DataFrame, balances: DataFrame) -> DataFrame:
+    """By the ``verdict`` on the confirmed order's balance: the charges listed, and those given one of its lines."""
+    given = explanations.select(*TRANSACTION, F.col("order_id").alias("given")).distinct().join(confirmed, TRANSACTION)
+    charges = given.groupBy(*ORDER, "txn_id").agg(F.bool_or(F.col("given") == F.col("order_id")).alias("agrees"))
+    judged = skew_join(charges, balances.select(*ORDER, "verdict"), ORDER, "left").fillna({"verdict": "unreported"})
+    return judged.groupBy("verdict").agg(F.count("*").alias("confirmed"), F.count_if("agrees").alias("agreeing"))
+
+
 def method_accuracy(confirmed: DataFrame, lines: DataFrame, shipments: DataFrame, band_days: int) -> DataFrame:
     """Per method: for how many ``confirmed`` charges it names one order, and how often that is the confirmed one."""
     charges = materialize(confirmed.withColumnRenamed("order_id", "confirmed_order"))

@@ -1,51 +1,42 @@
-"""Explain all of an owner's charges together, so that no two explanations claim the same item.
+"""Explain all of an owner's charges together, so that no line, shipment or gift payment serves twice.
 
-An order's *entries* are its lines, its fees and the gift payments on record for it. Four kinds of explanation are tried
-in turn, the most plausible first, each for every charge and from every entry that the kinds before it have left:
+A charge may be for a whole ``order`` or one ``shipment``, give or take tax rounding; for ``two_orders``, or a shipment
+of each; or for any other ``part`` of an order, of whatever size. Options of all kinds compete by one penalty, for delay
+and for how easily they could fit by chance. It ranks them and rules none out.
 
-1. ``exact``: all of an order's entries, or any part of a short order.
-2. ``allowance``: all that is left of an order, give or take tax rounding or less a gift card that is not on record.
-3. ``two_orders``: all that is left of two orders.
-4. ``long_order``: any part of a long order. Among so many, some may well fit by chance. A charge that equals one of the
-   order's shipments is no such accident, and gets its part straight after the first kind.
-
-Within a kind, penalties for delay and for the number of parts to choose from rank the options, and rule none out. The
-best choice overall is NP-hard; this heuristic is the same at every size and on every partitioning.
+The best choice overall is NP-hard, so options are taken greedily. The result is the same on every partitioning.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetrace.functions.dates import lag_days
 from chargetrace.functions.money import total
 from chargetrace.functions.slots import Slots
-from chargetrace.keys import AMOUNT, CHARGE, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER, OWNER, TRANSACTION
-from chargetrace.operators import kernels
+from chargetrace.functions.text import id_list
+from chargetrace.keys import AMOUNT, CHARGE, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER, OWNER
+from chargetrace.operators import baskets
 from chargetrace.operators.matching import band_join
-from chargetrace.operators.orders import order_totals
-from chargetrace.operators.packing import ENTRY, SHELF, share_shelves, take_offers
+from chargetrace.operators.packing import OFFER, OPTION, SHELF, fill_offers, share_shelves, take_best_first
 from chargetrace.operators.price_sums import complementary_prices
-from chargetrace.operators.skew import has_hot_group, skew_join, spread
+from chargetrace.operators.skew import OrderedGroups, has_hot_group, skew_join, spread, top_per_group
 from chargetrace.rules import Rules
 from chargetrace.session import materialize
 
-# An order is short if it has no more entries than this.
-SHORT_ORDER = 8
 PROMPT_DAYS = 3
 DAY_LATE_PENALTY = 0.15
 DAY_EARLY_PENALTY = 0.5
 ROUNDING_PENALTY = 4.5
-GIFT_CARD_PENALTY = 6.0
 SECOND_ORDER_PENALTY = 5.0
-# Charged per natural logarithm of the number of ways to pick that many of the order's entries.
-PART_PENALTY = 2.0
+# A part costs this, and the logarithm of the number of ways to choose one of its size.
+PART_PENALTY = 3.0
+# An order with no more free entries finds its charges by a join on all its sums. That saves work and changes nothing.
+LISTED_ENTRIES = 8
 
-_NO_ALLOWANCE = ("0L AS gift_card", "0L AS rounding")
-# From needs and free entries to offers and baskets.
-Search = Callable[[DataFrame, DataFrame, Rules], tuple[DataFrame, DataFrame]]
+_PAIRS_PER_PASS = 8
+_CHOICE = [*CHARGE_DAY, "choice_no"]
 
 
 def best_joint_explanation(
@@ -53,174 +44,149 @@ def best_joint_explanation(
 ) -> DataFrame:
     """One row per unapproved charge and line chosen for it, or one row of nulls if nothing that is left fits.
 
-    A charge's amount is the sum of its lines plus its ``fees``, ``gift_card`` and ``rounding``. Its ``score`` falls
-    from 1 as penalties grow. Approved charges take part in the choice, so what they paid for is not offered again.
+    A charge's amount is the sum of its lines, the ``fees`` of its ``shipment_ids``, the ``gift_card`` credit of its
+    ``payment_ids`` and ``rounding``. Its ``score`` falls from 1 as the penalty grows. Approved charges take part in the
+    choice, so what they paid for is not offered again. Transfers are listed but never explained.
     """
-    charges = outflows.select(*DATED_CHARGE, "approved")
-    entries = materialize(_entries(lines, shipments, gift_payments))
-    hot = has_hot_group(charges.select(*OWNER).union(entries.select(*OWNER)), OWNER)
-    searches = [
-        ("exact", _exact),
-        ("long_order", partial(_long_orders, shipments=shipments)),
-        ("allowance", _with_allowance),
-        ("two_orders", _two_orders),
-        ("long_order", _long_orders),
-    ]
-    chosen = []
-    for method, search in searches:
-        if chosen:
-            charges, entries = map(materialize, _left_over(charges, entries, chosen[-1]))
-        chosen.append(_exhaust(search, charges, entries, rules, hot).withColumn("method", F.lit(method)))
-
-    members, kind = reduce(DataFrame.unionByName, chosen), F.col("kind")
-    terms = members.groupBy(*TRANSACTION).agg(
-        total("price", kind == "fees").alias("fees"),
-        (total("price", kind == "gift") + F.max("gift_card")).alias("gift_card"),
-        F.max("rounding").alias("rounding"),
-        (1 / (1 + F.max("penalty"))).alias("score"),
-        F.max("method").alias("method"),
-    )
-    bought = members.where(kind == "line").selectExpr(*TRANSACTION, "order_id", "line_id", "price AS item_total")
-    unapproved = outflows.where(~F.col("approved")).select(*CHARGE)
-    return skew_join(skew_join(unapproved, bought, TRANSACTION, "left"), terms, TRANSACTION, "left")
-
-
-def _entries(lines: DataFrame, shipments: DataFrame, gift_payments: DataFrame) -> DataFrame:
-    """The entries of the orders that have a dated line. An unreadable price counts as nothing."""
-    fees = order_totals(shipments).where("adjustment != 0")
-    gifts = gift_payments.where("gift_amount != 0")
-    entries = (
-        lines.selectExpr(*ORDER, "'line' AS kind", "line_id", "zeroifnull(item_total) AS price", "order_date AS day")
-        .union(fees.selectExpr(*ORDER, "'fees'", "0L", "adjustment", "NULL"))
-        .union(gifts.selectExpr(*ORDER, "'gift'", "payment_id", "-gift_amount", "NULL"))
-    )
-    entries = materialize(entries.withColumn("entry", F.concat("kind", "line_id")))
-    orders = entries.groupBy(*ORDER).agg(F.max("day").alias("order_date"), F.count("*").alias("order_size"))
-    return skew_join(entries.drop("day"), orders.where("order_date IS NOT NULL"), ORDER)
+    charges = outflows.select(*DATED_CHARGE, "approved", F.col("transfer_transaction_id").isNull().alias("purchase"))
+    orders = materialize(baskets.stocked_orders(lines, shipments, gift_payments))
+    needs = charges.where("purchase").groupBy(*CHARGE_DAY).agg(F.count("*").alias("wanted"))
+    hot = has_hot_group(charges.select(*OWNER).union(orders.select(*OWNER)), OWNER)
 
+    def numbered(rows: DataFrame, *order: str) -> DataFrame:
+        return OrderedGroups.of(rows, CHARGE_DAY, order, hot).number("choice_no").rows
 
-def _exhaust(search: Search, charges: DataFrame, entries: DataFrame, rules: Rules, hot: bool) -> DataFrame:
-    """What the charges take by one kind of explanation, once no open charge has another of that kind.
-
-    A further pass is needed only for the owners whose offers overlapped, and it settles at least one charge of each.
-    """
-    passes = []
-    while True:
-        needs = charges.groupBy(*CHARGE_DAY).agg(F.count("*").alias("wanted"))
-        offers, baskets = search(needs, entries, rules)
-        offers = materialize(offers)
-        if offers.isEmpty():
-            break
-        passes.append(materialize(take_offers(charges, offers, baskets, entries, hot)))
-        taken = passes[-1].select(*TRANSACTION).distinct().selectExpr(*OWNER, "-1 AS unused")
-        unused = taken.union(offers.select(*OWNER, "units")).groupBy(*OWNER).agg(F.sum("unused").alias("unused"))
-        contested = materialize(unused.where("unused > 0"))
-        if contested.isEmpty():
-            break
-        charges, entries = (skew_join(rows, contested, OWNER, "left_semi") for rows in (charges, entries))
-        charges, entries = map(materialize, _left_over(charges, entries, passes[-1]))
-    nothing = entries.selectExpr("'' AS txn_id", "0D AS penalty", *_NO_ALLOWANCE, "*").limit(0)
-    return reduce(DataFrame.unionByName, passes, nothing)
-
-
-def _left_over(charges: DataFrame, entries: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
-    settled = taken.select(*TRANSACTION).distinct()
-    return charges.join(settled, TRANSACTION, "left_anti"), entries.join(taken, ENTRY, "left_anti")
-
-
-def _exact(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    size, count = F.size("listed"), F.bit_count("subset")
-    parts = (
-        entries.where(F.col("order_size").between(2, SHORT_ORDER))
-        .groupBy(*DATED_ORDER)
-        .agg(F.sort_array(F.collect_list(F.struct("entry", "price"))).alias("listed"))
-        .where(size > 1)
-        .withColumn("subset", F.explode(F.expr("sequence(1, shiftleft(1, size(listed)) - 2)")))
-        .withColumn("picked", F.filter("listed", lambda _, place: F.bit_get("subset", place) == 1))
-        .withColumn("price", F.aggregate("picked.price", F.lit(0).cast("bigint"), lambda so_far, x: so_far + x))
-        .withColumn("ways", F.factorial(size) / F.factorial(count) / F.factorial(size - count))
-    )
-    baskets = materialize(_whole_orders(entries).union(_shelved(parts, F.col("picked.entry"), F.col("ways"))))
-    links = _in_window(needs, _shelves(baskets).withColumnRenamed("price", "amount"), [*OWNER, "amount"], rules)
-    return share_shelves(links.selectExpr("*", *_NO_ALLOWANCE)), baskets
-
-
-def _with_allowance(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    baskets, tolerance = materialize(_whole_orders(entries)), rules.near_miss_milliunits
-    shelves, slots, amount, price = _shelves(baskets), Slots(tolerance, tolerance), F.col("amount"), F.col("price")
-    sides = needs.withColumn("price_slot", slots.reached_by(amount)), shelves.withColumn("price_slot", slots.of(price))
-    rounded = _in_window(*sides, [*OWNER, "price_slot"], rules, ROUNDING_PENALTY).withColumn("rounding", amount - price)
-    values = list(range(rules.gift_card_step, rules.max_gift_card + 1, rules.gift_card_step))
-    reduced = needs.withColumn("gift_card", F.explode(F.lit(values).cast("array<bigint>")))
-    reduced = reduced.withColumn("price", amount - F.col("gift_card"))
-    gifted = _in_window(reduced, shelves, [*OWNER, "price"], rules, GIFT_CARD_PENALTY)
-    links = rounded.where(F.abs("rounding").between(1, tolerance)).unionByName(gifted, allowMissingColumns=True)
-    return share_shelves(links.fillna(0, ["gift_card", "rounding"])), baskets
-
-
-def _two_orders(needs: DataFrame, entries: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """Each need is offered its closest pair of shelves; if a rival gets there first, the next pass finds another."""
-    baskets = materialize(_whole_orders(entries).where("price < 0"))
-    shelves = _shelves(baskets).select(*OWNER, "price", "order_date", "shelf", "stock")
-    pairs = complementary_prices(needs, shelves, rules.early_days, rules.late_days)
-    pairs = pairs.where("shelf != other_shelf OR stock > 1")
-    delays = _delay_penalty(lag_days()) + _delay_penalty(F.datediff("txn_date", "other_order_date"))
-    offer = F.struct((SECOND_ORDER_PENALTY + delays).alias("penalty"), F.array("shelf", "other_shelf").alias("shelves"))
-    best = pairs.groupBy(*needs.columns).agg(F.min(offer).alias("offer"))
-    return best.selectExpr(*CHARGE_DAY, *_NO_ALLOWANCE, "offer.*", "wanted AS units"), baskets
+    # Of equal charges, the approved ones get the most plausible explanations.
+    waiting = numbered(charges.selectExpr("*", "struct(NOT purchase, NOT approved) AS turn"), "turn", "txn_id")
+    terms = _terms(numbered(_choose(needs, orders, rules, hot), "penalty", "picks"), orders)
+    explained = waiting.where("NOT approved").join(terms, _CHOICE, "left")
+    return explained.select(*CHARGE, F.inline_outer("lines"), *terms.drop(*_CHOICE, "lines").columns)
 
 
-def _long_orders(
-    needs: DataFrame, entries: DataFrame, rules: Rules, shipments: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Each long order's distinct prices are searched for the amounts that its days still need; no subset is listed.
+def _choose(needs: DataFrame, orders: DataFrame, rules: Rules, hot: bool) -> DataFrame:
+    """The options that are taken.
 
-    Given ``shipments``, an order is searched only for the totals of its own.
+    Most charges have a basket so plausible that no other kind of option can beat it. Those are settled first, and the
+    costly kinds are searched only for the rest. A further pass is for the amounts that lost an option to a rival.
     """
-    entries = entries.where(F.col("order_size") > SHORT_ORDER)
-    orders = entries.groupBy(*DATED_ORDER).agg(F.count("*").alias("size"))
-    prices = entries.groupBy(*ORDER, "price").count()
-    prices = prices.groupBy(*ORDER).agg(F.collect_list(F.struct("price", "count")).alias("stock"))
-    if shipments is not None:
-        orders = skew_join(shipments.selectExpr(*ORDER, "total_charged AS amount").distinct(), orders, ORDER)
-    near = _in_window(needs, orders.withColumn("ways", F.lit(1)), OWNER if shipments is None else AMOUNT, rules)
-    queue = F.sort_array(F.collect_list(F.struct("penalty", "txn_date", "amount", "wanted"))).alias("queue")
-    searched = spread(near, *ORDER).groupBy(*ORDER, "size").agg(queue).join(prices, ORDER)
-    inputs = ["stock.price", "stock.count", "queue.amount", "queue.wanted", F.lit(rules.part_size)]
-    dealt = kernels.per_row(kernels.deal_any_parts, "struct<needs: array<int>, parts: array<array<bigint>>>", *inputs)
-    parts = searched.withColumn("dealt", dealt).selectExpr(
-        *ORDER, "size", "inline(zip_with(dealt.needs, dealt.parts, (at, part) -> struct(queue[at] AS need, part)))"
+    certain = F.col("penalty") < min(ROUNDING_PENALTY, SECOND_ORDER_PENALTY, PART_PENALTY)
+    shelved = _shelved(orders)
+    options = fill_offers(_one_basket(needs, _shelves(shelved), rules, 0).where(certain), shelved, hot)
+    passes = [materialize(take_best_first(materialize(options) if hot else options, hot))]
+    # Every open need goes on to the other kinds, so it does not matter which of these options were lost.
+    needs = _still_open(needs, options=passes[0], taken=passes[0])
+    while not (needs := materialize(needs.drop("lost"))).isEmpty():
+        orders = skew_join(orders, needs.select(*OWNER).distinct(), OWNER, "left_semi")
+        orders = materialize(baskets.without_taken(orders, passes[-1]))
+        options = materialize(_all_options(needs, orders, rules, hot))
+        passes.append(materialize(take_best_first(options, hot=True)))
+        needs = _still_open(needs, options, passes[-1]).where("lost > 0")
+    return reduce(DataFrame.union, passes)
+
+
+def _all_options(needs: DataFrame, orders: DataFrame, rules: Rules, hot: bool) -> DataFrame:
+    shelves = _shelves(shelved := _shelved(orders))
+    offers = _one_basket(needs, shelves, rules, rules.near_miss_milliunits).union(_two_baskets(needs, shelves, rules))
+    return fill_offers(offers, shelved, hot).union(_parts(needs, orders, rules))
+
+
+def _still_open(needs: DataFrame, options: DataFrame, taken: DataFrame) -> DataFrame:
+    """What is still ``wanted``, and how many options of its amount were ``lost``."""
+    changes = needs.selectExpr(*CHARGE_DAY, "wanted", "0 AS lost")
+    changes = changes.union(options.selectExpr(*CHARGE_DAY, "0", "1")).union(taken.selectExpr(*CHARGE_DAY, "-1", "-1"))
+    left = changes.groupBy(*CHARGE_DAY).agg(F.sum("wanted").alias("wanted"), F.sum("lost").alias("lost"))
+    return left.withColumn("lost", F.sum("lost").over(Window.partitionBy(*AMOUNT))).where("wanted > 0")
+
+
+def _shelved(orders: DataFrame) -> DataFrame:
+    whole = orders.select(*DATED_ORDER, F.inline("baskets")).where("price < 0")
+    return whole.withColumn("shelf", F.concat_ws(" ", "price", "order_date", "penalty"))
+
+
+def _shelves(shelved: DataFrame) -> DataFrame:
+    sole_order = F.when(F.min("order_id") == F.max("order_id"), F.min("order_id")).alias("sole_order")
+    shelves = shelved.groupBy(*SHELF, "price", "order_date", "penalty")
+    return shelves.agg(F.count("*").alias("stock"), sole_order)
+
+
+def _one_basket(needs: DataFrame, shelves: DataFrame, rules: Rules, tolerance: int) -> DataFrame:
+    slots, amount, price = Slots(tolerance, tolerance), F.col("amount"), F.col("price")
+    sought = needs.withColumn("price_slot", slots.reached_by(amount))
+    shelves = shelves.withColumn("price_slot", slots.of(price))
+    links = band_join(sought, shelves, rules.early_days, rules.late_days, keys=[*OWNER, "price_slot"])
+    penalty = F.col("penalty") + _delay_penalty(lag_days()) + F.when(amount != price, ROUNDING_PENALTY).otherwise(0.0)
+    close = links.where(F.abs(amount - price) <= tolerance)
+    return share_shelves(close.withColumns({"penalty": penalty, "rounding": amount - price}))
+
+
+def _two_baskets(needs: DataFrame, shelves: DataFrame, rules: Rules) -> DataFrame:
+    """Each need is offered its closest pairs of shelves; if rivals get to all first, the next pass finds others."""
+    pairs = complementary_prices(needs, shelves, rules.early_days, rules.late_days)
+    delays = _delay_penalty(lag_days()) + _delay_penalty(F.datediff("txn_date", "other_order_date"))
+    offer = {
+        "penalty": SECOND_ORDER_PENALTY + delays + F.col("penalty") + F.col("other_penalty"),
+        "rounding": F.lit(0),
+        "shelves": F.expr("array(struct(shelf, stock), struct(other_shelf AS shelf, other_stock AS stock))"),
+        "units": F.expr("least(wanted, IF(shelf = other_shelf, stock DIV 2, least(stock, other_stock)))"),
+    }
+    once_each = pairs.where("price != other_price OR shelf <= other_shelf")
+    offers = once_each.where("(sole_order = other_sole_order) IS NOT TRUE").withColumns(offer)
+    return top_per_group(offers, CHARGE_DAY, ["penalty", "shelves"], _PAIRS_PER_PASS, "pair_no").select(*OFFER)
+
+
+def _parts(needs: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
+    """A part of every order in a need's date window that has one of its amount, but no such basket."""
+    few, window = F.size("free") <= LISTED_ENTRIES, (rules.early_days, rules.late_days)
+    sums = "aggregate(free, array(0L), (sums, at) -> array_union(sums, transform(sums, x -> x + entries[at].price)))"
+    short = orders.where(few).selectExpr(*DATED_ORDER, f"explode({sums}) AS amount").where("amount < 0")
+    dearest = baskets.price_of("filter(free, at -> entries[at].price < 0)")
+    long = band_join(needs, orders.where(~few).selectExpr(*DATED_ORDER, f"{dearest} AS dearest"), *window, keys=OWNER)
+    near = band_join(needs, short, *window).unionByName(long.where("amount >= dearest").drop("dearest"))
+
+    need = F.struct(_delay_penalty(lag_days()).alias("delay"), F.abs("amount"), "amount", "txn_date", "wanted")
+    queues = near.groupBy(*ORDER).agg(F.sort_array(F.collect_list(need)).alias("queue"))
+    dealt = baskets.deal_parts("free", "queue.amount", "queue.wanted")
+    unlisted = F.expr("filter(queue, need -> NOT array_contains(baskets.price, need.amount))")
+    searched = spread(queues.join(orders, ORDER), *ORDER).withColumn("queue", unlisted).withColumn("dealt", dealt)
+    parts = searched.selectExpr(
+        *ORDER,
+        "size(free) AS size",
+        "inline(transform(dealt.parts, (part, at) -> struct(queue[dealt.served[at]] AS need, part AS places, at)))",
+    )
+    options = parts.selectExpr(
+        "*",
+        "need.*",
+        "pmod(hash(order_id) + BIGINT(at), need.wanted) AS slot",
+        f"need.delay + {PART_PENALTY}D + least(size(places), size - size(places)) * ln(size) AS penalty",
+        "0L AS rounding",
+        "'part' AS method",
+        "array(struct(order_id, places)) AS picks",
+    )
+    return options.select(*OPTION)
+
+
+def _terms(chosen: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``lines`` of each chosen option, and what else makes up its amount."""
+
+    def ids_of(kind: int) -> Column:
+        ids = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("id"))))
+        return F.nullif(id_list(ids), F.lit(""))
+
+    option = [*_CHOICE, "rounding", "penalty", "method"]
+    picked = chosen.select(*option, F.inline("picks")).select(*option, "order_id", F.explode("places").alias("place"))
+    entries = orders.select(*ORDER, F.posexplode("entries").alias("place", "entry")).select(*ORDER, "place", "entry.*")
+    line = F.expr(f"IF(kind = {baskets.LINE}, struct(id AS line_id, order_id, price AS item_total), NULL)")
+    members = picked.join(entries, [*ORDER, "place"])
+    return members.groupBy(*_CHOICE).agg(
+        F.collect_list(line).alias("lines"),
+        ids_of(baskets.SHIPMENT).alias("shipment_ids"),
+        total("price", F.col("kind") == baskets.SHIPMENT).alias("fees"),
+        ids_of(baskets.PAYMENT).alias("payment_ids"),
+        total("price", F.col("kind") == baskets.PAYMENT).alias("gift_card"),
+        F.first("rounding").alias("rounding"),
+        (1 / (1 + F.first("penalty"))).alias("score"),
+        F.first("method").alias("method"),
     )
-    choices = F.least(F.size("part"), F.col("size") - F.size("part")) * F.log("size")
-    offers = parts.select("*", "need.*", F.transform("part", _price_shelf).alias("shelves"))
-    offers = offers.withColumn("penalty", F.col("penalty") + PART_PENALTY * choices)
-    baskets = entries.select(*ORDER, _price_shelf(F.col("price")).alias("shelf"), F.array("entry").alias("entries"))
-    return offers.selectExpr(*CHARGE_DAY, "penalty", *_NO_ALLOWANCE, "shelves", "1L AS units"), baskets
-
-
-def _whole_orders(entries: DataFrame) -> DataFrame:
-    figures = [F.sum("price").alias("price"), F.bool_or(F.col("kind") == "line").alias("has_lines")]
-    orders = entries.groupBy(*DATED_ORDER).agg(*figures).where("has_lines")
-    return _shelved(orders, F.lit(None).cast("array<string>"), F.lit(1.0))
-
-
-def _shelved(baskets: DataFrame, entries: Column, ways: Column) -> DataFrame:
-    """Baskets share a shelf if they agree in price, in day and in the number of ``ways`` to pick such a part."""
-    shelf = F.concat_ws(" ", "price", "order_date", ways).alias("shelf")
-    return baskets.select(*DATED_ORDER, "price", shelf, ways.alias("ways"), entries.alias("entries"))
-
-
-def _shelves(baskets: DataFrame) -> DataFrame:
-    return baskets.groupBy(*SHELF, "price", "order_date", "ways").agg(F.count("*").alias("stock"))
-
-
-def _price_shelf(price: Column) -> Column:
-    return F.concat_ws(" ", price, "order_id")
-
-
-def _in_window(needs: DataFrame, shelves: DataFrame, keys: list[str], rules: Rules, penalty: float = 0.0) -> DataFrame:
-    links = band_join(needs, shelves, rules.early_days, rules.late_days, keys=keys)
-    return links.withColumn("penalty", penalty + PART_PENALTY * F.log("ways") + _delay_penalty(lag_days()))
 
 
 def _delay_penalty(lag: Column) -> Column:

@@ -1,8 +1,9 @@
 """Small algorithms that run inside tasks, each on one row of bounded arrays."""
 
+import itertools
 import math
 import sys
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Sequence
 from operator import itemgetter
@@ -18,9 +19,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A subset's sum and size share one number: sum * _SIZES + size.
 _SIZES = 64
-# Sums are listed until one number in so many is among them; from then on a table of all numbers is quicker.
-_SPARSE = 32
-_UNREACHED = 1 << 30
+# Listing one sum takes as long as marking this many in a bit set.
+_BITS_PER_SUM = 512
+# More steps than this reach nearly every sum in many ways.
+_PLENTY = 40
+# The entries of an order among which a part is looked for first.
+_NEARBY = 512
 
 
 def per_row(kernel: Callable, result_type: str, *columns: Column | str) -> Column:
@@ -120,119 +124,82 @@ def share_stock(needs: Sequence, wanted: np.ndarray, shelves: Sequence, stock: n
     return used
 
 
+def first_come(claims: Sequence[Sequence[str]]) -> list[bool]:
+    """For each list of claims in turn, whether it is granted: it is unless an earlier granted one shares any."""
+    gone, granted = set(), []
+    for wanted in claims:
+        granted.append(gone.isdisjoint(wanted))
+        if granted[-1]:
+            gone.update(wanted)
+    return granted
+
+
 def deal_parts(
-    prices: np.ndarray, counts: np.ndarray, amounts: np.ndarray, wanted: np.ndarray, size: int
+    prices: np.ndarray, line_count: int, places: np.ndarray, amounts: np.ndarray, wanted: np.ndarray
 ) -> tuple[list[int], list[list[int]]]:
-    """Give amounts, in turn and as often as wanted, up to ``size`` of the prices that are left, or all but so many.
+    """Give amounts, in turn and as often as wanted, some of the ``places`` whose prices add up to them.
 
-    Returns the index of the amount and the prices for each part. Parts that pick or leave out fewer are preferred.
+    Returns the amount's index and the places for each part, of which one is below ``line_count``. Parts are disjoint,
+    except that an amount that finds none among what is left gets one that overlaps if there is any.
     """
-    left, served, parts = Counter(dict(zip(prices.tolist(), counts.tolist()))), [], []
-    ordered, whole, unit = sorted(left), int(prices @ counts), math.gcd(*left) or 1
-    for at, amount in enumerate(amounts.tolist()):
-        for _ in range(wanted[at] if amount % unit == 0 else 0):
-            goals = (amount, whole - amount)
-            tries = ((goal, _pick(ordered, left, goal, count)) for count in range(size + 1) for goal in goals)
-            goal, picked = next((found for found in tries if found[1] is not None), (amount, []))
-            part = Counter(picked) if goal == amount else left - Counter(picked)
-            if not part:
-                break
-            left -= part
-            ordered, whole = sorted(left), whole - amount
-            served.append(at)
-            parts.append(sorted(part.elements()))
-    return served, parts
-
-
-def _pick(ordered: list[int], left: Counter[int], goal: int, count: int, taken: tuple = ()) -> list[int] | None:
-    """``taken`` and ``count`` more prices, none lower than the one before, that add up to ``goal``."""
-    if not count or not ordered:
-        return None if goal or count else list(taken)
-    lowest = max([goal - (count - 1) * ordered[-1], *taken[-1:]])
-    for price in ordered[bisect_left(ordered, lowest) : bisect_right(ordered, goal // count)]:
-        if (count != 2 or goal - price in left) and left[price] > taken.count(price):
-            if (picked := _pick(ordered, left, goal - price, count - 1, (*taken, price))) is not None:
-                return picked
-    return None
-
-
-def deal_any_parts(
-    prices: np.ndarray, counts: np.ndarray, amounts: np.ndarray, wanted: np.ndarray, size: int
-) -> tuple[list[int], list[list[int]]]:
-    """``deal_parts``, and then parts of any size, so that no amount still wanted fits the prices that are left."""
-    served, parts = deal_parts(prices, counts, amounts, wanted, size)
-    left = Counter(dict(zip(prices.tolist(), counts.tolist()))) - Counter(price for part in parts for price in part)
-    given = Counter(served)
+    stock = dict(zip(places.tolist(), prices[places].tolist()))
+    left, served, parts = dict(stock), [], []
     for at, amount in enumerate(amounts.tolist()):
-        for _ in range(wanted[at] - given[at]):
-            if not (picked := _fewest_prices(left, amount)):
-                break
-            left_out = _fewest_prices(left, sum(price * count for price, count in left.items()) - amount)
-            part = picked if picked.total() <= left_out.total() else left - left_out
-            left -= part
-            served.append(at)
-            parts.append(sorted(part.elements()))
+        found = []
+        while len(found) < wanted[at] and (part := _find_part(left, line_count, amount)):
+            found.append(part)
+            for place in part:
+                del left[place]
+        if not found and len(left) < len(stock) and (part := _find_part(stock, line_count, amount)):
+            found.append(part)
+        served += [at] * len(found)
+        parts += found
     return served, parts
 
 
-def _fewest_prices(stock: Counter[int], goal: int) -> Counter[int] | None:
-    """The fewest prices of ``stock`` that add up to ``goal``, or None if no number of them does.
+def _find_part(stock: dict[int, int], line_count: int, amount: int) -> list[int]:
+    """Ever more of the paid lines are tried alone, and at last everything.
 
-    The search starts from all prices of one sign, whichever sum is nearer. A *move* drops some of those or adds some of
-    the other sign, so all moves lead the same way. It has a length, a change in the number of prices, and its price.
+    The search starts from all inflows, so that to drop one or to add an outflow is a step the same way.
     """
-    low, high = (sum(bound(price, 0) * count for price, count in stock.items()) for bound in (min, max))
-    if not low <= goal <= high:
-        return None
-    distance, sign = min((high - goal, 1), (goal - low, -1))
-    picked, moves = Counter({price: count for price, count in stock.items() if price * sign > 0}), []
-    for price, count in sorted(stock.items()):
-        # Bundles of 1, 2, 4, ... and a rest make up every count.
-        for bit in range(count.bit_length() if price else 0):
-            bundle = min(1 << bit, count + 1 - (1 << bit))
-            moves.append((abs(price) * bundle, -bundle if price in picked else bundle, price))
-    if (made := _cheapest_moves(moves, distance)) is None:
-        return None
-    for _, change, price in made:
-        picked[price] += change
-    return +picked
-
-
-def _cheapest_moves(moves: list[tuple], distance: int) -> list[tuple] | None:
-    """The moves of least total change that cover just ``distance``. Halves meet in the middle, so no trail is kept."""
-    if not distance:
-        return []
-    moves = [move for move in moves if move[0] <= distance]
-    unit = math.gcd(*(move[0] for move in moves))
-    if not moves or distance % unit:
-        return None
-    if len(moves) == 1:
-        return moves if unit == distance else None
-    halves, limit = (moves[::2], moves[1::2]), distance // unit
-    (ones, changes), (others, other_changes) = (_least_changes(half, unit, limit) for half in halves)
-    met, one, other = np.intersect1d(ones, limit - others, assume_unique=True, return_indices=True)
-    if not len(met):
-        return None
-    middle = unit * int(met[(changes[one] + other_changes[other]).argmin()])
-    return _cheapest_moves(halves[0], middle) + _cheapest_moves(halves[1], distance - middle)
-
-
-def _least_changes(moves: list[tuple], unit: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every distance of up to ``limit`` units that some of the moves cover, and the least total change for each."""
-    steps = [(length // unit, change) for length, change, _ in moves]
-    sums, changes = np.zeros(1, np.int64), np.zeros(1, np.int32)
-    while steps and len(sums) * _SPARSE < limit:
-        length, change = steps.pop()
-        fitting = sums <= limit - length
-        sums, changes = np.append(sums, sums[fitting] + length), np.append(changes, changes[fitting] + change)
-        order = np.lexsort((changes, sums))
-        least = order[np.diff(sums[order], prepend=-1) > 0]
-        sums, changes = sums[least], changes[least]
-    if not steps:
-        return sums, changes
-    table = np.full(limit + 1, _UNREACHED, np.int32)
-    table[sums] = changes
-    for length, change in steps:
-        np.minimum(table[length:], table[:-length] + change, out=table[length:])
-    sums = np.flatnonzero(table < _UNREACHED // 2)
-    return sums, table[sums]
+    sizes = (_NEARBY << doubled for doubled in range((len(stock) // _NEARBY).bit_length() + 1))
+    firsts = (itertools.islice(stock.items(), size) for size in sizes)
+    paid = ({place: price for place, price in first if place < line_count and price < 0} for first in firsts)
+    for usable in itertools.chain(paid, [stock]):
+        inflows = {place for place, price in usable.items() if price > 0}
+        steps = sorted((abs(price), place) for place, price in usable.items() if price)
+        made = _steps_to(steps, sum(map(usable.get, inflows)) - amount)
+        if made is not None and min(part := inflows ^ {place for _, place in made}, default=line_count) < line_count:
+            return sorted(part)
+    return []
+
+
+def _steps_to(steps: list[tuple[int, int]], goal: int) -> list[tuple[int, int]] | None:
+    """Some of the ascending steps, rather few or nearly all, whose lengths add up to ``goal``. None if none do."""
+    steps = steps[: bisect_right(steps, goal, key=itemgetter(0))]
+    lengths, half = [length for length, _ in steps], len(steps) // 2
+    if not 0 < goal <= sum(lengths) or goal % math.gcd(*lengths):
+        return None if goal else []
+    if goal == lengths[-1]:
+        return steps[-1:]
+    if 2 * goal > sum(lengths):
+        others = _steps_to(steps, sum(lengths) - goal)
+        return None if others is None else list(set(steps) - set(others))
+    if len(steps) > _PLENTY and (found := _steps_to(steps[::2], goal)):
+        return found
+    share = _greatest_share(lengths[half:], lengths[:half], goal)
+    return None if share < 0 else _steps_to(steps[half:], share) + _steps_to(steps[:half], goal - share)
+
+
+def _greatest_share(ones: list[int], others: list[int], goal: int) -> int:
+    """The greatest sum of some ``ones`` that some ``others`` bring to ``goal``, or a negative number."""
+    unit = math.gcd(*ones, *others)
+    if _BITS_PER_SUM << len(ones) < goal // unit:
+        rising, falling = {0}, {goal}
+        for one, other in itertools.zip_longest(ones, others, fillvalue=0):
+            rising, falling = rising | {x + one for x in rising}, falling | {x - other for x in falling}
+        return max(rising & falling, default=-1)
+    rising, falling, in_range = 1, 1 << goal // unit, (2 << goal // unit) - 1
+    for one, other in itertools.zip_longest(ones, others, fillvalue=0):
+        rising, falling = (rising | rising << one // unit) & in_range, falling | falling >> other // unit
+    return unit * ((rising & falling).bit_length() - 1)

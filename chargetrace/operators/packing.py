@@ -1,26 +1,32 @@
-"""Hand out baskets of an order's entries to charges, each entry to at most one charge.
+"""Hand out orders' entries to charges, each entry to at most one charge.
 
 Rows that are interchangeable are counted, never paired up:
 
-* A *need* is an owner's charges of one amount and day; ``wanted`` is their number.
-* A *basket* has an ``order_id`` and the ids of some of its ``entries``, or null for all. Baskets that suit any charge
-  equally well stand on one ``shelf``, whose ``stock`` is their number.
-* An *offer* to a need names the ``shelves`` from each of which a charge could take a basket, for so many ``units`` of
-  charges, and has a ``penalty`` that is higher the less plausible that is.
+* A *need* is an owner's charges of one amount and day. ``wanted`` is their number, and each is a ``slot`` of it.
+* A *basket* has an ``order_id`` and the ``places`` of some of its entries. Baskets that suit any charge equally well
+  stand on one ``shelf``, whose ``stock`` is their number.
+* An *offer* to a need names the ``shelves`` from each of which so many ``units`` of its charges could take a basket.
+* An *option* gives one slot its ``picks`` of actual entries. Its ``penalty`` is higher the less plausible that is.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargetrace.keys import AMOUNT, CHARGE_DAY, ORDER, OWNER, TRANSACTION
+from chargetrace.keys import AMOUNT, CHARGE_DAY, OWNER
 from chargetrace.operators import kernels
-from chargetrace.operators.skew import OrderedGroups, skew_join
+from chargetrace.operators.skew import OrderedGroups, hot_groups, skew_join
 from chargetrace.session import materialize
 
 SHELF = [*OWNER, "shelf"]
-ENTRY = [*ORDER, "entry"]
-# What an offer says about the difference between a charge and its baskets.
-TERMS = ["penalty", "gift_card", "rounding"]
+OFFER = [*CHARGE_DAY, "wanted", "penalty", "rounding", "shelves", "units"]
+OPTION = [*CHARGE_DAY, "slot", "penalty", "rounding", "method", "picks"]
+
+# All that an option uses up within its owner: its entries and its slot.
+_CLAIMS = """array_append(
+    flatten(transform(picks, pick -> transform(pick.places, place -> concat_ws(' ', place, pick.order_id)))),
+    concat_ws(' ', 'slot', slot, amount, txn_date))"""
 
 
 def share_shelves(links: DataFrame) -> DataFrame:
@@ -29,8 +35,8 @@ def share_shelves(links: DataFrame) -> DataFrame:
     The needs of one amount are its days, so what a task holds does not grow with the number of charges or orders. An
     amount with a single need that its best shelf can serve is uncontested, and is settled without Python.
     """
-    link = F.struct("penalty", "txn_date", "shelf", "gift_card", "rounding", "wanted", "stock")
-    amounts = materialize(links.groupBy(*AMOUNT).agg(F.sort_array(F.collect_list(link)).alias("links")))
+    link = F.struct("penalty", "txn_date", "shelf", "rounding", "wanted", "stock")
+    amounts = links.groupBy(*AMOUNT).agg(F.sort_array(F.collect_list(link)).alias("links"))
     uncontested = F.expr("array_min(links.txn_date) = array_max(links.txn_date) AND links[0].wanted <= links[0].stock")
     shared = kernels.per_row(
         kernels.share_stock, "array<bigint>", *(f"links.{name}" for name in ("txn_date", "wanted", "shelf", "stock"))
@@ -38,34 +44,58 @@ def share_shelves(links: DataFrame) -> DataFrame:
     simple = amounts.where(uncontested).withColumn("used", F.expr("array(links[0].wanted)"))
     used = simple.union(amounts.where(~uncontested).withColumn("used", shared))
     offers = used.select(*AMOUNT, F.inline(F.zip_with("links", "used", lambda link, n: link.withField("units", n))))
-    return offers.where("units > 0").select(*CHARGE_DAY, *TERMS, F.array("shelf").alias("shelves"), "units")
+    return offers.where("units > 0").withColumn("shelves", F.array(F.struct("shelf", "stock"))).select(*OFFER)
+
+
+def fill_offers(offers: DataFrame, baskets: DataFrame, hot: bool) -> DataFrame:
+    """An option for each unit of an offer. Baskets and slots go to their best offers, and then round again.
+
+    ``hot`` says whether a shelf may have too many baskets for one task, and never changes the result.
+    """
 
+    def units_before(keys: list[str], *order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy("penalty", *order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("units").over(earlier))
+
+    legs = (
+        offers.withColumn("legs", F.size("shelves"))
+        .withColumn("first_slot", units_before([*CHARGE_DAY, "legs"], "shelves"))
+        .select("*", F.inline("shelves"))
+        .withColumn("given", units_before(SHELF, "amount", "txn_date", "shelves"))
+    )
+    stock = baskets.select(*SHELF, "order_id", "places", "method")
+    stock = OrderedGroups.of(stock, SHELF, ["order_id", "places", "method"], hot).number("basket_no").rows
+    unit = F.expr("pmod(basket_no - 1 - given, stock)")
+    slot = (F.col("first_slot") + unit) % F.col("wanted")
+    picked = skew_join(stock, legs, SHELF, where=unit < F.col("units")).withColumn("slot", slot)
+    options = picked.groupBy(*CHARGE_DAY, "slot", "penalty", "rounding", "shelves", "legs").agg(
+        F.expr("IF(legs = 1, min(method), 'two_orders')").alias("method"),
+        F.sort_array(F.collect_list(F.struct("order_id", "places"))).alias("picks"),
+    )
+    return options.where("size(array_distinct(picks.order_id)) = legs").select(*OPTION)
 
-def take_offers(charges: DataFrame, offers: DataFrame, baskets: DataFrame, entries: DataFrame, hot: bool) -> DataFrame:
-    """One row per charge that gets what it was offered and entry that it takes.
 
-    A need's charges, approved ones first, take its best offers, and the n-th to come to a shelf takes its n-th basket.
-    Where baskets overlap, the lowest penalty wins, so an owner's best offer is always taken. ``hot`` says whether an
-    owner may have too many rows for one task, and never changes the result.
+def take_best_first(options: DataFrame, hot: bool) -> DataFrame:
+    """The options that are taken if each in turn is, the lowest penalty first, unless its slot or an entry is gone.
+
+    One task goes through an owner's options. While a ``hot`` owner has too many for that, all of those that are the
+    best for everything they claim are taken at once, which comes to the same (Blelloch, Fineman and Shun, 2012).
     """
+    rank = F.struct("penalty", F.xxhash64("claims").alias("lot"), "method")
+    options, taken = options.withColumn("claims", F.expr(_CLAIMS)).withColumn("rank", rank), []
+    while hot and not (crowded := hot_groups(options, OWNER)).isEmpty():
+        claims = _claims_of(skew_join(options, crowded, OWNER, "left_semi"))
+        best = claims.groupBy(*OWNER, "claim").agg(F.min("rank").alias("rank")).groupBy(*OWNER, "rank").count()
+        taken.append(materialize(options.join(best, [*OWNER, "rank"]).where("count = size(claims)")))
+        settled = skew_join(claims, _claims_of(taken[-1]).drop("rank"), [*OWNER, "claim"], "left_semi")
+        options = materialize(options.join(settled, [*OWNER, "rank"], "left_anti"))
+
+    queued = F.sort_array(F.collect_list(F.struct("rank", "claims", *OPTION))).alias("queue")
+    served = kernels.per_row(kernels.first_come, "array<boolean>", "queue.claims")
+    queues = options.groupBy(*OWNER).agg(queued).withColumn("served", served)
+    taken.append(queues.selectExpr("inline(filter(queue, (option, at) -> served[at]))"))
+    return reduce(DataFrame.union, (rows.select(*OPTION) for rows in taken))
+
 
-    def queued(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
-        return OrderedGroups.of(rows, keys, order, hot).number("place").rows
-
-    waiting = queued(charges.withColumn("open", ~F.col("approved")), CHARGE_DAY, "open", "txn_id")
-    best_first = Window.partitionBy(*CHARGE_DAY).orderBy(*TERMS, "shelves").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = offers.withColumn("served", F.sum("units").over(best_first))
-    wishes = skew_join(waiting, ranked, CHARGE_DAY, where=F.expr("place > served - units AND place <= served"))
-    legs = wishes.selectExpr(*TRANSACTION, *TERMS, "size(shelves) AS legs", "posexplode(shelves) AS (leg, shelf)")
-    stock = skew_join(baskets, offers.selectExpr(*OWNER, "explode(shelves) AS shelf").distinct(), SHELF, "left_semi")
-    stock = queued(stock.select(*SHELF, "order_id", "entries"), SHELF, "order_id", "entries")
-    picks = queued(legs, SHELF, "penalty", "txn_id", "leg").join(stock, [*SHELF, "place"])
-
-    charge = Window.partitionBy(*TRANSACTION)
-    picks = materialize(picks.withColumn("found", F.count("*").over(charge)).where("found = legs"))
-    some = skew_join(picks.withColumn("entry", F.explode("entries")), entries, ENTRY)
-    claims = some.unionByName(skew_join(picks.where("entries IS NULL"), entries, ORDER)).drop("entries")
-    rank = F.struct("penalty", "txn_id")
-    claims = claims.withColumn("won", rank == F.min(rank).over(Window.partitionBy(*ENTRY)))
-    lost = claims.where("NOT won").select(*TRANSACTION).distinct()
-    return skew_join(claims, lost, TRANSACTION, "left_anti").select("txn_id", *TERMS, *entries.columns)
+def _claims_of(options: DataFrame) -> DataFrame:
+    return options.select(*OWNER, "rank", F.explode("claims").alias("claim"))

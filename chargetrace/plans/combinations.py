@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chargetrace.keys import CHARGE
 from chargetrace.operators import combinations, filters, joint, pools, price_sums
-from chargetrace.operators.normalize import type_report
 from chargetrace.plans.sides import charges_and_pool
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.sources.tables import Source, Tables
@@ -86,12 +85,11 @@ def fewest_items_for_charge(spark: SparkSession, source: Source, rules: Rules =
 def best_joint_explanation(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Choose the most plausible disjoint items for all of an owner's open charges at once.
 
-    One row per charge and item. Fees, a gift card and tax rounding may make up the difference to the charge.
+    One row per charge and item. Fees, gift payments and tax rounding may make up the difference to the charge.
     """
     tables = Tables(spark, source)
-    outflows = filters.shop_outflows(tables.ledger, rules.account_pattern)
-    gift_payments = type_report(tables.optional("gift_card_payments"))
-    return joint.best_joint_explanation(outflows, tables.lines, tables.shipments, gift_payments, rules)
+    outflows = filters.shop_transactions(tables.ledger, rules.account_pattern).where("amount < 0")
+    return joint.best_joint_explanation(outflows, tables.lines, tables.shipments, tables.gift_payments, rules)
 
 
 def shipment_contents(spark: SparkSession, source: Source) -> DataFrame:

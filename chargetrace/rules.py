@@ -40,18 +40,15 @@ class Rules:
     memo_units: str = _rule("currency", "how memos show the amounts of an order's lines: currency or milliunits")
     early_days: int = _rule(16, "most days by which a charge may precede the order that jointly explains it")
     late_days: int = _rule(56, "most days by which it may follow that order")
-    part_size: int = _rule(3, "parts of a long order that take or leave out at most this many entries are dealt first")
-    gift_card_step: int = _rule(5_000, "a gift card that is not on record is worth a multiple of these milliunits")
-    max_gift_card: int = _rule(100_000, "largest such gift card, in milliunits")
     max_categories: int = _rule(1000, "most categories that a model may learn; each adds 256 KB to every task")
 
     def __post_init__(self) -> None:
         if not 1 <= self.pool_size <= MAX_POOL_SIZE:
             raise InputError(f"pool_size must be from 1 to {MAX_POOL_SIZE}, not {self.pool_size}")
-        for name in ("max_set_size", "deep_set_size", "lookback_days", "payload_size", "part_size", "gift_card_step"):
+        for name in ("max_set_size", "deep_set_size", "lookback_days", "payload_size"):
             if getattr(self, name) < 1:
                 raise InputError(f"{name} must be at least 1")
-        for name in ("band_days", "refund_days", "near_miss_milliunits", "early_days", "late_days", "max_gift_card"):
+        for name in ("band_days", "refund_days", "near_miss_milliunits", "early_days", "late_days"):
             if getattr(self, name) < 0:
                 raise InputError(f"{name} must not be negative")
         if self.memo_units not in ("currency", "milliunits"):

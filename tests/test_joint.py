@@ -1,6 +1,8 @@
 """Explaining all of an owner's charges together."""
 
-from collections import Counter, defaultdict
+import re
+from collections import defaultdict
+from decimal import Decimal
 from itertools import combinations, product
 
 import numpy as np
@@ -9,13 +11,28 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from chargetrace.operators.kernels import deal_any_parts, deal_parts, share_stock
+from chargetrace.cli import JOBS
+from chargetrace.jobs.run import Run
+from chargetrace.operators import joint
+from chargetrace.operators.kernels import deal_parts, share_stock
 from chargetrace.operators.skew import GROUP_LIMIT_SETTING
 from chargetrace.plans.combinations import best_joint_explanation
 from chargetrace.session import settings
-from tests.support import assert_same_rows, charge, confirmed_orders, june, line, shipment, sql_rows, write_tables
+from chargetrace.sources.tables import Tables
+from tests.support import (
+    assert_same_rows,
+    charge,
+    confirmed_orders,
+    june,
+    line,
+    payment,
+    shipment,
+    sql_rows,
+    stored_rows,
+    write_tables,
+)
 
-PRICES = st.lists(st.integers(-9, 3), min_size=1, max_size=9)
+PRICES = st.lists(st.integers(-9, 3) | st.integers(-900, 200) | st.integers(-(10**12), 0), min_size=1, max_size=11)
 UNITS = st.lists(st.integers(1, 2), min_size=4, max_size=4)
 # Days from two orders to the charge for both, and the number of lines that it gets.
 PAIR_LAGS = {-17: 0, -16: 2, 2: 2, 6: 2, 56: 2, 57: 0}
@@ -36,38 +53,39 @@ def test_as_many_units_as_possible_are_shared_out(links, wanted, stock):
     assert sum(used) == min(cuts)
 
 
-@hypothesis_settings(database=None, deadline=None, max_examples=500)
-@given(PRICES, st.lists(st.integers(-30, -1), max_size=4), st.integers(1, 3))
-def test_an_amount_gets_a_part_whenever_one_is_left(prices, amounts, size):
-    distinct, counts = np.unique(prices, return_counts=True)
-    dealt = dict(zip(*deal_parts(distinct, counts, np.array(amounts, int), np.ones(len(amounts), int), size)))
+@hypothesis_settings(database=None, deadline=None, max_examples=1000)
+@given(PRICES, st.data())
+def test_an_amount_gets_parts_of_any_size_for_as_long_as_one_is_left(prices, data):
+    def fits(places, amount):
+        parts = (part for size in range(len(places)) for part in combinations(sorted(places), size + 1))
+        return [list(part) for part in parts if sum(prices[place] for place in part) == amount]
+
+    sums = [sum(price for price in prices if data.draw(st.booleans())) - miss for miss in (0, 1, 0)]
+    amounts, places = np.array([amount for amount in sums if amount < 0], int), np.arange(len(prices))
+    served, parts = deal_parts(np.array(prices), len(prices), places, amounts, np.full(len(amounts), 2))
+    left = set(places.tolist())
     for at, amount in enumerate(amounts):
-        sizes = [n for n in range(1, len(prices) + 1) if min(n, len(prices) - n) <= size]
-        fits = [sorted(part) for n in sizes for part in combinations(prices, n) if sum(part) == amount]
-        assert dealt[at] in fits if fits else at not in dealt
-        prices = list((Counter(prices) - Counter(dealt.get(at, ()))).elements())
+        own = [part for number, part in zip(served, parts) if number == at]
+        if not fits(left, amount):
+            assert own in ([[part] for part in fits(places, amount)] or [[]])
+            continue
+        for part in own:
+            assert part in fits(left, amount)
+            left -= set(part)
+        assert len(own) == 2 or not fits(left, amount)
 
 
-@hypothesis_settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(st.integers(-9, 3) | st.integers(-900, 200) | st.just(-(10**12)), min_size=1, max_size=11), st.data())
-def test_parts_of_any_size_are_dealt_until_no_open_amount_fits(prices, data):
-    def fits(amount):
-        sizes = sorted(range(1, len(prices) + 1), key=choices)
-        return [sorted(part) for n in sizes for part in combinations(prices, n) if sum(part) == amount]
+def test_a_part_is_a_single_line_if_it_can_be_and_never_just_fees():
+    prices = np.array([-5, -15, -20, -100, -7])
+    assert deal_parts(prices, 4, np.arange(5), np.array([-20, -7, -107]), np.ones(3)) == ([0, 2], [[2], [3, 4]])
 
-    def choices(size):
-        return min(size, len(prices) - size)
 
-    sums = [sum(price for price in prices if data.draw(st.booleans())) - miss for miss in (0, 1, 0)]
-    amounts = [amount for amount in sums if amount < 0]
-    distinct, counts = np.unique(prices, return_counts=True)
-    served, parts = deal_any_parts(distinct, counts, np.array(amounts, int), np.full(len(amounts), 2), 1)
-    for at, part in zip(served, parts):
-        options = fits(amounts[at])
-        assert part in options and choices(len(part)) == choices(len(options[0]))
-        prices = list((Counter(prices) - Counter(part)).elements())
-    assert all(served.count(at) <= 2 for at in served)
-    assert not any(fits(amount) for at, amount in enumerate(amounts) if served.count(at) < 2)
+def test_an_order_of_a_thousand_lines_is_dealt_out():
+    prices = -10 * np.random.default_rng(1).integers(100, 20_000, 1000)
+    amounts = prices.reshape(40, 25).sum(axis=1)
+    served, parts = deal_parts(prices, 1000, np.arange(1000), amounts, np.ones(40))
+    assert [prices[part].sum() for part in parts] == amounts.tolist() and served == list(range(40))
+    assert sorted(place for part in parts for place in part) == list(range(1000))
 
 
 @pytest.fixture(scope="module")
@@ -106,9 +124,9 @@ def hard_cases(spark, tmp_path_factory):
     charged(8, 2, four_of_10=-1009 * 0b1001010010)
     charged(9, 2, five_of_10=-1009 * 0b0101010101)
     charged(10, 2, half_of_60=-10_090 * 13 - 20_110 * 17)
-    # The charge for a shipment also equals another order less a gift card.
+    # The charge for a shipment is also a cent off another order.
     order(11, "A", 1, [-1009 * 2**n for n in range(10)])
-    order(11, "B", 1, [-1009 * 0b1111000 - 5000])
+    order(11, "B", 1, [-1009 * 0b1111000 - 10])
     charged(11, 2, shipped=-1009 * 0b1111000)
     for owner_id, lag in enumerate(PAIR_LAGS, 12):
         order(owner_id, "A", 1, [-301_230])
@@ -117,9 +135,15 @@ def hard_cases(spark, tmp_path_factory):
     order(20, "A", 1, [-301_230])
     order(20, "B", 5, [-507_770])
     charged(20, 7, lags_2_and_6=-809_000)
+    # Each line of 20 dollars has two rivals from 50 days before: an equal order, and one that is five dollars more.
+    for size in (8, 9):
+        order(20 + size, "A", 51, [-20_000, *(-101_009 * 2**n for n in range(size - 1))])
+        order(20 + size, "B", 1, [-20_000])
+        order(20 + size, "C", 1, [-25_000])
+        charged(20 + size, 51, **{f"one_of_{size}": -20_000})
     parcel = shipment(1, "A", june(1), -1009 * 0b1111000, owner_id=11)
-    payment = {"payment_id": 1, "owner_id": 6, "order_id": "B", "gift_amount": "$7.77"}
-    tables = {"item_report": lines, "order_report": [parcel], "ledger_txns": charges, "gift_card_payments": [payment]}
+    gift = payment(1, "B", 7770, owner_id=6)
+    tables = {"item_report": lines, "order_report": [parcel], "ledger_txns": charges, "gift_card_payments": [gift]}
     found = defaultdict(list)
     for row in best_joint_explanation(spark, write_tables(tmp_path_factory.mktemp("hard"), **tables)).collect():
         found[row.txn_id] += [] if row.line_id is None else [row]
@@ -140,12 +164,18 @@ def test_a_part_of_a_long_order_may_have_any_size(hard_cases, txn_id, count):
     assert len(rows) == count and sum(row.item_total for row in rows) == rows[0].amount
 
 
+def test_the_length_of_an_order_only_lowers_the_score_of_its_line(hard_cases):
+    (of_eight,), (of_nine,) = hard_cases["one_of_8"], hard_cases["one_of_9"]
+    assert (of_eight.order_id, of_eight.item_total) == (of_nine.order_id, of_nine.item_total) == ("A", -20_000)
+    assert 0.95 * of_eight.score < of_nine.score < of_eight.score
+
+
 def test_a_larger_part_scores_lower(hard_cases):
     assert hard_cases["four_of_10"][0].score > hard_cases["five_of_10"][0].score
 
 
-def test_a_shipment_of_a_long_order_goes_before_a_guessed_gift_card(hard_cases):
-    assert [(row.order_id, row.gift_card) for row in hard_cases["shipped"]] == [("A", 0)] * 4
+def test_a_shipment_of_a_long_order_goes_before_a_near_miss(hard_cases):
+    assert [(row.order_id, row.shipment_ids, row.rounding) for row in hard_cases["shipped"]] == [("A", "1", 0)] * 4
 
 
 @pytest.mark.parametrize(("lag", "count"), PAIR_LAGS.items())
@@ -162,8 +192,9 @@ def test_a_charge_that_loses_its_exact_order_takes_the_one_a_cent_off(hard_cases
     assert sorted(row.rounding for row in hard_cases["rival1"] + hard_cases["rival2"]) == [0, 10]
 
 
-def test_gift_cards_are_taken_from_the_record_or_else_guessed(hard_cases):
-    assert [row.gift_card for row in hard_cases["on_record"] + hard_cases["face_value"]] == [7770, 20_000]
+def test_gift_cards_are_taken_from_the_record_and_never_guessed(hard_cases):
+    assert [(row.payment_ids, row.gift_card) for row in hard_cases["on_record"]] == [("1", 7770)]
+    assert hard_cases["face_value"] == []
 
 
 def test_a_long_chain_of_rivals_is_explained_in_full(hard_cases):
@@ -182,6 +213,7 @@ def test_fees_gift_cards_and_rounding_are_allowed_for(spark, tmp_path):
         item_report=[*lines, line(99, "old", june(-8), -620010)],
         order_report=[shipment(1, "fees", june(10), -12990, shipping_charge="$5.99", total_promotions="$1.00")],
         ledger_txns=[*charges, charge("approved", june(11), -2222220, approved=True)],
+        gift_card_payments=[payment(10, "gift", 4000), payment(9, "gift", 6000)],
     )
     # Taken alone, "first" fits line 5 best. That would leave nothing for "second", so it gets the older line 99.
     expected = [
@@ -198,6 +230,8 @@ def test_fees_gift_cards_and_rounding_are_allowed_for(spark, tmp_path):
     ]
     result = best_joint_explanation(spark, folder)
     assert_same_rows(result.select("txn_id", "line_id", "fees", "gift_card", "rounding"), expected)
+    named = result.select("txn_id", "shipment_ids", "payment_ids").dropna(thresh=2)
+    assert_same_rows(named, [("fees", "1", None), ("gift", None, "9,10")])
 
 
 def test_an_owner_too_large_for_a_task_still_gets_every_charge_an_order_of_its_own(spark, tmp_path):
@@ -208,29 +242,44 @@ def test_an_owner_too_large_for_a_task_still_gets_every_charge_an_order_of_its_o
     assert sorted(row.line_id for row in result.collect()) == list(range(12))
 
 
-def test_the_rows_do_not_depend_on_how_much_one_task_is_given(spark, awkward):
+def test_the_rows_do_not_depend_on_what_a_task_is_given_or_which_sums_are_listed(spark, awkward, monkeypatch):
     usual = best_joint_explanation(spark, awkward).collect()
+    monkeypatch.setattr(joint, "LISTED_ENTRIES", 0)
     with settings(spark, {GROUP_LIMIT_SETTING: "1", "spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(best_joint_explanation(spark, awkward), usual)
 
 
 @pytest.mark.parametrize("sample", [False, True])
-def test_explanations_add_up_and_share_no_line(spark, awkward, data_dir, sample):
+def test_explanations_add_up_and_share_no_line_shipment_or_payment(spark, awkward, data_dir, tmp_path, sample):
     folder = data_dir / "sf0.01" if sample else awkward
-    members = defaultdict(list)
-    for row in best_joint_explanation(spark, folder).collect():
+    run, members = Run(Tables(spark, folder), str(tmp_path)), defaultdict(list)
+    for row in JOBS["best_joint_explanation"](run).collect():
         members[row.txn_id].append(row)
-    outflows = [row for row in sql_rows(folder, "pending") if row["amount"] < 0 and not row["transfer_transaction_id"]]
-    assert members.keys() == {row["txn_id"] for row in outflows}
+    assert members.keys() == {row["txn_id"] for row in sql_rows(folder, "pending") if row["amount"] < 0}
 
-    unclaimed = {(row["owner_id"], row["line_id"]): row["item_total"] or 0 for row in sql_rows(folder, "lines")}
+    def credit(text):
+        bare = re.sub("[$,]", "", text or "").strip(" ")
+        return int(1000 * Decimal(bare)) if re.fullmatch(r"-?[0-9]{1,9}(\.[0-9]{1,3})?", bare) else 0
+
+    lines = {row["line_id"]: row for row in sql_rows(folder, "lines")}
+    shipments = {row["shipment_id"]: row for row in sql_rows(folder, "shipments")}
+    payments = {row["payment_id"]: row for row in stored_rows(folder, "gift_card_payments")}
     explained = [rows for rows in members.values() if rows[0].line_id is not None]
     assert explained
-    for first, *others in explained:
-        items = sum(unclaimed.pop((row.owner_id, row.line_id)) for row in (first, *others))
-        assert items + first.fees + first.gift_card + first.rounding == first.amount
-
+    for rows in explained:
+        first, bought = rows[0], [lines.pop(row.line_id) for row in rows]
+        shipped = [shipments.pop(int(number)) for number in re.findall("[^,]+", first.shipment_ids or "")]
+        paid = [payments.pop(int(number)) for number in re.findall("[^,]+", first.payment_ids or "")]
+        orders = {(row.owner_id, row.order_id) for row in rows}
+        assert {(row["owner_id"], row["order_id"]) for row in bought + shipped + paid} == orders
+        assert first.fees == sum((row["shipping_charge"] or 0) - (row["total_promotions"] or 0) for row in shipped)
+        assert first.gift_card == sum(credit(row["gift_amount"]) for row in paid) and abs(first.rounding) <= 100
+        assert sum(row["item_total"] for row in bought) + first.fees + first.gift_card + first.rounding == first.amount
+
+    confirmed = [(members[txn], order) for txn, order in confirmed_orders(folder).items() if txn in members]
+    agreeing = sum(any(row.order_id == order for row in rows) for rows, order in confirmed)
+    reported = {row["verdict"]: (row["confirmed"], row["agreeing"]) for row in run.report["agreement"]}
+    assert [sum(row[at] for row in reported.values()) for at in (0, 1)] == [len(confirmed), agreeing]
     if sample:
-        confirmed = [(members[txn], order) for txn, order in confirmed_orders(folder).items() if txn in members]
-        agreeing = sum(any(row.order_id == order for row in rows) for rows, order in confirmed)
         assert len(confirmed) > 100 and agreeing / len(confirmed) > 0.75
+        assert reported["balanced"][1] / reported["balanced"][0] > 0.86
