@@ -60,14 +60,20 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer_folder: str | Non
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove every passage of 400 bytes that stands twice in the corpus, and describe what is left of each document."""
-    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Remove every 400 bytes that stand twice in the corpus, and describe what is left of each document.
+
+    A repeated passage of over 50 words is often shorter than that. ``n_passage_bytes`` says how much of the text lies
+    in such passages, removed or not.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(docs, min_words=repeats.PASSAGE_WORDS, cut_passages=False)
     return cut.select(
         "doc_id",
         F.octet_length(text_of()).cast("long").alias("n_bytes"),
         (F.octet_length(text_of()) - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr("aggregate(passages, 0L, (so_far, run) -> so_far + run.stop - run.start)").alias("n_passage_bytes"),
     )
 
 

@@ -41,6 +41,8 @@ from chargetrace.operators.skew import skew_join, task_count
 MIN_BYTES = 400
 PASSAGE_WORDS = 51
 SHARD_SIZE = 1 << 15
+# A shard of words has one for so many bytes of a shard of bytes, and so about as much text.
+_WORD_BYTES = 8
 _MAX_WINDOW = 100_000
 _MAX_SHARD_SIZE = 1 << 20
 _SYMBOLS_COMPARED_AT_ONCE = 1 << 20
@@ -79,7 +81,7 @@ def remove_repeats(
     Every occurrence of a repeat of ``min_bytes`` goes, also within one document and where occurrences overlap; no match
     crosses from one document to another. ``passages`` has the runs of bytes that repeats of ``min_words`` words cover,
     whatever white space lies between those. They go too, unless ``cut_passages`` is false. With ``whole_characters``, a
-    character goes if any of its bytes does, so that what is kept is valid text. ``shard_size`` bounds the symbols in
+    character goes if any of its bytes does, so that what is kept is valid text. ``shard_size`` bounds the bytes in
     one suffix array and never changes the result.
 
     A null text is empty, and a very long one is searched whole, in many shards. Rows with a null or repeated ``doc_id``
@@ -87,7 +89,7 @@ def remove_repeats(
     kept, or replaced if they have one of the new names.
     """
     searches = [_Search(ByteSymbols, min_bytes, shard_size)]
-    searches += [] if min_words is None else [_Search(WordSymbols, min_words, shard_size)]
+    searches += [] if min_words is None else [_Search(WordSymbols, min_words, -(-shard_size // _WORD_BYTES))]
     data = text_of().cast("binary")
     texts = docs.select(document_key().alias("source"), data.alias("data"))
     spans = (_repeated_spans(texts, each).withColumn("words", F.lit(each.symbols is WordSymbols)) for each in searches)
