@@ -36,7 +36,8 @@ class Snapshot:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from the current content, the whole content. Returns them as stored."""
-        if self._folder.exists() and not self._folder.first_file_name().startswith("part-"):
+        held = self._folder.first_file_name() if self._folder.exists() else ""
+        if held and not held.startswith("part-"):
             raise InputError(f"{self.path} holds other files; choose another output folder")
         draft = _draft(rows, self._folder, self._file_format)
         if self._folder.exists():
