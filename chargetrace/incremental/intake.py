@@ -17,6 +17,11 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def loaded_before(cutoff: datetime) -> Column:
+    """Whether a row arrived before the cut-off."""
+    return F.col("loaded_at") < moment(cutoff)
+
+
 def digests(parts: Sequence[str], *tables: DataFrame) -> DataFrame:
     """Per part, the ``digest`` of all columns of the tables' rows, and their ``last_loaded_at``."""
 

@@ -6,7 +6,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.incremental.intake import changed_parts, digests, moment
+from chargetrace.incremental.intake import changed_parts, digests, loaded_before, moment
 from chargetrace.keys import OWNER, TRANSACTION
 from chargetrace.operators.reconcile import reconcile_memos
 from chargetrace.operators.skew import skew_join
@@ -37,7 +37,7 @@ def refresh_reconciliation(
     intake, result = Snapshot(spark, f"{folder}/intake"), Snapshot(spark, f"{folder}/result")
     changes = Batches(spark, f"{folder}/changes")
     if cutoff:
-        books = [table.where(F.col("loaded_at") < moment(cutoff)) for table in books]
+        books = [table.where(loaded_before(cutoff)) for table in books]
     owners = _owner_digests(books, rules)
     known, finished = owners.limit(0), range(0)
     if intake.exists():
