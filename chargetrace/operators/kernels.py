@@ -6,7 +6,7 @@ import sys
 from bisect import bisect_right
 from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Sequence
-from operator import itemgetter
+from operator import indexOf, itemgetter
 
 import numpy as np
 import pandas as pd
@@ -158,10 +158,12 @@ def deal_parts(
 
 
 def _find_part(stock: dict[int, int], line_count: int, amount: int) -> list[int]:
-    """Ever more of the paid lines are tried alone, and at last everything.
+    """A line of just that amount is tried first, then ever more of the paid lines, and at last everything.
 
     The search starts from all inflows, so that to drop one or to add an outflow is a step the same way.
     """
+    if amount in stock.values() and (place := list(stock)[indexOf(stock.values(), amount)]) < line_count:
+        return [place]
     sizes = (_NEARBY << doubled for doubled in range((len(stock) // _NEARBY).bit_length() + 1))
     firsts = (itertools.islice(stock.items(), size) for size in sizes)
     paid = ({place: price for place, price in first if place < line_count and price < 0} for first in firsts)
@@ -182,6 +184,9 @@ def _steps_to(steps: list[tuple[int, int]], goal: int) -> list[tuple[int, int]]
         return None if goal else []
     if goal == lengths[-1]:
         return steps[-1:]
+    last_of = dict(zip(lengths, steps))
+    if one := next((step for step in steps if last_of.get(goal - step[0], step) != step), None):
+        return [one, last_of[goal - one[0]]]
     if 2 * goal > sum(lengths):
         others = _steps_to(steps, sum(lengths) - goal)
         return None if others is None else list(set(steps) - set(others))

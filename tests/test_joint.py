@@ -80,6 +80,13 @@ def test_a_part_is_a_single_line_if_it_can_be_and_never_just_fees():
     assert deal_parts(prices, 4, np.arange(5), np.array([-20, -7, -107]), np.ones(3)) == ([0, 2], [[2], [3, 4]])
 
 
+@pytest.mark.parametrize(("size", "places"), [(8, [7]), (9, [8]), (2000, [1999]), (9, [1, 7]), (101, [1, 99])])
+def test_no_chance_fit_of_more_lines_goes_before_one_or_two(size, places):
+    prices = -np.random.default_rng(size).choice(np.arange(1000, 90_000), size, replace=False)
+    _, (part,) = deal_parts(prices, size, np.arange(size), prices[places].sum(keepdims=True), np.ones(1))
+    assert len(part) == len(places) and prices[part].sum() == prices[places].sum()
+
+
 def test_an_order_of_a_thousand_lines_is_dealt_out():
     prices = -10 * np.random.default_rng(1).integers(100, 20_000, 1000)
     amounts = prices.reshape(40, 25).sum(axis=1)
