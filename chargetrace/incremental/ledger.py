@@ -74,8 +74,7 @@ def apply_edits(folder: str, ledger: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def _with_loaded(table: Snapshot, ledger: DataFrame) -> DataFrame:
-    """The stored transactions and the loaded ones that they lack, in the columns of the latter."""
+    """The loaded transactions as they now are, and the stored ones that are no longer among them."""
     if not table.exists():
         return ledger
-    stored = table.read().select(*ledger.columns)
-    return stored.unionByName(ledger.join(stored, TRANSACTION, "left_anti"))
+    return ledger.unionByName(table.read().select(*ledger.columns).join(ledger, TRANSACTION, "left_anti"))

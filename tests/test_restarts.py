@@ -264,6 +264,15 @@ def test_a_charge_that_comes_to_be_held_gets_its_own_memo_and_flag_back(spark, t
     assert_same_rows(written(), [("mine", "blue", "held")])
 
 
+@pytest.mark.parametrize("name", ["write_back_memos", "upsert_ledger", "apply_ledger_edits"])
+def test_a_stored_ledger_takes_corrected_transactions_and_keeps_those_no_longer_loaded(spark, tmp_path, name):
+    for number, loaded in enumerate([{"kept": -1, "corrected": -2}, {"corrected": -3}]):
+        charges = [charge(txn_id, june(1), amount) for txn_id, amount in loaded.items()]
+        folder = write_tables(tmp_path / f"load {number}", ledger_txns=charges)
+        stored = JOBS[name](Run(Tables(spark, folder), str(tmp_path)))
+    assert_same_rows(stored.select("txn_id", "amount"), [("kept", -1), ("corrected", -3)])
+
+
 def test_a_log_gives_each_batch_once_and_lists_only_the_files_of_the_days_asked_for(spark, tmp_path, capsys):
     log = DayLog(spark, str(tmp_path), "day", "id long, day date")
     for batch_id in (0, 1, 2, 3, 3, 4):

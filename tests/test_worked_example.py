@@ -176,7 +176,7 @@ def test_the_matched_only_job_leaves_flags_and_withdraws_stale_updates(run_job):
 
 def test_the_date_band_job_writes_all_rows_with_explicit_nulls(run_job, tmp_path):
     report = run_job("reconcile_date_band", "--band-days=15")
-    rows = [json.loads(text) for part in tmp_path.glob("matches/*/part-*") for text in part.read_text().splitlines()]
+    rows = [json.loads(text) for part in tmp_path.glob("matches/part-*") for text in part.read_text().splitlines()]
     assert len(rows) == 10 and all(row["category_name"] is None for row in rows)
     assert len(sent(report)) == 8 and report["held"]["rows"] == 1
 
