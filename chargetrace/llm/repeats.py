@@ -7,15 +7,17 @@ array of the corpus would not fit a machine, so the windows are split into shard
 2. Copies of a segment are counted, so that a shard holds each segment once however often it is copied.
 3. Shards with something left to compare get their text, and a suffix array each. Equal windows are neighbours there.
 4. A shard that is too large, such as that of a passage quoted in many contexts, is split again by longer anchors.
+
+Both searches go through these steps together, so the texts are read no more often for the second.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,9 +27,9 @@ from chargetrace.llm.batches import (
     Columns,
     document_key,
     map_partitions,
-    map_text_slices,
     store,
     text_of,
+    text_slices,
     unused_name,
     whole_groups,
     with_columns,
@@ -46,25 +48,28 @@ _WORD_BYTES = 8
 _MAX_WINDOW = 100_000
 _MAX_SHARD_SIZE = 1 << 20
 _SYMBOLS_COMPARED_AT_ONCE = 1 << 20
+_BYTES, _WORDS = range(2)
+_KIND = "INT(anchor & 1)"
 _RUNS = "array<struct<start: long, stop: long>>"
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Windows of so many symbols, in shards of at most ``shard_size`` that the anchors of one ``level`` make."""
+    """Windows of so many symbols, in shards of at most ``shard_size``. Its anchors have its ``kind`` as lowest bit."""
 
+    kind: int
     symbols: type[ByteSymbols]
     window: int
     shard_size: int
-    level: int = 0
 
     def __post_init__(self) -> None:
         if not 1 <= self.window <= _MAX_WINDOW or not 1 <= self.shard_size <= _MAX_SHARD_SIZE:
             raise InputError(f"A window must be from 1 to {_MAX_WINDOW} long and a shard from 1 to {_MAX_SHARD_SIZE}")
 
-    @property
-    def anchor_size(self) -> int:
-        return self.symbols.anchor_sizes(self.window)[self.level]
+    def too_large(self, level: int) -> Column:
+        """Whether a shard is of this kind, and has to and can be split by the anchors of the next level."""
+        splittable = level + 1 < len(self.symbols.anchor_sizes(self.window))
+        return F.expr(f"{_KIND} = {self.kind} AND shard_size > {self.shard_size} AND {splittable}")
 
 
 def remove_repeats(
@@ -88,15 +93,15 @@ def remove_repeats(
     are documents like any other, so a repeated row is a repeat of itself. An empty table stays empty. Other columns are
     kept, or replaced if they have one of the new names.
     """
-    searches = [_Search(ByteSymbols, min_bytes, shard_size)]
-    searches += [] if min_words is None else [_Search(WordSymbols, min_words, -(-shard_size // _WORD_BYTES))]
+    searches = [_Search(_BYTES, ByteSymbols, min_bytes, shard_size)]
+    if min_words is not None:
+        searches.append(_Search(_WORDS, WordSymbols, min_words, -(-shard_size // _WORD_BYTES)))
     data = text_of().cast("binary")
-    texts = docs.select(document_key().alias("source"), data.alias("data"))
-    spans = (_repeated_spans(texts, each).withColumn("words", F.lit(each.symbols is WordSymbols)) for each in searches)
+    texts = docs.select(document_key().alias("source"), data.alias("data"), F.lit(None).cast("int").alias("kind"))
 
     key, *found = (unused_name() for _ in range(3))
-    listed = [F.collect_set(F.when(F.col("words") == words, F.struct("start", "stop"))) for words in (False, True)]
-    spans = reduce(DataFrame.union, spans).groupBy("source").agg(*listed).toDF(key, *found)
+    listed = [F.collect_set(F.when(F.col("kind") == kind, F.struct("start", "stop"))) for kind in (_BYTES, _WORDS)]
+    spans = _repeated_spans(texts, searches).groupBy("source").agg(*listed).toDF(key, *found)
     marked = skew_join(docs.withColumn(key, document_key()), spans, [key], "left")
     cut = partial(_cut_spans, cut_passages=cut_passages, whole_characters=whole_characters)
     return with_columns(marked, cut, f"removed {_RUNS}, passages {_RUNS}, kept binary", data, *found).drop(key, *found)
@@ -126,23 +131,26 @@ def repeated_windows(segments: Ragged, shards: np.ndarray, window: int) -> np.nd
     return np.flatnonzero(repeated)
 
 
-def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
-    """``source``, ``start`` and ``stop`` of spans of symbols, which may overlap, that cover the repeated windows."""
-    segments = _segments_with_rivals(texts, search)
+def _repeated_spans(texts: DataFrame, searches: Sequence[_Search], level: int = 0) -> DataFrame:
+    """``source``, ``kind``, ``start`` and ``stop`` of spans of symbols, which may overlap, that cover repeated windows.
+
+    A text whose ``kind`` is null takes part in all searches.
+    """
+    segments = _segments_with_rivals(texts, searches, level)
     distinct = segments.groupBy("anchor", "digest", "length", "periodic").agg(
         F.count("*").alias("copies"), F.min(F.struct("source", "start")).alias("place")
     )
     distinct = store(distinct, "distinct-segments")
-    members = store(_shard_members(distinct, texts, search), "shards")
+    members = store(_shard_members(distinct, texts, searches), "shards")
 
-    fits = (F.col("shard_size") <= search.shard_size) | F.lit(search.anchor_size == search.window)
+    too_large = F.greatest(F.lit(False), *(search.too_large(level) for search in searches))
     copied = distinct.where("copies > 1").select("digest", F.lit(0).alias("first"), F.col("length").alias("end"))
-    found = copied.union(_search_shards(members.where(fits), search))
-    large = members.where(~fits).select(F.col("digest").alias("source"), "data")
+    found = copied.union(_search_shards(members.where(~too_large), searches))
+    large = members.where(too_large).selectExpr("digest AS source", "data", f"{_KIND} AS kind")
     if not large.isEmpty():
-        found = found.union(_repeated_spans(large, replace(search, level=search.level + 1)))
-    placed = skew_join(segments.select("digest", "source", "start"), _merged(found), ["digest"])
-    return store(placed.selectExpr("source", "start + first AS start", "start + end AS stop"), "spans")
+        found = found.union(_repeated_spans(large, searches, level + 1).drop("kind"))
+    placed = skew_join(segments.selectExpr("digest", "source", f"{_KIND} AS kind", "start"), _merged(found), ["digest"])
+    return store(placed.selectExpr("source", "kind", "start + first AS start", "start + end AS stop"), "spans")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -153,46 +161,55 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.groupBy("digest", "run").agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
 
 
-def _segments_with_rivals(texts: DataFrame, search: _Search) -> DataFrame:
+def _segments_with_rivals(texts: DataFrame, searches: Sequence[_Search], level: int) -> DataFrame:
     """The places and hashes of all segments whose anchor stands in more than one place."""
 
-    def describe(batch: pa.RecordBatch) -> Columns:
+    def describe(batch: pa.RecordBatch, search: _Search) -> Columns:
         symbols = search.symbols(Ragged.of_bytes(batch["data"]))
-        row, start, length, anchor, periodic = cut_segments(symbols.hashes(), search.window, search.anchor_size)
+        anchor_size = symbols.anchor_sizes(search.window)[level]
+        row, start, length, anchor, periodic = cut_segments(symbols.hashes(), search.window, anchor_size)
         data, (firsts, ends) = symbols.spelt(start, start + length)
-        raw = data.tobytes()
-        digests = [xxh3_128_digest(raw[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
-        return [batch["source"].take(row), start - symbols.offsets[row], length, anchor, digests, periodic]
+        raw, kind = data.tobytes(), search.kind
+        digests = [xxh3_128_digest(raw[first:end], kind) for first, end in zip(firsts.tolist(), ends.tolist())]
+        return [batch["source"].take(row), start - symbols.offsets[row], length, anchor & ~1 | kind, digests, periodic]
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in _sliced(batches):
+            for search in searches:
+                if len(own := batch.filter(batch["kind"].fill_null(search.kind).to_numpy() == search.kind)):
+                    yield describe(own, search)
 
     schema = "source binary, start int, length int, anchor long, digest binary, periodic boolean"
-    segments = store(map_text_slices(texts, "data", describe, schema), "segments")
+    segments = store(map_partitions(texts, describe_all, schema), "segments")
     places = segments.groupBy("anchor").agg((F.count("*") + F.count_if("periodic")).alias("places"))
     return store(skew_join(segments, places.where("places > 1"), ["anchor"], "left_semi"), "rival-segments")
 
 
-def _shard_members(distinct: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+def _shard_members(distinct: DataFrame, texts: DataFrame, searches: Sequence[_Search]) -> DataFrame:
     """The text of the distinct segments of every shard in which some window is not yet known to be repeated."""
 
-    def fetch(batch: pa.RecordBatch) -> Columns:
-        symbols = search.symbols(Ragged.of_bytes(batch["data"]))
-        start, length, *names = batch["wanted"].flatten().flatten()
-        start = symbols.offsets[batch["wanted"].value_parent_indices().to_numpy()] + start.to_numpy()
-        data, (firsts, ends) = symbols.spelt(start, start + length.to_numpy())
-        return [*names, Ragged(data[ranges(firsts, ends - firsts)], offsets_of(ends - firsts)).to_binary()]
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in _sliced(batches):
+            wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+            for search, own in _by_kind(wanted.append_column("row", batch["wanted"].value_parent_indices()), searches):
+                symbols, (start, length, *names, row) = search.symbols(Ragged.of_bytes(batch["data"])), own.columns
+                start = symbols.offsets[row.to_numpy()] + start.to_numpy()
+                data, (firsts, ends) = symbols.spelt(start, start + length.to_numpy())
+                yield [*names, Ragged(data[ranges(firsts, ends - firsts)], offsets_of(ends - firsts)).to_binary()]
 
     undecided = (F.count("*") + F.count_if("periodic") > 1) & (F.min("copies") == 1)
     shards = distinct.groupBy("anchor").agg(F.sum("length").alias("shard_size"), undecided.alias("undecided"))
     wanted = F.collect_list(F.struct("place.start", "length", "shard_size", "anchor", "digest")).alias("wanted")
     requests = skew_join(distinct, shards.where("undecided"), ["anchor"]).groupBy("place.source").agg(wanted)
     schema = "shard_size long, anchor long, digest binary, data binary"
-    return map_text_slices(skew_join(texts, requests, ["source"]), "data", fetch, schema)
+    return map_partitions(skew_join(texts, requests, ["source"]), fetch, schema)
 
 
-def _search_shards(members: DataFrame, search: _Search) -> DataFrame:
+def _search_shards(members: DataFrame, searches: Sequence[_Search]) -> DataFrame:
     """``digest``, ``first`` and ``end`` of every run of repeated windows in the segments."""
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in whole_groups(batches, "anchor"):
+        for search, batch in (own for batch in whole_groups(batches, "anchor") for own in _by_kind(batch, searches)):
             data, shards = Ragged.of_bytes(batch["data"]), run_offsets(batch["anchor"].to_numpy())
             for part in slices_of(np.diff(data.offsets[shards]) + 1, MAX_SYMBOLS - 1):
                 rows = shards[part.start : part.stop + 1]
@@ -205,11 +222,21 @@ def _search_shards(members: DataFrame, search: _Search) -> DataFrame:
                 yield [batch["digest"].take(rows[0] + row), first - origin, last + search.window - origin]
 
     # Shards are sorted side by side, which is quickest if those of a task are about equally long.
-    order = ["shard_size", "anchor"]
+    order, members = ["kind", "shard_size", "anchor"], members.withColumn("kind", F.expr(_KIND))
     shards = members.repartitionByRange(task_count(members.sparkSession), *order).dropDuplicates([*order, "digest"])
     return map_partitions(shards.sortWithinPartitions(*order), sort_shards, "digest binary, first int, end int")
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["data"]))
+
+
+def _by_kind(segments: pa.RecordBatch, searches: Sequence[_Search]) -> Iterator[tuple[_Search, pa.RecordBatch]]:
+    """Each search that has any of the segments, with those."""
+    kinds = segments["anchor"].to_numpy() & 1
+    return ((search, segments.filter(kinds == search.kind)) for search in searches if search.kind in kinds)
+
+
 def _cut_spans(data: pa.Array, spans: pa.Array, words: pa.Array, cut_passages: bool, whole_characters: bool) -> Columns:
     """Merge each text's spans into maximal runs, and take those out of it."""
     texts = Ragged.of_bytes(data)
