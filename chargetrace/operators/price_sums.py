@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.text import id_list
 from chargetrace.keys import CHARGE, CHARGE_DAY, DATED_CHARGE, ORDER, OWNER, SHIPMENT
@@ -24,6 +25,8 @@ from chargetrace.session import materialize
 TILE_WIDTH = 4096
 # An owner with no more distinct prices than this gets a single tile.
 FEW_PRICES = 200
+# An order with no more distinct prices than this is searched in one list. That saves joins and changes no result.
+LISTED_PRICES = 256
 
 
 def count_sets_for_target(lines: DataFrame, target: int) -> DataFrame:
@@ -153,14 +156,55 @@ def _triple_starts(prices: DataFrame, target: int) -> DataFrame:
 def _count_sets_per_total(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Per order and ``goods_total``: the ``combination_count`` of sets of up to three lines, and a sole set's ids.
 
-    Every line finds the sets that hold it by the rest that it leaves, and hits are added up where they are found. On
-    the way, the lowest price that is in any set notes the others of one. If that set is the only one, it holds all the
-    lines of its prices.
+    A set that is the only one holds all the lines of its prices, so it is enough to know those prices.
     """
-    ids = [F.min("line_id").alias("low_id"), F.max("line_id").alias("high_id"), F.bit_xor("line_id").alias("id_mix")]
+    # At most three lines have such a price: the lowest id, the highest, and what those two leave of the XOR of all.
+    middle = "IF(count(*) = 3, bit_xor(line_id) ^ min(line_id) ^ max(line_id), min(line_id))"
+    figures = [F.count("*").alias("n"), F.expr(f"array(min(line_id), max(line_id), {middle}) AS ids")]
     packed = skew_join(lines, targets.select(*ORDER).distinct(), ORDER, "left_semi")
-    prices = packed.groupBy(*ORDER, F.col("item_total").alias("price")).agg(F.count("*").alias("n"), *ids)
-    prices, times = materialize(_within_reach(prices, targets)), F.explode(F.lit([1, 2, 3]))
+    priced = packed.withColumn("price", once("item_total")).where("price IS NOT NULL")
+    prices = materialize(priced.groupBy(*ORDER, "price").agg(*figures))
+
+    long = prices.groupBy(*ORDER).count().where(F.col("count") > LISTED_PRICES).select(*ORDER)
+    if long.isEmpty():
+        return _count_in_lists(prices, targets)
+    tiled = _count_in_tiles(*(skew_join(rows, long, ORDER, "left_semi") for rows in (prices, targets)))
+    return _count_in_lists(skew_join(prices, long, ORDER, "left_anti"), targets).unionByName(tiled)
+
+
+def _count_in_lists(prices: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every total is given its order's ascending prices, tries the places ``a`` <= ``b``, and looks up the last, ``c``.
+
+    Place -1 stands for no line, so that sets of one and two are found in the same way.
+    """
+    lists = prices.groupBy(*ORDER).agg(F.sort_array(F.collect_list(F.struct("price", "n", "ids"))).alias("listed"))
+    sought = skew_join(targets.where("goods_total IS NOT NULL"), lists, ORDER)
+    sets = (
+        spread(sought, *ORDER, "goods_total")
+        .withColumn("prices", once("listed.price"))
+        .withColumn("a", F.expr("explode(sequence(-1, size(prices) - 1))"))
+        .withColumn("b", F.expr("explode(sequence(a, size(prices) - 1))"))
+        .withColumn("last", F.expr("goods_total - zeroifnull(get(prices, a)) - zeroifnull(get(prices, b))"))
+        .where("last BETWEEN prices[greatest(b, 0)] AND element_at(prices, -1) AND array_contains(prices, last)")
+        .withColumn("c", F.expr("INT(array_position(prices, last)) - 1"))
+    )
+    starts = "CASE WHEN b < 0 THEN 1 WHEN a < 0 THEN listed[b].n WHEN a < b THEN listed[a].n * listed[b].n"
+    starts += " ELSE listed[a].n * (listed[a].n - 1) DIV 2 END"
+    taken = "(INT(a = c) + INT(b = c))"
+    count = F.expr(f"sum(CAST({starts} AS DECIMAL(19)) * (listed[c].n - {taken}) DIV ({taken} + 1))")
+    members = F.expr("flatten(array_compact(array(get(listed, a).ids, get(listed, b).ids, listed[c].ids)))")
+    possible = sets.where(f"{starts} > 0 AND listed[c].n > {taken}").groupBy(*ORDER, "goods_total")
+    sole = F.when(count == 1, F.sort_array(F.array_distinct(F.first(members))))
+    return possible.agg(count.alias("combination_count"), sole.alias("line_ids"))
+
+
+def _count_in_tiles(prices: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every line finds the sets that hold it by the rest that it leaves, and hits are added up where they are found.
+
+    On the way, the lowest price that is in any set notes the others of one.
+    """
+    own = prices.drop("n")
+    prices, times = materialize(_within_reach(prices.drop("ids"), targets)), F.explode(F.lit([1, 2, 3]))
     totals = targets.withColumnRenamed("goods_total", "total").withColumn("times", times)
     parts = prices.select(*ORDER, "price", "n").withColumn("times", times).withColumn("part", F.expr("times * price"))
     hits = sum_join(totals, parts, _weighted_rests(prices), [*ORDER, "times"])
@@ -175,8 +219,6 @@ def _count_sets_per_total(lines: DataFrame, targets: DataFrame) -> DataFrame:
     sets = F.expr("sum(CAST(n AS DECIMAL(17)) * weight) DIV 6").alias("combination_count")
     counts = hits.withColumn("size", size).groupBy(*ORDER, "total").agg(sets, F.array(*noted).alias("noted"))
     members = counts.withColumn("price", F.expr("explode_outer(IF(combination_count = 1, array_compact(noted), NULL))"))
-    # At most three lines have such a price: the lowest id, the highest, and what those two leave of the XOR of all.
-    own = prices.selectExpr(*ORDER, "price", "array(low_id, high_id, IF(n = 3, id_mix ^ low_id ^ high_id, low_id)) ids")
     line_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids"))))
     listed = skew_join(members, own, [*ORDER, "price"], "left").groupBy(*ORDER, "total", "combination_count")
     sole = F.when(F.col("combination_count") == 1, line_ids).alias("line_ids")

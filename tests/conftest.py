@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from chargetrace.operators import price_sums
 from chargetrace.session import build_session
 from tests.awkward import write_awkward_tables
 
@@ -37,3 +38,9 @@ def data_dir() -> Path:
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """Small tables in which ties, repeats, nulls and edge values are the rule."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(params=[0, 4, price_sums.LISTED_PRICES], ids=["tiles", "mixed", "lists"])
+def either_search(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test with the contents of all, some and none of its orders searched in tiles."""
+    monkeypatch.setattr(price_sums, "LISTED_PRICES", request.param)

@@ -83,6 +83,7 @@ def test_sums_are_joined_across_dense_and_sparse_tiles(spark):
     assert_same_rows(sum_join(*named, ["key"], greater_part=True), [row for row in expected if row[2] >= row[3]])
 
 
+@pytest.mark.usefixtures("either_search")
 def test_shipment_contents_with_free_negative_and_repeated_prices(spark, tmp_path):
     random = Random(2)
     prices = [0, 0, 4990, 70_000, -900_000, *(-10 * random.randint(1, 6000) for _ in range(45))]
@@ -130,6 +131,7 @@ def test_whole_histories_are_counted(spark, awkward):
     assert_same_rows(queries.count_combinations(spark, awkward), expected)
 
 
+@pytest.mark.usefixtures("either_search")
 def test_thousands_of_equal_lines_are_counted_without_being_paired(spark, tmp_path):
     lines = [line(number, "A", june(1), -35330) for number in range(20_000)]
     shipments = [shipment(number, "A", june(1), -35330 * number) for number in (1, 2, 3, 4)]

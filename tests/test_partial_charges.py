@@ -73,6 +73,7 @@ def test_the_job_sends_each_patch_once_and_a_dry_run_none(spark, folder, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/review").count() == 7
 
 
+@pytest.mark.usefixtures("either_search")
 def test_shipment_contents_equal_trying_every_set_of_equal_free_and_negative_lines(spark, tmp_path):
     draw, lines, shipments, expected = Random(1), [], [], []
     for order_id in map(str, range(300)):
