@@ -68,3 +68,9 @@ def charges_excluding_payee(ledger: DataFrame, account: str, payee: str) -> Data
 def review_view(ledger: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """A listing for people: date, any further ``columns``, memo and the currency ``spent``."""
     return ledger.select(*TRANSACTION, "txn_date", *columns, "memo", to_currency(F.col("amount")).alias("spent"))
+
+
+def awaiting_review(ledger: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The ``review_view`` of all accounts' unapproved transactions, from so many days before ``as_of``."""
+    recent = trailing_days(ledger, "txn_date", as_of, days)
+    return review_view(recent.where(~F.col("approved")), ["payee_name", "account_name", "category_name"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chargetrace.functions.evaluation import once
 from chargetrace.functions.money import total
 from chargetrace.functions.slots import Slots
-from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_CHARGE, ORDER_DAY
+from chargetrace.keys import AMOUNT, CHARGE_DAY, DATED_CHARGE, DATED_ORDER, ORDER_DAY
 from chargetrace.operators.orders import split_orders
 from chargetrace.operators.skew import skew_join
 from chargetrace.session import materialize
@@ -78,6 +78,14 @@ def tally_days(candidates: DataFrame, *extra: Column) -> DataFrame:
     return candidates.groupBy(*ORDER_DAY).agg(F.count("*").alias("day_count"), *extra)
 
 
+def payable_days(shipments: DataFrame) -> DataFrame:
+    """``tally_days`` of all that one charge may pay for: a shipment, or the shipments of an order together."""
+    parcels = shipment_candidates(shipments).where("amount IS NOT NULL AND order_date IS NOT NULL")
+    orders = parcels.where("order_id IS NOT NULL").groupBy(*DATED_ORDER)
+    split = orders.agg(F.sum("amount").alias("amount"), F.count("*").alias("parcels")).where("parcels > 1")
+    return tally_days(parcels.select(*ORDER_DAY).union(split.select(*ORDER_DAY)))
+
+
 def band_join(
     left: DataFrame,
     right: DataFrame,

@@ -1,10 +1,9 @@
 """Loading, listing and checking the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chargetrace.functions.transactions import split_count, split_total
-from chargetrace.operators import edits, filters, payees, quality, readiness, workload
+from chargetrace.functions.transactions import is_open_on, split_count, split_total
+from chargetrace.operators import edits, exclusions, filters, payees, quality, readiness, workload
 from chargetrace.rules import DEFAULT_RULES, Rules
 from chargetrace.sources.responses import fetched_transactions
 from chargetrace.sources.tables import Source, Tables
@@ -41,8 +40,7 @@ def ledger_edit_rejects(spark: SparkSession, source: Source) -> DataFrame:
 
 def review_view(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List recent unapproved transactions of all accounts for people, with amounts in currency."""
-    recent = filters.trailing_days(Tables(spark, source).ledger, "txn_date", rules.as_of, rules.recent_days)
-    return filters.review_view(recent.where(~F.col("approved")), ["payee_name", "account_name", "category_name"])
+    return filters.awaiting_review(Tables(spark, source).ledger, rules.as_of, rules.recent_days)
 
 
 def charges_excluding_payee(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,6 +50,20 @@ def charges_excluding_payee(spark: SparkSession, source: Source, rules: Rules =
     return filters.review_view(charges, ["payee_name"])
 
 
+def payee_exclusions(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Find the payees on the shop's accounts that never have an order, by each owner's history and by the others'."""
+    tables = Tables(spark, source)
+    outflows = filters.shop_outflows(tables.ledger, rules.account_pattern)
+    return exclusions.payee_exclusions(outflows, tables.shipments, rules)
+
+
+def charges_awaiting_orders(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List the card's unapproved charges since a fixed day, without any payee that was found never to have an order."""
+    ledger = filters.ledger_since(Tables(spark, source).ledger, rules.listing_since)
+    charges = filters.review_view(ledger.where(is_open_on(rules.card_account)), ["payee_name"])
+    return exclusions.without_excluded(charges, payee_exclusions(spark, source, rules))
+
+
 def charge_queues(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show which transactions the memo, split and combination jobs pick up, and where they would collide."""
     return workload.charge_queues(Tables(spark, source).ledger, rules)
