@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from chargetrace.jobs.run import Run
 from chargetrace.learning import tasks
 from chargetrace.learning.categories import TokenClassifier
+from chargetrace.learning.disputes import DisputeModel
 from chargetrace.learning.habits import BuyingHabits
 from chargetrace.learning.timing import LagModel, MatchRanker
 
@@ -38,6 +39,16 @@ def unusual_charges(run: Run) -> DataFrame:
     return _learn(run, tasks.suspicious_charges, BuyingHabits)
 
 
+def predict_disputes(run: Run) -> DataFrame:
+    """Predict which later card charges their owners will dispute."""
+    return _learn(run, tasks.dispute_chances, DisputeModel)
+
+
+def review_worklist(run: Run) -> DataFrame:
+    """Order what each owner has still to review by the chance of a dispute."""
+    return _learn(run, tasks.review_order, DisputeModel)
+
+
 def _learn(run: Run, task: Callable[..., tasks.Learned], model_class: type) -> DataFrame:
     saved = model_class.load(run.tables.spark, run.saved_model) if run.saved_model else None
     learned = task(run.tables, run.rules, saved)

@@ -82,12 +82,17 @@ class BuyingHabits(TableModel):
         return OrderedGroups.of(scored, OWNER, ["calm", "txn_id"]).number("review_rank").rows.drop("calm")
 
 
+def review_verdicts(reviews: DataFrame) -> DataFrame:
+    """Whether each reviewed transaction is ``disputed``: its last review says so, a dispute winning a tie."""
+    return reviews.groupBy(*TRANSACTION).agg(F.max(F.struct("reviewed_at", "disputed"))["disputed"].alias("disputed"))
+
+
 def dispute_ranking(ranked: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row: how many ranked charges their owners last ``disputed`` and ``accepted``, and the ``auc``.
 
     That is the chance that a disputed charge is more suspicious, to two decimals, than an accepted one.
     """
-    verdicts = reviews.groupBy(*TRANSACTION).agg(F.max(F.struct("reviewed_at", "disputed"))["disputed"].alias("bad"))
+    verdicts = review_verdicts(reviews).withColumnRenamed("disputed", "bad")
     levels = ranked.join(verdicts, TRANSACTION).groupBy(F.round("suspicion", 2).alias("level"))
     levels = levels.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
     beaten = F.sum("good").over(Window.orderBy("level")) - F.col("good") / 2

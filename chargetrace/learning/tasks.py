@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetrace.keys import DATED_ORDER
+from chargetrace.keys import DATED_ORDER, TRANSACTION
 from chargetrace.learning import categories, timing
 from chargetrace.learning.categories import TokenClassifier
-from chargetrace.learning.habits import BuyingHabits, dispute_ranking
+from chargetrace.learning.disputes import DisputeModel, charge_signals, order_for_review
+from chargetrace.learning.habits import BuyingHabits, dispute_ranking, review_verdicts
 from chargetrace.learning.table_model import TableModel
 from chargetrace.learning.timing import LagModel, MatchRanker
 from chargetrace.operators import filters
@@ -72,6 +73,30 @@ def suspicious_charges(tables: Tables, rules: Rules, model: BuyingHabits | None
     return Learned(model, ranked, dispute_ranking(ranked, tables.optional("charge_reviews")))
 
 
+def dispute_chances(tables: Tables, rules: Rules, model: DisputeModel | None = None) -> Learned:
+    """Predict which later purchases their owners will dispute, from the reviews of earlier ones."""
+    signals, reviews = _dispute_signals(tables, rules), tables.optional("charge_reviews")
+    is_earlier = F.col("txn_date") < rules.learn_before
+    model = model or DisputeModel.fit(signals.where(is_earlier).join(review_verdicts(reviews), TRANSACTION))
+    predicted = model.predict(signals.where(~is_earlier))
+    in_percent = predicted.withColumn("suspicion", 100 * F.col("dispute_chance"))
+    return Learned(model, predicted, dispute_ranking(in_percent, reviews))
+
+
+def review_order(tables: Tables, rules: Rules, model: DisputeModel | None = None) -> Learned:
+    """Order the recent transactions that are neither approved nor reviewed, by what all reviews so far teach."""
+    signals, verdicts = _dispute_signals(tables, rules), review_verdicts(tables.optional("charge_reviews"))
+    model = model or DisputeModel.fit(signals.join(verdicts, TRANSACTION))
+    listing = filters.awaiting_review(tables.ledger, rules.as_of, rules.recent_days)
+    recent = filters.trailing_days(signals, "txn_date", rules.as_of, rules.recent_days)
+    return Learned(model, order_for_review(listing.join(verdicts, TRANSACTION, "left_anti"), model.predict(recent)))
+
+
+def _dispute_signals(tables: Tables, rules: Rules) -> DataFrame:
+    outflows = filters.shop_outflows(tables.ledger, rules.account_pattern)
+    return materialize(charge_signals(outflows, tables.shipments, rules))
+
+
 def _classify(examples: DataFrame, model: TokenClassifier | None, rules: Rules) -> Learned:
     model = model or TokenClassifier.fit(examples.where("for_learning"), rules.max_categories)
     predicted = model.predict(examples.where("NOT for_learning").drop("for_learning"))

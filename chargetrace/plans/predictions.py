@@ -30,3 +30,13 @@ def rank_match_candidates(spark: SparkSession, source: Source, rules: Rules = DE
 def unusual_charges(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rank each owner's unmatched card charges by how far they depart from its habits, to order the review."""
     return tasks.suspicious_charges(Tables(spark, source), rules).predictions
+
+
+def predict_disputes(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Learn from reviews what each owner objects to, and give later card charges their chance of being disputed."""
+    return tasks.dispute_chances(Tables(spark, source), rules).predictions
+
+
+def review_worklist(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List what each owner has still to review, with the charges that it is likeliest to dispute first, and why."""
+    return tasks.review_order(Tables(spark, source), rules).predictions
