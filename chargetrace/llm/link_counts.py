@@ -47,17 +47,10 @@ def score_links(
     and an empty table stays empty. Other columns are stored on the way, so drop bulky ones first; one that has a new
     name is replaced.
     """
-    if spill_bytes < 1 or not 0 <= radix_bits <= _MAX_RADIX_BITS or fan_in < 2:
-        raise InputError(f"spill_bytes must be positive, radix_bits from 0 to {_MAX_RADIX_BITS} and fan_in at least 2")
-    others = F.struct(*(aligned[f"`{name}`"] for name in aligned.drop(*_LINKS, *_SCORES).columns)).alias("row")
-    carried = aligned.select(others).schema.toNullable().toDDL()
-    schema = f"spill long, place int, {carried}, radix int, tally binary, postings binary"
-    spill = partial(_spill, spill_bytes=spill_bytes, radix_bits=radix_bits)
-    spilled = store(map_partitions(aligned.select(others, *_LINKS), spill, schema), "link-runs")
-
-    runs = spilled.where("radix IS NOT NULL").drop("place", "row")
-    merges = -(-max(1, runs.select("spill").distinct().count()) // fan_in)
-    runs = runs.withColumn("merge", F.pmod(F.xxhash64("spill"), F.lit(merges)))
+    _check_sizes(spill_bytes, radix_bits, fan_in)
+    others = F.struct(*(aligned[f"`{name}`"] for name in aligned.drop(*_LINKS, *_SCORES).columns))
+    spilled = _spilled(aligned.select(others.alias("row"), *_LINKS), spill_bytes, radix_bits)
+    runs, merges = _dealt_runs(spilled, fan_in)
     totals = _merged(runs, merges, fan_in).withColumn("merge", F.explode(F.sequence(F.lit(0), F.lit(merges - 1))))
     # The totals have no spill, and so sort before the runs that are to be scored against them.
     stream = spread(runs.unionByName(totals, allowMissingColumns=True), *_MERGE).sortWithinPartitions(*_MERGE, "spill")
@@ -68,6 +61,44 @@ def score_links(
     return rows.select("row.*", *(F.zeroifnull(name).alias(name) for name in _SCORES))
 
 
+def count_pairs(
+    aligned: DataFrame, spill_bytes: int = SPILL_BYTES, radix_bits: int = RADIX_BITS, fan_in: int = FAN_IN
+) -> DataFrame:
+    """The table that translates between the vocabularies: a row for every ``a_id`` and ``b_id`` that were ever linked.
+
+    ``links`` is the pair's count, ``share`` its part of all links of the B id, and ``is_best`` says that no pair of
+    that id has more, ties included. Rows count as in ``score_links``; without any link, the table is empty.
+    """
+    _check_sizes(spill_bytes, radix_bits, fan_in)
+    spilled = _spilled(aligned.select(F.lit(0).alias("row"), *_LINKS), spill_bytes, radix_bits)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (Totals(tally.as_py()).columns() for batch in batches for tally in batch["tally"])
+
+    tallies = _merged(*_dealt_runs(spilled, fan_in), fan_in)
+    return map_partitions(tallies, listed, "a_id int, b_id int, links long, share double, is_best boolean")
+
+
+def _check_sizes(spill_bytes: int, radix_bits: int, fan_in: int) -> None:
+    if spill_bytes < 1 or not 0 <= radix_bits <= _MAX_RADIX_BITS or fan_in < 2:
+        raise InputError(f"spill_bytes must be positive, radix_bits from 0 to {_MAX_RADIX_BITS} and fan_in at least 2")
+
+
+def _spilled(rows: DataFrame, spill_bytes: int, radix_bits: int) -> DataFrame:
+    """Store each ``row`` with its spill and its place in it, and beside them the runs of their links."""
+    carried = rows.select("row").schema.toNullable().toDDL()
+    schema = f"spill long, place int, {carried}, radix int, tally binary, postings binary"
+    spill = partial(_spill, spill_bytes=spill_bytes, radix_bits=radix_bits)
+    return store(map_partitions(rows, spill, schema), "link-runs")
+
+
+def _dealt_runs(spilled: DataFrame, fan_in: int) -> tuple[DataFrame, int]:
+    """The runs, each with the ``merge`` that it enters first, and the number of those merges."""
+    runs = spilled.where("radix IS NOT NULL").drop("place", "row")
+    merges = -(-max(1, runs.select("spill").distinct().count()) // fan_in)
+    return runs.withColumn("merge", F.pmod(F.xxhash64("spill"), F.lit(merges))), merges
+
+
 def _spill(batches: Iterator[pa.RecordBatch], spill_bytes: int, radix_bits: int) -> Iterator[Columns]:
     """For each buffer, its documents by their place in it, and then its runs."""
     for number, buffer in enumerate(filled_batches(batches, spill_bytes)):

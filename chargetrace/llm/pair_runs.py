@@ -58,8 +58,12 @@ class Totals:
     def __init__(self, tally: bytes) -> None:
         records = np.frombuffer(zstandard.decompress(tally), _TALLY)
         self._pairs, self._links = records["pair"].copy(), records["links"].copy()
-        b_ids = run_offsets(self._pairs >> ID_BITS)
-        self._is_best = self._links == np.maximum.reduceat(self._links, b_ids[:-1]).repeat(np.diff(b_ids))
+        self._is_best = self._links == self._over_b_id(np.maximum)
+
+    def columns(self) -> list[np.ndarray]:
+        """For every pair: both ids, its links, their share of those of the B id, and whether none has more."""
+        b_ids, a_ids = np.divmod(self._pairs, 1 << ID_BITS)
+        return [a_ids, b_ids, self._links, self._links / self._over_b_id(np.add), self._is_best]
 
     def contributions(self, tally: bytes, postings: bytes) -> np.ndarray:
         """Two rows, by document of a run: its links that are the commonest of their B id, and their summed counts."""
@@ -72,6 +76,10 @@ class Totals:
         np.add.at(sums[1], documents, links * self._links[known])
         return sums
 
+    def _over_b_id(self, combine: np.ufunc) -> np.ndarray:
+        b_ids = run_offsets(self._pairs >> ID_BITS)
+        return combine.reduceat(self._links, b_ids[:-1]).repeat(np.diff(b_ids))
+
 
 def pack(numbers: np.ndarray, dtype: str) -> bytes:
     """A frame of integers. Bytes of equal weight are stored together, which makes the high ones nearly free."""

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from chargetrace.errors import InputError
 from chargetrace.llm import queries
 from chargetrace.llm.alignment import align_documents
-from chargetrace.llm.link_counts import score_links
+from chargetrace.llm.link_counts import count_pairs, score_links
 from chargetrace.llm.pair_runs import ID_BITS, Totals, merge_tallies, spill_runs
 from chargetrace.llm.ragged import Ragged
 from chargetrace.llm.tokenizer import vocabulary_path
@@ -122,6 +122,17 @@ def test_odd_long_and_repeated_rows_whatever_the_size_of_spills_and_merges(spark
     assert sum(row.n_a == 0 for row in found) == 3
 
 
+def test_the_table_of_pairs_equals_a_counter(spark):
+    texts = [*ODD_TEXTS, "twice", "twice", *(prose(seed, 60) for seed in range(20))]
+    counts, rivals = Counter(link for text in texts for link in plain_alignment(text)[1]), defaultdict(list)
+    for (_, b), count in counts.items():
+        rivals[b].append(count)
+    expected = [(a, b, count, count / sum(rivals[b]), count == max(rivals[b])) for (a, b), count in counts.items()]
+    found = count_pairs(aligned(documents(spark, texts)), spill_bytes=3000, radix_bits=2, fan_in=3)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert count_pairs(aligned(documents(spark, [None, ""]))).collect() == []
+
+
 def test_tables_without_rows_or_without_tokens(spark):
     assert score_links(aligned(documents(spark, []))).collect() == []
     rows = score_links(aligned(documents(spark, [None, ""]))).select(*FIGURES, "groups").collect()
