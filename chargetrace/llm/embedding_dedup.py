@@ -23,6 +23,7 @@ from chargetrace.errors import InputError
 from chargetrace.llm.batches import Columns, map_partitions, store, whole_groups
 from chargetrace.llm.cosines import Vectors
 from chargetrace.llm.forest import Forest
+from chargetrace.llm.lanes import join_in_lanes
 from chargetrace.llm.link_degrees import count_links
 from chargetrace.llm.ragged import run_offsets
 from chargetrace.operators.components import label_components
@@ -78,10 +79,11 @@ def group_embeddings(embeddings: DataFrame, search: Search = Search()) -> DataFr
 
     edges = link_vectors(nodes, search)
     linked = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    members = store(label_components(linked, "node", edges).join(nodes, "node"), "components")
-    names = members.groupBy("component").agg(F.min("least").alias("name"))
-    named = skew_join(members, names, ["component"]).select("node", "name")
-    found = store(named.join(count_links(members, search.threshold, search.tile_size), "node"), "link-counts")
+    labels = store(label_components(linked, "node", edges).join(nodes.select("node", "least"), "node"), "components")
+    names = labels.groupBy("component").agg(F.min("least").alias("name"), F.count("*").alias("size"))
+    members = store(join_in_lanes(labels, names, "component", "node").drop("least").join(nodes, "node"), "members")
+    reached = count_links(members.drop("name", "least"), search.threshold, search.tile_size)
+    found = store(members.select("node", "name").join(reached, "node"), "link-counts")
 
     described = nodes.join(found, "node", "left").selectExpr(
         "node", "coalesce(reached, copies) - 1 AS n_links", "coalesce(name, least) AS name"

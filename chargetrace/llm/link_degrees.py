@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chargetrace.llm.batches import Columns, map_partitions, store
 from chargetrace.llm.cosines import Vectors
-from chargetrace.operators.skew import skew_join, spread
+from chargetrace.llm.lanes import join_in_lanes
+from chargetrace.operators.skew import spread
 
 # Keeps rounding from admitting a vector to the core that lies just outside it.
 _MARGIN = 1e-9
@@ -26,7 +27,7 @@ _GROUP = ["component"]
 def count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """``node`` and ``reached``: the ``copies`` of all members of its ``component``, itself included, that it links to.
 
-    ``members`` has these columns and ``vector``, and is read more than once.
+    ``members`` has these columns, ``vector`` and the ``size`` of its component in rows, and is read more than once.
     """
     placed = store(_mark_cores(members, threshold, tile_size), "cores")
     groups = placed.groupBy(*_GROUP).agg(
@@ -34,10 +35,10 @@ def count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFra
         F.ceil(F.count_if(~F.col("in_core")) / tile_size).alias("rim_slices"),
         F.ceil(F.count_if("in_core") / tile_size).alias("core_slices"),
     )
-    known = skew_join(placed, groups, _GROUP).selectExpr("node", "IF(in_core, core_copies, copies) AS reached")
+    known = _with_group(placed, groups).selectExpr("node", "IF(in_core, core_copies, copies) AS reached")
 
     # The rim's slices are numbered first. Each meets every slice, and those of the core meet only them.
-    sliced = skew_join(placed, groups.where("rim_slices > 0"), _GROUP).selectExpr(
+    sliced = _with_group(placed, groups.where("rim_slices > 0")).selectExpr(
         *placed.columns,
         "IF(in_core, rim_slices + pmod(xxhash64(node), core_slices), pmod(xxhash64(node), rim_slices)) AS own",
         "explode(sequence(0, rim_slices + IF(in_core, 0, core_slices) - 1)) AS other",
@@ -50,6 +51,10 @@ def count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFra
     return known.union(compared).groupBy("node").agg(F.sum("reached").alias("reached"))
 
 
+def _with_group(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    return join_in_lanes(members, groups, "component", "node", how)
+
+
 def _mark_cores(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Add ``in_core``. Any centre gives the right counts; this one is the mean direction of a slice of the group."""
     least_cosine = math.cos(math.acos(threshold) / 2) + _MARGIN
@@ -66,12 +71,11 @@ def _mark_cores(members: DataFrame, threshold: float, tile_size: int) -> DataFra
             products = np.einsum("ij,ij->i", vectors.matrix[:, :width], centres.matrix[:, :width])
             yield [*batch.columns[:-1], products > least_cosine * vectors.norms * centres.norms]
 
-    sized = skew_join(members, members.groupBy(*_GROUP).count(), _GROUP)
-    first_slice = sized.where(F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / tile_size)) == 0)
+    first_slice = members.where(F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / tile_size)) == 0)
     listed = first_slice.groupBy(*_GROUP).agg(F.collect_list("vector").alias("vectors"))
     centres = map_partitions(listed, centre, "component binary, centre array<double>")
     schema = f"{members.schema.toDDL()}, in_core boolean"
-    return map_partitions(skew_join(members, centres, _GROUP, "left"), mark, schema)
+    return map_partitions(_with_group(members, centres, "left"), mark, schema)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Columns]:

@@ -10,6 +10,7 @@ from chargetrace.errors import InputError
 from chargetrace.llm import queries
 from chargetrace.llm.cosines import Vectors
 from chargetrace.llm.embedding_dedup import Search, group_embeddings, link_neighbours
+from chargetrace.llm.lanes import join_in_lanes
 from chargetrace.operators.skew import GROUP_LIMIT_SETTING
 from chargetrace.session import settings
 from tests.llm.support import table_rows, with_clashing_columns
@@ -84,6 +85,18 @@ def test_partitions_do_not_matter_even_where_links_are_missed(spark):
     assert 0 < sum(row.n_links for row in first) < 1000
 
 
+def test_a_large_group_meets_its_row_in_many_tasks_without_adaptive_execution(spark):
+    members = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    groups = spark.range(8000).selectExpr("id AS key", "-id AS label")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, plain | {"spark.sql.shuffle.partitions": "32"}):
+        joined = join_in_lanes(members, groups, "key", "id", "left")
+        rows = joined.selectExpr("id", "key", "label", "spark_partition_id() AS task").collect()
+    expected = members.join(groups, "key", "left").select("id", "key", "label").collect()
+    assert sorted(row[:3] for row in rows) == sorted(map(tuple, expected))
+    assert max(Counter(row.task for row in rows).values()) < 900
+
+
 def test_odd_vectors_null_ids_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable * 2, 100)]
