@@ -1,6 +1,7 @@
 """Build small input tables, and compare results."""
 
 import json
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chargetrace.plans.catalog import query_sql
 from chargetrace.sources.folders import Folder
@@ -163,6 +164,20 @@ def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> int:
     return len(rows)
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return how many bytes its stages wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+
 def run_with_stops(job: Callable[[], object], at_most: int = 9, after_commit: bool = False) -> int:
     """Run a job again and again until it ends, and return how often it was stopped.
 
