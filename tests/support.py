@@ -166,6 +166,15 @@ def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> int:
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and return how many bytes its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return how many rows its stages read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -175,7 +184,7 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def run_with_stops(job: Callable[[], object], at_most: int = 9, after_commit: bool = False) -> int:

@@ -1,4 +1,4 @@
-"""A refresh picks out the owners that have changed without moving anyone's rows."""
+"""A refresh picks out the owners that have changed without moving anyone's rows, or reading them over and over."""
 
 from datetime import datetime
 from random import Random
@@ -9,7 +9,17 @@ from chargetrace.rules import DEFAULT_RULES
 from chargetrace.session import settings
 from chargetrace.sources.store import read_output
 from chargetrace.sources.tables import Tables
-from tests.support import assert_same_rows, charge, june, line, shipment, shuffled_bytes, write_tables
+from tests.support import (
+    LOADED,
+    assert_same_rows,
+    charge,
+    june,
+    line,
+    rows_read,
+    shipment,
+    shuffled_bytes,
+    write_tables,
+)
 
 LATE = datetime(2021, 8, 1)
 
@@ -42,3 +52,38 @@ def test_owners_who_share_a_mark_with_a_changed_one_stay_as_they_are(spark, tmp_
     assert_same_rows(changes.select("txn_id", "change_kind"), [("t3", "removed"), ("t3", "added")])
     stored = read_output(spark, tmp_path / "result").select("owner_id", "match_count")
     assert_same_rows(stored, [(n, int(n == 3)) for n in range(1000)])
+
+
+def test_a_first_run_reads_the_tables_once_and_a_later_one_twice(spark, tmp_path):
+    each = 1000
+    write_tables(
+        tmp_path,
+        item_report=[line(n, "A", june(1), -5) for n in range(each)],
+        order_report=[shipment(n, "A", june(1), -n, loaded_at=LATE if n == 5 else LOADED) for n in range(each)],
+        ledger_txns=[charge(f"t{n}", june(1), -5, approved=n > 0) for n in range(each)],
+    )
+    given = str(tmp_path), *Tables(spark, tmp_path).books, DEFAULT_RULES
+    assert 3 * each <= rows_read(spark, lambda: refresh_reconciliation(*given, LATE)) < 3.5 * each
+    assert 6 * each <= rows_read(spark, lambda: refresh_reconciliation(*given)) < 6.5 * each
+
+
+def test_a_refresh_takes_null_cells_and_repeated_rows(spark, tmp_path):
+    twice = charge("twice", june(1), -5)
+    write_tables(
+        tmp_path,
+        item_report=[line(1, "A", june(1), -5, title=None), line(2, None, None, None)],
+        order_report=[shipment(1, "A", june(1), -9), shipment(2, "A", june(1), -5, loaded_at=LATE)],
+        ledger_txns=[
+            twice,
+            twice,
+            charge("no amount", june(1), None, loaded_at=LATE),
+            charge("no owner", june(1), -5, owner_id=None, loaded_at=LATE),
+            charge("no approval", june(1), -5, approved=None, loaded_at=LATE),
+        ],
+    )
+    given = str(tmp_path), *Tables(spark, tmp_path).books, DEFAULT_RULES
+    refresh_reconciliation(*given, LATE)
+    assert_same_rows(
+        refresh_reconciliation(*given).select("txn_id", "change_kind", "new_memo"),
+        [("twice", "removed", None), ("twice", "added", "..."), ("no amount", "added", "No match found")],
+    )
