stream_unmatched_alerts: read each micro-batch once

Symptom: Every micro-batch was scanned and parsed three times, for the clock, the charges and the shipments, and then read its own rows back from the three logs it had just written.
Evidence: On 1.40 million input rows, the query read 8,469,999 rows in 37 file scans and shuffled 231 MB; 4.21 million of those rows were the batches and 1.35 million the logs.
Fix: Store the batch once, without the shipment ids that alerts never use. Take only earlier batches' rows from the logs, and log a deadline only if it is still to come.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1060 -> 953 s, shuffle 2.37 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.72 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2691 -> 2198 s, shuffle 14.24 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 19.95 -> 9.74 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1056 -> 855 s, shuffle 2.36 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.73 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,8 +1,9 @@
 """Alerts for charges that have waited too long for their order.
 
 Time is the latest ``loaded_at`` seen on either stream, which ``clock`` holds for each batch. Three logs carry over from
-batch to batch: ``charges`` has the pending ones by their day, ``deadlines`` has them by the day they are due, and
-``arrivals`` says when shipments of each amount and day came.
+batch to batch: ``charges`` has the pending ones by their day, ``deadlines`` has those that are not due yet by the day
+they are, and ``arrivals`` says when shipments of each amount and day came. A batch takes only earlier batches' rows
+from them, because it has its own at hand.
 """
 
 from datetime import datetime
@@ -43,24 +44,30 @@ def raise_unmatched_alerts(feeds: Feeds, folder: str, rules: Rules) -> None:
     timing = [deadline.alias("due_at"), deadline.cast("date").alias("due_day")]
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
+        # The clock and both sides come from the batch, whose files would be read and parsed again for each.
+        batch = materialize(batch)
         started = _time_after(clock, batch_id - 1)
         clock.add(batch.agg(F.greatest(F.max("loaded_at"), moment(started)).alias("now")), batch_id)
         before, now = moment(started), moment(_time_after(clock, batch_id))
         booked = charges.add(one_side(batch, "charge").select(*DATED_CHARGE, *timing), batch_id)
-        deadlines.add(booked.where(due_at >= before), batch_id)
+        deadlines.add(booked.where(due_at >= now), batch_id)
         shipped = one_side(batch, "shipment").groupBy(*ORDER_DAY).agg(F.min("loaded_at").alias("loaded_at"))
         shipped = arrivals.add(shipped, batch_id).drop("batch_id")
 
-        in_reach = charges.on_days(days_near(shipped, "order_date", days))
-        late = booked.union(band_join(in_reach, shipped, days, days, "left_semi")).where(due_at < before)
-        due = deadlines.since((started - _EPOCH).days).where((due_at >= before) & (due_at < now))
-        overdue = materialize(due.union(late).drop("batch_id"))
-        near = band_join(overdue, arrivals.on_days(days_near(overdue, "txn_date", days)), days, days, "left")
+        earlier = F.col("batch_id") < batch_id
+        in_reach = charges.on_days(days_near(shipped, "order_date", days)).where(earlier & (due_at < before))
+        late = band_join(in_reach, shipped, days, days, "left_semi")
+        due = deadlines.since((started - _EPOCH).days).where(earlier & (due_at >= before))
+        overdue = materialize(booked.union(due).where(due_at < now).union(late).drop("batch_id"))
+        logged = arrivals.on_days(days_near(overdue, "txn_date", days)).where(earlier).drop("batch_id")
+        near = band_join(overdue, logged.union(shipped), days, days, "left")
         checked = near.groupBy(*CHARGE, "due_at").agg(F.min("loaded_at").alias("resolved_at"))
         # A charge that was matched in time needs a row only if an earlier batch may have raised an alert for it.
         alerts.add(checked.where(F.expr("(resolved_at <= due_at) IS NOT TRUE") | (due_at < before)), batch_id)
 
-    feeds.drain(folder, alerts=charges_and_shipments(feeds, rules).writeStream.foreachBatch(take_in))
+    without_ids = F.col("shipment").dropFields("shipment_id", "order_id")
+    arriving = charges_and_shipments(feeds, rules).withColumn("shipment", without_ids)
+    feeds.drain(folder, alerts=arriving.writeStream.foreachBatch(take_in))
 
 
 def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
